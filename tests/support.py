@@ -2,11 +2,14 @@
 
 import math
 import os
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
 from thawline.sources.tables import SCHEMAS
@@ -62,6 +65,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, input_dir: str) -> None
     assert_rows(frame, relation.fetchall())
 
 
+def run_side_by_side(subtests: pytest.Subtests, checks: Mapping[str, Callable[[], None]]) -> None:
+    """Run independent checks at the same time, each reported as a subtest. Most of their time is waiting."""
+    with ThreadPoolExecutor(6) as pool:
+        for name, outcome in {name: pool.submit(check) for name, check in checks.items()}.items():
+            with subtests.test(name):
+                outcome.result()
+
+
 def _spark_type(name: str) -> str:
     return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_TYPES[name]
 

@@ -5,8 +5,8 @@ import numpy as np
 
 def best_per_row(
     scores: np.ndarray, ids: np.ndarray, k: int, *, floor: np.ndarray | None = None, decimals: int | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The `k` highest entries of each row as (row, place from 1, column, score); lower `ids` win ties.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `k` highest entries of each row as (row, column, score), best first; lower `ids` win ties.
 
     Entries of minus infinity, or below their row's `floor`, are never picked. With `decimals`,
     scores are compared as rounded; only the few that can matter are actually rounded and sorted.
@@ -23,6 +23,6 @@ def best_per_row(
     if decimals is not None:
         values = np.round(values, decimals) + 0.0
     order = np.lexsort((ids[columns], -values, rows))
-    places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-    picked = order[places <= k]
-    return rows[picked], places[places <= k].astype(np.int32), columns[picked], values[picked]
+    place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    picked = order[place_in_row < k]
+    return rows[picked], columns[picked], values[picked]

@@ -6,8 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thawline import defaults
 from thawline.functions.text import month_label, month_start
-from thawline.operators.joins import join_by_key, keep_ids
+from thawline.operators.joins import join_by_key
 from thawline.operators.ordering import describe
 from thawline.sources.scratch import materialize
 from thawline.sources.tables import small_table
@@ -53,16 +54,15 @@ def doc_activity(cells: DataFrame) -> DataFrame:
     return activity(cells, "doc_id")
 
 
-def doc_lengths(term_counts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The length `n_words` of those listed docs that have any words."""
-    return keep_ids(term_counts.groupBy("doc_id").agg(F.sum("n").alias("n_words")), docs, "doc_id")
+def doc_lengths(term_counts: DataFrame) -> DataFrame:
+    """The length `n_words` of each doc that has any words."""
+    return term_counts.groupBy("doc_id").agg(F.sum("n").alias("n_words"))
 
 
 def activity_profile(cells: DataFrame, term_counts: DataFrame) -> DataFrame:
     """(`kind`, `id`, `edits`, `partners`, `n_words`) for every user and doc, in one pass over the cells."""
-    lengths = term_counts.groupBy(F.col("doc_id").alias("id")).agg(F.sum("n").alias("n_words"))
-    counts = activity(both_ends(cells, "edits"), "kind", "id")
-    return counts.join(lengths.withColumn("kind", F.lit(DOC)), ["kind", "id"], "left")
+    lengths = doc_lengths(term_counts).select(F.lit(DOC).alias("kind"), F.col("doc_id").alias("id"), "n_words")
+    return activity(both_ends(cells, "edits"), "kind", "id").join(lengths, ["kind", "id"], "left")
 
 
 def activity_summary(profile: DataFrame) -> DataFrame:
@@ -82,6 +82,22 @@ def activity_summary(profile: DataFrame) -> DataFrame:
     )
 
 
+def keep_lists(profile: DataFrame, min_words: int = defaults.MIN_DOC_WORDS) -> DataFrame:
+    """The profile's rows that may enter the matrix: every user, and every doc that is not a stub."""
+    return profile.where((F.col("kind") == USER) | (F.col("n_words") >= min_words))
+
+
+def keep_list_summary(kept: DataFrame) -> DataFrame:
+    """One row: the sizes of both `keep_lists`, and the mean edits and editors of the kept docs."""
+    is_doc = F.col("kind") == DOC
+    return kept.agg(
+        F.count_if(~is_doc).alias("n_users"),
+        F.count_if(is_doc).alias("n_docs"),
+        F.avg(F.when(is_doc, F.col("edits"))).alias("mean_doc_edits"),
+        F.avg(F.when(is_doc, F.col("partners"))).alias("mean_doc_editors"),
+    )
+
+
 def cap_sweep(cells: DataFrame, caps: Sequence[int]) -> DataFrame:
     """What each limit on a user's distinct docs would remove and keep.
 
@@ -111,9 +127,10 @@ def monthly_sketches(revisions: DataFrame, precision: int = 13) -> DataFrame:
 
     A sketch has at most 2**precision registers; 13 gives a standard error of about 1.2%.
     """
-    ends = both_ends(revisions.where(F.isnotnull("user_id")), month_start("rev_ts").alias("month"))
-    sketches = ends.groupBy("kind", "id", "month").agg(
-        F.count("*").alias("edits"), F.hll_sketch_agg("partner", precision).alias("sketch")
+    known = revisions.where(F.isnotnull("user_id"))
+    monthly_cells = known.groupBy("user_id", "doc_id", month_start("rev_ts").alias("month")).count()
+    sketches = both_ends(monthly_cells, "month", "count").groupBy("kind", "id", "month").agg(
+        F.sum("count").alias("edits"), F.hll_sketch_agg("partner", precision).alias("sketch")
     )
     return sketches.withColumn("month", month_label("month"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from thawline import defaults
 from thawline.functions.vectors import SCORE_DECIMALS, array_literal, times_matrix
 from thawline.operators.factors import round_factors, topic_rows, weighted_sums
-from thawline.operators.joins import join_by_key
+from thawline.operators.joins import keep_ids
 from thawline.operators.ordering import describe
 from thawline.operators.questions import BOTTOM, TOP, pole_vectors
 from thawline.sources.scratch import materialize
@@ -70,10 +70,13 @@ def answers_stratified(
         answer = (level - half) / half
         return F.floor(answer).cast("double") if whole_steps else answer
 
-    return projections.withColumn("levels", F.transform("vec", level_of)).withColumn("vec", F.transform("levels", answer_of))
+    levelled = projections.withColumn("levels", F.transform("vec", level_of))
+    return levelled.withColumn("vec", F.transform("levels", answer_of))
 
 
-def approx_answer_cuts(projections: DataFrame, levels: int = defaults.ANSWER_LEVELS, accuracy: int = 10_000) -> DataFrame:
+def approx_answer_cuts(
+    projections: DataFrame, levels: int = defaults.ANSWER_LEVELS, accuracy: int = 10_000
+) -> DataFrame:
     """(`cut_no`, `pool_size`, `cut_value`) from one pass, each within 1/`accuracy` of its true rank."""
     shares = [float(share) for share in level_shares(levels)]
     pool = topic_rows(projections).agg(
@@ -91,12 +94,13 @@ def shortened(projections: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 def answers_majority(cells: DataFrame, poles: DataFrame, n_topics: int) -> DataFrame:
     """Per user and topic: the docs edited of each pole (`n_top`, `n_bottom`), and which are more."""
-    topics = {side: F.collect_list(F.when(F.col("side") == side, F.col("topic"))).alias(side) for side in (TOP, BOTTOM)}
-    marked = join_by_key(cells, poles.groupBy("doc_id").agg(*topics.values()), "doc_id", "left")
-    # A user's votes cannot outnumber the entries of the poles, however much they edited.
-    votes = marked.groupBy("user_id").agg(*(F.flatten(F.collect_list(side)).alias(side) for side in topics))
-    rows = votes.withColumn("topic", F.explode(array_literal(range(n_topics), "int")))
-    counts = [(F.size(side) - F.size(F.array_remove(side, F.col("topic")))).alias(f"n_{side}") for side in topics]
+    votes = keep_ids(cells, poles, "doc_id").join(poles, "doc_id").groupBy("user_id", "topic").agg(
+        F.struct(*(F.count_if(F.col("side") == side).cast("int").alias(side) for side in (TOP, BOTTOM))).alias("tally")
+    )
+    tallies = votes.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("topic", "tally"))).alias("of"))
+    users = cells.select("user_id").distinct().join(tallies, "user_id", "left")
+    rows = users.withColumn("topic", F.explode(array_literal(range(n_topics), "int")))
+    counts = [F.zeroifnull(F.col("of")[F.col("topic")][side]).alias(f"n_{side}") for side in (TOP, BOTTOM)]
     answer = F.signum(F.col("n_top") - F.col("n_bottom")).cast("int")
     return rows.select("user_id", "topic", *counts).withColumn("answer", answer)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thawline import defaults
-from thawline.functions.vectors import array_literal, times_matrix
-from thawline.operators.factors import fill_missing, gram, topic_rows, weighted_sums
+from thawline.functions.vectors import array_literal, times_matrix, zeros
+from thawline.operators.factors import fill_missing, gram, scale_topics, topic_rows, weighted_sums
+from thawline.operators.matrix import transpose
 from thawline.operators.subspace import Solver, Spectrum, leading_eigenpairs
 from thawline.sources.scratch import materialize
 from thawline.sources.tables import small_table
@@ -27,12 +28,20 @@ def check_rank(rank: int) -> None:
 
 
 def truncated_svd(matrix: DataFrame, rank: int = defaults.SVD_RANK, solver: Solver = Solver()) -> Spectrum:
-    """The `rank` leading singular values and right singular vectors; zeros beyond the matrix's rank."""
+    """The `rank` leading singular values and right singular vectors; zeros beyond the matrix's rank.
+
+    The iteration runs on the matrix's shorter side. It is read several times, so pass a stored table.
+    """
     check_rank(rank)
-    found = leading_eigenpairs(matrix, rank, solver=solver)
-    real = _count_above_noise(found.values)
-    padded = F.concat(F.slice("vec", 1, real), F.array_repeat(F.lit(0.0), rank - real))
-    return Spectrum(np.pad(np.sqrt(found.values[:real]), (0, rank - real)), found.vectors.withColumn("vec", padded))
+    n_rows, n_cols = matrix.agg(F.approx_count_distinct("row_id"), F.approx_count_distinct("col_id")).first()
+    found = leading_eigenpairs(transpose(matrix) if n_rows < n_cols else matrix, rank, solver=solver)
+    values = np.sqrt(found.values[: _count_above_noise(found.values)])
+    vectors = found.vectors.withColumn("vec", F.slice("vec", 1, len(values)))
+    if n_rows < n_cols:
+        left = scale_topics(vectors, 1 / values).toDF("row_id", "vec")
+        vectors = materialize(weighted_sums(matrix, left, on="row_id", by="col_id", weight="value", dims=len(values)))
+    missing = rank - len(values)
+    return Spectrum(np.pad(values, (0, missing)), _signed(vectors).withColumn("vec", F.concat("vec", zeros(missing))))
 
 
 def project_rows(
@@ -52,7 +61,8 @@ def project_rows(
 def principal_components(matrix: DataFrame, n_rows: int, k: int, solver: Solver = Solver()) -> Spectrum:
     """The leading eigenpairs of the columns' scatter, centred over `n_rows` rows, empty ones included."""
     check_rank(k)
-    return leading_eigenpairs(matrix, k, centre_over=n_rows, solver=solver)
+    found = leading_eigenpairs(matrix, k, centre_over=n_rows, solver=solver)
+    return Spectrum(found.values, _signed(found.vectors))
 
 
 def top_eigenvectors(symmetric: DataFrame, k: int, solver: Solver = Solver()) -> Spectrum:
@@ -68,7 +78,8 @@ def top_eigenvectors(symmetric: DataFrame, k: int, solver: Solver = Solver()) ->
     both = space.vectors.join(image, "col_id").select(F.concat("vec", "image").alias("vec"))
     values, rotation = np.linalg.eigh(gram(both, 2 * dims)[:dims, dims:])
     largest = np.argsort(-np.abs(values), kind="stable")[:k]
-    return Spectrum(values[largest], space.vectors.withColumn("vec", times_matrix("vec", rotation[:, largest])))
+    vectors = space.vectors.withColumn("vec", times_matrix("vec", rotation[:, largest]))
+    return Spectrum(values[largest], _signed(vectors))
 
 
 def component_rows(vectors: DataFrame, values: np.ndarray, *, weight: str, value: str, first: int = 0) -> DataFrame:
@@ -103,6 +114,12 @@ def lift_eigenvectors(matrix: DataFrame, k: int) -> Spectrum:
     return Spectrum(values, short.columns.withColumn("vec", times_matrix("vec", axes * signs)))
 
 
+def _signed(vectors: DataFrame) -> DataFrame:
+    """Make each vector's largest entry positive: a flipped sign would swap the poles of its question."""
+    extremes = topic_rows(vectors).groupBy("topic").agg(F.max("weight"), F.min("weight")).collect()
+    return scale_topics(vectors, [1.0 if highest >= -lowest else -1.0 for _, highest, lowest in sorted(extremes)])
+
+
 def _count_above_noise(eigenvalues: np.ndarray) -> int:
     return int((eigenvalues > _NOISE * eigenvalues.max(initial=0.0)).sum())
 

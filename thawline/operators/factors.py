@@ -1,6 +1,6 @@
 """Operators on factor tables: an id and a dense vector `vec` per row."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from thawline.functions.arrow import to_matrix
 from thawline.functions.vectors import array_literal, minus, rounded, unit, vector_sum, zeros
 from thawline.operators.joins import join_by_key
+from thawline.session import max_tasks
 from thawline.sources.tables import small_table
 
 _PIECE_VALUES = 16_384
@@ -41,7 +42,8 @@ def first_topics(factors: DataFrame, count: int | None) -> DataFrame:
 
 def topic_rows(factors: DataFrame, topic: str = "topic", weight: str = "weight") -> DataFrame:
     """One row per vector entry, with the topic counted from 0."""
-    return factors.select("*", F.posexplode("vec").alias(topic, weight)).drop("vec")
+    # A plain posexplode makes Spark add a filter on the vector, which computes it a second time.
+    return factors.select("*", F.posexplode_outer("vec").alias(topic, weight)).drop("vec").where(F.isnotnull(topic))
 
 
 def round_factors(factors: DataFrame) -> DataFrame:
@@ -75,11 +77,15 @@ def prepare_prior(factors: DataFrame, dims: int | None = None) -> DataFrame:
     return kept.withColumn("vec", minus("vec", array_literal(column_means(kept)))).withColumn("vec", unit("vec"))
 
 
+def scale_topics(factors: DataFrame, scales: Sequence[float] | np.ndarray) -> DataFrame:
+    """Multiply each topic by its own number."""
+    return factors.withColumn("vec", F.zip_with("vec", array_literal(scales), lambda weight, scale: weight * scale))
+
+
 def normalize_columns(factors: DataFrame) -> DataFrame:
     """Scale each topic to length 1, so that topics weigh alike. An all-zero topic stays zero."""
     squares = topic_rows(factors.select("vec")).groupBy("topic").agg(F.sum(F.col("weight") * F.col("weight")))
-    norms = [np.sqrt(total) or 1.0 for _, total in sorted(squares.collect())]
-    return factors.withColumn("vec", F.zip_with("vec", array_literal(norms), lambda weight, norm: weight / norm))
+    return scale_topics(factors, [1 / np.sqrt(total) if total else 0.0 for _, total in sorted(squares.collect())])
 
 
 def sum_over_batches(
@@ -106,8 +112,9 @@ def sum_over_batches(
         return pieces(totals)
 
     schema = "start long, values binary"
+    subtotals = rows.coalesce(max_tasks(rows.sparkSession)).mapInArrow(subtotal, schema)
     result = np.zeros(shape)
-    for start, values in rows.mapInArrow(subtotal, schema).repartition("start").mapInArrow(merge, schema).collect():
+    for start, values in subtotals.repartition("start").mapInArrow(merge, schema).collect():
         result.ravel()[start : start + _PIECE_VALUES] = np.frombuffer(values)
     return result
 

@@ -1,5 +1,6 @@
 """The joint topic model: topics that explain who edits what while staying close to the docs' content.
 
 `settings` states the objective and the schedule, `objective` evaluates it on tables, `batches`
-draws the training samples, and `fit` runs the descent on the shards defined in `shard`.
+draws the training samples, and `fit` runs the descent: `shard` is one task's part in it, and
+`exchange` the shuffles between the tasks.
 """

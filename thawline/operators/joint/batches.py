@@ -1,7 +1,8 @@
 """The training batches of all steps, drawn in one pass over the cells.
 
-A batch is stored in pieces: rows of (`step`, `source`) with parallel arrays `slot`, `user_id`,
-`doc_id` and `edits`. The draws depend on the seed and the data, not on row order or partitioning.
+A batch is stored in pieces of consecutive slots: rows of (`step`, `source`, `first_slot`) with the
+parallel arrays `user_id`, `doc_id` and `edits`. The draws depend on the seed and the data, not on
+row order or partitioning.
 """
 
 import math
@@ -19,7 +20,7 @@ from thawline.operators.ordering import dense_index
 from thawline.operators.sampling import PAIR
 from thawline.session import concurrently
 
-SAMPLE_FIELDS = ("slot", "user_id", "doc_id", "edits")
+SAMPLE_FIELDS = ("user_id", "doc_id", "edits")
 
 _BLOCK_CELLS = 1_000_000
 _MIN_BLOCKS = 8
@@ -47,9 +48,17 @@ def sample_training_cells(
     cells: DataFrame, schedule: Schedule = Schedule(steps=1), objective: Objective = Objective()
 ) -> DataFrame:
     """`draw_batches` with one row per sample, and its `preference` and `confidence`."""
-    samples = draw_batches(cells, cells, cells, schedule).select("step", "source", F.inline(F.arrays_zip(*SAMPLE_FIELDS)))
-    edits = F.col("edits")
-    return samples.withColumns({"preference": (edits > 0).cast("int"), "confidence": objective.confidence(edits)})
+    pieces = draw_batches(cells, cells, cells, schedule)
+    samples = pieces.select("*", F.posexplode(F.arrays_zip(*SAMPLE_FIELDS)).alias("offset", "sample"))
+    edits = F.col("sample.edits")
+    return samples.select(
+        "step",
+        (F.col("first_slot") + F.col("offset")).alias("slot"),
+        "source",
+        "sample.*",
+        (edits > 0).cast("int").alias("preference"),
+        objective.confidence(edits).alias("confidence"),
+    )
 
 
 def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedule) -> DataFrame:
@@ -62,7 +71,8 @@ def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedul
 
     def draw_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in (step for batch in batches for step in batch["id"].to_pylist()):
-            places = np.sort(np.random.default_rng([seed, step]).choice(n_cells, per_step, replace=False, shuffle=False))
+            random = np.random.default_rng([seed, step])
+            places = np.sort(random.choice(n_cells, per_step, replace=False, shuffle=False))
             bounds = np.searchsorted(places, starts)
             hit = np.flatnonzero(np.diff(bounds))
             within = places - np.repeat(starts[:-1], np.diff(bounds))
@@ -70,27 +80,24 @@ def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedul
                 {
                     "step": np.full(len(hit), step, np.int32),
                     "block": hit.astype(np.int32),
-                    "first_slot": bounds[hit],
+                    "first_slot": bounds[hit].astype(np.int32),
                     "places": pa.ListArray.from_arrays(np.append(bounds[hit], per_step).astype(np.int32), within),
                 }
             )
 
     def look_up(requests: pa.Table, block: pa.Table) -> pa.Table:
         places = requests["places"].combine_chunks()
-        lengths = places.value_lengths().to_numpy()
-        offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-        block = block.sort_by([(key, "ascending") for key in PAIR])
-        fields = {name: block[name].to_numpy()[places.flatten().to_numpy()] for name in (*PAIR, "edits")}
-        slots = np.arange(offsets[-1]) + np.repeat(requests["first_slot"].to_numpy() - offsets[:-1], lengths)
-        fields = {"slot": slots.astype(np.int32), **fields}
-        return pa.table({"step": requests["step"], **{name: pa.ListArray.from_arrays(offsets, values) for name, values in fields.items()}})
+        offsets = np.append(0, np.cumsum(places.value_lengths().to_numpy())).astype(np.int32)
+        drawn = block.sort_by([(key, "ascending") for key in PAIR]).take(places.flatten())
+        samples = {name: pa.ListArray.from_arrays(offsets, drawn[name].to_numpy()) for name in SAMPLE_FIELDS}
+        return pa.table({"step": requests["step"], "first_slot": requests["first_slot"], **samples})
 
     requests = cells.sparkSession.range(schedule.steps).mapInArrow(
-        draw_places, "step int, block int, first_slot long, places array<long>"
+        draw_places, "step int, block int, first_slot int, places array<long>"
     )
     requests, blocks = (side.repartitionById(n_blocks, "block").groupBy("block") for side in (requests, blocks))
     return requests.cogroup(blocks).applyInArrow(
-        look_up, "step int, slot array<int>, user_id array<long>, doc_id array<long>, edits array<long>"
+        look_up, "step int, first_slot int, user_id array<long>, doc_id array<long>, edits array<long>"
     )
 
 
@@ -108,6 +115,7 @@ def _draw_pairs(
     )
     pairs = decode_ids(draws, user_index, doc_index).join(cells, PAIR, "left").fillna({"edits": 0})
     pieces = pairs.groupBy("step", F.floor(F.col("slot") / _PIECE_SLOTS)).agg(
-        F.sort_array(F.collect_list(F.struct(*SAMPLE_FIELDS))).alias("samples")
+        F.min("slot").alias("first_slot"),
+        F.sort_array(F.collect_list(F.struct("slot", *SAMPLE_FIELDS))).alias("samples"),
     )
-    return pieces.select("step", *(F.col("samples")[name].alias(name) for name in SAMPLE_FIELDS))
+    return pieces.select("step", "first_slot", *(F.col("samples")[name].alias(name) for name in SAMPLE_FIELDS))

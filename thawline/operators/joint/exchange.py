@@ -1,0 +1,209 @@
+"""The shuffles between the shards of a fit.
+
+All that moves is mail: rows of (`shard`, `subject`, `content`) with a block of arrays as content. One
+shuffle delivers it. Each task then steps its shard through a leg, and posts the shard to itself and,
+to the shards of the other kind, just the vectors that their next samples need.
+"""
+
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from thawline.functions.arrow import to_matrix, to_vectors
+from thawline.operators.activity import DOC, USER
+from thawline.operators.joint.settings import Objective, Schedule
+from thawline.operators.joint.shard import Shard, concat, take
+
+Batches = Iterator[pa.RecordBatch]
+Letter = tuple[int, str, object]
+
+_MAIL = "shard int, subject string, content binary"
+_OTHER = {USER: DOC, DOC: USER}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Users hash to the first `per_kind` shards and docs to as many more."""
+
+    per_kind: int
+
+    def shards(self, kind: str) -> range:
+        """The numbers of one kind's shards."""
+        return range(self.per_kind) if kind == USER else range(self.per_kind, 2 * self.per_kind)
+
+    def homes(self, kind: str, ids: np.ndarray) -> np.ndarray:
+        """The shard of each id."""
+        return (pd.util.hash_array(ids) % np.uint64(self.per_kind)).astype(np.int64) + self.shards(kind).start
+
+
+def post_rows(rows: DataFrame, kind: str, dims: int, layout: Layout) -> DataFrame:
+    """Mail that brings the starting rows (`id`, `watched`, `vec`, and for docs `prior`) to their shards."""
+
+    def route(batches: Batches) -> Batches:
+        for batch in batches:
+            block = {name: batch[name].to_numpy(zero_copy_only=False) for name in ("id", "watched")}
+            block |= {name: to_matrix(batch[name], dims).astype(np.float32) for name in batch.column_names[2:]}
+            yield _mail((to, "rows", take(block, own)) for to, own in _groups(layout.homes(kind, block["id"])))
+
+    return rows.mapInArrow(route, _MAIL)
+
+
+def post_samples(pieces: DataFrame, schedule: Schedule, layout: Layout) -> DataFrame:
+    """Mail that brings each sample of `draw_batches` to its user and to its doc.
+
+    Each letter is marked with its `leg`, and with the `ids` of the rows that it concerns.
+    """
+    leg_starts = [leg.start for leg in schedule.legs()]
+
+    def route(batches: Batches) -> Batches:
+        for batch in batches:
+            for leg, which in _groups(np.searchsorted(leg_starts, batch["step"].to_numpy(), side="right") - 1):
+                letters = list(_sample_letters(batch.take(which), layout))
+                ids = pa.array([pd.unique(samples["own"]) for _, _, samples in letters], pa.list_(pa.int64()))
+                yield _mail(letters).append_column("ids", ids).append_column("leg", pa.repeat(leg, len(letters)))
+
+    return pieces.mapInArrow(route, f"{_MAIL}, ids array<long>, leg long")
+
+
+def sampled_ids(sample_mail: DataFrame, kind: str, layout: Layout) -> DataFrame:
+    """The users or docs that `post_samples` has mail for, with repeats."""
+    return _addressed_to(sample_mail, kind, layout).select(F.explode("ids").alias(f"{kind}_id"))
+
+
+@dataclass(frozen=True)
+class Relay:
+    """Takes the shards from meeting to meeting. Meeting 0 sets them up, and meeting n ends leg n - 1."""
+
+    layout: Layout
+    idle_gram: np.ndarray
+    objective: Objective
+    schedule: Schedule
+
+    @property
+    def meetings(self) -> range:
+        """The numbers of all meetings."""
+        return range(len(self.schedule.legs()) + 1)
+
+    def run(self, mail: DataFrame, sample_mail: DataFrame, meetings: Sequence[int]) -> DataFrame:
+        """The mail after some consecutive meetings. The shards in it hold the reports of just those."""
+        legs = [range(0), *self.schedule.legs(), range(0)]
+        for number in meetings:
+            mail = mail.union(sample_mail.where(F.col("leg") == number).drop("leg", "ids"))
+            meet = partial(self._meet, legs[number], legs[number + 1], number == meetings[0])
+            mail = mail.repartitionById(2 * self.layout.per_kind, "shard").mapInArrow(meet, _MAIL)
+        return mail
+
+    def _meet(self, leg: range, coming: range, drop_reports: bool, batches: Batches) -> Batches:
+        inboxes = defaultdict(lambda: defaultdict(list))
+        for to, subject, content in _letters(batches):
+            inboxes[to][subject].append(content)
+        for number, inbox in inboxes.items():
+            if inbox["rows"]:
+                kind = USER if number in self.layout.shards(USER) else DOC
+                inbox["shard"].append(Shard(kind, concat(inbox["rows"]), self.idle_gram))
+            for shard in inbox["shard"]:
+                if drop_reports:
+                    shard.reports.clear()
+                with np.errstate(over="ignore", invalid="ignore"):
+                    posted = _mail(self._advance(number, shard, inbox, leg, coming))
+                yield posted
+
+    def _advance(self, number: int, shard: Shard, inbox: dict, leg: range, coming: range) -> Iterator[Letter]:
+        before = shard.rows["vec"].copy()
+        grams = [gram for _, gram in sorted(inbox["gram"])]
+        shard.descend(leg, concat(inbox["partners"]), grams, self.objective, self.schedule)
+        shard.expect(concat(inbox["samples"]))
+        yield number, "shard", shard
+        if shard.kind == DOC:
+            gram = shard.gram()
+            yield from ((to, "gram", (number, gram)) for to in self.layout.shards(DOC))
+        if shard.samples:
+            # Vectors are sent as they are expected to be during the coming leg, going by their latest move.
+            ahead = self.schedule.lookahead(leg, coming) * (shard.rows["vec"] - before)
+            expected = {"id": shard.rows["id"], "vec": shard.rows["vec"] + ahead}
+            for to, which in _groups(self.layout.homes(_OTHER[shard.kind], shard.samples["partner"])):
+                yield to, "partners", take(expected, pd.unique(shard.samples["own"][which]))
+
+
+def shard_rows(mail: DataFrame, kind: str, layout: Layout) -> DataFrame:
+    """The current (`id`, `vec`) of the users or docs in the shards."""
+
+    def unpack(batches: Batches) -> Batches:
+        for _, _, shard in _letters(batches):
+            yield pa.record_batch({"id": shard.rows["id"], "vec": to_vectors(shard.rows["vec"])})
+
+    shards = _addressed_to(mail, kind, layout).where(F.col("subject") == "shard")
+    return shards.mapInArrow(unpack, "id long, vec array<double>")
+
+
+def shard_reports(mail: DataFrame) -> DataFrame:
+    """Per shard and reported step: `squares`, `drift`, the watched `ids` and `vecs`, and their `gram`."""
+
+    def unpack(batches: Batches) -> Batches:
+        for _, _, shard in _letters(batches):
+            for report in shard.reports:
+                watched = report["vec"].astype(np.float64)
+                yield pa.record_batch(
+                    {
+                        "step": [report["step"]],
+                        "kind": [shard.kind],
+                        "squares": [report["squares"]],
+                        "drift": [report["drift"].ravel()],
+                        "gram": [(watched.T @ watched).ravel()],
+                        "ids": [report["id"]],
+                        "vecs": pa.ListArray.from_arrays([0, len(watched)], to_vectors(watched)),
+                    }
+                )
+
+    return mail.where(F.col("subject") == "shard").mapInArrow(
+        unpack,
+        "step long, kind string, squares double, drift array<double>, gram array<double>, "
+        "ids array<long>, vecs array<array<double>>",
+    )
+
+
+def _addressed_to(mail: DataFrame, kind: str, layout: Layout) -> DataFrame:
+    return mail.where(F.col("shard").between(layout.shards(kind)[0], layout.shards(kind)[-1]))
+
+
+def _sample_letters(pieces: pa.RecordBatch, layout: Layout) -> Iterator[Letter]:
+    piece = pieces["edits"].value_parent_indices().to_numpy()
+    place_in_piece = np.arange(len(piece), dtype=np.int32) - pieces["edits"].offsets.to_numpy()[piece]
+    samples = {
+        "step": pieces["step"].to_numpy()[piece],
+        "slot": pieces["first_slot"].to_numpy()[piece] + place_in_piece,
+        "edits": pieces["edits"].flatten().to_numpy().astype(np.float32),
+    }
+    ids = {kind: pieces[f"{kind}_id"].flatten().to_numpy() for kind in _OTHER}
+    for kind, other in _OTHER.items():
+        for to, which in _groups(layout.homes(kind, ids[kind])):
+            yield to, "samples", take(samples | {"own": ids[kind], "partner": ids[other]}, which)
+
+
+def _groups(keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
+    """Each key that occurs, with the positions where it does."""
+    # Keys are small, and NumPy sorts narrow integers in linear time.
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    counts = np.bincount(keys)
+    return zip(np.flatnonzero(counts).tolist(), np.split(order, np.cumsum(counts[counts > 0])))
+
+
+def _mail(letters: Iterable[Letter]) -> pa.RecordBatch:
+    rows = [{"shard": to, "subject": subject, "content": cloudpickle.dumps(body)} for to, subject, body in letters]
+    schema = pa.schema({"shard": pa.int32(), "subject": pa.string(), "content": pa.binary()})
+    return pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _letters(batches: Batches) -> Iterator[Letter]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield row["shard"], row["subject"], pickle.loads(row["content"])

@@ -1,32 +1,26 @@
-"""Mini-batch descent of the joint model, at a cost per step that does not grow with the model.
+"""Mini-batch descent of the joint model, at a cost per step that follows the batches, not the model.
 
-The steps run in windows. Spark joins out the users and docs that a window samples and hashes them
-into shards, which exchange vectors through one shuffle per step. All other rows stay in their table
-and are brought up to date once, when the window ends. The number of shards follows the size of the
-sampled rows; a lone shard has nobody to exchange with and takes its steps back to back.
+The batches of all steps are drawn first. Only the users and docs that they touch, and those that the
+loss is watched on, are hashed into shards and stepped. All other rows stay in their tables and are
+brought up to date once, at the end.
 """
 
 import logging
 import math
-import pickle
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from thawline.functions.vectors import dot
-from thawline.operators.activity import DOC, USER, of_kind, stack_kinds
-from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior, topic_rows
-from thawline.operators.joins import join_by_key, keep_ids
-from thawline.operators.joint.batches import SAMPLE_FIELDS, draw_batches
+from thawline.functions.vectors import dot, squared_length, times_matrix
+from thawline.operators.activity import DOC, USER, of_kind
+from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior
+from thawline.operators.joins import flag_ids, join_by_key, keep_ids
+from thawline.operators.joint import exchange
+from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.objective import (
     LOSS_DOC_SHARE,
     LOSS_USER_SHARE,
@@ -35,27 +29,17 @@ from thawline.operators.joint.objective import (
     loss_sample,
 )
 from thawline.operators.joint.settings import Objective, Schedule
-from thawline.operators.joint.shard import (
-    DRIFT,
-    RESULT,
-    ROW,
-    SUMS,
-    WATCHED,
-    Shard,
-    by_shard,
-    loss_figures,
-    read_rows,
-    result,
-    shard_of,
-    take,
-)
 from thawline.session import concurrently
 from thawline.sources.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
-_MAIL = "shard int, subject string, content binary"
 _SAMPLE_BYTES = 28
+_SHARD_BYTES = 32 << 20
+_MIN_SHARDS_PER_KIND = 3
+
+# The shards are stored after this many exchanges, which bounds the plan and the work lost with an executor.
+_EXCHANGES_PER_SAVE = 16
 
 
 class Loss(NamedTuple):
@@ -70,38 +54,20 @@ class Loss(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """All that a descent needs besides its objective, so that several objectives can share it."""
+    """All that a descent needs besides its objective, so that several objectives can share it.
+
+    `start` holds the first vectors, marked `watched` and `active`; the docs' are the prior. The
+    `idle_*` figures sum up the rows that are not active.
+    """
 
     schedule: Schedule
-    prior: DataFrame
-    start: DataFrame
-    batches: DataFrame
-    watched_cells: DataFrame
-    n_users: int
-    n_docs: int
     dims: int
-
-    def window_bytes(self, steps: int) -> int:
-        """An upper bound on the samples of that many steps and on the rows that they can touch."""
-        samples = steps * (self.schedule.batch_cells + self.schedule.batch_pairs)
-        vectors = min(self.n_users, samples) + 2 * min(self.n_docs, samples)
-        return samples * _SAMPLE_BYTES + vectors * self.dims * 4
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """A window of up to `task_bytes` is not split; a larger one is cut into shards of `shard_bytes`."""
-
-    task_bytes: int = 192 << 20
-    shard_bytes: int = 32 << 20
-
-    def plan(self, training: Training) -> tuple[int, int]:
-        """The steps in a window, and its shards. Windows end where the loss is reported."""
-        interval = training.schedule.report_steps
-        lengths = range(interval, training.schedule.steps + interval, interval)
-        if unsplit := [steps for steps in lengths if training.window_bytes(steps) <= self.task_bytes]:
-            return unsplit[-1], 1
-        return interval, math.ceil(training.window_bytes(interval) / self.shard_bytes)
+    layout: exchange.Layout
+    start: FactorModel
+    sample_mail: DataFrame
+    watched_cells: DataFrame
+    idle_user_squares: float
+    idle_doc_gram: np.ndarray
 
 
 def prepare_training(
@@ -114,157 +80,127 @@ def prepare_training(
 ) -> Training:
     """Make the prior from the first `dims` topics of any doc `embeddings`, the start, and the batches.
 
-    Cells of docs without an embedding are left out. `users` may name more users than have cells.
+    Cells of docs without an embedding are left out. `users` must include those of the cells, and may
+    name more.
     """
     spark = cells.sparkSession
     embedded = keep_ids(cells.select("user_id", "doc_id", "edits"), embeddings, "doc_id")
     prior, cells = concurrently(
-        spark, lambda: materialize(prepare_prior(embeddings.select("doc_id", "vec"), dims)), lambda: materialize(embedded)
-    )
-    users = materialize((cells if users is None else users.select("user_id").union(cells.select("user_id"))).select("user_id").distinct())
-    dims = dimensions(prior)
-    batches, start, watch_user, watch_doc, n_users, n_docs = concurrently(
         spark,
-        lambda: materialize(draw_batches(cells, users, prior, schedule)),
-        lambda: materialize(init_user_factors(users, dims, schedule.seed)),
-        lambda: loss_sample(users, USER, LOSS_USER_SHARE, schedule.seed),
-        lambda: loss_sample(prior, DOC, LOSS_DOC_SHARE, schedule.seed),
-        users.count,
-        prior.count,
+        lambda: materialize(prepare_prior(embeddings.select("doc_id", "vec"), dims)),
+        lambda: materialize(embedded),
     )
-    start = stack_kinds(start.withColumn("watched", watch_user), prior.withColumns({"watched": watch_doc, "prior": F.col("vec")}))
-    return Training(schedule, prior, start, batches, materialize(cells.where(watch_doc & watch_user)), n_users, n_docs, dims)
+    users, dims = materialize((cells if users is None else users).select("user_id").distinct()), dimensions(prior)
+    layout = _layout(*concurrently(spark, users.count, prior.count), dims, schedule)
 
+    def post_batches() -> DataFrame:
+        batches = draw_batches(cells, users, prior, schedule)
+        return materialize(exchange.post_samples(batches, schedule, layout), partition_by="leg")
 
-def descend(
-    training: Training, objective: Objective = Objective(), sharding: Sharding = Sharding()
-) -> tuple[FactorModel, list[Loss]]:
-    """Run all steps and return the fitted factors with the reported losses. Divergence is an error."""
-    rows, losses = training.start, []
-    window_steps, n_shards = sharding.plan(training)
-    # A window's two tables are read until both tables of the next one are written.
-    state = LoopState(rows.sparkSession, depth=3)
-    for first in range(0, training.schedule.steps if training.n_users and training.n_docs else 0, window_steps):
-        window = range(first, min(first + window_steps, training.schedule.steps))
-        batches = training.batches.where(F.col("step").between(window[0], window[-1]))
-        drawn, doc_gram = concurrently(
-            rows.sparkSession, partial(_drawn_ids, batches), partial(gram, of_kind(rows, DOC), training.dims)
-        )
-        sampled, idle = (rows.join(drawn, ["kind", "id"], how) for how in ("semi", "anti"))
-        stepped = state.replace(_run_window(sampled, batches, doc_gram, window, n_shards, objective, training.schedule))
-        results = stepped.union(state.replace(_catch_up(idle, stepped, training.dims)))
-        for loss in _losses(results, training.watched_cells, objective):
-            log.info("joint model: %s", loss)
-            if not math.isfinite(loss.total):
-                raise FloatingPointError(f"the fit diverged by step {loss.step}; lower the rate or the overlap weight")
-            losses.append(loss)
-        rows = results.where(F.col("part") == ROW)
-    return FactorModel(*(of_kind(rows, kind).select(f"{kind}_id", "vec") for kind in (USER, DOC))), losses
-
-
-def _drawn_ids(batches: DataFrame) -> DataFrame:
-    users, docs = (batches.select(F.explode(key).alias(key)).distinct() for key in ("user_id", "doc_id"))
-    return materialize(stack_kinds(users, docs))
-
-
-def _send(letters: Iterable[tuple[int, str, object]]) -> Iterator[pa.RecordBatch]:
-    if letters := list(letters):
-        shards, subjects, contents = zip(*letters)
-        contents = [cloudpickle.dumps(content) for content in contents]
-        yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "subject": subjects, "content": contents})
-
-
-def _receive(mail: Iterator[pa.RecordBatch]) -> tuple[int | None, dict[str, list]]:
-    number, inbox = None, defaultdict(list)
-    for batch in mail:
-        for letter in batch.to_pylist():
-            number = letter["shard"]
-            inbox[letter["subject"]].append(pickle.loads(letter["content"]))
-    return number, inbox
-
-
-def _run_window(
-    sampled: DataFrame,
-    batches: DataFrame,
-    doc_gram: np.ndarray,
-    window: range,
-    n_shards: int,
-    objective: Objective,
-    schedule: Schedule,
-) -> DataFrame:
-    """The sampled rows after the window's steps, with the reports made on the way."""
-
-    def post_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for kind in USER, DOC:
-                rows = read_rows(part, kind, len(doc_gram))
-                yield from _send((to, kind, take(rows, own)) for to, own in by_shard(shard_of(rows["id"], n_shards)))
-
-    def post_samples(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for i, step in enumerate(part["step"].to_pylist()):
-                samples = {name: part[name][i].values.to_numpy() for name in SAMPLE_FIELDS}
-                user_homes, doc_homes = (shard_of(samples[key], n_shards) for key in ("user_id", "doc_id"))
-                apart = np.flatnonzero(user_homes != doc_homes)
-                copies = np.append(np.arange(len(user_homes)), apart)
-                homes = by_shard(np.append(user_homes, doc_homes[apart]))
-                yield from _send((to, "samples", (step, take(samples, copies[own]))) for to, own in homes)
-
-    def advance(steps: range, mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, inbox = _receive(mail)
-        if inbox["samples"]:
-            inbox = defaultdict(list, shard=[Shard(number, n_shards, inbox, doc_gram)])
-        for shard in inbox["shard"]:
-            with np.errstate(over="ignore", invalid="ignore"):
-                for step in steps:
-                    shard.descend(step, inbox, objective, schedule)
-            yield from shard.results(steps.stop) if steps.stop == window.stop else _send(shard.post(steps.stop))
-
-    # Several shards first meet without stepping, to post what the first step needs.
-    legs = [window] if n_shards == 1 else [window[:0], *(range(step, step + 1) for step in window)]
-    mail = sampled.mapInArrow(post_rows, _MAIL).union(batches.mapInArrow(post_samples, _MAIL))
-    for leg in legs:
-        schema = from_arrow_schema(RESULT) if leg.stop == window.stop else _MAIL
-        mail = mail.repartitionById(n_shards, "shard").mapInArrow(partial(advance, leg), schema)
-    return mail
-
-
-def _catch_up(idle: DataFrame, stepped: DataFrame, dims: int) -> DataFrame:
-    """The rows that the window did not sample, moved by its drift, with their share of each report."""
-    reported = stepped.where(F.col("part") == DRIFT).select("step", "vec").dropDuplicates(["step"]).collect()
-    drifts = {step: np.reshape(drift, (dims, dims)) for step, drift in sorted(reported)}
-
-    def apply_drift(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for kind in USER, DOC:
-                moved = rows = read_rows(part, kind, dims)
-                for step, drift in drifts.items():
-                    moved = rows | {"vec": rows["vec"] @ drift} if kind == DOC else rows
-                    yield from loss_figures(step, kind, moved)
-                yield result(ROW, max(drifts, default=0), kind, moved)
-
-    return idle.mapInArrow(apply_drift, from_arrow_schema(RESULT))
-
-
-def _losses(results: DataFrame, watched_cells: DataFrame, objective: Objective) -> list[Loss]:
-    """Add up the reports of a window, in the way `training_loss` does for a stored model."""
-    sums = (
-        topic_rows(results.where(F.col("part") == SUMS), "entry", "amount")
-        .groupBy("step", "entry")
-        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind) for kind in (USER, DOC)))
+    def watch(factors: DataFrame, kind: str, share: float) -> DataFrame:
+        return factors.withColumn("watched", loss_sample(factors, kind, share, schedule.seed))
+
+    sample_mail, *first = concurrently(
+        spark,
+        post_batches,
+        lambda: watch(materialize(init_user_factors(users, dims, schedule.seed)), USER, LOSS_USER_SHARE),
+        lambda: watch(prior, DOC, LOSS_DOC_SHARE),
     )
-    is_penalty = F.col("entry") == 0
-    terms = sums.select(
-        "step",
-        F.when(is_penalty, objective.user_weight * F.col(USER)).alias("user_term"),
-        F.when(is_penalty, objective.prior_weight * F.col(DOC)).alias("prior_term"),
-        F.when(~is_penalty, F.col(USER) * F.col(DOC)).alias("data_term"),
+
+    def mark_active(factors: DataFrame, kind: str) -> DataFrame:
+        flagged = flag_ids(factors, exchange.sampled_ids(sample_mail, kind, layout), f"{kind}_id", "active")
+        return materialize(flagged.withColumn("active", F.col("active") | F.col("watched")))
+
+    start = FactorModel(*concurrently(spark, *(partial(mark_active, *side) for side in zip(first, (USER, DOC)))))
+    on_watched_docs = keep_ids(cells, start.docs.where("watched"), "doc_id")
+    figures = concurrently(
+        spark,
+        lambda: materialize(keep_ids(on_watched_docs, start.users.where("watched"), "user_id")),
+        lambda: _idle(start.users).agg(F.zeroifnull(F.sum(squared_length("vec")))).first()[0],
+        lambda: gram(_idle(start.docs), dims),
     )
-    users, docs = (
-        of_kind(results.where(F.col("part") == WATCHED), kind).select("step", f"{kind}_id", F.col("vec").alias(kind))
-        for kind in (USER, DOC)
+    return Training(schedule, dims, layout, start, sample_mail, *figures)
+
+
+def descend(training: Training, objective: Objective = Objective()) -> tuple[FactorModel, list[Loss]]:
+    """Run all steps and return the fitted factors with the reported losses. Divergence is an error."""
+    spark, layout, start = training.sample_mail.sparkSession, training.layout, training.start
+    users = start.users.where("active").select("user_id", "watched", "vec").toDF("id", "watched", "vec")
+    docs = start.docs.where("active").select("doc_id", "watched", "vec", "vec").toDF("id", "watched", "vec", "prior")
+    mail = exchange.post_rows(users, USER, training.dims, layout)
+    mail = mail.union(exchange.post_rows(docs, DOC, training.dims, layout))
+
+    relay = exchange.Relay(layout, training.idle_doc_gram, objective, training.schedule)
+    progress, state = _Progress(training, objective), LoopState(spark, depth=2)
+    for first in relay.meetings[::_EXCHANGES_PER_SAVE]:
+        mail = relay.run(mail, training.sample_mail, relay.meetings[first : first + _EXCHANGES_PER_SAVE])
+        mail, _ = concurrently(spark, partial(state.replace, mail), progress.catch_up)
+        progress.saved = mail
+    progress.catch_up()
+
+    drifted = _idle(start.docs).withColumn("vec", times_matrix("vec", progress.drift))
+    model = FactorModel(
+        _idle(start.users).union(exchange.shard_rows(mail, USER, layout)),
+        drifted.union(exchange.shard_rows(mail, DOC, layout)),
     )
-    edited = join_by_key(join_by_key(watched_cells, users, "user_id"), docs, ["doc_id", "step"])
-    excess = edited.withColumn("prediction", dot(USER, DOC)).select("step", excess_over_unedited(objective).alias("data_term"))
-    totals = terms.unionByName(excess, allowMissingColumns=True).groupBy("step").sum("user_term", "prior_term", "data_term")
-    return [Loss(step, *parts, sum(parts)) for step, *parts in sorted(totals.collect())]
+    return model, progress.losses
+
+
+def _layout(n_users: int, n_docs: int, dims: int, schedule: Schedule) -> exchange.Layout:
+    """Enough shards for the most rows that can be active, and for the longest leg's samples and partners."""
+    per_step = schedule.batch_cells + schedule.batch_pairs
+    drawn, in_leg = per_step * schedule.steps, per_step * max(map(len, schedule.legs()))
+    active = max(min(n_users, drawn + n_users * LOSS_USER_SHARE), 2 * min(n_docs, drawn + n_docs * LOSS_DOC_SHARE))
+    held = (active + min(in_leg, max(n_users, n_docs))) * dims * 4 + in_leg * _SAMPLE_BYTES
+    return exchange.Layout(max(_MIN_SHARDS_PER_KIND, math.ceil(held / _SHARD_BYTES)))
+
+
+def _idle(start: DataFrame) -> DataFrame:
+    return start.where(~F.col("active")).drop("watched", "active")
+
+
+class _Progress:
+    """Turns the shards' reports into losses while the descent goes on, as `training_loss` would."""
+
+    def __init__(self, training: Training, objective: Objective) -> None:
+        self._training, self._objective = training, objective
+        self.saved: DataFrame | None = None
+        self.losses: list[Loss] = []
+        self.drift = np.eye(training.dims)
+
+    def catch_up(self) -> None:
+        """Log and keep the losses of the steps that the `saved` shards have reported since the last call."""
+        if self.saved is None:
+            return
+        training, objective = self._training, self._objective
+        reports = materialize(exchange.shard_reports(self.saved))
+        is_doc = F.col("kind") == DOC
+        penalties = reports.groupBy("step").agg(
+            F.zeroifnull(F.sum(F.when(~is_doc, F.col("squares")))),
+            F.sum(F.when(is_doc, F.col("squares"))),
+            F.any_value(F.when(is_doc, F.col("drift")), True),
+        )
+        steps, data_terms = concurrently(reports.sparkSession, penalties.collect, self._data_terms(reports).collect)
+        for step, user_squares, doc_squares, drift in sorted(steps):
+            self.drift = np.reshape(drift, self.drift.shape)
+            moved = self.drift - np.eye(training.dims)
+            terms = (
+                objective.user_weight * (user_squares + training.idle_user_squares),
+                objective.prior_weight * (doc_squares + float(np.trace(moved.T @ training.idle_doc_gram @ moved))),
+                dict(data_terms)[step],
+            )
+            self.losses.append(Loss(step, *terms, sum(terms)))
+            log.info("joint model: %s", self.losses[-1])
+            if not math.isfinite(sum(terms)):
+                raise FloatingPointError(f"the fit diverged by step {step}; lower the rate or the overlap weight")
+
+    def _data_terms(self, reports: DataFrame) -> DataFrame:
+        """Per step, all squared predictions on the watched grid plus the excess of its edited cells."""
+        grams = reports.select("step", "kind", F.posexplode("gram")).groupBy("step", "pos")
+        user_entry, doc_entry = (F.sum(F.when(F.col("kind") == kind, F.col("col"))) for kind in (USER, DOC))
+        everywhere = grams.agg(user_entry * doc_entry).drop("pos")
+        watched = reports.select("step", "kind", F.inline(F.arrays_zip("ids", "vecs")).alias("id", "vec"))
+        users, docs = (of_kind(watched, kind).withColumnRenamed("vec", kind) for kind in (USER, DOC))
+        edited = join_by_key(join_by_key(self._training.watched_cells, users, "user_id"), docs, ["doc_id", "step"])
+        excess = edited.withColumn("prediction", dot(USER, DOC)).select("step", excess_over_unedited(self._objective))
+        return everywhere.union(excess).toDF("step", "amount").groupBy("step").agg(F.zeroifnull(F.sum("amount")))

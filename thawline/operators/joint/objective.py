@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.functions.hashing import digest, random_fraction
-from thawline.functions.vectors import dot, minus, squared_length, times_matrix
+from thawline.functions.vectors import array_literal, dot, minus, squared_length, times_matrix
 from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior, weighted_sums
 from thawline.operators.joins import join_by_key
 from thawline.operators.joint.settings import Objective
-from thawline.operators.joint.shard import overlap_pull
 from thawline.operators.ordering import among_lowest_digests, exact
 from thawline.session import concurrently
 from thawline.sources.scratch import materialize
@@ -26,7 +25,8 @@ def init_user_factors(users: DataFrame, dims: int, seed: int = defaults.SEED) ->
 
     Drawing from (0, 1) or from (-1, 1) is the same thing once the columns are centred and the rows scaled.
     """
-    draws = F.transform(F.sequence(F.lit(1), F.lit(dims)), lambda topic: random_fraction(seed, "start", "user_id", topic))
+    topics = array_literal(range(dims), "int")
+    draws = F.transform(topics, lambda topic: random_fraction(seed, "start", "user_id", topic))
     return prepare_prior(materialize(users.select("user_id").distinct()).withColumn("vec", draws))
 
 
@@ -76,7 +76,7 @@ def joint_topic_step(
     anchoring = F.zip_with(
         "vec", "prior", lambda q, q0: 2 * objective.prior_weight * (q - q0) + objective.sparsity_weight * F.signum(q)
     )
-    separated = minus("vec", times_matrix("vec", rate * overlap_pull(doc_gram, objective.overlap_weight)))
+    separated = minus("vec", times_matrix("vec", rate * objective.overlap_pull(doc_gram)))
     docs = model.docs.join(prior.select("doc_id", F.col("vec").alias("prior")), "doc_id")
     return FactorModel(
         users=descend(model.users, "user_id", model.docs, "doc_id", F.col("vec"), shrinkage),
@@ -121,7 +121,8 @@ def training_loss(
         lambda: gram(grid.users, dims),
         lambda: gram(grid.docs, dims),
     )
-    terms = objective.user_weight * user_squares, objective.prior_weight * prior_squares, (user_gram * doc_gram).sum() + excess
+    data_term = (user_gram * doc_gram).sum() + excess
+    terms = objective.user_weight * user_squares, objective.prior_weight * prior_squares, data_term
     return small_table(
         cells.sparkSession,
         [(n_users, n_docs, *terms, sum(terms))],

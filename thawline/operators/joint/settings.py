@@ -2,12 +2,18 @@
 
 import math
 from dataclasses import asdict, dataclass
+from itertools import accumulate, pairwise
+from statistics import fmean
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from thawline import defaults
 
+# A shard holds the samples of a whole leg at once.
+_MAX_LEG_STEPS = 40
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -28,9 +34,7 @@ class Objective:
     confidence_scale: float = 20.0
 
     def __post_init__(self) -> None:
-        for name, value in asdict(self).items():
-            if not isinstance(value, int | float) or not 0 <= value < math.inf:
-                raise ValueError(f"{name} must be a finite number of at least 0, not {value!r}")
+        _check_amounts(**asdict(self))
         if self.confidence_scale == 0:
             raise ValueError("confidence_scale must be above 0")
 
@@ -38,12 +42,21 @@ class Objective:
         """How much a pair with that many edits weighs in the loss."""
         return 1 + self.confidence_gain * F.log1p(edits / self.confidence_scale)
 
+    def overlap_pull(self, doc_gram: np.ndarray) -> np.ndarray:
+        """The matrix that turns a doc vector into its gradient of the overlap penalty, given Q'Q."""
+        return 4 * self.overlap_weight * (doc_gram - np.diag(np.diag(doc_gram)))
+
 
 @dataclass(frozen=True)
 class Schedule:
     """Mini-batch descent: each step draws `batch_cells` edited cells and `batch_pairs` uniform pairs.
 
     Gradients are summed over a batch, not averaged, so a larger batch needs a lower `rate`.
+
+    Users and docs take every step, but exchange vectors only between legs: runs of steps whose rates
+    add up to at most `lag` times the first rate. With `lag` 0 every step is a leg and the descent is
+    exactly synchronous. The default needs 46 exchanges for 500 steps, and moves the result less
+    than another seed would.
     """
 
     steps: int = 500
@@ -52,6 +65,7 @@ class Schedule:
     rate: float = 1e-3
     decay_steps: int = 25
     report_steps: int = 20
+    lag: float = 2.0
     seed: int = defaults.SEED
 
     def __post_init__(self) -> None:
@@ -60,8 +74,9 @@ class Schedule:
             value = getattr(self, name)
             if not isinstance(value, int) or value < minimum:
                 raise ValueError(f"{name} must be a whole number of at least {minimum}, not {value!r}")
-        if not isinstance(self.rate, int | float) or not 0 < self.rate < math.inf:
-            raise ValueError(f"rate must be a finite number above 0, not {self.rate!r}")
+        _check_amounts(rate=self.rate, lag=self.lag)
+        if self.rate == 0:
+            raise ValueError("rate must be above 0")
 
     def rate_at(self, step: int) -> float:
         """The step size of a step, counted from 0."""
@@ -70,3 +85,25 @@ class Schedule:
     def reports_after(self, steps_done: int) -> bool:
         """Whether the loss is reported once that many steps are done."""
         return steps_done % self.report_steps == 0 or steps_done == self.steps
+
+    def legs(self) -> list[range]:
+        """All steps, cut into the runs between two exchanges."""
+        starts, travelled = [0], self.rate
+        for step in range(1, self.steps):
+            travelled += self.rate_at(step)
+            if travelled > self.lag * self.rate * (1 + 1e-9) or step - starts[-1] == _MAX_LEG_STEPS:
+                starts.append(step)
+                travelled = self.rate_at(step)
+        return [range(start, stop) for start, stop in pairwise([*starts, self.steps])]
+
+    def lookahead(self, done: range, coming: range) -> float:
+        """How far a vector is, on average, into the `coming` leg, as a share of its move in the one `done`."""
+        if not done or not coming:
+            return 0.0
+        return fmean(accumulate(map(self.rate_at, coming[:-1]), initial=0.0)) / sum(map(self.rate_at, done))
+
+
+def _check_amounts(**amounts: float) -> None:
+    for name, value in amounts.items():
+        if not isinstance(value, int | float) or not 0 <= value < math.inf:
+            raise ValueError(f"{name} must be a finite number of at least 0, not {value!r}")

@@ -1,189 +1,124 @@
-"""What one task does during the descent: update the users and docs that hash to its shard.
+"""One task's part in the descent: stepping the users, or the docs, that hash to its shard."""
 
-Before a step, each shard posts its part of Q'Q to the others, along with the vectors that their
-samples need. A sample is then evaluated where its user lives and where its doc lives, so gradients
-never travel, and the result is the same synchronous update however many shards there are.
-"""
-
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from thawline.functions.arrow import to_matrix, to_vectors
-from thawline.operators.activity import DOC, USER
+from thawline.operators.activity import DOC
 from thawline.operators.joint.settings import Objective, Schedule
 
-# Equally long arrays by name: model rows (id, watched, vec and for docs prior), or samples.
+# Equally long arrays by name.
 Columns = dict[str, np.ndarray]
 
-# What a fit writes. `part` tells the model's rows from the figures that its loss is computed from.
-ROW, WATCHED, SUMS, DRIFT = "row", "watched", "sums", "drift"
-RESULT = pa.schema(
-    {
-        "part": pa.string(),
-        "step": pa.int32(),
-        "kind": pa.string(),
-        "id": pa.int64(),
-        "watched": pa.bool_(),
-        "vec": pa.list_(pa.float64()),
-        "prior": pa.list_(pa.float64()),
-    }
-)
-
-
-def overlap_pull(doc_gram: np.ndarray, overlap_weight: float) -> np.ndarray:
-    """The matrix that turns a doc vector into the gradient of the overlap penalty."""
-    return 4 * overlap_weight * (doc_gram - np.diag(np.diag(doc_gram)))
-
+# Few enough for the intermediate arrays to stay in the processor's cache.
+_SAMPLES_AT_ONCE = 1_024
 
-def shard_of(ids: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard that owns each id."""
-    return (pd.util.hash_array(ids) % np.uint64(n_shards)).astype(np.int32)
 
-
-def take(columns: Columns, which: np.ndarray) -> Columns:
-    """Some of the rows, by position or mask."""
+def take(columns: Columns, which: np.ndarray | slice) -> Columns:
+    """Some of the rows."""
     return {name: values[which] for name, values in columns.items()}
 
 
 def concat(pieces: Iterable[Columns]) -> Columns:
-    """The rows of one or more pieces."""
+    """The rows of all pieces; no columns if there are none."""
     pieces = list(pieces)
-    return {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
-
-
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard number that occurs, with the positions where it does."""
-    order = np.argsort(shards, kind="stable")
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]))
-
-
-def read_rows(batch: pa.RecordBatch, kind: str, dims: int) -> Columns:
-    """The users or the docs among some model rows, in the single precision that the descent works in."""
-    batch = batch.filter(pc.equal(batch["kind"], kind))
-    vectors = ("vec", "prior") if kind == DOC else ("vec",)
-    rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in ("id", "watched")}
-    return rows | {name: to_matrix(batch[name], dims).astype(np.float32) for name in vectors}
-
-
-def result(part: str, step: int, kind: str, rows: Columns) -> pa.RecordBatch:
-    """Rows in the `RESULT` schema; what they lack is null."""
-    n = len(rows["vec"])
-    given = {name: to_vectors(values) if values.ndim == 2 else pa.array(values) for name, values in rows.items()}
-    given |= {name: pa.repeat(value, n) for name, value in (("part", part), ("step", step), ("kind", kind))}
-    return pa.record_batch([given.get(field.name, pa.nulls(n)).cast(field.type) for field in RESULT], schema=RESULT)
-
-
-def loss_figures(step: int, kind: str, rows: Columns) -> list[pa.RecordBatch]:
-    """What the loss needs of some rows: their squared penalty, the watched rows and those rows' Gram matrix."""
-    offsets = rows["vec"] - rows.get("prior", 0)
-    watched = rows["vec"][rows["watched"]].astype(np.float64)
-    sums = np.append(np.square(offsets).sum(dtype=np.float64), watched.T @ watched)
-    return [
-        result(SUMS, step, kind, {"vec": sums[None]}),
-        result(WATCHED, step, kind, {"id": rows["id"][rows["watched"]], "vec": watched}),
-    ]
+    return {name: np.concatenate([piece[name] for piece in pieces]) for name in (pieces[0] if pieces else ())}
 
 
 class Shard:
-    """The sampled users and docs of one shard, with the samples that touch them, over a window of steps.
+    """The `rows` (`id`, `watched`, `vec`, and for docs `prior`) of one kind, in single precision.
 
-    Docs that the window never samples feel only the overlap penalty, which is the same linear map
-    for all of them. They stay out of the shards, which track their Gram matrix and that map, the drift.
+    Docs that are never sampled feel only the overlap penalty, which is the same linear map for all of
+    them. They stay out of the shards, which track that map, the `drift`, and their part of Q'Q.
     """
 
-    def __init__(self, number: int, n_shards: int, inbox: dict[str, list], doc_gram: np.ndarray) -> None:
-        self.number, self.n_shards = number, n_shards
-        dims, nothing = len(doc_gram), pa.RecordBatch.from_pylist([], RESULT)
-        self.rows, self.index = {}, {}
-        for kind in USER, DOC:
-            rows = concat([read_rows(nothing, kind, dims), *inbox[kind]])
-            self.rows[kind] = take(rows, np.argsort(rows["id"]))
-            self.index[kind] = pd.Index(self.rows[kind]["id"])
-        pieces = defaultdict(list)
-        for step, samples in sorted(inbox["samples"], key=lambda letter: letter[1]["slot"][0]):
-            pieces[step].append(samples)
-        self.batches = {step: concat(samples) for step, samples in pieces.items()}
-        self.first_gram, self.idle_gram = doc_gram, None
-        self.own_gram = self._own_gram()
-        self.drift = np.eye(dims)
-        self.reports = []
-
-    def post(self, step: int) -> Iterator[tuple[int, str, object]]:
-        """The (addressee, subject, content) of all that must be exchanged before `step`."""
-        yield self.number, "shard", self
-        for other in set(range(self.n_shards)) - {self.number}:
-            yield other, "gram", (self.number, self.own_gram)
-        if batch := self.batches.get(step):
-            for kind, partner in (USER, DOC), (DOC, USER):
-                places = self.index[kind].get_indexer(batch[f"{kind}_id"])
-                homes = shard_of(batch[f"{partner}_id"], self.n_shards)
-                abroad = (places >= 0) & (homes != self.number)
-                for other, which in by_shard(homes[abroad]):
-                    needed = np.unique(places[abroad][which])
-                    yield other, kind, {name: self.rows[kind][name][needed] for name in ("id", "vec")}
-
-    def descend(self, step: int, inbox: dict[str, list], objective: Objective, schedule: Schedule) -> None:
-        """Apply one step, given what the other shards posted for it."""
-        rate = schedule.rate_at(step)
-        sampled_gram = sum(part for _, part in sorted([(self.number, self.own_gram), *inbox["gram"]]))
-        if self.idle_gram is None:
-            self.idle_gram = self.first_gram - sampled_gram
-        pull = rate * overlap_pull(sampled_gram + self.drift.T @ self.idle_gram @ self.drift, objective.overlap_weight)
-        separation = self.rows[DOC]["vec"] @ pull.astype(np.float32)
-        if batch := self.batches.pop(step, None):
-            self._learn(batch, inbox, rate, objective)
-        self.rows[DOC]["vec"] -= separation
-        self.drift = self.drift - self.drift @ pull
-        self.own_gram = self._own_gram()
-        if schedule.reports_after(step + 1):
-            self.reports.append(result(DRIFT, step + 1, DOC, {"vec": self.drift.reshape(1, -1)}))
-            for kind, rows in self.rows.items():
-                self.reports += loss_figures(step + 1, kind, rows)
-
-    def results(self, steps_done: int) -> list[pa.RecordBatch]:
-        """The rows as they stand, and the reports made along the way."""
-        return [*(result(ROW, steps_done, kind, rows) for kind, rows in self.rows.items()), *self.reports]
-
-    def _own_gram(self) -> np.ndarray:
-        docs = self.rows[DOC]["vec"]
-        return (docs.T @ docs).astype(np.float64)
-
-    def _vectors(self, kind: str, ids: np.ndarray, guests: list[Columns]) -> tuple[np.ndarray, np.ndarray]:
-        """Each id's place in this shard (-1 for a guest) and its vector."""
-        places = self.index[kind].get_indexer(ids)
-        if not guests:
-            return places, self.rows[kind]["vec"].take(places, axis=0)
-        visiting = concat(guests)
-        vectors = visiting["vec"].take(pd.Index(visiting["id"]).get_indexer(ids), axis=0)
-        vectors[places >= 0] = self.rows[kind]["vec"][places[places >= 0]]
-        return places, vectors
-
-    def _learn(self, batch: Columns, inbox: dict[str, list], rate: float, objective: Objective) -> None:
-        user_places, p = self._vectors(USER, batch["user_id"], inbox[USER])
-        doc_places, q = self._vectors(DOC, batch["doc_id"], inbox[DOC])
-        confidence = 1 + objective.confidence_gain * np.log1p(batch["edits"] / objective.confidence_scale)
-        gain = (2 * rate * confidence * ((batch["edits"] > 0) - np.einsum("ij,ij->i", p, q))).astype(np.float32)
-
-        users, docs = self.rows[USER]["vec"], self.rows[DOC]["vec"]
-        drawn, moves = _sum_by_place(user_places, gain, q)
-        users[drawn] = users[drawn] * (1 - 2 * rate * objective.user_weight) + moves
-        drawn, moves = _sum_by_place(doc_places, gain, p)
-        before = docs[drawn]
-        moves -= 2 * rate * objective.prior_weight * (before - self.rows[DOC]["prior"][drawn])
-        moves -= rate * objective.sparsity_weight * np.sign(before)
-        docs[drawn] = before + moves
-
-
-def _sum_by_place(places: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct places other than -1, each with the weighted sum of its vectors."""
-    groups, distinct = pd.factorize(places)
+    def __init__(self, kind: str, rows: Columns, idle_gram: np.ndarray) -> None:
+        self.kind = kind
+        self.rows = take(rows, np.argsort(rows["id"]))
+        self.samples: Columns = {}
+        self.reports: list[dict] = []
+        self.drift = np.eye(len(idle_gram))
+        self._idle_gram = idle_gram
+
+    def gram(self) -> np.ndarray:
+        """This shard's part of Q'Q."""
+        return (self.rows["vec"].T @ self.rows["vec"]).astype(np.float64)
+
+    def expect(self, samples: Columns) -> None:
+        """Take in the next leg's samples (`step`, `slot`, `own`, `partner`, `edits`) of this shard's rows."""
+        if samples:
+            samples = take(samples, np.argsort(samples["step"].astype(np.int64) << 32 | samples.pop("slot")))
+            samples["own"] = pd.Index(self.rows["id"]).get_indexer(samples["own"])
+        self.samples = samples
+
+    def descend(
+        self, leg: range, partners: Columns, grams: list[np.ndarray], objective: Objective, schedule: Schedule
+    ) -> None:
+        """Take a leg's steps, given the `partners` (`id`, `vec`) in its samples and all parts of Q'Q."""
+        vectors, samples = self.rows["vec"], self.samples
+        if samples:
+            samples["partner"] = pd.Index(partners["id"]).get_indexer(samples["partner"])
+        doc_gram = sum(grams) + self.drift.T @ self._idle_gram @ self.drift
+        for step in leg:
+            rate = schedule.rate_at(step)
+            if samples:
+                batch = take(samples, slice(*np.searchsorted(samples["step"], np.int32([step, step + 1]))))
+                drawn, moves = _data_moves(vectors, partners["vec"], batch, rate, objective)
+                moves -= rate * self._penalty(drawn, objective)
+            if self.kind == DOC:
+                pull = rate * objective.overlap_pull(doc_gram)
+                vectors -= vectors @ pull.astype(np.float32)
+                separation = np.eye(len(pull)) - pull
+                self.drift, doc_gram = self.drift @ separation, separation.T @ doc_gram @ separation
+            if samples:
+                vectors[drawn] += moves
+            if schedule.reports_after(step + 1):
+                self.reports.append(self._report(step + 1))
+
+    def _penalty(self, drawn: np.ndarray, objective: Objective) -> np.ndarray:
+        """The gradient that applies once to each row of a batch."""
+        vectors = self.rows["vec"].take(drawn, axis=0)
+        if self.kind != DOC:
+            return 2 * objective.user_weight * vectors
+        offsets = vectors - self.rows["prior"].take(drawn, axis=0)
+        return 2 * objective.prior_weight * offsets + objective.sparsity_weight * np.sign(vectors)
+
+    def _report(self, steps_done: int) -> dict:
+        """What the loss needs from this shard: its squared distance from the prior, and its watched rows."""
+        squares = np.square(self.rows["vec"] - self.rows.get("prior", 0)).sum(dtype=np.float64)
+        watched = {name: self.rows[name][self.rows["watched"]] for name in ("id", "vec")}
+        return {"step": steps_done, "squares": squares, "drift": self.drift, **watched}
+
+
+def _data_moves(
+    vectors: np.ndarray, partners: np.ndarray, batch: Columns, rate: float, objective: Objective
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a batch, and the step that the data term asks of each."""
+    groups, drawn = pd.factorize(batch["own"])
+    others = partners.take(batch["partner"], axis=0)
+    weights = 2 * rate * (1 + objective.confidence_gain * np.log1p(batch["edits"] / objective.confidence_scale))
+    residuals = (batch["edits"] > 0) - _row_dots(vectors.take(batch["own"], axis=0), others)
+    gains = (weights * residuals).astype(np.float32)
+
     dims = vectors.shape[1]
-    sums = np.zeros((len(distinct), dims), np.float32)
-    np.add.at(sums.ravel(), (groups[:, None] * dims + np.arange(dims)).ravel(), (weights[:, None] * vectors).ravel())
-    return distinct[distinct >= 0], sums[distinct >= 0]
+    moves = np.zeros((len(drawn), dims), np.float32)
+    for start in range(0, len(groups), _SAMPLES_AT_ONCE):
+        some = slice(start, start + _SAMPLES_AT_ONCE)
+        entries = groups[some, None] * dims + np.arange(dims)
+        np.add.at(moves.ravel(), entries.ravel(), (gains[some, None] * others[some]).ravel())
+
+    # A hot user or doc can fill so much of a batch that its step would raise its own error, and the fit
+    # would blow up. Only such a step is changed: it is shortened to where that error is least.
+    suspects = np.flatnonzero(np.bincount(groups, weights * _row_dots(others, others))[groups] > 2)
+    if len(suspects):
+        reach = _row_dots(moves[groups[suspects]], others[suspects])
+        curvature = np.bincount(groups[suspects], weights[suspects] * reach**2, len(drawn))
+        length = _row_dots(moves, moves)
+        overshoots = curvature > 2 * length
+        moves[overshoots] *= (length[overshoots] / curvature[overshoots])[:, None]
+    return drawn, moves
+
+
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)

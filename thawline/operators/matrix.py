@@ -82,7 +82,7 @@ def cells_to_rows(matrix: DataFrame, segment_columns: int = SEGMENT_COLUMNS) ->
     segment = F.expr(f"col_id div {segment_columns:d}").alias("segment")
     cells = F.sort_array(F.collect_list(F.struct("col_id", "value")))
     packed = matrix.where(F.col("value") != 0).groupBy("row_id", segment).agg(cells.alias("cells"))
-    return packed.select("row_id", "segment", F.col("cells.col_id").alias("indices"), F.col("cells.value").alias("values"))
+    return packed.withColumns({"indices": F.col("cells.col_id"), "values": F.col("cells.value")}).drop("cells")
 
 
 def whole_rows(segments: DataFrame) -> DataFrame:

@@ -82,8 +82,8 @@ def chance_baseline(
     chance = holdout_size / F.col("n_candidates")
 
     def moment(k: int, power: int) -> Column:
-        weights = [float(hits**power * math.comb(k, hits)) for hits in range(min(k, holdout_size) + 1)]
-        terms = F.transform(array_literal(weights), lambda weight, hits: weight * chance**hits * (1 - chance) ** (k - hits))
+        weights = array_literal([float(hits**power * math.comb(k, hits)) for hits in range(min(k, holdout_size) + 1)])
+        terms = F.transform(weights, lambda weight, hits: weight * chance**hits * (1 - chance) ** (k - hits))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
     moments = [F.struct(F.lit(k).alias("k"), moment(k, 1).alias("mean"), moment(k, 2).alias("square")) for k in cutoffs]
@@ -108,9 +108,8 @@ def bootstrap_interval(
     if resamples < 1:
         raise ValueError(f"at least one resample is needed, not {resamples}")
     values = materialize(rows.select(F.col(value).cast("double").alias("value")).dropna())
-    sample = values.agg(
-        F.count("*").alias("n"), F.sum("value").alias("total"), F.avg("value").alias("mean"), F.stddev("value").alias("sd")
-    )
+    measures = {"n": F.count, "total": F.sum, "mean": F.avg, "sd": F.stddev_samp}
+    sample = values.agg(*(measure("value").alias(name) for name, measure in measures.items()))
     figures = sample.first()
     n_blocks = max(1, math.ceil(figures.n / _VALUES_PER_BLOCK))
     counts = values.groupBy("value").count().withColumn("block", F.pmod(F.xxhash64("value"), F.lit(n_blocks)))

@@ -63,7 +63,7 @@ def among_lowest_digests(rows: DataFrame, digest: Column, how_many: Callable[[in
     The boundary is found from counts per digest prefix. Being a plain comparison, the result picks
     an exact-size random sample from any table with the key, without a sort or a join.
     """
-    digests = rows.distinct().select(digest.alias("digest"))
+    digests = materialize(rows.distinct().select(digest.alias("digest")))
 
     def counts_under(prefix: str) -> list:
         longer = F.substring("digest", 1, len(prefix) + _HEX_DIGITS)

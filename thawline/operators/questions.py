@@ -35,12 +35,13 @@ def topic_poles(factors: DataFrame, width: int = defaults.POLE_WIDTH, *, key: st
             rows = pa.Table.from_batches([*leaders, batch])
             ids, dims = rows[key].to_numpy(), len(rows["vec"][0])
             weights = to_matrix(rows["vec"], dims).T
-            poles, _, members, _ = best_per_row(np.ascontiguousarray(np.vstack([weights, -weights])), ids, width)
+            poles, members, _ = best_per_row(np.ascontiguousarray(np.vstack([weights, -weights])), ids, width)
             leaders = rows.take(np.unique(members)).to_batches()
         if leaders:
             topics = (poles % dims).astype(np.int32)
             sides = np.where(poles < dims, TOP, BOTTOM)
-            yield pa.record_batch({"topic": topics, "side": sides, key: ids[members], "weight": weights[topics, members]})
+            columns = [topics, sides, ids[members], weights[topics, members]]
+            yield pa.record_batch(columns, names=["topic", "side", key, "weight"])
 
     candidates = factors.select(key, "vec").mapInArrow(extremes, f"topic int, side string, {key} long, weight double")
     outward = F.when(F.col("side") == TOP, -F.col("weight")).otherwise(F.col("weight"))

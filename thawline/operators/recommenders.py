@@ -77,6 +77,12 @@ def most_edited(train: DataFrame, test: DataFrame, k: int = DEPTH) -> list[int]:
     return [row.doc_id for row in train_edits(train, test).orderBy(F.desc("train_edits"), "doc_id").take(k)]
 
 
+def latest_list(viewed: DataFrame) -> DataFrame:
+    """The viewed titles of the newest snapshot that has any."""
+    viewed = materialize(viewed)
+    return viewed.where(F.col("snapshot_id") == viewed.agg(F.max("snapshot_id")).first()[0])
+
+
 def resolve_views(viewed: DataFrame, articles: DataFrame, docs: DataFrame) -> DataFrame:
     """Match viewed titles to `docs`, adding `doc_id` and either a `pop_rank` or the reason `dropped`.
 
@@ -101,6 +107,11 @@ def view_popularity(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.isnull("dropped")).select("snapshot_id", "pop_rank", "doc_id", "view_rank")
 
 
+def most_viewed(resolved: DataFrame, k: int = DEPTH) -> list[int]:
+    """The first `k` docs of one resolved list."""
+    return [row.doc_id for row in view_popularity(resolved).orderBy("pop_rank").take(k)]
+
+
 def recommend_popular(users: DataFrame, doc_ids: list[int]) -> DataFrame:
     """Give each distinct `user_id` the same short list."""
     places = F.posexplode(array_literal(doc_ids, "long")).alias("pos", "doc_id")
@@ -142,7 +153,7 @@ def fit_implicit_als(
 
     def by_id(factors: DataFrame, dictionary: DataFrame) -> DataFrame:
         key, index = dictionary.columns
-        vectors = factors.select(F.col("id").cast("long").alias(index), F.col("features").cast("array<double>").alias("vec"))
+        vectors = factors.select(F.col("id").cast("long"), F.col("features").cast("array<double>")).toDF(index, "vec")
         return decode_ids(vectors, dictionary).select(key, "vec")
 
     return FactorModel(by_id(model.userFactors, users), by_id(model.itemFactors, docs))

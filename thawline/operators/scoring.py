@@ -1,13 +1,13 @@
 """Each user's exact top docs by inner product, without ever listing the user-doc pairs.
 
-Docs are cut into blocks and users into lanes. A task multiplies one lane with one block and returns
-only the leaders. Blocks are visited in waves, longest vectors first. After a wave, a user's k-th
-best score is a floor: later tasks return only what reaches it, and a block whose vectors are too
-short to reach it is not visited at all.
+Docs are cut into blocks, and a block's visitors into lanes. A task multiplies one lane with one
+block, a tile, and returns only the leaders. Blocks are visited in waves, longest vectors first.
+After a wave, a user's k-th best score is a floor: later tiles return only what reaches it, and a
+block whose vectors are too short to reach it is not visited at all.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,19 +20,22 @@ from thawline.functions.selection import best_per_row
 from thawline.functions.vectors import SCORE_DECIMALS, array_literal, squared_length
 from thawline.operators.joins import join_by_key
 from thawline.operators.ordering import global_rank, top_per_group
+from thawline.session import max_tasks
 from thawline.sources.scratch import LoopState, materialize
 
 _WAVE_GROWTH = 8
-_SCORES_AT_ONCE = 2_000_000
 _MIN_LANE_USERS = 64
+_MAX_TILE_RESULTS = 4_000_000
+_COPIES_PER_TASK = 1_000_000
+_SCORES_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """How many docs and users meet in one task."""
+    """The most docs and users that meet in one tile."""
 
-    block_docs: int = 65_536
-    lane_users: int = 8_192
+    block_docs: int = 32_768
+    lane_users: int = 32_768
 
 
 def top_docs(
@@ -54,30 +57,17 @@ def top_docs(
     if n_blocks <= 1:
         blocks, waves = docs.withColumn("block", F.lit(0)), [array_literal(range(n_blocks), "int")]
     else:
-        measured = docs.withColumn("length", F.sqrt(squared_length("vec")))
-        blocks = global_rank(measured, [F.desc("length"), "doc_id"], "place")
+        blocks = global_rank(_with_length(docs), [F.desc("length"), "doc_id"], "place")
         blocks = blocks.withColumn("block", F.floor(F.col("place") / tiling.block_docs).cast("int"))
-        waves = _waves_by_length([length for _, length in sorted(blocks.groupBy("block").max("length").collect())])
+        longest = [length for _, length in sorted(blocks.groupBy("block").max("length").collect())]
+        waves = list(_waves_by_length(longest))
     return search_blocks(users, blocks, waves, k, excluded=excluded, keys=keys, tiling=tiling)
 
 
-def _waves_by_length(longest: list[float]) -> Iterator[Column]:
-    """Ever larger runs of blocks, less those whose longest vector cannot reach the user's floor."""
-
-    def in_reach(block: Column) -> Column:
-        bound = F.col("length") * array_literal(longest)[block] * (1 + 1e-12) + 10.0**-SCORE_DECIMALS
-        return F.isnull("floor") | (bound >= F.col("floor"))
-
-    start, stop = 0, 1
-    while start < len(longest):
-        yield F.filter(F.sequence(F.lit(start), F.lit(min(stop, len(longest)) - 1)), in_reach)
-        start, stop = stop, stop * _WAVE_GROWTH
-
-
 def search_blocks(
     users: DataFrame,
     blocks: DataFrame,
-    waves: Iterable[Column],
+    waves: Sequence[Column],
     k: int,
     *,
     excluded: DataFrame | None = None,
@@ -91,71 +81,101 @@ def search_blocks(
     """
     if k < 1:
         raise ValueError(f"a list needs at least one place, not {k}")
-    keys = list(keys)
-    users = users.withColumn("length", F.sqrt(squared_length("vec")))
-    best, state = None, LoopState(users.sparkSession)
-    for wave in waves:
-        if best is None:
-            standing = users.withColumns({"floor": F.lit(None).cast("double"), "floor_doc": F.lit(0).cast("long")})
-        else:
-            best = state.replace(best)
-            last = best.where(F.col("pos") == k).withColumnsRenamed({"score": "floor", "doc_id": "floor_doc"})
-            standing = users.join(last, keys, "left").fillna({"floor_doc": 0})
-        visits = standing.select(*keys, "vec", "floor", "floor_doc", F.explode(wave).alias("block"))
-        found = _score_visits(visits, blocks, excluded, k, keys, tiling)
-        found = found if best is None else found.unionByName(best.drop("pos"))
-        best = top_per_group(found, keys, [F.desc("score"), "doc_id"], k, "pos")
+    keys, bans = list(keys), None
+    if excluded is not None:
+        placed = join_by_key(excluded.select("user_id", "doc_id"), blocks.select("doc_id", "block"), "doc_id")
+        bans = placed.groupBy("user_id", "block").agg(F.collect_set("doc_id").alias("banned"))
+        bans = materialize(bans) if len(waves) > 1 else bans
+
+    def leaders(candidates: DataFrame) -> DataFrame:
+        return top_per_group(candidates, keys, [F.desc("score"), "doc_id"], k, "pos")
+
+    users, state = _with_length(users), LoopState(users.sparkSession)
+    standing = users.withColumns({"floor": F.lit(None).cast("double"), "floor_doc": F.lit(None).cast("long")})
+    best = leaders(_visit(standing.withColumn("wave", waves[0]), blocks, bans, k, keys, tiling))
+    for wave in waves[1:]:
+        best = state.replace(best)
+        last = best.where(F.col("pos") == k).withColumnsRenamed({"score": "floor", "doc_id": "floor_doc"})
+        found = _visit(users.join(last, keys, "left").withColumn("wave", wave), blocks, bans, k, keys, tiling)
+        best = leaders(found.unionByName(best.drop("pos")))
     return best.select(*keys, "pos", "doc_id", "score")
 
 
-def _score_visits(
-    visits: DataFrame, blocks: DataFrame, excluded: DataFrame | None, k: int, keys: list[str], tiling: Tiling
+def _with_length(factors: DataFrame) -> DataFrame:
+    return factors.withColumn("length", F.sqrt(squared_length("vec")))
+
+
+def _waves_by_length(longest: list[float]) -> Iterator[Column]:
+    """Ever larger runs of blocks, less those whose longest vector cannot reach the user's floor."""
+
+    def in_reach(block: Column) -> Column:
+        bound = F.col("length") * array_literal(longest)[block] * (1 + 1e-12) + 10.0**-SCORE_DECIMALS
+        return F.isnull("floor") | (bound >= F.col("floor"))
+
+    start, stop = 0, 1
+    while start < len(longest):
+        yield F.filter(F.sequence(F.lit(start), F.lit(min(stop, len(longest)) - 1)), in_reach)
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _visit(
+    users: DataFrame, blocks: DataFrame, bans: DataFrame | None, k: int, keys: list[str], tiling: Tiling
 ) -> DataFrame:
-    """The leaders of each visit. A block gets as many lanes as its visitors need."""
-    visitors = dict(visits.groupBy("block").count().collect())
-    cores = visits.sparkSession.sparkContext.defaultParallelism
-    lane_users = min(tiling.lane_users, max(_MIN_LANE_USERS, math.ceil(sum(visitors.values()) / cores)))
+    """The leaders of each block in each user's `wave`. A block gets as many lanes as its visitors need."""
+    spark = users.sparkSession
+    visitors = dict(users.select(F.explode("wave").alias("block")).groupBy("block").count().collect())
+    n_visits = sum(visitors.values())
+    per_core = max(_MIN_LANE_USERS, math.ceil(n_visits / spark.sparkContext.defaultParallelism))
+    lane_users = min(per_core, tiling.lane_users, math.ceil(_MAX_TILE_RESULTS / k))
     lanes = [math.ceil(visitors.get(block, 0) / lane_users) for block in range(max(visitors, default=0) + 1)]
     n_lanes = F.get(array_literal(lanes, "long"), "block")
     first_tile = F.get(array_literal(np.cumsum([0, *lanes]), "long"), "block")
 
-    if excluded is not None:
-        banned = join_by_key(excluded.select("user_id", "doc_id"), blocks.select("doc_id", "block"), "doc_id")
-        banned = banned.groupBy("user_id", "block").agg(F.collect_set("doc_id").alias("banned"))
-        visits = visits.join(banned, ["user_id", "block"], "left")
+    visits = _spread(users, n_visits).select(*keys, "vec", "floor", "floor_doc", F.explode("wave").alias("block"))
+    if bans is None:
+        visits = visits.withColumn("banned", F.lit(None).cast("array<long>"))
+    else:
+        visits = visits.join(bans, ["user_id", "block"], "left")
     visits = visits.withColumn("tile", first_tile + F.pmod(F.xxhash64(*keys), n_lanes))
-    copies = blocks.where(n_lanes > 0).select(
+    copies = _spread(blocks.where(n_lanes > 0), n_visits // lane_users * tiling.block_docs).select(
         "doc_id", "vec", F.explode(F.sequence(first_tile, first_tile + n_lanes - 1)).alias("tile")
     )
+
     # A tile is small but costly, so tiles are dealt out evenly rather than packed by their bytes.
-    n_tasks = max(1, min(sum(lanes), math.ceil(sum(visitors.values()) / lane_users), 16 * cores))
+    n_tasks = max(1, min(math.ceil(n_visits / lane_users), max_tasks(spark)))
     task = F.pmod("tile", F.lit(n_tasks)).cast("int")
     left, right = (
-        side.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile") for side in (visits, copies)
+        side.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile")
+        for side in (visits, copies)
     )
     schema = f"{visits.select(keys).schema.toDDL()}, doc_id long, score double"
     return left.cogroup(right).applyInArrow(lambda lane, block: _score_tile(lane, block, k, keys), schema)
 
 
+def _spread(rows: DataFrame, n_copies: int) -> DataFrame:
+    """Rows that are about to be copied many times, in enough partitions to share that work."""
+    n_tasks = min(n_copies // _COPIES_PER_TASK, max_tasks(rows.sparkSession))
+    return rows.repartition(n_tasks) if n_tasks > 1 else rows
+
+
 def _score_tile(lane: pa.Table, block: pa.Table, k: int, keys: list[str]) -> pa.Table:
     block = block.sort_by("doc_id")
     ids, dims = block["doc_id"].to_numpy(), len(block["vec"][0])
     docs = to_matrix(block["vec"], dims)
-    vectors = lane["vec"].combine_chunks()
+    vectors, banned = lane["vec"].combine_chunks(), lane["banned"].combine_chunks()
     users = np.zeros((len(lane), dims))
     users[np.arange(dims) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    floor, floor_doc = lane["floor"].to_numpy(), lane["floor_doc"].to_numpy()
-    banned = lane["banned"].combine_chunks() if "banned" in lane.column_names else pa.array([], pa.list_(pa.int64()))
+    floor, floor_doc = lane["floor"].to_numpy(), lane["floor_doc"].fill_null(0).to_numpy()
     banned_rows = banned.value_parent_indices().to_numpy()
     banned_columns = np.searchsorted(ids, banned.flatten().to_numpy())
 
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    height = max(1, _SCORES_AT_ONCE // len(ids))
+    found, height = [], max(1, _SCORES_AT_ONCE // len(ids))
     for start in range(0, len(users), height):
-        scores = users[start : start + height] @ docs.T
-        bans = slice(*np.searchsorted(banned_rows, [start, start + height]))
+        some = slice(start, start + height)
+        scores = users[some] @ docs.T
+        bans = slice(*np.searchsorted(banned_rows, [some.start, some.stop]))
         scores[banned_rows[bans] - start, banned_columns[bans]] = -np.inf
-        rows, _, columns, values = best_per_row(scores, ids, k, floor=floor[start : start + height], decimals=SCORE_DECIMALS)
+        rows, columns, values = best_per_row(scores, ids, k, floor=floor[some], decimals=SCORE_DECIMALS)
         found.append((rows + start, ids[columns], values))
     rows, doc_ids, values = map(np.concatenate, zip(*found))
     leaders = lane.select(keys).take(rows).append_column("doc_id", [doc_ids]).append_column("score", [values])

@@ -17,7 +17,7 @@ from thawline import defaults
 from thawline.functions.arrow import to_vectors
 from thawline.functions.hashing import random_fraction
 from thawline.functions.vectors import times_matrix
-from thawline.operators.factors import gram, sum_over_batches, topic_rows, weighted_sums
+from thawline.operators.factors import gram, sum_over_batches, weighted_sums
 from thawline.sources.scratch import LoopState, materialize
 
 
@@ -40,7 +40,7 @@ class Spectrum:
 
 
 def leading_eigenpairs(matrix: DataFrame, k: int, *, centre_over: int = 0, solver: Solver = Solver()) -> Spectrum:
-    """Up to `k` orthonormal eigenpairs, each vector signed so that its largest entry is positive.
+    """Up to `k` eigenvalues with orthonormal eigenvectors; fewer only if X has fewer columns.
 
     With `centre_over`, the columns count as centred over that many rows, while X stays sparse.
     The matrix is read more than once, so pass a stored table.
@@ -68,10 +68,6 @@ def leading_eigenpairs(matrix: DataFrame, k: int, *, centre_over: int = 0, solve
     raise ArithmeticError(f"the eigenvalues did not settle in {solver.max_iterations} iterations")
 
 
-def _signs(highest: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-    return np.where(highest >= -lowest, 1.0, -1.0)
-
-
 class _BroadcastBasis:
     """A basis V small enough for every task. That also bounds the length of a row of X."""
 
@@ -105,10 +101,9 @@ class _BroadcastBasis:
         self._basis = np.linalg.qr(self._image - shift * self._basis).Q
 
     def vectors(self, rotation: np.ndarray) -> DataFrame:
-        """V times `rotation`, signed."""
-        vectors = self._basis @ rotation
-        vectors *= _signs(vectors.max(axis=0), vectors.min(axis=0))
-        return self._rows.sparkSession.createDataFrame(pa.table({"col_id": self._ids, "vec": to_vectors(vectors)}))
+        """V times `rotation`."""
+        table = pa.table({"col_id": self._ids, "vec": to_vectors(self._basis @ rotation)})
+        return self._rows.sparkSession.createDataFrame(table)
 
 
 class _TableBasis:
@@ -150,11 +145,8 @@ class _TableBasis:
         self._basis = self._state.replace(self._combine(pick @ self._whitening(pick)))
 
     def vectors(self, rotation: np.ndarray) -> DataFrame:
-        """V times `rotation`, signed."""
-        pick = self._pick_basis @ rotation
-        extremes = topic_rows(self._combine(pick)).groupBy("topic").agg(F.max("weight"), F.min("weight"))
-        _, highest, lowest = np.array(sorted(extremes.collect())).T
-        return self._combine(pick * _signs(highest, lowest)).drop("total")
+        """V times `rotation`."""
+        return self._combine(self._pick_basis @ rotation).drop("total")
 
     def _combine(self, pick: np.ndarray) -> DataFrame:
         return self._stored.withColumn("vec", times_matrix("vec", pick))

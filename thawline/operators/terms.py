@@ -109,7 +109,8 @@ def tf_idf(
 
 def count_vectorize(documents: DataFrame) -> DataFrame:
     """Turn (`doc_id`, `tokens`) into (`doc_id`, `term`, `term_idx`, `n`), terms numbered in sorted order."""
-    words = documents.select("doc_id", F.explode("tokens").alias("term"))
+    # A plain explode makes Spark add a filter on the tokens, which would tokenise every text twice.
+    words = documents.select("doc_id", F.explode_outer("tokens").alias("term")).where(F.isnotnull("term"))
     counts = materialize(words.groupBy("doc_id", "term").agg(F.count("*").alias("n")))
     indexed = join_by_key(counts, dense_index(counts, "term", "term_idx"), "term")
     return indexed.select("doc_id", "term", "term_idx", "n")

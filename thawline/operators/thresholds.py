@@ -49,7 +49,8 @@ def filter_min_activity(cells: DataFrame, key: str, minimum: int, *, distinct: b
 
 def filter_max_activity(cells: DataFrame, key: str, maximum: int, *, distinct: bool = True) -> DataFrame:
     """Drop the cells of keys with more than `maximum` distinct partners, or edits: unlisted bots."""
-    return drop_ids(cells, activity(cells, key).where(_measure(distinct) > maximum), key)
+    too_active = materialize(activity(cells, key).where(_measure(distinct) > maximum))
+    return cells if too_active.isEmpty() else drop_ids(cells, too_active, key)
 
 
 def busiest_docs(doc_edits: DataFrame, percentile: float = defaults.DOC_PERCENTILE) -> DataFrame:
@@ -101,8 +102,7 @@ def core_members(cells: DataFrame, settings: Sequence[Minimums]) -> DataFrame:
 
 
 def core_filter(cells: DataFrame, minimums: Minimums = Minimums()) -> DataFrame:
-    """The largest set of cells in which every user and every doc meets its minimum."""
-    cells = materialize(cells)
+    """The largest set of cells in which every user and every doc meets its minimum. Pass a stored table."""
     members = core_members(cells, [minimums])
     return keep_ids(keep_ids(cells, of_kind(members, DOC), "doc_id"), of_kind(members, USER), "user_id")
 

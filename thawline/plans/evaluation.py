@@ -62,7 +62,9 @@ def evaluate_edit_popularity(
 ) -> DataFrame:
     """Evaluate giving everyone the docs that training users edited most."""
     trial, leaders = concurrently(
-        test.sparkSession, lambda: trial_cells(test, holdout), lambda: recommenders.most_edited(train, test, protocol.depth)
+        test.sparkSession,
+        lambda: trial_cells(test, holdout),
+        lambda: recommenders.most_edited(train, test, protocol.depth),
     )
     return export_metrics(recommenders.recommend_popular(holdout, leaders), trial, output_dir, protocol)
 
@@ -83,12 +85,11 @@ def evaluate_view_popularity(
     """
 
     def most_viewed() -> list[int]:
-        viewed = materialize(viewed_titles(page_views))
-        latest = viewed.where(F.col("snapshot_id") == viewed.agg(F.max("snapshot_id")).first()[0])
+        latest = recommenders.latest_list(viewed_titles(page_views))
         resolved = materialize(recommenders.resolve_views(latest, articles, docs))
         dropped = resolved.where(F.isnotnull("dropped")).drop("pop_rank")
         Artifacts(test.sparkSession, output_dir).write_json("dropped_titles", dropped)
-        return [row.doc_id for row in recommenders.view_popularity(resolved).orderBy("pop_rank").take(protocol.depth)]
+        return recommenders.most_viewed(resolved, protocol.depth)
 
     trial, leaders = concurrently(test.sparkSession, lambda: trial_cells(test, holdout), most_viewed)
     return export_metrics(recommenders.recommend_popular(holdout, leaders), trial, output_dir, protocol)
@@ -117,7 +118,8 @@ def export_metrics(ranking: DataFrame, trial: DataFrame, output_dir: str, protoc
     """Measure any ranking against `trial_cells`, and write the metrics and their report."""
     output = Artifacts(ranking.sparkSession, output_dir)
     labelled = metrics.label_recommendations(ranking, trial)
-    per_user = output.write("per_user", metrics.precision_recall_at_k(labelled, protocol.cutoffs, protocol.holdout_size))
+    measured = metrics.precision_recall_at_k(labelled, protocol.cutoffs, protocol.holdout_size)
+    per_user = output.write("per_user", measured)
     output.write_report("report", metrics.metric_summary(per_user))
     return per_user
 

@@ -86,8 +86,9 @@ def build_edit_matrix(
     for listed, key in (keep_docs, "doc_id"), (keep_users, "user_id"):
         if listed is not None:
             cells = keep_ids(cells, listed, key)
+    cells = materialize(cells)
     if max_user_docs is not None:
-        cells = thresholds.filter_max_activity(materialize(cells), "user_id", max_user_docs)
+        cells = thresholds.filter_max_activity(cells, "user_id", max_user_docs)
     core = cleaning.drop_anonymous(thresholds.core_filter(cells, minimums))
     return _store_edit_matrix(core, output, test_fraction, seed, asdict(minimums) | {"max_user_docs": max_user_docs})
 

@@ -1,6 +1,7 @@
 """Clean the edit log, measure who does what, and decide who may enter the matrix."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,26 +73,28 @@ def profile_activity(
     return profile
 
 
+def read_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity profile, put together again from the tables that `profile_activity` wrote."""
+    stored = Artifacts(spark, folder)
+    tables = (
+        stored.read(name, f"{kind}_id long, n long").toDF("id", measure).withColumn("kind", F.lit(kind))
+        for name, (kind, measure) in COUNT_TABLES.items()
+    )
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return counts.groupBy("kind", "id").agg(*(F.max(name).alias(name) for name in ("edits", "partners", "n_words")))
+
+
 def make_keep_lists(
     spark: SparkSession, profile_dir: str, output_dir: str, *, min_words: int = defaults.MIN_DOC_WORDS
 ) -> KeepLists:
     """From the tables of `profile_activity`: every user, and every doc that is not a stub."""
-    profile, output = Artifacts(spark, profile_dir), Artifacts(spark, output_dir)
-
-    def counts(name: str) -> DataFrame:
-        return profile.read(name, f"{COUNT_TABLES[name][0]}_id long, n long").withColumnRenamed("n", name)
-
-    users = counts("user_edits").select("user_id")
-    docs = counts("doc_lengths").where(F.col("doc_lengths") >= min_words).select("doc_id")
-    kept = docs.join(counts("doc_edits"), "doc_id").join(counts("doc_editors"), "doc_id")
-    means = [F.avg(name).alias(f"mean_{name}") for name in ("doc_edits", "doc_editors")]
-    lists, n_users, figures = concurrently(
-        spark,
-        lambda: output.write_all(users=users, docs=docs),
-        users.count,
-        kept.agg(F.count("*").alias("n_docs"), *means).first,
+    output = Artifacts(spark, output_dir)
+    kept = materialize(activity.keep_lists(read_profile(spark, profile_dir), min_words))
+    users, docs = (of_kind(kept, kind).select(f"{kind}_id") for kind in (USER, DOC))
+    lists, summary = concurrently(
+        spark, lambda: output.write_all(users=users, docs=docs), activity.keep_list_summary(kept).first
     )
-    output.write_record("summary", {"min_words": min_words, "n_users": n_users, **figures.asDict()})
+    output.write_record("summary", {"min_words": min_words, **summary.asDict()})
     return KeepLists(**lists)
 
 

@@ -12,7 +12,7 @@ from thawline import defaults
 from thawline.operators import decomposition, matrix
 from thawline.operators.factors import FactorModel
 from thawline.operators.joins import keep_ids
-from thawline.operators.joint.fit import Loss, Sharding, Training, descend, prepare_training
+from thawline.operators.joint.fit import Loss, Training, descend, prepare_training
 from thawline.operators.joint.objective import validation_error
 from thawline.operators.joint.settings import Objective, Schedule
 from thawline.operators.questions import topic_poles
@@ -62,9 +62,9 @@ def learn_content_prior(
     scores = matrix.as_matrix(stored.scores, "doc_idx", "term_idx", "score")
     spectrum = decomposition.truncated_svd(scores, rank)
     rows = decomposition.project_rows(scores, spectrum, rows=stored.doc_index.select(F.col("doc_idx").alias("row_id")))
-    by_term = matrix.decode_ids(spectrum.vectors.toDF("term_idx", "vec"), stored.term_index)
-    by_doc = matrix.decode_ids(rows.toDF("doc_idx", "vec"), stored.doc_index)
-    tables = output.write_all(singular_vectors=by_term.select("term_id", "vec"), doc_factors=by_doc.select("doc_id", "vec"))
+    by_term = matrix.decode_ids(spectrum.vectors.toDF("term_idx", "vec"), stored.term_index).select("term_id", "vec")
+    by_doc = matrix.decode_ids(rows.toDF("doc_idx", "vec"), stored.doc_index).select("doc_id", "vec")
+    tables = output.write_all(singular_vectors=by_term, doc_factors=by_doc)
     output.write_record("singular_values", {"rank": rank, "values": spectrum.values.tolist()})
     return Decomposition(Spectrum(spectrum.values, tables["singular_vectors"]), tables["doc_factors"])
 
@@ -96,7 +96,8 @@ def decompose_matrix(
     if weight:
         cells = materialize(matrix.inverse_frequency_weight(cells))
     spectrum = decomposition.truncated_svd(cells, rank)
-    tables = output.write_all(singular_vectors=spectrum.vectors, row_embeddings=decomposition.project_rows(cells, spectrum))
+    embeddings = decomposition.project_rows(cells, spectrum)
+    tables = output.write_all(singular_vectors=spectrum.vectors, row_embeddings=embeddings)
     output.write_record("singular_values", {"rank": rank, "values": spectrum.values.tolist()})
     return Decomposition(Spectrum(spectrum.values, tables["singular_vectors"]), tables["row_embeddings"])
 
@@ -110,7 +111,6 @@ def fit_joint_topics(
     objective: Objective = Objective(),
     schedule: Schedule = Schedule(),
     users: DataFrame | None = None,
-    sharding: Sharding = Sharding(),
 ) -> FactorModel:
     """Fit the joint model with the first `dims` topics of any doc `embeddings` as its prior.
 
@@ -119,7 +119,7 @@ def fit_joint_topics(
     _check_dims(dims)
     output = Artifacts(cells.sparkSession, output_dir)
     training = prepare_training(_of_users(cells, users), embeddings, schedule, dims=dims)
-    return _store_fit(*descend(training, objective, sharding), training, objective, output)
+    return _store_fit(*descend(training, objective), training, objective, output)
 
 
 def fit_joint_topics_validated(
@@ -201,7 +201,7 @@ def _fit_and_validate(training: Training, masked: DataFrame, objective: Objectiv
     error, cohesion = concurrently(
         output.spark,
         validation_error(masked, model, objective).first,
-        lambda: topic_cohesion(topic_poles(model.docs), training.prior).agg(F.sum("cohesion")).first(),
+        lambda: topic_cohesion(topic_poles(model.docs), training.start.docs).agg(F.sum("cohesion")).first(),
     )
     validation = Validation(*error, *cohesion)
     output.write_record("errors", validation._asdict())

@@ -88,7 +88,7 @@ def filter_top_percentile(spark: SparkSession, input_dir: str) -> DataFrame:
 def core_filter_distinct(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's and doc's partners in the whole log, and in the core where everyone has enough of them."""
     cells = materialize(all_cells(Inputs(spark, input_dir)))
-    capped = materialize(thresholds.filter_max_activity(cells, "user_id", defaults.MAX_USER_DOCS))
+    capped = thresholds.filter_max_activity(cells, "user_id", defaults.MAX_USER_DOCS)
     core = thresholds.core_members(capped, [Minimums(user_distinct=True, doc_distinct=True)])
     everyone = activity.activity(activity.both_ends(cells, "edits"), "kind", "id").drop("edits")
     in_core = core.select("kind", "id", F.col("partners").alias("core_partners"))

@@ -1,6 +1,6 @@
 """What the queries of `cleaning` return, in DuckDB SQL."""
 
-from thawline.queries.common_sql import CELLS, CLEAN_EDITS, CORE, DISCARD_LISTS, IS_BOT, LENGTHS, TITLES, WHITE_SPACE
+from thawline.queries.common_sql import CELLS, CLEAN_LOG, CORE, DISCARD_LISTS, IS_BOT, LENGTHS, TITLES, WHITE_SPACE
 
 CLASSIFY_TITLES = f"WITH {TITLES} SELECT doc_id, title, list_like, dated FROM titles"
 
@@ -29,14 +29,14 @@ GROUP BY outcome
 """
 
 ACTIVITY_HISTOGRAMS = f"""
-WITH {CLEAN_EDITS}, {LENGTHS}
+WITH {CLEAN_LOG}, {LENGTHS}
 SELECT 'doc' AS kind, doc_id AS id, count(*) AS edits, count(DISTINCT user_id) AS partners, n_words
 FROM clean LEFT JOIN lengths USING (doc_id) GROUP BY doc_id, n_words
 UNION ALL SELECT 'user', user_id, count(*), count(DISTINCT doc_id), NULL FROM clean GROUP BY user_id
 """
 
 KEEP_LISTS = f"""
-WITH {CLEAN_EDITS}, {LENGTHS}
+WITH {CLEAN_LOG}, {LENGTHS}
 SELECT 'user' AS kind, user_id AS id FROM clean
 UNION SELECT 'doc', doc_id FROM clean JOIN lengths USING (doc_id) WHERE n_words >= 100
 """

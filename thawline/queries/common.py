@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from thawline.operators import sampling
 from thawline.operators.cleaning import interaction_matrix
 from thawline.operators.joins import join_by_key
+from thawline.operators.matrix import as_matrix
+from thawline.operators.terms import summed_counts
 from thawline.sources.scratch import materialize
 from thawline.sources.tables import Inputs
 
@@ -18,6 +20,10 @@ class Split(NamedTuple):
     test: DataFrame
     holdout: DataFrame
 
+    def docs(self) -> DataFrame:
+        """The distinct docs of both parts."""
+        return self.train.union(self.test).select("doc_id").distinct()
+
     def trial(self) -> DataFrame:
         """The evaluated users' cells, marked `held_out`."""
         return sampling.trial_cells(self.test, self.holdout)
@@ -33,8 +39,18 @@ def embedded_cells(inputs: Inputs) -> DataFrame:
     return join_by_key(all_cells(inputs), inputs["doc_vectors"], "doc_id", "semi")
 
 
+def edit_matrix(inputs: Inputs) -> DataFrame:
+    """`all_cells` as a matrix of users by docs."""
+    return as_matrix(all_cells(inputs), "user_id", "doc_id", "edits")
+
+
+def word_matrix(term_counts: DataFrame) -> DataFrame:
+    """Word counts as a matrix of docs by terms."""
+    return as_matrix(summed_counts(term_counts), "doc_id", "term_id", "n")
+
+
 def split_for_evaluation(cells: DataFrame) -> Split:
     """Split cells by user and draw the holdout."""
     split = sampling.split_users(materialize(cells))
-    test = sampling.part(split, sampling.TEST)
+    test = materialize(sampling.part(split, sampling.TEST))
     return Split(sampling.part(split, sampling.TRAIN), test, materialize(sampling.holdout_positives(test)))

@@ -22,7 +22,7 @@ titles AS (
 
 IS_BOT = f"coalesce(user_name IN (SELECT trim(b.user_name, {WHITE_SPACE}) FROM bot_names b), false)"
 
-CLEAN_EDITS = f"""{TITLES},
+CLEAN_LOG = f"""{TITLES},
 clean AS (
     SELECT user_id, doc_id FROM revisions
     WHERE user_id IS NOT NULL AND NOT {IS_BOT}
@@ -105,6 +105,10 @@ scores AS (
     WHERE df > least(50, n_docs / 20) AND df < n_docs / 10
 )"""
 
+WHOLE_TF_IDF = f"""
+pairs AS (SELECT doc_id, term_id, sum(n) AS n FROM term_counts GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs FROM pairs), {TF_IDF}"""
+
 # Needs `candidates` (user_min, doc_min, user_id, doc_id, edits). Removes those who fall short until nobody does.
 CORE = """
 passes AS (

@@ -46,16 +46,18 @@ FROM (SELECT user_id, doc_id, count(*) AS edits FROM merged WHERE user_id <> 0 G
 LEFT JOIN (SELECT user_id, doc_id, count(*) AS earlier FROM stored GROUP BY ALL) USING (user_id, doc_id)
 """
 
-UPSERT_ARTICLES = f"""
-WITH {TITLES},
-stored AS (SELECT doc_id, ns, title FROM titles),
+DELIVERED_ARTICLES = f"""
 delivered AS (
     SELECT f[1]::BIGINT AS doc_id, f[2]::INT AS ns, trim(trim(array_to_string(f[3:], ','), {WHITE_SPACE}), '"') AS title
     FROM (SELECT line_id, string_split(trim(raw_line, {WHITE_SPACE}), chr(9)) AS f
           FROM dump_lines WHERE feed = 'articles')
     WHERE len(f) >= 3 AND regexp_full_match(f[1], '[0-9]{{1,18}}') AND regexp_full_match(f[2], '[0-9]{{1,9}}')
     QUALIFY row_number() OVER (PARTITION BY f[1]::BIGINT ORDER BY line_id DESC) = 1
-),
+)"""
+
+UPSERT_ARTICLES = f"""
+WITH {TITLES}, {DELIVERED_ARTICLES},
+stored AS (SELECT doc_id, ns, title FROM titles),
 merged AS (FROM delivered UNION ALL FROM stored ANTI JOIN delivered USING (doc_id))
 SELECT merged.*,
        CASE WHEN stored.doc_id IS NULL THEN 'inserted'

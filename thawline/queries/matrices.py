@@ -11,7 +11,7 @@ from thawline.operators.ordering import dense_index
 from thawline.operators.sampling import PAIR
 from thawline.plans import matrices
 from thawline.queries.cleaning import keep_lists
-from thawline.queries.common import all_cells
+from thawline.queries.common import all_cells, edit_matrix, word_matrix
 from thawline.sources.scratch import materialize, new_folder
 from thawline.sources.tables import Inputs
 
@@ -76,13 +76,13 @@ def encode_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 def matrix_store(spark: SparkSession, input_dir: str) -> DataFrame:
     """The doc-by-user matrix as sparse rows, after saving and loading it."""
     folder = new_folder(spark, "sparse-rows")
-    matrices.save_sparse_rows(matrix.transpose(_edit_matrix(Inputs(spark, input_dir))), folder)
+    matrices.save_sparse_rows(matrix.transpose(edit_matrix(Inputs(spark, input_dir))), folder)
     return matrices.load_sparse_rows(spark, folder).toDF("doc_id", "n_cols", "indices", "counts")
 
 
 def inverse_frequency_weight(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every cell with its `weight`, in which heavily edited docs count for less."""
-    cells = materialize(_edit_matrix(Inputs(spark, input_dir))).withColumn("edits", F.col("value"))
+    cells = materialize(edit_matrix(Inputs(spark, input_dir))).withColumn("edits", F.col("value"))
     weighted = matrix.inverse_frequency_weight(cells)
     return weighted.select("row_id", "col_id", "edits", "value").toDF(*PAIR, "edits", "weight")
 
@@ -90,8 +90,8 @@ def inverse_frequency_weight(spark: SparkSession, input_dir: str) -> DataFrame:
 def matrix_multiply(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each editor's word profile: their edits times the word counts of the docs."""
     inputs = Inputs(spark, input_dir)
-    words = matrix.as_matrix(terms.summed_counts(inputs["term_counts"]), "doc_id", "term_id", "n")
-    return matrix.matrix_multiply(_edit_matrix(inputs), words).toDF("user_id", "term_id", "weight")
+    profiles = matrix.matrix_multiply(edit_matrix(inputs), word_matrix(inputs["term_counts"]))
+    return profiles.toDF("user_id", "term_id", "weight")
 
 
 def rows_to_cells(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -125,7 +125,3 @@ def tf_idf_from_concepts(spark: SparkSession, input_dir: str) -> DataFrame:
     """TF-IDF scores of the corpus that is keyed by concept."""
     inputs, folder = Inputs(spark, input_dir), new_folder(spark, "tf-idf")
     return matrices.build_tf_idf(inputs["concept_terms"], folder, concept_docs=inputs["concept_docs"]).by_id()
-
-
-def _edit_matrix(inputs: Inputs) -> DataFrame:
-    return matrix.as_matrix(all_cells(inputs), *PAIR, "edits")

@@ -2,7 +2,7 @@
 
 from thawline.queries.common_sql import (
     CELLS,
-    CLEAN_EDITS,
+    CLEAN_LOG,
     CORE,
     DISCARD_LISTS,
     EMBEDDED_CELLS,
@@ -17,7 +17,7 @@ from thawline.queries.common_sql import (
 _SPLIT = "CASE WHEN user_id IN (FROM test_users) THEN 'test' ELSE 'train' END AS split"
 
 # The `cells` of the stable edit matrix.
-STABLE_CELLS = f"""{CLEAN_EDITS}, {LENGTHS},
+STABLE_CELLS = f"""{CLEAN_LOG}, {LENGTHS},
 listed AS (
     SELECT user_id, doc_id, count(*) AS edits FROM revisions
     WHERE user_id IN (SELECT user_id FROM clean)
@@ -32,7 +32,7 @@ cells AS (SELECT user_id, doc_id, edits FROM core WHERE user_id <> 0)"""
 USER_DOC_MATRIX = f"WITH RECURSIVE {STABLE_CELLS}, {TEST_USERS} SELECT *, {_SPLIT} FROM cells"
 
 USER_DOC_MATRIX_ONE_PASS = f"""
-WITH {CLEAN_EDITS}, {DISCARD_LISTS},
+WITH {CLEAN_LOG}, {DISCARD_LISTS},
 wanted AS (FROM clean ANTI JOIN discard_docs USING (doc_id) ANTI JOIN discard_users USING (user_id)),
 of_busy_docs AS (FROM wanted QUALIFY count(*) OVER (PARTITION BY doc_id) >= 20),
 of_busy_users AS (FROM of_busy_docs QUALIFY count(*) OVER (PARTITION BY user_id) >= 20)

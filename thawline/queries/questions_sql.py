@@ -6,10 +6,10 @@ from thawline.queries.common_sql import (
     POLES,
     REPLY_ANSWERS,
     STRATIFIED_ANSWERS,
-    TF_IDF,
     TITLES,
     TRIAL,
     WEIGHTS,
+    WHOLE_TF_IDF,
 )
 
 # The cosine of the vectors of rows `a` and `b`, or 0 if either is zero.
@@ -43,9 +43,7 @@ FROM doc_vectors LEFT JOIN titles USING (doc_id)
 """
 
 TOPIC_KEYWORDS = f"""
-WITH {WEIGHTS},
-pairs AS (SELECT doc_id, term_id, sum(n) AS n FROM term_counts GROUP BY ALL),
-corpus AS (SELECT count(DISTINCT doc_id) AS n_docs FROM pairs), {TF_IDF},
+WITH {WEIGHTS}, {WHOLE_TF_IDF},
 projected AS (
     SELECT topic, term_id, round(coalesce(sum(score * weight), 0), 9) AS score
     FROM scores CROSS JOIN (SELECT DISTINCT topic FROM weights) LEFT JOIN weights USING (doc_id, topic) GROUP BY ALL

@@ -92,9 +92,9 @@ def evaluate_edit_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
 def evaluate_view_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Precision and recall of the most viewed docs, per user and cut-off."""
     inputs = Inputs(spark, input_dir)
-    train, test, holdout = split_for_evaluation(all_cells(inputs))
+    split, folder = split_for_evaluation(all_cells(inputs)), new_folder(spark, "metrics")
     return evaluation.evaluate_view_popularity(
-        inputs["page_views"], inputs["articles"], train.union(test), test, holdout, new_folder(spark, "metrics")
+        inputs["page_views"], inputs["articles"], split.docs(), split.test, split.holdout, folder
     )
 
 
@@ -107,8 +107,7 @@ def evaluate_collaborative(spark: SparkSession, input_dir: str) -> DataFrame:
 def chance_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hits that random recommendations would score, per user and cut-off."""
     split = split_for_evaluation(all_cells(Inputs(spark, input_dir)))
-    n_docs = split.train.union(split.test).select("doc_id").distinct().count()
-    return metrics.chance_baseline(seen_cells(split.trial()), n_docs)
+    return metrics.chance_baseline(seen_cells(split.trial()), split.docs().count())
 
 
 def question_count_sweep(spark: SparkSession, input_dir: str) -> DataFrame:

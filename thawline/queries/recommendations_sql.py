@@ -29,7 +29,7 @@ per_user AS (
     FROM labelled JOIN {_CUTOFFS} ON pos <= k GROUP BY user_id, k
 )"""
 
-_SUMMARY = """
+SUMMARY = """
 SELECT k, count(*) AS n_users, avg(prec) AS prec_mean, stddev_samp(prec) AS prec_sd,
        avg(recall) AS recall_mean, stddev_samp(recall) AS recall_sd
 FROM per_user GROUP BY k"""
@@ -106,9 +106,9 @@ QUALIFY pos <= 20
 
 EVALUATE_QUESTIONNAIRE = f"WITH {_STRATIFIED_TASTES}, {_SCORED_RANKING}, {PER_USER} FROM per_user"
 
-EVALUATE_QUESTIONNAIRE_UNSTRATIFIED = f"WITH {_CONTINUOUS_TASTES}, {_SCORED_RANKING}, {PER_USER} {_SUMMARY}"
+EVALUATE_QUESTIONNAIRE_UNSTRATIFIED = f"WITH {_CONTINUOUS_TASTES}, {_SCORED_RANKING}, {PER_USER} {SUMMARY}"
 
-EVALUATE_EDIT_POPULARITY = f"WITH {CELLS}, {TRIAL}, {EDIT_RANKS}, {POPULAR_RANKING}, {PER_USER} {_SUMMARY}"
+EVALUATE_EDIT_POPULARITY = f"WITH {CELLS}, {TRIAL}, {EDIT_RANKS}, {POPULAR_RANKING}, {PER_USER} {SUMMARY}"
 
 EVALUATE_VIEW_POPULARITY = f"WITH {CELLS}, {TRIAL}, {TITLES}, {VIEW_RANKS}, {POPULAR_RANKING}, {PER_USER} FROM per_user"
 
@@ -145,7 +145,8 @@ COMPARE_RECOMMENDERS = f"""
 WITH {_CONTINUOUS_TASTES}, {EDIT_RANKS},
 places AS (
     SELECT user_id, held_out,
-           row_number() OVER (PARTITION BY user_id ORDER BY round(list_dot_product(taste, vec), 9) DESC, doc_id) AS asked,
+           row_number() OVER (PARTITION BY user_id
+                              ORDER BY round(list_dot_product(taste, vec), 9) DESC, doc_id) AS asked,
            row_number() OVER (PARTITION BY user_id ORDER BY coalesce(train_edits, 0) DESC, doc_id) AS popular
     FROM tastes CROSS JOIN doc_vectors LEFT JOIN popularity USING (doc_id) LEFT JOIN trial USING (user_id, doc_id)
     WHERE held_out IS NOT false

@@ -1,48 +1,44 @@
 """The streaming jobs, run until they have caught up with a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thawline.sources.scratch import new_folder
 from thawline.sources.tables import Inputs
-from thawline.streaming.edits import ActivityStream, MatrixStream, MonthlyPopularityStream, TopicAnswersStream
-from thawline.streaming.lines import IngestStream
-from thawline.streaming.replies import NewcomerStream
+from thawline.streaming import jobs
 
 
 def stream_ingest_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The typed edits of the delivered log lines."""
-    inputs = Inputs(spark, input_dir)
-    job = IngestStream(spark, new_folder(spark, "stream"), inputs["articles"], inputs["bot_names"])
-    return job.catch_up(inputs.stream("dump_lines").where(F.col("feed") == "revisions").drop("feed"))
+    return _caught_up(jobs.ingest, spark, input_dir)
 
 
 def stream_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Edits and partners of every user and doc."""
-    return ActivityStream(spark, new_folder(spark, "stream")).catch_up(Inputs(spark, input_dir).stream("revisions"))
+    return _caught_up(jobs.activity, spark, input_dir)
 
 
 def stream_interaction_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edit matrix of people and articles."""
-    inputs = Inputs(spark, input_dir)
-    job = MatrixStream(spark, new_folder(spark, "stream"), inputs["articles"], inputs["bot_names"])
-    return job.catch_up(inputs.stream("revisions"))
+    return _caught_up(jobs.matrix, spark, input_dir)
 
 
 def stream_monthly_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each month's most edited docs."""
-    job = MonthlyPopularityStream(spark, new_folder(spark, "stream"))
-    return job.catch_up(Inputs(spark, input_dir).stream("revisions"))
+    return _caught_up(jobs.popularity, spark, input_dir)
 
 
 def stream_topic_answers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each editor's strongest preference."""
-    inputs = Inputs(spark, input_dir)
-    job = TopicAnswersStream(spark, new_folder(spark, "stream"), inputs["doc_vectors"])
-    return job.catch_up(inputs.stream("revisions"))
+    return _caught_up(jobs.answers, spark, input_dir)
 
 
 def stream_newcomer_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each newcomer's list after their latest reply."""
-    inputs = Inputs(spark, input_dir)
-    return NewcomerStream(spark, new_folder(spark, "stream"), inputs["doc_vectors"]).catch_up(inputs.stream("replies"))
+    return _caught_up(jobs.newcomers, spark, input_dir)
+
+
+def _caught_up(set_up: Callable, spark: SparkSession, input_dir: str) -> DataFrame:
+    job, source = set_up(Inputs(spark, input_dir), new_folder(spark, "stream"))
+    return job.catch_up(source)

@@ -14,7 +14,8 @@ SELECT *, user_id <> 0 AND NOT {IS_BOT} AND {_ON_ARTICLE} AS usable FROM deliver
 STREAM_ACTIVITY = f"""
 WITH {_EDITS}
 SELECT kind, id, count(*) AS edits, count(DISTINCT partner) AS partners, count(*) >= 20 AS active
-FROM (SELECT 'user' AS kind, user_id AS id, doc_id AS partner FROM once UNION ALL SELECT 'doc', doc_id, user_id FROM once)
+FROM (SELECT 'user' AS kind, user_id AS id, doc_id AS partner FROM once
+      UNION ALL SELECT 'doc', doc_id, user_id FROM once)
 GROUP BY kind, id
 """
 
@@ -26,7 +27,8 @@ WHERE NOT {IS_BOT} AND {_ON_ARTICLE} GROUP BY ALL
 
 STREAM_MONTHLY_POPULARITY = f"""
 WITH {_EDITS}
-SELECT edit_month, row_number() OVER (PARTITION BY edit_month ORDER BY edits DESC, doc_id)::INT AS pop_rank, doc_id, edits
+SELECT edit_month, row_number() OVER (PARTITION BY edit_month ORDER BY edits DESC, doc_id)::INT AS pop_rank,
+       doc_id, edits
 FROM (SELECT strftime(rev_ts, '%Y-%m') AS edit_month, doc_id, count(*) AS edits FROM once GROUP BY ALL)
 QUALIFY pop_rank <= 300
 """

@@ -36,6 +36,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
+def max_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep the cluster busy, for stages in which every task has a fixed cost."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], limit: int = 8) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=limit) as pool:

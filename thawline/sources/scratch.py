@@ -34,15 +34,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is refused."""
-    frame.write.parquet(path)
+    rows = frame.hint("rebalance", partition_by) if partition_by else frame
+    rows.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for results that are read several times."""
-    return write_table(frame, new_folder(frame.sparkSession, "table"))
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute a frame once, for results that are read several times, or a part at a time."""
+    return write_table(frame, new_folder(frame.sparkSession, "table"), partition_by)
 
 
 class LoopState:

@@ -31,8 +31,8 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process `source` every `interval` (such as '1 minute'), or once for all that has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes(source).writeStream.outputMode("update").trigger(**trigger)
-        return writer.option("checkpointLocation", self._checkpoint).foreachBatch(lambda rows, _: self.apply(rows)).start()
+        writer = self.changes(source).writeStream.foreachBatch(lambda changed, _: self.apply(changed))
+        return writer.outputMode("update").trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the `result`."""
