@@ -61,3 +61,18 @@ def built_inputs(tmp_path_factory: pytest.TempPathFactory) -> str:
 def input_dir(request: pytest.FixtureRequest) -> str:
     """The folder that the query tests read."""
     return request.config.getoption("--inputs") or request.getfixturevalue("built_inputs")
+
+
+@pytest.fixture
+def spark_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -57,10 +57,9 @@ def joint_step(
 ) -> tuple[np.ndarray, np.ndarray]:
     """One synchronous step on the (user positions, doc positions) of a batch."""
     p, q = factors
-    times_drawn = np.zeros(edits.shape)
-    np.add.at(times_drawn, batch, 1)
+    times_drawn = np.bincount(np.ravel_multi_index(batch, edits.shape), minlength=edits.size).reshape(edits.shape)
     slopes = np.zeros(edits.shape)
-    residuals = (edits[batch] > 0) - (p[batch[0]] * q[batch[1]]).sum(axis=1)
+    residuals = (edits[batch] > 0) - (p @ q.T)[batch]
     slopes[batch] = -2 * times_drawn[batch] * confidence(edits[batch], objective) * residuals
     overlaps = q.T @ q * (1 - np.eye(q.shape[1]))
     user_penalty = times_drawn.any(axis=1)[:, None] * 2 * objective.user_weight * p

@@ -23,5 +23,5 @@ def random_below(bound: Column | int, seed: int, purpose: str, *keys: Column | s
 
 
 def random_fraction(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A double drawn uniformly from [0, 1)."""
-    return F.shiftrightunsigned(random_bits(seed, purpose, *keys), 11) / float(2**53)
+    """A number drawn uniformly from [0, 1). It has 20 bits, so sums of billions are exact in any order."""
+    return random_below(2**20, seed, purpose, *keys) / 2**20

@@ -122,9 +122,9 @@ def fit_implicit_als(
     cells: DataFrame,
     rank: int = defaults.COLLABORATIVE_RANK,
     *,
-    sweeps: int = 10,
-    regularization: float = 0.1,
-    confidence: float = 1.0,
+    sweeps: int = 5,
+    regularization: float = 1.0,
+    confidence: float = 10.0,
     seed: int = defaults.SEED,
 ) -> FactorModel:
     """Implicit-feedback factors (Hu, Koren and Volinsky, 2008); an edit adds `confidence` to its cell's weight.
