@@ -20,7 +20,8 @@ class Dense:
     def of(cls, cells: list[tuple], rows: list | None = None, columns: list | None = None) -> "Dense":
         """From (row, column, value) triples, with the ids that occur unless others are given."""
         row_ids, column_ids, amounts = map(np.array, zip(*cells))
-        rows, columns = np.unique(row_ids if rows is None else rows), np.unique(column_ids if columns is None else columns)
+        rows = np.unique(row_ids if rows is None else rows)
+        columns = np.unique(column_ids if columns is None else columns)
         values = np.zeros((len(rows), len(columns)))
         values[np.searchsorted(rows, row_ids), np.searchsorted(columns, column_ids)] = amounts
         return cls(rows, columns, values)

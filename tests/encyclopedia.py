@@ -79,7 +79,8 @@ def _revisions(random: np.random.Generator) -> list[tuple]:
             name = None if i % 17 == 0 else f"Editor {number}{' (renamed)' * (number == 1 and i % 2)}"
             edits += [(_user(number), DOCS[i], name)] * random.geometric(0.7)
     edits += [(0, DOCS[i], "203.0.113.9") for i in random.choice(len(DOCS), 900)]
-    edits += [(None, DOCS[40], None), (None, 55_555, "Tidy Bot"), (_user(2), 44_444, "Editor 2"), (_user(4), DOCS[50], "")]
+    edits += [(None, DOCS[40], None), (None, 55_555, "Tidy Bot")]
+    edits += [(_user(2), 44_444, "Editor 2"), (_user(4), DOCS[50], "")]
     edits += [(BOT, doc, "Tidy Bot") for doc in DOCS] + [(UNLISTED_BOT, doc, "tidy bot") for doc in DOCS[::2]]
     times = (datetime(2021, 1, 1) + timedelta(hours=int(hours)) for hours in random.integers(0, 24 * 420, len(edits)))
     rows = [(LARGE + i, doc, at, user, name, None) for i, ((user, doc, name), at) in enumerate(zip(edits, times))]
@@ -130,7 +131,7 @@ def _replies(random: np.random.Generator) -> list[tuple]:
     ]
     given += [(7, question, 0, 0) for question in range(TOPICS)]
     given += [(8, 50, 1, 0), (8, -1, 1, 0), (8, 3, None, 0), (9, 3, 2, 0), (9, 3, 4, 1), (9, 3, None, 2)]
-    rows = [(i, user, question, rating, datetime(2024, 1, 1 + day)) for i, (user, question, rating, day) in enumerate(given)]
+    rows = [(i, *reply, datetime(2024, 1, 1 + day)) for i, (*reply, day) in enumerate(given)]
     return [(rows + rows[:9])[i] for i in random.permutation(len(rows) + 9)]
 
 

@@ -13,9 +13,11 @@ SQUARE = [(1, 1, 1), (1, 2, 1), (2, 1, 1), (2, 2, 1)]
 
 
 def test_title_rules(table):
-    lists = ["List of rivers", "LISTS OF x", "Specialist of bees", "Rosters of y", "Index of z", "A discography", "Line-ups"]
+    lists = ["List of rivers", "LISTS OF x", "Specialist of bees", "Rosters of y", "Index of z"]
+    lists += ["A discography", "Line-ups"]
     dated = ["3D printing", ' "1999 fair"', "Why?2", "Deaths May 7", "Sep\t11", "Fair at the 2014 Games", "Vote, 1996"]
-    plain = ["List_of_rivers", "Timeline of glass", "Lİst of x", "Apollo 11", "Sept 11", "may 7", "Born in 987", "٣D", None]
+    plain = ["List_of_rivers", "Timeline of glass", "Lİst of x", None]
+    plain += ["Apollo 11", "Sept 11", "may 7", "Born in 987", "٣D"]
     expected = {**dict.fromkeys(plain, (False, False)), **dict.fromkeys(lists, (True, False))}
     expected |= {**dict.fromkeys(dated, (False, True)), "2001 line-up": (True, True)}
     articles = table("articles", [(number, 0, title) for number, title in enumerate(expected)])
@@ -82,7 +84,8 @@ def test_the_cap_counts_distinct_docs_and_spares_a_user_at_it(table):
 
 @pytest.mark.parametrize(("n_docs", "kept"), [(5, []), (10, [(9, 9)]), (30, [(27, 27), (28, 28), (29, 29)])])
 def test_the_percentile_cut_goes_by_rank_through_ties(table, n_docs, kept):
-    assert rows_of(thresholds.busiest_docs(table("doc_id long, edits long", [(doc, 4) for doc in range(n_docs)]))) == kept
+    doc_edits = table("doc_id long, edits long", [(doc, 4) for doc in range(n_docs)])
+    assert rows_of(thresholds.busiest_docs(doc_edits)) == kept
 
 
 def test_anonymous_edits_keep_a_doc_in_the_matrix_but_are_dropped_from_it(spark, table, tmp_path):

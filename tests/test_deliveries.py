@@ -9,7 +9,8 @@ def test_corrections_move_counts_and_a_repeated_delivery_changes_nothing(spark,
     log = [(1, 10, 7, "Ada"), (1, 10, 7, "Ada"), (2, 11, 7, "Ada"), (3, 11, None, None), (4, 12, 8, None)]
     deliveries.load_edits(store, table("rev_id long, doc_id long, user_id long, user_name string", log))
     deliveries.load_matrix(store)
-    delivery = lines("1\t99\tx\t7\tAda", "1\t11\tx\t7\tAda", "3\t11\tx\t8\tBo", "4\t12\tx\t8\t", "5\t12\tx\t0\tx", "1\t2")
+    corrections = "1\t99\tx\t7\tAda", "1\t11\tx\t7\tAda", "3\t11\tx\t8\tBo"
+    delivery = lines(*corrections, "4\t12\tx\t8\t", "5\t12\tx\t0\tx", "1\t2")
 
     changes = deliveries.merge_revisions(store, delivery)
     assert rows_of(changes, "rev_id", "status") == [(1, "updated"), (3, "updated"), (5, "inserted")]
@@ -23,12 +24,13 @@ def test_corrections_move_counts_and_a_repeated_delivery_changes_nothing(spark,
 
 def test_pages_are_upserted_once(spark, table, lines, tmp_path):
     store = deliveries.open_store(spark, tmp_path)
-    deliveries.load_articles(store, table("articles", [(1, 0, ' "Kiln"'), (2, 0, None), (3, 0, "Glaze"), (4, 0, "Old")]))
+    pages = [(1, 0, ' "Kiln"'), (2, 0, None), (3, 0, "Glaze"), (4, 0, "Old")]
+    deliveries.load_articles(store, table("articles", pages))
     delivery = lines("1\t0\tKiln", '2\t0\t""', "3\t0\tglaze", "5\t1\tNew", "4\t1234567890\tMoved too far")
     changes = deliveries.upsert_articles(store, delivery)
     assert rows_of(changes, "doc_id", "status") == [(2, "updated"), (3, "updated"), (5, "inserted")]
     assert deliveries.upsert_articles(store, delivery).isEmpty()
-    assert rows_of(store.read("articles")) == [(1, 0, "Kiln"), (2, 0, ""), (3, 0, "glaze"), (4, 0, "Old"), (5, 1, "New")]
+    assert rows_of(store.read("articles")) == [(1, 0, "Kiln"), (2, 0, ""), (3, 0, "glaze"), pages[3], (5, 1, "New")]
     assert rows_of(store.read("quarantine"), "reason") == [("bad_number",)]
 
 

@@ -25,8 +25,8 @@ def test_seen_docs_use_up_places_and_can_leave_a_user_out_at_a_cut_off(table, tm
     per_user = evaluation.evaluate_edit_popularity(train, test, holdout, tmp_path, protocol=protocol)
     assert_rows(per_user, [(1, 3, 1, 1 / 3, 0.5), (1, 9, 2, 2 / 9, 1.0)])
     [report] = (tmp_path / "report").glob("*.csv")
-    lines = list(csv.DictReader(report.read_text().splitlines()))
-    assert [(line["k"], line["recall_mean"], line["recall_sd"]) for line in lines] == [("3", "0.5", ""), ("9", "1.0", "")]
+    rows = csv.DictReader(report.read_text().splitlines())
+    assert [(row["k"], row["recall_mean"], row["recall_sd"]) for row in rows] == [("3", "0.5", ""), ("9", "1.0", "")]
 
 
 def test_viewed_titles_that_are_dropped_are_reported(spark, table, tmp_path):
@@ -34,7 +34,9 @@ def test_viewed_titles_that_are_dropped_are_reported(spark, table, tmp_path):
     views = table("page_views", [(1, None, f'{{"items": [{{"articles": [{entries}]}}]}}'), (2, None, "{")])
     articles = table("articles", [(1, 0, '"A b"'), (2, 0, "Twin"), (3, 0, "Twin")])
     test, holdout = table("cells", [(7, 1, 1), (7, 3, 1)]), table(PAIRS, [(7, 1)])
-    per_user = evaluation.evaluate_view_popularity(views, articles, test, test, holdout, tmp_path, protocol=Protocol((1,), 1))
+    per_user = evaluation.evaluate_view_popularity(
+        views, articles, test, test, holdout, tmp_path, protocol=Protocol(cutoffs=(1,), holdout_size=1)
+    )
     assert rows_of(per_user) == [(7, 1, 1, 1.0, 1.0)]
     dropped = Artifacts(spark, tmp_path).read_json("dropped_titles", "view_rank int, dropped string")
     assert rows_of(dropped) == [(1, "unknown_title"), (2, "not_in_matrix"), (4, "repeat"), (5, "unknown_title")]

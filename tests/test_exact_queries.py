@@ -16,8 +16,8 @@ def sql_checks(spark, module, folder):
         assert sql_rows(folder, statement), "the input does not exercise the query"
         assert_matches_sql(query(spark, folder), statement, folder)
 
-    queries = queries_of(module).items()
-    return {name: partial(check, query, statements[name.upper()]) for name, query in queries if name.upper() in statements}
+    exact = {name: query for name, query in queries_of(module).items() if name.upper() in statements}
+    return {name: partial(check, query, statements[name.upper()]) for name, query in exact.items()}
 
 
 @pytest.fixture(params=MODULES, ids=lambda module: module.__name__.rpartition(".")[2])

@@ -72,6 +72,7 @@ def test_only_payloads_that_are_valid_as_a_whole_give_titles(table):
     for broken in whole[:-1], whole[:-3], whole + "x", whole + "}", whole + "]", whole * 2, f"{whole},{whole}", "":
         reasons[broken] = "not_a_json_object"
     reasons |= {whole.replace('"', "'"): "not_a_json_object", f"[{whole}]": "not_a_json_object"}
-    snapshots = table("page_views", [(number, None, payload) for number, payload in enumerate([*reasons, f" {whole}\n"])])
+    payloads = [*reasons, f" {whole}\n"]
+    snapshots = table("page_views", [(number, None, payload) for number, payload in enumerate(payloads)])
     assert rows_of(page_views.viewed_titles(snapshots)) == [(len(reasons), 1, "A")]
     assert rows_of(page_views.unusable_snapshots(snapshots)) == list(enumerate(reasons.values()))

@@ -97,12 +97,14 @@ def test_eigenvalues_of_a_symmetric_matrix_keep_their_signs(table):
     symmetric = axes * [-9, 5, -5, *np.linspace(-1, 1, 37)] @ axes.T
     found = decomposition.top_eigenvectors(table("matrix", cells_of(symmetric)), 3, SOLVERS["broadcast"])
     vectors = vectors_of(found.vectors)[1]
-    assert sorted(found.values) == approx([-9, -5, 5]) and symmetric @ vectors == approx(vectors * found.values, abs=1e-4)
+    assert sorted(found.values) == approx([-9, -5, 5])
+    assert symmetric @ vectors == approx(vectors * found.values, abs=1e-4)
 
 
 def test_lifting_leaves_out_directions_without_variance(table):
     found = decomposition.lift_eigenvectors(table("matrix", cells_of([[4, 0, 1], [0, 2, 1]])), 3)
-    assert found.values == approx([10]) and vectors_of(found.vectors)[1].ravel() == approx(np.array([4, -2, 0]) / 2**0.5)
+    assert found.values == approx([10])
+    assert vectors_of(found.vectors)[1].ravel() == approx(np.array([4, -2, 0]) / 2**0.5)
     assert decomposition.lift_eigenvectors(table("matrix", cells_of([[4, 1]])), 3).values.size == 0
 
 

@@ -13,8 +13,9 @@ from tests import dense
 from tests.dense import Dense
 from tests.support import assert_rows, rows_of, sql_rows
 from thawline.queries import common_sql as sql
-from thawline.queries import matrices_sql, questions_sql, recommendations_sql
+from thawline.queries import matrices_sql, questions_sql
 from thawline.queries.catalogue import MODULES, queries_of
+from thawline.queries.recommendations_sql import EDIT_RANKS, PER_USER, POPULAR_RANKING, VIEW_RANKS
 
 CUTOFFS = [20, 50, 100, 200, 300]
 CELLS = f"WITH {sql.CELLS} FROM cells"
@@ -27,8 +28,12 @@ def running(request, spark, input_dir):
     """The queries that the selected tests are named after, started side by side."""
     names = [item.name.removeprefix("test_") for item in request.session.items if item.module is request.module]
     queries = queries_of()
+
+    def run(name):
+        return rows_of(queries[name](spark, input_dir))
+
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda q: rows_of(q(spark, input_dir)), queries[name]) for name in names if name in queries}
+        yield {name: pool.submit(run, name) for name in names if name in queries}
 
 
 @pytest.fixture
@@ -105,8 +110,8 @@ def test_offline_experiment(rows, ask):
     matrix = f"WITH RECURSIVE {matrices_sql.STABLE_CELLS}, {sql.TRIAL}"
     totals = "SELECT k, count(*), sum(hits)::BIGINT, avg(prec), avg(recall) FROM per_user GROUP BY k"
     methods = lists_of(rows)
-    for method, ranks in ("edit", recommendations_sql.EDIT_RANKS), ("view", recommendations_sql.VIEW_RANKS):
-        expected = ask(f"{matrix}, {ranks}, {recommendations_sql.POPULAR_RANKING}, {recommendations_sql.PER_USER} {totals}")
+    for method, ranks in ("edit", EDIT_RANKS), ("view", VIEW_RANKS):
+        expected = ask(f"{matrix}, {ranks}, {POPULAR_RANKING}, {PER_USER} {totals}")
         assert_rows(list(map(tuple, methods[f"{method}_popularity"])), expected)
     [(n_docs,)] = ask(f"{matrix} SELECT count(DISTINCT doc_id) FROM cells")
     for method in "joint", "content", "collaborative":
@@ -154,7 +159,8 @@ def test_fit_joint_topics(rows, embedded):
 def test_fit_joint_topics_validated(rows, embedded, ask):
     edits, vectors = embedded
     prior = dense.unit_rows(vectors - vectors.mean(axis=0))
-    masked = Dense.of(ask(f"WITH {sql.EMBEDDED_CELLS}, {sql.MASKED_CELLS} FROM masked"), edits.rows, edits.columns).values
+    masked_cells = ask(f"WITH {sql.EMBEDDED_CELLS}, {sql.MASKED_CELLS} FROM masked")
+    masked = Dense.of(masked_cells, edits.rows, edits.columns).values
     p, q = dense.joint_fit(edits.values - masked, prior)
     n_users = masked.any(axis=1).sum()
     error = (dense.confidence(masked) * (1 - p @ q.T) ** 2)[masked > 0].sum() / n_users
@@ -227,7 +233,8 @@ def test_top_eigenvectors(rows, tf_idf):
 
 
 def test_edit_svd(rows, ask):
-    panel = Dense.of(ask(f"{CELLS} SEMI JOIN (SELECT user_id FROM id_lists WHERE list_name = 'panel_users') USING (user_id)"))
+    listed = "SELECT user_id FROM id_lists WHERE list_name = 'panel_users'"
+    panel = Dense.of(ask(f"{CELLS} SEMI JOIN ({listed}) USING (user_id)"))
     edited = panel.values > 0
     weighted = edited * np.log(len(edited) / (1 + edited.sum(axis=0)))
     assert_right_singular_vectors(*components(rows), Dense(panel.rows, panel.columns, weighted))
@@ -251,9 +258,9 @@ def test_lift_eigenvectors(rows, ask):
 
 
 def test_approx_activity(rows, ask):
-    ends = "SELECT 'user' kind, user_id id, doc_id partner FROM known UNION ALL SELECT 'doc', doc_id, user_id FROM known"
-    true = ask(f"""WITH known AS (FROM revisions WHERE user_id IS NOT NULL)
-        SELECT kind, id, count(*), count(DISTINCT partner) FROM ({ends}) GROUP BY ALL ORDER BY ALL""")
+    known = "FROM revisions WHERE user_id IS NOT NULL GROUP BY ALL"
+    true = ask(f"SELECT 'doc', doc_id, count(*), count(DISTINCT user_id) {known} ORDER BY ALL")
+    true += ask(f"SELECT 'user', user_id, count(*), count(DISTINCT doc_id) {known} ORDER BY ALL")
     assert rows == [(kind, key, edits, approx(partners, rel=0.05, abs=2)) for kind, key, edits, partners in true]
 
 
@@ -312,7 +319,7 @@ def test_cohesion_report(rows, input_dir):
 
 
 def test_bootstrap_recall_interval(rows, ask):
-    recalls = ask(f"""WITH {sql.CELLS}, {sql.TRIAL}, {recommendations_sql.EDIT_RANKS}
+    recalls = ask(f"""WITH {sql.CELLS}, {sql.TRIAL}, {EDIT_RANKS}
         SELECT avg((pop_rank <= 300)::INT) FROM trial JOIN popularity USING (doc_id) WHERE held_out GROUP BY user_id""")
     [row] = rows
     assert row[:2] == approx((len(recalls), np.mean(recalls)))

@@ -16,6 +16,8 @@ from thawline.functions.hashing import digest
 from thawline.functions.selection import best_per_row
 from thawline.operators.ordering import among_lowest_digests, dense_index, describe, global_rank
 
+CLOSE_SCORES = st.sampled_from([-np.inf, -1, 0, 1, 1 + 1e-12, 2])
+
 
 def test_ranks_run_on_across_ranges(spark, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -62,7 +64,7 @@ def test_quantiles_of_non_finite_values_are_refused(table):
 
 @settings(deadline=None, database=None)
 @given(
-    arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=30), elements=st.sampled_from([-np.inf, -1, 0, 1, 1 + 1e-12, 2])),
+    arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=30), elements=CLOSE_SCORES),
     st.integers(1, 6),
     st.sampled_from([np.nan, 0.0, 1.0]),
 )
@@ -71,5 +73,13 @@ def test_best_per_row_equals_a_full_sort(scores, k, floor):
     expected = []
     for row, values in enumerate(scores.round(9)):
         allowed = [column for column, value in enumerate(values) if value > -np.inf and not value < floor]
-        expected += [(row, column, values[column]) for column in sorted(allowed, key=lambda c: (-values[c], ids[c]))[:k]]
+        best = sorted((-values[column], ids[column], column) for column in allowed)[:k]
+        expected += [(row, column, values[column]) for *_, column in best]
     assert list(zip(*best_per_row(scores, ids, k, floor=np.full(len(scores), floor), decimals=9))) == expected
+
+
+def test_a_crowd_of_ties_yields_its_lowest_ids():
+    ids = np.random.default_rng(0).permutation(5_000)
+    scores = np.vstack([np.zeros(5_000), np.where(ids == 77, 2, 1 + 1e-13 * (ids % 7))])
+    _, columns, _ = best_per_row(scores, ids, 3, decimals=9)
+    assert ids[columns].tolist() == [0, 1, 2, 77, 0, 1]

@@ -32,7 +32,8 @@ def skewed_cells(spark, spark_settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    return materialize(spark.range(60_000).selectExpr("id AS user_id", "IF(id % 3 = 0, 0, id % 5000) doc_id", "1L edits"))
+    ids = spark.range(60_000, numPartitions=8)
+    return materialize(ids.selectExpr("id AS user_id", "IF(id % 3 = 0, 0, id % 5000) AS doc_id", "1L AS edits"))
 
 
 def test_a_hot_key_is_split_when_joined_with_its_own_count(skewed_cells, plan_of):
@@ -50,6 +51,7 @@ def test_a_user_is_cut_to_the_head_of_their_docs_before_the_shuffle(skewed_cells
 
 
 def test_the_log_is_pruned_filtered_and_counted_before_it_is_shuffled(spark, built_inputs, plan_of):
-    before_shuffle = plan_of(cleaning.interaction_matrix(Inputs(spark, built_inputs)["revisions"])).partition("Exchange")[2]
+    cells = cleaning.interaction_matrix(Inputs(spark, built_inputs)["revisions"])
+    before_shuffle = plan_of(cells).partition("Exchange")[2]
     for evidence in "partial_count", "Not(EqualTo(user_id,0))", "ReadSchema: struct<doc_id:bigint,user_id:bigint>":
         assert evidence in before_shuffle

@@ -60,7 +60,7 @@ def test_an_unfinished_bundle_is_not_served(spark, tmp_path):
 
 
 def test_cohesion_is_measured_in_another_space_for_the_first_topics(spark, table, catalogue, tmp_path):
-    space = table("doc_vectors", [(1, [1.0, 0.0, 7.0]), (2, [0.0, 1.0, 7.0]), (3, [1.0, 1.0, 7.0]), (4, [0.0, 0.0, 7.0])])
+    space = table("doc_vectors", [(1, [1, 0, 7]), (2, [0, 1, 7]), (3, [1, 1, 7]), (4, [0, 0, 7])])
     report = questionnaire.cohesion_report(catalogue[0], space, tmp_path, n_topics=1, dims=2)
     score = 2**0.5 / 6
     assert_rows(report, [(score, score, None, score, 0.0, score, score)])

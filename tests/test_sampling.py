@@ -26,14 +26,16 @@ def test_only_users_with_twice_the_holdout_get_one(table):
 
 
 def test_a_user_who_edited_nearly_everything_gets_what_is_left(table):
-    cells = [(1, doc, 1) for doc in range(30) if doc not in (0, 13, 29)] + [(1, 777, 1)] + [(2, doc, 1) for doc in range(30)]
+    cells = [(1, doc, 1) for doc in range(30) if doc not in (0, 13, 29)] + [(1, 777, 1)]
+    cells += [(2, doc, 1) for doc in range(30)]
     drawn = rows_of(sampling.sample_unedited(table("cells", cells), table(DOC_INDEX, enumerate(range(30)))))
     assert [row[:2] for row in drawn] == [(1, 1), (1, 2), (1, 3)] and {row[2] for row in drawn} == {0, 13, 29}
 
 
 def test_negatives_are_uniform_in_every_slot(table):
     cells = table("cells", [(user, doc, 1) for user in range(3_000) for doc in (0, 3, 4, 9)])
-    drawn = Counter(rows_of(sampling.sample_unedited(cells, table(DOC_INDEX, enumerate(range(10))), 2), "slot", "doc_id"))
+    negatives = sampling.sample_unedited(cells, table(DOC_INDEX, enumerate(range(10))), 2)
+    drawn = Counter(rows_of(negatives, "slot", "doc_id"))
     assert drawn == {(slot, doc): pytest.approx(500, abs=75) for slot in (1, 2) for doc in (1, 2, 5, 6, 7, 8)}
 
 
@@ -56,10 +58,11 @@ def test_bad_validation_settings_are_refused(table, share, stride):
 
 @pytest.mark.parametrize("draw", ["batch", "start", "negatives"])
 def test_draws_depend_on_the_seed_but_not_on_row_order(table, draw):
+    doc_index, sizes = table(DOC_INDEX, enumerate(range(40))), {"steps": 2, "batch_cells": 50, "batch_pairs": 9}
     draws = {
-        "batch": lambda cells, seed: sample_training_cells(cells, Schedule(2, batch_cells=50, batch_pairs=9, seed=seed)),
+        "batch": lambda cells, seed: sample_training_cells(cells, Schedule(**sizes, seed=seed)),
         "start": lambda cells, seed: init_user_factors(cells, 3, seed),
-        "negatives": lambda cells, seed: sampling.sample_unedited(cells, table(DOC_INDEX, enumerate(range(40))), 3, seed),
+        "negatives": lambda cells, seed: sampling.sample_unedited(cells, doc_index, 3, seed),
     }
     cells = table("cells", [(user, doc, 1 + doc) for user in range(30) for doc in range(user % 3, 40, 3)])
     first = rows_of(draws[draw](cells, 1))

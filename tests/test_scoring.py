@@ -57,5 +57,5 @@ def test_approximate_lists_are_full_and_nearly_exact_with_a_crowded_cluster(prob
     worst = {user: score for user, _, _, score in true}
     assert [row[:2] for row in found] == [row[:2] for row in true]
     assert len({(user, doc) for user, _, doc, _ in found} - problem[2]) == len(found)
-    assert [score for *_, score in found] == pytest.approx([problem[0][user] @ problem[1][doc] for user, _, doc, _ in found])
+    assert all(score == pytest.approx(problem[0][user] @ problem[1][doc], abs=1e-9) for user, _, doc, score in found)
     assert np.mean([score >= worst[user] for user, _, _, score in found]) >= 0.95

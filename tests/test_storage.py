@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
-from thawline.sources.scratch import LoopState, materialize, shared_folder
+from thawline.sources.scratch import LoopState, materialize, shared_folder, temporary_tables
 from thawline.sources.store import KeyedStore
 
 PAIRS = "key long, value string"
@@ -38,6 +39,13 @@ def test_a_loop_frees_only_the_tables_it_has_replaced(spark):
     assert [path.exists() for [path] in written] == [False, True, True]
 
 
+def test_a_block_frees_the_tables_of_all_its_threads_and_no_others(spark):
+    outside = files_of(materialize(spark.range(1, numPartitions=1)))
+    with temporary_tables(spark):
+        [inside] = concurrently(spark, lambda: files_of(materialize(spark.range(2, numPartitions=1))))
+    assert [path.exists() for path in outside + inside] == [True, False]
+
+
 def test_artifacts_come_back_unchanged_and_are_never_overwritten(spark, table, tmp_path):
     output, rows = Artifacts(spark, tmp_path), [(1, 'a "quoted"\n東京\\'), (2**62, None)]
     assert rows_of(output.write("plain", table(PAIRS, rows))) == rows

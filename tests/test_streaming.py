@@ -59,7 +59,8 @@ def check_interrupted_stream(spark, name, folder):
 
 
 def test_stops_late_rows_and_repeats_do_not_change_the_result(spark, tmp_path, subtests):
-    run_side_by_side(subtests, {name: partial(check_interrupted_stream, spark, name, tmp_path / name) for name in STREAMS})
+    checks = {name: partial(check_interrupted_stream, spark, name, tmp_path / name) for name in STREAMS}
+    run_side_by_side(subtests, checks)
 
 
 def test_a_list_is_withdrawn_when_an_answer_uses_up_the_last_candidates(spark, tmp_path):

@@ -20,7 +20,8 @@ def run(job, *words, **options):
 
 
 def as_file(path, rows):
-    path.write_text("".join("\t".join("" if v is None else str(v) for v in row) + "\n" for row in rows), encoding="utf-8")
+    lines = ("\t".join("" if value is None else str(value) for value in row) + "\n" for row in rows)
+    path.write_text("".join(lines), encoding="utf-8")
     return path
 
 
@@ -78,7 +79,8 @@ def test_a_stopped_study_resumes_and_redoes_only_what_has_changed(spark, ingeste
     assert not matrix.test.isEmpty() and fitted_users == sorted(set(rows_of(matrix.train, "user_id")))
     docs, factors = vectors_of(topics.read_doc_factors(spark, output / "factors/v000001"))
     served = questionnaire.read_serving_bundle(spark, output / "bundle/v000002")
-    assert rows_of(served, "doc_id", "doc_idx") == rows_of(matrix.doc_index) and (vectors_of(served)[1] == factors).all()
+    assert rows_of(served, "doc_id", "doc_idx") == rows_of(matrix.doc_index)
+    assert (vectors_of(served)[1] == factors).all()
     tops = questionnaire.read_poles(spark, output / "bundle/v000002").where("side = 'top'")
     leaders = np.array(docs)[np.argsort(-factors, axis=0, kind="stable")[:5].T]
     assert [row[2] for row in rows_of(tops, "topic", "pole_rank", "doc_id")] == leaders.ravel().tolist()
@@ -94,7 +96,8 @@ def test_deliveries_start_from_the_inputs_and_build_on_each_other(spark, ingeste
 
 def test_a_query_writes_its_result_and_a_stream_shows_it(spark, ingested, tmp_path, capsys):
     run("query", "bot_list_report", inputs=ingested, output=tmp_path / "report")
-    assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [("Never Edits", 0, 0, 0), ("Tidy Bot", 400, 400, 1)]
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert rows_of(report) == [("Never Edits", 0, 0, 0), ("Tidy Bot", 400, 400, 1)]
     run("stream", "activity", inputs=ingested, output=tmp_path / "activity")
     assert "partners" in capsys.readouterr().out
 

@@ -2,6 +2,10 @@
 
 import numpy as np
 
+# Sorting is cheaper than thinning out until a row has this many times k contenders, or this many in all.
+_CROWD = 4
+_CHEAP_SORT = 1_000
+
 
 def best_per_row(
     scores: np.ndarray, ids: np.ndarray, k: int, *, floor: np.ndarray | None = None, decimals: int | None = None
@@ -16,8 +20,13 @@ def best_per_row(
     if floor is not None:
         cut = np.fmax(cut, floor)
     contenders = scores >= cut[:, None] - slack
-    if np.count_nonzero(contenders) > 4 * k * len(scores):
+    if np.count_nonzero(contenders) > _CROWD * k * len(scores):
         contenders &= scores >= np.partition(scores, -k, axis=1)[:, -k, None] - slack
+    # A row that is still crowded is mostly ties, as from copied docs; only their lowest ids can be picked.
+    for row in np.flatnonzero(np.count_nonzero(contenders, axis=1) > max(_CROWD * k, _CHEAP_SORT)):
+        values = scores[row] if decimals is None else np.round(scores[row], decimals)
+        tied = np.flatnonzero(values == np.partition(values, -k)[-k])
+        contenders[row, tied[np.argsort(ids[tied], kind="stable")[k:]]] = False
     rows, columns = np.divmod(np.flatnonzero(contenders), scores.shape[1])
     values = scores[rows, columns]
     if decimals is not None:

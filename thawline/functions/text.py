@@ -34,7 +34,8 @@ def is_list_like(title: Column) -> Column:
 
 def is_dated(title: Column) -> Column:
     """Whether a cleaned title names a year or a date. A null title does not."""
-    return F.coalesce(title.rlike(DATED_TITLE), F.lit(False))
+    # Most titles have no digit, which is far cheaper to find out than that they have no date.
+    return F.coalesce(title.rlike("[0-9]") & title.rlike(DATED_TITLE), F.lit(False))
 
 
 def tokens(text: Column | str) -> Column:

@@ -67,6 +67,16 @@ def vector_sum(vector: str, dims: int, weight: str | None = None) -> Column:
     return F.expr("array({})".format(", ".join(f"sum({factor}`{vector}`[{i}])" for i in range(dims))))
 
 
+def batched_dot(left: Column | str, right: Column | str) -> Column:
+    """`dot` for tables with a row per cell: Arrow batches are about twice as fast as the interpreted lambdas."""
+
+    @F.arrow_udf("double")
+    def multiply(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", *(to_matrix(vectors, len(ones[0])) for vectors in (ones, others))))
+
+    return multiply(left, right)
+
+
 def times_matrix(vector: Column | str, matrix: np.ndarray) -> Column:
     """The row vector times a small matrix, computed a whole Arrow batch at a time."""
 

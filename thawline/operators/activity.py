@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.functions.text import month_label, month_start
+from thawline.functions.vectors import rounded
 from thawline.operators.joins import join_by_key
 from thawline.operators.ordering import describe
 from thawline.sources.scratch import materialize
@@ -54,6 +55,18 @@ def doc_activity(cells: DataFrame) -> DataFrame:
     return activity(cells, "doc_id")
 
 
+def edit_entropy(cells: DataFrame) -> DataFrame:
+    """Each user's activity with the `entropy`, in bits, of how their edits spread over docs.
+
+    It is low for someone who tends one page and high for someone who touches everything once. Neither
+    shows interests, so a range of it makes a list of users to fit the topics on.
+    """
+    surprise = F.log2(F.sum("edits")) - F.sum(F.col("edits") * F.log2("edits")) / F.sum("edits")
+    return cells.groupBy("user_id").agg(
+        F.sum("edits").alias("edits"), F.count("*").alias("partners"), rounded(surprise).alias("entropy")
+    )
+
+
 def doc_lengths(term_counts: DataFrame) -> DataFrame:
     """The length `n_words` of each doc that has any words."""
     return term_counts.groupBy("doc_id").agg(F.sum("n").alias("n_words"))

@@ -113,10 +113,8 @@ def sum_over_batches(
 
     schema = "start long, values binary"
     subtotals = rows.coalesce(max_tasks(rows.sparkSession)).mapInArrow(subtotal, schema)
-    result = np.zeros(shape)
-    for start, values in subtotals.repartition("start").mapInArrow(merge, schema).collect():
-        result.ravel()[start : start + _PIECE_VALUES] = np.frombuffer(values)
-    return result
+    merged = subtotals.repartition("start").mapInArrow(merge, schema).toArrow().sort_by("start")
+    return np.frombuffer(b"".join(merged["values"].to_pylist())).reshape(shape) if len(merged) else np.zeros(shape)
 
 
 def gram(factors: DataFrame, dims: int, origin: np.ndarray | float = 0.0) -> np.ndarray:

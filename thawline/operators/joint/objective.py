@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.functions.hashing import digest, random_fraction
-from thawline.functions.vectors import array_literal, dot, minus, squared_length, times_matrix
+from thawline.functions.vectors import array_literal, batched_dot, minus, squared_length, times_matrix
 from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior, weighted_sums
 from thawline.operators.joins import join_by_key
 from thawline.operators.joint.settings import Objective
@@ -27,14 +27,16 @@ def init_user_factors(users: DataFrame, dims: int, seed: int = defaults.SEED) ->
     """
     topics = array_literal(range(dims), "int")
     draws = F.transform(topics, lambda topic: random_fraction(seed, "start", "user_id", topic))
-    return prepare_prior(materialize(users.select("user_id").distinct()).withColumn("vec", draws))
+    # Ids take little room next to their vectors, so they are spread before the vectors are drawn.
+    ids = users.select("user_id").distinct().repartition(users.sparkSession.sparkContext.defaultParallelism)
+    return prepare_prior(materialize(ids).withColumn("vec", draws))
 
 
 def predictions(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Add `prediction`, the inner product of each pair's user and doc vector."""
     with_user = join_by_key(pairs, model.users.select("user_id", F.col("vec").alias("p")), "user_id")
     with_both = join_by_key(with_user, model.docs.select("doc_id", F.col("vec").alias("q")), "doc_id")
-    return with_both.select(*pairs.columns, dot("p", "q").alias("prediction"))
+    return with_both.select(*pairs.columns, batched_dot("p", "q").alias("prediction"))
 
 
 def _residual() -> Column:

@@ -20,7 +20,7 @@ from thawline.functions.selection import best_per_row
 from thawline.functions.vectors import SCORE_DECIMALS, array_literal, squared_length
 from thawline.operators.joins import join_by_key
 from thawline.operators.ordering import global_rank, top_per_group
-from thawline.session import max_tasks
+from thawline.session import concurrently, max_tasks
 from thawline.sources.scratch import LoopState, materialize
 
 _WAVE_GROWTH = 8
@@ -52,53 +52,64 @@ def top_docs(
     Scores are rounded, and lower doc ids win ties. A user vector shorter than the docs' is matched
     with their first topics. The (`user_id`, `doc_id`) pairs of `excluded` take no places.
     """
-    users, docs = materialize(users.select(*keys, "vec")), docs.select("doc_id", "vec")
-    n_blocks = math.ceil(docs.count() / tiling.block_docs)
-    if n_blocks <= 1:
-        blocks, waves = docs.withColumn("block", F.lit(0)), [array_literal(range(n_blocks), "int")]
-    else:
-        blocks = global_rank(_with_length(docs), [F.desc("length"), "doc_id"], "place")
-        blocks = blocks.withColumn("block", F.floor(F.col("place") / tiling.block_docs).cast("int"))
-        longest = [length for _, length in sorted(blocks.groupBy("block").max("length").collect())]
-        waves = list(_waves_by_length(longest))
-    return search_blocks(users, blocks, waves, k, excluded=excluded, keys=keys, tiling=tiling)
+    stored_users, blocks = concurrently(
+        users.sparkSession, lambda: materialize(users.select(*keys, "vec")), lambda: DocBlocks.by_length(docs, tiling)
+    )
+    return blocks.search(stored_users, k, excluded=excluded, keys=keys)
 
 
-def search_blocks(
-    users: DataFrame,
-    blocks: DataFrame,
-    waves: Sequence[Column],
-    k: int,
-    *,
-    excluded: DataFrame | None = None,
-    keys: Sequence[str] = ("user_id",),
-    tiling: Tiling = Tiling(),
-) -> DataFrame:
-    """Each user's `k` best docs among the `blocks` (`block`, `doc_id`, `vec`) that they visit.
+@dataclass(frozen=True)
+class DocBlocks:
+    """`docs` (`block`, `doc_id`, `vec`), and the `waves` in which users visit their blocks.
 
-    Each wave is an array of block numbers, computed from the stored user row, the `length` of its
-    vector and its current `floor`. A user must not visit a block twice.
+    Each wave is an array of block numbers, computed from the user's row, the `length` of its vector
+    and its current `floor`. A user must not visit a block twice.
     """
-    if k < 1:
-        raise ValueError(f"a list needs at least one place, not {k}")
-    keys, bans = list(keys), None
-    if excluded is not None:
-        placed = join_by_key(excluded.select("user_id", "doc_id"), blocks.select("doc_id", "block"), "doc_id")
+
+    docs: DataFrame
+    waves: Sequence[Column]
+    tiling: Tiling
+
+    @classmethod
+    def by_length(cls, docs: DataFrame, tiling: Tiling = Tiling()) -> "DocBlocks":
+        """The blocks and waves of an exact search. They can serve any number of searches."""
+        docs = docs.select("doc_id", "vec")
+        n_blocks = math.ceil(docs.count() / tiling.block_docs)
+        if n_blocks <= 1:
+            return cls(docs.withColumn("block", F.lit(0)), [array_literal(range(n_blocks), "int")], tiling)
+        blocks = global_rank(_with_length(docs), [F.desc("length"), "doc_id"], "place")
+        blocks = blocks.withColumn("block", F.floor(F.col("place") / tiling.block_docs).cast("int"))
+        longest = [length for _, length in sorted(blocks.groupBy("block").max("length").collect())]
+        return cls(blocks, list(_waves_by_length(longest)), tiling)
+
+    def search(
+        self, users: DataFrame, k: int, *, excluded: DataFrame | None = None, keys: Sequence[str] = ("user_id",)
+    ) -> DataFrame:
+        """The `k` best docs among the blocks that each of the stored `users` visits, as in `top_docs`."""
+        if k < 1:
+            raise ValueError(f"a list needs at least one place, not {k}")
+        keys, bans = list(keys), None if excluded is None else self._bans(excluded)
+
+        def visit(standing: DataFrame, wave: Column) -> DataFrame:
+            return _visit(standing.withColumn("wave", wave), self.docs, bans, k, keys, self.tiling)
+
+        def leaders(candidates: DataFrame) -> DataFrame:
+            return top_per_group(candidates, keys, [F.desc("score"), "doc_id"], k, "pos")
+
+        users, state = _with_length(users), LoopState(users.sparkSession)
+        no_floor = {"floor": F.lit(None).cast("double"), "floor_doc": F.lit(None).cast("long")}
+        best = leaders(visit(users.withColumns(no_floor), self.waves[0]))
+        for wave in self.waves[1:]:
+            best = state.replace(best)
+            last = best.where(F.col("pos") == k).withColumnsRenamed({"score": "floor", "doc_id": "floor_doc"})
+            best = leaders(visit(users.join(last, keys, "left"), wave).unionByName(best.drop("pos")))
+        return best.select(*keys, "pos", "doc_id", "score")
+
+    def _bans(self, excluded: DataFrame) -> DataFrame:
+        """The excluded docs per user and block, so that no list is longer than a block."""
+        placed = join_by_key(excluded.select("user_id", "doc_id"), self.docs.select("doc_id", "block"), "doc_id")
         bans = placed.groupBy("user_id", "block").agg(F.collect_set("doc_id").alias("banned"))
-        bans = materialize(bans) if len(waves) > 1 else bans
-
-    def leaders(candidates: DataFrame) -> DataFrame:
-        return top_per_group(candidates, keys, [F.desc("score"), "doc_id"], k, "pos")
-
-    users, state = _with_length(users), LoopState(users.sparkSession)
-    standing = users.withColumns({"floor": F.lit(None).cast("double"), "floor_doc": F.lit(None).cast("long")})
-    best = leaders(_visit(standing.withColumn("wave", waves[0]), blocks, bans, k, keys, tiling))
-    for wave in waves[1:]:
-        best = state.replace(best)
-        last = best.where(F.col("pos") == k).withColumnsRenamed({"score": "floor", "doc_id": "floor_doc"})
-        found = _visit(users.join(last, keys, "left").withColumn("wave", wave), blocks, bans, k, keys, tiling)
-        best = leaders(found.unionByName(best.drop("pos")))
-    return best.select(*keys, "pos", "doc_id", "score")
+        return materialize(bans) if len(self.waves) > 1 else bans
 
 
 def _with_length(factors: DataFrame) -> DataFrame:

@@ -139,12 +139,8 @@ def _store_edit_matrix(
         matrix.matrix_info(matrix.as_matrix(cells, *PAIR, "edits")).first,
     )
     indexed = matrix.encode_ids(split, doc_index).select(*PAIR, "doc_idx", "edits", "split")
-    output.write_all(
-        train=sampling.part(indexed, TRAIN),
-        test=sampling.part(indexed, TEST),
-        test_users=sampling.part(split, TEST).select("user_id").distinct(),
-        doc_index=doc_index,
-    )
+    stored = output.write_all(doc_index=doc_index, **{name: sampling.part(indexed, name) for name in (TRAIN, TEST)})
+    output.write("test_users", stored[TEST].select("user_id").distinct())
     output.write_record("info", {**info.asDict(), "test_fraction": test_fraction, "seed": seed, **settings})
     return EditMatrix.read(output.spark, output.folder)
 

@@ -67,6 +67,11 @@ def activity_cap_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return activity.cap_sweep(cleaning.clean_edits(inputs["revisions"], bot_names=inputs["bot_names"]), CAPS)
 
 
+def editor_entropy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How evenly each editor spreads their edits, for choosing whom to train on."""
+    return activity.edit_entropy(all_cells(Inputs(spark, input_dir)))
+
+
 def approx_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact edits and estimated partners of each user and doc, from monthly sketches."""
     return profiling.sketch_activity(Inputs(spark, input_dir)["revisions"], new_folder(spark, "sketches"))

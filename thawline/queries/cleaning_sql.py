@@ -67,6 +67,12 @@ SELECT cap,
 FROM (VALUES (100), (1000), (10000), (200000)) caps(cap) LEFT JOIN people ON true GROUP BY cap
 """
 
+EDITOR_ENTROPY = f"""
+WITH {CELLS}
+SELECT user_id, sum(edits)::BIGINT AS edits, count(*) AS partners, round(sum(share * log2(1 / share)), 9) AS entropy
+FROM (SELECT *, edits / sum(edits) OVER (PARTITION BY user_id) AS share FROM cells) GROUP BY user_id
+"""
+
 FILTER_MIN_PARTNERS = f"""
 WITH {CELLS}
 FROM (FROM cells QUALIFY count(*) OVER (PARTITION BY doc_id) >= 20) QUALIFY count(*) OVER (PARTITION BY user_id) >= 20

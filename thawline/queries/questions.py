@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline.functions.vectors import rounded
-from thawline.operators import answers, questions, similarity, terms
+from thawline.operators import answers, monitoring, questions, similarity, terms
 from thawline.operators.cleaning import interaction_matrix
 from thawline.operators.factors import dimensions, first_topics, round_factors, topic_rows
 from thawline.plans import questionnaire, study
 from thawline.queries.common import all_cells, embedded_cells, split_for_evaluation
-from thawline.sources.scratch import new_folder
+from thawline.sources.scratch import materialize, new_folder
 from thawline.sources.tables import Inputs
 
 SERVED_QUESTIONS = 20
@@ -115,5 +115,18 @@ def answer_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return topic_rows(round_factors(answers.answer_profiles(given, questions.topic_poles(vectors), vectors)), "dim")
 
 
+def question_reply_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How newcomers reply to each question."""
+    inputs = Inputs(spark, input_dir)
+    return monitoring.question_reply_report(inputs["replies"], dimensions(inputs["doc_vectors"]))
+
+
+def reply_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often people's replies to each question agree with what they edit."""
+    inputs = Inputs(spark, input_dir)
+    current = materialize(answers.current_replies(inputs["replies"], dimensions(inputs["doc_vectors"])))
+    return monitoring.reply_agreement(current, all_cells(inputs), inputs["doc_vectors"])
+
+
 def _projections(inputs: Inputs) -> DataFrame:
     return answers.answers_projection(all_cells(inputs), inputs["doc_vectors"])

@@ -117,3 +117,17 @@ ANSWER_PROFILES = f"""
 WITH {POLES}, {REPLY_ANSWERS}, {PROFILES}
 SELECT user_id, dim, round(affinity, 9) AS weight FROM profiles
 """
+
+QUESTION_REPLY_REPORT = f"""
+WITH {REPLY_ANSWERS}
+SELECT topic AS question, count(*) AS n_reached, count(answer) AS n_answered, avg((answer = 0)::INT) AS neutral_share,
+       avg(round(3 * answer)) AS rating_mean, stddev_samp(round(3 * answer)) AS rating_sd
+FROM (SELECT DISTINCT user_id, question AS topic FROM replies WHERE question BETWEEN 0 AND 49)
+LEFT JOIN answers USING (user_id, topic) GROUP BY topic
+"""
+
+REPLY_AGREEMENT = f"""
+WITH {REPLY_ANSWERS}, {_PROJECTIONS}
+SELECT topic AS question, count(*) AS n_users, avg((sign(answer) = sign(projection))::INT) AS agreement
+FROM answers JOIN projections USING (user_id, topic) WHERE answer <> 0 AND projection <> 0 GROUP BY topic
+"""

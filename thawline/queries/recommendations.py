@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thawline import defaults
-from thawline.operators import comparisons, metrics, recommenders, sampling
+from thawline.operators import comparisons, metrics, monitoring, recommenders, sampling
 from thawline.operators.answers import project_edits
 from thawline.operators.cleaning import with_titles
 from thawline.operators.cluster_search import approx_top_docs
@@ -124,6 +124,12 @@ def compare_recommenders(spark: SparkSession, input_dir: str) -> DataFrame:
     return comparisons.compare_with_popularity(split.train, split.trial(), inputs["doc_vectors"])
 
 
+def recommendation_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of the catalogue the questionnaire's recommendations reach."""
+    n_docs = Inputs(spark, input_dir)["doc_vectors"].count()
+    return monitoring.recommendation_coverage(recommend_from_answers(spark, input_dir), n_docs)
+
+
 def bootstrap_recall_interval(spark: SparkSession, input_dir: str) -> DataFrame:
     """How certain the mean recall of edit popularity is."""
     return comparisons.popularity_recall_interval(*split_for_evaluation(all_cells(Inputs(spark, input_dir))))

@@ -161,3 +161,9 @@ SELECT k, coalesce(sum(ours), 0)::BIGINT AS questionnaire_hits, coalesce(sum(the
        count(*) FILTER (ours < theirs) AS losses
 FROM {_CUTOFFS} LEFT JOIN hits USING (k) GROUP BY k
 """
+
+RECOMMENDATION_COVERAGE = f"""
+SELECT k, count(*) AS n_docs, n_docs / (SELECT count(*) FROM doc_vectors) AS doc_share, max(n_users) AS most_users
+FROM (SELECT k, count(*) AS n_users FROM ({RECOMMEND_FROM_ANSWERS}) JOIN {_CUTOFFS} ON pos <= k GROUP BY k, doc_id)
+GROUP BY k
+"""

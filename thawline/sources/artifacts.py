@@ -7,10 +7,10 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from thawline.session import concurrently, configure
 from thawline.sources import files
-from thawline.sources.scratch import write_table
 
 log = logging.getLogger(__name__)
 
@@ -28,23 +28,24 @@ class Artifacts:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        return write_table(frame, self.path(name))
+        frame.write.parquet(self.path(name))
+        return self.read(name, frame.schema)
 
     def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as read back."""
         writes = [partial(self.write, name, frame) for name, frame in frames.items()]
         return dict(zip(frames, concurrently(self.spark, *writes)))
 
-    def read(self, name: str, schema: str) -> DataFrame:
+    def read(self, name: str, schema: str | StructType) -> DataFrame:
         """Read a Parquet table."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def write_json(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table as JSON lines, nulls included, and return it as read back."""
         frame.write.json(self.path(name), ignoreNullFields=False)
-        return self.read_json(name, frame.schema.toDDL())
+        return self.read_json(name, frame.schema)
 
-    def read_json(self, name: str, schema: str) -> DataFrame:
+    def read_json(self, name: str, schema: str | StructType) -> DataFrame:
         """Read a table of JSON lines, failing on a damaged one."""
         return self.spark.read.schema(schema).json(self.path(name), mode="FAILFAST")
 

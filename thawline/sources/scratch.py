@@ -1,32 +1,36 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A table written there outlives any executor, ends the lineage, and gives the planner its true size.
+The only things ever removed are such tables, by the loop or block that wrote them.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thawline.sources.files import resolve
 
 _choosing_folder = threading.Lock()
+_block_tables: ContextVar[list[str]] = ContextVar("block_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may do without a checkpoint folder; it then gets a temporary one.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+            if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="thawline-"))
-        return context.getCheckpointDir()
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="thawline-"))
+    return f"{(named or context.getCheckpointDir()).rstrip('/')}/thawline-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,16 +38,26 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing path is refused."""
-    rows = frame.hint("rebalance", partition_by) if partition_by else frame
-    rows.write.parquet(path, partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def materialize(frame: DataFrame, *, partition_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once, for results that are read several times or a partition at a time.
+
+    The table is read back in the frame's own session, or in `reader`.
+    """
+    path = _new_table(frame.sparkSession)
+    (frame.hint("rebalance", partition_by) if partition_by else frame).write.parquet(path, partitionBy=partition_by)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute a frame once, for results that are read several times, or a part at a time."""
-    return write_table(frame, new_folder(frame.sparkSession, "table"), partition_by)
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block when it ends. Its results must be written elsewhere by then."""
+    token = _block_tables.set(written := [])
+    try:
+        yield
+    finally:
+        _block_tables.reset(token)
+        for path in written:
+            _remove(spark, path)
 
 
 class LoopState:
@@ -55,10 +69,20 @@ class LoopState:
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Write `frame`, which may read the kept tables, and return it as read back."""
-        path = new_folder(self._spark, "pass")
+        path = _new_table(self._spark)
         frame.write.parquet(path)
         self._written.append(path)
         if len(self._written) > self._depth:
-            system, oldest = resolve(self._spark, self._written.pop(0))
-            system.delete(oldest, True)
+            _remove(self._spark, self._written.pop(0))
         return self._spark.read.schema(frame.schema).parquet(path)
+
+
+def _new_table(spark: SparkSession) -> str:
+    path = new_folder(spark, "table")
+    _block_tables.get([]).append(path)
+    return path
+
+
+def _remove(spark: SparkSession, own_table: str) -> None:
+    system, location = resolve(spark, own_table)
+    system.delete(location, True)

@@ -25,24 +25,28 @@ class Versions:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._root = Artifacts(spark, folder)
+        names = files.children(spark, self._root.folder)
+        self._highest = max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=0)
 
     def latest(self) -> Artifacts | None:
         """The newest version that was finished."""
-        newest_first = (self._version(number) for number in sorted(self._numbers(), reverse=True))
+        newest_first = map(self._version, range(self._unused_number() - 1, 0, -1))
         return next((version for version in newest_first if version.has_record(MANIFEST)), None)
 
     def begin(self) -> Artifacts:
         """An empty folder for the next version."""
-        return self._version(max(self._numbers(), default=0) + 1)
+        return self._version(self._unused_number())
 
     @staticmethod
     def finish(version: Artifacts, manifest: Mapping[str, Any]) -> None:
         """Make a completely written version the latest one."""
         version.write_record(MANIFEST, manifest)
 
-    def _numbers(self) -> list[int]:
-        names = files.children(self._root.spark, self._root.folder)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
+    def _unused_number(self) -> int:
+        """Found by looking ahead rather than by listing, since a stream adds a version per micro-batch."""
+        while files.exists(self._root.spark, self._version(self._highest + 1).folder):
+            self._highest += 1
+        return self._highest + 1
 
     def _version(self, number: int) -> Artifacts:
         return Artifacts(self._root.spark, self._root.path(f"v{number:06d}"))

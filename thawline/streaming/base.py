@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thawline.sources.artifacts import Artifacts
-from thawline.sources.scratch import LoopState
+from thawline.sources.scratch import materialize, temporary_tables
 from thawline.sources.store import KeyedStore
 
 
@@ -26,12 +26,12 @@ class StreamJob(ABC):
         output = Artifacts(spark, folder)
         self.store = KeyedStore(spark, output.path("tables"), self.keys)
         self._checkpoint = output.path("checkpoint")
-        self._batch = LoopState(spark)
+        self._spark = spark
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process `source` every `interval` (such as '1 minute'), or once for all that has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes(source).writeStream.foreachBatch(lambda changed, _: self.apply(changed))
+        writer = self.changes(source).writeStream.foreachBatch(self._run_batch)
         return writer.outputMode("update").trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -50,3 +50,11 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The current result, read from the store."""
+
+    def _run_batch(self, changed: DataFrame, _batch_id: int) -> None:
+        with temporary_tables(self._spark):
+            self.apply(changed)
+
+    def _hold(self, changed: DataFrame) -> DataFrame:
+        """A micro-batch as a stored table of the job's own session, where plans adapt to size and skew."""
+        return materialize(changed, reader=self._spark)

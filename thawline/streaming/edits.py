@@ -64,7 +64,7 @@ class MatrixStream(StreamJob):
 
     def apply(self, changed: DataFrame) -> None:
         # The catalogue is joined here, with cells rather than edits and where a hot doc can be split.
-        self.store.commit(upsert={"matrix": keep_articles(self._batch.replace(changed), self._articles)})
+        self.store.commit(upsert={"matrix": keep_articles(self._hold(changed), self._articles)})
 
     def result(self) -> DataFrame:
         return self.store.read("matrix")
@@ -87,7 +87,7 @@ class MonthlyPopularityStream(StreamJob):
         # Counts only grow, so a month's new leaders are among its old leaders and the docs that changed.
         contenders = changed
         if self.store.has("rankings"):
-            changed = self._batch.replace(changed)
+            changed = self._hold(changed)
             leaders = self.result().join(changed.select("edit_month").distinct(), "edit_month", "semi")
             both = changed.unionByName(leaders.drop("pop_rank"))
             contenders = both.groupBy("edit_month", "doc_id").agg(F.max("edits").alias("edits"))

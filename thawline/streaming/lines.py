@@ -32,7 +32,7 @@ class IngestStream(StreamJob):
         return winners.agg(F.max_by(F.struct(*slim.columns), "line_id").alias("line")).select("line.*")
 
     def apply(self, changed: DataFrame) -> None:
-        lines = self._batch.replace(changed)
+        lines = self._hold(changed)
         edits = flag_ids(feeds.accepted(lines), bot_list(self._bot_names), "user_name", "by_bot")
         edits = flag_ids(edits, real_articles(self._articles), "doc_id", "on_article")
         usable = (F.col("user_id") != defaults.ANONYMOUS_USER) & ~F.col("by_bot") & F.col("on_article")

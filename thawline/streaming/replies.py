@@ -8,7 +8,7 @@ from thawline.operators.answers import current_replies, reply_answers, reply_fau
 from thawline.operators.factors import dimensions
 from thawline.operators.joins import keep_ids
 from thawline.operators.questions import topic_poles
-from thawline.operators.scoring import top_docs
+from thawline.operators.scoring import DocBlocks
 from thawline.sources.scratch import materialize
 from thawline.streaming.base import StreamJob
 
@@ -23,7 +23,7 @@ class NewcomerStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, factors: DataFrame, k: int = defaults.LIST_LENGTH) -> None:
         super().__init__(spark, folder)
-        self._factors, self._k = factors, k
+        self._docs, self._k = DocBlocks.by_length(factors), k
         self._n_questions = dimensions(factors)
         self._shown = topic_poles(factors).select(F.col("topic").alias("question"), "doc_id")
 
@@ -31,7 +31,7 @@ class NewcomerStream(StreamJob):
         return source.withColumn("fault", reply_fault(self._n_questions))
 
     def apply(self, changed: DataFrame) -> None:
-        arrived = self._batch.replace(changed)
+        arrived = self._hold(changed)
         replies = arrived.where(F.isnull("fault")).drop("fault")
         if self.store.has("replies"):
             replies = replies.unionByName(keep_ids(self.store.read("replies"), replies, "user_id"))
@@ -45,7 +45,7 @@ class NewcomerStream(StreamJob):
     def _lists(self, current: DataFrame) -> DataFrame:
         """One row per user, even with nothing left to recommend, so that it replaces their old list."""
         shown = current.join(self._shown, "question")
-        ranking = top_docs(reply_answers(current, self._n_questions), self._factors, self._k, excluded=shown)
+        ranking = self._docs.search(materialize(reply_answers(current, self._n_questions)), self._k, excluded=shown)
         entries = F.sort_array(F.collect_list(F.struct("pos", "doc_id", "score")))
         lists = ranking.groupBy("user_id").agg(entries.alias("docs"))
         return current.select("user_id").distinct().join(lists, "user_id", "left")
