@@ -24,7 +24,7 @@ SAMPLE_FIELDS = ("user_id", "doc_id", "edits")
 
 _BLOCK_CELLS = 1_000_000
 _MIN_BLOCKS = 8
-_PIECE_SLOTS = 65_536
+_SCRAP_SLOTS, _PIECE_SLOTS = 100, 65_536
 
 
 def draw_batches(cells: DataFrame, users: DataFrame, docs: DataFrame, schedule: Schedule) -> DataFrame:
@@ -96,9 +96,11 @@ def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedul
         draw_places, "step int, block int, first_slot int, places array<long>"
     )
     requests, blocks = (side.repartitionById(n_blocks, "block").groupBy("block") for side in (requests, blocks))
-    return requests.cogroup(blocks).applyInArrow(
+    pieces = requests.cogroup(blocks).applyInArrow(
         look_up, "step int, first_slot int, user_id array<long>, doc_id array<long>, edits array<long>"
     )
+    # With very many blocks, each yields only scraps of a step. Gathering them keeps later work in bulk.
+    return pieces.hint("rebalance", "step") if per_step < _SCRAP_SLOTS * n_blocks else pieces
 
 
 def _draw_pairs(

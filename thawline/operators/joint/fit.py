@@ -35,8 +35,10 @@ from thawline.sources.scratch import LoopState, materialize
 log = logging.getLogger(__name__)
 
 _SAMPLE_BYTES = 28
-_SHARD_BYTES = 32 << 20
-_MIN_SHARDS_PER_KIND = 3
+
+# Letters grow with the square of the shards, so past `_MANY_SHARDS` of a kind the shards grow instead.
+_FEW_SHARDS, _MANY_SHARDS = 3, 256
+_SHARD_BYTES, _MAX_SHARD_BYTES = 32 << 20, 512 << 20
 
 # The shards are stored after this many exchanges, which bounds the plan and the work lost with an executor.
 _EXCHANGES_PER_SAVE = 16
@@ -152,7 +154,8 @@ def _layout(n_users: int, n_docs: int, dims: int, schedule: Schedule) -> exchang
     drawn, in_leg = per_step * schedule.steps, per_step * max(map(len, schedule.legs()))
     active = max(min(n_users, drawn + n_users * LOSS_USER_SHARE), 2 * min(n_docs, drawn + n_docs * LOSS_DOC_SHARE))
     held = (active + min(in_leg, max(n_users, n_docs))) * dims * 4 + in_leg * _SAMPLE_BYTES
-    return exchange.Layout(max(_MIN_SHARDS_PER_KIND, math.ceil(held / _SHARD_BYTES)))
+    wanted = min(math.ceil(held / _SHARD_BYTES), _MANY_SHARDS)
+    return exchange.Layout(max(_FEW_SHARDS, wanted, math.ceil(held / _MAX_SHARD_BYTES)))
 
 
 def _idle(start: DataFrame) -> DataFrame:

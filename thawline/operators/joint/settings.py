@@ -55,8 +55,8 @@ class Schedule:
 
     Users and docs take every step, but exchange vectors only between legs: runs of steps whose rates
     add up to at most `lag` times the first rate. With `lag` 0 every step is a leg and the descent is
-    exactly synchronous. The default needs 46 exchanges for 500 steps, and moves the result less
-    than another seed would.
+    exactly synchronous. The default needs 46 exchanges for 500 steps, and in trials moved the fitted
+    vectors less than drawing other batches does.
     """
 
     steps: int = 500

@@ -20,7 +20,10 @@ from thawline.session import concurrently
 from thawline.sources.scratch import materialize
 
 DEPTH = max(defaults.CUTOFFS)
+
+# ALS keeps a buffer for every pair of blocks in each task, which is what limits their number.
 _CELLS_PER_BLOCK = 5_000_000
+_MIN_BLOCKS, _MAX_BLOCKS = 8, 1_024
 
 
 def recommend_from_answers(
@@ -138,7 +141,7 @@ def fit_implicit_als(
     )
     if n_cells == 0:
         return FactorModel(*(cells.select(key, F.array(F.lit(0.0)).alias("vec")) for key in ("user_id", "doc_id")))
-    blocks = max(min(spark.sparkContext.defaultParallelism, 8), math.ceil(n_cells / _CELLS_PER_BLOCK))
+    blocks = min(max(_MIN_BLOCKS, math.ceil(n_cells / _CELLS_PER_BLOCK)), _MAX_BLOCKS)
     model = ALS(
         rank=rank,
         maxIter=sweeps,
