@@ -1,5 +1,7 @@
 """Applying deliveries to the store. The log lines are made up for the tests."""
 
+import pytest
+
 from tests.support import rows_of
 from thawline.plans import deliveries
 
@@ -22,6 +24,13 @@ def test_corrections_move_counts_and_a_repeated_delivery_changes_nothing(spark,
     assert {name: rows_of(store.read(name)) for name in tables} == tables
 
 
+def test_a_log_without_edit_ids_is_refused(spark, table, tmp_path):
+    store = deliveries.open_store(spark, tmp_path)
+    with pytest.raises(Exception, match="needs a rev_id"):
+        deliveries.load_edits(store, table("revisions", [(None, 10, None, 7, "Ada", None)]))
+    assert not store.has("edits")
+
+
 def test_pages_are_upserted_once(spark, table, lines, tmp_path):
     store = deliveries.open_store(spark, tmp_path)
     pages = [(1, 0, ' "Kiln"'), (2, 0, None), (3, 0, "Glaze"), (4, 0, "Old")]

@@ -1,6 +1,7 @@
 """Reading raw files. The damaged lines and payloads here are made up for the tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -26,6 +27,12 @@ def test_log_lines_are_split_on_tabs_only(lines):
     assert_rows(parsed, [(text, *expected) for text, expected in cases.items()])
 
 
+def test_the_time_of_an_edit_is_read_only_on_request(lines):
+    log = lines("1\t2\t2024-01-31T23:59:59Z\t3\tA", "4\t5\tsoon\t6\tB")
+    timed = feeds.parse_revisions(log, feeds.RevisionLayout(rev_ts=2))
+    assert rows_of(timed, "status", "rev_ts") == [("bad_number", None), ("ok", datetime(2024, 1, 31, 23, 59, 59))]
+
+
 @pytest.mark.parametrize("positions", [(-1, 3, 4), (1, 1, 4), (1, 3, 4, 3)])
 def test_impossible_layouts_are_refused(positions):
     with pytest.raises(ValueError):

@@ -12,6 +12,7 @@ from thawline.operators.factors import FactorModel
 from thawline.operators.joint import fit, objective
 from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.settings import Objective, Schedule
+from thawline.operators.joint.training import prepare_training, shard_layout
 from thawline.plans import topics
 from thawline.plans.topics import Validation
 from thawline.sources.artifacts import Artifacts
@@ -65,7 +66,7 @@ def test_without_lag_the_shards_take_exactly_the_synchronous_steps(table):
     edits = random.geometric(0.4, (110, 140)) - 1
     cells, embeddings = table("cells", cells_of(edits)), table("doc_vectors", factor_rows(random.normal(size=(140, 6))))
     schedule = Schedule(steps=18, batch_cells=7, batch_pairs=3, rate=0.01, decay_steps=5, report_steps=8, lag=0)
-    training = fit.prepare_training(cells, embeddings, schedule, dims=4)
+    training = prepare_training(cells, embeddings, schedule, dims=4)
     model, losses = fit.descend(training, STRICT)
     assert all(not start.where("NOT active").isEmpty() for start in (training.start.users, training.start.docs))
 
@@ -91,6 +92,13 @@ def test_legs_cover_all_steps_within_the_lag():
     assert len(replace(schedule, lag=0).legs()) == 500 and schedule.lookahead(range(4), range(4, 5)) == 0
 
 
+def test_shards_follow_the_active_rows_and_are_never_just_one():
+    def shards(n_rows, **schedule):
+        return shard_layout(n_rows, n_rows, 50, Schedule(**schedule)).per_kind
+
+    assert 1 < shards(10) < shards(10**6) < shards(10**9) < 200 < shards(10**9, batch_cells=10**7) < 2_000
+
+
 def test_a_user_with_a_third_of_the_cells_and_huge_counts_does_not_blow_up_the_fit(spark, table, tmp_path):
     edits = np.vstack([np.full(60, 50_000), np.eye(60, dtype=int), np.eye(60, dtype=int)])
     embeddings = table("doc_vectors", factor_rows(np.random.default_rng(2).normal(size=(60, 5))))

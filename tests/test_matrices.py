@@ -34,6 +34,7 @@ def test_sums_drop_cancelled_cells_and_products_equal_numpy(table):
     a, b = table("matrix", cells_of(left)), table("matrix", cells_of(right))
     assert_rows(matrix.matrix_add(a, matrix.matrix_scale(b, -1)), cells_of(left - right))
     assert_rows(matrix.matrix_multiply(a, matrix.transpose(b)), cells_of(left @ right.T))
+    assert_rows(matrix.matrix_multiply(a, b, products_per_task=6), cells_of(left @ right))
 
 
 def test_a_column_busier_than_there_are_rows_gets_a_negative_weight(table):

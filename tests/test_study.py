@@ -38,7 +38,7 @@ def ingested(spark, tmp_path_factory):
         "ingest",
         output=raw / "inputs",
         revisions=as_file(raw / "log.tsv", tables["revisions"]),
-        layout="1,3,4,0",
+        layout="1,3,4,0,2",
         articles=as_file(raw / "articles.tsv", tables["articles"]),
         term_counts=as_file(raw / "words.tsv", tables["concept_terms"]),
         concept_map=as_file(raw / "concepts.tsv", tables["concept_docs"]),

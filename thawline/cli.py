@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         "--layout",
         type=_checked(_layout),
         default=feeds.RevisionLayout(),
-        help="the log's fields of doc id, user id, user name and optionally edit id (default: 1,3,4)",
+        help="the log's fields of doc id, user id, user name and optionally edit id and time (default: 1,3,4)",
     )
     for name, run in ("profile", _profile), ("questionnaire", _questionnaire), ("experiment", _experiment):
         command(name, run).add_argument(

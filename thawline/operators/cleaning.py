@@ -3,7 +3,7 @@
 Those edits say little about what a person is interested in, and would dominate the topics.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline import defaults
@@ -11,6 +11,11 @@ from thawline.functions.text import clean_title, is_dated, is_list_like, trimmed
 from thawline.operators.joins import drop_ids, flag_ids, join_by_key, keep_ids
 
 
+def edit_id() -> Column:
+    """`rev_id` where edits are told apart by it. A log without ids fails, as it would count as one edit."""
+    return F.coalesce("rev_id", F.raise_error("the edit log needs a rev_id in every row")).alias("rev_id")
+
+
 def titles(articles: DataFrame) -> DataFrame:
     """The catalogue with its titles unpadded and unquoted."""
     return articles.withColumn("title", clean_title("title"))

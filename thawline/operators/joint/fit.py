@@ -1,13 +1,11 @@
-"""Mini-batch descent of the joint model, at a cost per step that follows the batches, not the model.
+"""Mini-batch descent of the joint model.
 
-The batches of all steps are drawn first. Only the users and docs that they touch, and those that the
-loss is watched on, are hashed into shards and stepped. All other rows stay in their tables and are
-brought up to date once, at the end.
+The active users and docs are hashed into shards and stepped there. The idle ones stay in their tables
+and are brought up to date once, at the end.
 """
 
 import logging
 import math
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -15,33 +13,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.vectors import dot, squared_length, times_matrix
+from thawline.functions.vectors import dot, times_matrix
 from thawline.operators.activity import DOC, USER, of_kind
-from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior
-from thawline.operators.joins import flag_ids, join_by_key, keep_ids
+from thawline.operators.factors import FactorModel
+from thawline.operators.joins import join_by_key
 from thawline.operators.joint import exchange
-from thawline.operators.joint.batches import draw_batches
-from thawline.operators.joint.objective import (
-    LOSS_DOC_SHARE,
-    LOSS_USER_SHARE,
-    excess_over_unedited,
-    init_user_factors,
-    loss_sample,
-)
-from thawline.operators.joint.settings import Objective, Schedule
+from thawline.operators.joint.objective import excess_over_unedited
+from thawline.operators.joint.settings import Objective
+from thawline.operators.joint.training import Training, idle_rows
 from thawline.session import concurrently
 from thawline.sources.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
-_SAMPLE_BYTES = 28
-
-# Letters grow with the square of the shards, so past `_MANY_SHARDS` of a kind the shards grow instead.
-_FEW_SHARDS, _MANY_SHARDS = 3, 256
-_SHARD_BYTES, _MAX_SHARD_BYTES = 32 << 20, 512 << 20
-
-# The shards are stored after this many exchanges, which bounds the plan and the work lost with an executor.
-_EXCHANGES_PER_SAVE = 16
+# The shards are stored after this many meetings, which bounds the plan and the work lost with an executor.
+_MEETINGS_PER_SAVE = 16
 
 
 class Loss(NamedTuple):
@@ -54,76 +40,6 @@ class Loss(NamedTuple):
     total: float
 
 
-@dataclass(frozen=True)
-class Training:
-    """All that a descent needs besides its objective, so that several objectives can share it.
-
-    `start` holds the first vectors, marked `watched` and `active`; the docs' are the prior. The
-    `idle_*` figures sum up the rows that are not active.
-    """
-
-    schedule: Schedule
-    dims: int
-    layout: exchange.Layout
-    start: FactorModel
-    sample_mail: DataFrame
-    watched_cells: DataFrame
-    idle_user_squares: float
-    idle_doc_gram: np.ndarray
-
-
-def prepare_training(
-    cells: DataFrame,
-    embeddings: DataFrame,
-    schedule: Schedule = Schedule(),
-    *,
-    dims: int | None = None,
-    users: DataFrame | None = None,
-) -> Training:
-    """Make the prior from the first `dims` topics of any doc `embeddings`, the start, and the batches.
-
-    Cells of docs without an embedding are left out. `users` must include those of the cells, and may
-    name more.
-    """
-    spark = cells.sparkSession
-    embedded = keep_ids(cells.select("user_id", "doc_id", "edits"), embeddings, "doc_id")
-    prior, cells = concurrently(
-        spark,
-        lambda: materialize(prepare_prior(embeddings.select("doc_id", "vec"), dims)),
-        lambda: materialize(embedded),
-    )
-    users, dims = materialize((cells if users is None else users).select("user_id").distinct()), dimensions(prior)
-    layout = _layout(*concurrently(spark, users.count, prior.count), dims, schedule)
-
-    def post_batches() -> DataFrame:
-        batches = draw_batches(cells, users, prior, schedule)
-        return materialize(exchange.post_samples(batches, schedule, layout), partition_by="leg")
-
-    def watch(factors: DataFrame, kind: str, share: float) -> DataFrame:
-        return factors.withColumn("watched", loss_sample(factors, kind, share, schedule.seed))
-
-    sample_mail, *first = concurrently(
-        spark,
-        post_batches,
-        lambda: watch(materialize(init_user_factors(users, dims, schedule.seed)), USER, LOSS_USER_SHARE),
-        lambda: watch(prior, DOC, LOSS_DOC_SHARE),
-    )
-
-    def mark_active(factors: DataFrame, kind: str) -> DataFrame:
-        flagged = flag_ids(factors, exchange.sampled_ids(sample_mail, kind, layout), f"{kind}_id", "active")
-        return materialize(flagged.withColumn("active", F.col("active") | F.col("watched")))
-
-    start = FactorModel(*concurrently(spark, *(partial(mark_active, *side) for side in zip(first, (USER, DOC)))))
-    on_watched_docs = keep_ids(cells, start.docs.where("watched"), "doc_id")
-    figures = concurrently(
-        spark,
-        lambda: materialize(keep_ids(on_watched_docs, start.users.where("watched"), "user_id")),
-        lambda: _idle(start.users).agg(F.zeroifnull(F.sum(squared_length("vec")))).first()[0],
-        lambda: gram(_idle(start.docs), dims),
-    )
-    return Training(schedule, dims, layout, start, sample_mail, *figures)
-
-
 def descend(training: Training, objective: Objective = Objective()) -> tuple[FactorModel, list[Loss]]:
     """Run all steps and return the fitted factors with the reported losses. Divergence is an error."""
     spark, layout, start = training.sample_mail.sparkSession, training.layout, training.start
@@ -133,50 +49,36 @@ def descend(training: Training, objective: Objective = Objective()) -> tuple[Fac
     mail = mail.union(exchange.post_rows(docs, DOC, training.dims, layout))
 
     relay = exchange.Relay(layout, training.idle_doc_gram, objective, training.schedule)
-    progress, state = _Progress(training, objective), LoopState(spark, depth=2)
-    for first in relay.meetings[::_EXCHANGES_PER_SAVE]:
-        mail = relay.run(mail, training.sample_mail, relay.meetings[first : first + _EXCHANGES_PER_SAVE])
-        mail, _ = concurrently(spark, partial(state.replace, mail), progress.catch_up)
-        progress.saved = mail
-    progress.catch_up()
-
-    drifted = _idle(start.docs).withColumn("vec", times_matrix("vec", progress.drift))
+    progress, saves, unread = _Progress(training, objective), LoopState(spark, depth=2), None
+    for first in relay.meetings[::_MEETINGS_PER_SAVE]:
+        mail = relay.run(mail, training.sample_mail, relay.meetings[first : first + _MEETINGS_PER_SAVE])
+        # The reports in the previous save are read while the next steps run.
+        mail, _ = concurrently(spark, partial(saves.replace, mail), partial(progress.read_reports, unread))
+        unread = mail
+    progress.read_reports(unread)
+
+    drifted = idle_rows(start.docs).withColumn("vec", times_matrix("vec", progress.drift))
     model = FactorModel(
-        _idle(start.users).union(exchange.shard_rows(mail, USER, layout)),
+        idle_rows(start.users).union(exchange.shard_rows(mail, USER, layout)),
         drifted.union(exchange.shard_rows(mail, DOC, layout)),
     )
     return model, progress.losses
 
 
-def _layout(n_users: int, n_docs: int, dims: int, schedule: Schedule) -> exchange.Layout:
-    """Enough shards for the most rows that can be active, and for the longest leg's samples and partners."""
-    per_step = schedule.batch_cells + schedule.batch_pairs
-    drawn, in_leg = per_step * schedule.steps, per_step * max(map(len, schedule.legs()))
-    active = max(min(n_users, drawn + n_users * LOSS_USER_SHARE), 2 * min(n_docs, drawn + n_docs * LOSS_DOC_SHARE))
-    held = (active + min(in_leg, max(n_users, n_docs))) * dims * 4 + in_leg * _SAMPLE_BYTES
-    wanted = min(math.ceil(held / _SHARD_BYTES), _MANY_SHARDS)
-    return exchange.Layout(max(_FEW_SHARDS, wanted, math.ceil(held / _MAX_SHARD_BYTES)))
-
-
-def _idle(start: DataFrame) -> DataFrame:
-    return start.where(~F.col("active")).drop("watched", "active")
-
-
 class _Progress:
-    """Turns the shards' reports into losses while the descent goes on, as `training_loss` would."""
+    """The `losses` so far, as `training_loss` would compute them, and the latest `drift` of the idle docs."""
 
     def __init__(self, training: Training, objective: Objective) -> None:
         self._training, self._objective = training, objective
-        self.saved: DataFrame | None = None
         self.losses: list[Loss] = []
         self.drift = np.eye(training.dims)
 
-    def catch_up(self) -> None:
-        """Log and keep the losses of the steps that the `saved` shards have reported since the last call."""
-        if self.saved is None:
+    def read_reports(self, saved: DataFrame | None) -> None:
+        """Log and keep the loss of each step that the saved shards report on."""
+        if saved is None:
             return
         training, objective = self._training, self._objective
-        reports = materialize(exchange.shard_reports(self.saved))
+        reports = materialize(exchange.shard_reports(saved))
         is_doc = F.col("kind") == DOC
         penalties = reports.groupBy("step").agg(
             F.zeroifnull(F.sum(F.when(~is_doc, F.col("squares")))),

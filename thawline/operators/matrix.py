@@ -1,11 +1,14 @@
 """Algebra on sparse matrices kept as (`row_id`, `col_id`, `value`) tables."""
 
-from functools import reduce
+import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thawline.operators.joins import join_by_key
+from thawline.session import concurrently, max_tasks
+from thawline.sources.scratch import materialize
 
 # A stored row is cut into segments of this many columns, so that a hot row spreads over tasks.
 SEGMENT_COLUMNS = 65_536
@@ -49,11 +52,32 @@ def matrix_scale(matrix: DataFrame, factor: float | DataFrame) -> DataFrame:
     return scaled.select(matrix.columns)
 
 
-def matrix_multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The matrix product, with a cell for every row and column that share an inner index."""
-    left = left.select("row_id", F.col("col_id").alias("inner"), F.col("value").alias("left"))
-    right = right.select(F.col("row_id").alias("inner"), "col_id", F.col("value").alias("right"))
-    terms = join_by_key(left, right, "inner")
+def matrix_multiply(left: DataFrame, right: DataFrame, products_per_task: int = 5_000_000) -> DataFrame:
+    """The matrix product, with a cell for every row and column that share an inner index.
+
+    An inner index makes as many products as its two counts multiplied, which Spark cannot see from
+    the size of the join's input. The tasks are therefore sized by products, and an index that would
+    overload one is salted: its left cells are dealt out, and each share gets a copy of its right cells.
+    """
+    spark = left.sparkSession
+    left, right = concurrently(
+        spark,
+        partial(materialize, left.select("row_id", "col_id", "value").toDF("row_id", "inner", "left")),
+        partial(materialize, right.select("row_id", "col_id", "value").toDF("inner", "col_id", "right")),
+    )
+    n_left, n_right = (side.groupBy("inner").count() for side in (left, right))
+    load = (n_left["count"] / products_per_task * n_right["count"]).alias("load")
+    loads = materialize(n_left.join(n_right, "inner").select("inner", load))
+    heavy, (total_load,) = concurrently(
+        spark, partial(materialize, loads.where(F.col("load") > 1)), loads.agg(F.zeroifnull(F.sum("load"))).first
+    )
+    n_tasks = min(max(spark.sparkContext.defaultParallelism, math.ceil(total_load)), max_tasks(spark))
+
+    shares = F.coalesce(F.ceil("load"), F.lit(1))
+    dealt = join_by_key(left, heavy, "inner", "left").withColumn("salt", F.pmod(F.xxhash64("row_id"), shares))
+    copied = join_by_key(right, heavy, "inner", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    key = ["inner", "salt"]
+    terms = dealt.repartition(n_tasks, *key).join(copied.repartition(n_tasks, *key), key)
     return terms.groupBy("row_id", "col_id").agg(F.sum(F.col("left") * F.col("right")).alias("value"))
 
 
@@ -69,12 +93,16 @@ def inverse_frequency_weight(matrix: DataFrame, n_rows: int | None = None) -> Da
 
 def encode_ids(rows: DataFrame, *dictionaries: DataFrame) -> DataFrame:
     """Add the index from each (id, index) dictionary, dropping the rows whose id it lacks."""
-    return reduce(lambda result, ids: join_by_key(result, ids, ids.columns[0]), dictionaries, rows)
+    for dictionary in dictionaries:
+        rows = join_by_key(rows, dictionary, dictionary.columns[0])
+    return rows
 
 
 def decode_ids(rows: DataFrame, *dictionaries: DataFrame) -> DataFrame:
     """Replace the index of each (id, index) dictionary by its id."""
-    return reduce(lambda result, ids: join_by_key(result, ids, ids.columns[1]).drop(ids.columns[1]), dictionaries, rows)
+    for dictionary in dictionaries:
+        rows = join_by_key(rows, dictionary, dictionary.columns[1]).drop(dictionary.columns[1])
+    return rows
 
 
 def cells_to_rows(matrix: DataFrame, segment_columns: int = SEGMENT_COLUMNS) -> DataFrame:

@@ -16,6 +16,8 @@ from thawline.sources.scratch import materialize
 _HEX_DIGITS = 3
 _BINS = 16**_HEX_DIGITS
 
+_DIGEST_DIGITS = 32
+
 
 def exact(share: float | Fraction) -> Fraction:
     """A share as it was written, so that 0.1 of 30 is exactly 3."""
@@ -70,16 +72,19 @@ def among_lowest_digests(rows: DataFrame, digest: Column, how_many: Callable[[in
         return sorted(digests.where(F.col("digest").startswith(prefix)).groupBy(longer).count().collect())
 
     counts = counts_under("")
-    missing = min(how_many(total := sum(count for _, count in counts)), total)
-    while missing > 0:
+    total = sum(count for _, count in counts)
+    missing = min(how_many(total), total)
+    if missing <= 0:
+        return F.lit(False)
+    while True:
+        # Whole prefixes are taken until the one that holds the boundary, which is then counted more finely.
         for prefix, count in counts:
             if count >= missing:
                 break
             missing -= count
-        if count == missing or len(prefix) % _HEX_DIGITS:
+        if count == missing or len(prefix) == _DIGEST_DIGITS:
             return F.substring(digest, 1, len(prefix)) <= prefix
         counts = counts_under(prefix)
-    return F.lit(False)
 
 
 class Distribution(NamedTuple):
@@ -108,10 +113,10 @@ def describe(
     in bins around the wanted sorted places, which takes two to four scans and shuffles only counts.
     Without `by` the single group is `None`. Null values are ignored.
     """
-    values = rows.select(
-        (F.col(by) if isinstance(by, str) else F.lit(by)).alias("group"), F.col(value).cast("double").alias("value")
-    ).where(F.isnotnull("value"))
+    key = F.col(by) if isinstance(by, str) else F.lit(by)
+    values = rows.select(key, F.col(value).cast("double")).toDF("group", "value").where(F.isnotnull("value"))
     totals = values.groupBy("group").agg(F.count("*"), F.avg("value"), F.min("value"), F.max("value")).collect()
+    # Per group and wanted sorted place: the span known to hold it, and its place within that span.
     searches = {}
     for group, count, _, low, high in totals:
         if not math.isfinite(high - low):

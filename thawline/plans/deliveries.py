@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.operators.cleaning import drop_anonymous, interaction_matrix, titles
+from thawline.operators.cleaning import drop_anonymous, edit_id, interaction_matrix, titles
 from thawline.operators.joins import join_by_key, keep_ids
 from thawline.operators.matrix import as_matrix, matrix_add
 from thawline.operators.sampling import PAIR
@@ -36,7 +36,7 @@ def open_store(spark: SparkSession, folder: str) -> KeyedStore:
 
 def load_edits(store: KeyedStore, revisions: DataFrame) -> None:
     """Store one row per edit of a log whose repeated edit ids are copies."""
-    store.commit(replace={"edits": revisions.select("rev_id", *_EDIT_VALUES).distinct()})
+    store.commit(replace={"edits": revisions.select(edit_id(), *_EDIT_VALUES).distinct()})
 
 
 def load_matrix(store: KeyedStore) -> None:

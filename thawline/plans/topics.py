@@ -12,9 +12,10 @@ from thawline import defaults
 from thawline.operators import decomposition, matrix
 from thawline.operators.factors import FactorModel
 from thawline.operators.joins import keep_ids
-from thawline.operators.joint.fit import Loss, Training, descend, prepare_training
+from thawline.operators.joint.fit import Loss, descend
 from thawline.operators.joint.objective import validation_error
 from thawline.operators.joint.settings import Objective, Schedule
+from thawline.operators.joint.training import Training, prepare_training
 from thawline.operators.questions import topic_poles
 from thawline.operators.sampling import validation_split
 from thawline.operators.similarity import topic_cohesion

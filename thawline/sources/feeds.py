@@ -20,12 +20,13 @@ OK, SHORT, BAD_NUMBER = "ok", "short", "bad_number"
 
 @dataclass(frozen=True)
 class RevisionLayout:
-    """Where a log line holds each value, counted from 0. The edit id is read only if it is given."""
+    """Where a log line holds each value, counted from 0. The edit's id and time are read only if placed."""
 
     doc_id: int = 1
     user_id: int = 3
     user_name: int = 4
     rev_id: int | None = None
+    rev_ts: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.positions) < 0 or len(set(self.positions)) < len(self.positions):
@@ -56,15 +57,13 @@ def read_name_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_revisions(lines: DataFrame, layout: RevisionLayout = RevisionLayout()) -> DataFrame:
-    """Add `doc_id`, `user_id`, `user_name` and, if the layout places it, `rev_id`."""
+    """Add `doc_id`, `user_id`, `user_name` and, if the layout places them, `rev_id` and `rev_ts` (in UTC)."""
     ids = {"rev_id": layout.rev_id, "doc_id": layout.doc_id, "user_id": layout.user_id}
-    return _parse(
-        lines,
-        _without_carriage_return(),
-        min_fields=max(layout.positions) + 1,
-        numbers={name: parse_digits(_field(at)) for name, at in ids.items() if at is not None},
-        texts={"user_name": F.nullif(_field(layout.user_name), F.lit(""))},
-    )
+    numbers = {name: parse_digits(_field(at)) for name, at in ids.items() if at is not None}
+    if layout.rev_ts is not None:
+        numbers["rev_ts"] = _field(layout.rev_ts).try_cast("timestamp_ntz")
+    texts = {"user_name": F.nullif(_field(layout.user_name), F.lit(""))}
+    return _parse(lines, _without_carriage_return(), min_fields=max(layout.positions) + 1, numbers=numbers, texts=texts)
 
 
 def parse_term_counts(lines: DataFrame, *, key: str = "doc_id", allow_zero: bool = True) -> DataFrame:

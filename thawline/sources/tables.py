@@ -45,8 +45,11 @@ class Inputs:
         table, cores = self[name], self.spark.sparkContext.defaultParallelism
         return table.repartition(cores) if len(table.inputFiles()) < cores else table
 
-    def stream(self, name: str, max_batch_bytes: int = 8 << 30) -> DataFrame:
-        """The table as a stream of its files, at most `max_batch_bytes` of them in a micro-batch."""
+    def stream(self, name: str, max_batch_bytes: int = 1 << 30) -> DataFrame:
+        """The table as a stream of its files, at most `max_batch_bytes` of them in a micro-batch.
+
+        Stateful operators cannot split a hot key, so this limit is also what bounds its task.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
         # A file stream accepts a single file only behind a glob.
         return reader.parquet(self._path(f"{{{name}}}"))

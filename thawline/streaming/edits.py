@@ -11,7 +11,7 @@ from thawline import defaults
 from thawline.functions.text import month_label, month_start
 from thawline.functions.vectors import vector_sum
 from thawline.operators.activity import both_ends
-from thawline.operators.cleaning import drop_anonymous, drop_bots, keep_articles
+from thawline.operators.cleaning import drop_anonymous, drop_bots, edit_id, keep_articles
 from thawline.operators.factors import dimensions, round_factors
 from thawline.operators.ordering import top_per_group
 from thawline.streaming.base import StreamJob
@@ -19,7 +19,7 @@ from thawline.streaming.base import StreamJob
 
 def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each registered editor's edit, the first time that it arrives."""
-    return drop_anonymous(revisions).select("rev_id", *columns).dropDuplicates(["rev_id"])
+    return drop_anonymous(revisions).select(edit_id(), *columns).dropDuplicates(["rev_id"])
 
 
 class ActivityStream(StreamJob):
