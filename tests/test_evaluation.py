@@ -31,6 +31,7 @@ def test_seen_docs_use_up_places_and_can_leave_a_user_out_at_a_cut_off(table, tm
 
 def test_viewed_titles_that_are_dropped_are_reported(spark, table, tmp_path):
     entries = ", ".join(f'{{"article": "{title}"}}' for title in ("Nowhere", "Twin", "A_b", "A_b", "a_b"))
+    # The cut-off second payload is made up for the test.
     views = table("page_views", [(1, None, f'{{"items": [{{"articles": [{entries}]}}]}}'), (2, None, "{")])
     articles = table("articles", [(1, 0, '"A b"'), (2, 0, "Twin"), (3, 0, "Twin")])
     test, holdout = table("cells", [(7, 1, 1), (7, 3, 1)]), table(PAIRS, [(7, 1)])

@@ -8,7 +8,9 @@ import pytest
 from tests import encyclopedia
 from tests.support import rows_of, vectors_of
 from thawline.cli import main
+from thawline.operators.joint.settings import Schedule
 from thawline.plans import deliveries, matrices, questionnaire, topics
+from thawline.plans.study import StudySettings, log_to_questionnaire
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.tables import Inputs
 
@@ -86,6 +88,15 @@ def test_a_stopped_study_resumes_and_redoes_only_what_has_changed(spark, ingeste
     assert [row[2] for row in rows_of(tops, "topic", "pole_rank", "doc_id")] == leaders.ravel().tolist()
 
 
+def test_a_study_can_use_given_embeddings_a_panel_and_fewer_questions(spark, built_inputs, tmp_path):
+    settings = StudySettings(external_prior=True, panel_only=True, n_questions=2, schedule=Schedule(steps=2))
+    poles = log_to_questionnaire(spark, built_inputs, tmp_path, settings)
+    assert set(rows_of(poles, "topic")) == {(0,), (1,)} and "tf_idf" not in versions(tmp_path)
+    users, vectors = vectors_of(spark.read.parquet(str(tmp_path / "factors/v000001/user_factors")))
+    panel = {user for name, user, _ in encyclopedia.tables()["id_lists"] if name == "panel_users"}
+    assert set(users) < panel and vectors.shape[1] == encyclopedia.TOPICS
+
+
 def test_deliveries_start_from_the_inputs_and_build_on_each_other(spark, ingested, tmp_path):
     for day, doc in enumerate([70, 71]):
         delivery = as_file(tmp_path / f"day{day}.tsv", [(1, doc, "x", 5, "Ada L")])
@@ -102,7 +113,8 @@ def test_a_query_writes_its_result_and_a_stream_shows_it(spark, ingested, tmp_pa
     assert "partners" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("settings", ['{"rnak": 3}', '{"schedule": {"steps": 0}}', "{", "[]"])
+# Mistakes made up for the test.
+@pytest.mark.parametrize("settings", ['{"rnak": 3}', '{"rank": 1}', '{"schedule": {"steps": 0}}', "{", "[]"])
 def test_bad_settings_are_a_usage_error(tmp_path, settings, capsys):
     (tmp_path / "settings.json").write_text(settings)
     with pytest.raises(SystemExit):

@@ -25,6 +25,10 @@ class Protocol:
     cutoffs: tuple[int, ...] = defaults.CUTOFFS
     holdout_size: int = defaults.HOLDOUT_SIZE
 
+    def __post_init__(self) -> None:
+        if not self.cutoffs or min(*self.cutoffs, self.holdout_size) < 1:
+            raise ValueError(f"the cut-offs and the holdout size must be at least 1: {self}")
+
     @property
     def depth(self) -> int:
         """How long a ranking must be."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.operators import decomposition, matrix
-from thawline.operators.factors import FactorModel
+from thawline.operators.factors import FactorModel, dimensions, fill_missing
 from thawline.operators.joins import keep_ids
 from thawline.operators.joint.fit import Loss, descend
 from thawline.operators.joint.objective import validation_error
@@ -70,6 +70,12 @@ def learn_content_prior(
     return Decomposition(Spectrum(spectrum.values, tables["singular_vectors"]), tables["doc_factors"])
 
 
+def adopt_embeddings(embeddings: DataFrame, docs: DataFrame, output_dir: str) -> DataFrame:
+    """Store embeddings from elsewhere in place of `learn_content_prior`; a doc without one gets zeros."""
+    factors = fill_missing(docs, embeddings, "doc_id", dimensions(embeddings))
+    return Artifacts(docs.sparkSession, output_dir).write("doc_factors", factors)
+
+
 def decompose_matrix(
     cells: DataFrame,
     output_dir: str,
