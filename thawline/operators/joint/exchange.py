@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,20 +108,23 @@ class Relay:
         for number, inbox in inboxes.items():
             if inbox["rows"]:
                 kind = USER if number in self.layout.shards(USER) else DOC
-                inbox["shard"].append(Shard(kind, concat(inbox["rows"]), self.idle_gram))
-            for shard in inbox["shard"]:
-                if drop_reports:
-                    shard.reports.clear()
-                with np.errstate(over="ignore", invalid="ignore"):
-                    posted = _mail(self._advance(number, shard, inbox, leg, coming))
-                yield posted
+                shard = Shard.start(kind, concat(inbox["rows"]), self.idle_gram)
+            elif inbox["shard"]:
+                shard = Shard(**inbox["shard"][0])
+            else:
+                continue
+            if drop_reports:
+                shard.reports.clear()
+            with np.errstate(over="ignore", invalid="ignore"):
+                posted = _mail(self._advance(number, shard, inbox, leg, coming))
+            yield posted
 
     def _advance(self, number: int, shard: Shard, inbox: dict, leg: range, coming: range) -> Iterator[Letter]:
         before = shard.rows["vec"].copy()
         grams = [gram for _, gram in sorted(inbox["gram"])]
         shard.descend(leg, concat(inbox["partners"]), grams, self.objective, self.schedule)
         shard.expect(concat(inbox["samples"]))
-        yield number, "shard", shard
+        yield number, "shard", vars(shard)
         if shard.kind == DOC:
             gram = shard.gram()
             yield from ((to, "gram", (number, gram)) for to in self.layout.shards(DOC))
@@ -138,7 +140,7 @@ def shard_rows(mail: DataFrame, kind: str, layout: Layout) -> DataFrame:
     """The current (`id`, `vec`) of the users or docs in the shards."""
 
     def unpack(batches: Batches) -> Batches:
-        for _, _, shard in _letters(batches):
+        for shard in _shards(batches):
             yield pa.record_batch({"id": shard.rows["id"], "vec": to_vectors(shard.rows["vec"])})
 
     shards = _addressed_to(mail, kind, layout).where(F.col("subject") == "shard")
@@ -149,7 +151,7 @@ def shard_reports(mail: DataFrame) -> DataFrame:
     """Per shard and reported step: `squares`, `drift`, the watched `ids` and `vecs`, and their `gram`."""
 
     def unpack(batches: Batches) -> Batches:
-        for _, _, shard in _letters(batches):
+        for shard in _shards(batches):
             for report in shard.reports:
                 watched = report["vec"].astype(np.float64)
                 yield pa.record_batch(
@@ -198,7 +200,7 @@ def _groups(keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
 
 
 def _mail(letters: Iterable[Letter]) -> pa.RecordBatch:
-    rows = [{"shard": to, "subject": subject, "content": cloudpickle.dumps(body)} for to, subject, body in letters]
+    rows = [{"shard": to, "subject": subject, "content": pickle.dumps(body)} for to, subject, body in letters]
     schema = pa.schema({"shard": pa.int32(), "subject": pa.string(), "content": pa.binary()})
     return pa.RecordBatch.from_pylist(rows, schema)
 
@@ -207,3 +209,7 @@ def _letters(batches: Batches) -> Iterator[Letter]:
     for batch in batches:
         for row in batch.to_pylist():
             yield row["shard"], row["subject"], pickle.loads(row["content"])
+
+
+def _shards(batches: Batches) -> Iterator[Shard]:
+    return (Shard(**state) for _, _, state in _letters(batches))

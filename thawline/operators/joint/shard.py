@@ -1,6 +1,7 @@
 """One task's part in the descent: stepping the users, or the docs, that hash to its shard."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ def concat(pieces: Iterable[Columns]) -> Columns:
     return {name: np.concatenate([piece[name] for piece in pieces]) for name in (pieces[0] if pieces else ())}
 
 
+@dataclass
 class Shard:
     """The `rows` (`id`, `watched`, `vec`, and for docs `prior`) of one kind, in single precision.
 
@@ -33,13 +35,17 @@ class Shard:
     them. They stay out of the shards, which track that map, the `drift`, and their part of Q'Q.
     """
 
-    def __init__(self, kind: str, rows: Columns, idle_gram: np.ndarray) -> None:
-        self.kind = kind
-        self.rows = take(rows, np.argsort(rows["id"]))
-        self.samples: Columns = {}
-        self.reports: list[dict] = []
-        self.drift = np.eye(len(idle_gram))
-        self._idle_gram = idle_gram
+    kind: str
+    rows: Columns
+    idle_gram: np.ndarray
+    drift: np.ndarray
+    samples: Columns
+    reports: list[dict]
+
+    @classmethod
+    def start(cls, kind: str, rows: Columns, idle_gram: np.ndarray) -> "Shard":
+        """A shard before its first step."""
+        return cls(kind, take(rows, np.argsort(rows["id"])), idle_gram, np.eye(len(idle_gram)), {}, [])
 
     def gram(self) -> np.ndarray:
         """This shard's part of Q'Q."""
@@ -59,7 +65,7 @@ class Shard:
         vectors, samples = self.rows["vec"], self.samples
         if samples:
             samples["partner"] = pd.Index(partners["id"]).get_indexer(samples["partner"])
-        doc_gram = sum(grams) + self.drift.T @ self._idle_gram @ self.drift
+        doc_gram = sum(grams) + self.drift.T @ self.idle_gram @ self.drift
         for step in leg:
             rate = schedule.rate_at(step)
             if samples:
