@@ -7,7 +7,9 @@ from tests.support import rows_of
 from thawline.operators import cleaning, thresholds
 from thawline.operators.thresholds import Minimums
 from thawline.plans import matrices, profiling
+from thawline.sources import files
 from thawline.sources.artifacts import Artifacts
+from thawline.sources.scratch import shared_folder
 
 SQUARE = [(1, 1, 1), (1, 2, 1), (2, 1, 1), (2, 2, 1)]
 
@@ -99,6 +101,17 @@ def test_anonymous_edits_keep_a_doc_in_the_matrix_but_are_dropped_from_it(spark,
     assert stored.read_record("info").items() >= {"n_rows": 2, "n_cols": 3, "test_fraction": 0.5, "doc_min": 2}.items()
 
 
+def test_the_funnel_writes_the_kept_edits_and_leaves_no_scratch_tables(spark, table, tmp_path):
+    log = table("log", [(1, 1, "A"), (1, 1, "A"), (0, 1, "x"), (None, 1, "Tidy Bot"), (2, 9, "Tidy Bot"), (3, 9, "C")])
+    sides = table("articles", [(1, 0, None)]), table("bot_names", [("Tidy Bot",)]), *[table("id_lists", [])] * 2
+    before = files.children(spark, shared_folder(spark))
+    funnel = profiling.cleaning_funnel(log, *sides, tmp_path)
+    outcomes = [("anonymous", 1), ("bot", 1), ("hidden_user", 1), ("kept", 2), ("not_article", 1)]
+    assert rows_of(funnel, "outcome", "edits") == outcomes
+    assert rows_of(spark.read.parquet(str(tmp_path / "kept_edits"))) == [(1, 1), (1, 1)]
+    assert files.children(spark, shared_folder(spark)) == before
+
+
 def test_the_one_pass_matrix_needs_no_side_table_and_can_cut_by_percentile(table, tmp_path):
     log = table("log", [(1, 1, None), (1, 2, None), (2, 2, None), (0, 2, None)])
     built = matrices.build_edit_matrix_one_pass(log, tmp_path, minimums=Minimums(user_min=0), doc_percentile=0.5)

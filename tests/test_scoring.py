@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import assert_rows, rows_of
 from thawline.operators.cluster_search import approx_top_docs
-from thawline.operators.scoring import Tiling, top_docs
+from thawline.operators.scoring import DocBlocks, Tiling, top_docs
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,12 @@ def test_lists_are_exact_however_the_work_is_cut(problem, frames, tiling, k):
     assert_rows(top_docs(users, docs, k, excluded=excluded, tiling=tiling), brute_force(*problem, k))
 
 
+def test_blocks_too_short_to_reach_the_floor_are_not_visited(table):
+    blocks = DocBlocks.by_length(table("doc_vectors", [(doc, [float(doc)]) for doc in range(40)]), Tiling(10))
+    users = table("user_id long, length double, floor double", [(1, 2.0, 38.0), (2, 2.0, 59.0), (3, 2.0, None)])
+    assert_rows(users.select("user_id", *blocks.waves), [(1, [0], [1, 2]), (2, [0], []), (3, [0], [1, 2, 3])])
+
+
 def test_no_docs_give_no_lists(table, frames):
     assert rows_of(top_docs(frames[0], table("doc_vectors", []), 5)) == []
 

@@ -41,7 +41,7 @@ def test_a_loop_frees_only_the_tables_it_has_replaced(spark):
 
 def test_a_block_frees_the_tables_of_all_its_threads_and_no_others(spark):
     outside = files_of(materialize(spark.range(1, numPartitions=1)))
-    with temporary_tables(spark):
+    with temporary_tables():
         [inside] = concurrently(spark, lambda: files_of(materialize(spark.range(2, numPartitions=1))))
     assert [path.exists() for path in outside + inside] == [True, False]
 

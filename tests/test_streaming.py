@@ -22,14 +22,14 @@ CASES = {
 
 
 def stop_in_next_batch(job, source, after_commit):
-    apply = job.apply
+    commit_batch = job.commit_batch
 
-    def interrupted(changed):
+    def interrupted(changed, batch_id):
         if after_commit:
-            apply(changed)
+            commit_batch(changed, batch_id)
         raise RuntimeError("stopped")
 
-    job.apply = interrupted
+    job.commit_batch = interrupted
     with pytest.raises(StreamingQueryException, match="stopped"):
         job.catch_up(source)
 
@@ -63,6 +63,13 @@ def test_stops_late_rows_and_repeats_do_not_change_the_result(spark, tmp_path, s
     run_side_by_side(subtests, checks)
 
 
+def test_tables_that_are_ahead_of_the_checkpoint_are_not_added_to(spark, built_inputs, tmp_path):
+    job, source = STREAMS["answers"](Inputs(spark, built_inputs), tmp_path)
+    job.store.commit(batch=5)
+    with pytest.raises(StreamingQueryException, match="behind the stored tables"):
+        job.catch_up(source)
+
+
 def test_a_list_is_withdrawn_when_an_answer_uses_up_the_last_candidates(spark, tmp_path):
     vectors = [(doc, [float(doc), float((doc + 21) % 41)]) for doc in range(41)]
     encyclopedia.write(tmp_path / "doc_vectors.parquet", "doc_vectors", vectors)

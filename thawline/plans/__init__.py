@@ -1,5 +1,6 @@
 """Jobs: entry points that chain operators and write their results to an output folder.
 
 A job never overwrites, so give it a new folder. The exceptions are made for it: `study` resumes in
-its own folder, and `deliveries` adds versions to a store.
+its own folder, and `deliveries` adds versions to a store. A job marked `temporary_tables` frees its
+intermediate tables when it ends.
 """

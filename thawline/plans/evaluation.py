@@ -15,7 +15,7 @@ from thawline.operators.sampling import erase_holdout, seen_cells, trial_cells
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.page_views import viewed_titles
-from thawline.sources.scratch import materialize
+from thawline.sources.scratch import materialize, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class Protocol:
         return max(self.cutoffs)
 
 
+@temporary_tables()
 def evaluate_questionnaire(
     test: DataFrame,
     holdout: DataFrame,
@@ -61,6 +62,7 @@ def evaluate_questionnaire(
     return export_metrics(ranking, trial, output_dir, protocol)
 
 
+@temporary_tables()
 def evaluate_edit_popularity(
     train: DataFrame, test: DataFrame, holdout: DataFrame, output_dir: str, *, protocol: Protocol = Protocol()
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def evaluate_edit_popularity(
     return export_metrics(recommenders.recommend_popular(holdout, leaders), trial, output_dir, protocol)
 
 
+@temporary_tables()
 def evaluate_view_popularity(
     page_views: DataFrame,
     articles: DataFrame,
@@ -111,6 +114,7 @@ def collaborative_ranking(
     return recommenders.recommend_als(model, seen_cells(trial), train.unionByName(test), depth), trial
 
 
+@temporary_tables()
 def evaluate_collaborative(
     train: DataFrame, test: DataFrame, holdout: DataFrame, output_dir: str, *, protocol: Protocol = Protocol()
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from thawline.operators.terms import FrequencyBand
 from thawline.operators.thresholds import Minimums
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
-from thawline.sources.scratch import materialize
+from thawline.sources.scratch import materialize, temporary_tables
 
 _DOC_INDEX = "doc_id long, doc_idx long"
 
@@ -64,6 +64,7 @@ class TermMatrix:
         return decoded.select("doc_id", "term_id", "df", "score")
 
 
+@temporary_tables()
 def build_edit_matrix(
     revisions: DataFrame,
     output_dir: str,
@@ -93,6 +94,7 @@ def build_edit_matrix(
     return _store_edit_matrix(core, output, test_fraction, seed, asdict(minimums) | {"max_user_docs": max_user_docs})
 
 
+@temporary_tables()
 def build_edit_matrix_one_pass(
     revisions: DataFrame,
     output_dir: str,
@@ -145,6 +147,7 @@ def _store_edit_matrix(
     return EditMatrix.read(output.spark, output.folder)
 
 
+@temporary_tables()
 def make_holdout(
     spark: SparkSession,
     matrix_dir: str,
@@ -172,6 +175,7 @@ def read_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.where(F.col("label") == 1).drop("label")
 
 
+@temporary_tables()
 def store_split(
     cells: DataFrame, output_dir: str, test_fraction: float = defaults.TEST_FRACTION, seed: int = defaults.SEED
 ) -> EditMatrix:
@@ -179,6 +183,7 @@ def store_split(
     return _store_edit_matrix(cells, Artifacts(cells.sparkSession, output_dir), test_fraction, seed, {})
 
 
+@temporary_tables()
 def build_tf_idf(
     term_counts: DataFrame,
     output_dir: str,
@@ -228,6 +233,7 @@ def encode_matrix(cells: DataFrame, factors: DataFrame, output_dir: str) -> Data
     return encoded.select("user_idx", "doc_idx", *PAIR, "edits", F.lit(1).alias("edited"))
 
 
+@temporary_tables()
 def save_sparse_rows(cells: DataFrame, output_dir: str) -> None:
     """Store a (`row_id`, `col_id`, `value`) matrix as sparse rows, a column dictionary and its shape."""
     output = Artifacts(cells.sparkSession, output_dir)

@@ -12,7 +12,7 @@ from thawline.operators.activity import DOC, USER, of_kind
 from thawline.operators.terms import map_concepts
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
-from thawline.sources.scratch import materialize
+from thawline.sources.scratch import materialize, temporary_tables
 
 # The tables that `profile_activity` writes, each an id and a count `n`: whose, and which measure.
 COUNT_TABLES = {
@@ -38,6 +38,7 @@ class KeepLists:
         return cls(stored.read("users", "user_id long"), stored.read("docs", "doc_id long"))
 
 
+@temporary_tables()
 def profile_activity(
     revisions: DataFrame,
     articles: DataFrame,
@@ -48,7 +49,7 @@ def profile_activity(
     concept_docs: DataFrame | None = None,
     title_rules: bool = True,
 ) -> DataFrame:
-    """Write the `COUNT_TABLES` of the cleaned log and a summary, and return its activity profile.
+    """Write the cleaned log's activity profile, its `COUNT_TABLES` and a summary; return the profile.
 
     With `concept_docs`, the word counts are keyed by concept and are mapped to docs first.
     """
@@ -56,7 +57,7 @@ def profile_activity(
     if concept_docs is not None:
         term_counts = map_concepts(term_counts, concept_docs)
     cells = cleaning.clean_edits(revisions, articles=articles, bot_names=bot_names, title_rules=title_rules)
-    profile = materialize(activity.activity_profile(cells, term_counts))
+    profile = output.write("profile", activity.activity_profile(cells, term_counts))
 
     tables, means = {}, []
     for name, (kind, measure) in COUNT_TABLES.items():
@@ -84,6 +85,7 @@ def read_profile(spark: SparkSession, folder: str) -> DataFrame:
     return counts.groupBy("kind", "id").agg(*(F.max(name).alias(name) for name in ("edits", "partners", "n_words")))
 
 
+@temporary_tables()
 def make_keep_lists(
     spark: SparkSession, profile_dir: str, output_dir: str, *, min_words: int = defaults.MIN_DOC_WORDS
 ) -> KeepLists:
@@ -98,6 +100,7 @@ def make_keep_lists(
     return KeepLists(**lists)
 
 
+@temporary_tables()
 def cleaning_funnel(
     revisions: DataFrame,
     articles: DataFrame,

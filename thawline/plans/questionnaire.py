@@ -13,8 +13,10 @@ from thawline.operators.ordering import global_rank
 from thawline.operators.similarity import topic_cohesion
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
+from thawline.sources.scratch import temporary_tables
 
 
+@temporary_tables()
 def write_questionnaire(
     factors: DataFrame,
     articles: DataFrame,
@@ -45,6 +47,7 @@ def write_questionnaire(
     return questions.build_questionnaire(poles)
 
 
+@temporary_tables()
 def export_serving_bundle(
     factors: DataFrame,
     articles: DataFrame,
@@ -97,6 +100,7 @@ def read_poles(spark: SparkSession, folder: str) -> DataFrame:
     return Artifacts(spark, folder).read("poles", schema)
 
 
+@temporary_tables()
 def cohesion_report(
     factors: DataFrame, space: DataFrame, output_dir: str, *, n_topics: int | None = None, dims: int | None = None
 ) -> DataFrame:

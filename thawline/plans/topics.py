@@ -23,7 +23,7 @@ from thawline.operators.subspace import Spectrum
 from thawline.plans.matrices import TermMatrix
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
-from thawline.sources.scratch import materialize
+from thawline.sources.scratch import materialize, temporary_tables
 from thawline.sources.tables import SCHEMAS, small_table
 
 VALIDATION_SCHEMA = "n_users long, n_cells long, prediction_error double, cohesion double"
@@ -54,6 +54,7 @@ def read_doc_factors(spark: SparkSession, folder: str) -> DataFrame:
     return Artifacts(spark, folder).read("doc_factors", SCHEMAS["doc_vectors"])
 
 
+@temporary_tables()
 def learn_content_prior(
     spark: SparkSession, tf_idf_dir: str, output_dir: str, *, rank: int = defaults.SVD_RANK
 ) -> Decomposition:
@@ -76,6 +77,7 @@ def adopt_embeddings(embeddings: DataFrame, docs: DataFrame, output_dir: str) ->
     return Artifacts(docs.sparkSession, output_dir).write("doc_factors", factors)
 
 
+@temporary_tables()
 def decompose_matrix(
     cells: DataFrame,
     output_dir: str,
@@ -109,6 +111,7 @@ def decompose_matrix(
     return Decomposition(Spectrum(spectrum.values, tables["singular_vectors"]), tables["row_embeddings"])
 
 
+@temporary_tables()
 def fit_joint_topics(
     cells: DataFrame,
     embeddings: DataFrame,
@@ -129,6 +132,7 @@ def fit_joint_topics(
     return _store_fit(*descend(training, objective), training, objective, output)
 
 
+@temporary_tables()
 def fit_joint_topics_validated(
     cells: DataFrame,
     embeddings: DataFrame,
@@ -145,6 +149,7 @@ def fit_joint_topics_validated(
     return _fit_and_validate(*_masked_training(_of_users(cells, users), embeddings, schedule, dims), objective, output)
 
 
+@temporary_tables()
 def tune_joint_topics(
     cells: DataFrame,
     embeddings: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thawline.sources.files import resolve
 
 _choosing_folder = threading.Lock()
-_block_tables: ContextVar[list[str]] = ContextVar("block_tables")
+_block_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("block_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,14 +49,14 @@ def materialize(frame: DataFrame, *, partition_by: str | None = None, reader: Sp
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate tables of a block when it ends. Its results must be written elsewhere by then."""
+def temporary_tables() -> Iterator[None]:
+    """Free the intermediate tables of a block or decorated job when it ends. Its results must not read them."""
     token = _block_tables.set(written := [])
     try:
         yield
     finally:
         _block_tables.reset(token)
-        for path in written:
+        for spark, path in written:
             _remove(spark, path)
 
 
@@ -79,7 +79,7 @@ class LoopState:
 
 def _new_table(spark: SparkSession) -> str:
     path = new_folder(spark, "table")
-    _block_tables.get([]).append(path)
+    _block_tables.get([]).append((spark, path))
     return path
 
 

@@ -80,19 +80,33 @@ class KeyedStore:
         return self._overlay(name, tables[name]["schema"], tables[name]["layers"])
 
     def commit(
-        self, *, replace: Mapping[str, DataFrame] | None = None, upsert: Mapping[str, DataFrame] | None = None
+        self,
+        *,
+        replace: Mapping[str, DataFrame] | None = None,
+        upsert: Mapping[str, DataFrame] | None = None,
+        batch: int | None = None,
     ) -> None:
-        """Replace some tables whole and upsert into others, all of it or nothing."""
+        """Replace some tables whole and upsert into others, all of it or nothing, as a stream's `batch` if any."""
         tables, version = self._tables(), self._versions.begin()
-        writes = {name: partial(self._add_layer, version, name, rows, []) for name, rows in (replace or {}).items()}
+        writes = {}
+        for name, rows in (replace or {}).items():
+            writes[name] = partial(self._add_layer, version, name, rows, [])
         for name, rows in (upsert or {}).items():
-            writes[name] = partial(self._add_layer, version, name, rows, tables.get(name, {}).get("layers", []))
+            earlier = tables[name]["layers"] if name in tables else []
+            writes[name] = partial(self._add_layer, version, name, rows, earlier)
         tables.update(zip(writes, concurrently(self._root.spark, *writes.values())))
-        self._versions.finish(version, {"tables": tables})
+        self._versions.finish(version, {"tables": tables, "batch": batch})
+
+    def last_batch(self) -> int | None:
+        """The `batch` of the latest commit."""
+        return self._manifest().get("batch")
 
     def _tables(self) -> dict[str, dict]:
+        return self._manifest().get("tables", {})
+
+    def _manifest(self) -> dict[str, Any]:
         latest = self._versions.latest()
-        return latest.read_record(MANIFEST)["tables"] if latest else {}
+        return latest.read_record(MANIFEST) if latest else {}
 
     def _add_layer(self, version: Artifacts, name: str, rows: DataFrame, layers: list[dict]) -> dict:
         schema = rows.schema.toDDL()
@@ -113,11 +127,11 @@ class KeyedStore:
         base, *patches = (self._root.read(layer["path"], schema) for layer in layers)
         if not patches:
             return base
-        changes = reduce(DataFrame.union, (patch.withColumn("_age", F.lit(-i)) for i, patch in enumerate(patches)))
-        newest = changes.groupBy(key).agg(F.min("_age").alias("_age"))
+        changes = reduce(DataFrame.union, (patch.withColumn("_layer", F.lit(i)) for i, patch in enumerate(patches)))
+        newest = changes.groupBy(key).agg(F.max("_layer").alias("_layer"))
         if len(patches) > 1:
-            changes = join_by_key(changes, newest, [*key, "_age"], "semi")
-        return join_by_key(base, newest, key, "anti").unionByName(changes.drop("_age")).select(base.columns)
+            changes = join_by_key(changes, newest, [*key, "_layer"], "semi")
+        return join_by_key(base, newest, key, "anti").unionByName(changes.drop("_layer")).select(base.columns)
 
 
 def _first_layer_to_fold(sizes: list[int]) -> int:

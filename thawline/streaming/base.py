@@ -15,9 +15,9 @@ from thawline.sources.store import KeyedStore
 class StreamJob(ABC):
     """Keeps the tables in `<folder>/tables` current, with its progress in `<folder>/checkpoint`.
 
-    A micro-batch commits the new values of the keys it changed, never increments. Spark repeats an
-    interrupted batch after a restart, which then writes the same values again, so stopping at any
-    moment neither loses nor double-counts a row.
+    A micro-batch's rows are committed together with its number. Spark repeats an interrupted batch
+    after a restart, and one that was already committed is skipped, so stopping at any moment neither
+    loses nor double-counts a row.
     """
 
     keys: ClassVar[Mapping[str, Sequence[str]]]
@@ -31,7 +31,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process `source` every `interval` (such as '1 minute'), or once for all that has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.changes(source).writeStream.foreachBatch(self._run_batch)
+        writer = self.changes(source).writeStream.foreachBatch(self.commit_batch)
         return writer.outputMode("update").trigger(**trigger).option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -39,22 +39,30 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.result()
 
+    def commit_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch to the store, unless it is there already."""
+        committed = self.store.last_batch()
+        if committed is not None and batch_id < committed:
+            raise RuntimeError(f"{self._checkpoint} is behind the stored tables; start again in a new folder")
+        if batch_id == committed:
+            # The state store moves on only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+            return
+        with temporary_tables():
+            self.store.commit(upsert=self.upserts(changed), batch=batch_id)
+
     @abstractmethod
     def changes(self, source: DataFrame) -> DataFrame:
-        """The streaming plan, which emits the rows that a micro-batch changes."""
+        """The streaming plan, which emits what a micro-batch adds or changes."""
 
     @abstractmethod
-    def apply(self, changed: DataFrame) -> None:
-        """Commit one micro-batch. Applying it twice must give the same tables."""
+    def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
+        """By table, the new rows of the keys that a micro-batch of `changes` affects."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The current result, read from the store."""
 
-    def _run_batch(self, changed: DataFrame, _batch_id: int) -> None:
-        with temporary_tables(self._spark):
-            self.apply(changed)
-
     def _hold(self, changed: DataFrame) -> DataFrame:
         """A micro-batch as a stored table of the job's own session, where plans adapt to size and skew."""
         return materialize(changed, reader=self._spark)

@@ -1,7 +1,7 @@
 """Results over the live edit log.
 
 Edits arrive late and more than once, with no limit on either, so there is no watermark: the state
-store remembers every edit id and holds the running totals.
+store remembers every edit id, and holds the running counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from thawline import defaults
 from thawline.functions.text import month_label, month_start
 from thawline.functions.vectors import vector_sum
 from thawline.operators.activity import both_ends
-from thawline.operators.cleaning import drop_anonymous, drop_bots, edit_id, keep_articles
+from thawline.operators.cleaning import drop_anonymous, drop_bots, edit_id, interaction_matrix, keep_articles
 from thawline.operators.factors import dimensions, round_factors
+from thawline.operators.joins import join_by_key, keep_ids
 from thawline.operators.ordering import top_per_group
 from thawline.streaming.base import StreamJob
 
@@ -42,8 +43,8 @@ class ActivityStream(StreamJob):
         )
         return counts.withColumn("active", F.col("edits") >= self._min_edits)
 
-    def apply(self, changed: DataFrame) -> None:
-        self.store.commit(upsert={"activity": changed})
+    def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
+        return {"activity": changed}
 
     def result(self) -> DataFrame:
         return self.store.read("activity")
@@ -62,9 +63,9 @@ class MatrixStream(StreamJob):
         edits = _once(drop_bots(source, self._bot_names), "user_id", "doc_id")
         return edits.groupBy("user_id", "doc_id").agg(F.count("*").alias("edits"), F.max("rev_id").alias("last_rev_id"))
 
-    def apply(self, changed: DataFrame) -> None:
+    def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
         # The catalogue is joined here, with cells rather than edits and where a hot doc can be split.
-        self.store.commit(upsert={"matrix": keep_articles(self._hold(changed), self._articles)})
+        return {"matrix": keep_articles(self._hold(changed), self._articles)}
 
     def result(self) -> DataFrame:
         return self.store.read("matrix")
@@ -83,7 +84,7 @@ class MonthlyPopularityStream(StreamJob):
         counts = _once(source, "doc_id", "rev_ts").groupBy(month_start("rev_ts").alias("month"), "doc_id").count()
         return counts.select(month_label("month").alias("edit_month"), "doc_id", F.col("count").alias("edits"))
 
-    def apply(self, changed: DataFrame) -> None:
+    def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
         # Counts only grow, so a month's new leaders are among its old leaders and the docs that changed.
         contenders = changed
         if self.store.has("rankings"):
@@ -92,7 +93,7 @@ class MonthlyPopularityStream(StreamJob):
             both = changed.unionByName(leaders.drop("pop_rank"))
             contenders = both.groupBy("edit_month", "doc_id").agg(F.max("edits").alias("edits"))
         ranked = top_per_group(contenders, ["edit_month"], [F.desc("edits"), "doc_id"], self._k, "pop_rank")
-        self.store.commit(upsert={"rankings": ranked.select("edit_month", "pop_rank", "doc_id", "edits")})
+        return {"rankings": ranked.select("edit_month", "pop_rank", "doc_id", "edits")}
 
     def result(self) -> DataFrame:
         return self.store.read("rankings")
@@ -105,18 +106,24 @@ class TopicAnswersStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, factors: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._factors = factors
+        self._factors, self._dims = factors.select("doc_id", "vec"), dimensions(factors)
 
     def changes(self, source: DataFrame) -> DataFrame:
-        edits = _once(source, "user_id", "doc_id").join(self._factors, "doc_id")
-        total = vector_sum("vec", dimensions(self._factors)).cast("array<double>")
-        return round_factors(edits.groupBy("user_id").agg(F.count("*").alias("edits"), total.alias("vec")))
-
-    def apply(self, changed: DataFrame) -> None:
-        self.store.commit(upsert={"projections": changed})
+        return _once(source, "user_id", "doc_id")
+
+    def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
+        # A join inside the stream would shuffle all doc vectors for every batch, and could not split a hot doc.
+        cells = self._hold(interaction_matrix(changed))
+        parts = join_by_key(cells, keep_ids(self._factors, cells, "doc_id"), "doc_id")
+        parts = parts.select("user_id", "edits", "vec", F.col("edits").alias("weight"))
+        if self.store.has("projections"):
+            earlier = keep_ids(self.store.read("projections"), cells, "user_id")
+            parts = parts.unionByName(earlier.withColumn("weight", F.lit(1)))
+        total = vector_sum("vec", self._dims, "weight").cast("array<double>")
+        return {"projections": parts.groupBy("user_id").agg(F.sum("edits").alias("edits"), total.alias("vec"))}
 
     def result(self) -> DataFrame:
         strengths = F.transform("vec", F.abs)
         strongest = (F.array_position(strengths, F.array_max(strengths)) - 1).cast("int")
-        users = self.store.read("projections").withColumn("topic", strongest)
+        users = round_factors(self.store.read("projections")).withColumn("topic", strongest)
         return users.select("user_id", "edits", "topic", F.get("vec", "topic").alias("projection"))

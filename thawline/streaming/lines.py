@@ -31,13 +31,13 @@ class IngestStream(StreamJob):
         winners = slim.groupBy(F.col("rev_id").alias("edit"), F.when(malformed, F.col("line_id")).alias("stray"))
         return winners.agg(F.max_by(F.struct(*slim.columns), "line_id").alias("line")).select("line.*")
 
-    def apply(self, changed: DataFrame) -> None:
+    def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
         lines = self._hold(changed)
         edits = flag_ids(feeds.accepted(lines), bot_list(self._bot_names), "user_name", "by_bot")
         edits = flag_ids(edits, real_articles(self._articles), "doc_id", "on_article")
         usable = (F.col("user_id") != defaults.ANONYMOUS_USER) & ~F.col("by_bot") & F.col("on_article")
         edits = edits.select("rev_id", "doc_id", "user_id", "user_name", usable.alias("usable"))
-        self.store.commit(upsert={"edits": edits, "quarantine": feeds.rejected(lines)})
+        return {"edits": edits, "quarantine": feeds.rejected(lines)}
 
     def result(self) -> DataFrame:
         return self.store.read("edits")

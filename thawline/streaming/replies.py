@@ -30,14 +30,14 @@ class NewcomerStream(StreamJob):
     def changes(self, source: DataFrame) -> DataFrame:
         return source.withColumn("fault", reply_fault(self._n_questions))
 
-    def apply(self, changed: DataFrame) -> None:
+    def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
         arrived = self._hold(changed)
         replies = arrived.where(F.isnull("fault")).drop("fault")
         if self.store.has("replies"):
             replies = replies.unionByName(keep_ids(self.store.read("replies"), replies, "user_id"))
         current = materialize(current_replies(replies, self._n_questions))
         faulty = arrived.where(F.isnotnull("fault")).distinct()
-        self.store.commit(upsert={"replies": current, "lists": self._lists(current), "set_aside": faulty})
+        return {"replies": current, "lists": self._lists(current), "set_aside": faulty}
 
     def result(self) -> DataFrame:
         return self.store.read("lists").select("user_id", F.inline("docs"))
