@@ -7,9 +7,10 @@ The only things ever removed are such tables, by the loop or block that wrote th
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,24 @@ def temporary_tables() -> Iterator[None]:
             _remove(spark, path)
 
 
+def frees_unread_tables(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator so that, of the intermediate tables it writes, only those that its result reads stay."""
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _block_tables.get([])
+        with temporary_tables():
+            result = operator(*args, **kwargs)
+            written = _block_tables.get()
+            read = {name for file in result.inputFiles() for name in file.split("/")} if written else set()
+            for table in [table for table in written if table[1].rpartition("/")[2] in read]:
+                written.remove(table)
+                outer.append(table)
+        return result
+
+    return run
+
+
 class LoopState:
     """The tables that a loop rewrites on every pass. Only the latest `depth` of them are kept."""
 
