@@ -25,6 +25,7 @@ from thawline.sources.scratch import frees_unread_tables, materialize
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 50
 _SHORTEST_STEP = 1e-3
+_ROWS_PER_TASK = 100_000
 
 # Documents at the cap add no curvature. Counting a little keeps the step finite when all of a source are.
 _CURVATURE_AT_CAP = 0.01
@@ -80,7 +81,7 @@ def plan_mix(
         sized = sized.withColumn("x", F.array(length_band(F.col("size")).cast("double")))
     sized, n_covariates = materialize(sized), len(covariates or [0])
 
-    cells = materialize(sized.groupBy("key", "x").agg(F.sum("size").alias("tokens")))
+    cells = _compact(materialize(sized.groupBy("key", "x").agg(F.sum("size").alias("tokens"))))
     targets = _targets(cells, weights, budget, max_copies)
     tilts, rate = _balance(cells, targets, n_covariates, max_copies, slack)
     rated = materialize(join_by_key(sized, broadcast_if_few(tilts), "key").withColumn("rate", rate).drop("x", "tilt"))
@@ -110,9 +111,14 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
+def _compact(stored: DataFrame) -> DataFrame:
+    """A table that is read many times, in no more partitions than its rows call for."""
+    return stored.coalesce(stored.count() // _ROWS_PER_TASK + 1)
+
+
 def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Each source's `source_size` and `target`: its weight times a level that rises until the budget is spent."""
-    per_source = weights.groupBy(F.struct("source").alias("key")).agg(F.max("weight").alias("weight"))
+    per_source = _compact(weights).groupBy(F.struct("source").alias("key")).agg(F.max("weight").alias("weight"))
     sizes = cells.groupBy("key").agg(F.sum("tokens").alias("source_size")).join(per_source, "key", "left")
     sources = materialize(sizes.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
     limit, level, n_full = F.col("source_size") * float(max_copies), 0.0, None
