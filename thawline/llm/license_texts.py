@@ -94,13 +94,13 @@ _COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-LEAD_INS = tuple(" ".join(words) + " " for words in product(_SUBJECTS, _VERBS, ["under"], ["", "the", "a"]))
+LEAD_INS = tuple(" ".join(words) + " " for words in product(_SUBJECTS, _VERBS, ["under"], ["", "the"]))
 
 
 def names() -> list[tuple[str, str]]:
     """(identifier, name) for each way in which a notice may name a licence after one of `LEAD_INS`."""
     commons = {
-        f"CC-{code}-4.0": [f"Creative Commons {terms} 4.0 International License"]
+        f"CC-{code}-4.0": [f"{a}Creative Commons {terms} 4.0 International License" for a in ("", "a ")]
         for code, terms in _COMMONS_TERMS.items()
     }
     return [(key, name) for key, long in (_NAMES | commons).items() for name in (key, f"{key} License", *long)]
