@@ -1,4 +1,4 @@
-"""The joint model's step, loss and sharded descent, against dense NumPy."""
+"""The joint model's step, loss and distributed descent, against dense NumPy."""
 
 from dataclasses import replace
 
@@ -12,7 +12,7 @@ from thawline.operators.factors import FactorModel
 from thawline.operators.joint import fit, objective
 from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.settings import Objective, Schedule
-from thawline.operators.joint.training import prepare_training, shard_layout
+from thawline.operators.joint.training import count_blocks, idle_rows, prepare_training
 from thawline.plans import topics
 from thawline.plans.topics import Validation
 from thawline.sources.artifacts import Artifacts
@@ -61,14 +61,21 @@ def test_a_step_on_all_pairs_follows_the_gradient_of_the_stated_loss(table):
     assert_rows(loss, [(4, 4, *terms(p, q)[:3], sum(terms(p, q)[:3]))])
 
 
-def test_without_lag_the_shards_take_exactly_the_synchronous_steps(table):
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}],
+    ids=["default", "as on large data"],
+)
+def test_the_descent_takes_exactly_the_synchronous_steps(table, spark_settings, settings):
+    spark_settings(settings)
     random = np.random.default_rng(1)
     edits = random.geometric(0.4, (110, 140)) - 1
     cells, embeddings = table("cells", cells_of(edits)), table("doc_vectors", factor_rows(random.normal(size=(140, 6))))
-    schedule = Schedule(steps=18, batch_cells=7, batch_pairs=3, rate=0.01, decay_steps=5, report_steps=8, lag=0)
+    schedule = Schedule(steps=18, batch_cells=7, batch_pairs=3, rate=0.01, decay_steps=5, report_steps=8)
     training = prepare_training(cells, embeddings, schedule, dims=4)
-    model, losses = fit.descend(training, STRICT)
-    assert all(not start.where("NOT active").isEmpty() for start in (training.start.users, training.start.docs))
+    model, losses, shortened_moves = fit.descend(training, STRICT)
+    assert shortened_moves == 0
+    assert all(not idle_rows(start).isEmpty() for start in (training.start.users, training.start.docs))
 
     prior = vectors_of(training.start.docs)[1]
     expected = vectors_of(training.start.users)[1], prior
@@ -84,19 +91,29 @@ def test_without_lag_the_shards_take_exactly_the_synchronous_steps(table):
     assert [loss.step for loss in losses] == [8, 16, 18] and losses[-1][1:] == approx(final[2:], rel=1e-5)
 
 
-def test_legs_cover_all_steps_within_the_lag():
-    schedule = Schedule()
-    legs = schedule.legs()
-    assert [step for leg in legs for step in leg] == list(range(500)) and len(legs) == 46
-    assert max(sum(map(schedule.rate_at, leg)) for leg in legs) == approx(2 * schedule.rate)
-    assert len(replace(schedule, lag=0).legs()) == 500 and schedule.lookahead(range(4), range(4, 5)) == 0
+def test_only_a_move_that_overshoots_is_shortened_and_only_if_asked(table):
+    edits = np.vstack([np.full(12, 500), np.eye(12, dtype=int)])
+    embeddings = table("doc_vectors", factor_rows(np.random.default_rng(4).normal(size=(12, 2))))
+    schedule = Schedule(steps=1, batch_pairs=0, rate=0.01)
+    training = prepare_training(table("cells", cells_of(edits)), embeddings, schedule)
+    p, q = vectors_of(training.start.users)[1], vectors_of(training.start.docs)[1]
+    plain = dense.joint_step(edits, (p, q), q, edits.nonzero(), schedule.rate)[0]
+
+    unguarded = fit.descend(replace(training, schedule=replace(schedule, shorten_overshoots=False)))
+    assert unguarded.shortened_moves == 0 and vectors_of(unguarded.model.users)[1] == approx(plain, abs=1e-5)
+    guarded = fit.descend(training)
+    hot, *others = vectors_of(guarded.model.users)[1]
+    assert guarded.shortened_moves == 1 and np.array(others) == approx(plain[1:], abs=1e-5)
+    along_the_move = np.linspace(p[0], plain[0], 10_001)
+    own_loss = (dense.confidence(edits[0]) * (1 - along_the_move @ q.T) ** 2).sum(1) + (along_the_move**2).sum(1)
+    assert own_loss[-1] > own_loss[0] and hot == approx(along_the_move[own_loss.argmin()], abs=1e-3)
 
 
-def test_shards_follow_the_active_rows_and_are_never_just_one():
-    def shards(n_rows, **schedule):
-        return shard_layout(n_rows, n_rows, 50, Schedule(**schedule)).per_kind
+def test_blocks_follow_the_nodes_and_the_batch_and_are_never_just_one():
+    def blocks(n_nodes, **schedule):
+        return count_blocks(n_nodes, 50, Schedule(**schedule))
 
-    assert 1 < shards(10) < shards(10**6) < shards(10**9) < 200 < shards(10**9, batch_cells=10**7) < 2_000
+    assert 1 < blocks(10) < blocks(10**6) < blocks(10**7) < blocks(10**7, batch_cells=10**7) < 2_000
 
 
 def test_a_user_with_a_third_of_the_cells_and_huge_counts_does_not_blow_up_the_fit(spark, table, tmp_path):
@@ -114,7 +131,9 @@ def test_a_user_with_a_third_of_the_cells_and_huge_counts_does_not_blow_up_the_f
     assert (users, docs) == (list(range(121)), list(range(60))) and np.abs(np.vstack([p, q])).max() < 10
     stored = Artifacts(spark, tmp_path)
     assert [loss["step"] for loss in stored.read_record("losses")["losses"]] == [20, 30]
-    assert stored.read_record("parameters").items() >= {"dims": 2, "rate": 0.005, "sparsity_weight": 0.1}.items()
+    parameters = stored.read_record("parameters")
+    assert parameters.items() >= {"dims": 2, "rate": 0.005, "sparsity_weight": 0.1, "shorten_overshoots": True}.items()
+    assert parameters["shortened_moves"] > 0
 
 
 def test_a_fit_that_diverges_fails_instead_of_writing(table, tmp_path):
@@ -135,7 +154,7 @@ def test_a_fit_that_diverges_fails_instead_of_writing(table, tmp_path):
         lambda: Schedule(steps=0),
         lambda: Schedule(batch_cells=1.5),
         lambda: Schedule(rate=0),
-        lambda: Schedule(lag=-1),
+        lambda: Schedule(shorten_overshoots="no"),
         lambda: topics.fit_joint_topics(None, None, "unused", dims=0),
         lambda: topics.tune_joint_topics(None, None, "unused", candidates=[]),
     ],

@@ -1,4 +1,6 @@
-"""Conversions between Arrow columns of equally long vectors and NumPy matrices."""
+"""Conversions between Arrow columns of vectors and NumPy matrices, and batches that hold whole groups."""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,33 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), dims)
 
 
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    """Turn the rows of a matrix into an `array<double>` column."""
+def to_padded_matrix(vectors: pa.Array, dims: int) -> np.ndarray:
+    """A matrix with one row per vector, shorter ones filled up with zeros."""
+    matrix = np.zeros((len(vectors), dims))
+    matrix[np.arange(dims) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
+def to_vectors(matrix: np.ndarray, dtype: type = np.float64) -> pa.Array:
+    """Turn the rows of a matrix into an array column, by default of doubles."""
     n_rows, dims = matrix.shape
     offsets = np.arange(n_rows + 1, dtype=np.int32) * dims
-    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, dtype=np.float64).ravel())
+    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, dtype=dtype).ravel())
+
+
+def run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by an integer `key` so that no group spans two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = int(run_starts(batch[key].to_numpy())[-1])
+        if last_group or (held and held[-1][key][-1] != batch[key][0]):
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
+            held = []
+        held.append(batch.slice(last_group))
+    if held:
+        yield pa.concat_batches(held)

@@ -1,6 +1,5 @@
 """The joint topic model: topics that explain who edits what while staying close to the docs' content.
 
 `settings` states the objective and the schedule, and `objective` evaluates it on tables. `batches`
-draws the samples, `training` prepares a descent and `fit` runs it: `shard` is one task's part in
-that, and `exchange` the shuffles between the tasks.
+draws the samples, `training` prepares a descent, `step` is one step of it and `fit` runs them all.
 """

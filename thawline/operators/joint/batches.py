@@ -19,6 +19,7 @@ from thawline.operators.matrix import decode_ids
 from thawline.operators.ordering import dense_index
 from thawline.operators.sampling import PAIR
 from thawline.session import concurrently
+from thawline.sources.scratch import materialize
 
 SAMPLE_FIELDS = ("user_id", "doc_id", "edits")
 
@@ -26,6 +27,9 @@ _BLOCK_CELLS = 1_000_000
 _MIN_BLOCKS = 8
 _SCRAP_SLOTS, _PIECE_SLOTS = 100, 65_536
 
+# The pool holds about this many cells per draw, and so many spare ones that it never falls short of a batch.
+_POOL_PER_DRAW, _SPARE_CELLS = 4, 100
+
 
 def draw_batches(cells: DataFrame, users: DataFrame, docs: DataFrame, schedule: Schedule) -> DataFrame:
     """For each step: distinct edited cells, then pairs of any of the `users` and `docs`.
@@ -36,7 +40,7 @@ def draw_batches(cells: DataFrame, users: DataFrame, docs: DataFrame, schedule:
     per_step = min(schedule.batch_cells, n_cells)
     edited, user_index, doc_index = concurrently(
         cells.sparkSession,
-        lambda: _draw_cells(cells, n_cells, per_step, schedule),
+        lambda: _draw_cells(*thin_cells(cells, n_cells, schedule), per_step, schedule),
         lambda: dense_index(users, "user_id", "user_idx"),
         lambda: dense_index(docs, "doc_id", "doc_idx"),
     )
@@ -61,6 +65,17 @@ def sample_training_cells(
     )
 
 
+def thin_cells(cells: DataFrame, n_cells: int, schedule: Schedule) -> tuple[DataFrame, int]:
+    """A random pool of the cells in proportion to all draws, and about its size. Only the pool is shuffled.
+
+    Each cell enters with the same chance, so a uniform draw from the pool is a uniform draw from all cells.
+    """
+    wanted = _POOL_PER_DRAW * schedule.batch_cells * schedule.steps + _SPARE_CELLS
+    if n_cells <= wanted:
+        return cells, n_cells
+    return cells.where(random_below(n_cells, schedule.seed, "pool", *PAIR) < wanted), wanted
+
+
 def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedule) -> DataFrame:
     """Draw places among the cells, and send each place to the hashed block of cells that holds it."""
     seed = schedule.seed
@@ -72,7 +87,7 @@ def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedul
     def draw_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in (step for batch in batches for step in batch["id"].to_pylist()):
             random = np.random.default_rng([seed, step])
-            places = np.sort(random.choice(n_cells, per_step, replace=False, shuffle=False))
+            places = np.sort(random.choice(starts[-1], per_step, replace=False, shuffle=False))
             bounds = np.searchsorted(places, starts)
             hit = np.flatnonzero(np.diff(bounds))
             within = places - np.repeat(starts[:-1], np.diff(bounds))
@@ -115,7 +130,9 @@ def _draw_pairs(
         random_below(n_users, schedule.seed, "pair_user", "id").alias("user_idx"),
         random_below(n_docs, schedule.seed, "pair_doc", "id").alias("doc_idx"),
     )
-    pairs = decode_ids(draws, user_index, doc_index).join(cells, PAIR, "left").fillna({"edits": 0})
+    # Stored, the pairs have a known size, so the cells can be narrowed to them without a shuffle.
+    pairs = materialize(decode_ids(draws, user_index, doc_index))
+    pairs = pairs.join(materialize(cells.join(pairs, PAIR, "semi")), PAIR, "left").fillna({"edits": 0})
     pieces = pairs.groupBy("step", F.floor(F.col("slot") / _PIECE_SLOTS)).agg(
         F.min("slot").alias("first_slot"),
         F.sort_array(F.collect_list(F.struct("slot", *SAMPLE_FIELDS))).alias("samples"),

@@ -1,7 +1,7 @@
 """Mini-batch descent of the joint model.
 
-The active users and docs are hashed into shards and stepped there. The idle ones stay in their tables
-and are brought up to date once, at the end.
+The nodes take every step together. The idle users and docs stay in their tables and are brought up
+to date once, at the end.
 """
 
 import logging
@@ -13,21 +13,33 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.vectors import dot, times_matrix
-from thawline.operators.activity import DOC, USER, of_kind
+from thawline.functions.vectors import dot, minus, squared_length, times_matrix
+from thawline.operators.activity import DOC, USER, of_kind, stack_kinds
 from thawline.operators.factors import FactorModel
 from thawline.operators.joins import join_by_key
-from thawline.operators.joint import exchange
 from thawline.operators.joint.objective import excess_over_unedited
 from thawline.operators.joint.settings import Objective
+from thawline.operators.joint.step import Descent
 from thawline.operators.joint.training import Training, idle_rows
-from thawline.session import concurrently
-from thawline.sources.scratch import LoopState, materialize
+from thawline.session import concurrently, with_settings
+from thawline.sources.scratch import LoopState, materialize, reopen
+from thawline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# The shards are stored after this many meetings, which bounds the plan and the work lost with an executor.
-_MEETINGS_PER_SAVE = 16
+# The state is stored at least this often, which bounds the plan and the work lost with an executor.
+_STEPS_PER_SAVE = 10
+
+# A run of steps is one long chain of equal stages, which need no replanning and can share their compiled code.
+# Their shuffle files are of no use once the state is saved.
+_CHAIN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 class Loss(NamedTuple):
@@ -40,72 +52,79 @@ class Loss(NamedTuple):
     total: float
 
 
-def descend(training: Training, objective: Objective = Objective()) -> tuple[FactorModel, list[Loss]]:
-    """Run all steps and return the fitted factors with the reported losses. Divergence is an error."""
-    spark, layout, start = training.sample_mail.sparkSession, training.layout, training.start
-    users = start.users.where("active").select("user_id", "watched", "vec").toDF("id", "watched", "vec")
-    docs = start.docs.where("active").select("doc_id", "watched", "vec", "vec").toDF("id", "watched", "vec", "prior")
-    mail = exchange.post_rows(users, USER, training.dims, layout)
-    mail = mail.union(exchange.post_rows(docs, DOC, training.dims, layout))
-
-    relay = exchange.Relay(layout, training.idle_doc_gram, objective, training.schedule)
-    progress, saves, unread = _Progress(training, objective), LoopState(spark, depth=2), None
-    for first in relay.meetings[::_MEETINGS_PER_SAVE]:
-        mail = relay.run(mail, training.sample_mail, relay.meetings[first : first + _MEETINGS_PER_SAVE])
-        # The reports in the previous save are read while the next steps run.
-        mail, _ = concurrently(spark, partial(saves.replace, mail), partial(progress.read_reports, unread))
-        unread = mail
-    progress.read_reports(unread)
-
-    drifted = idle_rows(start.docs).withColumn("vec", times_matrix("vec", progress.drift))
-    model = FactorModel(
-        idle_rows(start.users).union(exchange.shard_rows(mail, USER, layout)),
-        drifted.union(exchange.shard_rows(mail, DOC, layout)),
+class Fit(NamedTuple):
+    """The fitted factors, the reported losses, and how many moves were shortened because they overshot."""
+
+    model: FactorModel
+    losses: list[Loss]
+    shortened_moves: int
+
+
+def descend(training: Training, objective: Objective = Objective()) -> Fit:
+    """Run all steps. Divergence is an error."""
+    spark, schedule = training.batches.sparkSession, training.schedule
+    chain = with_settings(spark, _CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": str(training.n_blocks)})
+    descent = Descent(objective, schedule, training.dims, training.first_doc, training.n_blocks)
+    nodes, batches = materialize(_nodes(training), reader=chain), reopen(training.batches, chain)
+    starts, nodes = (nodes, nodes.where(F.col("kind") == DOC)), nodes.withColumnRenamed("vec", "start")
+    state, priors = concurrently(spark, *(partial(materialize, descent.to_blocks(rows)) for rows in starts))
+    priors = descent.by_block(priors.select("block", "vectors"))
+
+    state = descent.advance(state, batches, priors, -1)
+    saves, losses, reports = LoopState(chain, depth=2), [], []
+    for done in range(1, schedule.steps + 1):
+        state = descent.advance(state, batches, priors, done - 1)
+        if schedule.reports_after(done) or done % _STEPS_PER_SAVE == 0:
+            # The loss of the previous save is computed while these steps run.
+            state, *reported = concurrently(spark, partial(saves.replace, state), *reports)
+            losses += reported
+            report = partial(_loss, done, descent.to_nodes(state).join(nodes, "node"), training, objective)
+            reports = [report] if schedule.reports_after(done) else []
+    losses += [report() for report in reports]
+
+    fitted = materialize(descent.to_nodes(state).join(nodes, "node").select("kind", "id", "node", "vec"), reader=spark)
+    return Fit(_whole_model(fitted, training), losses, state.agg(F.zeroifnull(F.sum("shortened"))).first()[0])
+
+
+def _nodes(training: Training) -> DataFrame:
+    """Every `node` with its `kind`, its `id` (null for a stand-in), whether it is `watched`, and its first `vec`."""
+    rows = [(DOC, None, training.first_doc + n, False, row) for n, row in enumerate(training.stand_ins.tolist())]
+    schema = "kind string, id long, node long, watched boolean, vec array<double>"
+    stand_ins = small_table(training.batches.sparkSession, rows, schema)
+    nodes = stack_kinds(training.start.users, training.start.docs).where(F.isnotnull("node")).unionByName(stand_ins)
+    return nodes.hint("rebalance")
+
+
+def _loss(done: int, nodes: DataFrame, training: Training, objective: Objective) -> Loss:
+    """The loss as `training_loss` would compute it: all squared predictions on the grid, plus its cells' excess."""
+    is_doc, watched = F.col("kind") == DOC, nodes.where("watched").select("kind", "id", "vec")
+    squares = nodes.select("kind", squared_length(F.when(is_doc, minus("vec", "start")).otherwise(F.col("vec"))))
+
+    entries = watched.select("*", F.posexplode("vec").alias("i", "a")).select("*", F.posexplode("vec").alias("j", "b"))
+    user_gram, doc_gram = (F.sum(F.when(side, F.col("a") * F.col("b"))) for side in (~is_doc, is_doc))
+    everywhere = entries.groupBy("i", "j").agg(F.lit("data"), user_gram * doc_gram).drop("i", "j")
+    users, docs = (of_kind(watched, kind).withColumnRenamed("vec", kind) for kind in (USER, DOC))
+    edited = join_by_key(join_by_key(training.watched_cells, users, "user_id"), docs, "doc_id")
+    excess = edited.withColumn("prediction", dot(USER, DOC)).select(F.lit("data"), excess_over_unedited(objective))
+
+    amounts = squares.union(everywhere).union(excess).toDF("term", "amount")
+    sums = {term: amount or 0.0 for term, amount in amounts.groupBy("term").sum().collect()}
+    terms = (
+        objective.user_weight * (sums.get(USER, 0.0) + training.idle_user_squares),
+        objective.prior_weight * sums.get(DOC, 0.0),
+        sums.get("data", 0.0),
     )
-    return model, progress.losses
-
-
-class _Progress:
-    """The `losses` so far, as `training_loss` would compute them, and the latest `drift` of the idle docs."""
-
-    def __init__(self, training: Training, objective: Objective) -> None:
-        self._training, self._objective = training, objective
-        self.losses: list[Loss] = []
-        self.drift = np.eye(training.dims)
-
-    def read_reports(self, saved: DataFrame | None) -> None:
-        """Log and keep the loss of each step that the saved shards report on."""
-        if saved is None:
-            return
-        training, objective = self._training, self._objective
-        reports = materialize(exchange.shard_reports(saved))
-        is_doc = F.col("kind") == DOC
-        penalties = reports.groupBy("step").agg(
-            F.zeroifnull(F.sum(F.when(~is_doc, F.col("squares")))),
-            F.sum(F.when(is_doc, F.col("squares"))),
-            F.any_value(F.when(is_doc, F.col("drift")), True),
-        )
-        steps, data_terms = concurrently(reports.sparkSession, penalties.collect, self._data_terms(reports).collect)
-        for step, user_squares, doc_squares, drift in sorted(steps):
-            self.drift = np.reshape(drift, self.drift.shape)
-            moved = self.drift - np.eye(training.dims)
-            terms = (
-                objective.user_weight * (user_squares + training.idle_user_squares),
-                objective.prior_weight * (doc_squares + float(np.trace(moved.T @ training.idle_doc_gram @ moved))),
-                dict(data_terms)[step],
-            )
-            self.losses.append(Loss(step, *terms, sum(terms)))
-            log.info("joint model: %s", self.losses[-1])
-            if not math.isfinite(sum(terms)):
-                raise FloatingPointError(f"the fit diverged by step {step}; lower the rate or the overlap weight")
-
-    def _data_terms(self, reports: DataFrame) -> DataFrame:
-        """Per step, all squared predictions on the watched grid plus the excess of its edited cells."""
-        grams = reports.select("step", "kind", F.posexplode("gram")).groupBy("step", "pos")
-        user_entry, doc_entry = (F.sum(F.when(F.col("kind") == kind, F.col("col"))) for kind in (USER, DOC))
-        everywhere = grams.agg(user_entry * doc_entry).drop("pos")
-        watched = reports.select("step", "kind", F.inline(F.arrays_zip("ids", "vecs")).alias("id", "vec"))
-        users, docs = (of_kind(watched, kind).withColumnRenamed("vec", kind) for kind in (USER, DOC))
-        edited = join_by_key(join_by_key(self._training.watched_cells, users, "user_id"), docs, ["doc_id", "step"])
-        excess = edited.withColumn("prediction", dot(USER, DOC)).select("step", excess_over_unedited(self._objective))
-        return everywhere.union(excess).toDF("step", "amount").groupBy("step").agg(F.zeroifnull(F.sum("amount")))
+    loss = Loss(done, *terms, sum(terms))
+    log.info("joint model: %s", loss)
+    if not math.isfinite(loss.total):
+        raise FloatingPointError(f"the fit diverged by step {done}; lower the rate or the overlap weight")
+    return loss
+
+
+def _whole_model(fitted: DataFrame, training: Training) -> FactorModel:
+    """The fitted nodes with the idle users, and with the idle docs moved as their stand-ins were."""
+    moved = [row.vec for row in fitted.where(F.isnull("id")).orderBy("node").take(training.dims)]
+    drift = np.linalg.pinv(training.stand_ins) @ np.reshape(moved, training.stand_ins.shape)
+    users, docs = (of_kind(fitted.select("kind", "id", "vec").dropna(), kind) for kind in (USER, DOC))
+    drifted = idle_rows(training.start.docs).withColumn("vec", times_matrix("vec", drift))
+    return FactorModel(idle_rows(training.start.users).union(users), drifted.union(docs))

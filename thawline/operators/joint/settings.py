@@ -2,8 +2,6 @@
 
 import math
 from dataclasses import asdict, dataclass
-from itertools import accumulate, pairwise
-from statistics import fmean
 
 import numpy as np
 from pyspark.sql import Column
@@ -11,9 +9,6 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 
-# A shard holds the samples of a whole leg at once.
-_MAX_LEG_STEPS = 40
-
 
 @dataclass(frozen=True)
 class Objective:
@@ -53,10 +48,9 @@ class Schedule:
 
     Gradients are summed over a batch, not averaged, so a larger batch needs a lower `rate`.
 
-    Users and docs take every step, but exchange vectors only between legs: runs of steps whose rates
-    add up to at most `lag` times the first rate. With `lag` 0 every step is a leg and the descent is
-    exactly synchronous. The default needs 46 exchanges for 500 steps, and in trials moved the fitted
-    vectors less than drawing other batches does.
+    A hot user or doc can fill so much of a batch that its move would raise its own loss, and the fit
+    would blow up. With `shorten_overshoots` such a move, and no other, ends where that loss is least.
+    A fit records how often this happened.
     """
 
     steps: int = 500
@@ -65,7 +59,7 @@ class Schedule:
     rate: float = 1e-3
     decay_steps: int = 25
     report_steps: int = 20
-    lag: float = 2.0
+    shorten_overshoots: bool = True
     seed: int = defaults.SEED
 
     def __post_init__(self) -> None:
@@ -74,9 +68,11 @@ class Schedule:
             value = getattr(self, name)
             if not isinstance(value, int) or value < minimum:
                 raise ValueError(f"{name} must be a whole number of at least {minimum}, not {value!r}")
-        _check_amounts(rate=self.rate, lag=self.lag)
+        _check_amounts(rate=self.rate)
         if self.rate == 0:
             raise ValueError("rate must be above 0")
+        if not isinstance(self.shorten_overshoots, bool):
+            raise ValueError(f"shorten_overshoots must be true or false, not {self.shorten_overshoots!r}")
 
     def rate_at(self, step: int) -> float:
         """The step size of a step, counted from 0."""
@@ -86,22 +82,6 @@ class Schedule:
         """Whether the loss is reported once that many steps are done."""
         return steps_done % self.report_steps == 0 or steps_done == self.steps
 
-    def legs(self) -> list[range]:
-        """All steps, cut into the runs between two exchanges."""
-        starts, travelled = [0], self.rate
-        for step in range(1, self.steps):
-            travelled += self.rate_at(step)
-            if travelled > self.lag * self.rate * (1 + 1e-9) or step - starts[-1] == _MAX_LEG_STEPS:
-                starts.append(step)
-                travelled = self.rate_at(step)
-        return [range(start, stop) for start, stop in pairwise([*starts, self.steps])]
-
-    def lookahead(self, done: range, coming: range) -> float:
-        """How far a vector is, on average, into the `coming` leg, as a share of its move in the one `done`."""
-        if not done or not coming:
-            return 0.0
-        return fmean(accumulate(map(self.rate_at, coming[:-1]), initial=0.0)) / sum(map(self.rate_at, done))
-
 
 def _check_amounts(**amounts: float) -> None:
     for name, value in amounts.items():

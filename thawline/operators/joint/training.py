@@ -1,7 +1,11 @@
 """What is made once before a descent: the prior, the start, and the batches of all steps.
 
 Drawing the batches first shows which users and docs will ever be sampled. Only those, and the ones
-that the loss is watched on, are active. The cost of a step so follows the batches, not the model.
+that the loss is watched on, become nodes. The cost of a step so follows the batches, not the model.
+
+The idle docs still feel the overlap penalty and add to Q'Q. That penalty is one linear map for all
+docs, so a few stand-ins with the same Gram matrix take their place exactly, and each idle doc stays
+the same combination of the stand-ins throughout.
 """
 
 import math
@@ -12,39 +16,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thawline.functions.vectors import squared_length
-from thawline.operators.activity import DOC, USER
+from thawline.operators.activity import DOC, USER, both_ends
 from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior
-from thawline.operators.joins import flag_ids, keep_ids
-from thawline.operators.joint.batches import draw_batches
-from thawline.operators.joint.exchange import Layout, post_samples, sampled_ids
+from thawline.operators.joins import keep_ids
+from thawline.operators.joint.batches import SAMPLE_FIELDS, draw_batches
 from thawline.operators.joint.objective import LOSS_DOC_SHARE, LOSS_USER_SHARE, init_user_factors, loss_sample
 from thawline.operators.joint.settings import Schedule
-from thawline.session import concurrently
+from thawline.operators.joint.step import block_of
+from thawline.operators.matrix import encode_ids
+from thawline.operators.ordering import dense_index
+from thawline.session import concurrently, max_tasks
 from thawline.sources.scratch import materialize
 
-_SAMPLE_BYTES = 28
+# The rows of a state grow with the square of the blocks, so past `_MANY_BLOCKS` the blocks grow too.
+_FEW_BLOCKS, _MANY_BLOCKS = 4, 256
+_BLOCK_VALUES = 500_000
 
-# Letters grow with the square of the shards, so past `_MANY_SHARDS` of a kind the shards grow instead.
-_FEW_SHARDS, _MANY_SHARDS = 3, 256
-_SHARD_BYTES, _MAX_SHARD_BYTES = 32 << 20, 512 << 20
+# Directions in which the idle docs have less than this share of their largest variance are rounding noise.
+_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
 class Training:
     """All that a descent needs besides its objective, so that several objectives can share it.
 
-    `start` holds the first vectors, marked `watched` and `active`; the docs' are the prior. The
-    `idle_*` figures sum up the rows that are not active.
+    `start` holds the first vectors, marked `watched`, with their `node` or null; the docs' are the
+    prior. Users are numbered first, then from `first_doc` the `stand_ins`, then the docs. `batches`
+    holds per `step` and `block` the parallel arrays `nodes`, `partners` and `edits`.
     """
 
     schedule: Schedule
     dims: int
-    layout: Layout
+    n_blocks: int
     start: FactorModel
-    sample_mail: DataFrame
+    first_doc: int
+    stand_ins: np.ndarray
+    batches: DataFrame
     watched_cells: DataFrame
     idle_user_squares: float
-    idle_doc_gram: np.ndarray
 
 
 def prepare_training(
@@ -67,51 +76,70 @@ def prepare_training(
         lambda: materialize(keep_ids(cells.select("user_id", "doc_id", "edits"), embeddings, "doc_id")),
     )
     user_ids = materialize((edited if users is None else users).select("user_id").distinct())
-    n_users, n_docs, n_topics = concurrently(spark, user_ids.count, prior.count, lambda: dimensions(prior))
-    layout = shard_layout(n_users, n_docs, n_topics, schedule)
-
-    def mail_batches() -> DataFrame:
-        batches = draw_batches(edited, user_ids, prior, schedule)
-        return materialize(post_samples(batches, schedule, layout), partition_by="leg")
+    n_topics = dimensions(prior)
 
     def mark_watched(factors: DataFrame, kind: str, share: float) -> DataFrame:
         return factors.withColumn("watched", loss_sample(factors, kind, share, schedule.seed))
 
-    sample_mail, first_users, first_docs = concurrently(
+    pieces, first_users, first_docs = concurrently(
         spark,
-        mail_batches,
+        lambda: materialize(draw_batches(edited, user_ids, prior, schedule)),
         lambda: mark_watched(materialize(init_user_factors(user_ids, n_topics, schedule.seed)), USER, LOSS_USER_SHARE),
         lambda: mark_watched(prior, DOC, LOSS_DOC_SHARE),
     )
 
-    def mark_active(factors: DataFrame, kind: str) -> DataFrame:
-        flagged = flag_ids(factors, sampled_ids(sample_mail, kind, layout), f"{kind}_id", "active")
-        return materialize(flagged.withColumn("active", F.col("active") | F.col("watched")))
+    def number_active(factors: DataFrame, key: str) -> tuple[DataFrame, int]:
+        active = factors.where("watched").select(key).union(pieces.select(F.explode(key)))
+        numbers = dense_index(active, key, "node")
+        return numbers, numbers.count()
 
-    marked = concurrently(spark, lambda: mark_active(first_users, USER), lambda: mark_active(first_docs, DOC))
-    start = FactorModel(*marked)
+    (user_nodes, n_users), (doc_nodes, n_docs) = concurrently(
+        spark, lambda: number_active(first_users, "user_id"), lambda: number_active(first_docs, "doc_id")
+    )
+    doc_nodes = doc_nodes.withColumn("node", F.col("node") + n_users + n_topics)
+    n_blocks = count_blocks(n_users + n_docs, n_topics, schedule)
+    batches, *numbered = concurrently(
+        spark,
+        lambda: materialize(_deal_samples(pieces, user_nodes, doc_nodes, n_blocks), partition_by="step"),
+        lambda: materialize(first_users.join(user_nodes, "user_id", "left")),
+        lambda: materialize(first_docs.join(doc_nodes, "doc_id", "left")),
+    )
+    start = FactorModel(*numbered)
     on_watched_docs = keep_ids(edited, start.docs.where("watched"), "doc_id")
-    watched_cells, idle_user_squares, idle_doc_gram = concurrently(
+    watched_cells, idle_user_squares, stand_ins = concurrently(
         spark,
         lambda: materialize(keep_ids(on_watched_docs, start.users.where("watched"), "user_id")),
         lambda: idle_rows(start.users).agg(F.zeroifnull(F.sum(squared_length("vec")))).first()[0],
-        lambda: gram(idle_rows(start.docs), n_topics),
+        lambda: _square_root(gram(idle_rows(start.docs), n_topics)),
     )
-    return Training(schedule, n_topics, layout, start, sample_mail, watched_cells, idle_user_squares, idle_doc_gram)
+    return Training(schedule, n_topics, n_blocks, start, n_users, stand_ins, batches, watched_cells, idle_user_squares)
 
 
 def idle_rows(start: DataFrame) -> DataFrame:
-    """The id and first vector of the users or docs that stay out of the shards."""
-    return start.where(~F.col("active")).drop("watched", "active")
-
-
-def shard_layout(n_users: int, n_docs: int, dims: int, schedule: Schedule) -> Layout:
-    """Enough shards for the most rows that can be active, and for the longest leg's samples and partners."""
-    per_step = schedule.batch_cells + schedule.batch_pairs
-    drawn, in_leg = per_step * schedule.steps, per_step * max(map(len, schedule.legs()))
-    user_vectors = min(n_users, drawn + n_users * LOSS_USER_SHARE)
-    doc_and_prior_vectors = 2 * min(n_docs, drawn + n_docs * LOSS_DOC_SHARE)
-    partner_vectors = min(in_leg, max(n_users, n_docs))
-    held = (max(user_vectors, doc_and_prior_vectors) + partner_vectors) * dims * 4 + in_leg * _SAMPLE_BYTES
-    wanted = min(math.ceil(held / _SHARD_BYTES), _MANY_SHARDS)
-    return Layout(max(_FEW_SHARDS, wanted, math.ceil(held / _MAX_SHARD_BYTES)))
+    """The id and first vector of the users or docs that are no nodes."""
+    return start.where(F.isnull("node")).drop("watched", "node")
+
+
+def count_blocks(n_nodes: int, dims: int, schedule: Schedule) -> int:
+    """Enough blocks for the vectors that a step moves: one per node and up to two per sample."""
+    wanted = (n_nodes + 2 * (schedule.batch_cells + schedule.batch_pairs)) * dims / _BLOCK_VALUES
+    return max(_FEW_BLOCKS, math.floor(min(wanted, math.sqrt(wanted * _MANY_BLOCKS))))
+
+
+def _deal_samples(pieces: DataFrame, user_nodes: DataFrame, doc_nodes: DataFrame, n_blocks: int) -> DataFrame:
+    """Give each sample to the block of its user and to the block of its doc."""
+    pieces = pieces.repartition(max_tasks(pieces.sparkSession), "step")
+    samples = pieces.select("step", F.inline(F.arrays_zip(*SAMPLE_FIELDS)))
+    numbered = encode_ids(samples, user_nodes.toDF("user_id", "user"), doc_nodes.toDF("doc_id", "doc"))
+    links = both_ends(numbered.select("user", "doc", "edits", "step").toDF(*SAMPLE_FIELDS, "step"), "step", "edits")
+    sample = F.struct("id", "partner", F.col("edits").cast("float").alias("edits"))
+    dealt = links.groupBy("step", block_of("id", n_blocks)).agg(F.collect_list(sample).alias("all"))
+    columns = dealt.select("block", "all.id", "all.partner", "all.edits", "step")
+    return columns.toDF("block", "nodes", "partners", "edits", "step")
+
+
+def _square_root(doc_gram: np.ndarray) -> np.ndarray:
+    """Orthogonal rows with the given Gram matrix."""
+    variances, axes = np.linalg.eigh(doc_gram)
+    real = variances > _NOISE * variances.max(initial=0.0)
+    return (axes * np.sqrt(np.where(real, variances, 0))).T

@@ -12,7 +12,7 @@ from thawline import defaults
 from thawline.operators import decomposition, matrix
 from thawline.operators.factors import FactorModel, dimensions, fill_missing
 from thawline.operators.joins import keep_ids
-from thawline.operators.joint.fit import Loss, descend
+from thawline.operators.joint.fit import Fit, descend
 from thawline.operators.joint.objective import validation_error
 from thawline.operators.joint.settings import Objective, Schedule
 from thawline.operators.joint.training import Training, prepare_training
@@ -111,6 +111,18 @@ def decompose_matrix(
     return Decomposition(Spectrum(spectrum.values, tables["singular_vectors"]), tables["row_embeddings"])
 
 
+@temporary_tables()
+def learn_edit_topics(
+    cells: DataFrame, docs: DataFrame, output_dir: str, *, rank: int = defaults.SVD_RANK
+) -> DataFrame:
+    """Write and return `rank` - 1 topics of the `docs` by who edits them alone; an unedited doc gets zeros."""
+    edits = matrix.as_matrix(cells, "user_id", "doc_id", "edits")
+    vectors = decompose_matrix(edits, output_dir, rank=rank, binarize=True, weight=True).spectrum.vectors
+    topics = vectors.select(F.col("col_id").alias("doc_id"), F.slice("vec", 2, rank - 1).alias("vec"))
+    factors = fill_missing(docs, topics, "doc_id", rank - 1)
+    return Artifacts(cells.sparkSession, output_dir).write("doc_factors", factors)
+
+
 @temporary_tables()
 def fit_joint_topics(
     cells: DataFrame,
@@ -129,7 +141,7 @@ def fit_joint_topics(
     _check_dims(dims)
     output = Artifacts(cells.sparkSession, output_dir)
     training = prepare_training(_of_users(cells, users), embeddings, schedule, dims=dims)
-    return _store_fit(*descend(training, objective), training, objective, output)
+    return _store_fit(descend(training, objective), training, objective, output)
 
 
 @temporary_tables()
@@ -209,7 +221,7 @@ def _masked_training(
 
 
 def _fit_and_validate(training: Training, masked: DataFrame, objective: Objective, output: Artifacts) -> Validation:
-    model = _store_fit(*descend(training, objective), training, objective, output)
+    model = _store_fit(descend(training, objective), training, objective, output)
     error, cohesion = concurrently(
         output.spark,
         validation_error(masked, model, objective).first,
@@ -220,10 +232,9 @@ def _fit_and_validate(training: Training, masked: DataFrame, objective: Objectiv
     return validation
 
 
-def _store_fit(
-    model: FactorModel, losses: list[Loss], training: Training, objective: Objective, output: Artifacts
-) -> FactorModel:
-    tables = output.write_all(user_factors=model.users, doc_factors=model.docs)
-    output.write_record("parameters", {"dims": training.dims, **asdict(objective), **asdict(training.schedule)})
-    output.write_record("losses", {"losses": [loss._asdict() for loss in losses]})
+def _store_fit(fit: Fit, training: Training, objective: Objective, output: Artifacts) -> FactorModel:
+    tables = output.write_all(user_factors=fit.model.users, doc_factors=fit.model.docs)
+    settings = {"dims": training.dims, **asdict(objective), **asdict(training.schedule)}
+    output.write_record("parameters", settings | {"shortened_moves": fit.shortened_moves})
+    output.write_record("losses", {"losses": [loss._asdict() for loss in fit.losses]})
     return FactorModel(tables["user_factors"], tables["doc_factors"])

@@ -38,6 +38,15 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with some settings changed, which leaves the caller's own as they are."""
+    sibling = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def max_tasks(spark: SparkSession) -> int:
     """Enough tasks to keep the cluster busy, for stages in which every task has a fixed cost."""
     return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

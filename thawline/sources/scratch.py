@@ -4,6 +4,7 @@ A table written there outlives any executor, ends the lineage, and gives the pla
 The only things ever removed are such tables, by the loop or block that wrote them.
 """
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -23,14 +24,15 @@ _block_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("block_ta
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may do without a checkpoint folder; it then gets a temporary one.
+    Only a local session may do without a checkpoint folder; it then gets a temporary one, which is
+    removed when the process ends.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="thawline-"))
+            context.setCheckpointDir(named or _local_folder())
     return f"{(named or context.getCheckpointDir()).rstrip('/')}/thawline-{context.applicationId}"
 
 
@@ -49,6 +51,16 @@ def materialize(frame: DataFrame, *, partition_by: str | None = None, reader: Sp
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+def reopen(stored: DataFrame, reader: SparkSession) -> DataFrame:
+    """A frame as seen from another session of the same application, whose settings then apply to it."""
+    name = f"table_{uuid.uuid4().hex}"
+    stored.createGlobalTempView(name)
+    try:
+        return reader.table(f"{reader.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        reader.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Free the intermediate tables of a block or decorated job when it ends. Its results must not read them."""
@@ -96,6 +108,12 @@ class LoopState:
         return self._spark.read.schema(frame.schema).parquet(path)
 
 
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="thawline-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def _new_table(spark: SparkSession) -> str:
     path = new_folder(spark, "table")
     _block_tables.get([]).append((spark, path))
