@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 
+from thawline.functions.arrow import run_starts, whole_groups
+
 
 def values_of(column: pa.Array, at_once: int = 256) -> Iterator:
     """The values of a column as Python objects, without converting all of them at the same time."""
@@ -13,24 +14,6 @@ def values_of(column: pa.Array, at_once: int = 256) -> Iterator:
         yield from column.slice(start, at_once).to_pylist()
 
 
-def run_starts(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys begins."""
-    return np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by an integer `key` so that no group spans two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        last_group = int(run_starts(batch[key].to_numpy())[-1])
-        if last_group or (held and held[-1][key][-1] != batch[key][0]):
-            yield pa.concat_batches([*held, batch.slice(0, last_group)])
-            held = []
-        held.append(batch.slice(last_group))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """One batch per group, from batches that are sorted by an integer `key`."""
     for batch in whole_groups(batches, key):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thawline.llm.batches import run_starts, whole_groups
+from thawline.functions.arrow import run_starts, whole_groups
 from thawline.llm.components import smallest_reachable
 from thawline.llm.shingles import scramble
 from thawline.llm.tiles import sorted_by_key
