@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from tests.dense import unit_rows
 from tests.support import assert_rows, rows_of
-from thawline.operators.cluster_search import approx_top_docs
+from thawline.operators.cluster_search import approx_top_docs, calibration_users
 from thawline.operators.scoring import DocBlocks, Tiling, top_docs
 
 
@@ -39,7 +40,7 @@ def brute_force(users, docs, excluded, k):
 
 
 @pytest.mark.parametrize(
-    ("tiling", "k"), [(Tiling(), 5), (Tiling(), 200), (Tiling(12, 7), 5), (Tiling(12, 7), 30)], ids=str
+    ("tiling", "k"), [(Tiling(), 5), (Tiling(), 200), (Tiling(12, 7, 12), 5), (Tiling(12, 7), 30)], ids=str
 )
 def test_lists_are_exact_however_the_work_is_cut(problem, frames, tiling, k):
     users, docs, excluded = frames
@@ -47,9 +48,30 @@ def test_lists_are_exact_however_the_work_is_cut(problem, frames, tiling, k):
 
 
 def test_blocks_too_short_to_reach_the_floor_are_not_visited(table):
-    blocks = DocBlocks.by_length(table("doc_vectors", [(doc, [float(doc)]) for doc in range(40)]), Tiling(10))
-    users = table("user_id long, length double, floor double", [(1, 2.0, 38.0), (2, 2.0, 59.0), (3, 2.0, None)])
-    assert_rows(users.select("user_id", *blocks.waves), [(1, [0], [1, 2]), (2, [0], []), (3, [0], [1, 2, 3])])
+    blocks = DocBlocks.exact(table("doc_vectors", [(doc, [float(doc)]) for doc in range(40)]), Tiling(10))
+    floors = [(1, [2.0], 38.0), (2, [2.0], 59.0), (3, [2.0], None)]
+    users = table("user_id long, vec array<double>, floor double", floors).withColumn("route", blocks.route)
+    expected = [(1, [0], [1, 2], []), (2, [0], [], []), (3, [0], [1, 2, 3], [])]
+    assert_rows(users.select("user_id", *blocks.waves), expected)
+
+
+def test_most_blocks_of_clustered_unit_vectors_are_skipped_and_the_lists_stay_exact(table):
+    random = np.random.default_rng(1)
+    centres = unit_rows(random.normal(size=(12, 16)))
+    users, docs = (unit_rows(centres.repeat(n, axis=0) + random.normal(0, 0.05, (12 * n, 16))) for n in (3, 200))
+    docs[1::2] = docs[::2]
+    blocks = DocBlocks.exact(table("doc_vectors", enumerate(docs.tolist())), Tiling(200, cluster_docs=50))
+    true = brute_force(users, docs, set(), 15)
+    assert_rows(blocks.search(table("user_vectors", enumerate(users.tolist())), 15), true)
+
+    floors = [(users[user].tolist(), score) for user, pos, _, score in true if pos == 15]
+    standing = table("vec array<double>, floor double", floors).withColumn("route", blocks.route)
+    visits = [sum(map(len, waves)) for waves in rows_of(standing.select(*blocks.waves))]
+    assert np.mean(visits) < 0.25 * blocks.docs.select("block").distinct().count()
+
+
+def test_the_calibration_grows_with_the_wanted_recall():
+    assert calibration_users(0.9) < calibration_users(0.97) < 1_000 < calibration_users(0.999)
 
 
 def test_no_docs_give_no_lists(table, frames):

@@ -1,13 +1,13 @@
 """Each user's exact top docs by inner product, without ever listing the user-doc pairs.
 
 Docs are cut into blocks, and a block's visitors into lanes. A task multiplies one lane with one
-block, a tile, and returns only the leaders. Blocks are visited in waves, longest vectors first.
-After a wave, a user's k-th best score is a floor: later tiles return only what reaches it, and a
-block whose vectors are too short to reach it is not visited at all.
+block, a tile, and returns only the leaders. Each user visits the blocks in waves, starting with
+those that point their way. After a wave, their k-th best score is a floor: later tiles return only
+what reaches it, and a block whose docs are too short or point too far away is not visited at all.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.arrow import to_matrix
+from thawline import defaults
+from thawline.functions.arrow import to_matrix, to_padded_matrix
 from thawline.functions.selection import best_per_row
-from thawline.functions.vectors import SCORE_DECIMALS, array_literal, squared_length
+from thawline.functions.vectors import SCORE_DECIMALS, array_literal
+from thawline.operators.cones import cut_into_cones
+from thawline.operators.directions import cluster_directions
+from thawline.operators.factors import dimensions
 from thawline.operators.joins import join_by_key
-from thawline.operators.ordering import global_rank, top_per_group
+from thawline.operators.ordering import top_per_group
 from thawline.session import concurrently, max_tasks
 from thawline.sources.scratch import LoopState, materialize
 
-_WAVE_GROWTH = 8
+_PROMISING_BLOCKS = 8
 _MIN_LANE_USERS = 64
 _MAX_TILE_RESULTS = 4_000_000
 _COPIES_PER_TASK = 1_000_000
@@ -32,10 +36,11 @@ _SCORES_AT_ONCE = 2_000_000
 
 @dataclass(frozen=True)
 class Tiling:
-    """The most docs and users that meet in one tile."""
+    """The most docs and users that meet in one tile, and the least docs that a cluster is meant to have."""
 
     block_docs: int = 32_768
     lane_users: int = 32_768
+    cluster_docs: int = 256
 
 
 def top_docs(
@@ -53,7 +58,7 @@ def top_docs(
     with their first topics. The (`user_id`, `doc_id`) pairs of `excluded` take no places.
     """
     stored_users, blocks = concurrently(
-        users.sparkSession, lambda: materialize(users.select(*keys, "vec")), lambda: DocBlocks.by_length(docs, tiling)
+        users.sparkSession, lambda: materialize(users.select(*keys, "vec")), lambda: DocBlocks.exact(docs, tiling)
     )
     return blocks.search(stored_users, k, excluded=excluded, keys=keys)
 
@@ -62,25 +67,29 @@ def top_docs(
 class DocBlocks:
     """`docs` (`block`, `doc_id`, `vec`), and the `waves` in which users visit their blocks.
 
-    Each wave is an array of block numbers, computed from the user's row, the `length` of its vector
-    and its current `floor`. A user must not visit a block twice.
+    Each wave is an array of block numbers, computed from the user's row, their current `floor` and
+    their `route`, which is computed once. A user must not visit a block twice.
     """
 
     docs: DataFrame
     waves: Sequence[Column]
     tiling: Tiling
+    route: Column | None = None
 
     @classmethod
-    def by_length(cls, docs: DataFrame, tiling: Tiling = Tiling()) -> "DocBlocks":
+    def exact(cls, docs: DataFrame, tiling: Tiling = Tiling()) -> "DocBlocks":
         """The blocks and waves of an exact search. They can serve any number of searches."""
         docs = docs.select("doc_id", "vec")
-        n_blocks = math.ceil(docs.count() / tiling.block_docs)
-        if n_blocks <= 1:
-            return cls(docs.withColumn("block", F.lit(0)), [array_literal(range(n_blocks), "int")], tiling)
-        blocks = global_rank(_with_length(docs), [F.desc("length"), "doc_id"], "place")
-        blocks = blocks.withColumn("block", F.floor(F.col("place") / tiling.block_docs).cast("int"))
-        longest = [length for _, length in sorted(blocks.groupBy("block").max("length").collect())]
-        return cls(blocks, list(_waves_by_length(longest)), tiling)
+        n_docs = docs.count()
+        if n_docs <= tiling.block_docs:
+            return cls(docs.withColumn("block", F.lit(0)), [array_literal(range(min(n_docs, 1)), "int")], tiling)
+        n_clusters = min(math.ceil(n_docs / tiling.cluster_docs), math.isqrt(n_docs))
+        centres = cluster_directions(docs, n_clusters, defaults.SEED)
+        centres = centres if len(centres) else np.eye(1, dimensions(docs))
+        blocks, cones = cut_into_cones(docs, centres, tiling.block_docs)
+        first, next_best = F.slice("route", 1, 1), F.slice("route", 2, _PROMISING_BLOCKS)
+        waves = first, F.array_intersect(next_best, cones.in_reach()), F.array_except(cones.in_reach(), "route")
+        return cls(blocks, waves, tiling, cones.most_promising(_PROMISING_BLOCKS))
 
     def search(
         self, users: DataFrame, k: int, *, excluded: DataFrame | None = None, keys: Sequence[str] = ("user_id",)
@@ -91,12 +100,16 @@ class DocBlocks:
         keys, bans = list(keys), None if excluded is None else self._bans(excluded)
 
         def visit(standing: DataFrame, wave: Column) -> DataFrame:
-            return _visit(standing.withColumn("wave", wave), self.docs, bans, k, keys, self.tiling)
+            visitors = standing.withColumn("wave", wave)
+            visitors = visitors if self.route is None else waves.replace(visitors)
+            return _visit(visitors, self.docs, bans, k, keys, self.tiling)
 
         def leaders(candidates: DataFrame) -> DataFrame:
             return top_per_group(candidates, keys, [F.desc("score"), "doc_id"], k, "pos")
 
-        users, state = _with_length(users), LoopState(users.sparkSession)
+        if self.route is not None:
+            users = materialize(users.withColumn("route", self.route))
+        state, waves = LoopState(users.sparkSession), LoopState(users.sparkSession)
         no_floor = {"floor": F.lit(None).cast("double"), "floor_doc": F.lit(None).cast("long")}
         best = leaders(visit(users.withColumns(no_floor), self.waves[0]))
         for wave in self.waves[1:]:
@@ -112,23 +125,6 @@ class DocBlocks:
         return materialize(bans) if len(self.waves) > 1 else bans
 
 
-def _with_length(factors: DataFrame) -> DataFrame:
-    return factors.withColumn("length", F.sqrt(squared_length("vec")))
-
-
-def _waves_by_length(longest: list[float]) -> Iterator[Column]:
-    """Ever larger runs of blocks, less those whose longest vector cannot reach the user's floor."""
-
-    def in_reach(block: Column) -> Column:
-        bound = F.col("length") * array_literal(longest)[block] * (1 + 1e-12) + 10.0**-SCORE_DECIMALS
-        return F.isnull("floor") | (bound >= F.col("floor"))
-
-    start, stop = 0, 1
-    while start < len(longest):
-        yield F.filter(F.sequence(F.lit(start), F.lit(min(stop, len(longest)) - 1)), in_reach)
-        start, stop = stop, stop * _WAVE_GROWTH
-
-
 def _visit(
     users: DataFrame, blocks: DataFrame, bans: DataFrame | None, k: int, keys: list[str], tiling: Tiling
 ) -> DataFrame:
@@ -173,9 +169,7 @@ def _score_tile(lane: pa.Table, block: pa.Table, k: int, keys: list[str]) -> pa.
     block = block.sort_by("doc_id")
     ids, dims = block["doc_id"].to_numpy(), len(block["vec"][0])
     docs = to_matrix(block["vec"], dims)
-    vectors, banned = lane["vec"].combine_chunks(), lane["banned"].combine_chunks()
-    users = np.zeros((len(lane), dims))
-    users[np.arange(dims) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    users, banned = to_padded_matrix(lane["vec"].combine_chunks(), dims), lane["banned"].combine_chunks()
     floor, floor_doc = lane["floor"].to_numpy(), lane["floor_doc"].fill_null(0).to_numpy()
     banned_rows = banned.value_parent_indices().to_numpy()
     banned_columns = np.searchsorted(ids, banned.flatten().to_numpy())

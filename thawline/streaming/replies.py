@@ -23,7 +23,7 @@ class NewcomerStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, factors: DataFrame, k: int = defaults.LIST_LENGTH) -> None:
         super().__init__(spark, folder)
-        self._docs, self._k = DocBlocks.by_length(factors), k
+        self._docs, self._k = DocBlocks.exact(factors), k
         self._n_questions = dimensions(factors)
         self._shown = topic_poles(factors).select(F.col("topic").alias("question"), "doc_id")
 
