@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from thawline import defaults
 from thawline.operators.activity import DOC, USER, activity, both_ends, of_kind
 from thawline.operators.joins import drop_ids, join_by_key, keep_ids
 from thawline.operators.ordering import exact, global_rank
-from thawline.sources.scratch import LoopState, materialize
+from thawline.sources.scratch import LoopState, frees_unread_tables, materialize
 from thawline.sources.tables import small_table
 
 
@@ -67,44 +68,58 @@ def filter_top_percentile(revisions: DataFrame, percentile: float = defaults.DOC
     return join_by_key(revisions, busiest_docs(doc_edits, percentile), "doc_id")
 
 
+@frees_unread_tables
 def core_members(cells: DataFrame, settings: Sequence[Minimums]) -> DataFrame:
     """Who is left when inactive users and docs are removed until nobody is inactive.
 
     Returns (`setting`, `kind`, `id`, `edits`, `partners`), with the activity inside the core, for
     each position in `settings`. The cells are scanned once per pass, so pass a stored table.
 
-    Only the counts per user and doc are rewritten. Each pass takes the cells of those who just fell
-    short off their partners' counts; the cells themselves are never copied.
+    Each pass takes the cells of those who just fell short off their partners' counts. Most leave in
+    the first pass, so their cells are dropped once after it. From then on only counts are rewritten.
     """
-    links = both_ends(cells, "edits")
+    spark = cells.sparkSession
     stays = F.array(*(minimums.are_met() for minimums in settings))[F.col("setting")]
     numbers = F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))).alias("setting")
-    state = LoopState(cells.sparkSession)
-    members = state.replace(activity(links, "kind", "id").select(numbers, "*"))
-    while not members.where(~stays).isEmpty():
-        leavers = members.where(~stays).select("setting", "kind", "id")
-        losses = join_by_key(links, leavers, ["kind", "id"]).select(
-            "setting",
-            F.when(F.col("kind") == USER, DOC).otherwise(USER).alias("kind"),
-            F.col("partner").alias("id"),
-            (-F.col("edits")).alias("edits"),
-            F.lit(-1).alias("partners"),
-        )
+    state, leaving = LoopState(spark), LoopState(spark)
+    members = state.replace(activity(both_ends(cells, "edits"), "kind", "id").select(numbers, "*"))
+    for passes_done in count():
+        leavers = leaving.replace(members.where(~stays).select("setting", "kind", "id"))
+        if leavers.isEmpty():
+            return members
+        if passes_done == 1:
+            cells = materialize(_cells_among(cells, members))
         # Losses of those who have already left add up to a negative count, which removes them again.
         members = state.replace(
             members.where(stays)
-            .unionByName(losses)
+            .unionByName(partner_losses(cells, leavers))
             .groupBy("setting", "kind", "id")
             .agg(F.sum("edits").alias("edits"), F.sum("partners").alias("partners"))
             .where(F.col("partners") > 0)
         )
-    return members
+
+
+def partner_losses(cells: DataFrame, leavers: DataFrame) -> DataFrame:
+    """What each cell of the `leavers` (`setting`, `kind`, `id`) takes from the counts at its other end.
+
+    Pass stored leavers: the planner then knows when they are few, and does not shuffle the cells.
+    """
+    return join_by_key(both_ends(cells, "edits"), leavers, ["kind", "id"]).select(
+        "setting",
+        F.when(F.col("kind") == USER, DOC).otherwise(USER).alias("kind"),
+        F.col("partner").alias("id"),
+        (-F.col("edits")).alias("edits"),
+        F.lit(-1).alias("partners"),
+    )
+
+
+def _cells_among(cells: DataFrame, members: DataFrame) -> DataFrame:
+    return keep_ids(keep_ids(cells, of_kind(members, DOC), "doc_id"), of_kind(members, USER), "user_id")
 
 
 def core_filter(cells: DataFrame, minimums: Minimums = Minimums()) -> DataFrame:
     """The largest set of cells in which every user and every doc meets its minimum. Pass a stored table."""
-    members = core_members(cells, [minimums])
-    return keep_ids(keep_ids(cells, of_kind(members, DOC), "doc_id"), of_kind(members, USER), "user_id")
+    return _cells_among(cells, core_members(cells, [minimums]))
 
 
 def core_sizes(cells: DataFrame, settings: Sequence[Minimums]) -> DataFrame:
