@@ -1,5 +1,6 @@
 """Scratch tables, output folders and the versioned store."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
-from thawline.sources.scratch import LoopState, materialize, shared_folder, temporary_tables
+from thawline.sources.scratch import LoopState, frees_unread_tables, materialize, shared_folder, temporary_tables
 from thawline.sources.store import KeyedStore
+from thawline.sources.tables import Inputs
 
 PAIRS = "key long, value string"
 
@@ -81,3 +83,37 @@ def test_a_commit_that_stops_midway_changes_no_table(spark, table, tmp_path):
     assert rows_of(store.read("one")) == rows_of(store.read("other")) == [(1, "old")]
     store.commit(upsert={"one": new})
     assert rows_of(store.read("one")) + rows_of(store.read("other")) == [(1, "new"), (1, "old")]
+
+
+def test_an_operator_keeps_only_the_tables_that_its_result_reads(spark):
+    written = []
+
+    @frees_unread_tables
+    def operator():
+        written.append(materialize(spark.range(3, numPartitions=1)))
+        written.append(materialize(written[0].where("id > 0")))
+        return written[1].groupBy().count()
+
+    with temporary_tables():
+        assert rows_of(operator()) == [(2,)]
+        assert [files_of(frame)[0].exists() for frame in written] == [False, True]
+    assert not files_of(written[1])[0].exists()
+
+
+def test_a_store_removes_only_superseded_layers_that_it_wrote_itself(spark, table, tmp_path):
+    KeyedStore(spark, tmp_path, {"one": ["key"]}).commit(replace={"one": table(PAIRS, [(0, "earlier run")])})
+    store = KeyedStore(spark, tmp_path, {"one": ["key"]}, keep_versions=2)
+    for key in 1, 2, 3:
+        store.commit(replace={"one": table(PAIRS, [(key, "new")])})
+    assert [path.parent.name for path in sorted(tmp_path.glob("*/one"))] == ["v000001", "v000003", "v000004"]
+    assert rows_of(store.read("one")) == [(3, "new")]
+
+
+def test_a_table_rewritten_to_the_same_size_has_another_fingerprint(spark, tmp_path):
+    (tmp_path / "bot_names.parquet").mkdir()
+    part, fingerprints = tmp_path / "bot_names.parquet/part-0", []
+    for content, modified in ("one", 1_000), ("one", 1_000), ("two", 2_000):
+        part.write_text(content)
+        os.utime(part, (modified, modified))
+        fingerprints.append(Inputs(spark, tmp_path).fingerprint("bot_names"))
+    assert fingerprints[0] == fingerprints[1] != fingerprints[2]

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,19 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the path, length and modification time of a file, or of all files below a folder."""
+    system, location = resolve(spark, path)
+    pending, entries = [location], []
+    while pending:
+        for status in system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                entries.append(f"{status.getPath().toString()}\t{status.getLen()}\t{status.getModificationTime()}\n")
+    return hashlib.sha256("".join(sorted(entries)).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)

@@ -1,7 +1,7 @@
 """Tables that change over time, kept as numbered Parquet versions.
 
 A change goes to a new folder and counts only once its manifest exists. A job that stops midway so
-leaves the previous version readable, and nothing is overwritten or removed. One writer at a time.
+leaves the previous version readable, and nothing is overwritten. One writer at a time.
 """
 
 import re
@@ -58,15 +58,31 @@ class KeyedStore:
     An upsert writes only the new rows, as a layer over the earlier ones. All rows of a key come from
     the newest layer that has the key, so a key may stand for one row or for a whole list. Beyond
     `max_layers`, layers of similar size are folded into one, which rarely touches the large base.
+
+    A row that meets its table's condition in `deleted` marks its key as gone. With `keep_versions`,
+    the layers that this very object wrote are removed once none of that many latest versions reads them.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Mapping[str, Sequence[str]], max_layers: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Mapping[str, Sequence[str]],
+        max_layers: int = 8,
+        *,
+        deleted: Mapping[str, str] | None = None,
+        keep_versions: int | None = None,
     ) -> None:
         self._root = Artifacts(spark, folder)
         self._versions = Versions(spark, folder)
         self._keys = {name: list(key) for name, key in keys.items()}
         self._max_layers = max_layers
+        self._deleted = dict(deleted or {})
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least the latest version must be kept")
+        self._keep_versions = keep_versions
+        # The layers written here, each with the number of commits since it was last in use.
+        self._own_layers: dict[str, int] = {}
 
     def has(self, name: str) -> bool:
         """Whether the table was ever committed."""
@@ -77,7 +93,7 @@ class KeyedStore:
         tables = self._tables()
         if name not in tables:
             raise FileNotFoundError(f"no table '{name}' was committed in {self._root.folder}")
-        return self._overlay(name, tables[name]["schema"], tables[name]["layers"])
+        return self._live(name, self._overlay(name, tables[name]["schema"], tables[name]["layers"]))
 
     def commit(
         self,
@@ -96,6 +112,8 @@ class KeyedStore:
             writes[name] = partial(self._add_layer, version, name, rows, earlier)
         tables.update(zip(writes, concurrently(self._root.spark, *writes.values())))
         self._versions.finish(version, {"tables": tables, "batch": batch})
+        if self._keep_versions:
+            self._remove_superseded(tables)
 
     def last_batch(self) -> int | None:
         """The `batch` of the latest commit."""
@@ -114,14 +132,29 @@ class KeyedStore:
         if len(layers) > self._max_layers:
             first = _first_layer_to_fold([layer["bytes"] for layer in layers])
             folded = self._overlay(name, schema, layers[first:])
+            folded = folded if first else self._live(name, folded)
             layers[first:] = [self._write_layer(version, f"{name}-folded", folded)]
         return {"schema": schema, "layers": layers}
 
     def _write_layer(self, version: Artifacts, name: str, rows: DataFrame) -> dict:
         path = version.path(name)
         rows.write.parquet(path)
+        if self._keep_versions:
+            self._own_layers[path] = 0
         return {"path": path.removeprefix(self._root.path("")), "bytes": files.size(version.spark, path)}
 
+    def _remove_superseded(self, tables: dict[str, dict]) -> None:
+        in_use = {self._root.path(layer["path"]) for table in tables.values() for layer in table["layers"]}
+        for path, idle in list(self._own_layers.items()):
+            self._own_layers[path] = 0 if path in in_use else idle + 1
+            if self._own_layers[path] >= self._keep_versions:
+                system, location = files.resolve(self._root.spark, path)
+                system.delete(location, True)
+                del self._own_layers[path]
+
+    def _live(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.expr(self._deleted[name])) if name in self._deleted else rows
+
     def _overlay(self, name: str, schema: str, layers: list[dict]) -> DataFrame:
         key = self._keys[name]
         base, *patches = (self._root.read(layer["path"], schema) for layer in layers)

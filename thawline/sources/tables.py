@@ -62,9 +62,9 @@ class Inputs:
         """The unparsed lines of one kind of delivered file."""
         return self["dump_lines"].where(F.col("feed") == feed).drop("feed")
 
-    def fingerprint(self, *names: str) -> dict[str, int]:
-        """Where the tables are and how large, to notice that a stored result is out of date."""
-        return {self._path(name): files.size(self.spark, self._path(name)) for name in names}
+    def fingerprint(self, *names: str) -> dict[str, str]:
+        """Where the tables are and a digest of their files, to notice that a stored result is out of date."""
+        return {self._path(name): files.listing_digest(self.spark, self._path(name)) for name in names}
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -22,9 +22,12 @@ class StreamJob(ABC):
 
     keys: ClassVar[Mapping[str, Sequence[str]]]
 
+    # A reader of the tables has this many micro-batches to finish before superseded layers go. None keeps all.
+    keep_versions: ClassVar[int | None] = 100
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         output = Artifacts(spark, folder)
-        self.store = KeyedStore(spark, output.path("tables"), self.keys)
+        self.store = KeyedStore(spark, output.path("tables"), self.keys, keep_versions=self.keep_versions)
         self._checkpoint = output.path("checkpoint")
         self._spark = spark
 
