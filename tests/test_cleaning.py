@@ -7,6 +7,7 @@ from tests.support import rows_of
 from thawline.operators import cleaning, thresholds
 from thawline.operators.thresholds import Minimums
 from thawline.plans import matrices, profiling
+from thawline.queries.catalogue import queries_of
 from thawline.sources import files
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.scratch import shared_folder
@@ -39,8 +40,9 @@ def test_profile_and_keep_lists_with_a_concept_map_and_no_title_rules(spark, tab
     articles = table("articles", [(1, 0, "List of kilns"), (2, 0, "Stub"), (3, 0, "No words"), (4, 1, "Talk")])
     words = table("concept_terms", [(11, 1, 60), (12, 1, 40), (22, 1, 99), (33, 1, 500)])
     concepts = table("concept_docs", [(11, 1), (11, 3), (12, 1), (22, 2), (33, None)])
+    rules = cleaning.PageRules(drop_lists=False, drop_dated=False)
     profile = profiling.profile_activity(
-        log, articles, table("bot_names", []), words, tmp_path / "counts", concept_docs=concepts, title_rules=False
+        log, articles, table("bot_names", []), words, tmp_path / "counts", concept_docs=concepts, rules=rules
     )
     assert rows_of(profiling.read_profile(spark, tmp_path / "counts")) == rows_of(profile)
     summary = Artifacts(spark, tmp_path / "counts").read_record("summary")
@@ -123,3 +125,40 @@ def test_a_bad_test_fraction_is_refused_before_anything_is_written(table, tmp_pa
     with pytest.raises(ValueError):
         matrices.build_edit_matrix(table("log", []), tmp_path, test_fraction=fraction)
     assert not any(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(
+    ("rules", "kept"),
+    [
+        (cleaning.PageRules(), [1, 5]),
+        (cleaning.PageRules(drop_lists=False), [1, 2, 5]),
+        (cleaning.PageRules(drop_dated=False), [1, 3, 5]),
+        (cleaning.PageRules(catalogue="listed"), [1, 4, 5]),
+        (cleaning.PageRules(catalogue="off"), [1, 4, 5, 6]),
+    ],
+)
+def test_each_page_rule_has_its_own_switch(table, rules, kept):
+    pages = [(1, 0, "Kiln"), (2, 0, "List of kilns"), (3, 0, "1999 in pottery"), (4, 1, "Talk"), (5, 0, None)]
+    log = table("log", [(7, doc, "Ada") for doc in range(1, 7)])
+    assert rows_of(cleaning.clean_edits(log, articles=table("articles", pages), rules=rules), "doc_id") == [*zip(kept)]
+
+
+def test_the_one_pass_matrix_takes_the_page_rules(table, tmp_path):
+    log, articles = table("log", [(7, 1, "Ada"), (7, 2, "Ada")]), table("articles", [(1, 4, "List of kilns")])
+    options = {"rules": cleaning.PageRules("listed", drop_lists=False), "minimums": Minimums(0, 0)}
+    assert rows_of(matrices.build_edit_matrix_one_pass(log, tmp_path, articles=articles, **options).train) == [(7, 1, 1)]
+
+
+def test_a_bot_list_file_is_applied_with_its_blank_line_and_odd_characters(spark, table, tmp_path):
+    (tmp_path / "bots.txt").write_bytes(b' "Tidy", Bot\\\t\r\n\n')
+    log = table("log", [(1, 10, '"Tidy", Bot\\'), (1, 11, "Ada"), (2, 12, ""), (0, 13, None), (None, 14, "Bo")])
+    accounts = profiling.apply_bot_list(str(tmp_path / "bots.txt"), log, tmp_path / "out")
+    assert rows_of(accounts) == [(0, 0, 1, "kept"), (1, 1, 1, "partial"), (2, 1, 0, "removed")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/kept_edits"))) == [(0, 13), (1, 11)]
+
+
+@pytest.mark.parametrize("query", ["row_gram", "approx_activity", "stream_monthly_popularity"])
+def test_monthly_figures_refuse_a_log_without_times(spark, table, tmp_path, query):
+    table("revisions", [(1, 10, None, 7, "Ada", None)]).write.parquet(str(tmp_path / "revisions.parquet"))
+    with pytest.raises(Exception, match="needs a rev_ts"):
+        queries_of()[query](spark, str(tmp_path)).collect()

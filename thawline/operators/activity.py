@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline import defaults
-from thawline.functions.text import month_label, month_start
+from thawline.functions.text import month_label
 from thawline.functions.vectors import rounded
+from thawline.operators.cleaning import edit_month
 from thawline.operators.joins import join_by_key
 from thawline.operators.ordering import describe
 from thawline.sources.scratch import materialize
@@ -141,7 +142,7 @@ def monthly_sketches(revisions: DataFrame, precision: int = 13) -> DataFrame:
     A sketch has at most 2**precision registers; 13 gives a standard error of about 1.2%.
     """
     known = revisions.where(F.isnotnull("user_id"))
-    monthly_cells = known.groupBy("user_id", "doc_id", month_start("rev_ts").alias("month")).count()
+    monthly_cells = known.groupBy("user_id", "doc_id", edit_month()).count()
     sketches = both_ends(monthly_cells, "month", "count").groupBy("kind", "id", "month").agg(
         F.sum("count").alias("edits"), F.hll_sketch_agg("partner", precision).alias("sketch")
     )

@@ -3,12 +3,40 @@
 Those edits say little about what a person is interested in, and would dominate the topics.
 """
 
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline import defaults
-from thawline.functions.text import clean_title, is_dated, is_list_like, trimmed
+from thawline.functions.text import clean_title, is_dated, is_list_like, month_start, trimmed
 from thawline.operators.joins import drop_ids, flag_ids, join_by_key, keep_ids
+from thawline.sources.scratch import materialize
+
+CATALOGUE_RULES = ("off", "listed", "ns0")
+
+
+@dataclass(frozen=True)
+class PageRules:
+    """Which pages' edits count.
+
+    `catalogue` keeps every page ('off'), the catalogued ones ('listed') or those in the article
+    namespace ('ns0'). A page that is not catalogued, or has no title, passes both title rules.
+    """
+
+    catalogue: str = "ns0"
+    drop_lists: bool = True
+    drop_dated: bool = True
+
+    def __post_init__(self) -> None:
+        if self.catalogue not in CATALOGUE_RULES:
+            raise ValueError(f"catalogue must be one of {CATALOGUE_RULES}, not {self.catalogue!r}")
+
+    def are_met(self) -> Column:
+        """Whether a row of `classify_titles` passes."""
+        is_article = F.col("ns").eqNullSafe(defaults.ARTICLE_NAMESPACE) | F.lit(self.catalogue != "ns0")
+        return is_article & ~(F.col("list_like") & F.lit(self.drop_lists)) & ~(F.col("dated") & F.lit(self.drop_dated))
 
 
 def edit_id() -> Column:
@@ -16,6 +44,11 @@ def edit_id() -> Column:
     return F.coalesce("rev_id", F.raise_error("the edit log needs a rev_id in every row")).alias("rev_id")
 
 
+def edit_month() -> Column:
+    """The first day of an edit's `month`. A log without times fails, as it would count as one month."""
+    return F.coalesce(month_start("rev_ts"), F.raise_error("the edit log needs a rev_ts in every row")).alias("month")
+
+
 def titles(articles: DataFrame) -> DataFrame:
     """The catalogue with its titles unpadded and unquoted."""
     return articles.withColumn("title", clean_title("title"))
@@ -47,15 +80,22 @@ def drop_anonymous(edits: DataFrame) -> DataFrame:
     return edits.where(F.col("user_id") != defaults.ANONYMOUS_USER)
 
 
-def real_articles(articles: DataFrame, *, title_rules: bool = False) -> DataFrame:
-    """The catalogue's pages in the article namespace, less lists and dated pages if asked."""
-    pages = classify_titles(articles.where(F.col("ns") == defaults.ARTICLE_NAMESPACE))
-    return pages.where(~F.col("list_like") & ~F.col("dated")) if title_rules else pages
+def real_articles(articles: DataFrame) -> DataFrame:
+    """The catalogue's pages in the article namespace, as `classify_titles` gives them."""
+    return classify_titles(articles.where(F.col("ns") == defaults.ARTICLE_NAMESPACE))
 
 
-def keep_articles(edits: DataFrame, articles: DataFrame, *, title_rules: bool = False) -> DataFrame:
+def keep_articles(edits: DataFrame, articles: DataFrame) -> DataFrame:
     """Keep the edits to `real_articles`."""
-    return keep_ids(edits, real_articles(articles, title_rules=title_rules), "doc_id")
+    return keep_ids(edits, real_articles(articles), "doc_id")
+
+
+def keep_pages(edits: DataFrame, articles: DataFrame, rules: PageRules) -> DataFrame:
+    """Keep the edits to pages that pass the `rules`, with a single join."""
+    pages = classify_titles(articles)
+    if rules.catalogue == "off":
+        return drop_ids(edits, pages.where(~rules.are_met()), "doc_id")
+    return keep_ids(edits, pages.where(rules.are_met()), "doc_id")
 
 
 def drop_list_titles(edits: DataFrame, articles: DataFrame) -> DataFrame:
@@ -79,7 +119,7 @@ def clean_edits(
     *,
     articles: DataFrame | None = None,
     bot_names: DataFrame | None = None,
-    title_rules: bool = True,
+    rules: PageRules = PageRules(),
     discard_docs: DataFrame | None = None,
     discard_users: DataFrame | None = None,
 ) -> DataFrame:
@@ -91,7 +131,7 @@ def clean_edits(
         revisions = drop_bots(revisions, bot_names)
     cells = interaction_matrix(revisions, keep_anonymous=True)
     if articles is not None:
-        cells = keep_articles(cells, articles, title_rules=title_rules)
+        cells = keep_pages(cells, articles, rules)
     if discard_docs is not None:
         cells = drop_ids(cells, discard_docs, "doc_id")
     if discard_users is not None:
@@ -134,6 +174,41 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def rule_sweep(cells: DataFrame, articles: DataFrame, candidates: Sequence[PageRules]) -> DataFrame:
+    """The edits, users, docs and cells that each of up to 63 `candidates` keeps, from one pass over the cells.
+
+    A cell carries one bit per candidate, and a user or doc is kept wherever any of its cells is.
+    """
+    if not 1 <= len(candidates) <= 63:
+        raise ValueError("a sweep takes 1 to 63 candidates")
+    bits = sum(rules.are_met().cast("long") * (1 << bit) for bit, rules in enumerate(candidates))
+    unlisted = sum(1 << bit for bit, rules in enumerate(candidates) if rules.catalogue == "off")
+    marked = join_by_key(cells, classify_titles(articles).select("doc_id", bits.alias("bits")), "doc_id", "left")
+    marked = materialize(marked.withColumn("bits", F.coalesce("bits", F.lit(unlisted))))
+    counts = marked.groupBy("bits").agg(F.sum("edits").alias("edits"), F.count("*").alias("n_cells"))
+    for key, name in ("user_id", "n_users"), ("doc_id", "n_docs"):
+        ids = marked.groupBy(key).agg(F.bit_or("bits").alias("bits")).groupBy("bits").agg(F.count("*").alias(name))
+        counts = counts.unionByName(ids, allowMissingColumns=True)
+
+    def kept_by(bit: int, rules: PageRules) -> Column:
+        labels = (F.lit(value).alias(name) for name, value in asdict(rules).items())
+        kept = {name: F.col(name) * F.getbit("bits", F.lit(bit)) for name in ("edits", "n_users", "n_docs", "n_cells")}
+        return F.struct(*labels, *(F.zeroifnull(F.sum(amount)).alias(name) for name, amount in kept.items()))
+
+    rows = F.array(*(kept_by(bit, rules) for bit, rules in enumerate(candidates)))
+    return counts.agg(rows.alias("rows")).select(F.inline("rows"))
+
+
+def bot_accounts(revisions: DataFrame, bot_names: DataFrame) -> DataFrame:
+    """Per known user: `bot_edits`, `kept_edits`, and whether the list leaves them 'kept', 'removed' or 'partial'."""
+    edits = flag_ids(revisions.where(F.isnotnull("user_id")), bot_list(bot_names), "user_name", "bot")
+    bot_edits, kept_edits = F.count_if("bot"), F.count_if(~F.col("bot"))
+    status = F.when(bot_edits == 0, "kept").when(kept_edits == 0, "removed").otherwise("partial")
+    return edits.groupBy("user_id").agg(
+        bot_edits.alias("bot_edits"), kept_edits.alias("kept_edits"), status.alias("status")
+    )
+
+
 def bot_list_report(revisions: DataFrame, bot_names: DataFrame) -> DataFrame:
     """The edits, docs and accounts that each listed name matches; zeros for a name that matches none."""
     names = bot_list(bot_names).where(F.col("user_name") != "").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thawline import defaults
 from thawline.operators import cleaning, matrix, sampling, terms, thresholds
 from thawline.operators.activity import doc_activity
+from thawline.operators.cleaning import PageRules
 from thawline.operators.joins import keep_ids
 from thawline.operators.ordering import dense_index, global_rank
 from thawline.operators.sampling import PAIR, TEST, TRAIN
@@ -83,6 +84,18 @@ def build_edit_matrix(
     """
     sampling.check_test_fraction(test_fraction)
     output = Artifacts(revisions.sparkSession, output_dir)
+    core = stable_cells(revisions, keep_users, keep_docs, minimums, max_user_docs)
+    return _store_edit_matrix(core, output, test_fraction, seed, asdict(minimums) | {"max_user_docs": max_user_docs})
+
+
+def stable_cells(
+    revisions: DataFrame,
+    keep_users: DataFrame | None = None,
+    keep_docs: DataFrame | None = None,
+    minimums: Minimums = Minimums(),
+    max_user_docs: int | None = defaults.MAX_USER_DOCS,
+) -> DataFrame:
+    """The cells of `build_edit_matrix` before they are split."""
     cells = cleaning.interaction_matrix(revisions, keep_anonymous=True)
     for listed, key in (keep_docs, "doc_id"), (keep_users, "user_id"):
         if listed is not None:
@@ -90,8 +103,20 @@ def build_edit_matrix(
     cells = materialize(cells)
     if max_user_docs is not None:
         cells = thresholds.filter_max_activity(cells, "user_id", max_user_docs)
-    core = cleaning.drop_anonymous(thresholds.core_filter(cells, minimums))
-    return _store_edit_matrix(core, output, test_fraction, seed, asdict(minimums) | {"max_user_docs": max_user_docs})
+    return cleaning.drop_anonymous(thresholds.core_filter(cells, minimums))
+
+
+def split_tables(
+    cells: DataFrame, test_fraction: float = defaults.TEST_FRACTION, seed: int = defaults.SEED
+) -> dict[str, DataFrame]:
+    """Stored cells as the `train` and `test` tables of an `EditMatrix`, and their `doc_index`."""
+    split, doc_index = concurrently(
+        cells.sparkSession,
+        lambda: sampling.split_users(cells, test_fraction, seed),
+        lambda: dense_index(cells, "doc_id", "doc_idx"),
+    )
+    indexed = matrix.encode_ids(split, doc_index).select(*PAIR, "doc_idx", "edits", "split")
+    return {"doc_index": doc_index} | {name: sampling.part(indexed, name) for name in (TRAIN, TEST)}
 
 
 @temporary_tables()
@@ -101,6 +126,7 @@ def build_edit_matrix_one_pass(
     *,
     articles: DataFrame | None = None,
     bot_names: DataFrame | None = None,
+    rules: PageRules = PageRules(),
     discard_docs: DataFrame | None = None,
     discard_users: DataFrame | None = None,
     minimums: Minimums = Minimums(),
@@ -115,11 +141,9 @@ def build_edit_matrix_one_pass(
     """
     sampling.check_test_fraction(test_fraction)
     output = Artifacts(revisions.sparkSession, output_dir)
-    cells = materialize(
-        cleaning.clean_edits(
-            revisions, articles=articles, bot_names=bot_names, discard_docs=discard_docs, discard_users=discard_users
-        )
-    )
+    discards = {"discard_docs": discard_docs, "discard_users": discard_users}
+    clean = cleaning.clean_edits(revisions, articles=articles, bot_names=bot_names, rules=rules, **discards)
+    cells = materialize(clean)
     if doc_percentile is not None:
         cells = keep_ids(cells, thresholds.busiest_docs(doc_activity(cells), doc_percentile), "doc_id")
     elif minimums.doc_min:
@@ -134,14 +158,11 @@ def _store_edit_matrix(
     cells: DataFrame, output: Artifacts, test_fraction: float, seed: int, settings: dict[str, Any]
 ) -> EditMatrix:
     cells = materialize(cells)
-    split, doc_index, info = concurrently(
+    stored, info = concurrently(
         output.spark,
-        lambda: sampling.split_users(cells, test_fraction, seed),
-        lambda: dense_index(cells, "doc_id", "doc_idx"),
+        lambda: output.write_all(**split_tables(cells, test_fraction, seed)),
         matrix.matrix_info(matrix.as_matrix(cells, *PAIR, "edits")).first,
     )
-    indexed = matrix.encode_ids(split, doc_index).select(*PAIR, "doc_idx", "edits", "split")
-    stored = output.write_all(doc_index=doc_index, **{name: sampling.part(indexed, name) for name in (TRAIN, TEST)})
     output.write("test_users", stored[TEST].select("user_id").distinct())
     output.write_record("info", {**info.asDict(), "test_fraction": test_fraction, "seed": seed, **settings})
     return EditMatrix.read(output.spark, output.folder)

@@ -1,6 +1,6 @@
 """Clean the edit log, measure who does what, and decide who may enter the matrix."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from thawline import defaults
 from thawline.operators import activity, cleaning
 from thawline.operators.activity import DOC, USER, of_kind
+from thawline.operators.cleaning import PageRules
 from thawline.operators.terms import map_concepts
 from thawline.session import concurrently
+from thawline.sources import feeds
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.scratch import materialize, temporary_tables
 
@@ -47,7 +49,7 @@ def profile_activity(
     output_dir: str,
     *,
     concept_docs: DataFrame | None = None,
-    title_rules: bool = True,
+    rules: PageRules = PageRules(),
 ) -> DataFrame:
     """Write the cleaned log's activity profile, its `COUNT_TABLES` and a summary; return the profile.
 
@@ -56,7 +58,7 @@ def profile_activity(
     output = Artifacts(revisions.sparkSession, output_dir)
     if concept_docs is not None:
         term_counts = map_concepts(term_counts, concept_docs)
-    cells = cleaning.clean_edits(revisions, articles=articles, bot_names=bot_names, title_rules=title_rules)
+    cells = cleaning.clean_edits(revisions, articles=articles, bot_names=bot_names, rules=rules)
     profile = output.write("profile", activity.activity_profile(cells, term_counts))
 
     tables, means = {}, []
@@ -70,7 +72,7 @@ def profile_activity(
         profile.agg(*means).first,
         cleaning.classify_titles(articles).agg(*flagged).first,
     )
-    output.write_record("summary", figures[0].asDict() | figures[1].asDict() | {"title_rules": title_rules})
+    output.write_record("summary", figures[0].asDict() | figures[1].asDict() | asdict(rules))
     return profile
 
 
@@ -117,6 +119,15 @@ def cleaning_funnel(
     return tables["funnel"]
 
 
+@temporary_tables()
+def apply_bot_list(list_path: str, revisions: DataFrame, output_dir: str) -> DataFrame:
+    """Remove the edits made under the names of a text file. Writes `kept_edits` and `accounts`; returns the latter."""
+    names = materialize(feeds.read_name_list(revisions.sparkSession, list_path, keep_blank=True))
+    kept = cleaning.drop_bots(revisions, names).where(F.isnotnull("user_id")).select("user_id", "doc_id")
+    output = Artifacts(revisions.sparkSession, output_dir)
+    return output.write_all(kept_edits=kept, accounts=cleaning.bot_accounts(revisions, names))["accounts"]
+
+
 def sketch_activity(revisions: DataFrame, output_dir: str) -> DataFrame:
     """Write a sketch per user or doc and month, and return the activity estimated from the written ones."""
     sketches = Artifacts(revisions.sparkSession, output_dir).write("sketches", activity.monthly_sketches(revisions))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.operators import activity, cleaning, thresholds
+from thawline.operators.cleaning import CATALOGUE_RULES, PageRules
 from thawline.operators.thresholds import Minimums
 from thawline.plans import profiling
 from thawline.queries.common import all_cells
-from thawline.sources.scratch import materialize, new_folder
+from thawline.sources.scratch import frees_unread_tables, materialize, new_folder
 from thawline.sources.tables import Inputs
 
 CAPS = (100, 1_000, 10_000, defaults.MAX_USER_DOCS)
@@ -42,6 +43,14 @@ def cleaning_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def cleaning_rule_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of the log, less the listed bots, each combination of the catalogue and title rules keeps."""
+    inputs = Inputs(spark, input_dir)
+    candidates = [PageRules(*switches) for switches in product(CATALOGUE_RULES, (False, True), (False, True))]
+    cells = cleaning.clean_edits(inputs["revisions"], bot_names=inputs["bot_names"])
+    return cleaning.rule_sweep(cells, inputs["articles"], candidates)
+
+
 def activity_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Edits and partners of each user and doc of the cleaned log, and each doc's length."""
     return _profile(Inputs(spark, input_dir), new_folder(spark, "counts"))
@@ -100,6 +109,7 @@ def core_filter_distinct(spark: SparkSession, input_dir: str) -> DataFrame:
     return everyone.join(in_core, ["kind", "id"], "left").fillna({"core_partners": 0})
 
 
+@frees_unread_tables
 def core_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size of the stable matrix under the default minimums and under stricter ones."""
     settings = [Minimums(*pair) for pair in product(USER_MINIMUMS, DOC_MINIMUMS)]

@@ -28,6 +28,24 @@ FROM (SELECT user_id, doc_id,
 GROUP BY outcome
 """
 
+CLEANING_RULE_SWEEP = f"""
+WITH {TITLES},
+log AS (FROM revisions LEFT JOIN titles USING (doc_id) WHERE user_id IS NOT NULL AND NOT {IS_BOT}),
+rules AS (
+    FROM (VALUES ('off'), ('listed'), ('ns0')) a(catalogue),
+         (VALUES (false), (true)) b(drop_lists), (VALUES (false), (true)) c(drop_dated)
+),
+kept AS (
+    SELECT rules.*, user_id, doc_id, count(*) AS n FROM rules, log
+    WHERE CASE catalogue WHEN 'off' THEN true WHEN 'listed' THEN dated IS NOT NULL ELSE ns = 0 END
+      AND (drop_lists AND list_like OR drop_dated AND dated) IS NOT TRUE
+    GROUP BY ALL
+)
+SELECT catalogue, drop_lists, drop_dated, coalesce(sum(n), 0)::BIGINT AS edits, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT doc_id) AS n_docs, count(n) AS n_cells
+FROM rules LEFT JOIN kept USING (catalogue, drop_lists, drop_dated) GROUP BY ALL
+"""
+
 ACTIVITY_HISTOGRAMS = f"""
 WITH {CLEAN_LOG}, {LENGTHS}
 SELECT 'doc' AS kind, doc_id AS id, count(*) AS edits, count(DISTINCT user_id) AS partners, n_words

@@ -50,10 +50,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(line_id.alias("line_id"), "_metadata.file_name", "raw_line")
 
 
-def read_name_list(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct, trimmed names (`user_name`) of a file with one name per line."""
+def read_name_list(spark: SparkSession, path: str, *, keep_blank: bool = False) -> DataFrame:
+    """The distinct, trimmed names (`user_name`) of a file with one per line. `keep_blank` keeps the empty name."""
     names = read_lines(spark, path).select(trimmed("raw_line").alias("user_name"))
-    return names.where(F.col("user_name") != "").distinct()
+    return (names if keep_blank else names.where(F.col("user_name") != "")).distinct()
 
 
 def parse_revisions(lines: DataFrame, layout: RevisionLayout = RevisionLayout()) -> DataFrame:

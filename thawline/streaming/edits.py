@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline import defaults
-from thawline.functions.text import month_label, month_start
+from thawline.functions.text import month_label
 from thawline.functions.vectors import vector_sum
 from thawline.operators.activity import both_ends
-from thawline.operators.cleaning import drop_anonymous, drop_bots, edit_id, interaction_matrix, keep_articles
+from thawline.operators.cleaning import (
+    drop_anonymous,
+    drop_bots,
+    edit_id,
+    edit_month,
+    interaction_matrix,
+    keep_articles,
+)
 from thawline.operators.factors import dimensions, round_factors
 from thawline.operators.joins import join_by_key, keep_ids
 from thawline.operators.ordering import top_per_group
@@ -81,7 +88,7 @@ class MonthlyPopularityStream(StreamJob):
         self._k = k
 
     def changes(self, source: DataFrame) -> DataFrame:
-        counts = _once(source, "doc_id", "rev_ts").groupBy(month_start("rev_ts").alias("month"), "doc_id").count()
+        counts = _once(source, "doc_id", "rev_ts").groupBy(edit_month(), "doc_id").count()
         return counts.select(month_label("month").alias("edit_month"), "doc_id", F.col("count").alias("edits"))
 
     def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
