@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from thawline.operators import cleaning, sampling, thresholds
+from tests.dense import Dense
+from tests.support import rows_of, vectors_of
+from thawline.operators import als, cleaning, sampling, thresholds
 from thawline.operators.answers import project_edits
+from thawline.operators.joint import batches
+from thawline.operators.joint.settings import Schedule
 from thawline.sources.scratch import materialize
 from thawline.sources.tables import Inputs
 
@@ -55,3 +59,43 @@ def test_the_log_is_pruned_filtered_and_counted_before_it_is_shuffled(spark, bui
     before_shuffle = plan_of(cells).partition("Exchange")[2]
     for evidence in "partial_count", "Not(EqualTo(user_id,0))", "ReadSchema: struct<doc_id:bigint,user_id:bigint>":
         assert evidence in before_shuffle
+
+
+def test_a_late_pass_of_the_core_filter_does_not_shuffle_the_cells(spark, spark_settings, plan_of, monkeypatch):
+    # Everyone on the ring has two partners. The tail that hangs on it falls away one member per pass.
+    ring = spark.range(40_000).selectExpr("xxhash64(id div 2) AS user_id", "xxhash64((id + 1) div 2 % 20000) AS doc_id")
+    tail = spark.sql("VALUES (1L, xxhash64(0L)), (1L, 1L), (2L, 1L)")
+    cells = materialize(ring.union(tail).withColumn("edits", F.lit(1)))
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    plans, partner_losses = [], thresholds.partner_losses
+
+    def recorded(*tables):
+        plans.append(plan_of(partner_losses(*tables)))
+        return partner_losses(*tables)
+
+    monkeypatch.setattr(thresholds, "partner_losses", recorded)
+    assert thresholds.core_members(cells, [thresholds.Minimums(2, 2)]).count() == 40_000
+    assert len(plans) == 3 and all("BroadcastHashJoin" in plan and "hashpartitioning" not in plan for plan in plans)
+
+
+def test_only_cells_in_proportion_to_the_draws_reach_the_sampler(skewed_cells):
+    schedule = Schedule(steps=2, batch_cells=500, batch_pairs=0)
+    assert batches.thin_cells(skewed_cells, 60_000, schedule)[0].count() == pytest.approx(4_100, rel=0.1)
+    drawn = batches.sample_training_cells(skewed_cells, schedule).groupBy("step")
+    for _, distinct, of_hot_doc in drawn.agg(F.count_distinct("user_id"), F.count_if(F.col("doc_id") == 0)).collect():
+        assert distinct == 500 and of_hot_doc == pytest.approx(500 / 3, abs=40)
+
+
+def test_a_hot_doc_is_summed_in_shares_and_gets_the_same_factors(spark):
+    cells = spark.range(900).selectExpr("id div 3 AS user_id", "IF(id % 3 = 0, 0, 1 + id % 41) AS doc_id", "id % 4 + 1")
+    cells, settings = cells.toDF("user_id", "doc_id", "edits"), als.AlsSettings(rank=3, sweeps=1)
+    shares = als.deal_shares(cells, "doc_id", 50).where("doc_id = 0").groupBy("share").count().collect()
+    assert len(shares) == 6 and max(size for _, size in shares) < 75
+    whole, split = (als.fit_implicit_als(cells, settings, share_cells) for share_cells in (1_000, 50))
+    docs, users = vectors_of(split.docs)[1], vectors_of(split.users)[1]
+    assert docs == pytest.approx(vectors_of(whole.docs)[1], abs=1e-6)
+
+    # The users were solved last, so their gradient vanishes.
+    edits = Dense.of(rows_of(cells)).values
+    errors = (1 + settings.confidence * edits) * ((edits > 0) - users @ docs.T)
+    assert errors @ docs == pytest.approx(settings.regularization * 3 * users, abs=1e-4)

@@ -121,7 +121,7 @@ def gram(factors: DataFrame, dims: int, origin: np.ndarray | float = 0.0) -> np.
     """The topics-by-topics matrix of inner products, with `origin` first taken off every vector."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        block = to_matrix(batch["vec"], dims) - origin
+        block = np.subtract(to_matrix(batch["vec"], dims), origin, dtype=np.float64)
         return block.T @ block
 
     return sum_over_batches(factors.select("vec"), measure, (dims, dims))

@@ -45,9 +45,18 @@ def precision_recall_at_k(
     return hits_at_k(labelled, cutoffs).withColumns({"prec": hits / F.col("k"), "recall": hits / holdout_size})
 
 
-def metric_summary(per_user: DataFrame) -> DataFrame:
+def recall_of_edits(ranking: DataFrame, cells: DataFrame, cutoffs: Sequence[int] = defaults.CUTOFFS) -> DataFrame:
+    """For every user of `cells` and every cut-off: `n_docs`, the `hits` among them, `prec` and `recall`."""
+    counts = [F.struct(F.lit(k).alias("k"), F.count_if(F.col("pos") <= k).alias("hits")) for k in cutoffs]
+    placed = cells.join(ranking.select(*PAIR, "pos"), PAIR, "left")
+    users = placed.groupBy("user_id").agg(F.count("*").alias("n_docs"), F.array(*counts).alias("counts"))
+    rows = users.select("*", F.inline("counts")).select("user_id", "k", "n_docs", "hits")
+    return rows.withColumns({"prec": F.col("hits") / F.col("k"), "recall": F.col("hits") / F.col("n_docs")})
+
+
+def metric_summary(per_user: DataFrame, by: Sequence[str] = ("k",)) -> DataFrame:
     """Per cut-off: the users, and the mean and sample deviation of their precision and recall."""
-    return per_user.groupBy("k").agg(
+    return per_user.groupBy(*by).agg(
         F.count("*").alias("n_users"),
         F.avg("prec").alias("prec_mean"),
         F.stddev_samp("prec").alias("prec_sd"),

@@ -4,18 +4,41 @@ Every job takes the test cells and the holdout, writes precision and recall per
 (`per_user`) with their means and deviations (`report`, as CSV), and returns the former.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.operators import metrics, recommenders
-from thawline.operators.sampling import erase_holdout, seen_cells, trial_cells
+from thawline.operators.als import AlsSettings, fit_implicit_als
+from thawline.operators.answers import current_replies, reply_answers
+from thawline.operators.factors import dimensions
+from thawline.operators.joins import drop_ids, flag_ids, keep_ids
+from thawline.operators.questions import topic_poles
+from thawline.operators.sampling import (
+    PAIR,
+    TEST,
+    TRAIN,
+    erase_holdout,
+    holdout_positives,
+    part,
+    seen_cells,
+    split_users,
+    trial_cells,
+)
+from thawline.operators.scoring import top_docs
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.page_views import viewed_titles
 from thawline.sources.scratch import materialize, temporary_tables
+from thawline.sources.tables import small_table
+
+ALS_CANDIDATES = tuple(
+    AlsSettings(regularization=penalty, confidence=confidence) for penalty in (0.1, 1.0) for confidence in (1.0, 10.0)
+)
 
 
 @dataclass(frozen=True)
@@ -103,23 +126,95 @@ def evaluate_view_popularity(
 
 
 def collaborative_ranking(
-    train: DataFrame, test: DataFrame, holdout: DataFrame, depth: int = Protocol().depth
+    train: DataFrame,
+    test: DataFrame,
+    holdout: DataFrame,
+    depth: int = Protocol().depth,
+    settings: AlsSettings = AlsSettings(),
 ) -> tuple[DataFrame, DataFrame]:
     """Fit collaborative filtering on all but the held-out cells; return its ranking and the trial cells."""
     trial, model = concurrently(
         test.sparkSession,
         lambda: trial_cells(test, holdout),
-        lambda: recommenders.fit_implicit_als(train.unionByName(erase_holdout(test, holdout))),
+        lambda: fit_implicit_als(train.unionByName(erase_holdout(test, holdout)), settings),
     )
     return recommenders.recommend_als(model, seen_cells(trial), train.unionByName(test), depth), trial
 
 
 @temporary_tables()
 def evaluate_collaborative(
-    train: DataFrame, test: DataFrame, holdout: DataFrame, output_dir: str, *, protocol: Protocol = Protocol()
+    train: DataFrame,
+    test: DataFrame,
+    holdout: DataFrame,
+    output_dir: str,
+    *,
+    settings: AlsSettings = AlsSettings(),
+    protocol: Protocol = Protocol(),
 ) -> DataFrame:
     """Evaluate collaborative filtering. Unlike in the other methods, seen docs take no places."""
-    return export_metrics(*collaborative_ranking(train, test, holdout, protocol.depth), output_dir, protocol)
+    return export_metrics(*collaborative_ranking(train, test, holdout, protocol.depth, settings), output_dir, protocol)
+
+
+@temporary_tables()
+def tune_collaborative(
+    train: DataFrame,
+    output_dir: str,
+    *,
+    candidates: Sequence[AlsSettings] = ALS_CANDIDATES,
+    k: int = 100,
+    validation_fraction: float = 0.2,
+    seed: int = defaults.SEED + 1,
+) -> DataFrame:
+    """Each candidate's recall at `k` on a holdout drawn among the training users, with the best one `chosen`.
+
+    Test users play no part, so the baseline is not tuned on what it is later scored on.
+    """
+    if not candidates:
+        raise ValueError("tuning needs at least one candidate")
+    output = Artifacts(train.sparkSession, output_dir)
+    split = split_users(materialize(train), validation_fraction, seed)
+    holdout = materialize(holdout_positives(part(split, TEST), seed=seed))
+    n_held_out = max(holdout.count(), 1)
+
+    def recall(settings: AlsSettings) -> float:
+        ranking, _ = collaborative_ranking(part(split, TRAIN), part(split, TEST), holdout, k, settings)
+        return ranking.join(holdout, PAIR, "semi").count() / n_held_out
+
+    recalls = concurrently(output.spark, *(partial(recall, settings) for settings in candidates), limit=4)
+    chosen = recalls.index(max(recalls))
+    output.write_record("chosen", asdict(candidates[chosen]))
+    rows = [(n, one.regularization, one.confidence, recalls[n], n == chosen) for n, one in enumerate(candidates)]
+    schema = "setting int, regularization double, confidence double, recall double, chosen boolean"
+    return output.write("candidates", small_table(output.spark, rows, schema))
+
+
+@temporary_tables()
+def evaluate_newcomers(
+    replies: DataFrame, cells: DataFrame, factors: DataFrame, output_dir: str, *, protocol: Protocol = Protocol()
+) -> DataFrame:
+    """Measure real replies, and popularity among all other users, against everything that the newcomers edit.
+
+    Nothing is held out, since a newcomer's edits enter neither ranking. Recall is a share of the
+    user's `n_docs`, and the metrics and the report have a `method`.
+    """
+    output, n_questions = Artifacts(replies.sparkSession, output_dir), dimensions(factors)
+    answers = materialize(reply_answers(current_replies(replies, n_questions), n_questions))
+    cells = materialize(flag_ids(keep_ids(cells, factors, "doc_id"), answers, "user_id", "newcomer"))
+    edited, candidates = cells.where("newcomer"), drop_ids(factors, topic_poles(factors), "doc_id")
+    others = keep_ids(cells.where(~F.col("newcomer")), candidates, "doc_id")
+    rankings = {
+        "questionnaire": top_docs(keep_ids(answers, edited, "user_id"), candidates, protocol.depth),
+        "edit_popularity": recommenders.recommend_popular(
+            edited, recommenders.most_edited(others, candidates, protocol.depth)
+        ),
+    }
+    measured = (
+        metrics.recall_of_edits(ranking, edited, protocol.cutoffs).select(F.lit(method).alias("method"), "*")
+        for method, ranking in rankings.items()
+    )
+    per_user = output.write("per_user", reduce(DataFrame.union, measured))
+    output.write_report("report", metrics.metric_summary(per_user, by=("method", "k")))
+    return per_user
 
 
 def export_metrics(ranking: DataFrame, trial: DataFrame, output_dir: str, protocol: Protocol = Protocol()) -> DataFrame:

@@ -11,7 +11,7 @@ from thawline.operators.sampling import seen_cells
 from thawline.plans import evaluation, study
 from thawline.queries.common import all_cells, embedded_cells, split_for_evaluation
 from thawline.sources.page_views import viewed_titles
-from thawline.sources.scratch import materialize, new_folder
+from thawline.sources.scratch import frees_unread_tables, materialize, new_folder
 from thawline.sources.tables import Inputs
 
 QUESTION_COUNTS = (5, 10, 20, 50)
@@ -30,6 +30,7 @@ def view_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     return recommenders.view_popularity(resolved)
 
 
+@frees_unread_tables
 def recommend_popular(spark: SparkSession, input_dir: str) -> DataFrame:
     """The most edited docs that each evaluated user has not seen, as hits and misses."""
     split = split_for_evaluation(all_cells(Inputs(spark, input_dir)))
@@ -37,6 +38,7 @@ def recommend_popular(spark: SparkSession, input_dir: str) -> DataFrame:
     return metrics.label_recommendations(ranking, split.trial())
 
 
+@frees_unread_tables
 def recommend_from_answers(spark: SparkSession, input_dir: str) -> DataFrame:
     """What the questionnaire recommends to each evaluated user, as hits and misses."""
     inputs = Inputs(spark, input_dir)
@@ -45,6 +47,7 @@ def recommend_from_answers(spark: SparkSession, input_dir: str) -> DataFrame:
     return metrics.label_recommendations(ranking, trial)
 
 
+@frees_unread_tables
 def recommend_from_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """What the profile of their yes/no answers recommends to each evaluated user, as hits and misses."""
     inputs = Inputs(spark, input_dir)
@@ -53,6 +56,7 @@ def recommend_from_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return metrics.label_recommendations(ranking, trial)
 
 
+@frees_unread_tables
 def recommend_collaborative(spark: SparkSession, input_dir: str) -> DataFrame:
     """What collaborative filtering recommends to each evaluated user, as hits and misses."""
     split = split_for_evaluation(all_cells(Inputs(spark, input_dir)))
@@ -73,22 +77,26 @@ def approx_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
     return approx_top_docs(project_edits(cells, vectors), vectors, defaults.LIST_LENGTH, excluded=cells)
 
 
+@frees_unread_tables
 def evaluate_questionnaire(spark: SparkSession, input_dir: str) -> DataFrame:
     """Precision and recall of the seven-level questionnaire, per user and cut-off."""
     return _evaluate_questionnaire(Inputs(spark, input_dir), stratify=True)
 
 
+@frees_unread_tables
 def evaluate_questionnaire_unstratified(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean precision and recall of the questionnaire with continuous answers."""
     return metrics.metric_summary(_evaluate_questionnaire(Inputs(spark, input_dir), stratify=False))
 
 
+@frees_unread_tables
 def evaluate_edit_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean precision and recall of the most edited docs."""
     split = split_for_evaluation(all_cells(Inputs(spark, input_dir)))
     return metrics.metric_summary(evaluation.evaluate_edit_popularity(*split, new_folder(spark, "metrics")))
 
 
+@frees_unread_tables
 def evaluate_view_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Precision and recall of the most viewed docs, per user and cut-off."""
     inputs = Inputs(spark, input_dir)
@@ -98,18 +106,34 @@ def evaluate_view_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@frees_unread_tables
 def evaluate_collaborative(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean precision and recall of collaborative filtering."""
     split = split_for_evaluation(all_cells(Inputs(spark, input_dir)))
     return metrics.metric_summary(evaluation.evaluate_collaborative(*split, new_folder(spark, "metrics")))
 
 
+@frees_unread_tables
+def tune_collaborative(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The recall of collaborative filtering under several settings, among the training users, and which to choose."""
+    split = sampling.split_users(materialize(all_cells(Inputs(spark, input_dir))))
+    return evaluation.tune_collaborative(sampling.part(split, sampling.TRAIN), new_folder(spark, "tuning"))
+
+
+def evaluate_newcomers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How well their replies, and popularity, find what real newcomers edit, per user and cut-off."""
+    inputs, folder = Inputs(spark, input_dir), new_folder(spark, "metrics")
+    return evaluation.evaluate_newcomers(inputs["replies"], all_cells(inputs), inputs["doc_vectors"], folder)
+
+
+@frees_unread_tables
 def chance_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hits that random recommendations would score, per user and cut-off."""
     split = split_for_evaluation(all_cells(Inputs(spark, input_dir)))
     return metrics.chance_baseline(seen_cells(split.trial()), split.docs().count())
 
 
+@frees_unread_tables
 def question_count_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the hits grow with the length of the questionnaire."""
     inputs = Inputs(spark, input_dir)
@@ -117,6 +141,7 @@ def question_count_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return comparisons.question_count_sweep(trial, inputs["doc_vectors"], QUESTION_COUNTS)
 
 
+@frees_unread_tables
 def compare_recommenders(spark: SparkSession, input_dir: str) -> DataFrame:
     """For how many users the questionnaire beats edit popularity."""
     inputs = Inputs(spark, input_dir)
@@ -130,6 +155,7 @@ def recommendation_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return monitoring.recommendation_coverage(recommend_from_answers(spark, input_dir), n_docs)
 
 
+@frees_unread_tables
 def bootstrap_recall_interval(spark: SparkSession, input_dir: str) -> DataFrame:
     """How certain the mean recall of edit popularity is."""
     return comparisons.popularity_recall_interval(*split_for_evaluation(all_cells(Inputs(spark, input_dir))))

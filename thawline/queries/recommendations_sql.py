@@ -104,6 +104,27 @@ FROM scores ANTI JOIN poles USING (doc_id) LEFT JOIN titles USING (doc_id)
 QUALIFY pos <= 20
 """
 
+EVALUATE_NEWCOMERS = f"""
+WITH {EMBEDDED_CELLS}, {REPLY_SCORES},
+edited AS (FROM cells SEMI JOIN answers USING (user_id)),
+popular AS (
+    SELECT doc_id, row_number() OVER (ORDER BY coalesce(sum(edits), 0) DESC, doc_id) AS pos
+    FROM doc_vectors ANTI JOIN poles USING (doc_id)
+    LEFT JOIN (FROM cells ANTI JOIN answers USING (user_id)) USING (doc_id) GROUP BY doc_id
+),
+asked AS (
+    SELECT user_id, doc_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, doc_id) AS pos
+    FROM scores ANTI JOIN poles USING (doc_id)
+),
+placed AS (
+    SELECT 'questionnaire' AS method, user_id, pos FROM edited LEFT JOIN asked USING (user_id, doc_id)
+    UNION ALL SELECT 'edit_popularity', user_id, pos FROM edited LEFT JOIN popular USING (doc_id)
+)
+SELECT method, user_id, k, count(*) AS n_docs, count(*) FILTER (pos <= k) AS hits, hits / k AS prec,
+       hits / n_docs AS recall
+FROM placed, {_CUTOFFS} GROUP BY method, user_id, k
+"""
+
 EVALUATE_QUESTIONNAIRE = f"WITH {_STRATIFIED_TASTES}, {_SCORED_RANKING}, {PER_USER} FROM per_user"
 
 EVALUATE_QUESTIONNAIRE_UNSTRATIFIED = f"WITH {_CONTINUOUS_TASTES}, {_SCORED_RANKING}, {PER_USER} {SUMMARY}"

@@ -50,8 +50,8 @@ class Artifacts:
         return self.spark.read.schema(schema).json(self.path(name), mode="FAILFAST")
 
     def write_report(self, name: str, frame: DataFrame) -> None:
-        """Write a summary of a few rows as one CSV file, ordered by its first column."""
-        frame.repartition(1).sortWithinPartitions(frame.columns[0]).write.csv(self.path(name), header=True)
+        """Write a summary of a few rows as one CSV file, ordered by its columns."""
+        frame.repartition(1).sortWithinPartitions(frame.columns).write.csv(self.path(name), header=True)
 
     def write_record(self, name: str, record: Mapping[str, Any]) -> None:
         """Write settings or headline figures as `<name>.json`, and log them."""
