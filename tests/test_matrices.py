@@ -104,14 +104,33 @@ def test_eigenvalues_of_a_symmetric_matrix_keep_their_signs(table):
 
 def test_lifting_leaves_out_directions_without_variance(table):
     found = decomposition.lift_eigenvectors(table("matrix", cells_of([[4, 0, 1], [0, 2, 1]])), 3)
-    assert found.values == approx([10])
-    assert vectors_of(found.vectors)[1].ravel() == approx(np.array([4, -2, 0]) / 2**0.5)
-    assert decomposition.lift_eigenvectors(table("matrix", cells_of([[4, 1]])), 3).values.size == 0
-
-
-def test_the_row_product_of_a_tall_matrix_is_refused(table):
-    with pytest.raises(ValueError):
-        decomposition.row_gram(table("matrix", cells_of(np.ones((decomposition.MAX_SHORT_ROWS + 1, 1)))))
+    assert_rows(found, [(column, 0, loading / 2**0.5, 10.0) for column, loading in enumerate([4, -2, 0])])
+    assert decomposition.lift_eigenvectors(table("matrix", cells_of([[4, 1]])), 3).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "solver"),
+    [(1_010, Solver()), (30, Solver(tolerance=1e-9, max_broadcast_bytes=10_000))],
+    ids=["tall", "iterated"],
+)
+def test_row_products_and_lifting_have_no_limit_on_the_rows(table, n_rows, solver):
+    values = np.zeros((n_rows, 6))
+    values[np.arange(n_rows), np.arange(n_rows) % 6] = np.random.default_rng(0).integers(1, 9, n_rows)
+    cells, centred = table("matrix", cells_of(values)), values - values.mean(axis=0)
+    i, j, products = (column.to_numpy() for column in decomposition.row_gram(cells).toArrow().columns)
+    assert len(products) == n_rows**2 and np.allclose(products, (centred @ centred.T)[i, j])
+
+    axes, lengths, _ = np.linalg.svd(centred, full_matrices=False)
+    loadings = centred.T @ (axes * np.sign(axes[np.abs(axes).round(9).argmax(axis=0), range(6)]))[:, :2]
+    expected = [(*place, loading, lengths[place[1]] ** 2) for place, loading in np.ndenumerate(loadings)]
+    assert_rows(decomposition.lift_eigenvectors(cells, 2, solver), expected, tolerance=1e-6)
+
+
+def test_a_count_of_zero_is_no_occurrence_and_gets_no_score(table):
+    counts = [(doc, 7, int(doc < 4)) for doc in range(7)] + [(doc, 8, 1) for doc in range(20)]
+    weights = terms.tf_idf(table("term_counts", counts), band=terms.FrequencyBand(min_docs=1, max_share=0.5))
+    assert_rows(weights.scores, [(doc, 7, 4, math.log(2) * math.log(5)) for doc in range(4)])
+    assert rows_of(terms.document_frequency(table("term_counts", counts))) == [(7, 4, 4), (8, 20, 20)]
 
 
 def test_decomposition_options_apply_in_order(table, tmp_path):

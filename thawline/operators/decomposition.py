@@ -1,24 +1,22 @@
 """Singular vectors and principal components of sparse matrices."""
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.functions.vectors import array_literal, times_matrix, zeros
 from thawline.operators.factors import fill_missing, gram, scale_topics, topic_rows, weighted_sums
-from thawline.operators.matrix import transpose
+from thawline.operators.matrix import as_matrix, encode_ids, matrix_multiply, matrix_scale, transpose
+from thawline.operators.ordering import dense_index
 from thawline.operators.subspace import Solver, Spectrum, leading_eigenpairs
-from thawline.sources.scratch import materialize
+from thawline.sources.scratch import frees_unread_tables, materialize
 from thawline.sources.tables import small_table
 
 # An eigenvalue below this share of the largest is rounding noise.
 _NOISE = 1e-12
 
-# The row-by-row product has a value for every pair of rows, so it is meant for short matrices.
-MAX_SHORT_ROWS = 1_000
+_BYTES_PER_CELL = 24
 
 
 def check_rank(rank: int) -> None:
@@ -88,30 +86,63 @@ def component_rows(vectors: DataFrame, values: np.ndarray, *, weight: str, value
     return rows.withColumn(value, array_literal(values)[F.col("component")])
 
 
+@frees_unread_tables
 def row_gram(matrix: DataFrame) -> DataFrame:
-    """(`row_i`, `row_j`, `gram`): the inner products of a short, wide matrix's rows, columns centred."""
-    short = _ShortMatrix.of(matrix)
-    label = matrix.schema["row_id"].dataType.simpleString()
-    return small_table(
-        matrix.sparkSession,
-        [(short.labels[i], short.labels[j], value) for (i, j), value in np.ndenumerate(short.row_products)],
-        f"row_i {label}, row_j {label}, gram double",
-    )
+    """(`row_i`, `row_j`, `gram`): the inner products of all pairs of a matrix's rows, columns centred.
+
+    With m the mean row, that is x.y + a(x) + a(y), where a(x) = m.m / 2 - x.m. Two more columns on
+    either side of one sparse product add those terms, so the matrix itself is never filled in.
+    """
+    matrix = materialize(matrix.select("row_id", "col_id", F.col("value").cast("double")))
+    n_rows = max(matrix.select("row_id").distinct().count(), 1)
+    means = matrix.groupBy("col_id").agg((F.sum("value") / n_rows).alias("factor"))
+    along_mean = materialize(matrix_scale(matrix, means).groupBy("row_id").agg(F.sum("value").alias("along")))
+    offset = (along_mean.agg(F.avg("along")).first()[0] or 0.0) / 2 - F.col("along")
+
+    def widened(*extra: Column) -> DataFrame:
+        added = along_mean.select("row_id", F.posexplode(F.array(*extra)).alias("extra", "value"))
+        cells = matrix.unionByName(added, allowMissingColumns=True)
+        return cells.select("row_id", F.struct("col_id", "extra").alias("col_id"), "value")
 
+    product = matrix_multiply(widened(offset, F.lit(1.0)), transpose(widened(F.lit(1.0), offset)))
+    return product.toDF("row_i", "row_j", "gram")
 
-def lift_eigenvectors(matrix: DataFrame, k: int) -> Spectrum:
-    """The principal directions of a short, wide matrix, found in its small row space.
+
+@frees_unread_tables
+def lift_eigenvectors(matrix: DataFrame, k: int, solver: Solver = Solver(tolerance=1e-12)) -> DataFrame:
+    """(`col_id`, `component`, `loading`, `eigenvalue`): the principal directions of a wide matrix, from its rows.
 
     Each unit eigenvector of `row_gram`, signed so that its largest entry is positive, is multiplied
     into the centred columns. The result is not normalised: its squares add up to the eigenvalue.
+    Components without variance are left out.
     """
     check_rank(k)
-    short = _ShortMatrix.of(matrix)
-    values, axes = np.linalg.eigh(short.row_products)
-    kept = min(k, _count_above_noise(values))
-    values, axes = values[::-1][:kept], axes[:, ::-1][:, :kept]
-    signs = [np.sign(axis[np.abs(axis).round(12).argmax()]) for axis in axes.T]
-    return Spectrum(values, short.columns.withColumn("vec", times_matrix("vec", axes * signs)))
+    matrix = materialize(matrix)
+    rows = dense_index(matrix, "row_id", "row_idx")
+    numbered = materialize(as_matrix(encode_ids(matrix, rows), "row_idx", "col_id", "value"))
+    products = materialize(row_gram(numbered).toDF("row_id", "col_id", "value"))
+    found = _largest_eigenpairs(products, rows.count(), k, solver)
+    squares = matrix.agg(F.sum(F.col("value") ** 2)).first()[0] or 0.0
+    values = found.values[found.values > _NOISE * squares]
+
+    prominence = F.struct(F.round(F.abs("weight"), 9), -F.col("col_id"))
+    signs = topic_rows(found.vectors).groupBy("topic").agg(F.signum(F.max_by("weight", prominence))).collect()
+    axes = scale_topics(found.vectors, [sign for _, sign in sorted(signs)]).toDF("row_id", "vec")
+    # The eigenvectors add up to 0, so the columns' means drop out of the product.
+    lifted = weighted_sums(numbered, axes, on="row_id", by="col_id", weight="value", dims=len(values))
+    return component_rows(lifted, values, weight="loading", value="eigenvalue")
+
+
+def _largest_eigenpairs(products: DataFrame, size: int, k: int, solver: Solver) -> Spectrum:
+    """Of a Gram matrix with rows numbered from 0: directly if it is checked to be small, else by iteration."""
+    if _BYTES_PER_CELL * size**2 > solver.max_broadcast_bytes:
+        return top_eigenvectors(products, k, solver)
+    rows, columns, cells = (column.to_numpy() for column in products.toArrow().columns)
+    square = np.zeros((size, size))
+    square[rows, columns] = cells
+    values, axes = np.linalg.eigh(square)
+    vectors = enumerate(axes[:, ::-1][:, :k].tolist())
+    return Spectrum(values[::-1][:k], small_table(products.sparkSession, vectors, "col_id long, vec array<double>"))
 
 
 def _signed(vectors: DataFrame) -> DataFrame:
@@ -122,30 +153,3 @@ def _signed(vectors: DataFrame) -> DataFrame:
 
 def _count_above_noise(eigenvalues: np.ndarray) -> int:
     return int((eigenvalues > _NOISE * eigenvalues.max(initial=0.0)).sum())
-
-
-@dataclass(frozen=True)
-class _ShortMatrix:
-    """A matrix with few rows, as a table of its dense, centred columns."""
-
-    labels: list
-    columns: DataFrame
-    row_products: np.ndarray
-
-    @classmethod
-    def of(cls, matrix: DataFrame) -> "_ShortMatrix":
-        matrix = materialize(matrix)
-        labels = sorted(row[0] for row in matrix.select("row_id").distinct().take(MAX_SHORT_ROWS + 1))
-        if len(labels) > MAX_SHORT_ROWS:
-            raise ValueError(f"the matrix has over {MAX_SHORT_ROWS} rows; use principal_components instead")
-        names = [f"row_{i}" for i in range(len(labels))]
-        wide = matrix.groupBy("col_id").pivot("row_id", labels).sum("value").toDF("col_id", *names).fillna(0)
-        dense = wide.select("col_id", F.array(*names).cast("array<double>").alias("vec"))
-        centred = F.aggregate(
-            "vec",
-            F.lit(0.0),
-            lambda total, x: total + x,
-            lambda total: F.transform("vec", lambda x: x - total / len(labels)),
-        )
-        columns = materialize(dense.withColumn("vec", centred))
-        return cls(labels, columns, gram(columns, len(labels)))

@@ -59,8 +59,8 @@ def summed_counts(term_counts: DataFrame) -> DataFrame:
 
 
 def document_frequency(term_counts: DataFrame) -> DataFrame:
-    """Each term's distinct docs (`df`) and total `occurrences`."""
-    per_term = summed_counts(term_counts).groupBy("term_id")
+    """Each term's distinct docs (`df`) and total `occurrences`. A count of 0 is no occurrence."""
+    per_term = summed_counts(term_counts).where(F.col("n") > 0).groupBy("term_id")
     return per_term.agg(F.count("*").alias("df"), F.sum("n").alias("occurrences"))
 
 
@@ -91,6 +91,7 @@ def tf_idf(
 
     With `docs`, only those docs are scored and N is their number, whether or not they have words.
     `floor_ratio` takes the whole part of N / df, to reproduce scores made with integer division.
+    A count of 0 is no occurrence, and only positive scores are returned.
     """
     pairs = summed_counts(term_counts)
     if docs is None:
@@ -99,12 +100,12 @@ def tf_idf(
     else:
         docs = materialize(docs.select("doc_id").dropna().distinct())
         pairs = materialize(keep_ids(pairs, docs, "doc_id"))
-    n_docs = docs.count()
+    n_docs, pairs = docs.count(), pairs.where(F.col("n") > 0)
     terms = prune_vocabulary(pairs.groupBy("term_id").agg(F.count("*").alias("df")), n_docs, band)
     ratio = F.lit(n_docs) / F.col("df")
     score = F.log1p("n") * F.log(F.floor(ratio) if floor_ratio else ratio)
     scores = join_by_key(pairs, terms, "term_id").select("doc_id", "term_id", "df", score.alias("score"))
-    return TfIdf(scores, docs, terms, n_docs)
+    return TfIdf(scores.where(F.col("score") > 0), docs, terms, n_docs)
 
 
 def count_vectorize(documents: DataFrame) -> DataFrame:

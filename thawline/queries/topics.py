@@ -4,18 +4,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.functions.text import month_label, month_start
+from thawline.functions.text import month_label
 from thawline.functions.vectors import rounded
-from thawline.operators import decomposition, factors, recommenders, terms
+from thawline.operators import als, decomposition, factors, terms
 from thawline.operators.activity import stack_kinds
-from thawline.operators.cleaning import drop_anonymous
+from thawline.operators.cleaning import drop_anonymous, edit_month
 from thawline.operators.decomposition import component_rows
 from thawline.operators.joint import batches, objective
 from thawline.operators.matrix import as_matrix
 from thawline.operators.sampling import PAIR
 from thawline.plans import matrices, topics
 from thawline.queries.common import all_cells
-from thawline.sources.scratch import materialize, new_folder
+from thawline.sources.scratch import frees_unread_tables, materialize, new_folder
 from thawline.sources.tables import Inputs, small_table
 
 MODEL_TOPICS = 50
@@ -40,17 +40,20 @@ def column_scatter(spark: SparkSession, input_dir: str) -> DataFrame:
     return scatter.withColumns({name: rounded(F.col(name), 12) for name in ("mean_i", "mean_j", "scatter")})
 
 
+@frees_unread_tables
 def row_gram(spark: SparkSession, input_dir: str) -> DataFrame:
     """How alike any two months are in what was edited."""
     return decomposition.row_gram(_monthly_edits(Inputs(spark, input_dir))).toDF("month_i", "month_j", "gram")
 
 
+@frees_unread_tables
 def lift_eigenvectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much each doc contributes to the main differences between months."""
     found = decomposition.lift_eigenvectors(_monthly_edits(Inputs(spark, input_dir)), MONTH_COMPONENTS)
-    return component_rows(found.vectors.toDF("doc_id", "vec"), found.values, weight="loading", value="eigenvalue")
+    return found.withColumnRenamed("col_id", "doc_id")
 
 
+@frees_unread_tables
 def top_eigenvectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """The principal components of the TF-IDF matrix, by word."""
     weights = terms.tf_idf(Inputs(spark, input_dir)["term_counts"])
@@ -87,6 +90,7 @@ def init_user_factors(spark: SparkSession, input_dir: str) -> DataFrame:
     return factors.topic_rows(objective.init_user_factors(editors, MODEL_TOPICS))
 
 
+@frees_unread_tables
 def sample_training_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """The joint model's first training batch."""
     batch = batches.sample_training_cells(materialize(all_cells(Inputs(spark, input_dir))))
@@ -113,12 +117,13 @@ def tune_joint_topics(spark: SparkSession, input_dir: str) -> DataFrame:
     return topics.tune_joint_topics(all_cells(inputs), inputs["doc_vectors"], new_folder(spark, "tuning"))
 
 
+@frees_unread_tables
 def fit_implicit_factors(spark: SparkSession, input_dir: str) -> DataFrame:
     """User and doc factors of the collaborative baseline."""
-    model = recommenders.fit_implicit_als(all_cells(Inputs(spark, input_dir)))
+    model = als.fit_implicit_als(all_cells(Inputs(spark, input_dir)))
     return stack_kinds(model.users, model.docs)
 
 
 def _monthly_edits(inputs: Inputs) -> DataFrame:
-    counts = inputs["revisions"].groupBy(month_start("rev_ts").alias("month"), "doc_id").count()
+    counts = inputs["revisions"].groupBy(edit_month(), "doc_id").count()
     return as_matrix(counts.withColumn("month", month_label("month")), "month", "doc_id", "count")
