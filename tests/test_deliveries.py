@@ -18,6 +18,8 @@ def test_corrections_move_counts_and_a_repeated_delivery_changes_nothing(spark,
     assert rows_of(changes, "rev_id", "status") == [(1, "updated"), (3, "updated"), (5, "inserted")]
     tables = {name: rows_of(store.read(name)) for name in ("edits", "matrix", "quarantine")}
     assert tables["matrix"] == [(7, 11, 2), (8, 11, 1), (8, 12, 1)]
+    written = spark.read.parquet(str(tmp_path / "v000003/matrix"))
+    assert rows_of(written) == [(7, 10, 0), (7, 11, 2), (8, 11, 1)]
     assert rows_of(store.read("quarantine"), "raw_line", "reason") == [("1\t2", "short")]
 
     assert deliveries.merge_revisions(store, delivery).isEmpty()

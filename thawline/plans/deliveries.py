@@ -9,14 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.operators.cleaning import drop_anonymous, edit_id, interaction_matrix, titles
+from thawline.operators.activity import DOC, USER, activity_profile, keep_lists, of_kind
+from thawline.operators.cleaning import clean_edits, drop_anonymous, edit_id, interaction_matrix, titles
 from thawline.operators.joins import join_by_key, keep_ids
 from thawline.operators.matrix import as_matrix, matrix_add
 from thawline.operators.sampling import PAIR
 from thawline.operators.terms import document_frequency
+from thawline.plans.matrices import EditMatrix, split_tables, stable_cells
 from thawline.sources import feeds
-from thawline.sources.scratch import materialize
+from thawline.sources.scratch import materialize, temporary_tables
 from thawline.sources.store import KeyedStore
+from thawline.sources.tables import Inputs
 
 _EDIT_VALUES = ("doc_id", "user_id", "user_name")
 _KEYS = {
@@ -25,13 +28,16 @@ _KEYS = {
     "articles": ["doc_id"],
     "term_counts": ["doc_id"],
     "frequencies": ["term_id"],
+    "train": PAIR,
+    "test": PAIR,
+    "doc_index": ["doc_id"],
     "quarantine": ["feed", "file_name", "line_id"],
 }
 
 
 def open_store(spark: SparkSession, folder: str) -> KeyedStore:
     """The store that deliveries are applied to; empty if the folder is new."""
-    return KeyedStore(spark, folder, _KEYS)
+    return KeyedStore(spark, folder, _KEYS, deleted={"matrix": "edits = 0"})
 
 
 def load_edits(store: KeyedStore, revisions: DataFrame) -> None:
@@ -58,10 +64,10 @@ def merge_revisions(store: KeyedStore, lines: DataFrame) -> DataFrame:
     """Upsert log lines by edit id, and return the changed edits with their `status` and `old` values."""
     parsed = feeds.parse_revisions(lines, feeds.KEYED_LAYOUT)
     changes = _changes(store.read("edits"), feeds.latest_accepted(parsed, "rev_id"), "rev_id", _EDIT_VALUES)
-    store.commit(
-        upsert={"edits": changes.drop("status", "old"), "quarantine": _quarantine(parsed, "revisions")},
-        replace={"matrix": _add_cells(store.read("matrix"), matrix_delta(changes))} if store.has("matrix") else None,
-    )
+    changed = {"edits": changes.drop("status", "old"), "quarantine": _quarantine(parsed, "revisions")}
+    if store.has("matrix"):
+        changed["matrix"] = _changed_cells(store.read("matrix"), matrix_delta(changes))
+    store.commit(upsert=changed)
     return changes
 
 
@@ -102,6 +108,46 @@ def refresh_document_frequency(store: KeyedStore, lines: DataFrame) -> DataFrame
     return frequencies
 
 
+@temporary_tables()
+def load_inputs(store: KeyedStore, inputs: Inputs) -> None:
+    """Store the edits, the catalogue and the word counts, and build the train and test matrices from them."""
+    load_edits(store, inputs["revisions"])
+    load_articles(store, inputs["articles"])
+    load_term_counts(store, inputs["term_counts"])
+    rebuild_matrices(store, inputs["bot_names"])
+
+
+@temporary_tables()
+def apply_delivery(store: KeyedStore, lines: DataFrame, bot_names: DataFrame) -> DataFrame:
+    """Apply the lines of all three feeds, told apart by `feed`, and bring the train and test matrices up to date.
+
+    Returns every cell of the old or the new matrices with its count and its split before and after.
+    Each feed is committed on its own, so a run that stops is completed by applying the delivery again.
+    """
+    before = _split_cells(store, "before")
+    updates = {"revisions": merge_revisions, "articles": upsert_articles, "term_counts": refresh_document_frequency}
+    for feed, update in updates.items():
+        update(store, lines.where(F.col("feed") == feed).drop("feed"))
+    rebuild_matrices(store, bot_names)
+    both = before.join(_split_cells(store, "after"), PAIR, "full").fillna(0, ["edits_before", "edits_after"])
+    return both.select(*PAIR, "edits_before", "edits_after", "split_before", "split_after")
+
+
+@temporary_tables()
+def rebuild_matrices(store: KeyedStore, bot_names: DataFrame) -> None:
+    """Replace `train`, `test` and `doc_index` by the stable matrix of the stored inputs.
+
+    They are built afresh: one changed title can move any user or doc across a threshold, and the split with it.
+    """
+    edits = store.read("edits")
+    # Stored titles are clean already. In quotes they come through cleaning unchanged.
+    articles = store.read("articles").withColumn("title", F.concat(F.lit('"'), "title", F.lit('"')))
+    clean = clean_edits(edits, articles=articles, bot_names=bot_names)
+    listed = materialize(keep_lists(activity_profile(clean, store.read("term_counts"))))
+    cells = materialize(stable_cells(edits, keep_users=of_kind(listed, USER), keep_docs=of_kind(listed, DOC)))
+    store.commit(replace=split_tables(cells))
+
+
 def with_status(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """A merged table with each row's `status`: 'inserted', 'updated' or 'unchanged'."""
     return table.join(changes.select(key, "status"), key, "left").fillna({"status": "unchanged"})
@@ -120,10 +166,15 @@ def _sum_cells(*cells: DataFrame) -> DataFrame:
     return matrix_add(*(as_matrix(some, *PAIR, "edits") for some in cells)).toDF(*PAIR, "edits")
 
 
-def _add_cells(matrix: DataFrame, delta: DataFrame) -> DataFrame:
-    """The sum of two matrices, with only the cells that `delta` touches going through the aggregate."""
+def _changed_cells(matrix: DataFrame, delta: DataFrame) -> DataFrame:
+    """The new count of each cell that `delta` touches. A count of 0 marks a cell that cancels."""
     delta = materialize(delta)
-    return matrix.join(delta, PAIR, "anti").unionByName(_sum_cells(matrix.join(delta, PAIR, "semi"), delta))
+    return matrix.join(delta, PAIR, "semi").unionByName(delta).groupBy(PAIR).agg(F.sum("edits").alias("edits"))
+
+
+def _split_cells(store: KeyedStore, when: str) -> DataFrame:
+    cells = EditMatrix(*map(store.read, ("train", "test", "doc_index"))).cells()
+    return cells.select(*PAIR, F.col("edits").alias(f"edits_{when}"), F.col("split").alias(f"split_{when}"))
 
 
 def _frequencies(term_counts: DataFrame) -> DataFrame:

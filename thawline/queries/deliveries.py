@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thawline.operators import audit
 from thawline.operators.sampling import PAIR
 from thawline.plans import deliveries, ingest
-from thawline.sources.scratch import new_folder
+from thawline.sources.scratch import frees_unread_tables, new_folder
 from thawline.sources.tables import Inputs
 
 
@@ -21,6 +21,7 @@ def read_page_views(spark: SparkSession, input_dir: str) -> DataFrame:
     return ingest.flatten_page_views(Inputs(spark, input_dir)["page_views"], new_folder(spark, "views"))
 
 
+@frees_unread_tables
 def merge_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edit table after the delivery, with what the delivery did to each edit."""
     inputs, store = Inputs(spark, input_dir), deliveries.open_store(spark, new_folder(spark, "store"))
@@ -29,6 +30,7 @@ def merge_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     return deliveries.with_status(store.read("edits"), changes, "rev_id")
 
 
+@frees_unread_tables
 def matrix_add_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edit matrix after the delivery, with each cell's change."""
     inputs, store = Inputs(spark, input_dir), deliveries.open_store(spark, new_folder(spark, "store"))
@@ -38,6 +40,7 @@ def matrix_add_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     return store.read("matrix").join(delta.withColumnRenamed("edits", "delta"), PAIR, "left").fillna({"delta": 0})
 
 
+@frees_unread_tables
 def upsert_articles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The catalogue after the delivery, with what the delivery did to each page."""
     inputs, store = Inputs(spark, input_dir), deliveries.open_store(spark, new_folder(spark, "store"))
@@ -46,8 +49,16 @@ def upsert_articles(spark: SparkSession, input_dir: str) -> DataFrame:
     return deliveries.with_status(store.read("articles"), changes, "doc_id")
 
 
+@frees_unread_tables
 def refresh_document_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each word's document frequency before and after the delivery's docs are rewritten."""
     inputs, store = Inputs(spark, input_dir), deliveries.open_store(spark, new_folder(spark, "store"))
     deliveries.load_term_counts(store, inputs["term_counts"])
     return deliveries.refresh_document_frequency(store, inputs.feed("term_counts"))
+
+
+def delivery_to_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each cell of the stable edit matrix, with its count and split before and after the whole delivery."""
+    inputs, store = Inputs(spark, input_dir), deliveries.open_store(spark, new_folder(spark, "store"))
+    deliveries.load_inputs(store, inputs)
+    return deliveries.apply_delivery(store, inputs["dump_lines"], inputs["bot_names"])

@@ -1,6 +1,7 @@
 """What the queries of `deliveries` return, in DuckDB SQL."""
 
 from thawline.queries.common_sql import DELIVERED_EDITS, TITLES, WHITE_SPACE
+from thawline.queries.matrices_sql import USER_DOC_MATRIX
 
 AUDIT_INPUTS = """
 SELECT 'repeated_edits' AS check_name, count(*) - count(DISTINCT rev_id) AS n FROM revisions
@@ -65,16 +66,34 @@ SELECT merged.*,
 FROM merged LEFT JOIN stored ON merged.doc_id = stored.doc_id
 """
 
-REFRESH_DOCUMENT_FREQUENCY = r"""
-WITH delivered AS (
-    SELECT f[1]::BIGINT AS doc_id, f[2]::BIGINT AS term_id
+_DELIVERED_WORDS = r"""
+delivered AS (
+    SELECT f[1]::BIGINT AS doc_id, f[2]::BIGINT AS term_id, f[3]::BIGINT AS n
     FROM (SELECT string_split(regexp_replace(raw_line, '\r$', ''), chr(9)) AS f
           FROM dump_lines WHERE feed = 'term_counts')
     WHERE regexp_full_match(array_to_string(f[:3], chr(9)), '[0-9]{1,18}(\t[0-9]{1,18}){2}')
       AND try_cast(f[3] AS BIGINT) <> 0
-)
+)"""
+
+REFRESH_DOCUMENT_FREQUENCY = f"""
+WITH {_DELIVERED_WORDS}
 SELECT term_id, count(DISTINCT doc_id) FILTER (was) AS df_before, count(DISTINCT doc_id) FILTER (stays) AS df_after
 FROM (SELECT doc_id, term_id, true AS was, doc_id NOT IN (SELECT doc_id FROM delivered) AS stays FROM term_counts
       UNION ALL SELECT doc_id, term_id, false, true FROM delivered)
 GROUP BY term_id
 """
+
+DELIVERY_TO_MATRIX = f"""
+WITH old_matrix AS ({USER_DOC_MATRIX}),
+new_edits AS ({MERGE_REVISIONS}),
+new_pages AS ({UPSERT_ARTICLES}),
+new_words AS (WITH {_DELIVERED_WORDS} FROM delivered UNION ALL FROM term_counts ANTI JOIN delivered USING (doc_id)),
+new_matrix AS (
+    WITH revisions AS (FROM new_edits), term_counts AS (FROM new_words),
+         articles AS (SELECT doc_id, ns, '"' || title || '"' AS title FROM new_pages)
+    FROM ({USER_DOC_MATRIX})
+)
+SELECT user_id, doc_id, coalesce(o.edits, 0) AS edits_before, coalesce(n.edits, 0) AS edits_after,
+       o.split AS split_before, n.split AS split_after
+FROM old_matrix o FULL JOIN new_matrix n USING (user_id, doc_id)
+"""
