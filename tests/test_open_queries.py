@@ -138,6 +138,24 @@ def test_log_to_questionnaire(rows, ask):
     assert np.mean(cohesions) > 1.5 * dense.mean_cosine(words.values)
 
 
+def test_compare_topic_models(rows, ask):
+    pairs = "SELECT doc_id, term_id, sum(n) AS n FROM term_counts SEMI JOIN cells USING (doc_id) GROUP BY ALL"
+    matrix = f"""WITH RECURSIVE {matrices_sql.STABLE_CELLS}, {sql.TEST_USERS}, pairs AS ({pairs}),
+        corpus AS (SELECT count(DISTINCT doc_id) AS n_docs FROM cells), {sql.TF_IDF}"""
+    docs = ask(f"{matrix} SELECT DISTINCT doc_id FROM cells")
+    words = Dense.of(ask(f"{matrix} SELECT doc_id, term_id, score FROM scores"), rows=docs)
+    editors = Dense.of(ask(f"{matrix} SELECT doc_id, user_id, 1 FROM cells ANTI JOIN test_users USING (user_id)"), docs)
+    models = lists_of(rows)
+    assert list(models) == ["content", "edits", "joint"]
+    for questions in models.values():
+        topics, tops, bottoms, *found = zip(*questions)
+        assert topics == tuple(range(19)) and all(len(set(pole)) == 20 for pole in tops + bottoms)
+        for space, cohesions in zip((words, editors), found):
+            true = [dense.mean_cosine(space.values[np.searchsorted(space.rows, pole)]) for pole in tops + bottoms]
+            assert cohesions == approx(np.reshape(true, (2, 19)).mean(axis=0))
+            assert np.mean(cohesions) > dense.mean_cosine(space.values)
+
+
 def test_tune_joint_topics(rows):
     settings, *_, errors, cohesions, chosen = map(np.array, zip(*rows))
     assert settings.tolist() == [0, 1, 2, 3] and len(set(errors)) == 4 and chosen.sum() == 1
@@ -200,6 +218,12 @@ def test_evaluate_collaborative(rows, ask):
     assert recall[1] > 3 * 50 / len({doc for _, doc, _ in ask(CELLS)})
 
 
+def test_tune_collaborative(rows, ask):
+    settings, _, _, recalls, chosen = map(np.array, zip(*rows))
+    assert settings.tolist() == [0, 1, 2, 3] and recalls[chosen].tolist() == [recalls.max()]
+    assert recalls.max() > 2 * 100 / len({doc for _, doc, _ in ask(CELLS)})
+
+
 def test_approx_recommendations(rows, embedded):
     edits, vectors = embedded
     lists, good = lists_of(rows), 0

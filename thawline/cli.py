@@ -65,6 +65,12 @@ def _experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     study.offline_experiment(spark, args.inputs, args.output, args.settings).orderBy("k", "method").show(_SHOWN_ROWS)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the coherence of questions mined from words, from edits and from both, reusing finished stages."""
+    scores = study.compare_topic_models(spark, args.inputs, args.output, args.settings)
+    scores.groupBy("model").avg("text_cohesion", "editor_cohesion").show()
+
+
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply delivered files to the store in the output folder, which starts from the input tables."""
     store = deliveries.open_store(spark, args.output)
@@ -135,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
         default=feeds.RevisionLayout(),
         help="the log's fields of doc id, user id, user name and optionally edit id and time (default: 1,3,4)",
     )
-    for name, run in ("profile", _profile), ("questionnaire", _questionnaire), ("experiment", _experiment):
+    studies = {"profile": _profile, "questionnaire": _questionnaire, "experiment": _experiment, "compare": _compare}
+    for name, run in studies.items():
         command(name, run).add_argument(
             "--settings", type=_checked(_settings), default=study.StudySettings(), help="JSON file of changed settings"
         )

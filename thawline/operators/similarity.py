@@ -54,6 +54,18 @@ def topic_cohesion(poles: DataFrame, space: DataFrame) -> DataFrame:
     )
 
 
+def sparse_cohesion(poles: DataFrame, matrix: DataFrame) -> DataFrame:
+    """(`topic`, `cohesion`) as in `topic_cohesion`, with docs as the rows of a sparse matrix; a missing row is zero."""
+    cells = keep_ids(matrix.withColumnRenamed("row_id", "doc_id").where(F.col("value") != 0), poles, "doc_id")
+    lengths = cells.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    entries, share = join_by_key(cells, lengths, "doc_id").join(poles, "doc_id"), F.col("value") / F.col("length")
+    columns = entries.groupBy("topic", "side", "col_id").agg((F.sum(share) ** 2 - F.sum(share**2)).alias("products"))
+    products = columns.groupBy("topic", "side").agg(F.sum("products").alias("products"))
+    sets = poles.groupBy("topic", "side").agg(F.count("*").alias("n")).join(products, ["topic", "side"], "left")
+    within = F.try_divide(F.zeroifnull("products"), F.col("n") * (F.col("n") - 1))
+    return sets.groupBy("topic").agg(F.avg(_as_cosine(within)).alias("cohesion"))
+
+
 def _direction_sums(members: DataFrame, factors: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group a struct `set`: its size, its members that are not zero, and their summed unit vectors."""
     directions = factors.select("doc_id", unit("vec").alias("direction"), (squared_length("vec") > 0).alias("pointing"))

@@ -10,7 +10,7 @@ from thawline.operators.factors import first_topics, normalize_columns
 from thawline.operators.joins import flag_ids
 from thawline.operators.metrics import bootstrap_interval
 from thawline.operators.ordering import global_rank
-from thawline.operators.similarity import topic_cohesion
+from thawline.operators.similarity import sparse_cohesion, topic_cohesion
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.scratch import temporary_tables
@@ -115,6 +115,35 @@ def cohesion_report(
     return output.write_json("summary", bootstrap_interval(scores, "cohesion").drop("n").withColumnsRenamed(names))
 
 
+@temporary_tables()
+def judge_questions(
+    factors: DataFrame,
+    articles: DataFrame,
+    words: DataFrame,
+    editors: DataFrame,
+    output_dir: str,
+    *,
+    width: int = defaults.POLE_WIDTH,
+) -> None:
+    """Write the questionnaire of `factors`, and how coherent each question is in two matrices with a row per doc.
+
+    `cohesion.json` has the two means, with 95% intervals from resampling the topics.
+    """
+    output = Artifacts(factors.sparkSession, output_dir)
+    scores = write_questionnaire(factors, articles, output_dir, width=width).select("topic", "top_ids", "bottom_ids")
+    poles, spaces = read_poles(output.spark, output_dir), {"text_cohesion": words, "editor_cohesion": editors}
+    for name, space in spaces.items():
+        scores = scores.join(sparse_cohesion(poles, space).toDF("topic", name), "topic")
+    scores = output.write("question_scores", scores)
+    output.write_record("cohesion", {name: bootstrap_interval(scores, name).first().asDict() for name in spaces})
+
+
+def read_question_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The questions that `judge_questions` scored."""
+    schema = "topic int, top_ids array<long>, bottom_ids array<long>, text_cohesion double, editor_cohesion double"
+    return Artifacts(spark, folder).read("question_scores", schema)
+
+
 def _write_poles(asked: DataFrame, articles: DataFrame, width: int, output: Artifacts) -> DataFrame:
     return output.write("poles", questions.titled_poles(questions.topic_poles(asked, width), articles))
 

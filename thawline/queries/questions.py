@@ -9,7 +9,7 @@ from thawline.operators.cleaning import interaction_matrix
 from thawline.operators.factors import dimensions, first_topics, round_factors, topic_rows
 from thawline.plans import questionnaire, study
 from thawline.queries.common import all_cells, embedded_cells, split_for_evaluation
-from thawline.sources.scratch import materialize, new_folder
+from thawline.sources.scratch import frees_unread_tables, materialize, new_folder
 from thawline.sources.tables import Inputs
 
 SERVED_QUESTIONS = 20
@@ -45,6 +45,11 @@ def log_to_questionnaire(spark: SparkSession, input_dir: str) -> DataFrame:
     return study.log_to_questionnaire(spark, input_dir, new_folder(spark, "study"))
 
 
+def compare_topic_models(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The questions mined from words, from edits and from both, and how coherent each is in words and in editors."""
+    return study.compare_topic_models(spark, input_dir, new_folder(spark, "study"))
+
+
 def topic_keywords(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words that explain each side of each question."""
     inputs = Inputs(spark, input_dir)
@@ -73,6 +78,7 @@ def intra_set_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
     return focus.withColumn("similarity", rounded(F.col("similarity"), 12))
 
 
+@frees_unread_tables
 def inter_set_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
     """How predictable each evaluated user is: the mean cosine between their seen and held-out docs."""
     inputs = Inputs(spark, input_dir)
