@@ -84,7 +84,8 @@ GROUP BY term_id
 """
 
 DELIVERY_TO_MATRIX = f"""
-WITH old_matrix AS ({USER_DOC_MATRIX}),
+WITH old_edits AS (SELECT DISTINCT rev_id, doc_id, user_id, user_name FROM revisions),
+old_matrix AS (WITH revisions AS (FROM old_edits) FROM ({USER_DOC_MATRIX})),
 new_edits AS ({MERGE_REVISIONS}),
 new_pages AS ({UPSERT_ARTICLES}),
 new_words AS (WITH {_DELIVERED_WORDS} FROM delivered UNION ALL FROM term_counts ANTI JOIN delivered USING (doc_id)),
