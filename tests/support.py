@@ -18,7 +18,9 @@ _SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCH
 
 
 def data_dir(scale: str) -> str:
-    """The folder of the shared tables at one scale, such as 'sf0.01'."""
+    """The folder of the shared tables at one scale, such as 'sf0.01'. Without them the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of shared tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
