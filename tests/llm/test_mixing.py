@@ -67,6 +67,12 @@ def test_a_covariate_is_balanced_by_one_exponential_tilt_in_all_sources(table):
     assert 80 * a_en + 30 * b_en == approx(120, rel=1e-4) and a_en / a_fr == approx(b_en / b_fr) and unlisted == 0
 
 
+def test_short_documents_make_up_for_a_long_one_that_does_not_fit(table):
+    rows = [(doc, "word " * size, None, "a") for doc, size in enumerate([1_000] * 5 + [10] * 300)]
+    planned = plan_mix(table(LABELLED_DOCS, rows), table(WEIGHTS, [("a", 1)]), budget=0.3, covariates=[])
+    assert sum(taken for (taken,) in rows_of(planned, "taken")) == 2_400
+
+
 def test_a_corpus_without_words_takes_nothing(table):
     docs = table(LABELLED_DOCS, [(1, None, None, None), (2, "", None, "a")])
     assert rows_of(plan_mix(docs, repeating_weights(docs, [1])), "doc_id", "target", "taken") == [(1, 0, 0), (2, 0, 0)]

@@ -26,6 +26,7 @@ _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 50
 _SHORTEST_STEP = 1e-3
 _ROWS_PER_TASK = 100_000
+_LEAST_BINS = 1024
 
 # Documents at the cap add no curvature. Counting a little keeps the step finite when all of a source are.
 _CURVATURE_AT_CAP = 0.01
@@ -211,20 +212,48 @@ def _evaluate(cells: DataFrame, x: list[Column], slopes: np.ndarray, max_copies:
 def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Add `copies`: the whole part of the rate, and one more for the documents that win a Pareto draw.
 
-    A source takes winners until their words make up for all the fractions. Its running total is kept
-    per bin of the draw and then within bins, so that a hot source is spread over all tasks.
+    A source takes winners until their words make up for all its fractions. It takes whole bins of the
+    draw, and only one bin is ordered document by document, so a hot source is never sorted in one task.
     """
-    n_bins = max(256, math.isqrt(rated.count()))
+    n_bins = max(_LEAST_BINS, math.isqrt(rated.count()))
     fraction = F.col("rate") - F.floor("rate")
     draw = (F.pmod(random_bits(seed, "mix", *DOCUMENT_KEY), 2**52) + 0.5) / 2**52
     priority = draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw))
-    drawn = rated.where(fraction > 0).withColumns({"priority": priority, "bin": F.floor(priority * n_bins)})
-
-    bins = drawn.groupBy("key", "bin").agg(F.sum("size").alias("words"), F.sum(fraction * F.col("size")).alias("due"))
-    source = Window.partitionBy("key")
-    still_due = F.sum("due").over(source) - F.sum("words").over(source.orderBy("bin")) + F.col("words")
-    in_bin = Window.partitionBy("key", "bin").orderBy("priority", *DOCUMENT_KEY)
-    wins = F.sum("size").over(in_bin.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2 < F.col("due")
-    contest = drawn.join(bins.select("key", "bin", F.round(still_due, 3).alias("due")), ["key", "bin"])
-    whole = rated.where(fraction == 0).withColumn("copies", F.floor("rate"))
-    return whole.unionByName(contest.withColumn("copies", F.floor("rate") + wins.cast("long")).select(whole.columns))
+    drawn = rated.withColumn("bin", F.when(fraction > 0, F.floor(priority * n_bins)))
+    bins = drawn.where(F.isnotnull("bin")).groupBy("key", "bin")
+    bins = bins.agg(F.sum("size").alias("words"), F.sum(fraction * F.col("size")).alias("due"))
+    drawn = join_by_key(drawn, broadcast_if_few(materialize(_fill_with_bins(bins))), "key", "left")
+
+    is_split = F.coalesce(F.col("bin") == F.col("split.bin"), F.lit(False))
+    is_taken = (F.col("bin") < F.coalesce("first_skipped", F.lit(n_bins + 1))) | F.array_contains("late", F.col("bin"))
+    in_bin = Window.partitionBy("key").orderBy(draw, *DOCUMENT_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    comes_closer = F.sum("size").over(in_bin) - F.col("size") / 2 < F.col("due")
+    decided = drawn.where(~is_split).withColumn("wins", is_taken)
+    decided = decided.union(drawn.where(is_split).withColumn("wins", comes_closer))
+    return decided.withColumn("copies", F.floor("rate") + F.zeroifnull(F.col("wins").cast("long")))
+
+
+def _fill_with_bins(bins: DataFrame) -> DataFrame:
+    """Per source, take the bins in order and skip those that no longer fit.
+
+    Gives the `first_skipped` bin, the `late` ones taken after it, the words still `due`, and the
+    smallest skipped bin, which is `split` to supply them.
+    """
+
+    def offer(state: Column, one: Column) -> Column:
+        fits = one.words <= state.due
+        late = F.when(fits & F.isnotnull(state.first_skipped), F.array_append(state.late, one.bin))
+        skipped = F.when(~fits, F.struct(one.words.alias("words"), one.bin.alias("bin")))
+        return F.struct(
+            F.when(fits, state.due - one.words).otherwise(state.due).alias("due"),
+            F.coalesce(state.first_skipped, F.when(~fits, one.bin)).alias("first_skipped"),
+            late.otherwise(state.late).alias("late"),
+            F.least(state.split, skipped).alias("split"),
+        )
+
+    sources = bins.groupBy("key").agg(
+        F.round(F.sum("due"), 3).alias("due"), F.sort_array(F.collect_list(F.struct("bin", "words"))).alias("bins")
+    )
+    shape = "struct<due double, first_skipped long, late array<long>, split struct<words long, bin long>>"
+    start = F.struct("due", F.lit(None), F.array(), F.lit(None)).cast(shape)
+    return sources.select("key", F.aggregate("bins", start, offer).alias("filled")).select("key", "filled.*")
