@@ -22,8 +22,8 @@ TEXTS = [None, "", " ", "It's 12 °C.\n\n  Hello<|endoftext|> 世界 😀 \x00\
 
 
 @pytest.fixture(scope="module")
-def vocabulary(spark):
-    return queries.load_vocabulary(spark)
+def vocabulary():
+    return queries.load_vocabulary()
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,11 @@ def test_characters_from_all_planes_split_as_in_the_library(encoder, library):
     assert_same_ids(encoder, library, [f"{chr(point)}'s {chr(point)}" for point in points])
 
 
+def test_a_batch_with_more_words_than_one_trie_takes(encoder, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_WORDS_PER_TRIE", 50)
+    assert_same_ids(encoder, library, [prose(n, n) for n in range(100)])
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab-=. 01é\n's") | st.text(), max_size=8))
 def test_any_texts(encoder, library, texts):
@@ -84,16 +89,17 @@ def test_the_query_digests_ids_and_texts(spark, library, tmp_path):
     assert_rows(queries.token_report(spark, folder), expected)
 
 
-def test_a_token_that_its_own_bytes_never_reach_is_not_used(spark, library, tmp_path):
+def test_a_token_that_its_own_bytes_never_reach_is_not_used(library, tmp_path):
     spec = json.loads(library.to_str())
     single_bytes = {token: number for token, number in spec["model"]["vocab"].items() if number < 256}
     spec["model"] |= {"vocab": single_bytes | {"bc": 256, "ab": 257, "abc": 258}, "merges": ["b c", "a b", "ab c"]}
     (tmp_path / "edited.json").write_text(json.dumps(spec | {"added_tokens": []}))
-    edited = bpe.TrieEncoder(bpe.read_vocabulary(spark, str(tmp_path / "edited.json")))
+    edited = bpe.TrieEncoder(bpe.read_vocabulary(tmp_path / "edited.json"))
     assert_same_ids(edited, Tokenizer.from_file(str(tmp_path / "edited.json")), ["abc", "ab", "ababcbc"])
 
 
-def test_another_kind_of_tokenizer_is_refused(spark, library, tmp_path):
-    (tmp_path / "lower.json").write_text(json.dumps(json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}))
+def test_another_kind_of_tokenizer_is_refused(library, tmp_path):
+    spec = json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}
+    (tmp_path / "lower.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError):
-        bpe.read_vocabulary(spark, str(tmp_path / "lower.json"))
+        bpe.read_vocabulary(tmp_path / "lower.json")

@@ -105,6 +105,6 @@ def test_harmless_assignments_and_prose_are_left_alone(text):
 
 @pytest.mark.parametrize("piece", ["a", "a:", "a-", '="', 'a="""', " ", "a = a + a\npwd = a\n", "a=b+", 'a="x"+', "a=\\\""])
 def test_hostile_texts_take_linear_time(piece):
-    started = time.process_time()
+    started = time.thread_time()
     secret_spans('a = "Zq8!mv2#Lp"\n' + piece * 20_000, 0.5)
-    assert time.process_time() - started < 5
+    assert time.thread_time() - started < 5

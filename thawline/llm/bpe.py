@@ -12,25 +12,27 @@ from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import count, groupby
+from functools import cache, lru_cache, partial
+from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from thawline.llm.batches import values_of
 from thawline.llm.documents import text_or_empty
-from thawline.sources import files
 
 # The byte-level split into words, with L, N and S for the letters, the numbers and the white space.
 _WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
-_ROWS_AT_ONCE = 512
+_WORDS_PER_TRIE = 250_000
+_REMEMBERED_PAIRS = 100_000
+_ROWS_AT_ONCE = 256
 _NO_TOKEN = -1
 
 
@@ -46,9 +48,9 @@ class Vocabulary:
     any_words: str
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Read a `tokenizer.json` from any file system that Spark reaches. Other kinds of tokenizer are refused."""
-    spec = json.loads(files.read_text(spark, path))
+def read_vocabulary(path: str | Path) -> Vocabulary:
+    """Read a `tokenizer.json`, which executors need not see. Other kinds of tokenizer are refused."""
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
     _require_plain_byte_level(spec)
     ids = spec["model"]["vocab"]
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -122,10 +124,23 @@ class TrieEncoder:
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._basic_words, self._any_words = re.compile(vocabulary.basic_words), re.compile(vocabulary.any_words)
-        self._reachable = cache(self._reachable)
+        self._reached: dict[int, bool] = {}
 
     def encode_texts(self, texts: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
         """The ids of the texts, some rows at a time, each time with the number of the first row."""
+        done = 0
+        while done < len(texts):
+            words, occurrences, row_ends = self._read_words(texts.slice(done))
+            encodings = self._encode_words(words)
+            words.clear()
+            for start in range(0, len(row_ends) - 1, _ROWS_AT_ONCE):
+                ends = row_ends[start : start + _ROWS_AT_ONCE + 1]
+                per_word = encodings.take(occurrences[ends[0] : ends[-1]])
+                yield done + start, pa.ListArray.from_arrays(per_word.offsets.take(ends - ends[0]), per_word.values)
+            done += len(row_ends) - 1
+
+    def _read_words(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Split whole texts until a trie is full: the distinct words, their numbers in order, and where rows end."""
         # Special tokens take the first numbers. Their strings are cut out of the texts, so no word equals one.
         numbers = defaultdict(count(len(self._vocabulary.special)).__next__, zip(self._vocabulary.special, count()))
         occurrences, row_ends = array("i"), [0]
@@ -133,13 +148,9 @@ class TrieEncoder:
             for place, part in enumerate(self._special.split(text)):
                 occurrences.extend(map(numbers.__getitem__, [part] if place % 2 else self._split(part)))
             row_ends.append(len(occurrences))
-        words = [word.encode() for word in numbers]
-        del numbers
-        encodings, occurrences = self._encode_words(words), np.asarray(occurrences)
-        for start in range(0, len(texts), _ROWS_AT_ONCE):
-            ends = np.array(row_ends[start : start + _ROWS_AT_ONCE + 1])
-            per_word = encodings.take(occurrences[ends[0] : ends[-1]])
-            yield start, pa.ListArray.from_arrays(per_word.offsets.take(ends - ends[0]), per_word.values)
+            if len(numbers) >= _WORDS_PER_TRIE:
+                break
+        return [word.encode() for word in numbers], np.asarray(occurrences), np.array(row_ends)
 
     def _split(self, text: str) -> list[str]:
         beyond_basic_plane = len(text.encode("utf-16-le")) > 2 * len(text)
@@ -149,9 +160,10 @@ class TrieEncoder:
         """The ids of each word. The trie is built and walked a subtree at a time, which bounds its memory."""
         special = list(self._vocabulary.special.values())
         tokens, ends, found = array("i", special), array("i", range(len(special) + 1)), array("i", range(len(special)))
-        compatible = cache(self._compatible)
-        by_subtree = sorted(range(len(special), len(words)), key=lambda number: words[number][:3])
-        for _, subtree in groupby(by_subtree, key=lambda number: words[number][:3]):
+        compatible, subtrees = lru_cache(_REMEMBERED_PAIRS)(self._compatible), defaultdict(partial(array, "i"))
+        for number in range(len(special), len(words)):
+            subtrees[words[number][:3]].append(number)
+        for subtree in subtrees.values():
             for number, encoding in self._walk(_build_trie(words, subtree), words, compatible):
                 tokens.extend(encoding)
                 ends.append(len(tokens))
@@ -193,8 +205,10 @@ class TrieEncoder:
         rank = self._vocabulary.merge_of[token]
         if rank == _NO_TOKEN:
             return True
-        left, right = self._vocabulary.merges[rank]
-        return self._reachable(left) and self._reachable(right) and self._stay_apart(left, right, rank)
+        if token not in self._reached:
+            parts = self._vocabulary.merges[rank]
+            self._reached[token] = all(map(self._reachable, parts)) and self._stay_apart(*parts, rank)
+        return self._reached[token]
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Undo the merges at the border of two tokens, latest first, and see that none across it came sooner."""

@@ -21,7 +21,7 @@ from thawline.sources.scratch import materialize, temporary_tables
 
 UNDETERMINED = "und"
 
-_GRAMS_AT_ONCE = 1 << 21
+_GRAMS_AT_ONCE = 1 << 20
 _CALIBRATION_FOLDS = 10
 
 # Texts differ in subject and style, so none is measured more precisely than one of this many characters.

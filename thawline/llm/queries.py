@@ -51,10 +51,9 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if len(table.inputFiles()) < cores else table
 
 
-def load_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The production tokenizer, by default from the folder that `TOKENIZER_DIR` names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return bpe.read_vocabulary(spark, f"{'file://' * folder.startswith('/')}{folder}/{TOKENIZER_FILE}")
+    return bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def is_held_out() -> Column:
@@ -98,7 +97,7 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(_documents(spark, input_dir), load_vocabulary(spark), packed=True, round_trip=True)
+    encoded = bpe.encode(_documents(spark, input_dir), load_vocabulary(), packed=True, round_trip=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
 
