@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids as little-endian 32-bit integers, with a digest of the text that they decode to."""
-    encoded = bpe.encode(_prepared(spark, docs), load_vocabulary(spark), packed=True, round_trip=True)
+    encoded = bpe.encode(_prepared(spark, docs), load_vocabulary(), packed=True, round_trip=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
