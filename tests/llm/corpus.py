@@ -11,7 +11,7 @@ DOCS = "doc_id long, text string"
 LABELLED_DOCS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their own intermediate columns.
-CLASHING = ("id", "key", "row", "size", "digest", "text_key", "kind", "spans", "copies", "kept", "fit", "label", "count")
+CLASHING = "id key row size digest text_key kind spans copies kept fit label count".split()
 
 SYLLABLES = {
     "north": "th an er in ou st ing tion ea ly".split(),

@@ -29,9 +29,11 @@ def textbook_probability(counts, gram):
         return 2.0**-16
     lower = textbook_probability(Counter(seen[1:] for seen in counts), gram[1:])
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
+    if not followers:
+        return lower
     frequencies = Counter(counts.values())
     discount = (frequencies[1] + 1) / (frequencies[1] + 2 * frequencies[2] + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 @pytest.fixture(scope="module")

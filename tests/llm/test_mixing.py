@@ -22,7 +22,8 @@ pytestmark = pytest.mark.filterwarnings("error:the mix misses")
 def docs(table):
     """Five sources of 24,000 words in all; one holds half of them."""
     draw, rows = random.Random(0), []
-    for source, words, longest in ("B", 300, 9), ("a", 12_000, 90), ("z", 6_000, 9), ("é", 3_700, 30), (None, 2_000, 30):
+    sources = ("B", 300, 9), ("a", 12_000, 90), ("z", 6_000, 9), ("é", 3_700, 30), (None, 2_000, 30)
+    for source, words, longest in sources:
         while words:
             words -= (size := min(draw.randint(1, longest), words))
             rows.append((len(rows), "\tword" * size, "en" if draw.random() < 20 / longest else "fr", source))

@@ -58,8 +58,8 @@ def test_trusted_patterns_discover_identifiers_which_vouch_for_further_patterns(
     texts = [f"{prose(n, 5)}. Call me on +1 555 010 {n:04d}, {prose(-n, 5)}" for n in range(80)]
     texts += [f"Call me on 555 020 {n:04d}. Fax 555 020 {n:04d}." for n in range(20)]
     texts += [f"Write to user{n}@example.org!" for n in range(15)]
-    # Order numbers follow these words more often than phone numbers do, and copies of one seed are one piece of evidence.
-    texts += [f"Order {number}" for n in range(12) for number in (f"+1 555 030 {n:04d}", f"7000{n:04d}", f"8000{n:04d}")]
+    # "Order" mostly precedes other numbers, and copies of one seed are one piece of evidence.
+    texts += [f"Order {start}{n:04d}" for n in range(12) for start in ("+1 555 030 ", "7000", "8000")]
     texts += ["Ping +1 555 040 0000"] * 50
     cases = {
         "😀 call me on (555) 010-9999 today": [("phone_like", "(555) 010-9999")],

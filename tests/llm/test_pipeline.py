@@ -18,7 +18,8 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKEN
 
 def write_documents(folder, rows):
     """Write rows of (text, lang, source), numbered from 0, with extra columns."""
-    columns = {name: pa.array([row[at] for row in rows], "string") for at, name in enumerate(["text", "lang", "source"])}
+    names = "text", "lang", "source"
+    columns = {name: pa.array([row[at] for row in rows], "string") for at, name in enumerate(names)}
     extra = dict.fromkeys(CLASHING, columns["source"])
     return write_table(folder, "documents", doc_id=pa.array(range(len(rows)), "int64"), **columns, **extra)
 

@@ -103,7 +103,9 @@ def test_harmless_assignments_and_prose_are_left_alone(text):
     assert literals_in(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a", "a:", "a-", '="', 'a="""', " ", "a = a + a\npwd = a\n", "a=b+", 'a="x"+', "a=\\\""])
+@pytest.mark.parametrize(
+    "piece", ["a", "a:", "a-", '="', 'a="""', " ", "a = a + a\npwd = a\n", "a=b+", 'a="x"+', "a=\\\""]
+)
 def test_hostile_texts_take_linear_time(piece):
     started = time.thread_time()
     secret_spans('a = "Zq8!mv2#Lp"\n' + piece * 20_000, 0.5)

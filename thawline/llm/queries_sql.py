@@ -25,7 +25,8 @@ WITH RECURSIVE texts AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS s
+    SELECT DISTINCT id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS s
     FROM texts WHERE len(words) > 0
 ),
 items AS (SELECT id, count(s) AS n FROM texts LEFT JOIN shingles USING (id) GROUP BY id),

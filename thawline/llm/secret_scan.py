@@ -7,7 +7,6 @@ it looks like a secret.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -48,8 +47,10 @@ DESCRIBING_WORDS = {
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"^[<{%]|change.?me|example|placeholder|redacted|your[_ -]|xxxx|\*\*\*\*", re.I)
 _CHARACTER_CLASSES = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s.-]")))
-_SHORTEST_LITERAL = 6
-_CONVINCING_LENGTH = 12
+
+# Variety is the number of distinct characters.
+_LEAST_VARIETY = 6
+_CONVINCING_VARIETY = 12
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "confidence": pa.float64()})
 
@@ -58,7 +59,7 @@ _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(),
 class _Constant:
     """What a name holds. Only traits of the value are kept, since doubling it again and again must stay cheap."""
 
-    length: int = 0
+    variety: int = 0
     classes: int = 0
     spaces: int = 0
     placeholder: bool = False
@@ -68,11 +69,12 @@ class _Constant:
     @classmethod
     def of(cls, literal: Literal) -> "_Constant":
         value = literal.value
+        # A capital at the start is ordinary spelling, so upper case counts from the second character.
         classes = sum(1 << bit for bit, pattern in enumerate(_CHARACTER_CLASSES) if pattern.search(value, bit == 1))
         return cls(len(set(value)), classes, value.count(" "), bool(_PLACEHOLDER.search(value)), [literal])
 
     def append(self, other: "_Constant") -> None:
-        self.length = min(self.length + other.length, _CONVINCING_LENGTH)
+        self.variety = min(self.variety + other.variety, _CONVINCING_VARIETY)
         self.classes |= other.classes
         self.spaces = min(self.spaces + other.spaces, 2)
         self.placeholder |= other.placeholder
@@ -80,9 +82,9 @@ class _Constant:
 
     def plausibility(self) -> float:
         """From 0 for placeholders, sentences and dull values to 1 for varied ones of mixed characters."""
-        if self.placeholder or self.spaces > 1 or self.length < _SHORTEST_LITERAL:
+        if self.placeholder or self.spaces > 1 or self.variety < _LEAST_VARIETY:
             return 0.0
-        return 0.4 * min(self.length / _CONVINCING_LENGTH, 1) + (0, 0, 0.4, 0.6, 0.6)[self.classes.bit_count()]
+        return 0.4 * min(self.variety / _CONVINCING_VARIETY, 1) + (0, 0, 0.4, 0.6, 0.6)[self.classes.bit_count()]
 
 
 def find_secrets(docs: DataFrame, *, min_confidence: float = 0.5) -> DataFrame:
