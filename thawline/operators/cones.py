@@ -1,10 +1,11 @@
 """Blocks of docs with a bound on the score that any of their docs can reach.
 
-A block holds docs of one cluster and of similar length. They lie in a cone around the cluster's
-centre, so a user at the angle a from the centre is at least a less the cone's width from all of them.
+Docs are ordered by cluster and by length, neighbouring clusters side by side, and cut into full
+blocks. A block's docs of one cluster lie in a cone around its centre, so a user at the angle a from
+that centre is at least a less the cone's width from all of them. They also lie in a box, which is the
+tighter bound for a user who answered few questions.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.arrow import to_matrix, to_padded_matrix
+from thawline.functions.arrow import run_starts, to_matrix, to_padded_matrix
 from thawline.functions.selection import best_per_row
-from thawline.functions.vectors import SCORE_DECIMALS, array_literal
+from thawline.functions.vectors import SCORE_DECIMALS
 from thawline.operators.directions import closest, in_chunks, unit_rows
 from thawline.operators.ordering import global_rank
 from thawline.sources.scratch import materialize
@@ -25,25 +26,29 @@ _ANGLE_MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class Cones:
-    """Per block: its cluster, the widest and the mean angle of its docs, and their extreme lengths."""
+    """Each block's first cone, and per cone its cluster and the angles, lengths and weights of its docs."""
 
     centres: np.ndarray
+    first_of_block: np.ndarray
     cluster: np.ndarray
     widest: np.ndarray
     usual: np.ndarray
     longest: np.ndarray
     shortest: np.ndarray
+    highest: np.ndarray
+    lowest: np.ndarray
 
     def most_promising(self, count: int) -> Column:
         """The `count` blocks whose docs are likely to score highest for the user's `vec`, best first."""
-        count, numbers = min(count, len(self.cluster)), np.arange(len(self.cluster))
+        count, numbers = min(count, len(self.first_of_block)), np.arange(len(self.first_of_block))
 
         @F.arrow_udf("array<int>")
         def choose(vectors: pa.Array) -> pa.Array:
-            users, reach = to_padded_matrix(vectors, self.centres.shape[1]), self.longest * np.cos(self.usual)
-            promise = ((chunk @ self.centres.T)[:, self.cluster] * reach for chunk in in_chunks(users, len(numbers)))
-            blocks = np.concatenate([best_per_row(scores, numbers, count)[1] for scores in promise])
-            return pa.ListArray.from_arrays(np.arange(len(users) + 1) * count, blocks.astype(np.int32))
+            users, blocks = to_padded_matrix(vectors, self.centres.shape[1]), []
+            for some in in_chunks(users, len(self.cluster)):
+                promise = (some @ self.centres.T)[:, self.cluster] * self.longest * np.cos(self.usual)
+                blocks.append(best_per_row(self._best_of_block(promise), numbers, count)[1].astype(np.int32))
+            return pa.ListArray.from_arrays(np.arange(len(users) + 1) * count, np.concatenate(blocks))
 
         return choose("vec")
 
@@ -64,31 +69,46 @@ class Cones:
 
     def bounds(self, users: np.ndarray) -> np.ndarray:
         """For each user and block, a score that none of the block's docs exceeds."""
+        lengths = np.linalg.norm(users, axis=1, keepdims=True)
         angles = np.arccos(np.clip(unit_rows(users) @ self.centres.T, -1, 1))[:, self.cluster]
-        cosines = np.cos(np.maximum(angles - self.widest - _ANGLE_MARGIN, 0)) + 1e-12
-        return np.linalg.norm(users, axis=1)[:, None] * cosines * np.where(cosines > 0, self.longest, self.shortest)
+        cosines = np.cos(np.maximum(angles - self.widest - _ANGLE_MARGIN, 0))
+        by_cone = lengths * cosines * np.where(cosines > 0, self.longest, self.shortest)
+        by_box = np.maximum(users, 0) @ self.highest.T + np.minimum(users, 0) @ self.lowest.T
+        return self._best_of_block(np.minimum(by_cone, by_box) + 1e-12 * lengths * self.longest)
+
+    def _best_of_block(self, per_cone: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(per_cone, self.first_of_block, axis=1)
 
 
 def cut_into_cones(docs: DataFrame, centres: np.ndarray, block_docs: int) -> tuple[DataFrame, Cones]:
-    """The docs with their `block`, and the blocks' cones. A crowded cluster is cut by descending length."""
+    """The docs with their `block`, and the blocks' cones."""
+    centres, dims = _neighbours_together(centres), centres.shape[1]
 
     @F.arrow_udf("cluster long, angle double, length double")
     def locate(vectors: pa.Array) -> pa.Array:
-        members = to_matrix(vectors, centres.shape[1])
+        members = to_matrix(vectors, dims)
         clusters, lengths = closest(members, centres, 1).ravel(), np.linalg.norm(members, axis=1)
         angles = np.arccos(np.clip((unit_rows(members) * centres[clusters]).sum(axis=1), -1, 1))
         # A zero vector lies in every cone.
         return pa.StructArray.from_arrays([clusters, angles * (lengths > 0), lengths], ["cluster", "angle", "length"])
 
     located = materialize(docs.select("doc_id", "vec", locate("vec").alias("at")).select("doc_id", "vec", "at.*"))
-    sizes = np.zeros(len(centres), np.int64)
-    for cluster, size in located.groupBy("cluster").count().collect():
-        sizes[cluster] = size
-    # Each cluster starts a new block, so its places are shifted by the unused places before it.
-    unused = [math.ceil(size / block_docs) * block_docs - size for size in sizes.tolist()]
-    shift = array_literal(np.cumsum([0, *unused]), "long")[F.col("cluster")]
     ranked = global_rank(located, ["cluster", F.desc("length"), "doc_id"], "place")
-    blocks = ranked.withColumn("block", F.floor((F.col("place") + shift) / block_docs).cast("int"))
-    shapes = blocks.groupBy("block", "cluster").agg(F.max("angle"), F.avg("angle"), F.max("length"), F.min("length"))
-    columns = shapes.toArrow().sort_by("block").columns[1:]
-    return blocks.select("block", "doc_id", "vec"), Cones(centres, *(column.to_numpy() for column in columns))
+    blocks = ranked.withColumn("block", F.floor(F.col("place") / block_docs).cast("int"))
+    extents = F.max("angle"), F.avg("angle"), F.max("length"), F.min("length")
+    corners = (F.array(*(extreme(F.col("vec")[topic]) for topic in range(dims))) for extreme in (F.max, F.min))
+    shapes = blocks.groupBy("block", "cluster").agg(*extents, *corners).toArrow().sort_by("block").columns
+    block, *measures = (column.to_numpy() for column in shapes[:-2])
+    cones = Cones(centres, run_starts(block), *measures, *(to_matrix(corner, dims) for corner in shapes[-2:]))
+    return blocks.select("block", "doc_id", "vec"), cones
+
+
+def _neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """Order centres by splitting them along their main axis again and again, at the widest gap near the middle."""
+    if len(centres) < 3:
+        return centres
+    centred = centres - centres.mean(axis=0)
+    along = centred @ np.linalg.svd(centred, full_matrices=False).Vh[0]
+    order, margin = np.argsort(along), len(centres) // 4
+    cut = margin + 1 + np.diff(along[order][margin : len(centres) - margin]).argmax()
+    return np.vstack([_neighbours_together(half) for half in np.split(centres[order], [cut])])

@@ -87,8 +87,9 @@ class DocBlocks:
         centres = cluster_directions(docs, n_clusters, defaults.SEED)
         centres = centres if len(centres) else np.eye(1, dimensions(docs))
         blocks, cones = cut_into_cones(docs, centres, tiling.block_docs)
-        first, next_best = F.slice("route", 1, 1), F.slice("route", 2, _PROMISING_BLOCKS)
-        waves = first, F.array_intersect(next_best, cones.in_reach()), F.array_except(cones.in_reach(), "route")
+        waves = [F.slice("route", 1, 1), F.array_intersect(F.slice("route", 2, _PROMISING_BLOCKS), cones.in_reach())]
+        if n_docs > _PROMISING_BLOCKS * tiling.block_docs:
+            waves.append(F.array_except(cones.in_reach(), "route"))
         return cls(blocks, waves, tiling, cones.most_promising(_PROMISING_BLOCKS))
 
     def search(
