@@ -1,14 +1,19 @@
 """The Spark session and the input folders that the tests share."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import encyclopedia
-from thawline.session import get_session
+from tests.support import rows_of
+from thawline.queries.catalogue import queries_of
+from thawline.session import get_session, with_settings
 from thawline.sources.tables import SCHEMAS, small_table
 
+OPEN_QUERIES = "test_open_queries"
+
 SHAPES = SCHEMAS | {
     "cells": "user_id long, doc_id long, edits long",
     "matrix": "row_id long, col_id long, value double",
@@ -21,6 +26,11 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--inputs", help="run the query tests on this folder of tables instead of the built ones")
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Subfolders come first, while the open queries run. The other tests may patch the library, so they wait."""
+    items.sort(key=lambda item: (item.path.parent.name == "tests", item.path.stem != OPEN_QUERIES))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -30,6 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny plans, so building and compiling them is most of the time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
@@ -68,6 +79,24 @@ def input_dir(request: pytest.FixtureRequest) -> str:
     return request.config.getoption("--inputs") or request.getfixturevalue("built_inputs")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def running(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
+    """The queries that the selected tests of open queries are named after. Their fits are long, so they start early."""
+    queries = queries_of()
+    names = [item.name.removeprefix("test_") for item in request.session.items if item.path.stem == OPEN_QUERIES]
+
+    def run(name: str, session: SparkSession, folder: str) -> list[tuple]:
+        return rows_of(queries[name](with_settings(session, {}), folder))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(run, name, request.getfixturevalue("spark"), request.getfixturevalue("input_dir"))
+            for name in names
+            if name in queries
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def spark_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""

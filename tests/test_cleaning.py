@@ -146,7 +146,8 @@ def test_each_page_rule_has_its_own_switch(table, rules, kept):
 def test_the_one_pass_matrix_takes_the_page_rules(table, tmp_path):
     log, articles = table("log", [(7, 1, "Ada"), (7, 2, "Ada")]), table("articles", [(1, 4, "List of kilns")])
     options = {"rules": cleaning.PageRules("listed", drop_lists=False), "minimums": Minimums(0, 0)}
-    assert rows_of(matrices.build_edit_matrix_one_pass(log, tmp_path, articles=articles, **options).train) == [(7, 1, 1)]
+    built = matrices.build_edit_matrix_one_pass(log, tmp_path, articles=articles, **options)
+    assert rows_of(built.train) == [(7, 1, 1)]
 
 
 def test_a_bot_list_file_is_applied_with_its_blank_line_and_odd_characters(spark, table, tmp_path):

@@ -3,7 +3,6 @@
 import importlib
 import math
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -11,7 +10,7 @@ from pytest import approx
 
 from tests import dense
 from tests.dense import Dense
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, sql_rows
 from thawline.queries import common_sql as sql
 from thawline.queries import matrices_sql, questions_sql
 from thawline.queries.catalogue import MODULES, queries_of
@@ -23,19 +22,6 @@ EMBEDDED_CELLS = f"WITH {sql.EMBEDDED_CELLS} FROM cells"
 TRIAL = f"WITH {sql.CELLS}, {sql.TRIAL} SELECT user_id, doc_id, held_out FROM trial"
 
 
-@pytest.fixture(scope="module")
-def running(request, spark, input_dir):
-    """The queries that the selected tests are named after, started side by side."""
-    names = [item.name.removeprefix("test_") for item in request.session.items if item.module is request.module]
-    queries = queries_of()
-
-    def run(name):
-        return rows_of(queries[name](spark, input_dir))
-
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in names if name in queries}
-
-
 @pytest.fixture
 def rows(request, running):
     """The sorted rows of the query that the test is named after."""
