@@ -71,6 +71,7 @@ def test_trusted_patterns_discover_identifiers_which_vouch_for_further_patterns(
         "Order 90000001": [],
         "Ping 555 040 1111": [],
         "a" * 300_000 + " 1": [],
+        "1 " * 300_000 + "1x": [],
     }
     docs = table(DOCS, enumerate([*cases, *texts]))
     found = rows_of(find_personal_data(docs).where(F.col("doc_id") < len(cases)))

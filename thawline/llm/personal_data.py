@@ -29,7 +29,7 @@ KINDS = (*SEED_KINDS, *(f"{kind}_like" for kind in SEED_KINDS))
 _SIGN_OF_IDENTIFIER = r"[0-9@_\[]"
 _IDENTIFIER = (
     r"(?<![\p{L}0-9_.@%+\-])(?:"
-    r"\+?\(?[0-9](?:[\x20().\-]{0,2}[0-9]){6,}+(?![\p{L}0-9_@])"
+    r"\+?\(?[0-9](?:[\x20().\-]{0,2}[0-9]){6,}+[\p{L}0-9_@]*+"
     r"|(?=[\p{L}.%+\-]*+(?:[0-9@_]|\[at\]))[\p{L}0-9_@]++(?:(?:[.%+:\-]|\[at\]|\[dot\])[\p{L}0-9_@]++)*+)"
 )
 _SHORTEST_IDENTIFIER = 6
