@@ -1,6 +1,6 @@
 """Operators that turn a raw corpus into training data for a language model.
 
-They take and return DataFrames. Documents have the columns `doc_id` and `text`; an operator reads
+They take and return DataFrames. Documents have an integer `doc_id` and a `text`; an operator reads
 only the columns that it names, so other columns may be called anything. Nothing else in the library
 imports this package.
 """

@@ -127,14 +127,14 @@ def _branch(nodes: DataFrame, forest: Forest) -> DataFrame:
 def _finish_subtrees(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     """Grow the subtrees of all nodes of a batch, a level at a time, and return their groups."""
     batch, least = batch.sort_by("id"), forest.least_agreement
-    sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, POSITIONS)
+    ids, sketches = batch["id"], np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, POSITIONS)
     nodes, rows, found = batch["node"].to_numpy().view(np.uint64), np.arange(len(batch)), []
     while len(rows):
         order = np.lexsort((rows, nodes))
         nodes, rows = nodes[order], rows[order]
         starts = run_starts(nodes)
         sizes = np.diff(starts, append=len(rows))
-        shuffled = rows[np.lexsort((scramble(nodes + rows.astype(np.uint64)), nodes))]
+        shuffled = rows[np.lexsort((scramble(nodes + ids.to_numpy().view(np.uint64)[rows]), nodes))]
         alike = _agreement(sketches, shuffled, np.roll(shuffled, 1))
         alike[starts] = 0
         small = np.repeat(sizes <= forest.leaf_size, sizes)
@@ -144,7 +144,6 @@ def _finish_subtrees(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
         found.append(_compare_leaves(nodes[small], rows[small], sketches, least))
         nodes, rows = _children(nodes[~small & ~dense], rows[~small & ~dense], sketches, forest.fan_out)
     first, member = np.divmod(np.unique(np.dot([len(batch), 1], np.hstack(found))), len(batch))
-    ids = batch["id"]
     return pa.record_batch({"group": ids.take(first), "id": ids.take(member), "weight": batch["weight"].take(member)})
 
 
