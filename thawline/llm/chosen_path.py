@@ -86,7 +86,7 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     while not sizes.where(is_large).isEmpty():
         nodes = materialize(nodes)
         for_tasks.append(nodes.where(~is_large))
-        large = join_by_key(nodes.where(is_large), materialize(_survey(nodes.where(is_large), forest)), "node")
+        large = join_by_key(nodes.where(is_large), materialize(_density(nodes.where(is_large), forest)), "node")
         dense.append(large.where("dense").select("group", "id", "weight"))
         children = _branch(large.where(~F.col("dense")), forest)
         sizes = materialize(_shared_nodes(children))
@@ -105,7 +105,7 @@ def _shared_nodes(placed: DataFrame) -> DataFrame:
     return placed.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
 
 
-def _survey(nodes: DataFrame, forest: Forest) -> DataFrame:
+def _density(nodes: DataFrame, forest: Forest) -> DataFrame:
     """Each node's smallest id as `group`, and whether it is `dense`, judged by a few random pairs of its sets."""
     drawn = (F.min_by("sketch", F.xxhash64("node", "id", F.lit(draw))) for draw in range(_DENSITY_SAMPLE))
     sampled = nodes.groupBy("node").agg(F.min("id").alias("group"), F.concat(*drawn).alias("sample"))

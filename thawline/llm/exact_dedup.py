@@ -46,11 +46,11 @@ def exact_copies(docs: DataFrame, *, fan_in: int = 4, digest: Callable[[Column],
 def drop_exact_copies(docs: DataFrame, *, fan_in: int = 4) -> DataFrame:
     """The rows of `docs` that `exact_copies` keeps, with all their columns. Of repeated rows one stays."""
     contested = _groups(docs, fan_in, sha256).where(F.col("group_size") > 1)
-    verdicts = materialize(contested.groupBy("doc_id", "text_key", "kept").count())
-    losers = broadcast_if_few(verdicts.where(~F.col("kept")).select("doc_id", "text_key"))
+    outcomes = materialize(contested.groupBy("doc_id", "text_key", "kept").count())
+    losers = broadcast_if_few(outcomes.where(~F.col("kept")).select("doc_id", "text_key"))
     lost = docs["doc_id"].eqNullSafe(losers["doc_id"]) & (text_key(docs["text"]) == losers["text_key"])
     winners = docs.join(losers, lost, "anti")
-    if verdicts.where(F.col("kept") & (F.col("count") > 1)).isEmpty():
+    if outcomes.where(F.col("kept") & (F.col("count") > 1)).isEmpty():
         return winners
     # Some winner's id comes twice, so the rows themselves have to be compared.
     rows = winners.select("doc_id", sha256(normalized("text")).alias("digest"), F.struct("*").alias("row"))
