@@ -126,7 +126,7 @@ def span_report(found: DataFrame, base_kinds: Sequence[str], kinds: Sequence[str
 def audit_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations and read them back: digests of their turns and of the text under the loss mask.
 
-    A digest takes its input in order, so a conversation's pieces stream through one task, one at a time.
+    A digest takes its input in order, so a long conversation's pieces stream through one task, one at a time.
     """
 
     def audit(conv_id: int | None, pieces: Iterator[dict]) -> tuple:
@@ -151,8 +151,9 @@ def audit_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
         while rows := list(islice(audits, 4096)):
             yield pa.record_batch([*map(list, zip(*rows))], _AUDIT_SCHEMA)
 
-    formatted = format_conversations(turns, template).repartition("conv_id")
-    return formatted.sortWithinPartitions("conv_id", "first_turn").mapInArrow(run, from_arrow_schema(_AUDIT_SCHEMA))
+    formatted, is_whole = format_conversations(turns, template), (F.col("first_turn") == 0) & F.isnotnull("complete")
+    in_pieces = formatted.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return formatted.where(is_whole).union(in_pieces).mapInArrow(run, from_arrow_schema(_AUDIT_SCHEMA))
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
