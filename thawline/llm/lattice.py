@@ -16,8 +16,11 @@ import numpy as np
 _NEAR_DEVIATION = 0.16
 _TRIALS = 20_000
 
-# Blocks are added until a vector expects at most this many unrelated ones in its cells, over all tables.
-_STRANGERS = 2.0
+# The variance per coordinate of a point within its lattice cell.
+_CELL_VARIANCE = 0.0717
+
+# Meeting an unrelated vector means shuffling a whole vector, which costs as much as this many cells.
+_CELLS_PER_STRANGER = 12
 
 
 @dataclass(frozen=True)
@@ -43,12 +46,13 @@ class LatticeHash:
             decode_with_neighbour(side) for side in (points, points + random.normal(0, _NEAR_DEVIATION, points.shape))
         )
         same = [(a == b).all(axis=1) for a, b in product((home, probe), (other_home, other_probe))]
-        far = min((2 * math.pi * (2 - 2 * unrelated) * scale**2) ** -4, same[0].mean())
+        far = min((2 * math.pi * ((2 - 2 * unrelated) * scale**2 + 2 * _CELL_VARIANCE)) ** -4, same[0].mean())
         options = []
         for blocks in range(1, 9):
             tables = math.ceil(math.log(1 - recall) / math.log(1 - _chance_per_table(*same, blocks)))
             cells = tables * (blocks + 1)
-            options.append((cells * (1 + n_vectors * cells * (blocks + 1) * far**blocks / _STRANGERS), blocks, tables))
+            strangers = n_vectors * cells * (blocks + 1) * far**blocks
+            options.append((cells + _CELLS_PER_STRANGER * strangers, blocks, tables))
         return cls(scale, *min(options)[1:], seed)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
