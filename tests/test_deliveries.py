@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests import encyclopedia
 from tests.support import rows_of
 from thawline.plans import deliveries
+from thawline.sources.tables import Inputs
 
 
 def test_corrections_move_counts_and_a_repeated_delivery_changes_nothing(spark, table, lines, tmp_path):
@@ -53,3 +55,26 @@ def test_a_rewritten_doc_loses_all_its_old_words(spark, table, lines, tmp_path):
     assert rows_of(deliveries.refresh_document_frequency(store, delivery)) == [(6, 2, 2), (7, 1, 1)]
     assert rows_of(store.read("term_counts")) == [(1, 7, 3), (1, 7, 3), (2, 6, 4), (3, 6, 1)]
     assert rows_of(store.read("frequencies")) == [(6, 2), (7, 1)]
+
+
+def test_a_renamed_doc_takes_its_editor_out_of_the_matrix_once(spark, table, tmp_path):
+    edits = [(7, 1)] * 20 + [(7, 2)] * 5 + [(8, 2)] * 20
+    tables = {
+        "revisions": [(number, doc, None, user, "Ada", None) for number, (user, doc) in enumerate(edits)],
+        # Cleaned a second time, the title of doc 2 would begin with a digit.
+        "articles": [(1, 0, "Kiln"), (2, 0, '" 3 glazes"')],
+        "term_counts": [(1, 5, 100), (2, 5, 100)],
+        "bot_names": [],
+    }
+    for name, rows in tables.items():
+        encyclopedia.write(tmp_path / f"{name}.parquet", name, rows)
+    inputs, store = Inputs(spark, tmp_path), deliveries.open_store(spark, tmp_path / "store")
+    deliveries.load_inputs(store, inputs)
+    broken = [(0, feed, "day.tsv", "1") for feed in ("revisions", "articles", "term_counts")]
+    delivery = table("dump_lines", [*broken, (1, "articles", "day.tsv", "1\t0\tList of kilns")])
+
+    stays = (8, 2, 20, 20, "train", "train")
+    changes = deliveries.apply_delivery(store, delivery, inputs["bot_names"])
+    assert rows_of(changes) == [(7, 1, 20, 0, "train", None), (7, 2, 5, 0, "train", None), stays]
+    assert rows_of(deliveries.apply_delivery(store, delivery, inputs["bot_names"])) == [stays]
+    assert rows_of(store.read("doc_index")) == [(2, 0)] and store.read("quarantine").count() == 3

@@ -175,3 +175,14 @@ def test_reply_agreement(run):
     given = replies((6, 0, 3), (7, 0, -1), (8, 0, 0), (9, 0, 3), (6, 1, -2))
     found = run("reply_agreement", replies=given, revisions=log((6, 1), (7, 2), (8, 3)), doc_vectors=SLOPE)
     assert_rows(found, [(0, 2, 0.5), (1, 1, 1)])
+
+
+def test_evaluate_newcomers(run):
+    # Docs 21 to 80 are candidates. The reply ranks them from 80 down; popularity has 50 and then 21 upward.
+    edits = log((7, 80), (7, 61), (7, 50), (7, 100), (7, 999), (8, 50), (0, 80))
+    vectors = [(doc, [doc]) for doc in range(1, 101)]
+    hits = {"questionnaire": (2, 3, 3, 3, 3), "edit_popularity": (1, 2, 3, 3, 3)}
+    assert_rows(
+        run("evaluate_newcomers", replies=replies((7, 0, 3), (9, 0, 1)), revisions=edits, doc_vectors=vectors),
+        [(method, 7, k, 4, n, n / k, n / 4) for method, counts in hits.items() for k, n in zip(CUTOFFS, counts)],
+    )
