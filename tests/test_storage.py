@@ -73,6 +73,14 @@ def test_upserts_replace_whole_keys_also_after_layers_are_folded(spark, table, t
     assert len(layers) <= 3 and tmp_path / "v000001/lists" in layers
 
 
+def test_totals_add_up_over_layers_also_after_they_are_folded(spark, table, tmp_path):
+    store = KeyedStore(spark, tmp_path, {"counts": ["key"]}, max_layers=2, totals={"counts": [F.sum("n").alias("n")]})
+    for added in [(1, 5), (2, 1)], [(1, 2)], [], [(1, 1), (3, 4)]:
+        store.commit(upsert={"counts": table("key long, n long", added)})
+    assert rows_of(store.read("counts")) == [(1, 8), (2, 1), (3, 4)]
+    assert len({path.parent for path in files_of(store.read("counts"))}) <= 2
+
+
 def test_a_commit_that_stops_midway_changes_no_table(spark, table, tmp_path):
     store = KeyedStore(spark, tmp_path, {"one": ["key"], "other": ["key"]})
     old, new = table(PAIRS, [(1, "old")]), table(PAIRS, [(1, "new")])

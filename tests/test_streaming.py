@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, and wherever they are stopped."""
 
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,3 +81,27 @@ def test_a_list_is_withdrawn_when_an_answer_uses_up_the_last_candidates(spark, t
         job, source = STREAMS["newcomers"](Inputs(spark, tmp_path), tmp_path / "job")
         lists.append(rows_of(job.catch_up(source)))
     assert lists == [[(7, 1, 20, 20.0)], []]
+
+
+@pytest.mark.parametrize("name", ["answers", "newcomers"])
+def test_a_micro_batch_does_not_read_the_stored_tables(spark, tmp_path, name):
+    streamed, statement = CASES[name]
+    rows = encyclopedia.tables()[streamed]
+    encyclopedia.write(tmp_path / "doc_vectors.parquet", "doc_vectors", encyclopedia.tables()["doc_vectors"])
+    for number in 0, 1:
+        encyclopedia.write(tmp_path / f"{streamed}.parquet/{number}.parquet", streamed, rows[number::2])
+        job, source = STREAMS[name](Inputs(spark, tmp_path), tmp_path / "job")
+        with patch.object(job.store, "read", side_effect=AssertionError("a stored table was read")):
+            job.start(source).awaitTermination()
+    assert_matches_sql(job.result(), statement, tmp_path)
+
+
+def test_copies_of_a_hot_edit_are_thinned_before_they_reach_the_state_store(spark, tmp_path):
+    edits = encyclopedia.tables()["revisions"][:20]
+    encyclopedia.write(tmp_path / "revisions.parquet/0.parquet", "revisions", edits * 2_000)
+    job, source = STREAMS["activity"](Inputs(spark, tmp_path), tmp_path / "job")
+    query = job.start(source)
+    query.awaitTermination()
+    metrics = [state.customMetrics for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert len(metrics) == 2 and all(0 < one["numDroppedDuplicateRows"] <= 100 for one in metrics)
+    assert_matches_sql(job.result(), streams_sql.STREAM_ACTIVITY, tmp_path)

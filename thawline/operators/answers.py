@@ -108,7 +108,7 @@ def answers_majority(cells: DataFrame, poles: DataFrame, n_topics: int) -> DataF
 def reply_fault(n_questions: int) -> Column:
     """Why a reply gives no answer; null if it does give one."""
     return (
-        F.when(~F.col("question").between(0, n_questions - 1), "unknown_question")
+        F.when(F.isnull("question") | ~F.col("question").between(0, n_questions - 1), "unknown_question")
         .when(F.isnull("rating"), "skipped")
         .when(~F.col("rating").between(-defaults.MAX_RATING, defaults.MAX_RATING), "rating_out_of_range")
     )

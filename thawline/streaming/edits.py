@@ -4,10 +4,11 @@ Edits arrive late and more than once, with no limit on either, so there is no wa
 store remembers every edit id, and holds the running counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline import defaults
+from thawline.functions.arrow import distinct_within_batches
 from thawline.functions.text import month_label
 from thawline.functions.vectors import vector_sum
 from thawline.operators.activity import both_ends
@@ -27,7 +28,12 @@ from thawline.streaming.base import StreamJob
 
 def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each registered editor's edit, the first time that it arrives."""
-    return drop_anonymous(revisions).select(edit_id(), *columns).dropDuplicates(["rev_id"])
+    return _first_arrivals(drop_anonymous(revisions).select(edit_id(), *columns), ["rev_id"])
+
+
+def _first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Deduplicate a stream. Spark shuffles every row for that, so a hot key's copies are thinned beforehand."""
+    return rows.mapInArrow(distinct_within_batches, rows.schema).dropDuplicates(key)
 
 
 class ActivityStream(StreamJob):
@@ -41,7 +47,7 @@ class ActivityStream(StreamJob):
 
     def changes(self, source: DataFrame) -> DataFrame:
         # Counting first meetings keeps a user's partners as separate state rows, not as one growing set.
-        meetings = drop_anonymous(source).select("user_id", "doc_id").dropDuplicates()
+        meetings = _first_arrivals(drop_anonymous(source).select("user_id", "doc_id"), ["user_id", "doc_id"])
         events = both_ends(_once(source, "user_id", "doc_id"), F.lit(True).alias("is_edit")).unionByName(
             both_ends(meetings, F.lit(False).alias("is_edit"))
         )
@@ -107,13 +113,16 @@ class MonthlyPopularityStream(StreamJob):
 
 
 class TopicAnswersStream(StreamJob):
-    """Every editor's projection on all topics; the result names their strongest preference."""
+    """Every editor's projection on all topics; the result names their strongest preference.
+
+    Projections are sums, so a micro-batch stores what it adds and reads none of the earlier ones.
+    """
 
     keys = {"projections": ["user_id"]}
 
     def __init__(self, spark: SparkSession, folder: str, factors: DataFrame) -> None:
-        super().__init__(spark, folder)
         self._factors, self._dims = factors.select("doc_id", "vec"), dimensions(factors)
+        super().__init__(spark, folder, totals={"projections": self._sums()})
 
     def changes(self, source: DataFrame) -> DataFrame:
         return _once(source, "user_id", "doc_id")
@@ -122,15 +131,13 @@ class TopicAnswersStream(StreamJob):
         # A join inside the stream would shuffle all doc vectors for every batch, and could not split a hot doc.
         cells = self._hold(interaction_matrix(changed))
         parts = join_by_key(cells, keep_ids(self._factors, cells, "doc_id"), "doc_id")
-        parts = parts.select("user_id", "edits", "vec", F.col("edits").alias("weight"))
-        if self.store.has("projections"):
-            earlier = keep_ids(self.store.read("projections"), cells, "user_id")
-            parts = parts.unionByName(earlier.withColumn("weight", F.lit(1)))
-        total = vector_sum("vec", self._dims, "weight").cast("array<double>")
-        return {"projections": parts.groupBy("user_id").agg(F.sum("edits").alias("edits"), total.alias("vec"))}
+        return {"projections": parts.groupBy("user_id").agg(*self._sums(weight="edits"))}
 
     def result(self) -> DataFrame:
         strengths = F.transform("vec", F.abs)
         strongest = (F.array_position(strengths, F.array_max(strengths)) - 1).cast("int")
         users = round_factors(self.store.read("projections")).withColumn("topic", strongest)
         return users.select("user_id", "edits", "topic", F.get("vec", "topic").alias("projection"))
+
+    def _sums(self, weight: str | None = None) -> list[Column]:
+        return [F.sum("edits").alias("edits"), vector_sum("vec", self._dims, weight).cast("array<double>").alias("vec")]

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline import defaults
-from thawline.operators.answers import current_replies, reply_answers, reply_fault
+from thawline.operators.answers import reply_answers, reply_fault
 from thawline.operators.factors import dimensions
-from thawline.operators.joins import keep_ids
 from thawline.operators.questions import topic_poles
 from thawline.operators.scoring import DocBlocks
 from thawline.sources.scratch import materialize
@@ -16,7 +15,8 @@ from thawline.streaming.base import StreamJob
 class NewcomerStream(StreamJob):
     """Each newcomer's `k` best docs, without the docs shown in the questions that they answered.
 
-    Only the users of a micro-batch are ranked again. Replies that give no answer go to `set_aside`.
+    The state store holds each user's latest reply to each question, so a micro-batch looks up and ranks
+    only its own users, and reads no stored table. Replies that give no answer go to `set_aside`.
     """
 
     keys = {"replies": ["user_id"], "lists": ["user_id"], "set_aside": ["reply_id"]}
@@ -28,14 +28,18 @@ class NewcomerStream(StreamJob):
         self._shown = topic_poles(factors).select(F.col("topic").alias("question"), "doc_id")
 
     def changes(self, source: DataFrame) -> DataFrame:
-        return source.withColumn("fault", reply_fault(self._n_questions))
+        checked = source.withColumn("fault", reply_fault(self._n_questions))
+        if not self._n_questions:
+            return checked
+        reply = F.struct("question", "replied_at", "reply_id", "rating")
+        latest = F.array(*(F.max(F.when(F.col("question") == asked, reply)) for asked in range(self._n_questions)))
+        users = checked.where(F.isnull("fault")).groupBy("user_id").agg(latest.alias("latest"))
+        current = users.select("user_id", F.inline(F.array_compact("latest")))
+        return checked.where(F.isnotnull("fault")).unionByName(current, allowMissingColumns=True)
 
     def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
         arrived = self._hold(changed)
-        replies = arrived.where(F.isnull("fault")).drop("fault")
-        if self.store.has("replies"):
-            replies = replies.unionByName(keep_ids(self.store.read("replies"), replies, "user_id"))
-        current = materialize(current_replies(replies, self._n_questions))
+        current = arrived.where(F.isnull("fault")).drop("fault")
         faulty = arrived.where(F.isnotnull("fault")).distinct()
         return {"replies": current, "lists": self._lists(current), "set_aside": faulty}
 
