@@ -1,11 +1,16 @@
 """Licence lookups by example. The copyright holders are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import DOCS, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
-from thawline.llm.license_texts import FULL_TEXTS, HEADERS, RESERVED
-from thawline.llm.licenses import built_in_catalogue, find_licenses
+from thawline.llm.license_texts import FULL_TEXTS, HEADERS, LONG_TEXT_DIGESTS, RESERVED
+from thawline.llm.licenses import built_in_catalogue, find_licenses, read_catalogue
+
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def rewrapped(text, width, prefix=""):
@@ -48,3 +53,22 @@ def test_a_catalogue_of_ones_own(table):
     found = find_licenses(table(DOCS, [(1, "USE IT\nFREELY"), (2, ""), (3, "x")]), catalogue)
     assert rows_of(found) == [(1, "A", "document", ["A", "B"]), (2, None, None, []), (3, None, None, [])]
     assert rows_of(find_licenses(table(DOCS, []), catalogue)) == []
+
+
+def test_a_catalogue_from_a_folder_of_licence_files(spark, table, tmp_path):
+    (tmp_path / "Free-1.0.txt").write_text("Use it\nfreely.\n\nEND OF TERMS AND CONDITIONS\n\nHow to apply them.")
+    (tmp_path / "Strict").write_text("Do not use it.")
+    docs = table(DOCS, [(1, "Use it freely!"), (2, "do NOT use it"), (3, "How to apply them.")])
+    found = find_licenses(docs, read_catalogue(spark, tmp_path))
+    assert rows_of(found, "doc_id", "license") == [(1, "Free-1.0"), (2, "Strict"), (3, None)]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark, table):
+    shipped = find_licenses(read_catalogue(spark, PUBLISHED).withColumnRenamed("license", "doc_id"))
+    assert {name for (name,) in rows_of(shipped.where("scope = 'document'"), "license")} >= LONG_TEXT_DIGESTS.keys()
+
+    apache = (PUBLISHED / "Apache-2.0").read_text()
+    variants = [apache.replace("[yyyy]", "2024").upper(), apache.partition("APPENDIX")[0]]
+    found = find_licenses(table(DOCS, enumerate([*variants, apache.replace("irrevocable", "revocable")])))
+    assert rows_of(found.where("scope = 'document'"), "doc_id", "license") == [(0, "Apache-2.0"), (1, "Apache-2.0")]

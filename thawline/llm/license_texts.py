@@ -50,6 +50,23 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 }
 
+# Licences that run to many pages: what `licenses.catalogue_digests` gives for their published texts.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6",
+    "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    "CC0-1.0": "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572",
+    "GFDL-1.2-only": "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",
+    "GFDL-1.3-only": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    "GPL-1.0-only": "ac75feb5a9de76b37b1837142552adec4ab94813e23b2356424b64fadd4e548d",
+    "GPL-2.0-only": "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce",
+    "GPL-3.0-only": "f180150656555c7298c0b4d6353e372231e2ef93255a9ee8c45bc0b42e64d93a",
+    "LGPL-2.0-only": "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48",
+    "LGPL-2.1-only": "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123",
+    "LGPL-3.0-only": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "4f5b1f698b043ceeef2571345293dbfb84bd53d5d3ce0401781310653bc7d08c",
+    "MPL-2.0": "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",
+}
+
 _GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at
 your option) any later version."""

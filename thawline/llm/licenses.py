@@ -1,12 +1,15 @@
 """Licence scans by canonical digest lookup.
 
 Texts are brought to a canonical form along the lines of the SPDX matching guidelines: case,
-punctuation, white space, comment marks, list numbers, titles, copyright lines and variant spellings
-do not count. The digest of the entire text is then hash-joined with the digests of known licences.
-Each paragraph and each line is looked up in the same way, which finds file headers and notices. A
-changed word is a different licence, so nothing matches approximately.
+punctuation, white space, comment marks, list numbers, titles, copyright lines, variant spellings and
+the appendix after "end of terms and conditions" do not count. The digest of the entire text is then
+hash-joined with the digests of known licences. Each paragraph and each line is looked up in the same
+way, which finds file headers and notices. A changed word is a different licence, so nothing matches
+approximately.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +41,26 @@ _LINE_NOISE = rf"\n[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
 # Lines before a licence's terms, in canonical form: its title and a reservation of rights.
 _PREAMBLE = r"\A(?:(?:allrightsreserved|(?:the)?(?:mit|isc|bsd[a-z0-9]{0,10}?)license(?:mit)?)?\n++(?!\z))*+"
+_END_OF_TERMS = "endoftermsandconditions"
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """The wordings of `license_texts` as a table of `license` and `text`."""
+    lead_in = F.explode(F.lit(list(license_texts.LEAD_INS)))
+    named = _table(spark, license_texts.names(), "name").withColumn("lead_in", lead_in)
+    return _table(spark, license_texts.wordings(), "text").union(named.select("license", F.concat("lead_in", "name")))
+
 
-    def table(pairs: list[tuple[str, str]]) -> DataFrame:
-        keys, texts = (F.lit(list(values)) for values in zip(*pairs))
-        return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(keys, texts))).toDF("license", "text")
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one file per licence, named `<identifier>` or `<identifier>.txt`."""
+    identifier = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    return spark.read.text(str(folder), wholetext=True).select(identifier, F.col("value").alias("text"))
 
-    named = table(license_texts.names()).withColumn("lead_in", F.explode(F.lit(list(license_texts.LEAD_INS))))
-    return table(license_texts.wordings()).union(named.select("license", F.concat("lead_in", "text")))
+
+def catalogue_digests(catalogue: DataFrame) -> DataFrame:
+    """The distinct (`license`, `digest`) of a catalogue. Entries without a name or without terms are left out."""
+    known = catalogue.select("license", _terms(canonical_lines("text")).alias("unit"))
+    return known.where(F.isnotnull("license") & (F.col("unit") != "")).select("license", _digest()).distinct()
 
 
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -59,10 +71,7 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     first by name; a bare reservation of rights loses to any licence. Null and empty texts match
     nothing. Repeated rows get the same result, and ids may be null.
     """
-    catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("license", _terms(canonical_lines("text")).alias("unit"))
-    known = known.where(F.isnotnull("license") & (F.col("unit") != "")).select("license", _digest()).distinct()
-
+    known = _built_in_digests(docs.sparkSession) if catalogue is None else catalogue_digests(catalogue)
     canonical = docs.select("doc_id", text_key(), canonical_lines("text").alias("lines"))
     paragraphs = F.filter(F.split("lines", "\n\n+"), lambda part: F.btrim(part, F.lit("\n")).contains("\n"))
     by_scope = F.array(F.array(_terms(F.col("lines"))), F.transform(paragraphs, _terms), F.split("lines", "\n"))
@@ -91,9 +100,19 @@ def canonical_lines(text: Column | str) -> Column:
     return lines
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    long_texts = _table(spark, license_texts.LONG_TEXT_DIGESTS.items(), "digest")
+    return catalogue_digests(built_in_catalogue(spark)).union(long_texts)
+
+
+def _table(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    keys, values = (F.lit(list(side)) for side in zip(*pairs))
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(keys, values))).toDF("license", column)
+
+
 def _terms(lines: Column) -> Column:
-    """Several canonical lines as one, without their preamble."""
-    return F.replace(F.regexp_replace(lines, _PREAMBLE, ""), F.lit("\n"))
+    """Several canonical lines as one, without their preamble and appendix."""
+    return F.substring_index(F.replace(F.regexp_replace(lines, _PREAMBLE, ""), F.lit("\n")), _END_OF_TERMS, 1)
 
 
 def _digest() -> Column:
