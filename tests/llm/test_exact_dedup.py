@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, DOCS, plan_text, sql_over, with_clashing_columns
 from tests.support import assert_rows, data_dir, rows_of
 from thawline.llm import queries, queries_sql
-from thawline.llm.exact_dedup import drop_exact_copies, exact_copies, merge_runs
+from thawline.llm.exact_dedup import drop_exact_copies, exact_copies, merge_runs, normalized
 
 LONG = "word " * 200_000
 ROWS = [
@@ -40,6 +40,12 @@ def test_one_row_of_each_text_stays_with_all_its_columns(table):
     assert [doc for (doc,) in rows_of(kept, "doc_id")] == [None, 3, 6, 7, 8, 9, 11, 12, 13, 14]
 
 
+def test_copies_under_one_id_are_told_from_different_texts_under_one_id(table):
+    rows = [(1, "a b"), (1, "a  b"), (1, "other"), (None, "c d"), (None, "c\td"), (2, "alone")]
+    kept = drop_exact_copies(table(DOCS, rows)).select("doc_id", normalized("text"))
+    assert rows_of(kept) == [(None, "c d"), (1, "a b"), (1, "other"), (2, "alone")]
+
+
 def test_texts_whose_digests_collide_stay_apart(table):
     docs = table(DOCS, [(doc, f"text {doc % 7}") for doc in range(50)])
     found = exact_copies(docs, fan_in=2, digest=lambda text: F.left(text, F.lit(1)).cast("binary"))

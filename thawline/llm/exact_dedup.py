@@ -46,15 +46,13 @@ def exact_copies(docs: DataFrame, *, fan_in: int = 4, digest: Callable[[Column],
 def drop_exact_copies(docs: DataFrame, *, fan_in: int = 4) -> DataFrame:
     """The rows of `docs` that `exact_copies` keeps, with all their columns. Of repeated rows one stays."""
     contested = _groups(docs, fan_in, sha256).where(F.col("group_size") > 1)
-    outcomes = materialize(contested.groupBy("doc_id", "text_key", "kept").count())
+    outcomes = materialize(contested.groupBy("doc_id", "text_key", "digest", "kept").count())
     losers = broadcast_if_few(outcomes.where(~F.col("kept")).select("doc_id", "text_key"))
     lost = docs["doc_id"].eqNullSafe(losers["doc_id"]) & (text_key(docs["text"]) == losers["text_key"])
     winners = docs.join(losers, lost, "anti")
-    if outcomes.where(F.col("kept") & (F.col("count") > 1)).isEmpty():
-        return winners
-    # Some winner's id comes twice, so the rows themselves have to be compared.
-    rows = winners.select("doc_id", sha256(normalized("text")).alias("digest"), F.struct("*").alias("row"))
-    return rows.groupBy("doc_id", "digest").agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row")).select("row.*")
+    kept = outcomes.where("kept").groupBy("doc_id", "digest").agg(F.sum("count").alias("n"))
+    tied = kept.where(F.col("n") > 1).select("doc_id")
+    return winners if tied.isEmpty() else _break_ties(winners, broadcast_if_few(materialize(tied.distinct())))
 
 
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
@@ -81,6 +79,15 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     return runs.drop("run")
 
 
+def _break_ties(docs: DataFrame, tied: DataFrame) -> DataFrame:
+    """Keep one of the copies that share an id of `tied`. Only those rows are compared and shuffled."""
+    is_tied = docs["doc_id"].eqNullSafe(tied["doc_id"])
+    digest, row = sha256(normalized("text")).alias("digest"), F.struct("*").alias("row")
+    copies = docs.join(tied, is_tied, "semi").select("doc_id", digest, row).groupBy("doc_id", "digest")
+    chosen = copies.agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row")).select("row.*")
+    return docs.join(tied, is_tied, "anti").union(chosen)
+
+
 def _groups(docs: DataFrame, fan_in: int, digest: Callable[[Column], Column]) -> DataFrame:
     plain = docs.select("doc_id", text_key(), normalized("text").alias("plain"))
     identity = digest(F.col("plain")), F.octet_length("plain"), F.xxhash64("plain")
