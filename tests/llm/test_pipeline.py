@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, prose, write_table
+from tests.llm.corpus import CLASHING, plan_text, prose, write_table
 from tests.support import rows_of
-from thawline.llm.queries import read_table
+from thawline.llm.queries import on_all_cores, read_table
 from thawline.sources.scratch import materialize
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer folder")
@@ -46,3 +46,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and result.isEmpty()
+
+
+def test_only_a_table_too_small_to_be_split_by_its_scan_is_shuffled(spark, tmp_path):
+    (folder := tmp_path / "50% of a+b").mkdir()
+    docs = read_table(spark, write_documents(folder, [(prose(n, 100), "north", "a") for n in range(50)]), "documents")
+    assert ("Exchange" in plan_text(on_all_cores(docs))) == (spark.sparkContext.defaultParallelism > 1)
+    assert "Exchange" not in plan_text(on_all_cores(docs, row_group_bytes=10))

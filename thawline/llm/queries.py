@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections.abc import Iterator, Sequence
 from itertools import groupby, islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from thawline.llm.mixing import plan_mix, repeating_weights
 from thawline.llm.near_dedup import near_duplicates
 from thawline.llm.spans import span_list
 from thawline.session import configure
+from thawline.sources import files
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -45,10 +47,16 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a table that has fewer files than the cluster has cores, since the work per text is considerable."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+def on_all_cores(table: DataFrame, row_group_bytes: int = 128 << 20) -> DataFrame:
+    """Spread a table whose scan would leave most cores idle, since the work per text is considerable.
+
+    Large files are split by the scan itself, so a large table is never shuffled for this.
+    """
+    spark, paths = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(paths) > cores or 2 * sum(files.size(spark, unquote(path)) for path in paths) > cores * row_group_bytes:
+        return table
+    return table.repartition(cores)
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
