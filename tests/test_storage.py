@@ -79,6 +79,8 @@ def test_totals_add_up_over_layers_also_after_they_are_folded(spark, table, tmp_
         store.commit(upsert={"counts": table("key long, n long", added)})
     assert rows_of(store.read("counts")) == [(1, 8), (2, 1), (3, 4)]
     assert len({path.parent for path in files_of(store.read("counts"))}) <= 2
+    with pytest.raises(ValueError, match="totals"):
+        KeyedStore(spark, tmp_path, {"counts": ["key"]}).read("counts")
 
 
 def test_a_commit_that_stops_midway_changes_no_table(spark, table, tmp_path):

@@ -124,7 +124,11 @@ class KeyedStore:
         return self._manifest().get("batch")
 
     def _tables(self) -> dict[str, dict]:
-        return self._manifest().get("tables", {})
+        tables = self._manifest().get("tables", {})
+        for name in tables.keys() & self._keys.keys():
+            if tables[name].get("totals", False) != (name in self._totals):
+                raise ValueError(f"open '{name}' in {self._root.folder} with the `totals` it was written with")
+        return tables
 
     def _manifest(self) -> dict[str, Any]:
         latest = self._versions.latest()
@@ -138,7 +142,7 @@ class KeyedStore:
             folded = self._overlay(name, schema, layers[first:])
             folded = folded if first else self._live(name, folded)
             layers[first:] = [self._write_layer(version, f"{name}-folded", folded)]
-        return {"schema": schema, "layers": layers}
+        return {"schema": schema, "layers": layers, "totals": name in self._totals}
 
     def _write_layer(self, version: Artifacts, name: str, rows: DataFrame) -> dict:
         path = version.path(name)
