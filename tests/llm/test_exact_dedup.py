@@ -61,6 +61,20 @@ def test_each_round_is_one_exchange_and_a_sorted_merge_that_leaves_no_partition_
     assert len(sizes) == 8 and all(200 < size < 300 for _, size, _ in sizes) and max(row[2] for row in sizes) == 1_000
 
 
+def test_rows_without_an_id_do_not_start_in_one_run(spark, monkeypatch):
+    texts = spark.range(4_000, numPartitions=8).selectExpr("bigint(null) AS doc_id", "string(id % 2 * id) AS digest")
+    exchange, sent = type(texts).repartitionById, []
+
+    def recorded(rows, *partitioning):
+        sent.append(rows)
+        return exchange(rows, *partitioning)
+
+    monkeypatch.setattr(type(texts), "repartitionById", recorded)
+    merged = merge_runs(texts.withColumns({"length": F.length("digest"), "witness": F.hash("digest")}), fan_in=8)
+    assert rows_of(sent[0].groupBy("run").count()) == [(run, 500) for run in range(8)]
+    assert rows_of(merged.groupBy("group_size").count()) == [(1, 2_000), (2_000, 1)]
+
+
 def test_an_empty_table_and_a_bad_fan_in(table):
     assert rows_of(drop_exact_copies(table(DOCS, []))) == []
     with pytest.raises(ValueError):
