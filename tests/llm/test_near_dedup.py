@@ -72,6 +72,13 @@ def test_odd_ids_and_all_columns_survive_dropping(table):
     assert rows_of(kept, "doc_id") == [(None,), (2,), (2,), (4,), (5,)]
 
 
+def test_a_row_that_is_repeated_very_often_does_not_meet_its_own_repeats(table):
+    text = prose(1, 30)
+    docs = table(DOCS, [*[(2, text)] * 20_000, (3, text + " more"), (4, text), (5, prose(2, 30))])
+    groups = near_duplicates(docs).groupBy("doc_id", "component_id").count()
+    assert rows_of(groups) == [(2, 2, 20_000), (3, 2, 1), (4, 2, 1), (5, 5, 1)]
+
+
 def test_the_query_matches_its_sql(spark):
     folder = data_dir("sf0.001")
     expected = sql_over(folder, "documents", queries_sql.NEAR_DUPLICATE_GROUPS)

@@ -36,17 +36,12 @@ def near_duplicates(
     Returns one row per row of `docs`: `doc_id`, `n_shingles`, `component_id` (the smallest id
     reachable by links) and `kept`. A text that is null or has no word links with nothing. So does a
     row without an id, which is kept and has a null component. Rows that share an id share its component.
-    `block_weight` is about the most shingles that one side of a comparison holds in memory.
+    A repeated row is compared once. `block_weight` is about the most shingles that one side of a
+    comparison holds in memory.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().cast("binary").alias("text"))
     sketched = materialize(_sketch(texts, forest, width))
-    linkable = sketched.where(F.isnotnull("id") & (F.col("n_shingles") > 0))
-
-    firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    copies = materialize(join_by_key(linkable.select("digest", "id"), firsts, "digest").drop("n").distinct())
-    later = copies.where(F.col("id") != F.col("first"))
-    sets = linkable.join(broadcast_if_few(later.drop("first")), ["digest", "id"], "anti")
-    sets = sets.select("id", (F.col("n_shingles") + _WEIGHT_PER_SET).alias("weight"), "roots", "sketch")
+    sets, later = _distinct_sets(sketched.where(F.isnotnull("id") & (F.col("n_shingles") > 0)))
 
     members = materialize(candidate_groups(sets, forest))
     wanted = broadcast_if_few(materialize(members.select("id").distinct()))
@@ -62,7 +57,7 @@ def near_duplicates(
     tile = F.xxhash64("group", F.pmod(F.xxhash64("group", "id"), F.col("n_blocks")))
     within = blocks.select(tile.alias("tile"), F.explode(F.array("id", "group")).alias("id")).distinct()
     within = within.withColumns({"left": F.lit(True), "right": F.lit(True)})
-    components = connected_components(confirmed(within).union(later.select("id", "first")))
+    components = connected_components(confirmed(within).union(later))
     if not n_blocks.where(F.col("n_blocks") > 1).isEmpty():
         across = assign_tiles(_regroup(blocks.where(F.col("n_blocks") > 1), components), block_weight)
         components = _extend(components, confirmed(across))
@@ -107,6 +102,19 @@ def _sketch(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, n_shingles long, digest binary, roots array<long>, sketch binary")
 
 
+def _distinct_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per distinct set, under its smallest id, and the links (`id`, `first`) from its other ids."""
+    firsts = sketched.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
+    copies = join_by_key(sketched.select("digest", "id"), firsts, "digest")
+    copies, is_first = materialize(copies.groupBy("digest", "id", "first").count()), F.col("id") == F.col("first")
+    sets = sketched.join(broadcast_if_few(copies.where(~is_first).select("digest", "id")), ["digest", "id"], "anti")
+    sets = sets.select("id", (F.col("n_shingles") + _WEIGHT_PER_SET).alias("weight"), "roots", "sketch")
+    # The repeats of a row share its id, so each would meet all the others in a join by id.
+    if copies.where(is_first & (F.col("count") > 1)).count():
+        sets = materialize(sets.distinct())
+    return sets, copies.where(~is_first).select("id", "first")
+
+
 def _confirm(tile: pa.RecordBatch, threshold: float, width: int) -> pa.RecordBatch:
     """Compare the full sets of a tile's two sides, and link each id to the smallest that it reaches there."""
     tile, share = tile.sort_by("id"), exact(threshold)
