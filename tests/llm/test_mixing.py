@@ -11,6 +11,7 @@ from pytest import approx
 
 from tests.llm.corpus import CLASHING, LABELLED_DOCS, with_clashing_columns
 from tests.support import rows_of
+from thawline.llm.documents import repeat_rows
 from thawline.llm.mixing import mix, plan_mix, repeating_weights
 
 WEIGHTS = "source string, weight double"
@@ -74,6 +75,21 @@ def test_short_documents_make_up_for_a_long_one_that_does_not_fit(table):
     assert sum(taken for (taken,) in rows_of(planned, "taken")) == 2_400
 
 
+def test_a_source_of_one_repeated_row_still_meets_its_target(table):
+    rows = [(1, "one two", "en", "a")] * 3_000 + [(None, "three", None, "b")] * 2_000 + [(2, "four", "en", "c")] * 2
+    docs, weights = with_clashing_columns(table(LABELLED_DOCS, rows)), [("a", 2_600), ("b", 5_398), ("c", 4)]
+    mixed = mix(docs, table(WEIGHTS, weights), covariates=[])
+    assert mixed.dtypes == docs.dtypes
+    assert Counter(rows_of(mixed, "doc_id", "source")) == {(1, "a"): 1_300, (None, "b"): 5_398, (2, "c"): 4}
+
+
+def test_the_repeats_of_one_row_are_made_by_many_tasks(table):
+    repeats = repeat_rows(table("name string, n long", [("hot", 20_000), ("once", 1), ("never", 0)]), "n")
+    rows = rows_of(repeats.select("name", "repeat", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == [*(("hot", n + 1) for n in range(20_000)), ("once", 1)]
+    assert max(Counter(row[2] for row in rows).values()) < 4_000
+
+
 def test_a_corpus_without_words_takes_nothing(table):
     docs = table(LABELLED_DOCS, [(1, None, None, None), (2, "", None, "a")])
     assert rows_of(plan_mix(docs, repeating_weights(docs, [1])), "doc_id", "target", "taken") == [(1, 0, 0), (2, 0, 0)]

@@ -12,6 +12,8 @@ BROADCAST_ROWS = 1_000_000
 
 DOCUMENT_KEY = ("doc_id", "text_key")
 
+_REPEATS_AT_ONCE = 1024
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null read as empty."""
@@ -33,6 +35,15 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says, with a `repeat` from 1. Many repeats are made by many tasks."""
+    starts = F.sequence(F.lit(1), times, F.lit(_REPEATS_AT_ONCE))
+    shares = rows.where(F.col(times) > 0).withColumn("repeat", F.explode(starts))
+    spread = shares.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    last = F.least(F.col("repeat") + _REPEATS_AT_ONCE - 1, times)
+    return spread.withColumn("repeat", F.explode(F.sequence("repeat", last)))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:
     """One row (`doc_id`, `column`) per row of `docs`, from a table of arrays keyed by `DOCUMENT_KEY`.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thawline.functions.hashing import random_bits
-from thawline.llm.documents import DOCUMENT_KEY, broadcast_if_few, text_key, word_count
+from thawline.llm.documents import DOCUMENT_KEY, broadcast_if_few, repeat_rows, text_key, word_count
 from thawline.operators.joins import join_by_key
 from thawline.operators.ordering import global_rank
 from thawline.sources.scratch import frees_unread_tables, materialize
@@ -95,14 +95,23 @@ def plan_mix(
 def mix(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as `plan_mix` decides with these settings.
 
-    Rows that agree in id, text and source cannot be told apart; each gets their mean copies, rounded.
+    Rows that agree in id, text and source cannot be told apart. If the plan does not give them all the
+    same number of copies, one of them supplies the copies of all, so the targets hold.
     """
     planned = plan_mix(docs, weights, **settings).groupBy("doc_id", F.xxhash64("text_key", "source").alias("row_key"))
-    copies = planned.agg(F.round(F.avg("copies")).cast("int").alias("copies")).where(F.col("copies") > 0)
-    copies = broadcast_if_few(materialize(copies))
+    alike = F.min("copies") == F.max("copies")
+    taken = planned.agg(alike.alias("alike"), F.when(alike, F.max("copies")).otherwise(F.sum("copies")).alias("copies"))
+    taken = materialize(taken.where(F.col("copies") > 0).toDF("taken_id", "taken_key", "alike", "copies"))
     rows = docs.select("doc_id", F.xxhash64(text_key(), "source").alias("row_key"), F.struct("*").alias("row"))
-    chosen = rows.join(copies, rows["doc_id"].eqNullSafe(copies["doc_id"]) & (rows["row_key"] == copies["row_key"]))
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("row_key") == F.col("taken_key"))
+
+    chosen, uneven = rows.join(broadcast_if_few(taken.where("alike")), same), taken.where(~F.col("alike"))
+    mixed = chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    if not uneven.count():
+        return mixed
+    repeated = rows.join(broadcast_if_few(uneven), same).groupBy("doc_id", "row_key", "copies")
+    suppliers = repeated.agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row"))
+    return mixed.union(repeat_rows(suppliers, "copies").select("row.*"))
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -226,13 +235,24 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
 
     is_split = F.coalesce(F.col("bin") == F.col("split.bin"), F.lit(False))
     is_taken = (F.col("bin") < F.coalesce("first_skipped", F.lit(n_bins + 1))) | F.array_contains("late", F.col("bin"))
-    in_bin = Window.partitionBy("key").orderBy(draw, *DOCUMENT_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    comes_closer = F.sum("size").over(in_bin) - F.col("size") / 2 < F.col("due")
-    decided = drawn.where(~is_split).withColumn("wins", is_taken)
-    decided = decided.union(drawn.where(is_split).withColumn("wins", comes_closer))
+    decided = drawn.where(~is_split).select(*rated.columns, is_taken.alias("wins"))
+    decided = decided.union(_split_bin(drawn.where(is_split).select(*rated.columns, "due"), draw).drop("due"))
     return decided.withColumn("copies", F.floor("rate") + F.zeroifnull(F.col("wins").cast("long")))
 
 
+def _split_bin(rows: DataFrame, draw: Column) -> DataFrame:
+    """Add `wins`: in the order of the draw, a row wins if it brings its source closer to the words `due`.
+
+    All repeats of a row draw the same bin, so they pass through the ordering as one row with a count.
+    """
+    order = draw, *DOCUMENT_KEY, "rate"
+    earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.zeroifnull(F.sum(F.col("count") * F.col("size")).over(earlier))
+    placed = repeat_rows(rows.groupBy(rows.columns).count().withColumn("before", before), "count")
+    comes_closer = F.col("before") + (F.col("repeat") - 0.5) * F.col("size") < F.col("due")
+    return placed.select(*rows.columns, comes_closer.alias("wins"))
+
+
 def _fill_with_bins(bins: DataFrame) -> DataFrame:
     """Per source, take the bins in order and skip those that no longer fit.
 
