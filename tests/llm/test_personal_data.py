@@ -87,6 +87,25 @@ def test_redaction_merges_overlapping_spans(table):
     assert rows_of(redacted) == [(None,), ("clean",), ("😀 [card]67[ip] z",)]
 
 
+def plain_redaction(text, spans):
+    pieces, covered = [], 0
+    for start, end, kind in spans:
+        pieces += [text[covered:start], f"[{kind}]"] if start >= covered else []
+        covered = max(covered, end)
+    return "".join(pieces) + text[covered:]
+
+
+def test_redaction_equals_a_plain_scan_also_on_a_long_text_full_of_spans(table):
+    draw = random.Random(0)
+    rows = [("é 10.0.0.1," * 200_000, [(11 * n + 2, 11 * n + 10, "ip") for n in range(200_000)])]
+    for _ in range(300):
+        starts = sorted(draw.choices(range(24), k=draw.randint(0, 6)))
+        spans = [(start, start + draw.randint(1, 7), draw.choice(KINDS)) for start in starts]
+        rows.append(("".join(draw.choices("a é😀\ufeff\n", k=30)), spans))
+    texts = table("text string, spans array<struct<start int, end int, kind string>>", rows)
+    assert_rows(texts.select(redact(F.col("text"), F.col("spans"))), [(plain_redaction(*row),) for row in rows])
+
+
 def test_an_empty_table_and_bad_settings(table):
     assert rows_of(find_personal_data(table(DOCS, []))) == []
     with pytest.raises(ValueError):

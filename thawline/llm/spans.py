@@ -1,5 +1,6 @@
 """Findings in a text: arrays of (kind, start, end, ...), in code points from 0, the end exclusive."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,13 +16,25 @@ def span_list(spans: Column, kinds: Sequence[str]) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by `[kind]`. The spans are sorted by start; overlapping ones merge."""
+    """The text with each span replaced by `[kind]`. The spans are sorted by start; overlapping ones merge.
 
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done.end + 1, span.start - done.end)
-        longer = F.concat(done.text, gap, F.lit("["), span.kind, F.lit("]"))
-        covered = F.when(span.start >= done.end, longer).otherwise(done.text)
-        return F.struct(covered.alias("text"), F.greatest(done.end, span.end).alias("end"))
+    The result is null if the text or the spans are. The cost is the text's length plus a sort of the spans.
+    """
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, cover, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    def rebuild(given: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(given.points, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+        def lead_up_to(span: Column, number: Column) -> Column:
+            # The n-th span overlaps no earlier one exactly if the n smallest ends lie before its start.
+            covered, mark = given.ends[number], F.concat(F.lit("["), span.kind, F.lit("]"))
+            return F.when(span.start >= covered, F.concat(between(covered, span.start), mark))
+
+        rest = between(F.element_at(given.ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, lead_up_to), ""), rest)
+
+    # With four bytes to a code point, a piece is cut without reading what lies before it. As the element
+    # of an array, the bytes and the ends are computed once, and not again for every span.
+    points, ends = F.encode(text, "UTF-32"), F.sort_array(F.array_prepend(spans["end"], 0))
+    return F.transform(F.array(F.struct(points.alias("points"), ends.alias("ends"))), rebuild)[0]
