@@ -72,6 +72,17 @@ def test_added_spans_are_listed_among_the_others(table):
         "BASE=Zq8!mv2#Lp\nTOKEN=${BASE}",
         '$a = "Zq8!mv2#Lp"; $secret = $a;',
         'k = "Zq8!mv2#Lp"; token = f"{k}"',
+        "env:\n  - name: DB_PASSWORD\n    value: Zq8!mv2#Lp\n",
+        '<add key="SmtpPassword" value="Zq8!mv2#Lp" />',
+        "<name>store.s3.secret.key</name>\n<value>Zq8!mv2#Lp</value>",
+        '[{"Name": "API_TOKEN", "Value": "Zq8!mv2#Lp"}, {"Name": "REGION", "Value": "North-West#12"}]',
+        "define('DB_PASSWORD', 'Zq8!mv2#Lp');",
+        'found = os.getenv("CLIENT_SECRET", "Zq8!mv2#Lp")',
+        'String a1 = "Zq8!mv2#Lp"; source.setPassword(a1);',
+        'login.set_password("Zq8!mv2#Lp")',
+        "database_url = postgres://ada:Zq8!mv2#Lp@db.example.org:5432/shop",
+        'p = "Zq8!mv2#Lp"; url = f"redis://:{p}@cache.example.org"',
+        "run --login ${DB_PASSWORD:-Zq8!mv2#Lp}",
     ],
 )
 def test_a_literal_that_reaches_a_sensitive_name_is_found(text):
@@ -82,6 +93,11 @@ def test_every_part_of_a_concatenation_is_found():
     assert literals_in('a = "Zq8!"\nb = a + "mv2"\nsecret = b + \n  "#Lp" "7w"') == ["Zq8!", "mv2", "#Lp", "7w"]
 
 
+def test_every_line_of_a_yaml_block_is_found():
+    text = "tls:\r\n  private_key: |-\r\n    Zq8mv2Lp\r\n    7wKd+4==\r\n  host: Db1!.example.org"
+    assert literals_in(text) == ["Zq8mv2Lp", "7wKd+4=="]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -97,6 +113,10 @@ def test_every_part_of_a_concatenation_is_found():
         'secret = "The cake takes 3 eggs."',
         "The secret: patience. Her password: forgotten.",
         'sort_key = "Created_At2!"',
+        "name: DB_PASSWORD\nkind: text\nvalue: Zq8!mv2#Lp",
+        'print("token", nextToken2); user.setPassword(sha256Digest)',
+        "https://example.org:8443/Users2/ada@example.org",
+        "secret: |\n  The cake takes 3 eggs.\n",
     ],
 )
 def test_harmless_assignments_and_prose_are_left_alone(text):
@@ -104,7 +124,11 @@ def test_harmless_assignments_and_prose_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a", "a:", "a-", '="', 'a="""', " ", "a = a + a\npwd = a\n", "a=b+", 'a="x"+', "a=\\\""]
+    "piece",
+    [
+        *["a", "a:", "a-", '="', 'a="""', " ", "a = a + a\npwd = a\n", "a=b+", 'a="x"+', "a=\\\""],
+        *[" a: |\n", "://a:", "setA(", "set_", '("a",', '("a","b"+', '("a",","+', "name=value="],
+    ],
 )
 def test_hostile_texts_take_linear_time(piece):
     started = time.thread_time()

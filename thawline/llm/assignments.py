@@ -1,8 +1,9 @@
 """A lexer for the assignments that programming languages and configuration formats have in common.
 
 It reads `name = value`, `name: value`, `:=` and `=>`, with quoted or typed names, XML elements,
-`#define` and `ENV`. The language of a text is unknown, so it looks for assignments everywhere,
-comments and prose included.
+`#define`, `ENV`, YAML blocks, setters, calls such as `put("name", value)`, entries with a `name` and a
+`value` field, and the password of a URL. The language of a text is unknown, so it looks for
+assignments everywhere, comments and prose included.
 """
 
 import re
@@ -12,9 +13,12 @@ from typing import NamedTuple
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""(?<![\w.])(?<!\w-)(?P<name>[\w.][\w.-]*+)["']?\]?[ \t]*+
-        (?: :[ \t]*+&?[A-Za-z_][\w.\[\]]{{0,40}}+[ \t]++=(?!=) | := | => | =(?!=) | :(?![:/]) )
+        (?: :[ \t]*+&?[A-Za-z_][\w.\[\]]{{0,40}}+[ \t]++=(?!=) | :[=-] | => | =(?!=) | :(?![:/]) )
     | <(?P<element>{_NAME})>
-    | (?:\#define|\bENV)[ \t]++(?P<defined>{_NAME})(?=[ \t])""",
+    | (?:\#define|\bENV)[ \t]++(?P<defined>{_NAME})(?=[ \t])
+    | \b(?:[sS]et|[wW]ith)(?P<setter>[A-Z_]\w*+)(?=\()
+    | \(["'](?P<argument>{_NAME})["'][ \t]*+,
+    | ://[^\s:/@]*+:(?P<url_password>[^\s/@]++)(?=@)""",
     re.VERBOSE,
 )
 _TERM = re.compile(
@@ -27,6 +31,8 @@ _TERM = re.compile(
     )""",
     re.VERBOSE,
 )
+_YAML_BLOCK = re.compile(r"[ \t]*+[|>][+-]?[ \t\r]*+\n(?P<indent>[ \t]++).*+(?:\n(?P=indent).*+)*+")
+_BLOCK_LINE = re.compile(r"(?P<line>\S[^\r\n]*+)")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?=["'])""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|(?<![\w$])\$([A-Za-z_]\w*+)")
 _VARIABLE = re.compile(r"[A-Za-z_]++|[A-Za-z_]++(?:\.[A-Za-z_]++[0-9]*+)++")
@@ -42,15 +48,35 @@ class Literal(NamedTuple):
 
 def assignments(text: str) -> Iterator[tuple[str, list[Literal | str]]]:
     """Each assigned name with the literals and the names that its value is joined from, in order."""
+    entry, block_end = None, 0
     for target in _TARGET.finditer(text):
-        terms, position = [], target.end()
-        while term := _TERM.match(text, position):
-            terms += _pieces(term)
-            joiner = _JOINER.match(text, term.end())
-            if not joiner or (term.lastgroup == "bare" and not joiner[0].strip()):
-                break
-            position = joiner.end()
-        yield target[target.lastgroup], terms
+        name, form = target[target.lastgroup], target.lastgroup
+        if form == "url_password":
+            name, terms = "url.password", [*_pieces(target)]
+        elif target.end() >= block_end and (block := _YAML_BLOCK.match(text, target.end())):
+            # A block inside a block is plain text, and reading it again would take quadratic time.
+            block_end = block.end()
+            lines = _BLOCK_LINE.finditer(text, block.start("indent"), block_end)
+            terms = [piece for line in lines for piece in _pieces(line)]
+        else:
+            terms = [*_terms(text, target.end(), in_call=form in ("setter", "argument"))]
+        yield (entry if entry and name.lower() == "value" else name), terms
+        entry = _spelling(terms[0]) if name.lower() in ("name", "key") and len(terms) == 1 else None
+
+
+def _terms(text: str, position: int, in_call: bool) -> Iterator[Literal | str]:
+    """The pieces of the concatenation that starts at a position. In a call, whatever has no quotes is a name."""
+    while term := _TERM.match(text, position):
+        bare = term.lastgroup == "bare"
+        yield from [term["bare"].lstrip("$")] if bare and in_call else _pieces(term)
+        joiner = _JOINER.match(text, term.end())
+        if not joiner or (bare and not joiner[0].strip()):
+            return
+        position = joiner.end()
+
+
+def _spelling(term: Literal | str) -> str:
+    return term.value if isinstance(term, Literal) else term
 
 
 def _pieces(term: re.Match) -> Iterator[Literal | str]:

@@ -27,7 +27,7 @@ _SHORTEST_ASSIGNED = 12
 _RUNS = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 
 # No format and no assignment can match a text without one of these.
-_TRIGGER = "[:=<]|#define|ENV|AKIA|[0-9a-f]{16}"
+_TRIGGER = "[:=<(]|#define|ENV|AKIA|[0-9a-f]{16}"
 
 # How sure a word of a name makes it that the name holds a secret.
 SENSITIVE_WORDS = {
