@@ -71,7 +71,7 @@ def test_rows_without_an_id_do_not_start_in_one_run(spark, monkeypatch):
 
     monkeypatch.setattr(type(texts), "repartitionById", recorded)
     merged = merge_runs(texts.withColumns({"length": F.length("digest"), "witness": F.hash("digest")}), fan_in=8)
-    assert rows_of(sent[0].groupBy("run").count()) == [(run, 500) for run in range(8)]
+    assert rows_of(sent[0].groupBy("run").count()) == [(run, pytest.approx(500, abs=100)) for run in range(8)]
     assert rows_of(merged.groupBy("group_size").count()) == [(1, 2_000), (2_000, 1)]
 
 

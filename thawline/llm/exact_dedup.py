@@ -58,8 +58,8 @@ def drop_exact_copies(docs: DataFrame, *, fan_in: int = 4) -> DataFrame:
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     """Reduce entries (`doc_id`, `digest`, `length`, `witness`) to one per text, with `keep_id` and `group_size`.
 
-    The first runs are the partitions of `entries`, so no id or digest can make one of them long. Pass
-    a stored table, whose partitions hold the same rows when a lost task is run again.
+    Entries are dealt into the first runs by their place in the table, so no id or digest can make a
+    run long. Pass a stored table, whose rows keep their places when a lost task is run again.
     """
     if fan_in < 2 or fan_in.bit_count() != 1:
         raise ValueError("fan_in must be a power of two, at least 2")
@@ -74,7 +74,7 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
         return texts.agg(smallest.alias("keep_id"), F.sum("group_size").alias("group_size"))
 
     singles = entries.select(*_IDENTITY, F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"))
-    runs = merged(singles, F.spark_partition_id() % n_runs)
+    runs = merged(singles, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_runs))
     root = F.pmod(F.xxhash64("digest"), n_runs)
     for settled in range(0, bits, step):
         # The partners of a round differ in one digit of their number; an entry moves to its root's digit.
