@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thawline.functions.arrow import to_matrix
 from thawline.llm.components import connected_components, smallest_reachable
+from thawline.llm.documents import broadcast_if_few
 from thawline.llm.lattice import LatticeHash
 from thawline.llm.tiles import assign_tiles, map_tiles
 from thawline.operators.joins import join_by_key
@@ -64,9 +65,11 @@ def similar_embeddings(
     in_ball = join_by_key(candidates, balls, "label").select("id", (F.col("in_ball") - F.col("copies")).alias("n"))
     partners = verified.select("id", "n").union(in_ball).groupBy("id").agg(F.sum("n").alias("n"))
     n_links = F.coalesce("n", F.lit(0)) + F.col("copies") - 1
-    counted = points.join(partners, "id", "left").select("vector", "first", n_links.alias("n_links"))
-    linked = join_by_key(rows, counted.where(F.col("n_links") > 0), "vector", "left").drop("vector")
-    linked = materialize(linked)
+    # Rows find their point by a 128-bit digest, so that the vectors are not shuffled a second time.
+    digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low")).alias("digest")
+    counted = points.select("id", "first", "copies", digest).join(partners, "id", "left")
+    counted = counted.select("digest", "first", n_links.alias("n_links")).where(F.col("n_links") > 0)
+    linked = materialize(join_by_key(rows.select("vec_id", digest), counted, "digest", "left").drop("digest"))
 
     links = verified.select("first", "reached").union(candidates.select("first", "centre"))
     components = connected_components(links.union(linked.select("vec_id", "first"))).toDF("vec_id", "component_id")
@@ -93,9 +96,11 @@ def _group_by_cells(points: DataFrame, hashing: LatticeHash) -> DataFrame:
                 yield pa.record_batch({"cell": cells.ravel(), "id": batch["id"].take(rows.repeat(cells.shape[1]))})
 
     placed = materialize(points.select("id", "vector").mapInArrow(place, "cell long, id long"))
-    cells = placed.groupBy("cell").agg(F.min("id").alias("group"), F.max("id").alias("last"))
-    shared = join_by_key(placed, cells.where(F.col("group") != F.col("last")).drop("last"), "cell")
-    return shared.groupBy("id").agg(F.sort_array(F.collect_set("group")).alias("groups"))
+    # Most cells hold one point. They are counted by name alone, and only the others are shuffled with their ids.
+    shared = materialize(placed.groupBy("cell").count().where(F.col("count") > 1).select("cell"))
+    sharing = materialize(placed.join(broadcast_if_few(shared), "cell", "semi"))
+    grouped = join_by_key(sharing, sharing.groupBy("cell").agg(F.min("id").alias("group")), "cell")
+    return grouped.groupBy("id").agg(F.sort_array(F.collect_set("group")).alias("groups"))
 
 
 def _label_balls(points: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:

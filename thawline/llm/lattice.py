@@ -22,6 +22,9 @@ _CELL_VARIANCE = 0.0717
 # Meeting an unrelated vector means shuffling a whole vector, which costs as much as this many cells.
 _CELLS_PER_STRANGER = 12
 
+# Cells that get the same name only add candidates. Names are long enough for that to befall one vector in so many.
+_VECTORS_PER_CLASH = 256
+
 
 @dataclass(frozen=True)
 class LatticeHash:
@@ -31,6 +34,7 @@ class LatticeHash:
     blocks: int
     tables: int
     seed: int = 0
+    name_bits: int = 64
 
     @classmethod
     def tuned(cls, n_vectors: int, threshold: float, recall: float, unrelated: float, seed: int = 0) -> "LatticeHash":
@@ -53,10 +57,12 @@ class LatticeHash:
             cells = tables * (blocks + 1)
             strangers = n_vectors * cells * (blocks + 1) * far**blocks
             options.append((cells + _CELLS_PER_STRANGER * strangers, blocks, tables))
-        return cls(scale, *min(options)[1:], seed)
+        _, blocks, tables = min(options)
+        n_names = n_vectors * (tables * (blocks + 1)) ** 2 * _VECTORS_PER_CLASH
+        return cls(scale, blocks, tables, seed, min(n_names.bit_length(), 64))
 
     def cells(self, units: np.ndarray) -> np.ndarray:
-        """For each row, 64-bit names of its own cell in every table and of the nearest neighbour along each block."""
+        """For each row, the names of its own cell in every table and of the nearest neighbour along each block."""
         random, shape = np.random.default_rng([self.seed, units.shape[1]]), (self.tables, self.blocks, 8)
         projection = random.normal(0, self.scale, (units.shape[1], math.prod(shape)))
         projected = units @ projection + random.uniform(0, 2, math.prod(shape))
@@ -66,7 +72,8 @@ class LatticeHash:
             for points in decode_with_neighbour(projected.reshape(-1, 8))
         )
         own = home.sum(axis=2, keepdims=True) + salts
-        return np.concatenate([own, own - home + probe], axis=2).reshape(len(units), -1)
+        names = np.concatenate([own, own - home + probe], axis=2).reshape(len(units), -1)
+        return (names.view(np.uint64) >> (64 - self.name_bits)).view(np.int64)
 
 
 def decode(points: np.ndarray) -> np.ndarray:
