@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from tests.llm.corpus import CLASHING, DOCS, LABELLED_DOCS, prose, sql_over, with_clashing_columns
-from tests.support import data_dir, rows_of
+from tests.support import assert_rows, data_dir, rows_of
 from thawline.llm import kneser_ney, queries
 from thawline.llm.kneser_ney import CharacterModel, grams_of, symbol_table
 from thawline.llm.language import drop_rejected, fit_languages, identify_languages
@@ -85,11 +85,28 @@ def test_texts_without_a_letter_are_undetermined(table, languages):
     assert rows_of(identify_languages(docs, languages)) == [(None, "und", 0.0, None, True)] * 5
 
 
-def test_pruned_models_keep_to_their_bound_and_still_tell_languages_apart(table, training):
-    pruned = fit_languages(training, max_grams=300)
-    assert [len(model.direct[-1].hashes) for model in pruned.models.values()] == [100] * 3
-    docs = table(DOCS, [(n, prose("new", 40, lang)) for n, lang in enumerate(LEARNED)])
-    assert rows_of(identify_languages(docs, pruned), "doc_id", "lang_pred") == list(enumerate(LEARNED))
+def test_models_beyond_the_memory_bound_keep_to_it_and_give_the_same_results(table, training):
+    # Made-up texts in an alphabet so large that most grams are rare, and so high that they set the sign bit.
+    wide = ["".join(map(chr, row)) for row in np.random.default_rng(0).integers(0x8000, 0x8100, (40, 60))]
+    labelled = training.select("text", "lang").union(table("text string, lang string", [(t, "wide") for t in wide[1:]]))
+    whole, bounded = fit_languages(labelled), fit_languages(labelled, max_grams=300)
+    assert bounded.calibration == {lang: approx(row) for lang, row in whole.calibration.items()}
+    assert bounded.models.bits.size == 300
+
+    texts = [*(prose("new", 40, lang) for lang in LEARNED), wide[0], prose(0, 40, "west"), prose(1, 200_000), None, "1"]
+    docs = with_clashing_columns(table(DOCS, [*enumerate(texts), (7, "1"), (8, texts[0]), (8, texts[0])]))
+    expected = rows_of(identify_languages(docs, whole))
+    assert [row[:2] for row in expected[:4]] == list(enumerate([*LEARNED, "wide"]))
+    assert_rows(identify_languages(docs, bounded), expected, tolerance=1e-9)
+    kept = drop_rejected(docs, bounded)
+    assert kept.columns == docs.columns and rows_of(kept) == rows_of(drop_rejected(docs, whole))
+
+
+def test_stray_labels_take_no_grams_from_a_large_language(table):
+    text = prose(0, 2_000)
+    grams = np.unique(all_grams(text))
+    labelled = table("text string, lang string", [(text, "north"), *(("a", f"stray {n}") for n in range(20))])
+    assert len(fit_languages(labelled, max_grams=len(grams) + 40).models["north"].direct[-1].hashes) == len(grams)
 
 
 def test_without_labels_nothing_is_determined(table):

@@ -14,13 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thawline.functions.arrow import to_matrix, to_vectors
+from thawline.functions.vectors import vector_sum, zeros
 from thawline.llm.batches import values_of
+from thawline.llm.documents import text_or_empty
 from thawline.llm.kneser_ney import CharacterModel, grams_of, symbol_table
-from thawline.operators.ordering import top_per_group
-from thawline.sources.scratch import materialize, temporary_tables
+from thawline.llm.stored_models import StoredModels, surprisals
+from thawline.operators.joins import join_by_key
+from thawline.sources.scratch import frees_unread_tables, materialize
 
 UNDETERMINED = "und"
 
+_FIT = "lang string, score double, bits double, n_chars long"
 _GRAMS_AT_ONCE = 1 << 20
 _CALIBRATION_FOLDS = 10
 
@@ -34,32 +39,32 @@ _LEAST_LIMIT = 4.0
 class LanguageModels:
     """The models, and per language what unseen texts cost, on how many characters, and the limit of rejection."""
 
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | StoredModels
     calibration: dict[str, tuple[float, float, float]]
 
+    def inputFiles(self) -> list[str]:
+        """The files that the models read. Named as for a frame, so that `frees_unread_tables` keeps them."""
+        return self.models.weights.inputFiles() if isinstance(self.models, StoredModels) else []
 
-@temporary_tables()
+
+@frees_unread_tables
 def fit_languages(docs: DataFrame, *, max_grams: int = 2_000_000, false_rejections: float = 0.001) -> LanguageModels:
     """Learn from `text` and `lang` of all rows that have both; repeated rows count each time.
 
-    Grams are counted over all these texts. The languages share `max_grams` equally, each keeping its
-    most frequent grams, which bounds the models to about 25 bytes times that number. A tenth of the
-    texts is scored by models that have not seen it, and the limits are set so that at most
-    `false_rejections` of those would be rejected.
+    Every gram of these texts enters the models. Up to `max_grams` of them in all languages together
+    are held in memory, at about 25 bytes each. Larger models are stored and looked up by joins, which
+    is slower and gives the same results. A tenth of the texts is scored by models that have not seen
+    it, and the limits are set so that at most `false_rejections` of those would be rejected.
     """
     set_aside = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
     labelled = docs.select("text", "lang", set_aside.alias("set_aside")).dropna()
     counts = materialize(_count_grams(labelled))
-    sizes = counts.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
-    share = max_grams // max(sizes[0], 1)
-    if (sizes[1] or 0) > share:
-        counts = top_per_group(counts, ["lang"], [F.desc("n"), "gram"], share, "place")
-    table = counts.toArrow()
 
-    fits = labelled.where("set_aside").select("lang", _best_fit(_estimate(table, "n_kept"))("text").alias("fit"))
+    fits = _with_fit(labelled.where("set_aside"), _estimate(counts, "n_kept", max_grams), "lang")
     fits = materialize(fits.select((F.col("lang") == F.col("fit.lang")).alias("right"), "fit.*")).where("right")
     usual = fits.groupBy("lang").agg(F.sum(F.col("bits") * F.col("n_chars")) / F.sum("n_chars"), F.sum("n_chars"))
-    found = LanguageModels(_estimate(table, "n"), {lang: (bits, n, _LEAST_LIMIT) for lang, bits, n in usual.collect()})
+    calibration = {lang: (bits, n, _LEAST_LIMIT) for lang, bits, n in usual.collect()}
+    found = LanguageModels(_estimate(counts, "n", max_grams), calibration)
     deviation = _deviation(F.struct("lang", "bits", "n_chars"), found)
     quantile = F.percentile_approx(deviation, 1 - false_rejections, round(10 / false_rejections))
     limits = fits.groupBy("lang").agg(F.greatest(quantile, F.lit(_LEAST_LIMIT))).collect()
@@ -74,14 +79,15 @@ def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
     text that is null or has no letter is `und` with score 0 and rejected, as is every text if no
     language was learned. A language none of whose texts was set aside rejects nothing.
     """
-    fitted = docs.select("doc_id", _best_fit(languages.models)("text").alias("fit"))
+    fitted = _with_fit(docs, languages.models, "doc_id")
     rejected = _rejected(F.col("fit"), languages).alias("rejected")
     return fitted.select("doc_id", F.col("fit.lang").alias("lang_pred"), "fit.score", "fit.bits", rejected)
 
 
 def drop_rejected(docs: DataFrame, languages: LanguageModels) -> DataFrame:
     """The rows of `docs` that `identify_languages` does not reject, with all their columns."""
-    return docs.where(~_rejected(_best_fit(languages.models)("text"), languages))
+    fitted = _with_fit(docs.select("text", F.struct("*").alias("row")), languages.models, "row")
+    return fitted.where(~_rejected(F.col("fit"), languages)).select("row.*")
 
 
 def _count_grams(labelled: DataFrame) -> DataFrame:
@@ -103,19 +109,63 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_kept").alias("n_kept"))
 
 
-def _estimate(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    seen, models = counts.filter(pc.field(column) > 0), {}
-    for lang in sorted(seen["lang"].unique().to_pylist()):
-        own = seen.filter(pc.field("lang") == lang)
-        models[lang] = CharacterModel.fit(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
+def _estimate(counts: DataFrame, column: str, max_grams: int) -> dict[str, CharacterModel] | StoredModels:
+    seen = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    if seen.count() > max_grams:
+        return StoredModels.fit(seen, max_grams)
+    table, models = seen.toArrow(), {}
+    for lang in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.field("lang") == lang)
+        models[lang] = CharacterModel.fit(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
     return models
 
 
+def _with_fit(docs: DataFrame, models: dict[str, CharacterModel] | StoredModels, kept: str) -> DataFrame:
+    """Per row of `docs`, the `kept` column and the `fit` of its text."""
+    if not isinstance(models, StoredModels):
+        return docs.select(kept, _best_fit(models)("text").alias("fit"))
+    names, digest = models.names, F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+
+    @F.arrow_udf(_FIT)
+    def nearest(costs: pa.Array, n_chars: pa.Array) -> pa.Array:
+        return _nearest(names, to_matrix(costs, len(names)).T, n_chars.to_numpy())
+
+    rows = join_by_key(docs.select(kept, digest), _stored_costs(docs.select(digest, "text"), models), "digest", "left")
+    return rows.select(kept, nearest(F.coalesce("costs", zeros(len(names))), F.zeroifnull("n_chars")).alias("fit"))
+
+
+@frees_unread_tables
+def _stored_costs(texts: DataFrame, models: StoredModels) -> DataFrame:
+    """Per `digest` of a text with a letter, its `costs` in bits under each model, and `n_chars`."""
+    symbol_of, common, bits, n_models = symbol_table(), models.common, models.bits, len(models.names)
+
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, lengths, grams in _gram_blocks(batch["text"], symbol_of):
+                grams, starts = grams.view(np.int64), lengths.cumsum() - lengths
+                coded = pc.dictionary_encode(grams)
+                places = np.searchsorted(common[:-1], coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+                held = common[places] == grams
+                costs = np.column_stack([np.add.reduceat(cost[places] * held, starts) for cost in bits.T])
+                rare = np.flatnonzero(~held)
+                lists = pa.ListArray.from_arrays(np.append(np.searchsorted(rare, starts), len(rare)), grams[rare])
+                columns = batch["digest"].take(rows), to_vectors(costs), lengths, lists
+                yield pa.record_batch(list(columns), names=["digest", "bits", "n_chars", "rare"])
+
+    schema = "digest binary, bits array<double>, n_chars long, rare array<long>"
+    stretches = materialize(texts.distinct().mapInArrow(score_common, schema))
+    rare = stretches.select("digest", F.explode("rare").alias("gram"))
+    scored = join_by_key(rare, materialize(surprisals(rare, models.weights, n_models)), "gram")
+    parts = stretches.drop("rare").unionByName(scored.drop("gram"), allowMissingColumns=True)
+    sums = vector_sum("bits", n_models).alias("costs"), F.sum("n_chars").alias("n_chars")
+    return materialize(parts.groupBy("digest").agg(*sums))
+
+
 def _best_fit(models: dict[str, CharacterModel]):
     """A function from a text column to a struct of the nearest `lang`, its `score` and `bits`, and `n_chars`."""
-    symbol_of, names = symbol_table(), np.array([*models, UNDETERMINED], object)
+    symbol_of, names = symbol_table(), list(models)
 
-    @F.arrow_udf("lang string, score double, bits double, n_chars long")
+    @F.arrow_udf(_FIT)
     def best_fit(texts: pa.Array) -> pa.Array:
         costs, n_chars = np.zeros((max(len(models), 1), len(texts))), np.zeros(len(texts), np.int64)
         for rows, lengths, grams in _gram_blocks(texts, symbol_of) if models else ():
@@ -125,20 +175,26 @@ def _best_fit(models: dict[str, CharacterModel]):
             for cost, model in zip(costs, models.values()):
                 np.add.at(cost, rows, np.add.reduceat(model.surprisal(distinct)[codes], lengths.cumsum() - lengths))
             np.add.at(n_chars, rows, lengths)
-        unknown, bits = n_chars == 0, costs / np.maximum(n_chars, 1)
-        # Neighbouring characters are not independent evidence, so the likelihoods are tempered.
-        score = 1 / np.exp2((bits.min(axis=0) - bits) * np.sqrt(n_chars)).sum(axis=0)
-        fields = {
-            "lang": pa.array(names[np.where(unknown, -1, bits.argmin(axis=0))], pa.string()),
-            "score": pa.array(np.where(unknown, 0.0, score)),
-            "bits": pa.array(bits.min(axis=0), mask=unknown),
-            "n_chars": pa.array(n_chars),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return _nearest(names, costs, n_chars)
 
     return best_fit
 
 
+def _nearest(names: list[str], costs: np.ndarray, n_chars: np.ndarray) -> pa.Array:
+    """The fits of texts, from their `costs` with a row per language."""
+    unknown, bits = n_chars == 0, costs / np.maximum(n_chars, 1)
+    winners = np.array([*names, UNDETERMINED], object)[np.where(unknown, -1, bits.argmin(axis=0))]
+    # Neighbouring characters are not independent evidence, so the likelihoods are tempered.
+    score = 1 / np.exp2((bits.min(axis=0) - bits) * np.sqrt(n_chars)).sum(axis=0)
+    fields = {
+        "lang": pa.array(winners, pa.string()),
+        "score": pa.array(np.where(unknown, 0.0, score)),
+        "bits": pa.array(bits.min(axis=0), mask=unknown),
+        "n_chars": pa.array(n_chars),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def _gram_blocks(texts: pa.Array, symbol_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The grams of the texts with a letter in bounded blocks, with the row and the length of each stretch."""
     rows, stretches, size = [], [], 0
