@@ -72,3 +72,26 @@ def test_long_licences_are_known_by_their_digests(spark, table):
     variants = [apache.replace("[yyyy]", "2024").upper(), apache.partition("APPENDIX")[0]]
     found = find_licenses(table(DOCS, enumerate([*variants, apache.replace("irrevocable", "revocable")])))
     assert rows_of(found.where("scope = 'document'"), "doc_id", "license") == [(0, "Apache-2.0"), (1, "Apache-2.0")]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system ships no licence texts")
+def test_a_long_licence_with_added_terms_is_not_that_licence(table):
+    # The added clause is made up for the test.
+    end, clause, cases = "END OF TERMS AND CONDITIONS", "\n\nYou may not sell the Software.", []
+    for file, name in ("Apache-2.0", "Apache-2.0"), ("GPL-2", "GPL-2.0-only"), ("GPL-3", "GPL-3.0-only"):
+        text = (PUBLISHED / file).read_text()
+        terms = text.partition(end)[0]
+        cases += [(same, name) for same in (text, terms, terms + end)]
+        cases += [(more, None) for more in (text + clause, terms + end + clause, f"{text}\n\n{FULL_TEXTS['MIT']}")]
+    found = find_licenses(table(DOCS, enumerate(text for text, _ in cases))).where("scope = 'document'")
+    assert rows_of(found, "doc_id", "license") == [(doc, name) for doc, (_, name) in enumerate(cases) if name]
+
+
+def test_a_catalogue_tells_a_licence_from_the_same_with_an_exception(table):
+    # The licences are made up for the test.
+    terms, appendix, exception = "Use it.\nEND OF TERMS AND CONDITIONS\n", "How to apply them.\n", "Do not sell it."
+    texts = {"Plain": terms + appendix, "After": terms + appendix + exception, "Instead": terms + exception}
+    docs = table(DOCS, enumerate([*texts.values(), terms]))
+    found = find_licenses(docs, table("license string, text string", list(texts.items())))
+    expected = [(doc, name, "document") for doc, name in enumerate([*texts, "Plain"])]
+    assert rows_of(found, "doc_id", "license", "scope") == expected

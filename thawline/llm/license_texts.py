@@ -50,7 +50,7 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 }
 
-# Licences that run to many pages: what `licenses.catalogue_digests` gives for their published texts.
+# Licences that run to many pages: what `licenses.catalogue_digests` gives for their published terms.
 LONG_TEXT_DIGESTS = {
     "Apache-2.0": "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6",
     "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
@@ -67,6 +67,16 @@ LONG_TEXT_DIGESTS = {
     "MPL-2.0": "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",
 }
 
+# Those that are published with an appendix on how to apply them, that appendix included.
+WITH_APPENDIX_DIGESTS = {
+    "Apache-2.0": "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+    "GPL-1.0-only": "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+    "GPL-2.0-only": "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+    "GPL-3.0-only": "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+    "LGPL-2.0-only": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1-only": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+}
+
 _GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at
 your option) any later version."""

@@ -2,15 +2,15 @@
 
 Texts are brought to a canonical form along the lines of the SPDX matching guidelines: case,
 punctuation, white space, comment marks, list numbers, titles, copyright lines, variant spellings and
-the appendix after "end of terms and conditions" do not count. The digest of the entire text is then
-hash-joined with the digests of known licences. Each paragraph and each line is looked up in the same
-way, which finds file headers and notices. A changed word is a different licence, so nothing matches
-approximately.
+a closing "end of terms and conditions" do not count. The digest of the entire text is then hash-joined
+with the digests of known licences, each with and without its appendix on how to apply it. Each
+paragraph and each line is looked up in the same way, which finds file headers and notices. A changed
+or added word is a different licence, so nothing matches approximately.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thawline.llm import license_texts
@@ -42,6 +42,7 @@ _LINE_NOISE = rf"\n[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 # Lines before a licence's terms, in canonical form: its title and a reservation of rights.
 _PREAMBLE = r"\A(?:(?:allrightsreserved|(?:the)?(?:mit|isc|bsd[a-z0-9]{0,10}?)license(?:mit)?)?\n++(?!\z))*+"
 _END_OF_TERMS = "endoftermsandconditions"
+_APPENDIX = rf"{_END_OF_TERMS}(?:appendix)?howtoapply.*"
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
@@ -58,9 +59,17 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_digests(catalogue: DataFrame) -> DataFrame:
-    """The distinct (`license`, `digest`) of a catalogue. Entries without a name or without terms are left out."""
-    known = catalogue.select("license", _terms(canonical_lines("text")).alias("unit"))
-    return known.where(F.isnotnull("license") & (F.col("unit") != "")).select("license", _digest()).distinct()
+    """The distinct (`license`, `digest`) of a catalogue. Entries without a name or without terms are left out.
+
+    An entry with an appendix on how to apply it is also listed without. Of entries with the same terms
+    before the appendix only the shortest are, since the others add something, such as an exception.
+    """
+    whole = catalogue.where(F.isnotnull("license")).select("license", _terms(canonical_lines("text")).alias("whole"))
+    entries = whole.withColumns({"bare": F.regexp_replace("whole", _APPENDIX, ""), "size": F.length("whole")})
+    entries = entries.withColumn("least", F.min("size").over(Window.partitionBy("bare")))
+    forms = F.array("whole", F.when(F.col("size") == F.col("least"), F.col("bare")))
+    known = entries.select("license", F.explode(forms).alias("unit"))
+    return known.where(F.col("unit") != "").select("license", _digest()).distinct()
 
 
 def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -101,8 +110,8 @@ def canonical_lines(text: Column | str) -> Column:
 
 
 def _built_in_digests(spark: SparkSession) -> DataFrame:
-    long_texts = _table(spark, license_texts.LONG_TEXT_DIGESTS.items(), "digest")
-    return catalogue_digests(built_in_catalogue(spark)).union(long_texts)
+    long_texts = [*license_texts.LONG_TEXT_DIGESTS.items(), *license_texts.WITH_APPENDIX_DIGESTS.items()]
+    return catalogue_digests(built_in_catalogue(spark)).union(_table(spark, long_texts, "digest"))
 
 
 def _table(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
@@ -111,8 +120,9 @@ def _table(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -
 
 
 def _terms(lines: Column) -> Column:
-    """Several canonical lines as one, without their preamble and appendix."""
-    return F.substring_index(F.replace(F.regexp_replace(lines, _PREAMBLE, ""), F.lit("\n")), _END_OF_TERMS, 1)
+    """Several canonical lines as one, without their preamble and without an end mark that nothing follows."""
+    joined = F.replace(F.regexp_replace(lines, _PREAMBLE, ""), F.lit("\n"))
+    return F.regexp_replace(joined, rf"{_END_OF_TERMS}\z", "")
 
 
 def _digest() -> Column:
