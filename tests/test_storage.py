@@ -13,7 +13,7 @@ from tests.support import rows_of
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.scratch import LoopState, frees_unread_tables, materialize, shared_folder, temporary_tables
-from thawline.sources.store import KeyedStore
+from thawline.sources.store import KeyedStore, Versions
 from thawline.sources.tables import Inputs
 
 PAIRS = "key long, value string"
@@ -73,12 +73,9 @@ def test_upserts_replace_whole_keys_also_after_layers_are_folded(spark, table, t
     assert len(layers) <= 3 and tmp_path / "v000001/lists" in layers
 
 
-def test_totals_add_up_over_layers_also_after_they_are_folded(spark, table, tmp_path):
-    store = KeyedStore(spark, tmp_path, {"counts": ["key"]}, max_layers=2, totals={"counts": [F.sum("n").alias("n")]})
-    for added in [(1, 5), (2, 1)], [(1, 2)], [], [(1, 1), (3, 4)]:
-        store.commit(upsert={"counts": table("key long, n long", added)})
-    assert rows_of(store.read("counts")) == [(1, 8), (2, 1), (3, 4)]
-    assert len({path.parent for path in files_of(store.read("counts"))}) <= 2
+def test_layers_of_partial_totals_are_refused_rather_than_read_as_upserts(spark, tmp_path):
+    summed = {"schema": "key long, n long", "layers": [], "totals": True}
+    Versions.finish(Versions(spark, tmp_path).begin(), {"tables": {"counts": summed}})
     with pytest.raises(ValueError, match="totals"):
         KeyedStore(spark, tmp_path, {"counts": ["key"]}).read("counts")
 

@@ -10,6 +10,7 @@ from tests import encyclopedia
 from tests.support import assert_matches_sql, rows_of, run_side_by_side
 from thawline.queries import streams_sql
 from thawline.sources.tables import Inputs
+from thawline.streaming.edits import TopicAnswersStream
 from thawline.streaming.jobs import STREAMS
 
 CASES = {
@@ -96,6 +97,18 @@ def test_a_micro_batch_does_not_read_the_stored_tables(spark, tmp_path, name):
     assert_matches_sql(job.result(), statement, tmp_path)
 
 
+def test_a_micro_batch_writes_the_whole_sums_of_just_the_editors_that_it_changes(spark, tmp_path):
+    encyclopedia.write(tmp_path / "doc_vectors.parquet", "doc_vectors", [(1, [1.0, -2.0]), (2, [0.5, 0.0])])
+    schema, log = "rev_id long, user_id long, doc_id long", str(tmp_path / "log")
+    for edits in [(1, 7, 1), (2, 8, 1)], [(1, 7, 1), (3, 7, 2), (4, 7, 3)]:
+        spark.createDataFrame(edits, schema).coalesce(1).write.parquet(log, mode="append")
+        job = TopicAnswersStream(spark, tmp_path / "job", Inputs(spark, tmp_path)["doc_vectors"])
+        result = job.catch_up(spark.readStream.schema(schema).parquet(log))
+    assert rows_of(result) == [(7, 2, 1, -2.0), (8, 1, 1, -2.0)]
+    newest = spark.read.parquet(str(tmp_path / "job/tables/v000002/projections"))
+    assert rows_of(newest.selectExpr("user_id", "edits", "vec[0]", "vec[1]")) == [(7, 2, 1.5, -2.0)]
+
+
 def test_copies_of_a_hot_edit_are_thinned_before_they_reach_the_state_store(spark, tmp_path):
     edits = encyclopedia.tables()["revisions"][:20]
     encyclopedia.write(tmp_path / "revisions.parquet/0.parquet", "revisions", edits * 2_000)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline.operators.joins import join_by_key
@@ -59,9 +59,6 @@ class KeyedStore:
     the newest layer that has the key, so a key may stand for one row or for a whole list. Beyond
     `max_layers`, layers of similar size are folded into one, which rarely touches the large base.
 
-    A table in `totals` is added to instead: a key's rows in all layers are summed by the given
-    aggregates, so that a writer need not look up what is stored.
-
     A row that meets its table's condition in `deleted` marks its key as gone. With `keep_versions`,
     the layers that this very object wrote are removed once none of that many latest versions reads them.
     """
@@ -73,7 +70,6 @@ class KeyedStore:
         keys: Mapping[str, Sequence[str]],
         max_layers: int = 8,
         *,
-        totals: Mapping[str, Sequence[Column]] | None = None,
         deleted: Mapping[str, str] | None = None,
         keep_versions: int | None = None,
     ) -> None:
@@ -81,7 +77,7 @@ class KeyedStore:
         self._versions = Versions(spark, folder)
         self._keys = {name: list(key) for name, key in keys.items()}
         self._max_layers = max_layers
-        self._totals, self._deleted = dict(totals or {}), dict(deleted or {})
+        self._deleted = dict(deleted or {})
         if keep_versions is not None and keep_versions < 1:
             raise ValueError("at least the latest version must be kept")
         self._keep_versions = keep_versions
@@ -126,8 +122,8 @@ class KeyedStore:
     def _tables(self) -> dict[str, dict]:
         tables = self._manifest().get("tables", {})
         for name in tables.keys() & self._keys.keys():
-            if tables[name].get("totals", False) != (name in self._totals):
-                raise ValueError(f"open '{name}' in {self._root.folder} with the `totals` it was written with")
+            if tables[name].get("totals"):
+                raise ValueError(f"'{name}' in {self._root.folder} holds partial totals; start again in a new folder")
         return tables
 
     def _manifest(self) -> dict[str, Any]:
@@ -142,7 +138,7 @@ class KeyedStore:
             folded = self._overlay(name, schema, layers[first:])
             folded = folded if first else self._live(name, folded)
             layers[first:] = [self._write_layer(version, f"{name}-folded", folded)]
-        return {"schema": schema, "layers": layers, "totals": name in self._totals}
+        return {"schema": schema, "layers": layers}
 
     def _write_layer(self, version: Artifacts, name: str, rows: DataFrame) -> dict:
         path = version.path(name)
@@ -168,8 +164,6 @@ class KeyedStore:
         base, *patches = (self._root.read(layer["path"], schema) for layer in layers)
         if not patches:
             return base
-        if name in self._totals:
-            return reduce(DataFrame.union, patches, base).groupBy(key).agg(*self._totals[name]).select(base.columns)
         changes = reduce(DataFrame.union, (patch.withColumn("_layer", F.lit(i)) for i, patch in enumerate(patches)))
         newest = changes.groupBy(key).agg(F.max("_layer").alias("_layer"))
         if len(patches) > 1:

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thawline.sources.artifacts import Artifacts
@@ -25,10 +25,10 @@ class StreamJob(ABC):
     # A reader of the tables has this many micro-batches to finish before superseded layers go. None keeps all.
     keep_versions: ClassVar[int | None] = 100
 
-    def __init__(self, spark: SparkSession, folder: str, totals: Mapping[str, Sequence[Column]] | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         output = Artifacts(spark, folder)
         tables, self._checkpoint = output.path("tables"), output.path("checkpoint")
-        self.store = KeyedStore(spark, tables, self.keys, totals=totals, keep_versions=self.keep_versions)
+        self.store = KeyedStore(spark, tables, self.keys, keep_versions=self.keep_versions)
         self._spark = spark
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -60,7 +60,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
-        """By table, the new rows of the keys that a micro-batch of `changes` affects, or what it adds to totals."""
+        """By table, the new rows of the keys that a micro-batch of `changes` affects."""
 
     @abstractmethod
     def result(self) -> DataFrame:

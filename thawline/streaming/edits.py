@@ -4,7 +4,7 @@ Edits arrive late and more than once, with no limit on either, so there is no wa
 store remembers every edit id, and holds the running counts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thawline import defaults
@@ -17,11 +17,9 @@ from thawline.operators.cleaning import (
     drop_bots,
     edit_id,
     edit_month,
-    interaction_matrix,
     keep_articles,
 )
 from thawline.operators.factors import dimensions, round_factors
-from thawline.operators.joins import join_by_key, keep_ids
 from thawline.operators.ordering import top_per_group
 from thawline.streaming.base import StreamJob
 
@@ -115,29 +113,25 @@ class MonthlyPopularityStream(StreamJob):
 class TopicAnswersStream(StreamJob):
     """Every editor's projection on all topics; the result names their strongest preference.
 
-    Projections are sums, so a micro-batch stores what it adds and reads none of the earlier ones.
+    The state store holds the running sums, so a micro-batch reads none of the stored projections.
     """
 
     keys = {"projections": ["user_id"]}
 
     def __init__(self, spark: SparkSession, folder: str, factors: DataFrame) -> None:
+        super().__init__(spark, folder)
         self._factors, self._dims = factors.select("doc_id", "vec"), dimensions(factors)
-        super().__init__(spark, folder, totals={"projections": self._sums()})
 
     def changes(self, source: DataFrame) -> DataFrame:
-        return _once(source, "user_id", "doc_id")
+        parts = _once(source, "user_id", "doc_id").join(self._factors, "doc_id")
+        projection = vector_sum("vec", self._dims).cast("array<double>")
+        return parts.groupBy("user_id").agg(F.count("*").alias("edits"), projection.alias("vec"))
 
     def upserts(self, changed: DataFrame) -> dict[str, DataFrame]:
-        # A join inside the stream would shuffle all doc vectors for every batch, and could not split a hot doc.
-        cells = self._hold(interaction_matrix(changed))
-        parts = join_by_key(cells, keep_ids(self._factors, cells, "doc_id"), "doc_id")
-        return {"projections": parts.groupBy("user_id").agg(*self._sums(weight="edits"))}
+        return {"projections": changed}
 
     def result(self) -> DataFrame:
         strengths = F.transform("vec", F.abs)
         strongest = (F.array_position(strengths, F.array_max(strengths)) - 1).cast("int")
         users = round_factors(self.store.read("projections")).withColumn("topic", strongest)
         return users.select("user_id", "edits", "topic", F.get("vec", "topic").alias("projection"))
-
-    def _sums(self, weight: str | None = None) -> list[Column]:
-        return [F.sum("edits").alias("edits"), vector_sum("vec", self._dims, weight).cast("array<double>").alias("vec")]
