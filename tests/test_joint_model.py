@@ -12,6 +12,7 @@ from thawline.operators.factors import FactorModel
 from thawline.operators.joint import fit, objective
 from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.settings import Objective, Schedule
+from thawline.operators.joint.step import Descent, first_state
 from thawline.operators.joint.training import count_blocks, idle_rows, prepare_training
 from thawline.plans import topics
 from thawline.plans.topics import Validation
@@ -109,6 +110,14 @@ def test_only_a_move_that_overshoots_is_shortened_and_only_if_asked(table):
     assert own_loss[-1] > own_loss[0] and hot == approx(along_the_move[own_loss.argmin()], abs=1e-3)
 
 
+def test_a_step_joins_and_sums_plain_rows_of_nodes(table):
+    nodes = table("node long, start array<double>", [(0, [1.0, 0.0]), (1, [0.6, 0.8])])
+    batches = table("node long, partner long, edits long, step int", [(0, 1, 20, 0), (1, 0, 20, 0), (0, 1, 5, 1)])
+    descent = Descent(Objective(prior_weight=1.0, overlap_weight=0.5), Schedule(rate=0.01), dims=2, first_doc=1)
+    stepped = descent.advance(first_state(nodes), batches, nodes, 0)
+    assert_rows(stepped, [(0, [1.018071, 0.050761], 0), (1, [0.654772, 0.793240], 0)], tolerance=1e-6)
+
+
 def test_blocks_follow_the_nodes_and_the_batch_and_are_never_just_one():
     def blocks(n_nodes, **schedule):
         return count_blocks(n_nodes, 50, Schedule(**schedule))

@@ -6,7 +6,6 @@ to date once, at the end.
 
 import logging
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +18,17 @@ from thawline.operators.factors import FactorModel
 from thawline.operators.joins import join_by_key
 from thawline.operators.joint.objective import excess_over_unedited
 from thawline.operators.joint.settings import Objective
-from thawline.operators.joint.step import Descent
+from thawline.operators.joint.step import Descent, first_state, vectors_of
 from thawline.operators.joint.training import Training, idle_rows
-from thawline.session import concurrently, with_settings
+from thawline.session import with_settings
 from thawline.sources.scratch import LoopState, materialize, reopen
 from thawline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# The state is stored at least this often, which bounds the plan and the work lost with an executor.
-_STEPS_PER_SAVE = 10
-
-# A run of steps is one long chain of equal stages, which need no replanning and can share their compiled code.
-# Their shuffle files are of no use once the state is saved.
+# All steps have equal stages, which can share their compiled code. Their shuffle files are of no use once
+# the state is saved.
 _CHAIN_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
     "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -64,25 +59,17 @@ def descend(training: Training, objective: Objective = Objective()) -> Fit:
     """Run all steps. Divergence is an error."""
     spark, schedule = training.batches.sparkSession, training.schedule
     chain = with_settings(spark, _CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": str(training.n_blocks)})
-    descent = Descent(objective, schedule, training.dims, training.first_doc, training.n_blocks)
+    descent = Descent(objective, schedule, training.dims, training.first_doc)
     nodes, batches = materialize(_nodes(training), reader=chain), reopen(training.batches, chain)
-    starts, nodes = (nodes, nodes.where(F.col("kind") == DOC)), nodes.withColumnRenamed("vec", "start")
-    state, priors = concurrently(spark, *(partial(materialize, descent.to_blocks(rows)) for rows in starts))
-    priors = descent.by_block(priors.select("block", "vectors"))
+    nodes, saves, losses = nodes.withColumnRenamed("vec", "start"), LoopState(chain), []
 
-    state = descent.advance(state, batches, priors, -1)
-    saves, losses, reports = LoopState(chain, depth=2), [], []
+    state = first_state(nodes)
     for done in range(1, schedule.steps + 1):
-        state = descent.advance(state, batches, priors, done - 1)
-        if schedule.reports_after(done) or done % _STEPS_PER_SAVE == 0:
-            # The loss of the previous save is computed while these steps run.
-            state, *reported = concurrently(spark, partial(saves.replace, state), *reports)
-            losses += reported
-            report = partial(_loss, done, descent.to_nodes(state).join(nodes, "node"), training, objective)
-            reports = [report] if schedule.reports_after(done) else []
-    losses += [report() for report in reports]
-
-    fitted = materialize(descent.to_nodes(state).join(nodes, "node").select("kind", "id", "node", "vec"), reader=spark)
+        state = saves.replace(descent.advance(state, batches, nodes, done - 1))
+        if schedule.reports_after(done):
+            losses.append(_loss(done, vectors_of(state).join(nodes, "node"), training, objective))
+
+    fitted = materialize(vectors_of(state).join(nodes, "node").select("kind", "id", "node", "vec"), reader=spark)
     return Fit(_whole_model(fitted, training), losses, state.agg(F.zeroifnull(F.sum("shortened"))).first()[0])
 
 

@@ -22,13 +22,12 @@ from thawline.operators.joins import keep_ids
 from thawline.operators.joint.batches import SAMPLE_FIELDS, draw_batches
 from thawline.operators.joint.objective import LOSS_DOC_SHARE, LOSS_USER_SHARE, init_user_factors, loss_sample
 from thawline.operators.joint.settings import Schedule
-from thawline.operators.joint.step import block_of
 from thawline.operators.matrix import encode_ids
 from thawline.operators.ordering import dense_index
 from thawline.session import concurrently, max_tasks
 from thawline.sources.scratch import materialize
 
-# The rows of a state grow with the square of the blocks, so past `_MANY_BLOCKS` the blocks grow too.
+# A block is a partition of a step's shuffles, whose pieces grow with their square. Past `_MANY_BLOCKS`, blocks grow.
 _FEW_BLOCKS, _MANY_BLOCKS = 4, 256
 _BLOCK_VALUES = 500_000
 
@@ -42,7 +41,7 @@ class Training:
 
     `start` holds the first vectors, marked `watched`, with their `node` or null; the docs' are the
     prior. Users are numbered first, then from `first_doc` the `stand_ins`, then the docs. `batches`
-    holds per `step` and `block` the parallel arrays `nodes`, `partners` and `edits`.
+    holds rows of `node`, `partner`, `edits` and `step`.
     """
 
     schedule: Schedule
@@ -100,7 +99,7 @@ def prepare_training(
     n_blocks = count_blocks(n_users + n_docs, n_topics, schedule)
     batches, *numbered = concurrently(
         spark,
-        lambda: materialize(_deal_samples(pieces, user_nodes, doc_nodes, n_blocks), partition_by="step"),
+        lambda: materialize(_deal_samples(pieces, user_nodes, doc_nodes), partition_by="step"),
         lambda: materialize(first_users.join(user_nodes, "user_id", "left")),
         lambda: materialize(first_docs.join(doc_nodes, "doc_id", "left")),
     )
@@ -126,16 +125,13 @@ def count_blocks(n_nodes: int, dims: int, schedule: Schedule) -> int:
     return max(_FEW_BLOCKS, math.floor(min(wanted, math.sqrt(wanted * _MANY_BLOCKS))))
 
 
-def _deal_samples(pieces: DataFrame, user_nodes: DataFrame, doc_nodes: DataFrame, n_blocks: int) -> DataFrame:
-    """Give each sample to the block of its user and to the block of its doc."""
+def _deal_samples(pieces: DataFrame, user_nodes: DataFrame, doc_nodes: DataFrame) -> DataFrame:
+    """Give each sample to the node of its user and to the node of its doc."""
     pieces = pieces.repartition(max_tasks(pieces.sparkSession), "step")
     samples = pieces.select("step", F.inline(F.arrays_zip(*SAMPLE_FIELDS)))
     numbered = encode_ids(samples, user_nodes.toDF("user_id", "user"), doc_nodes.toDF("doc_id", "doc"))
     links = both_ends(numbered.select("user", "doc", "edits", "step").toDF(*SAMPLE_FIELDS, "step"), "step", "edits")
-    sample = F.struct("id", "partner", F.col("edits").cast("float").alias("edits"))
-    dealt = links.groupBy("step", block_of("id", n_blocks)).agg(F.collect_list(sample).alias("all"))
-    columns = dealt.select("block", "all.id", "all.partner", "all.edits", "step")
-    return columns.toDF("block", "nodes", "partners", "edits", "step")
+    return links.select(F.col("id").alias("node"), "partner", "edits", "step")
 
 
 def _square_root(doc_gram: np.ndarray) -> np.ndarray:
