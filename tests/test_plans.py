@@ -80,12 +80,20 @@ def test_a_late_pass_of_the_core_filter_does_not_shuffle_the_cells(spark, spark_
 
 def test_only_cells_in_proportion_to_the_draws_reach_the_sampler(skewed_cells):
     schedule = Schedule(steps=2, batch_cells=500, batch_pairs=0)
-    assert batches.thin_cells(skewed_cells, 60_000, schedule)[0].count() == pytest.approx(4_100, rel=0.1)
+    assert 1_000 < batches.lowest_cells(skewed_cells, 60_000, 1_000, schedule.seed).count() < 3_200
     drawn = batches.sample_training_cells(skewed_cells, schedule).groupBy("step")
     for _, distinct, of_hot_doc in drawn.agg(F.count_distinct("user_id"), F.count_if(F.col("doc_id") == 0)).collect():
         assert distinct == 500 and of_hot_doc == pytest.approx(500 / 3, abs=40)
 
 
+def test_steps_draw_independently_however_many_cells_are_never_drawn(skewed_cells):
+    drawn = batches.sample_training_cells(skewed_cells, Schedule(steps=10, batch_cells=500, batch_pairs=0))
+    times = dict(drawn.groupBy("user_id").agg(F.count("*").alias("times")).groupBy("times").count().collect())
+    chance = 500 / 60_000
+    assert times[1] == pytest.approx(60_000 * 10 * chance * (1 - chance) ** 9, abs=90)
+    assert times[2] == pytest.approx(60_000 * 45 * chance**2 * (1 - chance) ** 8, abs=45)
+
+
 def test_a_hot_doc_is_summed_in_shares_and_gets_the_same_factors(spark):
     cells = spark.range(900).selectExpr("id div 3 AS user_id", "IF(id % 3 = 0, 0, 1 + id % 41) AS doc_id", "id % 4 + 1")
     cells, settings = cells.toDF("user_id", "doc_id", "edits"), als.AlsSettings(rank=3, sweeps=1)

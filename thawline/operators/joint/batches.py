@@ -3,6 +3,11 @@
 A batch is stored in pieces of consecutive slots: rows of (`step`, `source`, `first_slot`) with the
 parallel arrays `user_id`, `doc_id` and `edits`. The draws depend on the seed and the data, not on
 row order or partitioning.
+
+Every step draws places among all cells, independently of the other steps. Which cell stands at a
+place is arbitrary, so it is decided afterwards: the k-th of the distinct places that were drawn in a
+block gets the block's cell with the k-th lowest hash. Only cells with a low hash are ever needed, so
+the shuffle follows the draws and not the size of the matrix.
 """
 
 import math
@@ -23,12 +28,14 @@ from thawline.sources.scratch import materialize
 
 SAMPLE_FIELDS = ("user_id", "doc_id", "edits")
 
-_BLOCK_CELLS = 1_000_000
+_BLOCK_DRAWS = 1_250_000
 _MIN_BLOCKS = 8
 _SCRAP_SLOTS, _PIECE_SLOTS = 100, 65_536
 
-# The pool holds about this many cells per draw, and so many spare ones that it never falls short of a batch.
-_POOL_PER_DRAW, _SPARE_CELLS = 4, 100
+_HASH_RANGE = 2**62
+
+# A block keeps this many deviations, and cells, beyond its expected draws. It falls short once in 1e16 times.
+_SPARE_DEVIATIONS, _SPARE_CELLS = 12, 100
 
 
 def draw_batches(cells: DataFrame, users: DataFrame, docs: DataFrame, schedule: Schedule) -> DataFrame:
@@ -40,7 +47,7 @@ def draw_batches(cells: DataFrame, users: DataFrame, docs: DataFrame, schedule:
     per_step = min(schedule.batch_cells, n_cells)
     edited, user_index, doc_index = concurrently(
         cells.sparkSession,
-        lambda: _draw_cells(*thin_cells(cells, n_cells, schedule), per_step, schedule),
+        lambda: _draw_cells(cells, n_cells, per_step, schedule),
         lambda: dense_index(users, "user_id", "user_idx"),
         lambda: dense_index(docs, "doc_id", "doc_idx"),
     )
@@ -65,21 +72,22 @@ def sample_training_cells(
     )
 
 
-def thin_cells(cells: DataFrame, n_cells: int, schedule: Schedule) -> tuple[DataFrame, int]:
-    """A random pool of the cells in proportion to all draws, and about its size. Only the pool is shuffled.
+def lowest_cells(cells: DataFrame, n_cells: int, n_draws: int, seed: int) -> DataFrame:
+    """The cells whose `hash` is low enough for one of `n_draws` draws to fall to them, and a few more."""
+    n_blocks = _count_blocks(n_draws)
+    wanted = n_draws + _SPARE_DEVIATIONS * math.isqrt(n_draws * n_blocks) + _SPARE_CELLS * n_blocks
+    hashed = cells.withColumn("hash", random_below(_HASH_RANGE, seed, "cell_order", *PAIR))
+    return hashed.where(F.col("hash") < _HASH_RANGE * wanted // max(n_cells, wanted))
 
-    Each cell enters with the same chance, so a uniform draw from the pool is a uniform draw from all cells.
-    """
-    wanted = _POOL_PER_DRAW * schedule.batch_cells * schedule.steps + _SPARE_CELLS
-    if n_cells <= wanted:
-        return cells, n_cells
-    return cells.where(random_below(n_cells, schedule.seed, "pool", *PAIR) < wanted), wanted
+
+def _count_blocks(n_draws: int) -> int:
+    return max(_MIN_BLOCKS, math.ceil(n_draws / _BLOCK_DRAWS))
 
 
 def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedule) -> DataFrame:
-    """Draw places among the cells, and send each place to the hashed block of cells that holds it."""
-    seed = schedule.seed
-    n_blocks = max(_MIN_BLOCKS, math.ceil(max(n_cells, per_step * schedule.steps / 2) / _BLOCK_CELLS))
+    """Draw places among all cells, and send each place to the hashed block of cells that holds it."""
+    seed, n_draws = schedule.seed, per_step * schedule.steps
+    n_blocks = _count_blocks(n_draws)
     blocks = cells.select(*PAIR, "edits", F.pmod(F.xxhash64(*PAIR), F.lit(n_blocks)).cast("int").alias("block"))
     sizes = dict(blocks.groupBy("block").count().collect())
     starts = np.cumsum([0, *(sizes.get(block, 0) for block in range(n_blocks))])
@@ -103,14 +111,16 @@ def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedul
     def look_up(requests: pa.Table, block: pa.Table) -> pa.Table:
         places = requests["places"].combine_chunks()
         offsets = np.append(0, np.cumsum(places.value_lengths().to_numpy())).astype(np.int32)
-        drawn = block.sort_by([(key, "ascending") for key in PAIR]).take(places.flatten())
+        ranks = np.unique_inverse(places.flatten().to_numpy()).inverse_indices
+        drawn = block.sort_by([(key, "ascending") for key in ("hash", *PAIR)]).take(ranks)
         samples = {name: pa.ListArray.from_arrays(offsets, drawn[name].to_numpy()) for name in SAMPLE_FIELDS}
         return pa.table({"step": requests["step"], "first_slot": requests["first_slot"], **samples})
 
     requests = cells.sparkSession.range(schedule.steps).mapInArrow(
         draw_places, "step int, block int, first_slot int, places array<long>"
     )
-    requests, blocks = (side.repartitionById(n_blocks, "block").groupBy("block") for side in (requests, blocks))
+    sides = requests, lowest_cells(blocks, n_cells, n_draws, seed)
+    requests, blocks = (side.repartitionById(n_blocks, "block").groupBy("block") for side in sides)
     pieces = requests.cogroup(blocks).applyInArrow(
         look_up, "step int, first_slot int, user_id array<long>, doc_id array<long>, edits array<long>"
     )
