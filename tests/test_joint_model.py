@@ -10,13 +10,15 @@ from tests import dense
 from tests.support import assert_rows, rows_of, vectors_of
 from thawline.operators.factors import FactorModel
 from thawline.operators.joint import fit, objective
+from thawline.operators.joint.agenda import job_steps, make_agendas
 from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.settings import Objective, Schedule
-from thawline.operators.joint.step import Descent, first_state
-from thawline.operators.joint.training import count_blocks, idle_rows, prepare_training
+from thawline.operators.joint.step import SUBTOTAL, Descent, with_agendas
+from thawline.operators.joint.training import count_tasks, idle_rows, prepare_training
 from thawline.plans import topics
 from thawline.plans.topics import Validation
 from thawline.sources.artifacts import Artifacts
+from thawline.sources.scratch import materialize
 
 # Heavy penalties, so that a mistake in any of them shows.
 STRICT = Objective(user_weight=0.7, prior_weight=0.5, overlap_weight=0.05, sparsity_weight=0.3)
@@ -110,19 +112,55 @@ def test_only_a_move_that_overshoots_is_shortened_and_only_if_asked(table):
     assert own_loss[-1] > own_loss[0] and hot == approx(along_the_move[own_loss.argmin()], abs=1e-3)
 
 
-def test_a_step_joins_and_sums_plain_rows_of_nodes(table):
-    nodes = table("node long, start array<double>", [(0, [1.0, 0.0]), (1, [0.6, 0.8])])
-    batches = table("node long, partner long, edits long, step int", [(0, 1, 20, 0), (1, 0, 20, 0), (0, 1, 5, 1)])
-    descent = Descent(Objective(prior_weight=1.0, overlap_weight=0.5), Schedule(rate=0.01), dims=2, first_doc=1)
-    stepped = descent.advance(first_state(nodes), batches, nodes, 0)
-    assert_rows(stepped, [(0, [1.018071, 0.050761], 0), (1, [0.654772, 0.793240], 0)], tolerance=1e-6)
+@pytest.fixture
+def two_nodes(table):
+    """A user and a doc that are drawn together in the first of three steps, and their descent."""
+    schedule = Schedule(steps=3, rate=0.01)
+    descent = Descent([Objective(prior_weight=1.0, overlap_weight=0.5)], schedule, dims=2, first_doc=1, n_tasks=3)
+    nodes = table("node long, watched boolean, vec array<double>", [(0, True, [1.0, 0.0]), (1, False, [0.6, 0.8])])
+    agendas = make_agendas(table("step int, user long, doc long, edits long", [(0, 0, 1, 20), (2, 0, 1, 5)]), schedule)
+    return descent, materialize(with_agendas(descent.first_state(nodes), agendas, 0))
 
 
-def test_blocks_follow_the_nodes_and_the_batch_and_are_never_just_one():
-    def blocks(n_nodes, **schedule):
-        return count_blocks(n_nodes, 50, Schedule(**schedule))
+def test_a_step_moves_rows_of_nodes_as_worked_by_hand(two_nodes):
+    descent, state = two_nodes
+    stepped = descent.advance(state, 1).where(f"node != {SUBTOTAL}").toArrow().sort_by("node")
+    expected = [1.018071, 0.050761, 0.654772, 0.793240]
+    assert descent.vectors(stepped["vec"].combine_chunks()).ravel() == approx(expected, abs=1e-6)
 
-    assert 1 < blocks(10) < blocks(10**6) < blocks(10**7) < blocks(10**7, batch_cells=10**7) < 2_000
+
+def test_a_step_is_one_shuffle_and_one_python_pass(two_nodes, capsys):
+    descent, state = two_nodes
+    descent.advance(state, 3).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(name) for name in ("FileScan", "Exchange", "MapInArrow", "Join")] == [1, 3, 1 + 3, 0]
+
+
+def test_objectives_that_share_a_descent_end_as_they_would_alone(table):
+    random = np.random.default_rng(5)
+    edits = np.vstack([np.full(40, 3_000), random.geometric(0.6, (30, 40)) - 1])
+    cells, embeddings = table("cells", cells_of(edits)), table("doc_vectors", factor_rows(random.normal(size=(60, 3))))
+    training = prepare_training(cells, embeddings, Schedule(steps=5, batch_cells=200, batch_pairs=4, rate=0.01))
+    objectives = Objective(), STRICT, Objective(confidence_gain=0.5, confidence_scale=300.0)
+    together = fit.descend_together(training, objectives)
+    assert together[0].shortened_moves > together[2].shortened_moves == 0
+    for shared, alone in zip(together, (fit.descend(training, objective) for objective in objectives)):
+        assert shared.shortened_moves == alone.shortened_moves
+        assert np.array(shared.losses) == approx(np.array(alone.losses), rel=1e-6)
+        assert_rows(shared.model.users, rows_of(alone.model.users), tolerance=1e-6)
+        assert_rows(shared.model.docs, rows_of(alone.model.docs), tolerance=1e-6)
+
+
+def test_jobs_end_at_every_report_and_shrink_as_batches_grow():
+    assert job_steps(Schedule(steps=45, report_steps=30)) == [range(20), range(20, 30), range(30, 40), range(40, 45)]
+    assert job_steps(Schedule(steps=2, batch_cells=10**7)) == [range(1), range(1, 2)]
+
+
+def test_tasks_follow_the_nodes_and_the_batch_and_are_never_just_one():
+    def tasks(n_nodes, **schedule):
+        return count_tasks(n_nodes, 50, Schedule(**schedule))
+
+    assert 1 < tasks(10) < tasks(10**6) < tasks(10**7) < tasks(10**7, batch_cells=10**7) < 2_000
 
 
 def test_a_user_with_a_third_of_the_cells_and_huge_counts_does_not_blow_up_the_fit(spark, table, tmp_path):

@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests import dense
 from tests.dense import Dense
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, rows_of, sql_rows
 from thawline.queries import common_sql as sql
 from thawline.queries import matrices_sql, questions_sql
 from thawline.queries.catalogue import MODULES, queries_of
@@ -23,9 +23,9 @@ TRIAL = f"WITH {sql.CELLS}, {sql.TRIAL} SELECT user_id, doc_id, held_out FROM tr
 
 
 @pytest.fixture
-def rows(request, running):
+def rows(request, spark, input_dir):
     """The sorted rows of the query that the test is named after."""
-    return running[request.node.name.removeprefix("test_")].result()
+    return rows_of(queries_of()[request.node.name.removeprefix("test_")](spark, input_dir))
 
 
 @pytest.fixture(scope="module")

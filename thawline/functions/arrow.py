@@ -27,6 +27,33 @@ def to_vectors(matrix: np.ndarray, dtype: type = np.float64) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, dtype=dtype).ravel())
 
 
+def to_packed(values: np.ndarray) -> pa.Array:
+    """Turn each row of an array into one binary value, for vectors that Spark only has to move."""
+    return to_strings(values, np.arange(len(values) + 1) * values[:1].nbytes)
+
+
+def from_packed(packed: pa.Array, dtype: type | np.dtype, shape: tuple[int, ...]) -> np.ndarray:
+    """View what `to_packed` made as a read-only array whose rows have the given `shape`."""
+    return string_bytes(packed)[0].view(dtype).reshape(len(packed), *shape)
+
+
+def to_strings(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose values are the bytes of an array between consecutive `bounds`."""
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(np.ravel(content).view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """View the bytes of a text or binary column, and give where each value starts and the last one ends."""
+    if not len(strings):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, content = strings.buffers()
+    is_large = pa.types.is_large_binary(strings.type) or pa.types.is_large_string(strings.type)
+    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32, strings.offset + len(strings) + 1)
+    bounds = bounds[strings.offset :].astype(np.int64)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     return np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
@@ -38,6 +65,18 @@ def distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
+def at_least(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until each but the last has `n_rows` rows or more."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer `key` so that no group spans two of them."""
     held: list[pa.RecordBatch] = []

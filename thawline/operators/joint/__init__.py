@@ -1,5 +1,6 @@
 """The joint topic model: topics that explain who edits what while staying close to the docs' content.
 
 `settings` states the objective and the schedule, and `objective` evaluates it on tables. `batches`
-draws the samples, `training` prepares a descent, `step` is one step of it and `fit` runs them all.
+draws the samples and `agenda` regroups them by node. `training` prepares a descent, `step` takes its
+steps and `fit` runs them all.
 """

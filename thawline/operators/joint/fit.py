@@ -1,4 +1,4 @@
-"""Mini-batch descent of the joint model.
+"""Mini-batch descent of the joint model, for one objective or for several on the same batches.
 
 The nodes take every step together. The idle users and docs stay in their tables and are brought up
 to date once, at the end.
@@ -6,33 +6,41 @@ to date once, at the end.
 
 import logging
 import math
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.vectors import dot, minus, squared_length, times_matrix
+from thawline.functions.arrow import from_packed, to_packed, to_vectors
+from thawline.functions.vectors import times_matrix
 from thawline.operators.activity import DOC, USER, of_kind, stack_kinds
 from thawline.operators.factors import FactorModel
 from thawline.operators.joins import join_by_key
-from thawline.operators.joint.objective import excess_over_unedited
+from thawline.operators.joint.agenda import job_steps
 from thawline.operators.joint.settings import Objective
-from thawline.operators.joint.step import Descent, first_state, vectors_of
-from thawline.operators.joint.training import Training, idle_rows
-from thawline.session import with_settings
-from thawline.sources.scratch import LoopState, materialize, reopen
+from thawline.operators.joint.step import SUBTOTAL, Descent, with_agendas
+from thawline.operators.joint.training import UNWEIGHED_BATCHES, Training, count_tasks, idle_rows
+from thawline.session import concurrently, with_settings
+from thawline.sources.scratch import LoopTable, materialize, reopen
 from thawline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# All steps have equal stages, which can share their compiled code. Their shuffle files are of no use once
-# the state is saved.
-_CHAIN_SETTINGS = {
+# All steps have equal stages of known size, which need no adapting and can share their compiled code.
+# Their shuffle files are of no use once the state is stored, and its numbers do not compress.
+_CHAIN_SETTINGS = UNWEIGHED_BATCHES | {
+    "parquet.enable.dictionary": "false",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.exchange.reuse": "false",
+    "spark.sql.parquet.compression.codec": "uncompressed",
     "spark.sql.ui.explainMode": "simple",
 }
 
@@ -57,61 +65,104 @@ class Fit(NamedTuple):
 
 def descend(training: Training, objective: Objective = Objective()) -> Fit:
     """Run all steps. Divergence is an error."""
-    spark, schedule = training.batches.sparkSession, training.schedule
-    chain = with_settings(spark, _CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": str(training.n_blocks)})
-    descent = Descent(objective, schedule, training.dims, training.first_doc)
-    nodes, batches = materialize(_nodes(training), reader=chain), reopen(training.batches, chain)
-    nodes, saves, losses = nodes.withColumnRenamed("vec", "start"), LoopState(chain), []
+    return descend_together(training, [objective])[0]
 
-    state = first_state(nodes)
-    for done in range(1, schedule.steps + 1):
-        state = saves.replace(descent.advance(state, batches, nodes, done - 1))
-        if schedule.reports_after(done):
-            losses.append(_loss(done, vectors_of(state).join(nodes, "node"), training, objective))
 
-    fitted = materialize(vectors_of(state).join(nodes, "node").select("kind", "id", "node", "vec"), reader=spark)
-    return Fit(_whole_model(fitted, training), losses, state.agg(F.zeroifnull(F.sum("shortened"))).first()[0])
+def descend_together(training: Training, objectives: Sequence[Objective]) -> list[Fit]:
+    """What `descend` gives for each objective. They share every join, shuffle and task, so more cost little more."""
+    spark, schedule = training.agendas.sparkSession, training.schedule
+    n_tasks = count_tasks(training.n_nodes, training.dims, schedule)
+    descent = Descent(tuple(objectives), schedule, training.dims, training.first_doc, n_tasks)
+    chain = with_settings(spark, _CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": str(n_tasks)})
+    nodes, reports = materialize(_nodes(training)), []
+    stored = LoopTable(with_agendas(descent.first_state(reopen(nodes, chain)), training.agendas, 0))
+    state, after = reopen(stored.frame.drop("agenda"), spark), cache(partial(descent.advance, stored.frame))
+
+    def report(done: int) -> None:
+        if done and schedule.reports_after(done):
+            reports.append(_losses(done, state, training, descent))
+
+    for job, steps in enumerate(job_steps(schedule)):
+        stored.replace(with_agendas(after(len(steps)), training.agendas, job + 1), partial(report, steps.start))
+    report(schedule.steps)
+
+    fitted = materialize(_unpacked(state, descent).join(nodes.select("node", "kind", "id"), "node"))
+    fits = (partial(_fit, fitted, number, [*losses], training) for number, losses in enumerate(zip(*reports)))
+    return concurrently(spark, *fits)
 
 
 def _nodes(training: Training) -> DataFrame:
     """Every `node` with its `kind`, its `id` (null for a stand-in), whether it is `watched`, and its first `vec`."""
     rows = [(DOC, None, training.first_doc + n, False, row) for n, row in enumerate(training.stand_ins.tolist())]
     schema = "kind string, id long, node long, watched boolean, vec array<double>"
-    stand_ins = small_table(training.batches.sparkSession, rows, schema)
+    stand_ins = small_table(training.agendas.sparkSession, rows, schema)
     nodes = stack_kinds(training.start.users, training.start.docs).where(F.isnotnull("node")).unionByName(stand_ins)
     return nodes.hint("rebalance")
 
 
-def _loss(done: int, nodes: DataFrame, training: Training, objective: Objective) -> Loss:
-    """The loss as `training_loss` would compute it: all squared predictions on the grid, plus its cells' excess."""
-    is_doc, watched = F.col("kind") == DOC, nodes.where("watched").select("kind", "id", "vec")
-    squares = nodes.select("kind", squared_length(F.when(is_doc, minus("vec", "start")).otherwise(F.col("vec"))))
-
-    entries = watched.select("*", F.posexplode("vec").alias("i", "a")).select("*", F.posexplode("vec").alias("j", "b"))
-    user_gram, doc_gram = (F.sum(F.when(side, F.col("a") * F.col("b"))) for side in (~is_doc, is_doc))
-    everywhere = entries.groupBy("i", "j").agg(F.lit("data"), user_gram * doc_gram).drop("i", "j")
-    users, docs = (of_kind(watched, kind).withColumnRenamed("vec", kind) for kind in (USER, DOC))
-    edited = join_by_key(join_by_key(training.watched_cells, users, "user_id"), docs, "doc_id")
-    excess = edited.withColumn("prediction", dot(USER, DOC)).select(F.lit("data"), excess_over_unedited(objective))
-
-    amounts = squares.union(everywhere).union(excess).toDF("term", "amount")
-    sums = {term: amount or 0.0 for term, amount in amounts.groupBy("term").sum().collect()}
-    terms = (
-        objective.user_weight * (sums.get(USER, 0.0) + training.idle_user_squares),
-        objective.prior_weight * sums.get(DOC, 0.0),
-        sums.get("data", 0.0),
-    )
-    loss = Loss(done, *terms, sum(terms))
-    log.info("joint model: %s", loss)
-    if not math.isfinite(loss.total):
-        raise FloatingPointError(f"the fit diverged by step {done}; lower the rate or the overlap weight")
-    return loss
-
-
-def _whole_model(fitted: DataFrame, training: Training) -> FactorModel:
-    """The fitted nodes with the idle users, and with the idle docs moved as their stand-ins were."""
-    moved = [row.vec for row in fitted.where(F.isnull("id")).orderBy("node").take(training.dims)]
+def _losses(done: int, state: DataFrame, training: Training, descent: Descent) -> list[Loss]:
+    """Each loss as `training_loss` would compute it: all squared predictions on the grid, plus its cells' excess."""
+    dims, shape = descent.dims, (len(descent.objectives), 3 + 2 * descent.dims**2)
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        own, cells = batch.filter(batch["node"].is_valid()), batch.filter(batch["node"].is_null())
+        vectors, is_doc = descent.vectors(own["vec"]).astype(np.float64), own["node"].to_numpy() >= descent.first_doc
+        traits = descent.traits(own["traits"])
+        offsets, watched = vectors - traits["prior"][:, None], traits["watched"] != 0
+        grid = (vectors[watched & side].swapaxes(0, 1) for side in (~is_doc, is_doc))
+        with np.errstate(all="ignore"):
+            edits, predictions = cells["edits"].to_numpy(), np.vecdot(*(descent.vectors(cells[end]) for end in "pq"))
+            excess = descent.confidences(edits) * ((edits > 0)[:, None] - predictions) ** 2 - predictions**2
+            squares = [(side**2).sum(axis=(0, 2)) for side in (vectors[~is_doc], offsets[is_doc])]
+            grams = [(side.mT @ side).reshape(shape[0], -1) for side in grid]
+            return np.column_stack([*squares, excess.sum(axis=0, dtype=np.float64), *grams])
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": to_packed(sum(map(measure, batches), np.zeros(shape))[None])})
+
+    edited = training.watched_cells
+    for end, vector in (USER, "p"), (DOC, "q"):
+        edited = join_by_key(edited, state.selectExpr(f"node AS {end}", f"vec AS {vector}"), end)
+    rows = state.where(f"node != {SUBTOTAL}").unionByName(edited.drop(USER, DOC), allowMissingColumns=True)
+    subtotals = rows.coalesce(descent.n_tasks).mapInArrow(subtotal, "sums binary").toArrow()["sums"]
+    sums = from_packed(subtotals.combine_chunks(), np.float64, shape).sum(axis=0)
+
+    losses = []
+    for objective, (user_squares, prior_squares, excess, *grams) in zip(descent.objectives, sums.tolist()):
+        terms = (
+            objective.user_weight * (user_squares + training.idle_user_squares),
+            objective.prior_weight * prior_squares,
+            excess + sum(of_users * of_docs for of_users, of_docs in zip(grams, grams[dims**2 :])),
+        )
+        losses.append(Loss(done, *terms, sum(terms)))
+        log.info("joint model: %s", losses[-1])
+        if not math.isfinite(losses[-1].total):
+            raise FloatingPointError(f"{objective} diverged by step {done}; lower the rate or the overlap weight")
+    return losses
+
+
+def _unpacked(state: DataFrame, descent: Descent) -> DataFrame:
+    """Each `node` with its `vectors` one after the other, and how often it was `shortened` under each objective."""
+    n_objectives = len(descent.objectives)
+
+    @F.arrow_udf("vectors array<double>, shortened array<long>")
+    def unpack(vectors: pa.Array, traits: pa.Array) -> pa.Array:
+        fields = {
+            "vectors": to_vectors(from_packed(vectors, np.float32, (n_objectives * descent.dims,))),
+            "shortened": to_vectors(descent.traits(traits)["shortened"], np.int64),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    rows = state.where(F.col("node") != SUBTOTAL)
+    return rows.select("node", unpack("vec", "traits").alias("fields")).select("node", "fields.*")
+
+
+def _fit(fitted: DataFrame, number: int, losses: list[Loss], training: Training) -> Fit:
+    """One objective's nodes with the idle users, and with the idle docs moved as their stand-ins were."""
+    nodes = fitted.withColumn("vec", F.slice("vectors", number * training.dims + 1, training.dims))
+    moved = [row.vec for row in nodes.where(F.isnull("id")).orderBy("node").select("vec").take(training.dims)]
     drift = np.linalg.pinv(training.stand_ins) @ np.reshape(moved, training.stand_ins.shape)
-    users, docs = (of_kind(fitted.select("kind", "id", "vec").dropna(), kind) for kind in (USER, DOC))
+    users, docs = (of_kind(nodes.select("kind", "id", "vec").dropna(), kind) for kind in (USER, DOC))
     drifted = idle_rows(training.start.docs).withColumn("vec", times_matrix("vec", drift))
-    return FactorModel(idle_rows(training.start.users).union(users), drifted.union(docs))
+    model = FactorModel(idle_rows(training.start.users).union(users), drifted.union(docs))
+    return Fit(model, losses, nodes.agg(F.zeroifnull(F.sum(F.col("shortened")[number]))).first()[0])

@@ -74,6 +74,11 @@ class Schedule:
         if not isinstance(self.shorten_overshoots, bool):
             raise ValueError(f"shorten_overshoots must be true or false, not {self.shorten_overshoots!r}")
 
+    @property
+    def batch_size(self) -> int:
+        """The most samples of a step."""
+        return self.batch_cells + self.batch_pairs
+
     def rate_at(self, step: int) -> float:
         """The step size of a step, counted from 0."""
         return self.rate / (1 + step // self.decay_steps)

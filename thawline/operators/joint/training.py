@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thawline.functions.vectors import squared_length
-from thawline.operators.activity import DOC, USER, both_ends
+from thawline.operators.activity import DOC, USER
 from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior
 from thawline.operators.joins import keep_ids
+from thawline.operators.joint.agenda import MAX_NODES, make_agendas
 from thawline.operators.joint.batches import SAMPLE_FIELDS, draw_batches
 from thawline.operators.joint.objective import LOSS_DOC_SHARE, LOSS_USER_SHARE, init_user_factors, loss_sample
 from thawline.operators.joint.settings import Schedule
 from thawline.operators.matrix import encode_ids
 from thawline.operators.ordering import dense_index
-from thawline.session import concurrently, max_tasks
-from thawline.sources.scratch import materialize
+from thawline.session import concurrently, with_settings
+from thawline.sources.scratch import materialize, reopen
 
-# A block is a partition of a step's shuffles, whose pieces grow with their square. Past `_MANY_BLOCKS`, blocks grow.
-_FEW_BLOCKS, _MANY_BLOCKS = 4, 256
-_BLOCK_VALUES = 500_000
+_FEWEST_TASKS = 2
+_TASK_VECTORS = 14_000
+
+# Rows of a known size need not be weighed one by one on their way into an Arrow batch.
+UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 # Directions in which the idle docs have less than this share of their largest variance are rounding noise.
 _NOISE = 1e-12
@@ -40,17 +43,17 @@ class Training:
     """All that a descent needs besides its objective, so that several objectives can share it.
 
     `start` holds the first vectors, marked `watched`, with their `node` or null; the docs' are the
-    prior. Users are numbered first, then from `first_doc` the `stand_ins`, then the docs. `batches`
-    holds rows of `node`, `partner`, `edits` and `step`.
+    prior. Users are numbered first, then from `first_doc` the `stand_ins`, then the docs. `watched_cells`
+    holds the nodes `user` and `doc` with their `edits`, and `agendas` holds the samples by node.
     """
 
     schedule: Schedule
     dims: int
-    n_blocks: int
+    n_nodes: int
     start: FactorModel
     first_doc: int
     stand_ins: np.ndarray
-    batches: DataFrame
+    agendas: DataFrame
     watched_cells: DataFrame
     idle_user_squares: float
 
@@ -95,11 +98,19 @@ def prepare_training(
     (user_nodes, n_users), (doc_nodes, n_docs) = concurrently(
         spark, lambda: number_active(first_users, "user_id"), lambda: number_active(first_docs, "doc_id")
     )
-    doc_nodes = doc_nodes.withColumn("node", F.col("node") + n_users + n_topics)
-    n_blocks = count_blocks(n_users + n_docs, n_topics, schedule)
-    batches, *numbered = concurrently(
+    doc_nodes, n_nodes = doc_nodes.withColumn("node", F.col("node") + n_users + n_topics), n_users + n_topics + n_docs
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"{n_nodes} users and docs were drawn, but a descent can move only {MAX_NODES}")
+
+    def between_nodes(pairs: DataFrame, *carried: str) -> DataFrame:
+        numbered = encode_ids(pairs, user_nodes.toDF("user_id", USER), doc_nodes.toDF("doc_id", DOC))
+        return numbered.select(USER, DOC, "edits", *carried)
+
+    samples = between_nodes(pieces.select("step", F.inline(F.arrays_zip(*SAMPLE_FIELDS))), "step")
+    samples = reopen(samples, with_settings(spark, UNWEIGHED_BATCHES))
+    agendas, *numbered = concurrently(
         spark,
-        lambda: materialize(_deal_samples(pieces, user_nodes, doc_nodes), partition_by="step"),
+        lambda: materialize(make_agendas(samples, schedule), partition_by="job", reader=spark),
         lambda: materialize(first_users.join(user_nodes, "user_id", "left")),
         lambda: materialize(first_docs.join(doc_nodes, "doc_id", "left")),
     )
@@ -107,11 +118,11 @@ def prepare_training(
     on_watched_docs = keep_ids(edited, start.docs.where("watched"), "doc_id")
     watched_cells, idle_user_squares, stand_ins = concurrently(
         spark,
-        lambda: materialize(keep_ids(on_watched_docs, start.users.where("watched"), "user_id")),
+        lambda: materialize(between_nodes(keep_ids(on_watched_docs, start.users.where("watched"), "user_id"))),
         lambda: idle_rows(start.users).agg(F.zeroifnull(F.sum(squared_length("vec")))).first()[0],
         lambda: _square_root(gram(idle_rows(start.docs), n_topics)),
     )
-    return Training(schedule, n_topics, n_blocks, start, n_users, stand_ins, batches, watched_cells, idle_user_squares)
+    return Training(schedule, n_topics, n_nodes, start, n_users, stand_ins, agendas, watched_cells, idle_user_squares)
 
 
 def idle_rows(start: DataFrame) -> DataFrame:
@@ -119,19 +130,13 @@ def idle_rows(start: DataFrame) -> DataFrame:
     return start.where(F.isnull("node")).drop("watched", "node")
 
 
-def count_blocks(n_nodes: int, dims: int, schedule: Schedule) -> int:
-    """Enough blocks for the vectors that a step moves: one per node and up to two per sample."""
-    wanted = (n_nodes + 2 * (schedule.batch_cells + schedule.batch_pairs)) * dims / _BLOCK_VALUES
-    return max(_FEW_BLOCKS, math.floor(min(wanted, math.sqrt(wanted * _MANY_BLOCKS))))
+def count_tasks(n_nodes: int, dims: int, schedule: Schedule) -> int:
+    """Enough tasks for the vectors that a step moves: one per node and two per sample.
 
-
-def _deal_samples(pieces: DataFrame, user_nodes: DataFrame, doc_nodes: DataFrame) -> DataFrame:
-    """Give each sample to the node of its user and to the node of its doc."""
-    pieces = pieces.repartition(max_tasks(pieces.sparkSession), "step")
-    samples = pieces.select("step", F.inline(F.arrays_zip(*SAMPLE_FIELDS)))
-    numbered = encode_ids(samples, user_nodes.toDF("user_id", "user"), doc_nodes.toDF("doc_id", "doc"))
-    links = both_ends(numbered.select("user", "doc", "edits", "step").toDF(*SAMPLE_FIELDS, "step"), "step", "edits")
-    return links.select(F.col("id").alias("node"), "partner", "edits", "step")
+    Every task gets every task's subtotal of Q'Q, so tasks grow once those would outweigh the vectors.
+    """
+    n_vectors = n_nodes + 2 * schedule.batch_size
+    return max(_FEWEST_TASKS, min(n_vectors // _TASK_VECTORS, math.isqrt(n_vectors // (2 * dims + 1))))
 
 
 def _square_root(doc_gram: np.ndarray) -> np.ndarray:

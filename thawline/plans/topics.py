@@ -12,7 +12,7 @@ from thawline import defaults
 from thawline.operators import decomposition, matrix
 from thawline.operators.factors import FactorModel, dimensions, fill_missing
 from thawline.operators.joins import keep_ids
-from thawline.operators.joint.fit import Fit, descend
+from thawline.operators.joint.fit import Fit, descend, descend_together
 from thawline.operators.joint.objective import validation_error
 from thawline.operators.joint.settings import Objective, Schedule
 from thawline.operators.joint.training import Training, prepare_training
@@ -158,7 +158,8 @@ def fit_joint_topics_validated(
     """Like `fit_joint_topics` with the validation cells masked as zeros; also writes how the fit did."""
     _check_dims(dims)
     output = Artifacts(cells.sparkSession, output_dir)
-    return _fit_and_validate(*_masked_training(_of_users(cells, users), embeddings, schedule, dims), objective, output)
+    training, masked = _masked_training(_of_users(cells, users), embeddings, schedule, dims)
+    return _store_and_validate(descend(training, objective), training, masked, objective, output)
 
 
 @temporary_tables()
@@ -171,9 +172,8 @@ def tune_joint_topics(
     dims: int | None = None,
     schedule: Schedule = Schedule(),
     error_margin: float = 0.05,
-    parallel_fits: int = 4,
 ) -> DataFrame:
-    """Fit and validate each candidate on the same batches, into `setting_<n>/`, and mark one as `chosen`.
+    """Fit all candidates in one descent, validate each into `setting_<n>/`, and mark one as `chosen`.
 
     Questions must make sense to people, so the most cohesive setting is chosen among those whose
     prediction error is within the share `error_margin` of the lowest.
@@ -183,11 +183,12 @@ def tune_joint_topics(
         raise ValueError("tuning needs at least one candidate")
     output = Artifacts(cells.sparkSession, output_dir)
     training, masked = _masked_training(cells, embeddings, schedule, dims)
-    fits = [
-        partial(_fit_and_validate, training, masked, objective, Artifacts(output.spark, output.path(f"setting_{n}")))
-        for n, objective in enumerate(candidates)
-    ]
-    results = concurrently(output.spark, *fits, limit=parallel_fits)
+    folders = [Artifacts(output.spark, output.path(f"setting_{n}")) for n in range(len(candidates))]
+    validations = (
+        partial(_store_and_validate, fit, training, masked, objective, folder)
+        for fit, objective, folder in zip(descend_together(training, candidates), candidates, folders)
+    )
+    results = concurrently(output.spark, *validations)
     chosen = pick_setting(results, error_margin)
     output.write_record("chosen", {"setting": chosen, **asdict(candidates[chosen])})
     rows = [(n, *asdict(candidates[n]).values(), *result, n == chosen) for n, result in enumerate(results)]
@@ -220,8 +221,10 @@ def _masked_training(
     return training, split.where(F.col("masked"))
 
 
-def _fit_and_validate(training: Training, masked: DataFrame, objective: Objective, output: Artifacts) -> Validation:
-    model = _store_fit(descend(training, objective), training, objective, output)
+def _store_and_validate(
+    fit: Fit, training: Training, masked: DataFrame, objective: Objective, output: Artifacts
+) -> Validation:
+    model = _store_fit(fit, training, objective, output)
     error, cohesion = concurrently(
         output.spark,
         validation_error(masked, model, objective).first,

@@ -11,10 +11,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thawline.session import concurrently
 from thawline.sources.files import resolve
 
 _choosing_folder = threading.Lock()
@@ -108,6 +109,24 @@ class LoopState:
         return self._spark.read.schema(frame.schema).parquet(path)
 
 
+class LoopTable:
+    """A table that a loop replaces on every pass. One `frame` reads whichever is current, so plans over it last."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._spark, self._view = first.sparkSession, f"table_{uuid.uuid4().hex}"
+        self._folder, self._version = _new_table(self._spark), 0
+        first.write.parquet(f"{self._folder}/0")
+        self.frame = self._spark.read.schema(first.schema).parquet(self._folder, recursiveFileLookup=True)
+        self.frame.createTempView(self._view)
+
+    def replace(self, successor: DataFrame, meanwhile: Callable[[], None] = lambda: None) -> None:
+        """Write the next version while `meanwhile` runs. Both may read the current one."""
+        concurrently(self._spark, partial(successor.write.parquet, f"{self._folder}/{self._version + 1}"), meanwhile)
+        _remove(self._spark, f"{self._folder}/{self._version}")
+        self._version += 1
+        self._spark.catalog.refreshTable(self._view)
+
+
 def _local_folder() -> str:
     folder = tempfile.TemporaryDirectory(prefix="thawline-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
