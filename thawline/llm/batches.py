@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
-from thawline.functions.arrow import run_starts, whole_groups
+from thawline.functions.arrow import run_starts, string_bytes, whole_groups
 
 
 def values_of(column: pa.Array, at_once: int = 256) -> Iterator:
@@ -14,6 +15,20 @@ def values_of(column: pa.Array, at_once: int = 256) -> Iterator:
         yield from column.slice(start, at_once).to_pylist()
 
 
+def runs_within(bounds: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows that lie between ascending `bounds` into runs that span at most `limit`, or are a single row."""
+    start = 0
+    while start < len(bounds) - 1:
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield slice(start, end)
+        start = end
+
+
+def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices with at most `limit` bytes in a text or binary column, or with a single row."""
+    return (batch[rows] for batch in batches for rows in runs_within(string_bytes(batch[column])[1], limit))
+
+
 def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """One batch per group, from batches that are sorted by an integer `key`."""
     for batch in whole_groups(batches, key):

@@ -17,11 +17,14 @@ from thawline.llm.chat import ChatTemplate, format_conversations
 from thawline.llm.chosen_path import Forest
 from thawline.llm.embedding_dedup import similar_embeddings
 from thawline.llm.exact_dedup import exact_copies
+from thawline.llm.fill_in_middle import fill_in_middle
 from thawline.llm.language import fit_languages, identify_languages
+from thawline.llm.lexical_search import search
 from thawline.llm.licenses import find_licenses
 from thawline.llm.mixing import plan_mix, repeating_weights
 from thawline.llm.near_dedup import near_duplicates
 from thawline.llm.spans import span_list
+from thawline.llm.token_counts import count_tokens
 from thawline.session import configure
 from thawline.sources import files
 
@@ -122,6 +125,23 @@ def language_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "bits", "rejected")
 
 
+def benchmark_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    return search(_documents(spark, input_dir), read_table(spark, input_dir, "benchmark"))
+
+
+def infilling_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the output and of the text restored from it."""
+    rows = fill_in_middle(_documents(spark, input_dir), round_trip=True)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def token_count_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 1,024 tokens."""
+    return count_tokens(_documents(spark, input_dir), load_vocabulary())
+
+
 def span_report(found: DataFrame, base_kinds: Sequence[str], kinds: Sequence[str]) -> DataFrame:
     """Per row of (`doc_id`, `spans`): a count for each base kind, a digest of those spans, and all spans as text."""
     base = F.filter("spans", lambda span: span.kind.isin(*base_kinds))

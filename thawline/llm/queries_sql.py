@@ -51,3 +51,48 @@ links AS (
 SELECT id AS vec_id, count(other) AS n_links, component_id, id = component_id AS kept
 FROM components LEFT JOIN links USING (id) GROUP BY id, component_id
 """
+
+_TERMS = (
+    "regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), "
+    r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+)
+
+BENCHMARK_MATCHES = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, {_TERMS} AS terms, len(terms) AS n FROM documents
+),
+corpus AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM docs WHERE n > 0),
+wanted AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+counts AS (SELECT *, count(*) AS tf FROM (SELECT number, doc_id, n, unnest(terms) AS term FROM docs) GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, n_docs
+),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(w * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_docs // n_terms))))::BIGINT AS score
+    FROM counts JOIN weights USING (term) JOIN wanted USING (term), corpus GROUP BY item_id, doc_id, number
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+INFILLING_REPORT = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n, sha256(concat('1:', doc_id)) AS digest FROM documents
+),
+hashed AS (SELECT *, [('0x' || digest[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h FROM drawn),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           '<P>' || substr(body, 1, a) AS prefix, '<M>' || substr(body, a + 1, b - a) AS middle,
+           '<S>' || substr(body, b + 1) AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM hashed
+)
+SELECT doc_id, n, form, IF(form = 'plain', NULL, a) AS prefix_chars, IF(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle
+              ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
