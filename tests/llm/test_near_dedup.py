@@ -10,9 +10,10 @@ from tests.llm.corpus import CLASHING, DOCS, prose, sql_over, with_clashing_colu
 from tests.support import assert_rows, data_dir, rows_of
 from thawline.llm import queries, queries_sql, shingles
 from thawline.llm.chosen_path import Forest
-from thawline.llm.components import connected_components, smallest_reachable
+from thawline.llm.components import smallest_reachable
 from thawline.llm.near_dedup import drop_near_duplicates, near_duplicates
 from thawline.llm.tiles import assign_tiles
+from thawline.operators.components import connected_components
 
 
 def shingles_of(text):

@@ -1,28 +1,6 @@
-"""Connected components of links between ids: across the cluster, and among the rows of one task."""
+"""Connected components among the rows of one task."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from thawline.operators.joins import join_by_key
-from thawline.sources.scratch import LoopState
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """From a table of two id columns, (`id`, `component_id`) for every id that can reach a smaller one.
-
-    Each pass points every id at its smallest neighbour's smallest neighbour and hands its other
-    links to that neighbour (Liu and Tarjan, 2019), so the passes grow with the logarithm of a
-    component's size. Only aggregates and joins are used, and no id's links are gathered.
-    """
-    state = LoopState(links.sparkSession)
-    edges = state.replace(_downward(links, *map(F.col, links.columns)))
-    while not _only_stars(edges):
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        known = join_by_key(join_by_key(edges, parents, "high"), parents.toDF("low", "low_parent"), "low", "left")
-        holder = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
-        edges = state.replace(_downward(known, holder, F.coalesce("low_parent", "low")))
-    return edges.toDF("id", "component_id")
 
 
 def smallest_reachable(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -34,15 +12,3 @@ def smallest_reachable(size: int, first: np.ndarray, second: np.ndarray) -> np.n
         while ((further := root[root]) != root).any():
             root = further
     return root
-
-
-def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    return rows.where(one != other).select(*ends).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every id that has a link downward has no other link."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("downward", "id"))
-    degrees = ends.groupBy("id").agg(F.max("downward").alias("downward"), F.count("*").alias("n"))
-    return degrees.where((F.col("downward") == 1) & (F.col("n") > 1)).count() == 0

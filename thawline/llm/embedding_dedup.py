@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.functions.arrow import to_matrix
-from thawline.llm.components import connected_components, smallest_reachable
+from thawline.llm.components import smallest_reachable
 from thawline.llm.documents import broadcast_if_few
 from thawline.llm.lattice import LatticeHash
 from thawline.llm.tiles import assign_tiles, map_tiles
+from thawline.operators.components import connected_components
 from thawline.operators.joins import join_by_key
 from thawline.sources.scratch import frees_unread_tables, materialize
 

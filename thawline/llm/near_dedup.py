@@ -15,10 +15,11 @@ from xxhash import xxh3_128_digest
 
 from thawline.llm.batches import values_of
 from thawline.llm.chosen_path import POSITIONS, Forest, candidate_groups
-from thawline.llm.components import connected_components, smallest_reachable
+from thawline.llm.components import smallest_reachable
 from thawline.llm.documents import broadcast_if_few, text_or_empty
 from thawline.llm.shingles import minwise_tokens, overlaps, scramble, shingle_set
 from thawline.llm.tiles import assign_tiles, map_tiles
+from thawline.operators.components import connected_components
 from thawline.operators.joins import join_by_key
 from thawline.operators.ordering import exact
 from thawline.sources.scratch import frees_unread_tables, materialize
