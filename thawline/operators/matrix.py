@@ -3,16 +3,18 @@
 import math
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline.operators.joins import join_by_key
-from thawline.session import concurrently, max_tasks
+from thawline.session import concurrently
 from thawline.sources.scratch import materialize
 
 # A stored row is cut into segments of this many columns, so that a hot row spreads over tasks.
 SEGMENT_COLUMNS = 65_536
 
+_MOST_PRODUCT_TASKS = 200_000
+
 
 def as_matrix(table: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """View three columns of a table as a matrix."""
@@ -53,11 +55,18 @@ def matrix_scale(matrix: DataFrame, factor: float | DataFrame) -> DataFrame:
 
 
 def matrix_multiply(left: DataFrame, right: DataFrame, products_per_task: int = 5_000_000) -> DataFrame:
-    """The matrix product, with a cell for every row and column that share an inner index.
+    """The matrix product, with a cell for every row and column that share an inner index."""
+    products = cell_products(left, right, products_per_task)
+    return products.groupBy("row_id", "col_id").agg(F.sum("value").alias("value"))
+
+
+def cell_products(left: DataFrame, right: DataFrame, products_per_task: int = 5_000_000) -> DataFrame:
+    """The terms (`row_id`, `col_id`, `value`) of a matrix product, to be summed where they are made.
 
     An inner index makes as many products as its two counts multiplied, which Spark cannot see from
     the size of the join's input. The tasks are therefore sized by products, and an index that would
-    overload one is salted: its left cells are dealt out, and each share gets a copy of its right cells.
+    overload one gets a grid of tiles. Its left cells are dealt among the grid's rows and its right cells
+    among the columns. The tiles are as square as the counts allow, which takes the fewest copies.
     """
     spark = left.sparkSession
     left, right = concurrently(
@@ -67,18 +76,27 @@ def matrix_multiply(left: DataFrame, right: DataFrame, products_per_task: int =
     )
     n_left, n_right = (side.groupBy("inner").count() for side in (left, right))
     load = (n_left["count"] / products_per_task * n_right["count"]).alias("load")
-    loads = materialize(n_left.join(n_right, "inner").select("inner", load))
+    aspect = (n_left["count"] / n_right["count"]).alias("aspect")
+    loads = materialize(n_left.join(n_right, "inner").select("inner", load, aspect))
     heavy, (total_load,) = concurrently(
         spark, partial(materialize, loads.where(F.col("load") > 1)), loads.agg(F.zeroifnull(F.sum("load"))).first
     )
-    n_tasks = min(max(spark.sparkContext.defaultParallelism, math.ceil(total_load)), max_tasks(spark))
-
-    shares = F.coalesce(F.ceil("load"), F.lit(1))
-    dealt = join_by_key(left, heavy, "inner", "left").withColumn("salt", F.pmod(F.xxhash64("row_id"), shares))
-    copied = join_by_key(right, heavy, "inner", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    key = ["inner", "salt"]
-    terms = dealt.repartition(n_tasks, *key).join(copied.repartition(n_tasks, *key), key)
-    return terms.groupBy("row_id", "col_id").agg(F.sum(F.col("left") * F.col("right")).alias("value"))
+    n_tasks = min(max(spark.sparkContext.defaultParallelism, math.ceil(total_load)), _MOST_PRODUCT_TASKS)
+
+    height = F.coalesce(F.ceil(F.least(F.sqrt(F.col("load") * F.col("aspect")), "load")), F.lit(1))
+    width = F.coalesce(F.ceil(F.col("load") / height), F.lit(1))
+    row_start, column = F.pmod(F.xxhash64("row_id"), height) * width, F.pmod(F.xxhash64("col_id"), width)
+
+    def on_tiles(side: DataFrame, tiles: Column) -> DataFrame:
+        copies = join_by_key(side, heavy, "inner", "left").select(*side.columns, F.explode(tiles).alias("tile"))
+        # An index's tiles go to consecutive tasks, where a hash would let several meet.
+        task = F.pmod(F.hash("inner") + F.col("tile"), F.lit(n_tasks)).cast("int")
+        return copies.withColumn("task", task).repartitionById(n_tasks, "task")
+
+    lefts = on_tiles(left, F.sequence(row_start, row_start + width - 1))
+    rights = on_tiles(right, F.sequence(column, height * width - 1, width))
+    terms = lefts.join(rights, ["task", "inner", "tile"])
+    return terms.select("row_id", "col_id", (F.col("left") * F.col("right")).alias("value"))
 
 
 def inverse_frequency_weight(matrix: DataFrame, n_rows: int | None = None) -> DataFrame:
