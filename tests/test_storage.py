@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
-from thawline.sources.scratch import LoopState, frees_unread_tables, materialize, shared_folder, temporary_tables
+from thawline.sources.scratch import (
+    LoopState,
+    LoopTable,
+    frees_unread_tables,
+    keep_layout,
+    materialize,
+    shared_folder,
+    temporary_tables,
+)
 from thawline.sources.store import KeyedStore, Versions
 from thawline.sources.tables import Inputs
 
@@ -124,3 +132,15 @@ def test_a_table_rewritten_to_the_same_size_has_another_fingerprint(spark, tmp_p
         os.utime(part, (modified, modified))
         fingerprints.append(Inputs(spark, tmp_path).fingerprint("bot_names"))
     assert fingerprints[0] == fingerprints[1] != fingerprints[2]
+
+
+def test_one_plan_serves_every_pass_over_a_loop_table_and_nothing_is_left_behind(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, seen = set(folder.rglob("part-*")), []
+    with temporary_tables():
+        numbers = LoopTable(keep_layout(spark.range(1, 3)))
+        doubled = numbers.frame.selectExpr("2 * id AS id")
+        for _ in range(3):
+            numbers.replace(doubled, lambda: seen.append(rows_of(numbers.frame, "id")))
+        assert seen == [[(1,), (2,)], [(2,), (4,)], [(4,), (8,)]] and rows_of(numbers.frame, "id") == [(8,), (16,)]
+    assert set(folder.rglob("part-*")) == before

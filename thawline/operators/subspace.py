@@ -3,10 +3,11 @@
 See Halko, Martinsson and Tropp, "Finding structure with randomness" (2011). X'X is never formed: a
 thin basis is multiplied by X and X' until its eigenvalue estimates settle. A basis that is checked
 to be small is broadcast, and an iteration is one scan of X with no shuffle of cells. A larger one
-stays a table, and the products are joins.
+stays a table. X is then stored in blocks by row and by column, and an iteration moves only vectors.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ from thawline import defaults
 from thawline.functions.arrow import to_vectors
 from thawline.functions.hashing import random_fraction
 from thawline.functions.vectors import times_matrix
-from thawline.operators.factors import gram, sum_over_batches, weighted_sums
+from thawline.operators.blocks import CellBlocks
+from thawline.operators.factors import gram, sum_over_batches
+from thawline.operators.matrix import transpose
+from thawline.session import concurrently
 from thawline.sources.scratch import LoopState, materialize
 
 
@@ -114,7 +118,9 @@ class _TableBasis:
     """
 
     def __init__(self, matrix: DataFrame, columns: DataFrame, width: int, centring: float, seed: int) -> None:
-        self._matrix, self._width, self._centring = matrix, width, centring
+        layouts = (partial(CellBlocks.of, cells, width) for cells in (matrix, transpose(matrix)))
+        self._by_row, self._by_column = concurrently(matrix.sparkSession, *layouts)
+        self._width, self._centring = width, centring
         self._state = LoopState(matrix.sparkSession)
         start = F.transform(
             F.sequence(F.lit(1), F.lit(width)), lambda i: random_fraction(seed, "basis", "col_id", i) - 0.5
@@ -124,9 +130,8 @@ class _TableBasis:
     def project(self) -> np.ndarray:
         """Compute X'XV and return V'X'XV."""
         width = self._width
-        rows = weighted_sums(self._matrix, self._basis, on="col_id", by="row_id", weight="value", dims=width)
-        image = weighted_sums(self._matrix, rows, on="row_id", by="col_id", weight="value", dims=width)
-        joined = self._basis.join(image.withColumnRenamed("vec", "image"), "col_id")
+        image = self._by_column.times(self._by_row.times(self._basis.select("col_id", "vec"), width), width)
+        joined = self._basis.join(image.toDF("col_id", "image"), "col_id")
         self._stored = self._state.replace(
             joined.select("col_id", "total", F.concat("vec", "image", F.array("total")).alias("vec"))
         )

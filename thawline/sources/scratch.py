@@ -15,7 +15,7 @@ from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thawline.session import concurrently
+from thawline.session import concurrently, with_settings
 from thawline.sources.files import resolve
 
 _choosing_folder = threading.Lock()
@@ -52,6 +52,18 @@ def materialize(frame: DataFrame, *, partition_by: str | None = None, reader: Sp
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+def keep_layout(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, so that later joins and groupings find it partitioned and sorted as it is now.
+
+    The layout of an adaptive plan is not known to Spark, so the frame runs without: store skewed joins first.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = reopen(frame, with_settings(spark, {"spark.sql.adaptive.enabled": "false"})).checkpoint()
+    _block_tables.get([]).append((spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return reopen(stored, spark)
+
+
 def reopen(stored: DataFrame, reader: SparkSession) -> DataFrame:
     """A frame as seen from another session of the same application, whose settings then apply to it."""
     name = f"table_{uuid.uuid4().hex}"
