@@ -1,20 +1,26 @@
 """Filters that keep users and docs by how active they are."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.operators.activity import DOC, USER, activity, both_ends, of_kind
+from thawline.operators.components import connected_components
 from thawline.operators.joins import drop_ids, join_by_key, keep_ids
 from thawline.operators.ordering import exact, global_rank
 from thawline.sources.scratch import LoopState, frees_unread_tables, materialize
 from thawline.sources.tables import small_table
 
+# Peeling counts as slow once this many passes have not halved the number of leavers.
+_SLOW_PASSES = 3
+
+_MEMBER = ("setting", "kind", "id")
+
 
 @dataclass(frozen=True)
 class Minimums:
@@ -34,9 +40,15 @@ class Minimums:
 
     def are_met(self) -> Column:
         """Whether a (`kind`, `edits`, `partners`) row is active enough."""
-        return F.when(F.col("kind") == USER, _measure(self.user_distinct) >= self.user_min).otherwise(
-            _measure(self.doc_distinct) >= self.doc_min
-        )
+        return self.measure() >= self.minimum()
+
+    def measure(self) -> Column:
+        """What counts of a (`kind`, `edits`, `partners`) row."""
+        return F.when(F.col("kind") == USER, _measure(self.user_distinct)).otherwise(_measure(self.doc_distinct))
+
+    def minimum(self) -> Column:
+        """The least `measure` of a row's `kind`."""
+        return F.when(F.col("kind") == USER, self.user_min).otherwise(self.doc_min)
 
 
 def _measure(distinct: bool) -> Column:
@@ -77,22 +89,30 @@ def core_members(cells: DataFrame, settings: Sequence[Minimums]) -> DataFrame:
 
     Each pass takes the cells of those who just fell short off their partners' counts. Most leave in
     the first pass, so their cells are dropped once after it. From then on only counts are rewritten.
+    Usually the leavers dwindle within a few passes. Where they do not, one is pulling the next along a
+    chain, and a single pass removes all such chains to their ends.
     """
     spark = cells.sparkSession
     stays = F.array(*(minimums.are_met() for minimums in settings))[F.col("setting")]
     numbers = F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))).alias("setting")
     state, leaving = LoopState(spark), LoopState(spark)
     members = state.replace(activity(both_ends(cells, "edits"), "kind", "id").select(numbers, "*"))
+    n_leavers: list[int] = []
     for passes_done in count():
-        leavers = leaving.replace(members.where(~stays).select("setting", "kind", "id"))
-        if leavers.isEmpty():
+        tally = Observation()
+        leavers = leaving.replace(members.where(~stays).select(*_MEMBER).observe(tally, F.count("*").alias("n")))
+        n_leavers.append(tally.get["n"])
+        if not n_leavers[-1]:
             return members
         if passes_done == 1:
             cells = materialize(_cells_among(cells, members))
+        staying = members.where(stays)
+        if len(n_leavers) > _SLOW_PASSES and 2 * n_leavers[-1] > n_leavers[-1 - _SLOW_PASSES]:
+            leavers, n_leavers = leaving.replace(leavers.union(_pulled_along(cells, members, settings))), []
+            staying = join_by_key(staying, leavers, _MEMBER, "anti")
         # Losses of those who have already left add up to a negative count, which removes them again.
         members = state.replace(
-            members.where(stays)
-            .unionByName(partner_losses(cells, leavers))
+            staying.unionByName(partner_losses(cells, leavers))
             .groupBy("setting", "kind", "id")
             .agg(F.sum("edits").alias("edits"), F.sum("partners").alias("partners"))
             .where(F.col("partners") > 0)
@@ -113,6 +133,32 @@ def partner_losses(cells: DataFrame, leavers: DataFrame) -> DataFrame:
     )
 
 
+def _pulled_along(cells: DataFrame, members: DataFrame, settings: Sequence[Minimums]) -> DataFrame:
+    """The members that are active enough for now, but are tied to a leaver through any number of vital cells.
+
+    A cell is vital if neither end can spare it. Members that such cells connect leave together, and
+    their groups are found in a logarithmic number of passes over those cells alone.
+    """
+
+    def chosen(rule: Callable[[Minimums], Column]) -> Column:
+        return F.array(*map(rule, settings))[F.col("setting")]
+
+    spare = chosen(Minimums.measure) - chosen(Minimums.minimum)
+    # Leavers sort first, so a group is named after a leaver if it has one.
+    member = F.struct((spare >= 0).alias("stays"), *_MEMBER)
+    frail = members.where(spare < chosen(Minimums.minimum)).select(*_MEMBER, spare.alias("spare"), member.alias("end"))
+    users, docs = (of_kind(frail, kind).withColumnRenamed("end", kind) for kind in (USER, DOC))
+
+    def vital_to(kind: str, rows: DataFrame) -> DataFrame:
+        alone = rows.withColumns({"kind": F.lit(kind), "partners": F.lit(1)})
+        return alone.where(chosen(Minimums.measure) > F.col("spare")).drop("spare")
+
+    vital = vital_to(USER, join_by_key(cells, users, "user_id"))
+    vital = vital_to(DOC, join_by_key(vital, docs, ["setting", "doc_id"]))
+    groups = connected_components(vital.select(USER, DOC))
+    return groups.where("id.stays AND NOT component_id.stays").select(*(f"id.{name}" for name in _MEMBER))
+
+
 def _cells_among(cells: DataFrame, members: DataFrame) -> DataFrame:
     return keep_ids(keep_ids(cells, of_kind(members, DOC), "doc_id"), of_kind(members, USER), "user_id")
 
