@@ -40,6 +40,10 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return files.exists(self.spark, self._path(name))
+
     def spread(self, name: str) -> DataFrame:
         """The table on all cores even if it has too few files for that, for work that is costly per row."""
         table, cores = self[name], self.spark.sparkContext.defaultParallelism

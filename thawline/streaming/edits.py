@@ -21,8 +21,12 @@ from thawline.operators.cleaning import (
 )
 from thawline.operators.factors import dimensions, round_factors
 from thawline.operators.ordering import top_per_group
+from thawline.sources.scratch import keep_layout
 from thawline.streaming.base import StreamJob
 
+_HOT_SHARE = 0.01
+_SALTED_DOC = ["doc_id", "salt"]
+
 
 def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each registered editor's edit, the first time that it arrives."""
@@ -113,17 +117,31 @@ class MonthlyPopularityStream(StreamJob):
 class TopicAnswersStream(StreamJob):
     """Every editor's projection on all topics; the result names their strongest preference.
 
-    The state store holds the running sums, so a micro-batch reads none of the stored projections.
+    The state store holds the running sums, so a micro-batch reads none of the stored projections. The
+    vectors are laid out for the join once, so it does not shuffle them either.
+
+    A stream cannot adapt its joins to skew. The docs with over `_HOT_SHARE` of the `earlier_edits` are
+    therefore salted. That changes no sum, so each start of the job may choose them anew.
     """
 
     keys = {"projections": ["user_id"]}
 
-    def __init__(self, spark: SparkSession, folder: str, factors: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, factors: DataFrame, earlier_edits: DataFrame | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self._factors, self._dims = factors.select("doc_id", "vec"), dimensions(factors)
+        n_tasks, self._dims = int(spark.conf.get("spark.sql.shuffle.partitions")), dimensions(factors)
+        hot = [] if earlier_edits is None else earlier_edits.freqItems(["doc_id"], _HOT_SHARE).first()[0]
+        self._n_salts = F.when(F.col("doc_id").isin(hot), n_tasks).otherwise(1)
+        copies = factors.select("doc_id", "vec", F.explode(F.sequence(F.lit(0), self._n_salts - 1)).alias("salt"))
+        self._factors = keep_layout(copies.repartition(n_tasks, *_SALTED_DOC).sortWithinPartitions(*_SALTED_DOC))
+
+    def with_vectors(self, edits: DataFrame) -> DataFrame:
+        """The edits whose doc has a vector, with that `vec`."""
+        return edits.withColumn("salt", F.pmod(F.hash("rev_id"), self._n_salts)).join(self._factors, _SALTED_DOC)
 
     def changes(self, source: DataFrame) -> DataFrame:
-        parts = _once(source, "user_id", "doc_id").join(self._factors, "doc_id")
+        parts = self.with_vectors(_once(source, "user_id", "doc_id"))
         projection = vector_sum("vec", self._dims).cast("array<double>")
         return parts.groupBy("user_id").agg(F.count("*").alias("edits"), projection.alias("vec"))
 

@@ -33,7 +33,8 @@ def popularity(inputs: Inputs, folder: str) -> tuple[StreamJob, DataFrame]:
 
 def answers(inputs: Inputs, folder: str) -> tuple[StreamJob, DataFrame]:
     """Editors' topic affinities, from edits."""
-    return TopicAnswersStream(inputs.spark, folder, inputs["doc_vectors"]), inputs.stream("revisions")
+    so_far = inputs["revisions"] if inputs.has("revisions") else None
+    return TopicAnswersStream(inputs.spark, folder, inputs["doc_vectors"], so_far), inputs.stream("revisions")
 
 
 def newcomers(inputs: Inputs, folder: str) -> tuple[StreamJob, DataFrame]:
