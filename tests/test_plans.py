@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.dense import Dense
-from tests.support import rows_of, vectors_of
-from thawline.operators import als, cleaning, sampling, thresholds
+from tests.support import assert_rows, rows_of, vectors_of
+from thawline.operators import als, cleaning, matrix, sampling, subspace, thresholds
 from thawline.operators.answers import project_edits
+from thawline.operators.blocks import CellBlocks
 from thawline.operators.joint import batches
 from thawline.operators.joint.settings import Schedule
 from thawline.sources.scratch import materialize
 from thawline.sources.tables import Inputs
+from thawline.streaming.edits import TopicAnswersStream
 
 
 @pytest.fixture
@@ -97,8 +99,9 @@ def test_steps_draw_independently_however_many_cells_are_never_drawn(skewed_cell
 def test_a_hot_doc_is_summed_in_shares_and_gets_the_same_factors(spark):
     cells = spark.range(900).selectExpr("id div 3 AS user_id", "IF(id % 3 = 0, 0, 1 + id % 41) AS doc_id", "id % 4 + 1")
     cells, settings = cells.toDF("user_id", "doc_id", "edits"), als.AlsSettings(rank=3, sweeps=1)
-    shares = als.deal_shares(cells, "doc_id", 50).where("doc_id = 0").groupBy("share").count().collect()
-    assert len(shares) == 6 and max(size for _, size in shares) < 75
+    blocks = CellBlocks.of(cells.select("doc_id", "user_id", "edits"), settings.rank, 50).blocks
+    shares = [bounds[1] for keys, bounds in rows_of(blocks, "keys", "bounds") if keys[0] == 0]
+    assert len(shares) == 6 and max(shares) < 75
     whole, split = (als.fit_implicit_als(cells, settings, share_cells) for share_cells in (1_000, 50))
     docs, users = vectors_of(split.docs)[1], vectors_of(split.users)[1]
     assert docs == pytest.approx(vectors_of(whole.docs)[1], abs=1e-6)
@@ -107,3 +110,67 @@ def test_a_hot_doc_is_summed_in_shares_and_gets_the_same_factors(spark):
     edits = Dense.of(rows_of(cells)).values
     errors = (1 + settings.confidence * edits) * ((edits > 0) - users @ docs.T)
     assert errors @ docs == pytest.approx(settings.regularization * 3 * users, abs=1e-4)
+
+
+def test_a_vector_goes_once_to_each_block_and_hot_keys_add_up(skewed_cells):
+    ids = [skewed_cells.selectExpr(key, f"array(double({key}), 1D)").distinct() for key in ("user_id", "doc_id")]
+    by_user = CellBlocks.of(skewed_cells, 2)
+    sent = by_user.deliveries(ids[1])
+    assert sent.where("partner = 0").count() == by_user.blocks.count() and sent.count() == sent.distinct().count()
+
+    by_doc = CellBlocks.of(skewed_cells.select("doc_id", "user_id", "edits"), 2, share_cells=5_000)
+    sums = skewed_cells.groupBy("doc_id").agg(F.array(F.sum("user_id"), F.count("*")))
+    assert by_doc.is_split and not by_user.is_split
+    assert_rows(by_doc.times(ids[0], 2), rows_of(sums))
+
+
+def test_an_iteration_on_a_large_basis_does_not_shuffle_the_cells(spark, plan_of, monkeypatch):
+    cells = materialize(spark.range(300).selectExpr("string(id % 43) AS row_id", "id % 7 AS col_id", "1 AS value"))
+    plans, replace = [], subspace.LoopState.replace
+
+    def recorded(state, frame):
+        plans.append(plan_of(frame))
+        return replace(state, frame)
+
+    monkeypatch.setattr(subspace.LoopState, "replace", recorded)
+    subspace.leading_eigenpairs(cells, 1, solver=subspace.Solver(max_broadcast_bytes=0))
+    products = plans[-1].split("FlatMapCoGroupsInArrow")[1:]
+    assert len(products) == 2 and "row_id" not in plans[-1]
+    for product in products:
+        down_to_the_cells, scan, _ = product.partition("Scan ExistingRDD")
+        assert scan and "Exchange" not in down_to_the_cells and "Sort" not in down_to_the_cells
+
+
+@pytest.mark.parametrize(("n_left", "n_right"), [(1, 40_000), (40_000, 1), (200, 200), (8, 5_000)])
+def test_the_products_of_a_hot_index_are_spread_whichever_side_is_hot(spark, spark_settings, n_left, n_right):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left = spark.range(n_left).selectExpr("id AS row_id", "7 AS col_id", "2 AS value")
+    right = spark.range(n_right).selectExpr("7 AS row_id", "id AS col_id", "3 AS value")
+    products = matrix.cell_products(left, right, 2_500).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(products) == len(products.drop_duplicates(["row_id", "col_id"])) == 40_000 and set(products.value) == {6}
+    assert products.task.value_counts().max() < 1.5 * 2_500
+
+
+def test_a_long_chain_falls_in_a_few_passes(table, monkeypatch):
+    # Two chains hang on a square. The first has a loose end; the second is tied back to the square.
+    square = [(user, doc, 20) for user in (-1, -2) for doc in (-1, -2)]
+    loose = [(link // 2, (link - 1) // 2, 10 + link % 7) for link in range(200)]
+    tied = [(500, -2, 10), (500, 500, 10), (501, 500, 10), (501, -1, 10)]
+    passes, partner_losses = [], thresholds.partner_losses
+    monkeypatch.setattr(thresholds, "partner_losses", lambda *tables: passes.append(1) or partner_losses(*tables))
+    settings = [thresholds.Minimums(20, 20), thresholds.Minimums(2, 2, True, True), thresholds.Minimums(10, 10)]
+    members = thresholds.core_members(table("cells", square + loose + tied), settings)
+    core = [("doc", -2, 50, 3), ("doc", -1, 50, 3), ("doc", 500, 20, 2)]
+    core += [("user", -2, 40, 2), ("user", -1, 40, 2), ("user", 500, 20, 2), ("user", 501, 20, 2)]
+    assert rows_of(members.where("setting < 2")) == [(setting, *member) for setting in (0, 1) for member in core]
+    assert members.where("setting = 2").count() == 207 and len(passes) == 4
+
+
+def test_a_stream_spreads_a_hot_doc_and_leaves_the_vectors_in_place(spark, skewed_cells, spark_settings, tmp_path):
+    spark_settings({"spark.sql.adaptive.enabled": "false"})
+    edits = skewed_cells.withColumn("rev_id", F.col("user_id"))
+    vectors = spark.range(5_000).selectExpr("id AS doc_id", "array(1D) AS vec")
+    joined = TopicAnswersStream(spark, tmp_path, vectors, edits).with_vectors(edits)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 4_000
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
