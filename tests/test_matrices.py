@@ -37,6 +37,15 @@ def test_sums_drop_cancelled_cells_and_products_equal_numpy(table):
     assert_rows(matrix.matrix_multiply(a, b, products_per_task=6), cells_of(left @ right))
 
 
+def test_the_scatter_of_a_sparse_matrix_is_centred_over_empty_rows_too(table):
+    values = np.vstack([np.random.default_rng(3).geometric(0.8, (12, 9)) - 1, np.zeros((3, 9))])
+    means, shared = values.mean(axis=0), np.sign(values).T @ np.sign(values)
+    scatter = (values - means).T @ (values - means)
+    expected = [(i, j, n, means[i], means[j], scatter[i, j]) for (i, j), n in np.ndenumerate(np.triu(shared)) if n]
+    assert_rows(decomposition.sparse_scatter(table("matrix", cells_of(values)), 15), expected)
+    assert not shared.all() and scatter[shared == 0] == approx(-15 * np.outer(means, means)[shared == 0])
+
+
 def test_a_column_busier_than_there_are_rows_gets_a_negative_weight(table):
     weighted = matrix.inverse_frequency_weight(table("matrix", [(1, 1, 1.0), (2, 1, 2.0), (2, 2, 1.0)]))
     assert_rows(weighted, [(1, 1, math.log(0.5)), (2, 1, 2 * math.log(0.5)), (2, 2, 0.0)])

@@ -40,6 +40,14 @@ def column_scatter(spark: SparkSession, input_dir: str) -> DataFrame:
     return scatter.withColumns({name: rounded(F.col(name), 12) for name in ("mean_i", "mean_j", "scatter")})
 
 
+@frees_unread_tables
+def term_scatter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the TF-IDF scores of any two words that share a doc vary together."""
+    weights = terms.tf_idf(Inputs(spark, input_dir)["term_counts"])
+    scatter = decomposition.sparse_scatter(as_matrix(weights.scores, "doc_id", "term_id", "score"), weights.n_docs)
+    return scatter.withColumnsRenamed({"col_i": "term_i", "col_j": "term_j", "n_shared": "n_docs"})
+
+
 @frees_unread_tables
 def row_gram(spark: SparkSession, input_dir: str) -> DataFrame:
     """How alike any two months are in what was edited."""

@@ -1,6 +1,6 @@
 """What the exact queries of `topics` return, in DuckDB SQL."""
 
-from thawline.queries.common_sql import WEIGHTS
+from thawline.queries.common_sql import WEIGHTS, WHOLE_TF_IDF
 
 NORMALIZE_COLUMNS = f"""
 WITH {WEIGHTS}
@@ -24,6 +24,14 @@ SELECT i.topic AS topic_i, j.topic AS topic_j, round(any_value(i.mean), 12) AS m
 FROM centred i JOIN centred j USING (doc_id) GROUP BY i.topic, j.topic
 """
 
+TERM_SCATTER = f"""
+WITH {WHOLE_TF_IDF},
+entries AS (SELECT *, sum(score) OVER (PARTITION BY term_id) / n_docs AS mean FROM scores, corpus)
+SELECT i.term_id AS term_i, j.term_id AS term_j, count(*) AS n_docs, any_value(i.mean) AS mean_i,
+       any_value(j.mean) AS mean_j, sum(i.score * j.score) - any_value(i.n_docs * i.mean * j.mean) AS scatter
+FROM entries i JOIN entries j ON i.doc_id = j.doc_id AND i.term_id <= j.term_id GROUP BY i.term_id, j.term_id
+"""
+
 ROW_GRAM = """
 WITH counts AS (SELECT strftime(rev_ts, '%Y-%m') AS period, doc_id, count(*) AS edits FROM revisions GROUP BY ALL),
 centred AS (
