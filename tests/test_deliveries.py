@@ -4,6 +4,7 @@ import pytest
 
 from tests import encyclopedia
 from tests.support import rows_of
+from thawline.operators.terms import FrequencyBand
 from thawline.plans import deliveries
 from thawline.sources.tables import Inputs
 
@@ -78,3 +79,19 @@ def test_a_renamed_doc_takes_its_editor_out_of_the_matrix_once(spark, table, tmp
     assert rows_of(changes) == [(7, 1, 20, 0, "train", None), (7, 2, 5, 0, "train", None), stays]
     assert rows_of(deliveries.apply_delivery(store, delivery, inputs["bot_names"])) == [stays]
     assert rows_of(store.read("doc_index")) == [(2, 0)] and store.read("quarantine").count() == 3
+
+
+def test_delivered_docs_join_a_content_space_that_stays_as_it_is(spark, table, lines, tmp_path):
+    store = deliveries.open_store(spark, tmp_path)
+    counts = [(doc, term, 1 + doc % 3) for doc in range(12) for term in (doc % 4, (doc + 1) % 4)]
+    deliveries.load_content_space(store, table("term_counts", counts), rank=6, band=FrequencyBand(1, 0.9))
+    model, before = rows_of(store.read("space_terms")), dict(rows_of(store.read("embeddings")))
+    assert any(before[1]) and before[1][-2:] == [0, 0]
+
+    delivery = lines("20\t1\t1", "20\t2\t2", "20\t1\t1", "20\t77\t5", "0\t77\t1", "3\t1\t0", "21\t1")
+    assert rows_of(deliveries.embed_delivered_docs(store, delivery)) == [(0, True), (20, False)]
+    for _ in range(2):
+        assert dict(rows_of(store.read("embeddings"))) == before | {0: [0] * 5, 20: before[1]}
+        assert rows_of(store.read("quarantine"), "raw_line") == [("21\t1",), ("3\t1\t0",)]
+        assert rows_of(store.read("space_terms")) == model
+        deliveries.embed_delivered_docs(store, delivery)

@@ -12,7 +12,7 @@ from tests import dense
 from tests.dense import Dense
 from tests.support import assert_rows, rows_of, sql_rows
 from thawline.queries import common_sql as sql
-from thawline.queries import matrices_sql, questions_sql
+from thawline.queries import deliveries_sql, matrices_sql, questions_sql
 from thawline.queries.catalogue import MODULES, queries_of
 from thawline.queries.recommendations_sql import EDIT_RANKS, PER_USER, POPULAR_RANKING, VIEW_RANKS
 
@@ -232,6 +232,21 @@ def test_content_svd(rows, tf_idf):
     assert not weights.values[~tf_idf.values.any(axis=1)].any()
 
 
+def test_embed_delivered_docs(rows, tf_idf, ask):
+    terms, docs = (Dense.of([row[1:] for row in rows if (row[0] == "term") == wanted]) for wanted in (True, False))
+    assert terms.rows.tolist() == tf_idf.columns.tolist() and docs.columns.tolist() == list(range(1, 20))
+    assert terms.values.T @ terms.values == approx(np.eye(19), abs=1e-6)
+    assert np.linalg.norm(tf_idf.values @ terms.values, axis=0) == approx(singular_values(tf_idf.values)[1:], rel=0.01)
+
+    words = ask(f"""WITH {deliveries_sql.DELIVERED_WORDS} SELECT doc_id, term_id, sum(n)::BIGINT, kind FROM (
+        SELECT *, IF(doc_id IN (SELECT doc_id FROM term_counts), 'rewritten', 'new') AS kind FROM delivered
+        UNION ALL SELECT *, 'unchanged' FROM term_counts ANTI JOIN delivered USING (doc_id)) GROUP BY ALL""")
+    assert {row[:2] for row in rows if row[0] != "term"} == {(kind, doc) for doc, _, _, kind in words}
+    counts = Dense.of([word[:3] for word in words if word[1] in terms.rows], docs.rows, terms.rows).values
+    rarity = np.log(len(tf_idf.rows) / np.count_nonzero(tf_idf.values, axis=0))
+    assert docs.values == approx(np.log1p(counts) * rarity @ terms.values, abs=1e-8)
+
+
 def test_truncated_svd(rows, tf_idf):
     assert_right_singular_vectors(*components(rows), tf_idf)
 

@@ -74,11 +74,16 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply delivered files to the store in the output folder, which starts from the input tables."""
     store = deliveries.open_store(spark, args.output)
+    if args.embed and not store.has("embeddings"):
+        words = store.read("term_counts") if store.has("term_counts") else Inputs(spark, args.inputs)["term_counts"]
+        deliveries.load_content_space(store, words)
     for feed, (table, load, apply) in _DELIVERIES.items():
         if path := getattr(args, feed):
             if not store.has(table):
                 load(store, Inputs(spark, args.inputs)[feed])
             apply(store, feeds.read_lines(spark, path))
+    if args.term_counts and store.has("embeddings"):
+        deliveries.embed_delivered_docs(store, feeds.read_lines(spark, args.term_counts))
     if store.has("edits") and not store.has("matrix"):
         deliveries.load_matrix(store)
 
@@ -149,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("deliver", _deliver)
     for feed in _DELIVERIES:
         job.add_argument(f"--{feed.replace('_', '-')}", metavar="PATH", help="a file, a folder or a glob")
+    job.add_argument("--embed", action="store_true", help="from now on, also keep the docs' content embeddings current")
     job = command("stream", _stream)
     job.add_argument("name", choices=STREAMS)
     job.add_argument("--interval", help="keep running, e.g. '1 minute'; by default stop once caught up")

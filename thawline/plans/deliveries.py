@@ -1,4 +1,4 @@
-"""Keep the stored log, matrix, catalogue and word counts up to date from deliveries of raw lines.
+"""Keep the stored log, matrix, catalogue, word counts and embeddings up to date from deliveries of raw lines.
 
 `load_*` makes a table's first version. Applying a delivery commits what it changes, together with
 its quarantined lines, all or nothing; applying it again changes nothing.
@@ -9,17 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thawline import defaults
 from thawline.operators.activity import DOC, USER, activity_profile, keep_lists, of_kind
 from thawline.operators.cleaning import clean_edits, drop_anonymous, edit_id, interaction_matrix, titles
-from thawline.operators.joins import join_by_key, keep_ids
+from thawline.operators.content_space import ContentSpace
+from thawline.operators.decomposition import truncated_svd
+from thawline.operators.joins import flag_ids, join_by_key, keep_ids
 from thawline.operators.matrix import as_matrix, matrix_add
 from thawline.operators.sampling import PAIR
-from thawline.operators.terms import document_frequency
+from thawline.operators.terms import FrequencyBand, document_frequency, tf_idf
 from thawline.plans.matrices import EditMatrix, split_tables, stable_cells
 from thawline.sources import feeds
 from thawline.sources.scratch import materialize, temporary_tables
 from thawline.sources.store import KeyedStore
-from thawline.sources.tables import Inputs
+from thawline.sources.tables import Inputs, small_table
 
 _EDIT_VALUES = ("doc_id", "user_id", "user_name")
 _KEYS = {
@@ -28,6 +31,9 @@ _KEYS = {
     "articles": ["doc_id"],
     "term_counts": ["doc_id"],
     "frequencies": ["term_id"],
+    "space": ["rank"],
+    "space_terms": ["term_id"],
+    "embeddings": ["doc_id"],
     "train": PAIR,
     "test": PAIR,
     "doc_index": ["doc_id"],
@@ -60,6 +66,26 @@ def load_term_counts(store: KeyedStore, term_counts: DataFrame) -> None:
     store.commit(replace={"term_counts": term_counts, "frequencies": _frequencies(term_counts)})
 
 
+@temporary_tables()
+def load_content_space(
+    store: KeyedStore, term_counts: DataFrame, *, rank: int = defaults.SVD_RANK, band: FrequencyBand = FrequencyBand()
+) -> None:
+    """Decompose the TF-IDF matrix of word counts, and store the model with the `embeddings` of all their docs."""
+    if rank < 2:
+        raise ValueError("the first component is left out, so the rank must be at least 2")
+    weights = tf_idf(term_counts, band=band)
+    spectrum = truncated_svd(materialize(as_matrix(weights.scores, "doc_id", "term_id", "score")), rank)
+    terms = materialize(weights.terms.join(spectrum.vectors.toDF("term_id", "vec"), "term_id"))
+    shape = small_table(term_counts.sparkSession, [(weights.n_docs, rank)], "n_docs long, rank int")
+    embeddings = ContentSpace(terms, weights.n_docs, rank).embed(term_counts)
+    store.commit(replace={"space": shape, "space_terms": terms, "embeddings": embeddings})
+
+
+def content_space(store: KeyedStore) -> ContentSpace:
+    """The model that `load_content_space` stored."""
+    return ContentSpace(store.read("space_terms"), *store.read("space").first())
+
+
 def merge_revisions(store: KeyedStore, lines: DataFrame) -> DataFrame:
     """Upsert log lines by edit id, and return the changed edits with their `status` and `old` values."""
     parsed = feeds.parse_revisions(lines, feeds.KEYED_LAYOUT)
@@ -108,6 +134,18 @@ def refresh_document_frequency(store: KeyedStore, lines: DataFrame) -> DataFrame
     return frequencies
 
 
+def embed_delivered_docs(store: KeyedStore, lines: DataFrame) -> DataFrame:
+    """Place the docs of delivered word counts in the stored content space, without refitting it.
+
+    Their `embeddings` are added or replaced. Returns each delivered `doc_id`, and whether it was `rewritten`.
+    """
+    parsed = feeds.parse_term_counts(lines, allow_zero=False)
+    embedded = materialize(content_space(store).embed(materialize(feeds.accepted(parsed).drop("line_id"))))
+    known = keep_ids(store.read("embeddings"), embedded, "doc_id")
+    store.commit(upsert={"embeddings": embedded, "quarantine": _quarantine(parsed, "term_counts")})
+    return flag_ids(embedded.select("doc_id"), known, "doc_id", "rewritten")
+
+
 @temporary_tables()
 def load_inputs(store: KeyedStore, inputs: Inputs) -> None:
     """Store the edits, the catalogue and the word counts, and build the train and test matrices from them."""
@@ -128,6 +166,8 @@ def apply_delivery(store: KeyedStore, lines: DataFrame, bot_names: DataFrame) ->
     updates = {"revisions": merge_revisions, "articles": upsert_articles, "term_counts": refresh_document_frequency}
     for feed, update in updates.items():
         update(store, lines.where(F.col("feed") == feed).drop("feed"))
+    if store.has("embeddings"):
+        embed_delivered_docs(store, lines.where(F.col("feed") == "term_counts").drop("feed"))
     rebuild_matrices(store, bot_names)
     both = before.join(_split_cells(store, "after"), PAIR, "full").fillna(0, ["edits_before", "edits_after"])
     return both.select(*PAIR, "edits_before", "edits_after", "split_before", "split_after")

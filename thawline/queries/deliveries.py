@@ -1,8 +1,10 @@
 """Checking the inputs and applying the next delivery to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thawline.operators import audit
+from thawline.operators.factors import topic_rows
 from thawline.operators.sampling import PAIR
 from thawline.plans import deliveries, ingest
 from thawline.sources.scratch import frees_unread_tables, new_folder
@@ -57,6 +59,20 @@ def refresh_document_frequency(spark: SparkSession, input_dir: str) -> DataFrame
     return deliveries.refresh_document_frequency(store, inputs.feed("term_counts"))
 
 
+@frees_unread_tables
+def embed_delivered_docs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The content space's words, and all docs in it after the delivery: the new, the rewritten and the unchanged."""
+    inputs, store = Inputs(spark, input_dir), deliveries.open_store(spark, new_folder(spark, "store"))
+    deliveries.load_content_space(store, inputs["term_counts"])
+    delivered = deliveries.embed_delivered_docs(store, inputs.feed("term_counts"))
+    kind = F.when(F.isnull("rewritten"), "unchanged").when(F.col("rewritten"), "rewritten").otherwise("new")
+    docs = store.read("embeddings").join(delivered, "doc_id", "left").select(kind, "doc_id", "vec")
+    space = deliveries.content_space(store)
+    terms = space.terms.select(F.lit("term"), "term_id", F.slice("vec", 2, space.rank - 1))
+    rows = topic_rows(docs.union(terms).toDF("kind", "id", "vec"), "component")
+    return rows.withColumn("component", F.col("component") + 1)
+
+
 def delivery_to_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each cell of the stable edit matrix, with its count and split before and after the whole delivery."""
     inputs, store = Inputs(spark, input_dir), deliveries.open_store(spark, new_folder(spark, "store"))

@@ -66,7 +66,7 @@ SELECT merged.*,
 FROM merged LEFT JOIN stored ON merged.doc_id = stored.doc_id
 """
 
-_DELIVERED_WORDS = r"""
+DELIVERED_WORDS = r"""
 delivered AS (
     SELECT f[1]::BIGINT AS doc_id, f[2]::BIGINT AS term_id, f[3]::BIGINT AS n
     FROM (SELECT string_split(regexp_replace(raw_line, '\r$', ''), chr(9)) AS f
@@ -76,7 +76,7 @@ delivered AS (
 )"""
 
 REFRESH_DOCUMENT_FREQUENCY = f"""
-WITH {_DELIVERED_WORDS}
+WITH {DELIVERED_WORDS}
 SELECT term_id, count(DISTINCT doc_id) FILTER (was) AS df_before, count(DISTINCT doc_id) FILTER (stays) AS df_after
 FROM (SELECT doc_id, term_id, true AS was, doc_id NOT IN (SELECT doc_id FROM delivered) AS stays FROM term_counts
       UNION ALL SELECT doc_id, term_id, false, true FROM delivered)
@@ -88,7 +88,7 @@ WITH old_edits AS (SELECT DISTINCT rev_id, doc_id, user_id, user_name FROM revis
 old_matrix AS (WITH revisions AS (FROM old_edits) FROM ({USER_DOC_MATRIX})),
 new_edits AS ({MERGE_REVISIONS}),
 new_pages AS ({UPSERT_ARTICLES}),
-new_words AS (WITH {_DELIVERED_WORDS} FROM delivered UNION ALL FROM term_counts ANTI JOIN delivered USING (doc_id)),
+new_words AS (WITH {DELIVERED_WORDS} FROM delivered UNION ALL FROM term_counts ANTI JOIN delivered USING (doc_id)),
 new_matrix AS (
     WITH revisions AS (FROM new_edits), term_counts AS (FROM new_words),
          articles AS (SELECT doc_id, ns, '"' || title || '"' AS title FROM new_pages)
