@@ -38,6 +38,13 @@ def write_table(folder: Path, name: str, **columns: pa.Array | list) -> str:
     return str(folder)
 
 
+def write_rows(folder: Path, rows: list[tuple]) -> str:
+    """Write `documents.parquet` from rows of id and text, which may go on with language and source."""
+    names = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+    columns = {name: pa.array(values, kind) for (name, kind), values in zip(names.items(), zip(*rows))}
+    return write_table(folder, "documents", **columns, **dict.fromkeys(CLASHING, ["extra"] * len(rows)))
+
+
 def sql_over(folder: str, name: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over one table of a folder."""
     with duckdb.connect() as connection:

@@ -5,13 +5,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, DOCS, prose, sql_over, with_clashing_columns
 from tests.support import assert_rows, data_dir, rows_of
-from thawline.llm import queries, queries_sql, shingles
+from thawline.llm import near_dedup, queries, queries_sql, shingles
 from thawline.llm.chosen_path import Forest
 from thawline.llm.components import smallest_reachable
 from thawline.llm.near_dedup import drop_near_duplicates, near_duplicates
+from thawline.llm.prefix_filter import rare_shingle_groups
 from thawline.llm.tiles import assign_tiles
 from thawline.operators.components import connected_components
 
@@ -65,6 +67,31 @@ def test_the_same_when_nodes_and_groups_are_too_large_for_one_task(table, texts)
     assert_rows(near_duplicates(table(DOCS, enumerate(texts)), forest, block_weight=6_000), brute_force(texts))
 
 
+def test_pages_of_one_template_are_compared_in_proportion_to_their_number(table, monkeypatch):
+    # Any two pages have a similarity of 0.75. Every tenth has a twin at exactly 0.85, and one just below that.
+    template, texts, components = numbered("t", 0, 124), [], []
+    for page in range(1_500):
+        own = f"{template} {numbered(f'p{page}x', 0, 20)}"
+        twins = [f"{numbered('t', 21, 124)} {numbered(f'p{page}x', 0, 20)}", f"{own} {numbered(f'q{page}x', 0, 25)}"]
+        components += [len(texts)] + [len(texts), len(texts) + 2] * (page % 10 == 0)
+        texts += [own] + twins * (page % 10 == 0)
+    comparisons, map_tiles = [], near_dedup.map_tiles
+
+    def counted(tiled, *arguments):
+        pairs = tiled.groupBy("tile").agg((F.count_if("left") * F.count_if("right")).alias("n"))
+        comparisons.append(pairs.agg(F.zeroifnull(F.sum("n"))).first()[0])
+        return map_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_tiles", counted)
+    found = near_duplicates(table(DOCS, enumerate(texts)), Forest(0.85), block_weight=20_000)
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(components))
+    assert comparisons[1] < 2 * len(texts)
+
+
+def test_an_empty_table_gives_no_rows(table):
+    assert rows_of(near_duplicates(table(DOCS, []))) == []
+
+
 def test_odd_ids_and_all_columns_survive_dropping(table):
     text = prose(1, 100)
     rows = [(2, text), (2, text), (3, text + " more"), (None, text), (4, None), (5, None)]
@@ -95,6 +122,17 @@ def test_minwise_tokens_agree_as_often_as_the_sets_do_however_long_they_are():
         assert (first == second).mean() == pytest.approx(0.8, abs=0.03)
 
 
+def test_the_prefix_filter_keeps_every_similar_pair_together_with_an_active_member(table):
+    draw = random.Random(0)
+    sets = [{*draw.sample(range(20), draw.randint(16, 20)), *draw.sample(range(20, 900), n % 7)} for n in range(300)]
+    entries = [(n, 0, len(one), shingle) for n, one in enumerate(sets) for shingle in one]
+    members = rare_shingle_groups(table("id long, variant long, size int, shingle long", entries), 0.8)
+    rows = rows_of(members, "group", "id", "passive")
+    faced = {(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and not (a[2] and b[2])}
+    similar = {(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 5 * len(x & y) >= 4 * len(x | y)}
+    assert 1_000 < len(similar) and similar <= faced and len(faced) < 300 * 299 / 4
+
+
 def test_more_recall_or_a_lower_threshold_takes_more_trees():
     assert Forest(0.85, recall=0.9).n_trees < Forest(0.85).n_trees < Forest(0.8).n_trees
     with pytest.raises(ValueError):

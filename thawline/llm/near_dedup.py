@@ -2,7 +2,8 @@
 
 Equal sets are collapsed, chosen-path trees over MinHash sketches propose groups of candidates, and
 the candidates' full sets confirm every link. Only links that join something new leave a task, so a
-group of n near copies yields about n of them.
+group of n near copies yields about n of them. A large group that stays mostly unlinked, such as the
+pages of one template, is split by its rare shingles before its members are compared.
 """
 
 from collections.abc import Iterator
@@ -13,20 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from thawline.llm.batches import values_of
+from thawline.llm.batches import by_bytes, values_of
 from thawline.llm.chosen_path import POSITIONS, Forest, candidate_groups
 from thawline.llm.components import smallest_reachable
 from thawline.llm.documents import broadcast_if_few, text_or_empty
+from thawline.llm.prefix_filter import rare_shingle_groups
 from thawline.llm.shingles import minwise_tokens, overlaps, scramble, shingle_set
 from thawline.llm.tiles import assign_tiles, map_tiles
 from thawline.operators.components import connected_components
-from thawline.operators.joins import join_by_key
+from thawline.operators.joins import drop_ids, join_by_key, keep_ids
 from thawline.operators.ordering import exact
 from thawline.sources.scratch import frees_unread_tables, materialize
 
 # A set weighs its shingles plus this, so that a block is bounded in its number of sets as well.
 _WEIGHT_PER_SET = 500
 
+# Tiling copies a group's texts once per block of outsiders. Beyond this many, filtering their shingles is cheaper.
+_CROWDED_BLOCKS = 4
+_BYTES_AT_ONCE = 1 << 20
+
 
 @frees_unread_tables
 def near_duplicates(
@@ -37,8 +43,9 @@ def near_duplicates(
     Returns one row per row of `docs`: `doc_id`, `n_shingles`, `component_id` (the smallest id
     reachable by links) and `kept`. A text that is null or has no word links with nothing. So does a
     row without an id, which is kept and has a null component. Rows that share an id share its component.
-    A repeated row is compared once. `block_weight` is about the most shingles that one side of a
-    comparison holds in memory.
+    A repeated row is compared once. A text of any length is shingled whole, a pair exactly at the threshold
+    is linked, and an empty table gives no rows. `block_weight` is about the most shingles that one side of
+    a comparison holds in memory.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().cast("binary").alias("text"))
     sketched = materialize(_sketch(texts, forest, width))
@@ -60,7 +67,8 @@ def near_duplicates(
     within = within.withColumns({"left": F.lit(True), "right": F.lit(True)})
     components = connected_components(confirmed(within).union(later))
     if not n_blocks.where(F.col("n_blocks") > 1).isEmpty():
-        across = assign_tiles(_regroup(blocks.where(F.col("n_blocks") > 1), components), block_weight)
+        large = _regroup(blocks.where(F.col("n_blocks") > 1).drop("n_blocks"), components)
+        across = _across_blocks(large, candidates, components, forest.threshold, width, block_weight)
         components = _extend(components, confirmed(across))
 
     component_id = F.coalesce("component_id", "id")
@@ -129,12 +137,45 @@ def _confirm(tile: pa.RecordBatch, threshold: float, width: int) -> pa.RecordBat
     return pa.record_batch({"id": ids[smallest < ids], "component_id": smallest[smallest < ids]})
 
 
+def _across_blocks(
+    members: DataFrame, texts: DataFrame, components: DataFrame, threshold: float, width: int, block_weight: int
+) -> DataFrame:
+    """Tiles in which all members of a group face each other, unless they are linked already or cannot be."""
+    outsiders = members.where(F.col("label") != F.col("group")).groupBy("group").agg(F.sum("weight").alias("weight"))
+    crowded = materialize(outsiders.where(F.col("weight") > _CROWDED_BLOCKS * block_weight))
+    if crowded.isEmpty():
+        return assign_tiles(members, block_weight)
+
+    entries = materialize(_shingle_rows(keep_ids(texts, keep_ids(members, crowded, "group"), "id"), width))
+    split = rare_shingle_groups(entries, threshold).withColumn("weight", F.col("size") + _WEIGHT_PER_SET)
+    split = _regroup(split, components).groupBy("group", "id", "label")
+    split = materialize(split.agg(F.max("weight").alias("weight"), F.every("passive").alias("passive")))
+    # Passive members need not face each other, so they are tiled as if they were one component.
+    idle = F.col("passive") & (F.col("label") != F.col("group"))
+    split = split.withColumn("label", F.struct(idle, F.when(idle, 0).otherwise(F.col("label")))).drop("passive")
+    ordinary = assign_tiles(drop_ids(members, crowded, "group"), block_weight)
+    return ordinary.drop("label").unionByName(assign_tiles(split, block_weight).drop("label"))
+
+
+def _shingle_rows(texts: DataFrame, width: int) -> DataFrame:
+    """A row per `shingle` of each text, with the `size` of its set. `variant` tells apart texts that share an id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
+            sets = [shingle_set(text, width).view(np.int64) for text in batch["text"].to_pylist()]
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    rows = texts.select("id", F.xxhash64("text").alias("variant"), "text")
+    sets = rows.mapInArrow(run, "id long, variant long, shingles array<long>")
+    return sets.select("id", "variant", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+
+
 def _regroup(members: DataFrame, components: DataFrame) -> DataFrame:
     """Label members by component, and merge the groups in which the same component is the largest."""
-    labelled = materialize(_labelled(members.select("group", "id", "weight"), components, "id", "label"))
+    labelled = materialize(_labelled(members, components, "id", "label"))
     classes = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     cores = classes.groupBy("group").agg(F.max(F.struct("weight", "label"))["label"].alias("core"))
-    merged = join_by_key(labelled, cores, "group").select(F.col("core").alias("group"), "id", "label", "weight")
+    merged = join_by_key(labelled, cores, "group").drop("group").withColumnRenamed("core", "group")
     return materialize(merged.distinct())
 
 
