@@ -1,14 +1,16 @@
 """Licence lookups by example. The copyright holders are made up."""
 
+import random
 import textwrap
 from pathlib import Path
 
 import pytest
 
-from tests.llm.corpus import DOCS, prose, with_clashing_columns
+from tests.llm.corpus import DOCS, prose, with_clashing_columns, write_rows
 from tests.support import assert_rows, rows_of
 from thawline.llm.license_texts import FULL_TEXTS, HEADERS, LONG_TEXT_DIGESTS, RESERVED
 from thawline.llm.licenses import built_in_catalogue, find_licenses, read_catalogue
+from thawline.llm.queries import license_report
 
 PUBLISHED = Path("/usr/share/common-licenses")
 
@@ -42,6 +44,42 @@ def test_only_what_the_guidelines_ignore_may_differ(table):
     assert_rows(found.select("doc_id", "license", "scope"), [(doc, *case[1:]) for doc, case in rows])
 
 
+def test_only_the_statement_is_taken_off_a_copyright_line(table):
+    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+    named = bsd.replace("the copyright holder nor", "Example Ltd. nor").replace("THE COPYRIGHT HOLDER OR", "EXAMPLE OR")
+    notices = ["Copyright (c) 2020 Ada Example", "MIT License Copyright 2020 Ada.", "© 2019-2021, J. R. Example et al."]
+    notices += ["Copyright (c) 2020. Example, Inc. <https://example.org/> All rights reserved.", "© 1 Ada. © 2 Bo May"]
+    cases = [
+        *((f"{notice} {' '.join(mit.split())}", "MIT", "document") for notice in notices),
+        *((f"{notice}\r\n{mit}", "MIT", "document") for notice in notices),
+        ("Copyright 2020 Ada. Licensed under the MIT License.", "MIT", "document"),
+        ("x = 1\n/* Copyright 2020 Example Inc. Released under the ISC License */", "ISC", "line"),
+        ("x = 1\n# Copyright 2020 Ada, all rights reserved", RESERVED, "line"),
+        (f"Copyright 2020 Ada. Commercial use is forbidden.\n{mit}", None, None),
+        (f"Copyright 2020 Ada, not for resale\n\n{mit}", None, None),
+        (named, "BSD-3-Clause", "document"),
+        (named.replace("written ", ""), None, None),
+        ("Copyright 2020 " + "Ada " * 200_000, None, None),
+    ]
+    found = find_licenses(table(DOCS, enumerate(text for text, _, _ in cases)))
+    assert rows_of(found, "doc_id", "license", "scope") == [(doc, *case[1:]) for doc, case in enumerate(cases)]
+
+
+def test_the_query_equals_comparing_every_text_paragraph_and_line_with_every_wording(spark, tmp_path):
+    def plain(text):
+        return "".join(filter(str.isalnum, text.lower()))
+
+    draw = random.Random(0)
+    wordings = [row for row in rows_of(built_in_catalogue(spark)) if "\n1." not in row[1] and row[0] != RESERVED]
+    known, parts = [(name, plain(text)) for name, text in wordings], [text for _, text in draw.sample(wordings, 10)]
+    parts += [FULL_TEXTS["MIT"], FULL_TEXTS["ISC"].upper(), *HEADERS.values(), prose(0, 30)]
+    texts = [draw.choice([" ", "\n", "\n\n"]).join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(400)]
+    units = ({*map(plain, [text, *text.split("\n\n"), *text.split("\n")])} for text in texts)
+    expected = [sorted({name for name, wording in known if wording in some}) for some in units]
+    found = license_report(spark, write_rows(tmp_path, list(enumerate(texts))))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(expected))
+
+
 def test_every_known_wording_matches_its_own_licence_alone(spark):
     docs = built_in_catalogue(spark).withColumnRenamed("license", "doc_id")
     assert all(found == [own] for own, found in rows_of(find_licenses(docs), "doc_id", "licenses"))

@@ -1,11 +1,11 @@
 """Licence scans by canonical digest lookup.
 
 Texts are brought to a canonical form along the lines of the SPDX matching guidelines: case,
-punctuation, white space, comment marks, list numbers, titles, copyright lines, variant spellings and
-a closing "end of terms and conditions" do not count. The digest of the entire text is then hash-joined
-with the digests of known licences, each with and without its appendix on how to apply it. Each
-paragraph and each line is looked up in the same way, which finds file headers and notices. A changed
-or added word is a different licence, so nothing matches approximately.
+punctuation, white space, comment marks, list numbers, titles, copyright statements, variant spellings,
+the holder's name in a BSD licence and a closing "end of terms and conditions" do not count. The digest
+of the entire text is then hash-joined with the digests of known licences, each with and without its
+appendix on how to apply it. Each paragraph and each line is looked up in the same way, which finds file
+headers and notices. A changed or added word is a different licence, so nothing matches approximately.
 """
 
 from collections.abc import Iterable
@@ -34,13 +34,33 @@ EQUIVALENTS = {
     "whilst": "while",
 }
 
-# Both follow a line break and any comment marks. A wrapped line that begins "copyright notice" stays.
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9<\[{])|©|\(c\)[ \t]*+[0-9])[^\n]*+"
+# Words that open or make a sentence of terms, and so are no part of a holder's name.
+_TERMS_WORDS = (
+    "all rights|permission|redistribution|everyone|licen[sc]ed?|spdx|(?:released|distributed|available) under|"
+    r"this \w+ (?:\w+ ){0,2}is|you|use|is|are|must|shall|may (?:be|not)|do not|not|only"
+)
+_ABBREVIATIONS = r"\p{L}|inc|ltd|corp|co|llc|pty|jr|sr|dr|prof|al"
+
+# A copyright statement is a mark and then years and names, to the end of their sentence or line, or to the
+# first word of terms. A wrapped line that begins "copyright notice" has no mark. A title may come before it.
+_MARK = r"(?:copyright[ \t:]*+(?:\(c\)|©|(?=[0-9<\[{]))|©|\(c\)[ \t]*+(?=[0-9]))"
+_NAME = rf"""[^\S\n]*+(?!["(]?(?:{_TERMS_WORDS})\b)\S++"""
+_GOES_ON = rf"(?:(?<![.;!])|(?<=[0-9]\.)|(?<=[^\p{{L}}](?:{_ABBREVIATIONS})\.)|(?=[ \t]++[<(\[]))"
+_TITLE = r"(?:the )?(?:mit|isc|bsd[a-z0-9 -]{0,10}?) licen[sc]e(?: \(mit\))?[ \t]++"
+_COPYRIGHT = rf"(?:{_TITLE})?(?:{_MARK}(?:{_NAME}{_GOES_ON})*+(?:{_NAME})?+[ \t]*+)++"
+
+# Both follow a line break and any comment marks.
 _LIST_NUMBER = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
-_LINE_NOISE = rf"\n[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+_LINE_NOISE = rf"\n[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 
-# Lines before a licence's terms, in canonical form: its title and a reservation of rights.
-_PREAMBLE = r"\A(?:(?:allrightsreserved|(?:the)?(?:mit|isc|bsd[a-z0-9]{0,10}?)license(?:mit)?)?\n++(?!\z))*+"
+# What stands before a licence's terms, in canonical form: its title and a reservation of rights.
+_PREAMBLE = r"\A(?:(?:allrightsreserved\n*+|(?:(?:the)?(?:mit|isc|bsd[a-z0-9]{0,10}?)license(?:mit)?)?\n++)(?!\z))*+"
+
+# The places where a BSD licence names its holder, in canonical form.
+_HOLDER = (
+    "neitherthenameof.{1,60}?(?=northenamesof)|thissoftwareisprovidedby.{1,60}?(?=asisandanyexpress)|"
+    "innoeventshall.{1,60}?(?=beliableforanydirectindirect)"
+)
 _END_OF_TERMS = "endoftermsandconditions"
 _APPENDIX = rf"{_END_OF_TERMS}(?:appendix)?howtoapply.*"
 
@@ -78,7 +98,8 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     Returns one row per row of `docs`: `doc_id`; `license` and `scope`, the best match, or null; and
     `licenses`, all that match, sorted. The best match is the one with the widest of `SCOPES`, then the
     first by name; a bare reservation of rights loses to any licence. Null and empty texts match
-    nothing. Repeated rows get the same result, and ids may be null.
+    nothing. Repeated rows get the same result, and ids may be null. A text of any length is looked up
+    whole, and an empty table gives no rows.
     """
     known = _built_in_digests(docs.sparkSession) if catalogue is None else catalogue_digests(catalogue)
     canonical = docs.select("doc_id", text_key(), canonical_lines("text").alias("lines"))
@@ -120,9 +141,9 @@ def _table(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -
 
 
 def _terms(lines: Column) -> Column:
-    """Several canonical lines as one, without their preamble and without an end mark that nothing follows."""
+    """Several canonical lines as one, without their preamble, their holder and an end mark that nothing follows."""
     joined = F.replace(F.regexp_replace(lines, _PREAMBLE, ""), F.lit("\n"))
-    return F.regexp_replace(joined, rf"{_END_OF_TERMS}\z", "")
+    return F.regexp_replace(joined, rf"{_HOLDER}|{_END_OF_TERMS}\z", "")
 
 
 def _digest() -> Column:
