@@ -9,15 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.llm.corpus import CLASHING, LABELLED_DOCS, with_clashing_columns
+from tests.llm.corpus import CLASHING, LABELLED_DOCS, with_clashing_columns, write_rows
 from tests.support import rows_of
+from thawline.llm import mixing, queries
 from thawline.llm.documents import repeat_rows
 from thawline.llm.mixing import mix, plan_mix, repeating_weights
 
 WEIGHTS = "source string, weight double"
 
-pytestmark = pytest.mark.filterwarnings("error:the mix misses")
-
 
 @pytest.fixture(scope="module")
 def docs(table):
@@ -69,6 +68,52 @@ def test_a_covariate_is_balanced_by_one_exponential_tilt_in_all_sources(table):
     assert 80 * a_en + 30 * b_en == approx(120, rel=1e-4) and a_en / a_fr == approx(b_en / b_fr) and unlisted == 0
 
 
+def bisect(rising, low, high):
+    for _ in range(60):
+        low, high = (middle, high) if rising(middle := (low + high) / 2) < 0 else (low, middle)
+    return low
+
+
+def plain_mix(sizes, sources, weights):
+    """The targets and rates by bisection: on the level of the targets, on the slope, and on each source's tilt."""
+    limits = 3 * np.bincount(sources, sizes)
+    level = bisect(lambda level: np.minimum(level * weights, limits).sum() - sizes.sum(), 0, sizes.sum())
+    targets, bands = np.minimum(level * weights, limits), np.floor(np.log2(sizes + 1))
+    bands -= np.average(bands, weights=sizes)
+
+    def rates(slope):
+        def tilted(tilts):
+            return np.minimum(3, np.exp(tilts + slope * bands))
+
+        def tilt_of(source):
+            return bisect(lambda tilt: tilted(tilt) @ (sizes * (sources == source)) - targets[source], -40, 40)
+
+        return tilted(np.array([*map(tilt_of, range(len(targets)))])[sources])
+
+    slope = bisect(lambda slope: rates(slope) @ (sizes * bands) + 0.1 * sizes.sum() * slope, -2, 2)
+    return targets[sources], rates(slope)
+
+
+def test_the_query_equals_a_plain_solution_also_with_a_very_long_text(spark, tmp_path):
+    sources = np.arange(401) % 4
+    sizes = np.append(np.random.default_rng(0).integers(1, [900, 300, 3_000, 20] * 100), 100_000)
+    rows = [(doc, "w " * size, None, ("B", "a", "é", None)[doc % 4]) for doc, size in enumerate(sizes)]
+    found = rows_of(queries.source_mix(spark, write_rows(tmp_path, rows)), "doc_id", "size", "target", "rate", "taken")
+    _, counted, targets, rates, taken = np.array(found).T
+    assert counted.tolist() == sizes.tolist() and (np.abs(taken - rates * sizes) <= sizes).all()
+    assert np.array([targets, rates]) == approx(np.array(plain_mix(sizes, sources, np.array([5, 2, 1, 5]))), rel=1e-4)
+
+
+def test_a_solve_that_does_not_converge_is_an_error(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_NEWTON_STEPS", 0)
+    with pytest.raises(ArithmeticError, match="misses a constraint"):
+        plan_mix(docs, repeating_weights(docs, (5, 2, 1)))
+
+
+def test_an_empty_table_gives_no_rows(table):
+    assert rows_of(plan_mix(table(LABELLED_DOCS, []), table(WEIGHTS, [("a", 1)]))) == []
+
+
 def test_short_documents_make_up_for_a_long_one_that_does_not_fit(table):
     rows = [(doc, "word " * size, None, "a") for doc, size in enumerate([1_000] * 5 + [10] * 300)]
     planned = plan_mix(table(LABELLED_DOCS, rows), table(WEIGHTS, [("a", 1)]), budget=0.3, covariates=[])

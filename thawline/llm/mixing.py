@@ -8,7 +8,6 @@ table and only the slopes' small Schur complement leaves the cluster.
 """
 
 import math
-import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -70,7 +69,9 @@ def plan_mix(
 
     Returns one row per row of `docs`: `doc_id`, `text_key`, `source`, `size`, `source_size`,
     `target`, `rate`, `copies` and `taken`, its size times its copies. A source's taken words miss its
-    target by at most half a document. Null texts have size 0. Repeated rows count each time.
+    target by at most half a document. Null texts have size 0. Repeated rows count each time. A text
+    of any length is counted and taken whole. Equal draws go to the lower id, and an empty table gives no
+    rows. A solve that does not converge is an error, never a mix that misses its constraints.
     """
     if budget < 0 or slack <= 0 or max_copies < 1 or max_copies != int(max_copies):
         raise ValueError("need budget >= 0, slack > 0 and a whole number of copies, at least 1")
@@ -167,7 +168,7 @@ def _balance(cells: DataFrame, targets: DataFrame, n: int, max_copies: int, slac
             length /= 4
         point = trial
     if point.residual > _TOLERANCE:
-        warnings.warn(f"the mix misses a constraint by a share of {point.residual:.1e}", RuntimeWarning, stacklevel=2)
+        raise ArithmeticError(f"after {_MAX_NEWTON_STEPS} steps the mix misses a constraint by {point.residual:.1e}")
     return point.sources.select(*columns, "tilt"), _rate(_exponent(centred, point.slopes), max_copies)
 
 
