@@ -3,14 +3,15 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCS, prose, with_clashing_columns
+from tests.llm.corpus import DOCS, prose, with_clashing_columns, write_rows
 from tests.support import assert_rows, rows_of
 from thawline.llm.personal_data import KINDS, SEED_KINDS, Bootstrap, find_personal_data
-from thawline.llm.queries import span_report
+from thawline.llm.queries import personal_data_report, span_report
 from thawline.llm.spans import redact
 
 
@@ -80,6 +81,46 @@ def test_trusted_patterns_discover_identifiers_which_vouch_for_further_patterns(
     assert 0.8 <= found[1][1][0]["confidence"] < found[0][1][0]["confidence"] < 1
 
 
+def plain_bootstrap(mentions, known):
+    """From (pattern, value) pairs and the seeds' (confidence, kind), those of all values, and the rounds taken."""
+    values_of, rounds = defaultdict(set), 0
+    for pattern, value in mentions:
+        values_of[pattern].add(value)
+    while True:
+        found = {}
+        for values in values_of.values():
+            agreeing, unknown = Counter(), values - known.keys()
+            for confidence, kind in map(known.get, values - unknown):
+                agreeing[kind] += confidence
+            for kind, support in agreeing.most_common(1):
+                conflicts = sum(known[value][1] != kind for value in values - unknown)
+                if (trust := support / (support + 2 * conflicts + 0.25 * len(unknown) + 2)) >= 0.8:
+                    found |= {value: max(found.get(value, ()), (trust, kind)) for value in unknown}
+        if not found:
+            return known, rounds
+        known, rounds = known | found, rounds + 1
+
+
+def test_the_query_follows_a_long_chain_of_patterns_as_a_plain_bootstrap_does(spark, tmp_path):
+    phones, mails = [f"+1 555 010 {n:04d}" for n in range(200)], [f"user{n}@example.org" for n in range(30)]
+    tiers = [phones, *([f"555 {size:03d} {n:04d}" for n in range(size)] for size in (120, 70, 40, 20, 8))]
+    words = "call dial ring fax text".split()
+    mentions = [(word, value) for word, *pair in zip(words, tiers, tiers[1:]) for tier in pair for value in tier]
+    mentions += [("mail", value) for value in [*mails, "jo[at]example"]]
+    mentions += [("contact", value) for value in [*mails, *phones[:30], "555 999 0000"]]
+    mentions += [("beep", value) for value in [*tiers[-1], "555 999 0001"]]
+    seeds = dict.fromkeys(phones, (1.0, "phone")) | dict.fromkeys(mails, (1.0, "email"))
+    known, rounds = plain_bootstrap(mentions, seeds)
+    assert rounds > 4 and not known.keys() & {"555 999 0000", "555 999 0001"}
+
+    def span(word, value):
+        return f"{known[value][1]}{'' if value in seeds else '_like'}:{len(word) + 1}:{len(word) + 1 + len(value)}"
+
+    found = personal_data_report(spark, write_rows(tmp_path, list(enumerate(map(" ".join, mentions)))))
+    expected = [span(word, value) if value in known else "" for word, value in mentions]
+    assert rows_of(found, "doc_id", "spans") == list(enumerate(expected))
+
+
 def test_redaction_merges_overlapping_spans(table):
     schema = "text string, spans array<struct<start int, end int, kind string>>"
     rows = [("😀 0123456789 z", [(2, 6, "card"), (4, 8, "phone"), (10, 12, "ip")]), ("clean", []), (None, [])]

@@ -7,6 +7,7 @@ is scored by the values it surrounds, and a value by the patterns that surround
 """
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,16 +45,18 @@ class Bootstrap:
     A pattern's confidence in a kind is `agreeing / (agreeing + conflict_weight * values of other
     kinds + unknown_weight * unknown values + doubt)`, over distinct values, so that copies of a text
     add no evidence. A discovered value agrees only as much as it is trusted itself.
+
+    Discovery goes on until a round finds no new value. `rounds` ends it sooner, and 0 leaves only the seeds.
     """
 
-    rounds: int = 3
+    rounds: int | None = None
     min_confidence: float = 0.8
     conflict_weight: float = 2.0
     unknown_weight: float = 0.25
     doubt: float = 2.0
 
     def __post_init__(self) -> None:
-        if self.rounds < 0 or not 0.5 < self.min_confidence < 1 or self.doubt <= 0:
+        if (self.rounds or 0) < 0 or not 0.5 < self.min_confidence < 1 or self.doubt <= 0:
             raise ValueError("need rounds >= 0, 0.5 < min_confidence < 1 and doubt > 0")
 
     @property
@@ -68,7 +71,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
     Seeds have a kind of `SEED_KINDS` and confidence 1. A discovered identifier has the kind
     `<seed kind>_like`, is marked wherever it occurs, and never overlaps a seed. Null and empty texts
-    have no spans. Repeated rows get the same spans, and ids may be null.
+    have no spans. Repeated rows get the same spans, and ids may be null. A text of any length is scanned
+    whole. Of equally trusted kinds the last by name wins. An empty table gives no rows.
     """
     mentions = materialize(find_mentions(docs))
     discovered = discover_identifiers(mentions, settings).withColumn("kind", F.concat("kind", F.lit("_like")))
@@ -117,7 +121,7 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     seeds = mentions.where(F.col("kind") != _OPEN).groupBy("value").agg(F.min("kind").alias("kind"))
     state = LoopState(mentions.sparkSession)
     known = state.replace(seeds.withColumns({"confidence": F.lit(1.0), "round": F.lit(0)}))
-    for number in range(1, settings.rounds + 1):
+    for number in islice(count(1), settings.rounds):
         trusted = score_patterns(graph, known, settings).where(F.col("confidence") >= settings.min_confidence)
         extracted = join_by_key(join_by_key(graph, trusted, "pattern"), known.select("value"), "value", "anti")
         # The patterns of one mention overlap and are no independent evidence, so the best one counts.
