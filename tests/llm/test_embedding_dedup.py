@@ -87,3 +87,12 @@ def test_the_query_matches_its_sql(spark, tmp_path):
     embedding = pa.array(vectors, pa.list_(pa.float32()))
     folder = write_table(tmp_path, "embeddings", vec_id=random.permutation(len(vectors)), embedding=embedding)
     assert_rows(queries.embedding_groups(spark, folder), sql_over(folder, "embeddings", queries_sql.EMBEDDING_GROUPS))
+
+
+def test_very_long_vectors_are_compared_whole(table):
+    random = np.random.default_rng(7)
+    first = units(random.normal(size=(1, 20_000)))
+    same_start = first * np.where(np.arange(20_000) < 18_000, 1, -1)
+    vectors = np.vstack([first, at_cosine(first, 0.999, random), same_start]).tolist()
+    found = similar_embeddings(table(VECTORS, enumerate(vectors)))
+    assert rows_of(found, "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0)]

@@ -1,11 +1,12 @@
 """Exact deduplication, by hand and against SQL."""
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import CLASHING, DOCS, plan_text, sql_over, with_clashing_columns
+from tests.llm.corpus import CLASHING, DOCS, plan_text, sql_over, with_clashing_columns, write_rows
 from tests.support import assert_rows, data_dir, rows_of
 from thawline.llm import queries, queries_sql
 from thawline.llm.exact_dedup import drop_exact_copies, exact_copies, merge_runs, normalized
@@ -85,3 +86,13 @@ def test_the_query_matches_its_sql(spark):
     folder = data_dir("sf0.001")
     expected = sql_over(folder, "documents", queries_sql.EXACT_DUPLICATE_GROUPS)
     assert_rows(queries.exact_duplicate_groups(spark, folder), expected)
+
+
+def test_the_query_equals_comparing_all_texts(spark, tmp_path):
+    rows = [row for row in ROWS if row[0] is not None]
+    rows += [(300 - n, "ab"[n % 2] + " \t\n"[: n % 4] + "c" * (n % 5)) for n in range(100)]
+    plain, expected = [(doc, re.sub(rb"\s+", b" ", (text or "").encode())) for doc, text in rows], []
+    for doc, text in plain:
+        equal = [other for other, its_text in plain if its_text == text]
+        expected.append((doc, min(equal), len(equal), doc == min(equal), hashlib.sha256(text).hexdigest()))
+    assert_rows(queries.exact_duplicate_groups(spark, write_rows(tmp_path, rows)), expected)

@@ -1,5 +1,6 @@
 """The character models against the textbook formula, and identification by held-out accuracy."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.llm.corpus import CLASHING, DOCS, LABELLED_DOCS, prose, sql_over, with_clashing_columns
+from tests.llm.corpus import CLASHING, DOCS, LABELLED_DOCS, prose, sql_over, with_clashing_columns, write_rows
 from tests.support import assert_rows, data_dir, rows_of
 from thawline.llm import kneser_ney, queries
 from thawline.llm.kneser_ney import CharacterModel, grams_of, symbol_table
@@ -120,3 +121,22 @@ def test_the_query_is_accurate_on_the_held_out_quarter(spark):
     found = rows_of(queries.language_report(spark, folder), "doc_id", "held_out", "lang_pred", "rejected")
     assert [row[:2] for row in found] == [(doc, zlib.crc32(str(doc).encode()) % 4 == 2) for doc in sorted(labels)]
     assert np.mean([lang == labels[doc] and not rejected for doc, held, lang, rejected in found if held]) > 0.98
+
+
+def test_the_query_predicts_as_the_textbook_models_do_and_gives_a_tie_to_the_first_name(spark, tmp_path):
+    def grams(text):
+        padded = f"\0\0 {text} "
+        return [padded[start : start + 4] for start in range(len(padded) - 3)]
+
+    def bits(text, lang):
+        return np.mean([-math.log2(textbook_probability(counts[lang], gram)) for gram in grams(text)])
+
+    # Two labels have the same text, so their models tie. The held-out rows have a label that must not be learned.
+    lessons = {lang: prose(0, 60, lang) for lang in LEARNED} | {"southern": prose(0, 60, "south")}
+    counts = {lang: Counter(grams(text)) for lang, text in lessons.items()}
+    taught, held = ([doc for doc in range(60) if (zlib.crc32(b"%d" % doc) % 4 == 2) == side] for side in (False, True))
+    unseen = [(doc, f"{prose(doc, 2, LEARNED[doc % 3])} {prose(doc, 2, LEARNED[doc % 2])}", "leak") for doc in held]
+    report = queries.language_report(spark, write_rows(tmp_path, [*zip(taught, lessons.values(), lessons), *unseen]))
+    expected = [(doc, *min((bits(text, lang), lang) for lang in lessons)) for doc, text, _ in unseen]
+    assert {lang for *_, lang in expected} == set(LEARNED)
+    assert_rows(report.where("held_out").select("doc_id", "bits", "lang_pred"), expected, tolerance=1e-5)

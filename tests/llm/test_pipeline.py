@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, plan_text, prose, write_table
-from tests.support import rows_of
+from tests.llm.corpus import CLASHING, plan_text, prose, write_rows, write_table
+from tests.support import assert_rows, rows_of
 from thawline.llm.queries import on_all_cores, read_table
 from thawline.sources.scratch import materialize
 
@@ -43,6 +43,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert len(ids) == 4 * n_tokens > 0 and decoded == hashlib.sha256(rows[doc][0].encode()).hexdigest()
 
 
+def test_empty_and_very_long_texts_and_repeated_ids_pass_through_all_stages(spark, tmp_path):
+    staying = [*((n, prose(n, 100)) for n in range(30)), (0, prose("other", 100)), (None, prose("long", 100_000))]
+    rows = [(*row, "north", "a") for row in [*staying, staying[1], (40, ""), (41, None)]]
+    result = corpus_pipeline.run(spark, write_rows(tmp_path, rows))
+    expected = [(doc, hashlib.sha256(text.encode()).hexdigest()) for doc, text in staying]
+    assert_rows(result.select("doc_id", "decoded_sha256"), expected)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and result.isEmpty()

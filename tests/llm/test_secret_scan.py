@@ -7,9 +7,9 @@ import time
 
 import pytest
 
-from tests.llm.corpus import DOCS, plan_text, prose, with_clashing_columns
+from tests.llm.corpus import DOCS, plan_text, prose, with_clashing_columns, write_rows
 from tests.support import assert_rows, rows_of
-from thawline.llm.queries import span_report
+from thawline.llm.queries import secret_report, span_report
 from thawline.llm.secret_scan import FORMAT_KINDS, KINDS, find_secrets, secret_spans
 
 PLAIN_FORMATS = {
@@ -47,6 +47,23 @@ def test_the_formats_equal_plain_leftmost_matching(table):
     assert_rows(span_report(found, FORMAT_KINDS, KINDS).drop("spans"), [plain_report(*row) for row in rows])
 
 
+def test_the_query_marks_the_literals_that_running_the_program_puts_into_a_password(spark, tmp_path):
+    draw, texts, expected = random.Random(0), [], []
+    for _ in range(300):
+        text, values, passwords = "", {}, ""
+        for line in range(draw.randint(1, 8)):
+            name = draw.choice(["a", "b", "c", "db_pwd"])
+            terms = [draw.choice([*values, f'"Zq8!mv2#L{line}{n}"']) for n in range(draw.randint(1, 3))]
+            text += f"{name} = {' + '.join(terms)}\n"
+            values[name] = "".join(values.get(term, term) for term in terms)
+            passwords += values[name] if name == "db_pwd" else ""
+        reached = (match for match in re.finditer("Zq8!mv2#L..", text) if match[0] in passwords)
+        texts.append(text)
+        expected.append(",".join(f"literal:{match.start()}:{match.end()}" for match in reached))
+    found = secret_report(spark, write_rows(tmp_path, list(enumerate(texts))))
+    assert rows_of(found, "doc_id", "spans") == list(enumerate(expected))
+
+
 def test_added_spans_are_listed_among_the_others(table):
     found = find_secrets(table(DOCS, [(1, '😀 a = "Zq8!mv2#Lp"\npwd = a # 0123456789abcdef')]))
     assert rows_of(span_report(found, FORMAT_KINDS, KINDS), "spans") == [("literal:7:17,hex:29:45",)]

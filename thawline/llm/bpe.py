@@ -73,7 +73,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, rou
 
     `ids` is an array, or with `packed` the ids as little-endian 32-bit integers. `round_trip` adds
     `decoded`, the ids turned back into text. The string of a special token becomes that token. A null
-    text is empty. Rows are independent, so repeated rows and null ids are nothing special.
+    text is empty. Rows are independent, so repeated rows and null ids are nothing special. A text of
+    any length is encoded whole, and an empty table gives no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,7 +82,8 @@ def format_conversations(
 
     No row is dropped: after a misplaced turn the machine goes on from that turn's role. Turns are
     ordered by number, null last, then by role and text; repeated rows repeat. A null role or text is
-    empty, and the rows without a `conv_id` are one conversation.
+    empty, and the rows without a `conv_id` are one conversation. A text of any length is rendered whole,
+    and an empty table gives no rows.
     """
     block = F.coalesce(F.floor(F.col("turn") / piece_turns), F.lit(2**63 - 1))
     key = F.struct("conv_id", block.alias("block"))

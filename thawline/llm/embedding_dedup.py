@@ -44,7 +44,8 @@ def similar_embeddings(
     `component_id` (the smallest id reachable) and `kept`. A vector that is null, empty or zero, or
     holds a null or a number that is not finite, links with nothing, and vectors of different lengths
     never link. A row without an id links with nothing, is kept and has a null component. Repeated
-    rows link with each other; rows that share an id share its component.
+    rows link with each other; rows that share an id share its component. Vectors may have any length,
+    and an empty table gives no rows.
     """
     if not (-1 < unrelated < threshold and 0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("need -1 < unrelated < threshold, 0 < threshold < 1 and 0 < recall < 1")

@@ -37,7 +37,8 @@ def exact_copies(docs: DataFrame, *, fan_in: int = 4, digest: Callable[[Column],
 
     Returns one row per row of `docs`: `doc_id`, `keep_id` (the smallest id of its group),
     `group_size`, `kept` and the hex `digest`. Null and empty texts form one group. A repeated row
-    counts each time. A null id loses to any other. `fan_in` is a power of two.
+    counts each time. A null id loses to any other. A text of any length is digested whole, and an empty
+    table gives no rows. `fan_in` is a power of two.
     """
     return _groups(docs, fan_in, digest).drop("text_key")
 

@@ -77,7 +77,8 @@ def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
     Only the text is looked at. `score` is the winner's share of the tempered likelihoods, from 0 to 1;
     a tie goes to the first language by name. A rejected text still names its nearest language. A
     text that is null or has no letter is `und` with score 0 and rejected, as is every text if no
-    language was learned. A language none of whose texts was set aside rejects nothing.
+    language was learned. A language none of whose texts was set aside rejects nothing. A text of any
+    length is scored whole, repeated rows get the same result, and an empty table gives no rows.
     """
     fitted = _with_fit(docs, languages.models, "doc_id")
     rejected = _rejected(F.col("fit"), languages).alias("rejected")

@@ -92,7 +92,8 @@ def find_secrets(docs: DataFrame, *, min_confidence: float = 0.5) -> DataFrame:
 
     Matches of `FORMAT_KINDS` have confidence 1. A `literal` is one that reaches a sensitive name and
     lies in no such match. Null and empty texts have no spans. Each row is scanned on its own, without
-    a shuffle, so repeated rows and null ids are nothing special.
+    a shuffle, so repeated rows and null ids are nothing special. A text of any length is scanned whole.
+    Spans with the same start come in the order of `KINDS`. An empty table gives no rows.
     """
 
     @F.arrow_udf("array<struct<start int, end int, kind string, confidence double>>")
