@@ -23,29 +23,50 @@ from thawline.sources.scratch import LoopState, frees_unread_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the documents that fit none of them."""
+    """Learn the languages of the labelled documents, and drop the documents that fit none of them.
+
+    A text that is null, empty or without a letter fits none, and without any label no text does. A null
+    `lang` only keeps a row out of the training. Long texts are scored whole, and repeated rows stay or go
+    together. An empty table stays empty.
+    """
     docs = _prepared(spark, docs)
     return drop_rejected(docs, fit_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that differ in white space at most, keep the one with the smallest id."""
+    """Of documents that differ in white space at most, keep the one with the smallest id.
+
+    Null and empty texts are one group, and a null id loses. Long texts are compared whole. Of repeated
+    rows one stays, while different texts under one id all do. An empty table stays empty.
+    """
     return drop_exact_copies(_prepared(spark, docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a similarity of 0.8 in five-word shingles, keep the document with the smallest id."""
+    """Of each group linked by a similarity of 0.8 in five-word shingles, keep the document with the smallest id.
+
+    Rows with a null id or with a null or wordless text stay. Long texts are shingled whole. Rows that
+    share an id, repeated ones too, stay or go together. An empty table stays empty.
+    """
     return drop_near_duplicates(_prepared(spark, docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. The number of words stays."""
+    """Repeat or leave out documents until the sources have their weights. The number of words stays.
+
+    A null source is a source, and null and empty texts have no words. A long text is taken whole or not
+    at all. Repeated rows count each time. An empty table stays empty.
+    """
     docs = _prepared(spark, docs)
     return mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids as little-endian 32-bit integers, with a digest of the text that they decode to."""
+    """Each row's token ids as little-endian 32-bit integers, with a digest of the text that they decode to.
+
+    Null and empty texts have no tokens, and long ones are encoded whole. Repeated rows repeat, and an
+    empty table gives no rows.
+    """
     encoded = bpe.encode(_prepared(spark, docs), load_vocabulary(), packed=True, round_trip=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
