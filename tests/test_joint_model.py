@@ -82,9 +82,9 @@ def test_the_descent_takes_exactly_the_synchronous_steps(table, spark_settings,
 
     prior = vectors_of(training.start.docs)[1]
     expected = vectors_of(training.start.users)[1], prior
-    pieces = rows_of(draw_batches(cells, cells, embeddings, schedule), "step", "user_id", "doc_id")
+    samples = np.array(rows_of(draw_batches(cells, cells, embeddings, schedule).samples(), "step", "user_id", "doc_id"))
     for step in range(schedule.steps):
-        batch = tuple(np.hstack([piece[1:] for piece in pieces if piece[0] == step]))
+        batch = tuple(samples[samples[:, 0] == step, 1:].T)
         expected = dense.joint_step(edits, expected, prior, batch, schedule.rate_at(step), STRICT)
     assert vectors_of(model.users)[1] == approx(expected[0], abs=2e-6)
     assert vectors_of(model.docs)[1] == approx(expected[1], abs=2e-6)
@@ -118,8 +118,8 @@ def two_nodes(table):
     schedule = Schedule(steps=3, rate=0.01)
     descent = Descent([Objective(prior_weight=1.0, overlap_weight=0.5)], schedule, dims=2, first_doc=1, n_tasks=3)
     nodes = table("node long, watched boolean, vec array<double>", [(0, True, [1.0, 0.0]), (1, False, [0.6, 0.8])])
-    agendas = make_agendas(table("step int, user long, doc long, edits long", [(0, 0, 1, 20), (2, 0, 1, 5)]), schedule)
-    return descent, materialize(with_agendas(descent.first_state(nodes), agendas, 0))
+    samples = table("step int, user_id long, doc_id long, edits long", [(0, 0, 1, 20), (2, 0, 1, 5)])
+    return descent, materialize(with_agendas(descent.first_state(nodes), make_agendas([samples], schedule), 0))
 
 
 def test_a_step_moves_rows_of_nodes_as_worked_by_hand(two_nodes):

@@ -82,7 +82,7 @@ def test_a_late_pass_of_the_core_filter_does_not_shuffle_the_cells(spark, spark_
 
 def test_only_cells_in_proportion_to_the_draws_reach_the_sampler(skewed_cells):
     schedule = Schedule(steps=2, batch_cells=500, batch_pairs=0)
-    assert 1_000 < batches.lowest_cells(skewed_cells, 60_000, 1_000, schedule.seed).count() < 3_200
+    assert 1_000 < batches.draw_batches(*[skewed_cells] * 3, schedule).candidates.count() < 2_400
     drawn = batches.sample_training_cells(skewed_cells, schedule).groupBy("step")
     for _, distinct, of_hot_doc in drawn.agg(F.count_distinct("user_id"), F.count_if(F.col("doc_id") == 0)).collect():
         assert distinct == 500 and of_hot_doc == pytest.approx(500 / 3, abs=40)

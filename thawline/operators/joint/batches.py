@@ -1,17 +1,16 @@
-"""The training batches of all steps, drawn in one pass over the cells.
-
-A batch is stored in pieces of consecutive slots: rows of (`step`, `source`, `first_slot`) with the
-parallel arrays `user_id`, `doc_id` and `edits`. The draws depend on the seed and the data, not on
-row order or partitioning.
+"""The training batches of all steps, drawn at once.
 
 Every step draws places among all cells, independently of the other steps. Which cell stands at a
 place is arbitrary, so it is decided afterwards: the k-th of the distinct places that were drawn in a
 block gets the block's cell with the k-th lowest hash. Only cells with a low hash are ever needed, so
 the shuffle follows the draws and not the size of the matrix.
+
+The draws depend on the seed and the data, not on row order or partitioning.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,73 +25,91 @@ from thawline.operators.sampling import PAIR
 from thawline.session import concurrently
 from thawline.sources.scratch import materialize
 
-SAMPLE_FIELDS = ("user_id", "doc_id", "edits")
+_SAMPLE_FIELDS = ("user_id", "doc_id", "edits")
 
 _BLOCK_DRAWS = 1_250_000
-_MIN_BLOCKS = 8
-_SCRAP_SLOTS, _PIECE_SLOTS = 100, 65_536
-
+_MIN_BLOCKS = 4
 _HASH_RANGE = 2**62
 
 # A block keeps this many deviations, and cells, beyond its expected draws. It falls short once in 1e16 times.
 _SPARE_DEVIATIONS, _SPARE_CELLS = 12, 100
 
 
-def draw_batches(cells: DataFrame, users: DataFrame, docs: DataFrame, schedule: Schedule) -> DataFrame:
-    """For each step: distinct edited cells, then pairs of any of the `users` and `docs`.
+@dataclass(frozen=True)
+class Batches:
+    """For each step: distinct edited cells, and then uniform pairs.
 
-    The cells are read several times, so pass a stored table.
+    `places` lists what each step drew in each block, and `candidates` holds the cells that may stand
+    there. `pairs` has rows of `step`, `slot`, `user_id`, `doc_id` and `edits`.
     """
-    n_cells = cells.count()
+
+    places: DataFrame
+    n_blocks: int
+    candidates: DataFrame
+    pairs: DataFrame
+
+    def edited(self) -> DataFrame:
+        """The drawn cells in runs: `step`, the first `slot`, and the parallel arrays `user_id`, `doc_id`, `edits`."""
+
+        def look_up(requests: pa.Table, block: pa.Table) -> pa.Table:
+            places = requests["places"].combine_chunks()
+            offsets = np.append(0, np.cumsum(places.value_lengths().to_numpy())).astype(np.int32)
+            coded = places.flatten().dictionary_encode()
+            ranks = coded.dictionary.to_numpy().argsort().argsort()[coded.indices.to_numpy()]
+            drawn = block.sort_by([(key, "ascending") for key in ("hash", *PAIR)]).select(_SAMPLE_FIELDS).take(ranks)
+            samples = {name: pa.ListArray.from_arrays(offsets, drawn[name].to_numpy()) for name in _SAMPLE_FIELDS}
+            return pa.table({"step": requests["step"], "slot": requests["slot"], **samples})
+
+        sides = self.places, self.candidates
+        requests, blocks = (side.repartitionById(self.n_blocks, "block").groupBy("block") for side in sides)
+        schema = "step int, slot int, user_id array<long>, doc_id array<long>, edits array<long>"
+        return requests.cogroup(blocks).applyInArrow(look_up, schema)
+
+    def samples(self) -> DataFrame:
+        """One row per sample: `step`, `slot`, `user_id`, `doc_id`, `edits` and its `source`."""
+        runs = self.edited().select("step", "slot", F.posexplode(F.arrays_zip(*_SAMPLE_FIELDS)))
+        edited = runs.select("step", (F.col("slot") + F.col("pos")).alias("slot"), "col.*")
+        uniform = self.pairs.withColumn("source", F.lit("uniform"))
+        return edited.withColumn("source", F.lit("nonzero")).unionByName(uniform)
+
+
+def draw_batches(cells: DataFrame, users: DataFrame, docs: DataFrame, schedule: Schedule) -> Batches:
+    """Draw edited cells, and pairs of any of the `users` and `docs`. Pass the cells as a stored table."""
+    spark, n_cells = cells.sparkSession, cells.count()
     per_step = min(schedule.batch_cells, n_cells)
-    edited, user_index, doc_index = concurrently(
-        cells.sparkSession,
-        lambda: _draw_cells(cells, n_cells, per_step, schedule),
+    n_draws = per_step * schedule.steps
+    n_blocks = max(_MIN_BLOCKS, math.ceil(n_draws / _BLOCK_DRAWS))
+    hashed = cells.select(
+        *_SAMPLE_FIELDS,
+        F.pmod(F.xxhash64(*PAIR), F.lit(n_blocks)).cast("int").alias("block"),
+        random_below(_HASH_RANGE, schedule.seed, "cell_order", *PAIR).alias("hash"),
+    )
+    wanted = n_draws + _SPARE_DEVIATIONS * math.isqrt(n_draws * n_blocks) + _SPARE_CELLS * n_blocks
+    candidates, sizes, user_index, doc_index = concurrently(
+        spark,
+        lambda: materialize(hashed.where(F.col("hash") < _HASH_RANGE * wanted // max(n_cells, wanted))),
+        lambda: dict(hashed.groupBy("block").count().collect()),
         lambda: dense_index(users, "user_id", "user_idx"),
         lambda: dense_index(docs, "doc_id", "doc_idx"),
     )
-    uniform = _draw_pairs(cells, user_index, doc_index, per_step, schedule)
-    return edited.withColumn("source", F.lit("nonzero")).unionByName(uniform.withColumn("source", F.lit("uniform")))
+    starts = np.cumsum([0, *(sizes.get(block, 0) for block in range(n_blocks))])
+    places = _draw_places(spark.range(schedule.steps), starts, per_step, schedule.seed)
+    return Batches(places, n_blocks, candidates, _draw_pairs(cells, user_index, doc_index, per_step, schedule))
 
 
 def sample_training_cells(
     cells: DataFrame, schedule: Schedule = Schedule(steps=1), objective: Objective = Objective()
 ) -> DataFrame:
-    """`draw_batches` with one row per sample, and its `preference` and `confidence`."""
-    pieces = draw_batches(cells, cells, cells, schedule)
-    samples = pieces.select("*", F.posexplode(F.arrays_zip(*SAMPLE_FIELDS)).alias("offset", "sample"))
-    edits = F.col("sample.edits")
-    return samples.select(
-        "step",
-        (F.col("first_slot") + F.col("offset")).alias("slot"),
-        "source",
-        "sample.*",
-        (edits > 0).cast("int").alias("preference"),
-        objective.confidence(edits).alias("confidence"),
-    )
-
+    """The samples of `draw_batches`, each with its `preference` and `confidence`."""
+    edits = F.col("edits")
+    samples = draw_batches(cells, cells, cells, schedule).samples().select("step", "slot", "source", *_SAMPLE_FIELDS)
+    return samples.withColumns({"preference": (edits > 0).cast("int"), "confidence": objective.confidence(edits)})
 
-def lowest_cells(cells: DataFrame, n_cells: int, n_draws: int, seed: int) -> DataFrame:
-    """The cells whose `hash` is low enough for one of `n_draws` draws to fall to them, and a few more."""
-    n_blocks = _count_blocks(n_draws)
-    wanted = n_draws + _SPARE_DEVIATIONS * math.isqrt(n_draws * n_blocks) + _SPARE_CELLS * n_blocks
-    hashed = cells.withColumn("hash", random_below(_HASH_RANGE, seed, "cell_order", *PAIR))
-    return hashed.where(F.col("hash") < _HASH_RANGE * wanted // max(n_cells, wanted))
-
-
-def _count_blocks(n_draws: int) -> int:
-    return max(_MIN_BLOCKS, math.ceil(n_draws / _BLOCK_DRAWS))
 
+def _draw_places(steps: DataFrame, starts: np.ndarray, per_step: int, seed: int) -> DataFrame:
+    """Draw distinct places among all cells for each step, and list them by the block of cells that holds them."""
 
-def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedule) -> DataFrame:
-    """Draw places among all cells, and send each place to the hashed block of cells that holds it."""
-    seed, n_draws = schedule.seed, per_step * schedule.steps
-    n_blocks = _count_blocks(n_draws)
-    blocks = cells.select(*PAIR, "edits", F.pmod(F.xxhash64(*PAIR), F.lit(n_blocks)).cast("int").alias("block"))
-    sizes = dict(blocks.groupBy("block").count().collect())
-    starts = np.cumsum([0, *(sizes.get(block, 0) for block in range(n_blocks))])
-
-    def draw_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in (step for batch in batches for step in batch["id"].to_pylist()):
             random = np.random.default_rng([seed, step])
             places = np.sort(random.choice(starts[-1], per_step, replace=False, shuffle=False))
@@ -103,29 +120,12 @@ def _draw_cells(cells: DataFrame, n_cells: int, per_step: int, schedule: Schedul
                 {
                     "step": np.full(len(hit), step, np.int32),
                     "block": hit.astype(np.int32),
-                    "first_slot": bounds[hit].astype(np.int32),
+                    "slot": bounds[hit].astype(np.int32),
                     "places": pa.ListArray.from_arrays(np.append(bounds[hit], per_step).astype(np.int32), within),
                 }
             )
 
-    def look_up(requests: pa.Table, block: pa.Table) -> pa.Table:
-        places = requests["places"].combine_chunks()
-        offsets = np.append(0, np.cumsum(places.value_lengths().to_numpy())).astype(np.int32)
-        ranks = np.unique_inverse(places.flatten().to_numpy()).inverse_indices
-        drawn = block.sort_by([(key, "ascending") for key in ("hash", *PAIR)]).take(ranks)
-        samples = {name: pa.ListArray.from_arrays(offsets, drawn[name].to_numpy()) for name in SAMPLE_FIELDS}
-        return pa.table({"step": requests["step"], "first_slot": requests["first_slot"], **samples})
-
-    requests = cells.sparkSession.range(schedule.steps).mapInArrow(
-        draw_places, "step int, block int, first_slot int, places array<long>"
-    )
-    sides = requests, lowest_cells(blocks, n_cells, n_draws, seed)
-    requests, blocks = (side.repartitionById(n_blocks, "block").groupBy("block") for side in sides)
-    pieces = requests.cogroup(blocks).applyInArrow(
-        look_up, "step int, first_slot int, user_id array<long>, doc_id array<long>, edits array<long>"
-    )
-    # With very many blocks, each yields only scraps of a step. Gathering them keeps later work in bulk.
-    return pieces.hint("rebalance", "step") if per_step < _SCRAP_SLOTS * n_blocks else pieces
+    return steps.mapInArrow(draw, "step int, block int, slot int, places array<long>")
 
 
 def _draw_pairs(
@@ -142,9 +142,4 @@ def _draw_pairs(
     )
     # Stored, the pairs have a known size, so the cells can be narrowed to them without a shuffle.
     pairs = materialize(decode_ids(draws, user_index, doc_index))
-    pairs = pairs.join(materialize(cells.join(pairs, PAIR, "semi")), PAIR, "left").fillna({"edits": 0})
-    pieces = pairs.groupBy("step", F.floor(F.col("slot") / _PIECE_SLOTS)).agg(
-        F.min("slot").alias("first_slot"),
-        F.sort_array(F.collect_list(F.struct("slot", *SAMPLE_FIELDS))).alias("samples"),
-    )
-    return pieces.select("step", "first_slot", *(F.col("samples")[name].alias(name) for name in SAMPLE_FIELDS))
+    return pairs.join(materialize(cells.join(pairs, PAIR, "semi")), PAIR, "left").fillna({"edits": 0})

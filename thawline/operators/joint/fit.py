@@ -23,16 +23,17 @@ from thawline.operators.joins import join_by_key
 from thawline.operators.joint.agenda import job_steps
 from thawline.operators.joint.settings import Objective
 from thawline.operators.joint.step import SUBTOTAL, Descent, with_agendas
-from thawline.operators.joint.training import UNWEIGHED_BATCHES, Training, count_tasks, idle_rows
+from thawline.operators.joint.training import Training, count_tasks, idle_rows
+from thawline.operators.sampling import PAIR
 from thawline.session import concurrently, with_settings
 from thawline.sources.scratch import LoopTable, materialize, reopen
 from thawline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# All steps have equal stages of known size, which need no adapting and can share their compiled code.
-# Their shuffle files are of no use once the state is stored, and its numbers do not compress.
-_CHAIN_SETTINGS = UNWEIGHED_BATCHES | {
+# All steps have equal stages of known size. They need no adapting and no weighing of rows, and can share their
+# compiled code. Their shuffle files are of no use once the state is stored, and its numbers do not compress.
+_CHAIN_SETTINGS = {
     "parquet.enable.dictionary": "false",
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
@@ -40,6 +41,7 @@ _CHAIN_SETTINGS = UNWEIGHED_BATCHES | {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.exchange.reuse": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     "spark.sql.parquet.compression.codec": "uncompressed",
     "spark.sql.ui.explainMode": "simple",
 }
@@ -121,9 +123,9 @@ def _losses(done: int, state: DataFrame, training: Training, descent: Descent) -
         yield pa.record_batch({"sums": to_packed(sum(map(measure, batches), np.zeros(shape))[None])})
 
     edited = training.watched_cells
-    for end, vector in (USER, "p"), (DOC, "q"):
+    for end, vector in zip(PAIR, "pq"):
         edited = join_by_key(edited, state.selectExpr(f"node AS {end}", f"vec AS {vector}"), end)
-    rows = state.where(f"node != {SUBTOTAL}").unionByName(edited.drop(USER, DOC), allowMissingColumns=True)
+    rows = state.where(f"node != {SUBTOTAL}").unionByName(edited.drop(*PAIR), allowMissingColumns=True)
     subtotals = rows.coalesce(descent.n_tasks).mapInArrow(subtotal, "sums binary").toArrow()["sums"]
     sums = from_packed(subtotals.combine_chunks(), np.float64, shape).sum(axis=0)
 

@@ -1,6 +1,6 @@
 """What is made once before a descent: the prior, the start, and the batches of all steps.
 
-Drawing the batches first shows which users and docs will ever be sampled. Only those, and the ones
+Drawing the batches first shows which users and docs can ever be sampled. Only those, and the ones
 that the loss is watched on, become nodes. The cost of a step so follows the batches, not the model.
 
 The idle docs still feel the overlap penalty and add to Q'Q. That penalty is one linear map for all
@@ -9,7 +9,7 @@ the same combination of the stand-ins throughout.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,20 +20,17 @@ from thawline.operators.activity import DOC, USER
 from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior
 from thawline.operators.joins import keep_ids
 from thawline.operators.joint.agenda import MAX_NODES, make_agendas
-from thawline.operators.joint.batches import SAMPLE_FIELDS, draw_batches
+from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.objective import LOSS_DOC_SHARE, LOSS_USER_SHARE, init_user_factors, loss_sample
 from thawline.operators.joint.settings import Schedule
 from thawline.operators.matrix import encode_ids
 from thawline.operators.ordering import dense_index
-from thawline.session import concurrently, with_settings
-from thawline.sources.scratch import materialize, reopen
+from thawline.session import concurrently
+from thawline.sources.scratch import materialize
 
 _FEWEST_TASKS = 2
 _TASK_VECTORS = 14_000
 
-# Rows of a known size need not be weighed one by one on their way into an Arrow batch.
-UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
-
 # Directions in which the idle docs have less than this share of their largest variance are rounding noise.
 _NOISE = 1e-12
 
@@ -43,8 +40,8 @@ class Training:
     """All that a descent needs besides its objective, so that several objectives can share it.
 
     `start` holds the first vectors, marked `watched`, with their `node` or null; the docs' are the
-    prior. Users are numbered first, then from `first_doc` the `stand_ins`, then the docs. `watched_cells`
-    holds the nodes `user` and `doc` with their `edits`, and `agendas` holds the samples by node.
+    prior. Users are numbered first, then from `first_doc` the `stand_ins`, then the docs. `agendas`
+    holds the samples by node, and `watched_cells` has nodes in place of ids.
     """
 
     schedule: Schedule
@@ -83,16 +80,16 @@ def prepare_training(
     def mark_watched(factors: DataFrame, kind: str, share: float) -> DataFrame:
         return factors.withColumn("watched", loss_sample(factors, kind, share, schedule.seed))
 
-    pieces, first_users, first_docs = concurrently(
+    batches, first_users, first_docs = concurrently(
         spark,
-        lambda: materialize(draw_batches(edited, user_ids, prior, schedule)),
+        lambda: draw_batches(edited, user_ids, prior, schedule),
         lambda: mark_watched(materialize(init_user_factors(user_ids, n_topics, schedule.seed)), USER, LOSS_USER_SHARE),
         lambda: mark_watched(prior, DOC, LOSS_DOC_SHARE),
     )
 
     def number_active(factors: DataFrame, key: str) -> tuple[DataFrame, int]:
-        active = factors.where("watched").select(key).union(pieces.select(F.explode(key)))
-        numbers = dense_index(active, key, "node")
+        drawn = batches.candidates.select(key).union(batches.pairs.select(key).distinct())
+        numbers = dense_index(factors.where("watched").select(key).union(drawn), key, "node")
         return numbers, numbers.count()
 
     (user_nodes, n_users), (doc_nodes, n_docs) = concurrently(
@@ -102,15 +99,14 @@ def prepare_training(
     if n_nodes > MAX_NODES:
         raise ValueError(f"{n_nodes} users and docs were drawn, but a descent can move only {MAX_NODES}")
 
-    def between_nodes(pairs: DataFrame, *carried: str) -> DataFrame:
-        numbered = encode_ids(pairs, user_nodes.toDF("user_id", USER), doc_nodes.toDF("doc_id", DOC))
-        return numbered.select(USER, DOC, "edits", *carried)
+    def between_nodes(rows: DataFrame) -> DataFrame:
+        numbered = encode_ids(rows, user_nodes.toDF("user_id", USER), doc_nodes.toDF("doc_id", DOC))
+        return numbered.withColumns({"user_id": F.col(USER), "doc_id": F.col(DOC)}).drop(USER, DOC)
 
-    samples = between_nodes(pieces.select("step", F.inline(F.arrays_zip(*SAMPLE_FIELDS))), "step")
-    samples = reopen(samples, with_settings(spark, UNWEIGHED_BATCHES))
+    batches = replace(batches, candidates=between_nodes(batches.candidates), pairs=between_nodes(batches.pairs))
     agendas, *numbered = concurrently(
         spark,
-        lambda: materialize(make_agendas(samples, schedule), partition_by="job", reader=spark),
+        lambda: materialize(make_agendas([batches.edited(), batches.pairs], schedule), partition_by="job"),
         lambda: materialize(first_users.join(user_nodes, "user_id", "left")),
         lambda: materialize(first_docs.join(doc_nodes, "doc_id", "left")),
     )
