@@ -1,12 +1,15 @@
 """Top docs by inner product, against scoring every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.dense import unit_rows
-from tests.support import assert_rows, rows_of
+from tests.dense import doc_vectors, unit_rows
+from tests.support import assert_rows, data_dir, rows_of
+from thawline.functions.arrow import to_vectors
 from thawline.operators.cluster_search import approx_top_docs, calibration_users
 from thawline.operators.scoring import DocBlocks, Tiling, top_docs
+from thawline.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +37,7 @@ def frames(table, problem):
 def brute_force(users, docs, excluded, k):
     rows = []
     for user, scores in enumerate((users @ docs.T).round(9)):
-        order = [doc for doc in np.argsort(-scores, kind="stable") if (user, doc) not in excluded]
+        order = [doc for doc in np.argsort(-scores, kind="stable")[: k + len(excluded)] if (user, doc) not in excluded]
         rows += [(user, pos, doc, scores[doc]) for pos, doc in enumerate(order[:k], 1)]
     return rows
 
@@ -69,6 +72,21 @@ def test_most_blocks_of_clustered_unit_vectors_are_skipped_and_the_lists_stay_ex
     assert np.mean(visits) < 0.25 * blocks.docs.select("block").distinct().count()
 
 
+def test_newcomers_skip_most_blocks_of_the_shared_vectors_and_the_lists_stay_exact(spark, table):
+    random = np.random.default_rng(2)
+    docs = np.tile(doc_vectors(data_dir("sf0.1"))[1], (4, 1))
+    docs += random.normal(0, 0.01, docs.shape)
+    users = random.integers(-3, 4, (60, 50)) * (np.arange(50) < random.integers(5, 25, (60, 1))) / 3
+    vectors = spark.createDataFrame(pa.table({"doc_id": np.arange(len(docs)), "vec": to_vectors(docs)}))
+    blocks, true = DocBlocks.exact(materialize(vectors), Tiling(1_024)), brute_force(users, docs, set(), 20)
+    assert_rows(blocks.search(table("user_vectors", enumerate(users.tolist())), 20), true)
+
+    floors = [(users[user].tolist(), score) for user, pos, _, score in true if pos == 20]
+    standing = table("vec array<double>, floor double", floors).withColumn("route", blocks.route)
+    visits = [sum(map(len, waves)) for waves in rows_of(standing.select(*blocks.waves))]
+    assert np.mean(visits) < 0.5 * len(docs) / 1_024
+
+
 def test_the_calibration_grows_with_the_wanted_recall():
     assert calibration_users(0.9) < calibration_users(0.97) < 1_000 < calibration_users(0.999)
 

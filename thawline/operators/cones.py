@@ -1,11 +1,13 @@
 """Blocks of docs with a bound on the score that any of their docs can reach.
 
 Docs are ordered by cluster and by length, neighbouring clusters side by side, and cut into full
-blocks. A block's docs of one cluster lie in a cone around its centre, so a user at the angle a from
-that centre is at least a less the cone's width from all of them. They also lie in a box, which is the
-tighter bound for a user who answered few questions.
+blocks. A block's docs of one cluster are halved again and again into parts of close docs. A part lies
+in a cone around the cluster's centre, so a user at the angle a from that centre is at least a less the
+cone's width from all its docs. It also lies in a box, which is the tighter bound for a user who
+answered few questions.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thawline.functions.arrow import run_starts, to_matrix, to_padded_matrix
+from thawline.functions.arrow import run_starts, to_matrix, to_padded_matrix, to_vectors
 from thawline.functions.selection import best_per_row
 from thawline.functions.vectors import SCORE_DECIMALS
 from thawline.operators.directions import closest, in_chunks, unit_rows
@@ -23,6 +25,10 @@ from thawline.sources.scratch import materialize
 # Covers the rounding of angles near 0, where the arc cosine is steep.
 _ANGLE_MARGIN = 1e-6
 
+# Every task holds the bounds of all parts and weighs them for each user. So their number is limited, in all
+# and per block, and parts grow beyond that.
+_LEAST_PART_DOCS, _PARTS_PER_BLOCK, _MOST_PARTS = 16, 64, 32_768
+
 
 @dataclass(frozen=True)
 class Cones:
@@ -95,14 +101,50 @@ def cut_into_cones(docs: DataFrame, centres: np.ndarray, block_docs: int) -> tup
     located = materialize(docs.select("doc_id", "vec", locate("vec").alias("at")).select("doc_id", "vec", "at.*"))
     ranked = global_rank(located, ["cluster", F.desc("length"), "doc_id"], "place")
     blocks = ranked.withColumn("block", F.floor(F.col("place") / block_docs).cast("int"))
-    extents = F.max("angle"), F.avg("angle"), F.max("length"), F.min("length")
-    corners = (F.array(*(extreme(F.col("vec")[topic]) for topic in range(dims))) for extreme in (F.max, F.min))
-    shapes = blocks.groupBy("block", "cluster").agg(*extents, *corners).toArrow().sort_by("block").columns
+    part_docs = max(_LEAST_PART_DOCS, block_docs // _PARTS_PER_BLOCK, located.count() // _MOST_PARTS)
+    schema = (
+        "block int, cluster long, widest double, usual double, longest double, shortest double, "
+        "highest array<double>, lowest array<double>"
+    )
+    outlines = blocks.groupBy("block").applyInArrow(lambda block: _outline(block, part_docs), schema)
+    shapes = outlines.toArrow().sort_by("block").columns
     block, *measures = (column.to_numpy() for column in shapes[:-2])
     cones = Cones(centres, run_starts(block), *measures, *(to_matrix(corner, dims) for corner in shapes[-2:]))
     return blocks.select("block", "doc_id", "vec"), cones
 
 
+def _outline(block: pa.Table, part_docs: int) -> pa.Table:
+    """The cone and the box of each part of a block."""
+    block = block.sort_by("place")
+    vectors = to_matrix(block["vec"], len(block["vec"][0]))
+    clusters = np.split(np.arange(len(block)), run_starts(block["cluster"].to_numpy())[1:])
+    parts = [part for rows in clusters for part in _close_parts(vectors, rows, part_docs)]
+    angles, lengths = block["angle"].to_numpy(), block["length"].to_numpy()
+    firsts = block.take([part[0] for part in parts])
+    return pa.table(
+        {
+            "block": firsts["block"],
+            "cluster": firsts["cluster"],
+            "widest": [angles[part].max() for part in parts],
+            "usual": [angles[part].mean() for part in parts],
+            "longest": [lengths[part].max() for part in parts],
+            "shortest": [lengths[part].min() for part in parts],
+            "highest": to_vectors(np.array([vectors[part].max(axis=0) for part in parts])),
+            "lowest": to_vectors(np.array([vectors[part].min(axis=0) for part in parts])),
+        }
+    )
+
+
+def _close_parts(vectors: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """Halve the rows across the main axis of their vectors until no part has more than `size`."""
+    if len(rows) <= size:
+        return [rows]
+    centred = vectors[rows] - vectors[rows].mean(axis=0)
+    order = np.argsort(centred @ np.linalg.svd(centred, full_matrices=False).Vh[0])
+    halves = np.split(rows[order], [math.ceil(len(rows) / size / 2) * size])
+    return [part for half in halves for part in _close_parts(vectors, half, size)]
+
+
 def _neighbours_together(centres: np.ndarray) -> np.ndarray:
     """Order centres by splitting them along their main axis again and again, at the widest gap near the middle."""
     if len(centres) < 3:
