@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline import defaults
@@ -99,9 +99,8 @@ def core_members(cells: DataFrame, settings: Sequence[Minimums]) -> DataFrame:
     members = state.replace(activity(both_ends(cells, "edits"), "kind", "id").select(numbers, "*"))
     n_leavers: list[int] = []
     for passes_done in count():
-        tally = Observation()
-        leavers = leaving.replace(members.where(~stays).select(*_MEMBER).observe(tally, F.count("*").alias("n")))
-        n_leavers.append(tally.get["n"])
+        leavers = leaving.replace(members.where(~stays).select(*_MEMBER))
+        n_leavers.append(leavers.count())
         if not n_leavers[-1]:
             return members
         if passes_done == 1:
