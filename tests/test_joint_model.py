@@ -72,8 +72,8 @@ def test_a_step_on_all_pairs_follows_the_gradient_of_the_stated_loss(table):
 def test_the_descent_takes_exactly_the_synchronous_steps(table, spark_settings, settings):
     spark_settings(settings)
     random = np.random.default_rng(1)
-    edits = random.geometric(0.4, (110, 140)) - 1
-    cells, embeddings = table("cells", cells_of(edits)), table("doc_vectors", factor_rows(random.normal(size=(140, 6))))
+    edits = random.geometric(0.4, (300, 320)) - 1
+    cells, embeddings = table("cells", cells_of(edits)), table("doc_vectors", factor_rows(random.normal(size=(320, 6))))
     schedule = Schedule(steps=18, batch_cells=7, batch_pairs=3, rate=0.01, decay_steps=5, report_steps=8)
     training = prepare_training(cells, embeddings, schedule, dims=4)
     model, losses, shortened_moves = fit.descend(training, STRICT)

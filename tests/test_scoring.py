@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.dense import doc_vectors, unit_rows
-from tests.support import assert_rows, data_dir, rows_of
+from tests.dense import Dense, doc_vectors, unit_rows
+from tests.support import assert_rows, data_dir, rows_of, sql_rows
 from thawline.functions.arrow import to_vectors
 from thawline.operators.cluster_search import approx_top_docs, calibration_users
 from thawline.operators.scoring import DocBlocks, Tiling, top_docs
@@ -76,7 +76,9 @@ def test_newcomers_skip_most_blocks_of_the_shared_vectors_and_the_lists_stay_exa
     random = np.random.default_rng(2)
     docs = np.tile(doc_vectors(data_dir("sf0.1"))[1], (4, 1))
     docs += random.normal(0, 0.01, docs.shape)
-    users = random.integers(-3, 4, (60, 50)) * (np.arange(50) < random.integers(5, 25, (60, 1))) / 3
+    replies = """SELECT user_id, question, arg_max(rating, reply_id) / 3 FROM replies
+        WHERE question BETWEEN 0 AND 49 AND abs(rating) BETWEEN 1 AND 3 GROUP BY ALL"""
+    users = Dense.of(sql_rows(data_dir("sf0.1"), replies), columns=range(50)).values[:60]
     vectors = spark.createDataFrame(pa.table({"doc_id": np.arange(len(docs)), "vec": to_vectors(docs)}))
     blocks, true = DocBlocks.exact(materialize(vectors), Tiling(1_024)), brute_force(users, docs, set(), 20)
     assert_rows(blocks.search(table("user_vectors", enumerate(users.tolist())), 20), true)
