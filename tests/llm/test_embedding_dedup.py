@@ -63,6 +63,26 @@ def test_links_of_crowds_and_borderline_pairs_are_counted_once_and_never_invente
     assert reach[np.arange(len(vectors)), component].all() and (component == reach.argmax(axis=1)).mean() >= 0.99
 
 
+def test_a_narrow_cone_is_measured_so_that_a_large_table_gets_a_finer_hash(table, monkeypatch):
+    random = np.random.default_rng(8)
+    lone = at_cosine(np.eye(1, 64).repeat(1_500, axis=0), 0.8**0.5, random)
+    vectors = np.vstack([lone, at_cosine(lone[:50], 0.99, random)])
+    asked, tuned = [], lattice.LatticeHash.tuned
+    monkeypatch.setattr(lattice.LatticeHash, "tuned", lambda *arguments: asked.append(arguments) or tuned(*arguments))
+    found = rows_of(similar_embeddings(table(VECTORS, enumerate(vectors.tolist()))), "vec_id", "n_links")
+    cosines = vectors @ vectors.T
+    assert found == list(enumerate((cosines >= 0.95).sum(axis=1) - 1))
+
+    [(_, threshold, recall, unrelated, _)] = asked
+    assert unrelated == pytest.approx(cosines[np.triu_indices(len(vectors), 1)].mean())
+
+    def meetings(usual_cosine):
+        crowds = np.unique_counts(tuned(10**8, threshold, recall, usual_cosine).cells(lone[:500])).counts
+        return (crowds * (crowds - 1)).sum()
+
+    assert meetings(unrelated) < meetings(0) / 10
+
+
 def test_odd_vectors_and_ids(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [3e200, 4e200]), (3, [3e-200, 4e-200]), (None, [3.0, 4.0])]

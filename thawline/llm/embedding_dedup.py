@@ -31,14 +31,15 @@ def similar_embeddings(
     threshold: float = 0.95,
     *,
     recall: float = 0.99,
-    unrelated: float = 0.0,
+    unrelated: float | None = None,
     block_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Link rows (`vec_id`, `embedding`) whose cosine, in double precision, is at least `threshold`.
 
     A pair at exactly the threshold is found with probability `recall`, and a closer one more surely.
-    No pair below it is linked. `unrelated` is the usual cosine of two rows, which sizes the hash.
+    No pair below it is linked. `unrelated` is the usual cosine of two rows, which sizes the hash. By
+    default it is measured, since many encoders put all their vectors into a narrow cone.
 
     Returns one row per row of `vectors`: `vec_id`, `n_links` (the other rows linked directly),
     `component_id` (the smallest id reachable) and `kept`. A vector that is null, empty or zero, or
@@ -47,7 +48,7 @@ def similar_embeddings(
     rows link with each other; rows that share an id share its component. Vectors may have any length,
     and an empty table gives no rows.
     """
-    if not (-1 < unrelated < threshold and 0 < threshold < 1 and 0 < recall < 1):
+    if not (-1 < (unrelated or 0) < threshold and 0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("need -1 < unrelated < threshold, 0 < threshold < 1 and 0 < recall < 1")
     usable = F.isnotnull("vec_id") & _has_direction(F.col("embedding"))
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector"))
@@ -55,6 +56,7 @@ def similar_embeddings(
     # Equal vectors are one point that weighs as much as its rows. Storing the points fixes their ids.
     points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     points = materialize(points.withColumn("id", F.xxhash64("first", "vector")))
+    unrelated = _mean_cosine(points) if unrelated is None else unrelated
     hashing = LatticeHash.tuned(points.count(), threshold, recall, unrelated, seed)
     candidates = materialize(_label_balls(points, _group_by_cells(points, hashing), threshold))
 
@@ -88,6 +90,21 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
+def _mean_cosine(points: DataFrame) -> float:
+    """The mean over all pairs of points, from the sum of their unit vectors. Pairs of different lengths count as 0."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, units in _units_by_length(batch["vector"]):
+                yield pa.record_batch({"total": [units.sum(axis=0)]})
+
+    subtotals = points.select("vector").mapInArrow(add_up, "total array<double>")
+    entries = subtotals.select(F.size("total").alias("length"), F.posexplode("total"))
+    totals = entries.groupBy("length", "pos").agg(F.sum("col").alias("total"))
+    n, squared_length = points.count(), totals.agg(F.sum(F.col("total") ** 2)).first()[0]
+    return (squared_length - n) / (n * (n - 1)) if n > 1 else 0.0
+
+
 def _group_by_cells(points: DataFrame, hashing: LatticeHash) -> DataFrame:
     """Each `id` that shares a cell, with its sorted `groups`. Cells with the same smallest id are one group."""
 

@@ -19,8 +19,10 @@ _TRIALS = 20_000
 # The variance per coordinate of a point within its lattice cell.
 _CELL_VARIANCE = 0.0717
 
-# Meeting an unrelated vector means shuffling a whole vector, which costs as much as this many cells.
-_CELLS_PER_STRANGER = 12
+# Sharing a cell means shuffling a whole vector, which costs as much as this many cells. A crowded cell is
+# compared in tiles, and costs that much again for every so many vectors in it.
+_CELLS_PER_VECTOR, _STRANGERS_PER_VECTOR = 12, 512
+_POINTS_AT_ONCE = 32_768
 
 # Cells that get the same name only add candidates. Names are long enough for that to befall one vector in so many.
 _VECTORS_PER_CLASH = 256
@@ -55,8 +57,9 @@ class LatticeHash:
         for blocks in range(1, 9):
             tables = math.ceil(math.log(1 - recall) / math.log(1 - _chance_per_table(*same, blocks)))
             cells = tables * (blocks + 1)
-            strangers = n_vectors * cells * (blocks + 1) * far**blocks
-            options.append((cells + _CELLS_PER_STRANGER * strangers, blocks, tables))
+            strangers = n_vectors * (blocks + 1) * far**blocks
+            shuffled = min(strangers, 1) + strangers / _STRANGERS_PER_VECTOR
+            options.append((cells * (1 + _CELLS_PER_VECTOR * shuffled), blocks, tables))
         _, blocks, tables = min(options)
         n_names = n_vectors * (tables * (blocks + 1)) ** 2 * _VECTORS_PER_CLASH
         return cls(scale, blocks, tables, seed, min(n_names.bit_length(), 64))
@@ -65,14 +68,19 @@ class LatticeHash:
         """For each row, the names of its own cell in every table and of the nearest neighbour along each block."""
         random, shape = np.random.default_rng([self.seed, units.shape[1]]), (self.tables, self.blocks, 8)
         projection = random.normal(0, self.scale, (units.shape[1], math.prod(shape)))
-        projected = units @ projection + random.uniform(0, 2, math.prod(shape))
+        offsets = random.uniform(0, 2, math.prod(shape))
         weights, salts = random.integers(2**63, size=shape) | 1, random.integers(2**63, size=(self.tables, 1))
-        home, probe = (
-            ((2 * points).astype(np.int64).reshape(-1, *shape) * weights).sum(axis=3)
-            for points in decode_with_neighbour(projected.reshape(-1, 8))
-        )
-        own = home.sum(axis=2, keepdims=True) + salts
-        names = np.concatenate([own, own - home + probe], axis=2).reshape(len(units), -1)
+
+        def name(some: np.ndarray) -> np.ndarray:
+            home, probe = (
+                ((2 * points).astype(np.int64).reshape(-1, *shape) * weights).sum(axis=3)
+                for points in decode_with_neighbour((some @ projection + offsets).reshape(-1, 8))
+            )
+            own = home.sum(axis=2, keepdims=True) + salts
+            return np.concatenate([own, own - home + probe], axis=2).reshape(len(some), -1)
+
+        at_once = math.ceil(_POINTS_AT_ONCE / (self.tables * self.blocks))
+        names = np.vstack([name(some) for some in np.split(units, range(at_once, len(units), at_once))])
         return (names.view(np.uint64) >> (64 - self.name_bits)).view(np.int64)
 
 
