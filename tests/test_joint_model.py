@@ -1,5 +1,6 @@
 """The joint model's step, loss and distributed descent, against dense NumPy."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -133,7 +134,31 @@ def test_a_step_is_one_shuffle_and_one_python_pass(two_nodes, capsys):
     descent, state = two_nodes
     descent.advance(state, 3).explain()
     plan = capsys.readouterr().out
-    assert [plan.count(name) for name in ("FileScan", "Exchange", "MapInArrow", "Join")] == [1, 3, 1 + 3, 0]
+    # Besides the steps, the drawn and the resting nodes are each read once and brought up to date.
+    assert [plan.count(name) for name in ("Exchange", "MapInArrow", "Join")] == [3, 2 + 3, 0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*vec#", plan)) == 2
+
+
+def test_nodes_that_a_job_does_not_draw_skip_its_steps_and_miss_nothing(spark, table, monkeypatch):
+    random, schedule = np.random.default_rng(6), Schedule(steps=6, rate=0.01, report_steps=2)
+    p, prior = random.normal(0, 0.3, (2, 200, 3))
+    edits, descent = np.ones((200, 200), int), Descent([STRICT], schedule, dims=3, first_doc=200, n_tasks=3)
+    # The first user and doc rest during the second job, and are drawn again in the third.
+    drawn = [(0, 0), (1, 1), (2, 2), (3, 2), (4, 0), (0, 5)]
+    samples = [(step, user, 200 + doc, 1) for step, (user, doc) in enumerate(drawn)]
+    agendas = materialize(make_agendas([table("step int, user_id long, doc_id long, edits long", samples)], schedule))
+    n_rows, move = spark.sparkContext.accumulator(0), Descent._move
+    monkeypatch.setattr(Descent, "_move", lambda self, rows, *rest: n_rows.add(len(rows)) or move(self, rows, *rest))
+
+    nodes = table("node long, vec array<double>", factor_rows(np.vstack([p, prior])))
+    state, expected = descent.first_state(nodes.selectExpr("*", "false AS watched")), (p, prior)
+    for job in range(3):
+        state = materialize(descent.advance(materialize(with_agendas(state, agendas, job)), 2))
+    for user, doc in drawn:
+        expected = dense.joint_step(edits, expected, prior, ([user], [doc]), schedule.rate, STRICT)
+    [rows] = state.where(f"node != {SUBTOTAL}").toArrow().sort_by("node").combine_chunks().to_batches()
+    assert descent.current_vectors(rows, descent.drift(state))[:, 0] == approx(np.vstack(expected), abs=1e-6)
+    assert n_rows.value == 2 * (4 + 3 + 4) + 2 * len(drawn)
 
 
 def test_objectives_that_share_a_descent_end_as_they_would_alone(table):
@@ -156,11 +181,11 @@ def test_jobs_end_at_every_report_and_shrink_as_batches_grow():
     assert job_steps(Schedule(steps=2, batch_cells=10**7)) == [range(1), range(1, 2)]
 
 
-def test_tasks_follow_the_nodes_and_the_batch_and_are_never_just_one():
+def test_tasks_follow_the_nodes_that_a_job_can_draw_and_are_never_just_one():
     def tasks(n_nodes, **schedule):
         return count_tasks(n_nodes, 50, Schedule(**schedule))
 
-    assert 1 < tasks(10) < tasks(10**6) < tasks(10**7) < tasks(10**7, batch_cells=10**7) < 2_000
+    assert 1 < tasks(10) < tasks(10**5) < tasks(10**6) == tasks(10**9) < tasks(10**7, batch_cells=10**7) < 2_000
 
 
 def test_a_user_with_a_third_of_the_cells_and_huge_counts_does_not_blow_up_the_fit(spark, table, tmp_path):

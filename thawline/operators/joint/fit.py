@@ -1,7 +1,7 @@
 """Mini-batch descent of the joint model, for one objective or for several on the same batches.
 
-The nodes take every step together. The idle users and docs stay in their tables and are brought up
-to date once, at the end.
+The nodes that a job draws take its steps together. The idle users and docs, which no job draws, stay in
+their tables and are brought up to date once, at the end.
 """
 
 import logging
@@ -31,6 +31,8 @@ from thawline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+_STORED_VALUES_PER_TASK = 10_000_000
+
 # All steps have equal stages of known size. They need no adapting and no weighing of rows, and can share their
 # compiled code. Their shuffle files are of no use once the state is stored, and its numbers do not compress.
 _CHAIN_SETTINGS = {
@@ -75,7 +77,8 @@ def descend_together(training: Training, objectives: Sequence[Objective]) -> lis
     spark, schedule = training.agendas.sparkSession, training.schedule
     n_tasks = count_tasks(training.n_nodes, training.dims, schedule)
     descent = Descent(tuple(objectives), schedule, training.dims, training.first_doc, n_tasks)
-    chain = with_settings(spark, _CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": str(n_tasks)})
+    n_stored_tasks = max(n_tasks, training.n_nodes * training.dims * len(objectives) // _STORED_VALUES_PER_TASK)
+    chain = with_settings(spark, _CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": str(n_stored_tasks)})
     nodes, reports = materialize(_nodes(training)), []
     stored = LoopTable(with_agendas(descent.first_state(reopen(nodes, chain)), training.agendas, 0))
     state, after = reopen(stored.frame.drop("agenda"), spark), cache(partial(descent.advance, stored.frame))
@@ -104,16 +107,17 @@ def _nodes(training: Training) -> DataFrame:
 
 def _losses(done: int, state: DataFrame, training: Training, descent: Descent) -> list[Loss]:
     """Each loss as `training_loss` would compute it: all squared predictions on the grid, plus its cells' excess."""
-    dims, shape = descent.dims, (len(descent.objectives), 3 + 2 * descent.dims**2)
+    dims, shape, drift = descent.dims, (len(descent.objectives), 3 + 2 * descent.dims**2), descent.drift(state)
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         own, cells = batch.filter(batch["node"].is_valid()), batch.filter(batch["node"].is_null())
-        vectors, is_doc = descent.vectors(own["vec"]).astype(np.float64), own["node"].to_numpy() >= descent.first_doc
-        traits = descent.traits(own["traits"])
+        vectors = descent.current_vectors(own, drift).astype(np.float64)
+        traits, is_doc = descent.traits(own["traits"]), own["node"].to_numpy() >= descent.first_doc
         offsets, watched = vectors - traits["prior"][:, None], traits["watched"] != 0
         grid = (vectors[watched & side].swapaxes(0, 1) for side in (~is_doc, is_doc))
         with np.errstate(all="ignore"):
-            edits, predictions = cells["edits"].to_numpy(), np.vecdot(*(descent.vectors(cells[end]) for end in "pq"))
+            edits = cells["edits"].to_numpy()
+            predictions = np.vecdot(descent.vectors(cells["user_vec"]), descent.current_vectors(cells, drift))
             excess = descent.confidences(edits) * ((edits > 0)[:, None] - predictions) ** 2 - predictions**2
             squares = [(side**2).sum(axis=(0, 2)) for side in (vectors[~is_doc], offsets[is_doc])]
             grams = [(side.mT @ side).reshape(shape[0], -1) for side in grid]
@@ -122,9 +126,8 @@ def _losses(done: int, state: DataFrame, training: Training, descent: Descent) -
     def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": to_packed(sum(map(measure, batches), np.zeros(shape))[None])})
 
-    edited = training.watched_cells
-    for end, vector in zip(PAIR, "pq"):
-        edited = join_by_key(edited, state.selectExpr(f"node AS {end}", f"vec AS {vector}"), end)
+    edited = join_by_key(training.watched_cells, state.selectExpr("node AS user_id", "vec AS user_vec"), "user_id")
+    edited = join_by_key(edited, state.selectExpr("node AS doc_id", "vec", "behind"), "doc_id")
     rows = state.where(f"node != {SUBTOTAL}").unionByName(edited.drop(*PAIR), allowMissingColumns=True)
     subtotals = rows.coalesce(descent.n_tasks).mapInArrow(subtotal, "sums binary").toArrow()["sums"]
     sums = from_packed(subtotals.combine_chunks(), np.float64, shape).sum(axis=0)
@@ -145,18 +148,16 @@ def _losses(done: int, state: DataFrame, training: Training, descent: Descent) -
 
 def _unpacked(state: DataFrame, descent: Descent) -> DataFrame:
     """Each `node` with its `vectors` one after the other, and how often it was `shortened` under each objective."""
-    n_objectives = len(descent.objectives)
+    drift = descent.drift(state)
 
-    @F.arrow_udf("vectors array<double>, shortened array<long>")
-    def unpack(vectors: pa.Array, traits: pa.Array) -> pa.Array:
-        fields = {
-            "vectors": to_vectors(from_packed(vectors, np.float32, (n_objectives * descent.dims,))),
-            "shortened": to_vectors(descent.traits(traits)["shortened"], np.int64),
-        }
-        return pa.record_batch(fields).to_struct_array()
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_vectors(descent.current_vectors(batch, drift).reshape(len(batch), -1))
+            shortened = to_vectors(descent.traits(batch["traits"])["shortened"], np.int64)
+            yield pa.record_batch({"node": batch["node"], "vectors": vectors, "shortened": shortened})
 
     rows = state.where(F.col("node") != SUBTOTAL)
-    return rows.select("node", unpack("vec", "traits").alias("fields")).select("node", "fields.*")
+    return rows.mapInArrow(unpack, "node long, vectors array<double>, shortened array<long>")
 
 
 def _fit(fitted: DataFrame, number: int, losses: list[Loss], training: Training) -> Fit:

@@ -1,7 +1,7 @@
 """What is made once before a descent: the prior, the start, and the batches of all steps.
 
 Drawing the batches first shows which users and docs can ever be sampled. Only those, and the ones
-that the loss is watched on, become nodes. The cost of a step so follows the batches, not the model.
+that the loss is watched on, become nodes. The stored state so follows the batches, not the model.
 
 The idle docs still feel the overlap penalty and add to Q'Q. That penalty is one linear map for all
 docs, so a few stand-ins with the same Gram matrix take their place exactly, and each idle doc stays
@@ -19,7 +19,7 @@ from thawline.functions.vectors import squared_length
 from thawline.operators.activity import DOC, USER
 from thawline.operators.factors import FactorModel, dimensions, gram, prepare_prior
 from thawline.operators.joins import keep_ids
-from thawline.operators.joint.agenda import MAX_NODES, make_agendas
+from thawline.operators.joint.agenda import MAX_NODES, job_steps, make_agendas
 from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.objective import LOSS_DOC_SHARE, LOSS_USER_SHARE, init_user_factors, loss_sample
 from thawline.operators.joint.settings import Schedule
@@ -127,11 +127,12 @@ def idle_rows(start: DataFrame) -> DataFrame:
 
 
 def count_tasks(n_nodes: int, dims: int, schedule: Schedule) -> int:
-    """Enough tasks for the vectors that a step moves: one per node and two per sample.
+    """Enough tasks for the vectors that a step moves: one per node that its job draws, and two per sample.
 
     Every task gets every task's subtotal of Q'Q, so tasks grow once those would outweigh the vectors.
     """
-    n_vectors = n_nodes + 2 * schedule.batch_size
+    drawn_per_step = 2 * schedule.batch_size
+    n_vectors = min(n_nodes, drawn_per_step * len(job_steps(schedule)[0])) + drawn_per_step
     return max(_FEWEST_TASKS, min(n_vectors // _TASK_VECTORS, math.isqrt(n_vectors // (2 * dims + 1))))
 
 
