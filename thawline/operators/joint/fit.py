@@ -113,13 +113,13 @@ def _losses(done: int, state: DataFrame, training: Training, descent: Descent) -
         own, cells = batch.filter(batch["node"].is_valid()), batch.filter(batch["node"].is_null())
         vectors = descent.current_vectors(own, drift).astype(np.float64)
         traits, is_doc = descent.traits(own["traits"]), own["node"].to_numpy() >= descent.first_doc
-        offsets, watched = vectors - traits["prior"][:, None], traits["watched"] != 0
+        offsets, watched = vectors[is_doc] - descent.priors(own["prior"]), traits["watched"] != 0
         grid = (vectors[watched & side].swapaxes(0, 1) for side in (~is_doc, is_doc))
         with np.errstate(all="ignore"):
             edits = cells["edits"].to_numpy()
             predictions = np.vecdot(descent.vectors(cells["user_vec"]), descent.current_vectors(cells, drift))
             excess = descent.confidences(edits) * ((edits > 0)[:, None] - predictions) ** 2 - predictions**2
-            squares = [(side**2).sum(axis=(0, 2)) for side in (vectors[~is_doc], offsets[is_doc])]
+            squares = [(side**2).sum(axis=(0, 2)) for side in (vectors[~is_doc], offsets)]
             grams = [(side.mT @ side).reshape(shape[0], -1) for side in grid]
             return np.column_stack([*squares, excess.sum(axis=0, dtype=np.float64), *grams])
 

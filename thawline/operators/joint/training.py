@@ -29,7 +29,7 @@ from thawline.session import concurrently
 from thawline.sources.scratch import materialize
 
 _FEWEST_TASKS = 2
-_TASK_VECTORS = 14_000
+_TASK_VECTORS = 10_000
 
 # Directions in which the idle docs have less than this share of their largest variance are rounding noise.
 _NOISE = 1e-12
