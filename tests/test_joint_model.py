@@ -1,10 +1,12 @@
 """The joint model's step, loss and distributed descent, against dense NumPy."""
 
 import re
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pytest import approx
 
 from tests import dense
@@ -18,6 +20,7 @@ from thawline.operators.joint.step import SUBTOTAL, Descent, with_agendas
 from thawline.operators.joint.training import count_tasks, idle_rows, prepare_training
 from thawline.plans import topics
 from thawline.plans.topics import Validation
+from thawline.session import concurrently
 from thawline.sources.artifacts import Artifacts
 from thawline.sources.scratch import materialize
 
@@ -139,6 +142,35 @@ def test_a_step_is_one_shuffle_and_one_python_pass(two_nodes, capsys):
     assert len(re.findall(r"FileScan parquet \[[^]]*vec#", plan)) == 2
 
 
+def test_a_job_that_loses_its_shuffled_rows_halfway_ends_in_the_same_bits(spark, two_nodes, tmp_path, monkeypatch):
+    if spark.sparkContext.defaultParallelism < 2:
+        pytest.skip("one task has to wait while the others finish")
+    descent, state = two_nodes
+    undisturbed, step, stages = rows_of(descent.advance(state, 3)), Descent._step, spark.sparkContext.statusTracker()
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition() and time.monotonic() < deadline:
+            time.sleep(0.05)
+
+    def lingering_step(self, batches, turn):
+        task = TaskContext.get()
+        (tmp_path / f"{turn}-{task.taskAttemptId()}.{task.stageId()}").touch()
+        wait_until(lambda: (turn, task.partitionId()) != (1, 0) or (tmp_path / "lost").exists())
+        return step(self, batches, turn)
+
+    def lose_the_executor():
+        wait_until(lambda: any(tmp_path.glob("1-*")))
+        stage = int(next(tmp_path.glob("1-*")).suffix[1:])
+        wait_until(lambda: (info := stages.getStageInfo(stage)) and info.numCompletedTasks == descent.n_tasks - 1)
+        spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+        (tmp_path / "lost").touch()
+
+    monkeypatch.setattr(Descent, "_step", lingering_step)
+    disturbed, _ = concurrently(spark, lambda: rows_of(descent.advance(state, 3)), lose_the_executor)
+    assert disturbed == undisturbed and len(list(tmp_path.glob("0-*"))) == 2 * descent.n_tasks
+
+
 def test_nodes_that_a_job_does_not_draw_skip_its_steps_and_miss_nothing(spark, table, monkeypatch):
     random, schedule = np.random.default_rng(6), Schedule(steps=6, rate=0.01, report_steps=2)
     p, prior = random.normal(0, 0.3, (2, 200, 3))
