@@ -173,6 +173,16 @@ def test_fit_joint_topics_validated(rows, embedded, ask):
     assert rows == [(n_users, np.count_nonzero(masked), approx(error, rel=0.1), approx(cohesion, rel=0.1))]
 
 
+def test_training_coverage(rows, embedded):
+    edited = embedded[0].values > 0
+    chance = min(1, 18_000 / edited.sum())
+    sizes = {"cell": np.ones(edited.sum()), "user": edited.sum(axis=1), "doc": edited.sum(axis=0)}
+    assert [row[:2] for row in rows] == [(kind, n) for kind in sorted(sizes) for n in (1, *range(20, 501, 20))]
+    for kind, steps, n_all, n_drawn, share in rows:
+        assert n_all == np.count_nonzero(sizes[kind]) and share == n_drawn / n_all
+        assert n_drawn == approx((1 - (1 - chance) ** (steps * sizes[kind])).sum(), rel=0.03)
+
+
 def test_fit_implicit_factors(rows, ask):
     edits = Dense.of(ask(CELLS))
     (users, p), (docs, q) = factors_of(rows, "user"), factors_of(rows, "doc")

@@ -8,7 +8,7 @@ from tests.support import assert_rows, rows_of, vectors_of
 from thawline.operators import als, cleaning, matrix, sampling, subspace, thresholds
 from thawline.operators.answers import project_edits
 from thawline.operators.blocks import CellBlocks
-from thawline.operators.joint import batches
+from thawline.operators.joint import batches, coverage
 from thawline.operators.joint.settings import Schedule
 from thawline.sources.scratch import materialize
 from thawline.sources.tables import Inputs
@@ -96,6 +96,19 @@ def test_steps_draw_independently_however_many_cells_are_never_drawn(skewed_cell
     assert times[2] == pytest.approx(60_000 * 45 * chance**2 * (1 - chance) ** 8, abs=45)
 
 
+def test_the_coverage_of_a_short_schedule_is_that_of_its_own_draws(skewed_cells):
+    schedule = Schedule(steps=10, batch_cells=500, batch_pairs=50, report_steps=4)
+    drawn = batches.sample_training_cells(skewed_cells, schedule).where("source = 'nonzero'").toPandas()
+    kinds = {"cell": (["user_id", "doc_id"], 60_000), "user": (["user_id"], 60_000), "doc": (["doc_id"], 5_000)}
+    expected = [
+        (kind, steps, n_all, len(drawn[drawn.step < steps].drop_duplicates(keys)))
+        for kind, (keys, n_all) in kinds.items()
+        for steps in (1, 4, 8, 10)
+    ]
+    assert_rows(coverage.training_coverage(skewed_cells, schedule).drop("share"), expected)
+    assert rows_of(coverage.training_coverage(skewed_cells.limit(0), schedule)) == []
+
+
 def test_a_hot_doc_is_summed_in_shares_and_gets_the_same_factors(spark):
     cells = spark.range(900).selectExpr("id div 3 AS user_id", "IF(id % 3 = 0, 0, 1 + id % 41) AS doc_id", "id % 4 + 1")
     cells, settings = cells.toDF("user_id", "doc_id", "edits"), als.AlsSettings(rank=3, sweeps=1)

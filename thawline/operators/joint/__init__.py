@@ -2,5 +2,5 @@
 
 `settings` states the objective and the schedule, and `objective` evaluates it on tables. `batches`
 draws the samples and `agenda` regroups them by node. `training` prepares a descent, `step` takes its
-steps and `fit` runs them all.
+steps and `fit` runs them all. `coverage` tells whether a schedule is long enough for a matrix.
 """

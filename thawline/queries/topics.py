@@ -10,11 +10,11 @@ from thawline.operators import als, decomposition, factors, terms
 from thawline.operators.activity import stack_kinds
 from thawline.operators.cleaning import drop_anonymous, edit_month
 from thawline.operators.decomposition import component_rows
-from thawline.operators.joint import batches, objective
+from thawline.operators.joint import batches, coverage, objective
 from thawline.operators.matrix import as_matrix
 from thawline.operators.sampling import PAIR
 from thawline.plans import matrices, topics
-from thawline.queries.common import all_cells
+from thawline.queries.common import all_cells, embedded_cells
 from thawline.sources.scratch import frees_unread_tables, materialize, new_folder
 from thawline.sources.tables import Inputs, small_table
 
@@ -105,6 +105,12 @@ def sample_training_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     return batch.select("slot", "source", *PAIR, "edits", "preference", "confidence")
 
 
+@frees_unread_tables
+def training_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many of the cells, users and docs the joint model has been trained on as its steps go by."""
+    return coverage.training_coverage(materialize(embedded_cells(Inputs(spark, input_dir))))
+
+
 def fit_joint_topics(spark: SparkSession, input_dir: str) -> DataFrame:
     """User and doc factors of the joint model, with the doc vectors as its prior."""
     inputs = Inputs(spark, input_dir)
