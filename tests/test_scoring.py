@@ -72,7 +72,7 @@ def test_most_blocks_of_clustered_unit_vectors_are_skipped_and_the_lists_stay_ex
     assert np.mean(visits) < 0.25 * blocks.docs.select("block").distinct().count()
 
 
-def test_newcomers_skip_most_blocks_of_the_shared_vectors_and_the_lists_stay_exact(spark, table):
+def test_newcomers_skip_most_blocks_of_docs_with_near_copies_and_the_lists_stay_exact(spark, table):
     random = np.random.default_rng(2)
     docs = np.tile(doc_vectors(data_dir("sf0.1"))[1], (4, 1))
     docs += random.normal(0, 0.01, docs.shape)
