@@ -125,6 +125,17 @@ def test_a_hot_doc_is_summed_in_shares_and_gets_the_same_factors(spark):
     assert errors @ docs == pytest.approx(settings.regularization * 3 * users, abs=1e-4)
 
 
+@pytest.mark.parametrize("confidence", [0.0, 10.0])
+def test_users_with_fewer_and_with_more_cells_than_topics_get_their_best_vectors(table, confidence):
+    cells = [(user, (user + 7 * n) % 31, 1 + n % 4) for user in range(240) for n in range(1 + user % 12)]
+    settings = als.AlsSettings(rank=6, sweeps=1, regularization=0.1, confidence=confidence)
+    model = als.fit_implicit_als(table("cells", cells), settings, share_cells=10)
+    docs, users, edits = vectors_of(model.docs)[1], vectors_of(model.users)[1], Dense.of(cells).values
+    errors = (1 + confidence * edits) * ((edits > 0) - users @ docs.T)
+    penalties = settings.regularization * (edits > 0).sum(axis=1, keepdims=True) * users
+    assert errors @ docs == pytest.approx(penalties, abs=1e-4)
+
+
 def test_a_vector_goes_once_to_each_block_and_hot_keys_add_up(skewed_cells):
     ids = [skewed_cells.selectExpr(key, f"array(double({key}), 1D)").distinct() for key in ("user_id", "doc_id")]
     by_user = CellBlocks.of(skewed_cells, 2)
