@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.dense import Dense
 from tests.support import assert_rows, rows_of, vectors_of
+from thawline.functions.workers import TaskTotal
 from thawline.operators import als, cleaning, matrix, sampling, subspace, thresholds
 from thawline.operators.answers import project_edits
-from thawline.operators.blocks import CellBlocks
+from thawline.operators.blocks import CellBlocks, Side
 from thawline.operators.joint import batches, coverage
 from thawline.operators.joint.settings import Schedule
 from thawline.sources.scratch import materialize
@@ -136,6 +138,44 @@ def test_users_with_fewer_and_with_more_cells_than_topics_get_their_best_vectors
     assert errors @ docs == pytest.approx(penalties, abs=1e-4)
 
 
+def test_half_a_sweep_shuffles_only_vectors_and_joins_nothing(spark, capsys, monkeypatch):
+    cells = spark.range(300).selectExpr("id % 43 AS user_id", "id % 7 AS doc_id", "1 AS edits")
+    replace = als.LoopState.replace
+    monkeypatch.setattr(als.LoopState, "replace", lambda state, frame: frame.explain() or replace(state, frame))
+    als.fit_implicit_als(cells, als.AlsSettings(rank=2, sweeps=1))
+    halves = [plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "CoGroups" in plan]
+    assert [(plan.count("Exchange"), plan.count("Join")) for plan in halves] == [(1, 0), (1, 0)]
+
+
+def test_each_key_names_the_blocks_that_need_it_when_both_sides_are_hot(table):
+    pairs = {(0, n) for n in range(90)} | {(n, 0) for n in range(70)} | {(n % 23, n % 31) for n in range(100)}
+    sides = Side.both(table("cells", [(*pair, 1) for pair in pairs]), 2, share_cells=20)
+    assert all(side.is_split for side in sides)
+    for sender, receiver in sides, sides[::-1]:
+        routes = sender.shares().select("key", F.explode("targets").alias("block")).distinct()
+        needed = receiver.blocks.select("block", F.array_max("slots") + 1)
+        assert rows_of(routes.groupBy("block").count()) == rows_of(needed)
+
+
+def test_no_cells_give_no_factors(table):
+    model = als.fit_implicit_als(table("cells", []), als.AlsSettings(rank=2, sweeps=1))
+    assert rows_of(model.users) == rows_of(model.docs) == []
+
+
+def test_a_total_of_tasks_loses_no_small_part_between_large_ones(spark, table):
+    total = TaskTotal(spark, (2,))
+
+    def add(batches):
+        for batch in batches:
+            for value in batch["value"].to_pylist():
+                total.add(np.array([value, 0.5]))
+            yield batch
+
+    assert total.value().tolist() == [0, 0]
+    materialize(table("value double", [(1e20,), (0.1,), (-1e20,)]).repartition(3).mapInArrow(add, "value double"))
+    assert total.value().tolist() == [0.1, 1.5]
+
+
 def test_a_vector_goes_once_to_each_block_and_hot_keys_add_up(skewed_cells):
     ids = [skewed_cells.selectExpr(key, f"array(double({key}), 1D)").distinct() for key in ("user_id", "doc_id")]
     by_user = CellBlocks.of(skewed_cells, 2)

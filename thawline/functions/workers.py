@@ -1,13 +1,16 @@
-"""How code and data reach the Python workers, and what those keep between tasks."""
+"""How code and data reach the Python workers, what those keep between tasks, and what they report back."""
 
 import gc
 import pickle
 import sys
 from typing import Any
 
+import numpy as np
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_FRACTION_BITS = 128
+
 
 class Pickled:
     """A value that is serialised now, with its code, and that arrives in any number of stages as itself."""
@@ -19,6 +22,25 @@ class Pickled:
         return pickle.loads, (self._pickled,)
 
 
+class TaskTotal:
+    """An array of a fixed, small shape that tasks add to while they write their rows.
+
+    Add to it only in the last stage of a job: there Spark counts each task once, however often it is run.
+    The sum is in whole numbers, so it does not depend on the order in which the tasks end.
+    """
+
+    def __init__(self, spark: SparkSession, shape: tuple[int, ...]) -> None:
+        self._sum, self._shape = spark.sparkContext.accumulator(0), shape
+
+    def add(self, values: np.ndarray) -> None:
+        """Add finite numbers, inside a task."""
+        self._sum.add(np.frompyfunc(int, 1, 1)(np.ldexp(values, _FRACTION_BITS)))
+
+    def value(self) -> np.ndarray:
+        """The total, once the job has ended."""
+        return np.ldexp(np.full(self._shape, self._sum.value, np.float64), -_FRACTION_BITS)
+
+
 def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a value of bounded size, even one of this package's classes, which executors need not have."""
     return spark.sparkContext.broadcast(Pickled(value))

@@ -3,11 +3,15 @@
 The cells are dealt into blocks by their `key` and stored once. A routing table tells which blocks hold
 a cell of which `partner`. Each pass then sends a partner's vector once to every such block, however
 many cells it has there, and the cells stay where they are.
+
+Where passes alternate between the rows and the columns, the matrix is stored both ways and each key
+lies with its own routes. A pass then needs no join, and its vectors are all that it shuffles.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +24,7 @@ from thawline.functions.arrow import run_starts, to_matrix, to_vectors
 from thawline.functions.vectors import vector_sum
 from thawline.functions.workers import freeze_loaded_objects
 from thawline.operators.joins import join_by_key
-from thawline.session import max_tasks
+from thawline.session import concurrently, max_tasks
 from thawline.sources.scratch import keep_layout, materialize
 
 # A block has so many cells that their vectors hold this many numbers even if no two share a partner.
@@ -31,7 +35,8 @@ _PLACE = ("task", "block")
 class Block(NamedTuple):
     """The cells of `keys[i]` lie from `bounds[i]` to `bounds[i + 1]`. `whole` tells whether those are all its cells.
 
-    A cell has one of the `values`, and its partner's vector is the row `slots` of `vectors`.
+    A cell has one of the `values`, and its partner's vector is the row `slots` of `vectors`. In a `Side`,
+    each key has its `targets`.
     """
 
     keys: pa.Array
@@ -40,6 +45,7 @@ class Block(NamedTuple):
     slots: np.ndarray
     values: np.ndarray
     vectors: np.ndarray
+    targets: pa.Array | None = None
 
 
 @dataclass(frozen=True)
@@ -57,31 +63,11 @@ class CellBlocks:
 
         A key with more than `share_cells` cells is dealt into shares of about that size, in different blocks.
         """
-        spark, cells, block_cells = cells.sparkSession, cells.toDF("key", "partner", "value"), _BLOCK_VALUES // dims
-        counts = materialize(cells.groupBy("key").agg(F.count("*").alias("n")))
-        n_shares = F.ceil(F.col("n") / min(share_cells, block_cells))
-        n_cells, most_shares = (figure or 0 for figure in counts.agg(F.sum("n"), F.max(n_shares)).first())
-        n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / block_cells), most_shares)
-        n_tasks = min(n_blocks, max_tasks(spark))
-
-        if most_shares > 1:
-            hot = counts.where(n_shares > 1).select("key", n_shares.alias("n_shares"))
-            cells = materialize(join_by_key(cells, hot, "key", "left").fillna({"n_shares": 1}))
-        else:
-            cells = cells.withColumn("n_shares", F.lit(1))
-        block = F.pmod(F.hash("key") + F.pmod(F.xxhash64("partner"), "n_shares"), F.lit(n_blocks)).cast("int")
-        columns = {"block": block, "task": block % n_tasks, "whole": F.col("n_shares") == 1}
-        dealt = cells.withColumns(columns | {"value": F.col("value").cast("double")}).drop("n_shares")
-
-        key, partner = (kind for _, kind in cells.dtypes[:2])
-        schema = (
-            f"task int, block int, keys array<{key}>, whole array<boolean>, bounds array<int>, slots array<int>, "
-            f"values array<double>, partners array<{partner}>"
-        )
-        packed = dealt.repartitionById(n_tasks, "task").groupBy(*_PLACE).applyInArrow(_pack, schema)
-        blocks = keep_layout(packed.repartitionById(n_tasks, "task").sortWithinPartitions(*_PLACE))
+        cells = cells.toDF("key", "partner", "value")
+        dealer = _Dealer.of(cells, dims, share_cells)
+        blocks = dealer.store(dealer.deal(cells))
         routes = materialize(blocks.select(F.explode("partners").alias("partner"), *_PLACE))
-        return cls(blocks.drop("partners"), routes, n_tasks, most_shares > 1)
+        return cls(blocks.drop("partners"), routes, dealer.n_tasks, dealer.hot is not None)
 
     def deliveries(self, vectors: DataFrame) -> DataFrame:
         """Each row of a table of partner and vector, once for every block that needs it."""
@@ -89,16 +75,7 @@ class CellBlocks:
 
     def apply(self, vectors: DataFrame, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that `function` makes of each block. `vectors` needs one row for every partner."""
-
-        def run(packed: pa.Table, delivered: pa.Table) -> pa.Table:
-            freeze_loaded_objects()
-            keys, *arrays = (packed[name][0].values for name in Block._fields[:-1])
-            rows = delivered.sort_by("partner")["vec"]
-            numbers = (array.to_numpy(zero_copy_only=False) for array in arrays)
-            return function(Block(keys, *numbers, to_matrix(rows, len(rows[0]))))
-
-        delivered = self.deliveries(vectors).repartitionById(self.n_tasks, "task")
-        return self.blocks.groupBy(*_PLACE).cogroup(delivered.groupBy(*_PLACE)).applyInArrow(run, schema)
+        return _apply(self.blocks, self.deliveries(vectors).repartitionById(self.n_tasks, "task"), function, schema)
 
     def times(self, vectors: DataFrame, dims: int) -> DataFrame:
         """(`key`, `vec`): the sum of each key's values times their partners' vectors."""
@@ -112,6 +89,102 @@ class CellBlocks:
         return parts.groupBy("key").agg(vector_sum("vec", dims).alias("vec")) if self.is_split else parts
 
 
+@dataclass(frozen=True)
+class Side:
+    """The `blocks` by row, or those by column, of a matrix that is stored both ways.
+
+    A key's `targets` in a block are the other side's blocks that hold its cells there. So they are never more
+    than those cells, and the shares of a split key may name the same target.
+    """
+
+    blocks: DataFrame
+    n_tasks: int
+    is_split: bool
+
+    @classmethod
+    def both(cls, cells: DataFrame, dims: int, share_cells: int = 100_000) -> list["Side"]:
+        """The sides by row and by column of a stored table of row, column and value, dealt as in `CellBlocks.of`."""
+        spark, cells = cells.sparkSession, cells.toDF("key", "partner", "value")
+        ways = cells, _swapped(cells, key="partner")
+        rows, columns = concurrently(spark, *(partial(_Dealer.of, way, dims, share_cells) for way in ways))
+        by_column = columns.deal(_swapped(rows.deal(cells), key="partner", place="opposite"))
+        by_row = _swapped(by_column, key="partner", place="opposite")
+
+        def store(dealer: _Dealer, dealt: DataFrame) -> Side:
+            blocks = dealer.store(dealt.withColumn("target", F.col("opposite.block")).drop("opposite"))
+            return cls(blocks, dealer.n_tasks, dealer.hot is not None)
+
+        return concurrently(spark, partial(store, rows, by_row), partial(store, columns, by_column))
+
+    def shares(self) -> DataFrame:
+        """(`key`, `whole`, `targets`) for each key of each block."""
+        return self.blocks.select(F.inline(F.arrays_zip("keys", "whole", "targets"))).toDF("key", "whole", "targets")
+
+    def apply(self, deliveries: DataFrame, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+        """The rows that `function` makes of each block, from the other side's `key` and `vec` once per `block`."""
+        task = (F.col("block") % self.n_tasks).alias("task")
+        delivered = deliveries.select(F.col("key").alias("partner"), "vec", task, "block")
+        return _apply(self.blocks, delivered.repartitionById(self.n_tasks, "task"), function, schema)
+
+
+@dataclass(frozen=True)
+class _Dealer:
+    """Deals cells into blocks. `hot` has the `n_shares` of the keys that need several, if there are any."""
+
+    n_blocks: int
+    n_tasks: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, cells: DataFrame, dims: int, share_cells: int) -> "_Dealer":
+        spark, block_cells = cells.sparkSession, _BLOCK_VALUES // dims
+        counts = cells.groupBy("key").agg(F.count("*").alias("n"))
+        n_shares = F.ceil(F.col("n") / min(share_cells, block_cells))
+        n_cells, most_shares = (figure or 0 for figure in counts.agg(F.sum("n"), F.max(n_shares)).first())
+        n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / block_cells), most_shares)
+        hot = counts.where(n_shares > 1).select("key", n_shares.alias("n_shares"))
+        return cls(n_blocks, min(n_blocks, max_tasks(spark)), materialize(hot) if most_shares > 1 else None)
+
+    def deal(self, cells: DataFrame) -> DataFrame:
+        """Add each cell's `place`: its `task`, its `block`, and whether its key is `whole` there."""
+        if self.hot is None:
+            cells = cells.withColumn("n_shares", F.lit(1))
+        else:
+            cells = materialize(join_by_key(cells, self.hot, "key", "left").fillna({"n_shares": 1}))
+        block = F.pmod(F.hash("key") + F.pmod(F.xxhash64("partner"), "n_shares"), F.lit(self.n_blocks)).cast("int")
+        place = (block % self.n_tasks).alias("task"), block.alias("block"), (F.col("n_shares") == 1).alias("whole")
+        return cells.withColumn("place", F.struct(*place)).drop("n_shares")
+
+    def store(self, dealt: DataFrame) -> DataFrame:
+        """One row per block. It lists its keys' `targets` if the cells have a `target`, and else its `partners`."""
+        types = dict(dealt.dtypes)
+        links = "targets array<array<int>>" if "target" in types else f"partners array<{types['partner']}>"
+        schema = (
+            f"task int, block int, keys array<{types['key']}>, whole array<boolean>, bounds array<int>, "
+            f"slots array<int>, values array<double>, {links}"
+        )
+        cells = dealt.withColumn("value", F.col("value").cast("double")).select("*", "place.*").drop("place")
+        packed = cells.repartitionById(self.n_tasks, "task").groupBy(*_PLACE).applyInArrow(_pack, schema)
+        return keep_layout(packed.repartitionById(self.n_tasks, "task").sortWithinPartitions(*_PLACE))
+
+
+def _swapped(cells: DataFrame, **pairs: str) -> DataFrame:
+    names = pairs | {other: one for one, other in pairs.items()}
+    return cells.toDF(*(names.get(name, name) for name in cells.columns))
+
+
+def _apply(blocks: DataFrame, delivered: DataFrame, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+    def run(packed: pa.Table, arrivals: pa.Table) -> pa.Table:
+        freeze_loaded_objects()
+        keys, *arrays = (packed[name][0].values for name in ("keys", "whole", "bounds", "slots", "values"))
+        targets = packed["targets"][0].values if "targets" in packed.column_names else None
+        rows = arrivals.sort_by("partner")["vec"]
+        numbers = (array.to_numpy(zero_copy_only=False) for array in arrays)
+        return function(Block(keys, *numbers, to_matrix(rows, len(rows[0])), targets))
+
+    return blocks.groupBy(*_PLACE).cogroup(delivered.groupBy(*_PLACE)).applyInArrow(run, schema)
+
+
 def _pack(cells: pa.Table) -> pa.Table:
     """The cells of a block as one row of arrays."""
     cells = cells.sort_by([("key", "ascending"), ("partner", "ascending")]).combine_chunks().to_batches()[0]
@@ -122,7 +195,18 @@ def _pack(cells: pa.Table) -> pa.Table:
         "bounds": np.append(starts, len(cells)).astype(np.int32),
         "slots": pc.index_in(cells["partner"], partners),
         "values": cells["value"],
-        "partners": partners,
     }
+    if "target" in cells.column_names:
+        arrays["targets"] = _distinct_in_runs(cells["target"].to_numpy(), arrays["bounds"])
+    else:
+        arrays["partners"] = partners
     lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
     return pa.table({name: cells[name][:1] for name in _PLACE} | lists)
+
+
+def _distinct_in_runs(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A list of the distinct numbers, none of them negative, between each two consecutive `bounds`."""
+    runs = np.arange(len(bounds), dtype=np.int64) << 32
+    tagged = np.sort(np.repeat(runs[:-1], np.diff(bounds)) | numbers)
+    tagged = tagged[run_starts(tagged)]
+    return pa.ListArray.from_arrays(np.searchsorted(tagged, runs), tagged.astype(np.int32))
