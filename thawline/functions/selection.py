@@ -31,7 +31,11 @@ def best_per_row(
     values = scores[rows, columns]
     if decimals is not None:
         values = np.round(values, decimals) + 0.0
-    order = np.lexsort((ids[columns], -values, rows))
-    place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    picked = order[place_in_row < k]
+    picked = first_places(rows, values, ids[columns], k)
     return rows[picked], columns[picked], values[picked]
+
+
+def first_places(rows: np.ndarray, values: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Where each row's `k` highest values are among entries sorted by row, best first; lower `ids` win ties."""
+    place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return np.lexsort((ids, -values, rows))[place_in_row < k]

@@ -4,6 +4,7 @@ Docs are cut into blocks, and a block's visitors into lanes. A task multiplies o
 block, a tile, and returns only the leaders. Each user visits the blocks in waves, starting with
 those that point their way. After a wave, their k-th best score is a floor: later tiles return only
 what reaches it, and a block whose docs are too short or point too far away is not visited at all.
+Inside a tile, a closer bound on every pair leaves about k docs per user to be scored in full.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.functions.arrow import to_matrix, to_padded_matrix
-from thawline.functions.selection import best_per_row
+from thawline.functions.screening import best_products
 from thawline.functions.vectors import SCORE_DECIMALS, array_literal
 from thawline.operators.cones import cut_into_cones
 from thawline.operators.directions import cluster_directions
@@ -31,7 +32,6 @@ _PROMISING_BLOCKS = 8
 _MIN_LANE_USERS = 64
 _MAX_TILE_RESULTS = 4_000_000
 _COPIES_PER_TASK = 1_000_000
-_SCORES_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -175,14 +175,7 @@ def _score_tile(lane: pa.Table, block: pa.Table, k: int, keys: list[str]) -> pa.
     banned_rows = banned.value_parent_indices().to_numpy()
     banned_columns = np.searchsorted(ids, banned.flatten().to_numpy())
 
-    found, height = [], max(1, _SCORES_AT_ONCE // len(ids))
-    for start in range(0, len(users), height):
-        some = slice(start, start + height)
-        scores = users[some] @ docs.T
-        bans = slice(*np.searchsorted(banned_rows, [some.start, some.stop]))
-        scores[banned_rows[bans] - start, banned_columns[bans]] = -np.inf
-        rows, columns, values = best_per_row(scores, ids, k, floor=floor[some], decimals=SCORE_DECIMALS)
-        found.append((rows + start, ids[columns], values))
-    rows, doc_ids, values = map(np.concatenate, zip(*found))
+    rows, columns, values = best_products(users, docs, k, floor, (banned_rows, banned_columns))
+    doc_ids = ids[columns]
     leaders = lane.select(keys).take(rows).append_column("doc_id", [doc_ids]).append_column("score", [values])
     return leaders.filter((values != floor[rows]) | (doc_ids < floor_doc[rows]))
