@@ -16,6 +16,7 @@ from tests.support import assert_rows, data_dir, rows_of, sql_rows
 from thawline.llm import queries
 from thawline.llm.pretokens import Splitter
 from thawline.llm.token_counts import LengthTable, count_tokens, frequent_lengths
+from thawline.llm.tokenizations import read_tokenization
 
 END = "<|endoftext|>"
 PIECES = [*"'stremlvdS1 \n\t.é語🙂²\x00\x1c\x85\xa0\u2003\u200b", "  ", "'s", "'ll", "'re", "\U00020000", "\U000e0041"]
@@ -32,10 +33,10 @@ ROWS = [
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
+def tokenization():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
-    return queries.load_vocabulary()
+    return read_tokenization(queries.tokenizer_path())
 
 
 def by_library(rows, limit=1024):
@@ -44,32 +45,32 @@ def by_library(rows, limit=1024):
     return [(doc_id, len((text or "").encode()), n, n > limit) for (doc_id, text), n in zip(rows, counts)]
 
 
-def test_the_query_equals_the_library_on_odd_rows(spark, vocabulary, tmp_path):
+def test_the_query_equals_the_library_on_odd_rows(spark, tokenization, tmp_path):
     ids, texts = map(pa.array, zip(*ROWS))
     counted = queries.token_count_report(spark, write_table(tmp_path, "documents", doc_id=ids, text=texts))
     assert counted.columns == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
     assert_rows(counted, by_library(ROWS))
 
 
-def test_the_query_equals_the_library_on_the_shared_tables(spark, vocabulary):
+def test_the_query_equals_the_library_on_the_shared_tables(spark, tokenization):
     folder = data_dir("sf0.001")
     rows = sql_rows(folder, "SELECT doc_id, text FROM documents")
     assert_rows(queries.token_count_report(spark, folder), by_library(rows))
 
 
 @pytest.mark.parametrize("size", [0, 30])
-def test_counts_do_not_depend_on_the_table_and_nothing_is_shuffled(table, vocabulary, size):
+def test_counts_do_not_depend_on_the_table_and_nothing_is_shuffled(table, tokenization, size):
     docs = with_clashing_columns(table(DOCS, ROWS[:-2]))
-    frequent = frequent_lengths(docs, vocabulary, size=size)
+    frequent = frequent_lengths(docs, tokenization, size=size)
     assert len(frequent) == size and frequent.look_up(pa.array([b" the"])).tolist() == [size > 0]
-    counted = count_tokens(docs, vocabulary, limit=5, frequent=frequent)
+    counted = count_tokens(docs, tokenization, limit=5, frequent=frequent)
     assert_rows(counted, by_library(ROWS[:-2], 5))
     assert "Exchange" not in plan_text(counted)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
-def test_tables_without_any_text(table, vocabulary, rows):
-    assert rows_of(count_tokens(table(DOCS, rows), vocabulary)) == [(doc_id, 0, 0, False) for doc_id, _ in rows]
+def test_tables_without_any_text(table, tokenization, rows):
+    assert rows_of(count_tokens(table(DOCS, rows), tokenization)) == [(doc_id, 0, 0, False) for doc_id, _ in rows]
 
 
 def test_the_table_finds_exactly_what_it_holds():

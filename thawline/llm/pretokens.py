@@ -1,6 +1,6 @@
-"""The byte-level split of texts into pre-tokens, for a whole batch at once.
+"""Splits of texts into pre-tokens, for a whole batch at once.
 
-The tokenizer's pattern only ever looks at neighbouring characters, so its cuts can be marked by array
+The byte-level pattern only ever looks at neighbouring characters, so its cuts can be marked by array
 operations, and the pre-tokens are views of the batch's own bytes.
 """
 
@@ -10,11 +10,15 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from thawline.functions.arrow import string_bytes, to_strings
 
+# How sentencepiece spells a blank. In a text it counts as one.
+BLANK_MARK = "▁"
+
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"
 
@@ -70,6 +74,31 @@ class Splitter:
         return is_start
 
 
+class WordSplitter:
+    """Cuts texts before each blank that follows no white space. `leading_blank` puts one before all but empty texts."""
+
+    def __init__(self, *, leading_blank: bool = False) -> None:
+        spaces = [*map(chr, np.flatnonzero(_character_classes() == _SPACE)), BLANK_MARK]
+        self._spaces, self._leading_blank = [int.from_bytes(space.encode(), "big") for space in spaces], leading_blank
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts as a binary array, and where each text's begin and the last one's end."""
+        if self._leading_blank:
+            texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        content, bounds = string_bytes(texts)
+        blanks = np.flatnonzero(content == ord(" "))
+
+        # White space takes up to three bytes, which are read backwards from each blank.
+        before, follows_space = np.zeros(len(blanks), np.int32), np.zeros(len(blanks), bool)
+        for offset in range(3):
+            before |= content.take(blanks - offset - 1, mode="clip").astype(np.int32) << 8 * offset
+            follows_space |= np.isin(before, self._spaces, kind="sort")
+        is_start = np.zeros(len(content) + 1, bool)
+        is_start[bounds] = is_start[blanks[~follows_space]] = True
+        cuts = np.flatnonzero(is_start)
+        return to_strings(content, cuts), np.searchsorted(cuts, bounds)
+
+
 def _wide_characters(content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first bytes, widths and code points of the characters beyond ASCII in UTF-8."""
     leads = np.flatnonzero(content >= 0xC0)

@@ -25,6 +25,7 @@ from thawline.llm.mixing import plan_mix, repeating_weights
 from thawline.llm.near_dedup import near_duplicates
 from thawline.llm.spans import span_list
 from thawline.llm.token_counts import count_tokens
+from thawline.llm.tokenizations import read_tokenization
 from thawline.session import configure
 from thawline.sources import files
 
@@ -62,9 +63,14 @@ def on_all_cores(table: DataFrame, row_group_bytes: int = 128 << 20) -> DataFram
     return table.repartition(cores)
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer's file, by default in the folder that `TOKENIZER_DIR` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The production tokenizer, by default from the folder that `TOKENIZER_DIR` names."""
-    return bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """The vocabulary of the production tokenizer."""
+    return bpe.read_vocabulary(tokenizer_path(tokenizer_dir))
 
 
 def is_held_out() -> Column:
@@ -139,7 +145,7 @@ def infilling_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_count_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 1,024 tokens."""
-    return count_tokens(_documents(spark, input_dir), load_vocabulary())
+    return count_tokens(_documents(spark, input_dir), read_tokenization(tokenizer_path()))
 
 
 def span_report(found: DataFrame, base_kinds: Sequence[str], kinds: Sequence[str]) -> DataFrame:

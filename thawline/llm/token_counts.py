@@ -6,7 +6,7 @@ encodes what the table lacks. No pre-token is shuffled, and the counts are exact
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,15 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.models import BPE
 
 from thawline.functions.arrow import string_bytes
 from thawline.functions.workers import broadcast, worker_memory
 from thawline.llm.batches import by_bytes
-from thawline.llm.bpe import Vocabulary
 from thawline.llm.documents import text_or_empty
-from thawline.llm.pretokens import Splitter
 from thawline.llm.shingles import scramble
+from thawline.llm.tokenizations import Encoder, Tokenization
 from thawline.session import max_tasks
 
 # A key is a pre-token's own bytes, and in the last byte their number. Longer pre-tokens stay out of the table.
@@ -38,7 +36,7 @@ class LengthTable:
     def __init__(self, pretokens: pa.Array, lengths: np.ndarray) -> None:
         n_slots, keys = 2 << len(pretokens).bit_length(), _keys(pretokens)
         self._keys, self._lengths = np.zeros((n_slots, keys.shape[1]), np.uint64), np.zeros(n_slots, np.uint8)
-        pending = np.flatnonzero(pc.binary_length(pretokens).to_numpy() < _KEY_BYTES)
+        pending = np.flatnonzero((pc.binary_length(pretokens).to_numpy() < _KEY_BYTES) & (lengths > 0))
         slots = self._first_slots(keys[pending])
         while len(pending):
             free = np.flatnonzero(self._lengths[slots] == 0)
@@ -68,14 +66,14 @@ class LengthTable:
 
 
 def frequent_lengths(
-    docs: DataFrame, vocabulary: Vocabulary, *, size: int = 250_000, sample_docs: int = 20_000, seed: int = 0
+    docs: DataFrame, tokenization: Tokenization, *, size: int = 250_000, sample_docs: int = 20_000, seed: int = 0
 ) -> LengthTable:
     """A table of at most `size` pre-tokens that are frequent among about `sample_docs` random documents.
 
     The choice decides only how often the second tier is asked, never a count. Each task reports a fixed
     number of its own most frequent pre-tokens, so what is collected does not grow with the corpus.
     """
-    n_tasks, splitter = max_tasks(docs.sparkSession), Splitter(vocabulary.special)
+    n_tasks, splitter = max_tasks(docs.sparkSession), tokenization.splitter
     quota = min(size, _REPORTED_PRETOKENS // n_tasks)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,31 +87,32 @@ def frequent_lengths(
     sample = docs.select(text_or_empty().alias("text")).sample(min(1.0, sample_docs / max(docs.count(), 1)), seed)
     reports = sample.coalesce(n_tasks).mapInArrow(report, "values binary, counts long").toArrow()
     frequent = _most_frequent(reports, size)["values"].combine_chunks()
-    return LengthTable(frequent, np.fromiter(map(_encoder(vocabulary), frequent.to_pylist()), np.uint8))
+    return LengthTable(frequent, np.fromiter(map(tokenization.new_encoder(), frequent.to_pylist()), np.uint8))
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: Vocabulary, *, limit: int = 1024, frequent: LengthTable | None = None
+    docs: DataFrame, tokenization: Tokenization, *, limit: int = 1024, frequent: LengthTable | None = None
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_bytes` in UTF-8, `n_tokens`, and whether those are `over_limit`.
 
     The counts are those of the tokenizer's own library without added special tokens. The string of a
-    special token inside a text is one token. A count equal to `limit` is not over it. `frequent` is a
-    table from `frequent_lengths` for the same vocabulary; by default it is made from `docs`.
+    special token inside a text is one token for a `.json` file, and plain text for the others. A count
+    equal to `limit` is not over it. `frequent` is a table from `frequent_lengths` for the same
+    tokenization; by default it is made from `docs`.
 
     Null and empty texts count 0, and a text of any length is counted whole. Rows are independent, so
     repeated rows and null ids are nothing special. An empty table gives no rows.
     """
-    frequent = frequent_lengths(docs, vocabulary) if frequent is None else frequent
-    tables, run_id = broadcast(docs.sparkSession, (Splitter(vocabulary.special), frequent, vocabulary)), uuid.uuid4()
+    frequent = frequent_lengths(docs, tokenization) if frequent is None else frequent
+    tables, run_id = broadcast(docs.sparkSession, (frequent, tokenization)), uuid.uuid4()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, first_tier, known = tables.value
+        first_tier, known = tables.value
         if worker_memory().get("token_run") != run_id:
-            worker_memory().update(token_run=run_id, token_cache=_cached(_encoder(known)))
+            worker_memory().update(token_run=run_id, token_cache=_cached(known.new_encoder()))
         second_tier = worker_memory()["token_cache"]
         for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
-            pretokens, bounds = splitter.split(batch["text"])
+            pretokens, bounds = known.splitter.split(batch["text"])
             numbered = pretokens.dictionary_encode()
             lengths = first_tier.look_up(numbered.dictionary)
             misses = np.flatnonzero(lengths == 0)
@@ -127,16 +126,7 @@ def count_tokens(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[bytes], int]:
-    """A function that encodes one pre-token and gives its length. Bytes are spelled as the first 256 characters."""
-    names = [spelling.decode("latin-1") for spelling in vocabulary.spellings]
-    merges = [(names[left], names[right]) for left, right in vocabulary.merges]
-    model = BPE({name: token for token, name in enumerate(names)}, merges, cache_capacity=0)
-    special = set(map(str.encode, vocabulary.special))
-    return lambda pretoken: 1 if pretoken in special else len(model.tokenize(pretoken.decode("latin-1")))
-
-
-def _cached(encode: Callable[[bytes], int]) -> Callable[[bytes], int]:
+def _cached(encode: Encoder) -> Encoder:
     remembered = lru_cache(_CACHED_PRETOKENS)(encode)
     return lambda pretoken: remembered(pretoken) if len(pretoken) <= _LONGEST_CACHED else encode(pretoken)
 
