@@ -3,6 +3,8 @@
 import base64
 import json
 import os
+import subprocess
+import sys
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
@@ -76,6 +79,14 @@ def test_no_token_reaches_across_a_cut(tokenization, length, encode, texts):
     assert counts == [len(encode(text)) for text in texts]
 
 
+def test_a_worker_without_this_package_can_use_it(tokenization):
+    def count():
+        return sum(map(tokenization.new_encoder(), tokenization.splitter.split(pa.array(["a b"]))[0].to_pylist()))
+
+    worker = "import pickle, sys; sys.modules['thawline'] = None; print(pickle.load(sys.stdin.buffer)())"
+    assert int(subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(count))) == 2
+
+
 def test_words_keep_the_white_space_before_them():
     words, bounds = WordSplitter(leading_blank=True).split(pa.array(["skipped", "ab  с d\xa0 e", "", " "])[1:])
     assert [*map(bytes.decode, words.to_pylist())] == [" ab", "  с", " d\xa0 e", "  "]

@@ -6,7 +6,6 @@ operations, and the pre-tokens are views of the batch's own bytes.
 
 import re
 from collections.abc import Iterable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from thawline.functions.arrow import string_bytes, to_strings
+from thawline.functions.workers import worker_memory
 
 # How sentencepiece spells a blank. In a text it counts as one.
 BLANK_MARK = "▁"
@@ -110,8 +110,14 @@ def _wide_characters(content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     return leads, widths, points
 
 
-@cache
 def _character_classes() -> np.ndarray:
+    """Classify once per process. A function under `functools.cache` would reach the executors only by its name."""
+    if "character_classes" not in worker_memory():
+        worker_memory()["character_classes"] = _classify_characters()
+    return worker_memory()["character_classes"]
+
+
+def _classify_characters() -> np.ndarray:
     """Each code point's class, by the Unicode version of the tokenizer's own regular expressions."""
     characters = "".join("!" if 0xD800 <= point < 0xE000 else chr(point) for point in range(_CLASSIFIED_POINTS))
     classes = np.full(len(characters), _OTHER, np.uint8)
