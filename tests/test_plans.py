@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.dense import Dense
 from tests.support import assert_rows, rows_of, vectors_of
 from thawline.functions.workers import TaskTotal
-from thawline.operators import als, cleaning, matrix, sampling, subspace, thresholds
+from thawline.operators import als, cleaning, matrix, metrics, recommenders, sampling, subspace, thresholds
 from thawline.operators.answers import project_edits
 from thawline.operators.blocks import CellBlocks, Side
 from thawline.operators.joint import batches, coverage
@@ -238,3 +238,11 @@ def test_a_stream_spreads_a_hot_doc_and_leaves_the_vectors_in_place(spark, skewe
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 4_000
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_list_for_every_user_is_not_broadcast_because_the_users_are_few(spark, spark_settings, plan_of):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    cells = materialize(spark.range(1_000).selectExpr("id AS user_id", "id AS doc_id"))
+    measured = metrics.recall_of_edits(recommenders.recommend_popular(cells, list(range(300))), cells, [300])
+    assert "Broadcast" not in plan_of(measured)
+    assert rows_of(measured, "user_id", "hits") == [(user, int(user < 300)) for user in range(1_000)]

@@ -48,7 +48,8 @@ def precision_recall_at_k(
 def recall_of_edits(ranking: DataFrame, cells: DataFrame, cutoffs: Sequence[int] = defaults.CUTOFFS) -> DataFrame:
     """For every user of `cells` and every cut-off: `n_docs`, the `hits` among them, `prec` and `recall`."""
     counts = [F.struct(F.lit(k).alias("k"), F.count_if(F.col("pos") <= k).alias("hits")) for k in cutoffs]
-    placed = cells.join(ranking.select(*PAIR, "pos"), PAIR, "left")
+    # Spark sizes a list that is unpacked for every user by the users alone, and would broadcast all its rows.
+    placed = cells.join(ranking.select(*PAIR, "pos").hint("merge"), PAIR, "left")
     users = placed.groupBy("user_id").agg(F.count("*").alias("n_docs"), F.array(*counts).alias("counts"))
     rows = users.select("*", F.inline("counts")).select("user_id", "k", "n_docs", "hits")
     return rows.withColumns({"prec": F.col("hits") / F.col("k"), "recall": F.col("hits") / F.col("n_docs")})
