@@ -246,3 +246,26 @@ def test_a_list_for_every_user_is_not_broadcast_because_the_users_are_few(spark,
     measured = metrics.recall_of_edits(recommenders.recommend_popular(cells, list(range(300))), cells, [300])
     assert "Broadcast" not in plan_of(measured)
     assert rows_of(measured, "user_id", "hits") == [(user, int(user < 300)) for user in range(1_000)]
+
+
+def test_the_products_of_ordinary_rows_are_summed_without_being_shuffled(spark, plan_of):
+    left = spark.range(600).selectExpr("id div 20 AS row_id", "id % 20 AS col_id", "2 AS value")
+    product = matrix.matrix_multiply(left, matrix.transpose(left))
+    assert "Generate" in plan_of(product).partition("Exchange")[0]
+    assert rows_of(product) == [(row, column, 80) for row in range(30) for column in range(30)]
+
+
+@pytest.mark.parametrize("products_per_task", [8, 1_000])
+def test_light_and_heavy_rows_of_a_product_keep_their_nulls_and_repeats(table, products_per_task):
+    left = table("matrix", [(None, 1, 2.0), (None, 2, 1.0), (1, 2, 3.0), (1, 2, 1.0), (2, 2, None), (3, None, 1.0)])
+    right = table("matrix", [(1, column, 1.0) for column in range(6)] + [(2, 0, 5.0), (2, None, 7.0), (None, 0, 1.0)])
+    expected = [(None, column, 2.0) for column in range(1, 6)] + [(None, 0, 7.0), (None, None, 7.0)]
+    expected += [(1, 0, 20.0), (1, None, 28.0), (2, 0, None), (2, None, None)]
+    assert_rows(matrix.matrix_multiply(left, right, products_per_task), expected)
+
+
+def test_a_product_keeps_integers_at_the_edge_of_a_shorter_type(table):
+    shape = "row_id long, col_id long, value long"
+    right = table(shape, [(1, 2**31, 128), (1, -129, -128)])
+    product = matrix.matrix_multiply(table(shape, [(0, 1, 2**40)]), right)
+    assert product.dtypes == right.dtypes and rows_of(product) == [(0, -129, -(2**47)), (0, 2**31, 2**47)]

@@ -3,8 +3,9 @@
 import math
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from thawline.operators.joins import join_by_key
 from thawline.session import concurrently
@@ -15,6 +16,10 @@ SEGMENT_COLUMNS = 65_536
 
 _MOST_PRODUCT_TASKS = 200_000
 
+# A row of a product stays whole if a task has room for this many of its size.
+_ROWS_PER_TASK = 2
+_INTEGER_BITS = {"byte": 8, "short": 16, "int": 32, "long": 64}
+
 
 def as_matrix(table: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """View three columns of a table as a matrix."""
@@ -55,9 +60,62 @@ def matrix_scale(matrix: DataFrame, factor: float | DataFrame) -> DataFrame:
 
 
 def matrix_multiply(left: DataFrame, right: DataFrame, products_per_task: int = 5_000_000) -> DataFrame:
-    """The matrix product, with a cell for every row and column that share an inner index."""
-    products = cell_products(left, right, products_per_task)
-    return products.groupBy("row_id", "col_id").agg(F.sum("value").alias("value"))
+    """The matrix product, with a cell for every row and column that share an inner index.
+
+    A row of the result is summed in one task, so its products are never shuffled. Each row of `right` is packed and
+    sent once to every task that needs it. Rows with too many products for that are spread by `cell_products`.
+    """
+    spark, row_products = left.sparkSession, products_per_task // _ROWS_PER_TASK
+    left, right = concurrently(
+        spark,
+        partial(materialize, left.select("row_id", "col_id", "value").toDF("row_id", "inner", "left")),
+        partial(materialize, right.select("row_id", "col_id", "value").toDF("inner", "col_id", "right")),
+    )
+    lengths = materialize(right.groupBy("inner").agg(F.count("*").alias("length")))
+    loads = materialize(join_by_key(left, lengths, "inner").groupBy("row_id").agg(F.sum("length").alias("load")))
+    is_light = F.col("load") <= row_products
+    n_products, n_heavy = loads.agg(F.zeroifnull(F.sum(F.when(is_light, F.col("load")))), F.count_if(~is_light)).first()
+    n_tasks = _count_tasks(spark, n_products / products_per_task)
+    if not n_heavy:
+        return _multiply_by_rows(left, right, n_tasks)
+
+    heavy = materialize(loads.where(~is_light).select(F.col("row_id").alias("heavy")))
+    is_heavy = F.col("row_id").eqNullSafe(F.col("heavy"))
+    # A row of `right` that is too long to pack makes every row that needs it heavy.
+    short = join_by_key(right, materialize(lengths.where(F.col("length") > row_products)), "inner", "anti")
+    spread = left.join(heavy, is_heavy, "semi"), right
+    products = cell_products(*(side.toDF("row_id", "col_id", "value") for side in spread), products_per_task)
+    sums = products.groupBy("row_id", "col_id").agg(F.sum("value").alias("value"))
+    return _multiply_by_rows(left.join(heavy, is_heavy, "anti"), short, n_tasks).union(sums)
+
+
+def _multiply_by_rows(left: DataFrame, right: DataFrame, n_tasks: int) -> DataFrame:
+    """The product of (`row_id`, `inner`, `left`) and (`inner`, `col_id`, `right`), the rows dealt among the tasks."""
+    left = left.withColumn("task", F.pmod(F.xxhash64("row_id"), F.lit(n_tasks)).cast("int"))
+    cells = right.groupBy("inner").agg(F.collect_list(F.struct(*_narrowed(right, "col_id", "right"))).alias("cells"))
+    packed = cells.select("inner", F.col("cells.col_id").alias("columns"), F.col("cells.right").alias("rights"))
+    needs = left.groupBy("inner", "task").agg(F.collect_list(F.struct("row_id", "left")).alias("rows"))
+    placed = join_by_key(needs, packed, "inner").drop("inner").repartitionById(n_tasks, "task")
+    rows = placed.select("task", "columns", "rights", F.inline_outer("rows"))
+    terms = rows.select("task", "row_id", "left", "rights", F.posexplode_outer("columns").alias("place", "col_id"))
+    total = F.sum(F.col("left") * F.col("rights")[F.col("place")].cast(right.schema["right"].dataType))
+    sums = terms.groupBy("task", "row_id", "col_id").agg(total.alias("value"))
+    return sums.select("row_id", F.col("col_id").cast(right.schema["col_id"].dataType), "value")
+
+
+def _narrowed(table: DataFrame, *names: str) -> list[Column]:
+    """These columns, with 64-bit integers cast to the shortest type that holds all their values."""
+    longs = [name for name in names if table.schema[name].dataType == LongType()]
+    sizes = (F.zeroifnull(F.max(F.greatest(name, F.bitwise_not(name)))) for name in longs)
+    columns = {name: F.col(name) for name in names}
+    for name, size in zip(longs, table.agg(*sizes).first() if longs else []):
+        kind = next(kind for kind, bits in _INTEGER_BITS.items() if size.bit_length() < bits)
+        columns[name] = F.col(name).cast(kind).alias(name)
+    return list(columns.values())
+
+
+def _count_tasks(spark: SparkSession, load: float) -> int:
+    return min(max(spark.sparkContext.defaultParallelism, math.ceil(load)), _MOST_PRODUCT_TASKS)
 
 
 def cell_products(left: DataFrame, right: DataFrame, products_per_task: int = 5_000_000) -> DataFrame:
@@ -81,7 +139,7 @@ def cell_products(left: DataFrame, right: DataFrame, products_per_task: int = 5_
     heavy, (total_load,) = concurrently(
         spark, partial(materialize, loads.where(F.col("load") > 1)), loads.agg(F.zeroifnull(F.sum("load"))).first
     )
-    n_tasks = min(max(spark.sparkContext.defaultParallelism, math.ceil(total_load)), _MOST_PRODUCT_TASKS)
+    n_tasks = _count_tasks(spark, total_load)
 
     height = F.coalesce(F.ceil(F.least(F.sqrt(F.col("load") * F.col("aspect")), "load")), F.lit(1))
     width = F.coalesce(F.ceil(F.col("load") / height), F.lit(1))
