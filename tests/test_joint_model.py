@@ -271,3 +271,9 @@ def test_malformed_arguments_are_refused(make):
 def test_tuning_prefers_cohesion_only_among_accurate_settings():
     results = [Validation(9, 99, error, cohesion) for error, cohesion in ((2.0, 10), (2.09, 11), (2.2, 30))]
     assert topics.pick_setting(results, error_margin=0.05) == 1
+
+
+def test_a_step_has_more_tasks_than_cores_only_if_its_vectors_need_the_memory():
+    assert count_tasks(10**7, 50, Schedule(), cores=12) == 12
+    assert count_tasks(10**7, 50, Schedule(), n_objectives=8, cores=12) == 24
+    assert count_tasks(10, 50, Schedule(), cores=1) == 2

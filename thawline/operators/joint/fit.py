@@ -75,7 +75,8 @@ def descend(training: Training, objective: Objective = Objective()) -> Fit:
 def descend_together(training: Training, objectives: Sequence[Objective]) -> list[Fit]:
     """What `descend` gives for each objective. They share every join, shuffle and task, so more cost little more."""
     spark, schedule = training.agendas.sparkSession, training.schedule
-    n_tasks = count_tasks(training.n_nodes, training.dims, schedule)
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = count_tasks(training.n_nodes, training.dims, schedule, n_objectives=len(objectives), cores=cores)
     descent = Descent(tuple(objectives), schedule, training.dims, training.first_doc, n_tasks)
     n_stored_tasks = max(n_tasks, training.n_nodes * training.dims * len(objectives) // _STORED_VALUES_PER_TASK)
     chain = with_settings(spark, _CHAIN_SETTINGS | {"spark.sql.shuffle.partitions": str(n_stored_tasks)})

@@ -30,6 +30,7 @@ from thawline.sources.scratch import materialize
 
 _FEWEST_TASKS = 2
 _TASK_VECTORS = 10_000
+_MOST_TASK_VALUES = 16_000_000
 
 # Directions in which the idle docs have less than this share of their largest variance are rounding noise.
 _NOISE = 1e-12
@@ -126,14 +127,18 @@ def idle_rows(start: DataFrame) -> DataFrame:
     return start.where(F.isnull("node")).drop("watched", "node")
 
 
-def count_tasks(n_nodes: int, dims: int, schedule: Schedule) -> int:
+def count_tasks(n_nodes: int, dims: int, schedule: Schedule, *, n_objectives: int = 1, cores: int | None = None) -> int:
     """Enough tasks for the vectors that a step moves: one per node that its job draws, and two per sample.
 
-    Every task gets every task's subtotal of Q'Q, so tasks grow once those would outweigh the vectors.
+    Every task gets every task's subtotal of Q'Q, so tasks grow once those would outweigh the vectors. That cost, and
+    the shuffle's files, go with the square of the tasks: there are more than `cores` only where memory needs them.
     """
     drawn_per_step = 2 * schedule.batch_size
     n_vectors = min(n_nodes, drawn_per_step * len(job_steps(schedule)[0])) + drawn_per_step
-    return max(_FEWEST_TASKS, min(n_vectors // _TASK_VECTORS, math.isqrt(n_vectors // (2 * dims + 1))))
+    n_tasks = min(n_vectors // _TASK_VECTORS, math.isqrt(n_vectors // (2 * dims + 1)))
+    if cores is not None:
+        n_tasks = min(n_tasks, cores * math.ceil(n_vectors * dims * n_objectives / (cores * _MOST_TASK_VALUES)))
+    return max(_FEWEST_TASKS, n_tasks)
 
 
 def _square_root(doc_gram: np.ndarray) -> np.ndarray:
