@@ -277,3 +277,10 @@ def test_a_step_has_more_tasks_than_cores_only_if_its_vectors_need_the_memory():
     assert count_tasks(10**7, 50, Schedule(), cores=12) == 12
     assert count_tasks(10**7, 50, Schedule(), n_objectives=8, cores=12) == 24
     assert count_tasks(10, 50, Schedule(), cores=1) == 2
+
+
+def test_no_gradient_is_computed_for_a_node_without_a_sample_in_the_step(spark, two_nodes, monkeypatch):
+    (descent, state), n_rows, confidences = two_nodes, spark.sparkContext.accumulator(0), Descent.confidences
+    monkeypatch.setattr(Descent, "confidences", lambda self, edits: n_rows.add(len(edits)) or confidences(self, edits))
+    descent.advance(state, 3).collect()
+    assert n_rows.value == 4 + 0 + 4
