@@ -269,3 +269,11 @@ def test_a_product_keeps_integers_at_the_edge_of_a_shorter_type(table):
     right = table(shape, [(1, 2**31, 128), (1, -129, -128)])
     product = matrix.matrix_multiply(table(shape, [(0, 1, 2**40)]), right)
     assert product.dtypes == right.dtypes and rows_of(product) == [(0, -129, -(2**47)), (0, 2**31, 2**47)]
+
+
+def test_losses_are_found_without_doubling_the_cells(table, plan_of):
+    cells = table("cells", [(1, 1, 3), (1, 2, 4), (2, 2, 5)])
+    leavers = table("setting int, kind string, id long", [(0, "user", 2), (1, "doc", 2)])
+    losses = thresholds.partner_losses(cells, leavers)
+    assert "Generate" not in plan_of(losses)
+    assert rows_of(losses) == [(0, "doc", 2, -5, -1), (1, "user", 1, -4, -1), (1, "user", 2, -5, -1)]

@@ -123,13 +123,18 @@ def partner_losses(cells: DataFrame, leavers: DataFrame) -> DataFrame:
 
     Pass stored leavers: the planner then knows when they are few, and does not shuffle the cells.
     """
-    return join_by_key(both_ends(cells, "edits"), leavers, ["kind", "id"]).select(
-        "setting",
-        F.when(F.col("kind") == USER, DOC).otherwise(USER).alias("kind"),
-        F.col("partner").alias("id"),
-        (-F.col("edits")).alias("edits"),
-        F.lit(-1).alias("partners"),
-    )
+
+    def caused_by(kind: str, other: str) -> DataFrame:
+        return join_by_key(cells, of_kind(leavers, kind), f"{kind}_id").select(
+            "setting",
+            F.lit(other).alias("kind"),
+            F.col(f"{other}_id").alias("id"),
+            (-F.col("edits")).alias("edits"),
+            F.lit(-1).alias("partners"),
+        )
+
+    # Looking up a plain id costs far less than building both ends of every cell, of which few are then needed.
+    return caused_by(USER, DOC).union(caused_by(DOC, USER))
 
 
 def _pulled_along(cells: DataFrame, members: DataFrame, settings: Sequence[Minimums]) -> DataFrame:
