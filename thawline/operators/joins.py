@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,16 @@ def join_by_key(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], ho
     return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def join_frequent_in_place(rows: DataFrame, per_key: DataFrame, on: str, frequency: Column, most: int) -> DataFrame:
+    """An inner join with a stored table that shuffles only the rows of rare keys.
+
+    The keys with more than the share 1 / `most` of all `frequency` are broadcast. They are fewer than `most`.
+    """
+    frequent = per_key.where(frequency > per_key.agg(F.zeroifnull(F.sum(frequency))).first()[0] / most)
+    rare = rows.join(F.broadcast(frequent.select(on)), on, "anti")
+    return rows.join(F.broadcast(frequent), on).unionByName(join_by_key(rare, per_key, on))
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is listed in the same column of `ids`. Repeats and nulls there are harmless."""
     return join_by_key(rows, ids.select(key).distinct(), key, "semi").select(rows.columns)

@@ -1,16 +1,21 @@
 """From word counts to the TF-IDF matrix."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thawline import defaults
-from thawline.operators.joins import join_by_key, keep_ids
-from thawline.operators.ordering import dense_index, exact
+from thawline.operators.joins import join_by_key, join_frequent_in_place, keep_ids
+from thawline.operators.ordering import exact, global_rank
 from thawline.sources.scratch import materialize
 
+_DOCS_AT_ONCE = 500
+_MOST_BROADCAST_TERMS, _LONGEST_BROADCAST_TERM = 500_000, 32
+
 
 @dataclass(frozen=True)
 class FrequencyBand:
@@ -110,8 +115,28 @@ def tf_idf(
 
 def count_vectorize(documents: DataFrame) -> DataFrame:
     """Turn (`doc_id`, `tokens`) into (`doc_id`, `term`, `term_idx`, `n`), terms numbered in sorted order."""
-    # A plain explode makes Spark add a filter on the tokens, which would tokenise every text twice.
-    words = documents.select("doc_id", F.explode_outer("tokens").alias("term")).where(F.isnotnull("term"))
-    counts = materialize(words.groupBy("doc_id", "term").agg(F.count("*").alias("n")))
-    indexed = join_by_key(counts, dense_index(counts, "term", "term_idx"), "term")
+    counts = _token_counts(documents.select("doc_id", "tokens"))
+    vocabulary = global_rank(counts.groupBy("term").count(), ["term"], "term_idx")
+    frequency = F.when(F.octet_length("term") <= _LONGEST_BROADCAST_TERM, F.col("count"))
+    indexed = join_frequent_in_place(counts, vocabulary, "term", frequency, _MOST_BROADCAST_TERMS)
     return indexed.select("doc_id", "term", "term_idx", "n")
+
+
+def _token_counts(documents: DataFrame) -> DataFrame:
+    """(`doc_id`, `term`, `n`). Tokens are counted where they lie; only docs with several rows need a shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in (batch.slice(at, _DOCS_AT_ONCE) for batch in batches for at in range(0, len(batch), _DOCS_AT_ONCE)):
+            words = pa.table({"row": docs["tokens"].value_parent_indices(), "term": docs["tokens"].flatten()})
+            found = words.drop_null().group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
+            columns = {"doc_id": docs["doc_id"].take(found["row"]), "term": found["term"], "n": found["count_all"]}
+            yield from pa.table(columns).to_batches()
+
+    schema = f"{documents.select('doc_id').schema.toDDL()}, term string, n long"
+    counts = materialize(documents.mapInArrow(count, schema))
+    repeated = materialize(documents.groupBy(F.col("doc_id").alias("repeated")).count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return counts
+    is_repeated = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    summed = counts.join(repeated, is_repeated, "semi").groupBy("doc_id", "term").agg(F.sum("n").alias("n"))
+    return counts.join(repeated, is_repeated, "anti").union(summed)
