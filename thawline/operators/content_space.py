@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thawline.operators.factors import fill_missing
-from thawline.operators.joins import join_by_key
+from thawline.operators.joins import join_frequent_in_place
 from thawline.operators.terms import summed_counts
 
 # What a word adds is rounded to a multiple of one over this, so that a doc's sum is the same in any order.
 _GRID = 2**36
 
+_COUNTS_PER_TASK = 1_000_000
+_BROADCAST_BYTES, _BYTES_PER_TERM = 64 << 20, 96
+
 
 @dataclass(frozen=True)
 class ContentSpace:
@@ -28,7 +31,11 @@ class ContentSpace:
         nothing, and a doc without a known one gets zeros. Docs with equal counts get equal vectors.
         """
         score = F.log1p("n") * F.log(F.lit(self.n_docs) / F.col("df"))
-        words = join_by_key(summed_counts(term_counts), self.terms, "term_id").withColumn("score", score)
+        # Dealt by doc, the counts leave each task a running sum for its own few docs instead of one for nearly all.
+        n_tasks = max(term_counts.sparkSession.sparkContext.defaultParallelism, term_counts.count() // _COUNTS_PER_TASK)
+        counts = summed_counts(term_counts.repartition(n_tasks, "doc_id"))
+        most = _BROADCAST_BYTES // (_BYTES_PER_TERM + 8 * self.rank)
+        words = join_frequent_in_place(counts, self.terms, "term_id", F.col("df"), most).withColumn("score", score)
         sums = (f"sum(rint(score * vec[{component}] * {_GRID})) / {_GRID}" for component in range(1, self.rank))
         vectors = words.groupBy("doc_id").agg(F.expr(f"array({', '.join(sums)})").alias("vec"))
         return fill_missing(term_counts.select("doc_id").distinct(), vectors, "doc_id", self.rank - 1)
