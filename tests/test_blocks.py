@@ -8,6 +8,7 @@ from pytest import approx
 from tests.support import vectors_of
 from thawline.operators import decomposition, subspace
 from thawline.operators.blocks import CellBlocks, count_blocks
+from thawline.plans import topics
 
 
 def test_blocks_are_sized_by_their_distinct_partners_and_not_by_their_cells():
@@ -40,3 +41,33 @@ def test_a_large_basis_travels_in_single_precision_and_leaves_no_shuffle_files(s
     assert sent == {"array<float>"} and shuffle_files().isdisjoint(left)
     vectors = vectors_of(found.vectors)[1]
     assert found.values == approx([5, 2, 0]) and vectors.T @ vectors == approx(np.diag([1, 1, 0]), abs=1e-7)
+
+
+def test_the_basis_of_a_matrix_with_many_cells_travels_in_panels(table, monkeypatch):
+    widths, times = set(), CellBlocks.times
+    monkeypatch.setattr(CellBlocks, "times", lambda blocks, rows, dims: widths.add(dims) or times(blocks, rows, dims))
+    values = np.random.default_rng(1).normal(size=(50, 41))
+    cells = table("matrix", [(*place, value) for place, value in np.ndenumerate(values)])
+    found = subspace.leading_eigenpairs(cells, 12, solver=subspace.Solver(max_broadcast_bytes=0, max_shuffle_bytes=1))
+    vectors = vectors_of(found.vectors)[1]
+    assert widths == {21, 20} and found.values == approx(np.linalg.svd(values).S[:12] ** 2, rel=1e-5)
+    assert vectors.T @ vectors == approx(np.eye(12), abs=1e-7)
+    assert ((values @ vectors) ** 2).sum(axis=0) == approx(found.values, rel=1e-5)
+
+
+def test_a_decomposition_frees_the_shuffle_files_of_the_cells_it_stores(spark, tmp_path, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    left, materialize = [], topics.materialize
+
+    def shuffle_files():
+        return {file.name for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def recorded(frame):
+        before, stored = shuffle_files(), materialize(frame)
+        left.append(shuffle_files() - before)
+        return stored
+
+    monkeypatch.setattr(topics, "materialize", recorded)
+    cells = spark.range(90).selectExpr("id % 11 AS row_id", "id % 4 AS col_id").groupBy("row_id", "col_id").count()
+    topics.decompose_matrix(cells.withColumnRenamed("count", "value"), tmp_path, rank=2)
+    assert len(left) == 1 and shuffle_files().isdisjoint(left[0])

@@ -12,7 +12,7 @@ from pytest import approx
 from tests import dense
 from tests.support import assert_rows, rows_of, vectors_of
 from thawline.operators.factors import FactorModel
-from thawline.operators.joint import fit, objective
+from thawline.operators.joint import agenda, fit, objective
 from thawline.operators.joint.agenda import job_steps, make_agendas
 from thawline.operators.joint.batches import draw_batches
 from thawline.operators.joint.settings import Objective, Schedule
@@ -284,3 +284,23 @@ def test_no_gradient_is_computed_for_a_node_without_a_sample_in_the_step(spark,
     monkeypatch.setattr(Descent, "confidences", lambda self, edits: n_rows.add(len(edits)) or confidences(self, edits))
     descent.advance(state, 3).collect()
     assert n_rows.value == 4 + 0 + 4
+
+
+@pytest.mark.parametrize(("longest_wait", "roll_calls"), [(64, 0), (3, 1)])
+def test_a_job_reads_only_its_own_nodes_of_a_large_model(table, monkeypatch, longest_wait, roll_calls):
+    random = np.random.default_rng(7)
+    edits = random.geometric(0.9, (200, 220)) - 1
+    cells, embeddings = table("cells", cells_of(edits)), table("doc_vectors", factor_rows(random.normal(size=(220, 3))))
+    schedule = Schedule(steps=25, batch_cells=3, batch_pairs=1, rate=0.01, report_steps=5)
+    training = prepare_training(cells, embeddings, schedule)
+    objectives, n_read, advance = [STRICT, Objective()], [], Descent.advance
+    rewritten = fit.descend_together(replace(training, relayed=False), objectives)
+
+    for module in agenda, fit:
+        monkeypatch.setattr(module, "MAX_WAIT", longest_wait)
+    monkeypatch.setattr(Descent, "advance", lambda self, rows, n: n_read.append(rows.count()) or advance(self, rows, n))
+    for found, wanted in zip(fit.descend_together(training, objectives), rewritten):
+        assert np.array(found.losses) == approx(np.array(wanted.losses), rel=1e-5)
+        assert_rows(found.model.users, rows_of(wanted.model.users), tolerance=1e-6)
+        assert_rows(found.model.docs, rows_of(wanted.model.docs), tolerance=1e-6)
+    assert len(n_read) == 5 and sum(n > training.n_nodes / 2 for n in n_read) == roll_calls

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thawline import defaults
 from thawline.operators import answers, metrics, recommenders
 from thawline.operators.factors import fill_missing
+from thawline.operators.ordering import global_rank
 from thawline.operators.sampling import seen_cells
 from thawline.operators.scoring import top_docs
 from thawline.session import concurrently
@@ -41,8 +42,12 @@ def compare_with_popularity(
     def by_popularity() -> DataFrame:
         # Popularity is a factor model with one topic, which lets the scorer skip any number of seen docs.
         counts = train.groupBy("doc_id").agg(F.array(F.sum("edits").cast("double")).alias("vec"))
-        users = seen.select("user_id").distinct().withColumn("vec", F.array(F.lit(1.0)))
-        return top_docs(users, materialize(fill_missing(factors, counts, "doc_id", 1)), depth, excluded=seen)
+        docs = materialize(fill_missing(factors, counts, "doc_id", 1))
+        ranked = global_rank(docs, [F.col("vec")[0].desc(), "doc_id"], "place")
+        users = materialize(seen.groupBy("user_id").count()).withColumn("vec", F.array(F.lit(1.0)))
+        # All users rank the docs alike, so no list reaches further than its length plus the docs that it skips.
+        reach = depth + users.agg(F.zeroifnull(F.max("count"))).first()[0]
+        return top_docs(users, ranked.where(F.col("place") < reach), depth, excluded=seen)
 
     rankings = concurrently(
         trial.sparkSession,
