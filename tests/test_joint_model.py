@@ -304,3 +304,20 @@ def test_a_job_reads_only_its_own_nodes_of_a_large_model(table, monkeypatch, lon
         assert_rows(found.model.users, rows_of(wanted.model.users), tolerance=1e-6)
         assert_rows(found.model.docs, rows_of(wanted.model.docs), tolerance=1e-6)
     assert len(n_read) == 5 and sum(n > training.n_nodes / 2 for n in n_read) == roll_calls
+
+
+def test_the_nodes_of_a_task_reach_the_next_step_in_a_few_parcels(spark, table, monkeypatch):
+    schedule, n_rows, step = Schedule(steps=2), spark.sparkContext.accumulator(0), Descent._step
+    descent = Descent([STRICT], schedule, dims=2, first_doc=500, n_tasks=3)
+    nodes = spark.range(1_000).selectExpr("id AS node", "false AS watched", "array(0.6D, 0.8D) AS vec")
+    samples = table("step int, user_id long, doc_id long, edits long", [(n % 2, n, 999 - n, 1) for n in range(500)])
+    state = materialize(with_agendas(descent.first_state(nodes), make_agendas([samples], schedule), 0))
+
+    def counted(self, batches, turn):
+        batches = list(batches)
+        n_rows.add(turn * sum(map(len, batches)))
+        return step(self, iter(batches), turn)
+
+    monkeypatch.setattr(Descent, "_step", counted)
+    assert len(descent.advance(state, 2).where(f"node != {SUBTOTAL}").collect()) == 1_000
+    assert n_rows.value == descent.n_tasks**2
