@@ -9,6 +9,7 @@ from tests.support import vectors_of
 from thawline.operators import decomposition, subspace
 from thawline.operators.blocks import CellBlocks, count_blocks
 from thawline.plans import topics
+from thawline.sources.scratch import shared_folder, temporary_tables
 
 
 def test_blocks_are_sized_by_their_distinct_partners_and_not_by_their_cells():
@@ -71,3 +72,26 @@ def test_a_decomposition_frees_the_shuffle_files_of_the_cells_it_stores(spark, t
     cells = spark.range(90).selectExpr("id % 11 AS row_id", "id % 4 AS col_id").groupBy("row_id", "col_id").count()
     topics.decompose_matrix(cells.withColumnRenamed("count", "value"), tmp_path, rank=2)
     assert len(left) == 1 and shuffle_files().isdisjoint(left[0])
+
+
+def test_a_panel_is_stored_between_its_two_products(table, monkeypatch, capsys):
+    replace = subspace.LoopState.replace
+    monkeypatch.setattr(subspace.LoopState, "replace", lambda state, frame: frame.explain() or replace(state, frame))
+    values = np.random.default_rng(2).normal(size=(45, 40))
+    cells = table("matrix", [(*place, value) for place, value in np.ndenumerate(values)])
+    found = subspace.leading_eigenpairs(cells, 10, solver=subspace.Solver(max_broadcast_bytes=0, max_shuffle_bytes=1))
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    assert max(plan.count("FlatMapCoGroupsInArrow") for plan in plans) == 1
+    assert found.values == approx(np.linalg.svd(values).S[:10] ** 2, rel=1e-5)
+
+
+def test_only_the_eigenvectors_outlast_the_iteration(spark, table):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    values = np.random.default_rng(3).normal(size=(9, 6))
+    cells = table("matrix", [(*place, value) for place, value in np.ndenumerate(values)])
+    before = set(folder.glob("table-*"))
+    with temporary_tables():
+        found = subspace.leading_eigenpairs(cells, 3, solver=subspace.Solver(max_broadcast_bytes=0))
+        assert len(set(folder.glob("table-*")) - before) == 1
+        assert abs(vectors_of(found.vectors)[1]) == approx(abs(np.linalg.svd(values).Vh[:3].T), abs=1e-5)
+    assert set(folder.glob("table-*")) <= before
