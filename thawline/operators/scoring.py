@@ -35,6 +35,9 @@ _MIN_LANE_USERS = 64
 _MAX_TILE_RESULTS = 4_000_000
 _COPIES_PER_TASK = 1_000_000
 
+# Spreading the docs shuffles one more copy of them, which only pays where they have this many anyway.
+_FEWEST_SPREAD_LANES = 8
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -105,10 +108,10 @@ class DocBlocks:
             raise ValueError(f"a list needs at least one place, not {k}")
         keys, bans = list(keys), None if excluded is None else self._bans(excluded)
 
-        def visit(standing: DataFrame, wave: Column) -> DataFrame:
+        def visit(standing: DataFrame, wave: Column, is_settled: bool = False) -> DataFrame:
             visitors = standing.withColumn("wave", wave)
             visitors = visitors if self.route is None else waves.replace(visitors)
-            return _visit(visitors, self, bans, k, keys)
+            return _visit(visitors, self, bans, k, keys, is_settled)
 
         def leaders(candidates: DataFrame) -> DataFrame:
             return top_per_group(candidates, keys, [F.desc("score"), "doc_id"], k, "pos")
@@ -118,10 +121,10 @@ class DocBlocks:
         state, waves = LoopState(users.sparkSession, frees_shuffles=len(self.waves) > 1), LoopState(users.sparkSession)
         no_floor = {"floor": F.lit(None).cast("double"), "floor_doc": F.lit(None).cast("long")}
         best = leaders(visit(users.withColumns(no_floor), self.waves[0]))
-        for wave in self.waves[1:]:
+        for n_done, wave in enumerate(self.waves[1:], 1):
             best = state.replace(best)
             last = best.where(F.col("pos") == k).withColumnsRenamed({"score": "floor", "doc_id": "floor_doc"})
-            best = leaders(visit(users.join(last, keys, "left"), wave).unionByName(best.drop("pos")))
+            best = leaders(visit(users.join(last, keys, "left"), wave, n_done > 1).unionByName(best.drop("pos")))
         return best.select(*keys, "pos", "doc_id", "score")
 
     def _bans(self, excluded: DataFrame) -> DataFrame:
@@ -131,13 +134,19 @@ class DocBlocks:
         return materialize(bans) if len(self.waves) > 1 else bans
 
 
-def _visit(users: DataFrame, index: DocBlocks, bans: DataFrame | None, k: int, keys: list[str]) -> DataFrame:
-    """The leaders of each block in each user's `wave`. A block gets as many lanes as its visitors need."""
+def _visit(
+    users: DataFrame, index: DocBlocks, bans: DataFrame | None, k: int, keys: list[str], is_settled: bool = False
+) -> DataFrame:
+    """The leaders of each block in each user's `wave`. A block gets as many lanes as its visitors need.
+
+    Every lane costs a copy of its block. A floor that `is_settled` by the promising blocks lets few docs
+    through, so a lane then needs no room for `k` results per user, and only the tiling limits it.
+    """
     spark, tiling = users.sparkSession, index.tiling
     visitors = dict(users.select(F.explode("wave").alias("block")).groupBy("block").count().collect())
     n_visits = sum(visitors.values())
     per_core = max(_MIN_LANE_USERS, math.ceil(n_visits / spark.sparkContext.defaultParallelism))
-    lane_users = min(per_core, tiling.lane_users, math.ceil(_MAX_TILE_RESULTS / k))
+    lane_users = min(per_core, tiling.lane_users, math.inf if is_settled else math.ceil(_MAX_TILE_RESULTS / k))
     lanes = [math.ceil(visitors.get(block, 0) / lane_users) for block in range(max(visitors, default=0) + 1)]
     n_lanes = F.get(array_literal(lanes, "long"), "block")
     first_tile = F.get(array_literal(np.cumsum([0, *lanes]), "long"), "block")
@@ -151,7 +160,10 @@ def _visit(users: DataFrame, index: DocBlocks, bans: DataFrame | None, k: int, k
         visits = visits.unionByName(bans.where(n_lanes > 0), allowMissingColumns=True)
     lane = F.pmod(F.xxhash64(*(keys if bans is None else ["user_id"])), n_lanes)
     visits = visits.withColumn("tile", first_tile + lane)
-    copies = _spread(index.docs.where(n_lanes > 0), n_visits // lane_users * tiling.block_docs).select(
+    docs = index.docs.where(n_lanes > 0)
+    if max(lanes) >= _FEWEST_SPREAD_LANES:
+        docs = _spread(docs, n_visits // lane_users * tiling.block_docs)
+    copies = docs.select(
         "doc_id", "vec", *of_doc, F.explode(F.sequence(first_tile, first_tile + n_lanes - 1)).alias("tile")
     )
 
