@@ -320,4 +320,5 @@ def test_the_nodes_of_a_task_reach_the_next_step_in_a_few_parcels(spark, table,
 
     monkeypatch.setattr(Descent, "_step", counted)
     assert len(descent.advance(state, 2).where(f"node != {SUBTOTAL}").collect()) == 1_000
-    assert n_rows.value == descent.n_tasks**2
+    # Each task has a parcel for every task, and one more since its rows just exceed what a parcel holds.
+    assert n_rows.value == descent.n_tasks * (descent.n_tasks + 1)
