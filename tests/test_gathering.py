@@ -30,3 +30,19 @@ def test_predictions_repeat_a_vector_for_its_cells_only_after_the_last_shuffle(t
     above, repeats, _ = capsys.readouterr().out.partition("Generate inline")
     assert repeats and "Exchange" not in above and "Sort" not in above
     assert_rows(predicted, [(user, doc, 1, user * doc + 1.0) for user in range(4) for doc in range(3)])
+
+
+@pytest.mark.parametrize("crowded", ["user_id", "doc_id"])
+def test_predictions_copy_the_side_whose_cells_crowd_on_few_ids(table, monkeypatch, crowded):
+    copied, with_partners = [], gathering.Gathering.with_partners
+
+    def noted(dealt, partners, on):
+        copied.append(on)
+        return with_partners(dealt, partners, on)
+
+    monkeypatch.setattr(gathering.Gathering, "with_partners", noted)
+    pairs = [(few, many) if crowded == "user_id" else (many, few) for few in range(3) for many in range(90)]
+    users, docs = (table(shape, [(n, [n, 1.0]) for n in range(90)]) for shape in ("user_vectors", "doc_vectors"))
+    predicted = objective.predictions(table("cells", [(*pair, 1) for pair in pairs]), FactorModel(users, docs))
+    assert_rows(predicted, [(user, doc, 1, user * doc + 1.0) for user, doc in pairs])
+    assert copied == [crowded]
