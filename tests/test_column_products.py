@@ -1,10 +1,11 @@
 """The inner products of sparse columns, and what is shuffled for them."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows
-from thawline.operators import column_products, decomposition
+from thawline.operators import column_products, decomposition, terms
 
 
 @pytest.mark.parametrize("group_cells", [1_000, 25, 3], ids=["few groups", "many groups", "columns too long"])
@@ -29,3 +30,27 @@ def test_the_scatter_neither_shuffles_nor_joins_its_pairs(table, capsys):
     decomposition.sparse_scatter(table("matrix", [(n % 5, n % 7, 1.0) for n in range(20)]), 5).explain()
     above_the_tiles, tiles, _ = capsys.readouterr().out.partition("MapInArrow")
     assert tiles and "Exchange" not in above_the_tiles and "Join" not in above_the_tiles
+
+
+@pytest.mark.parametrize("n_cells", [0, 1, 50_000])
+def test_a_parcel_gives_its_cells_back_and_needs_under_three_bytes_for_each(n_cells):
+    random = np.random.default_rng(0)
+    columns, rows = random.integers(0, 500, n_cells), random.integers(0, 100_000, n_cells, np.int32)
+    cells = pa.record_batch({"col_id": columns, "value": np.log1p(columns), "row": rows})
+    cells = cells.sort_by([("col_id", "ascending"), ("row", "ascending")])
+    parcel = column_products._compressed(cells)
+    for found, name in zip(column_products._expanded(parcel), ("row", "col_id", "value")):
+        assert np.array_equal(found, cells[name])
+    assert len(parcel) < 1_000 + 3 * n_cells
+
+
+def test_the_pairs_of_frequent_words_are_scored_where_they_lie(table, spark_settings, monkeypatch, capsys):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(terms, "_MOST_BROADCAST_TERMS", 10)
+    frequencies = {1: 20, 2: 8, 3: 2, 4: 1}
+    counts = table("term_counts", [(doc, term, 1) for term, df in frequencies.items() for doc in range(df)])
+    scores = terms.tf_idf(counts, band=terms.FrequencyBand(min_docs=1, max_share=0.5)).scores
+    scores.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    kept = [(doc, term, df) for term, df in frequencies.items() if 1 < df < 10 for doc in range(df)]
+    assert_rows(scores, [(doc, term, df, np.log(2) * np.log(20 / df)) for doc, term, df in kept])

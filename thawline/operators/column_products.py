@@ -2,7 +2,7 @@
 
 Columns are dealt into groups, and every two groups meet in one task, a tile. A row's cells of one group go
 once to each tile whose other group the row also has cells in. A tile so holds all that its pairs of columns
-need, and their sums are final where they are made.
+need, and their sums are final where they are made. The copies travel in compressed parcels.
 """
 
 import math
@@ -50,10 +50,7 @@ def column_products(matrix: DataFrame, group_cells: int = 4_000_000) -> DataFram
     parcels = (
         cells.repartition(n_sources, "row_id")
         .select("row_id", "col_id", F.zeroifnull("value").alias("value"), group)
-        .mapInArrow(
-            partial(_parcels, n_groups),
-            f"group int, other int, source int, rows array<int>, columns array<{key}>, values array<double>",
-        )
+        .mapInArrow(partial(_parcels, n_groups), "group int, other int, source int, cells binary")
     )
     others = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("other")
     sums = columns.where(F.isnotnull("col_id")).select("col_id", "sum", group, others)
@@ -78,17 +75,36 @@ def _parcels(n_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     return_freed_memory()
     if not (cells := list(batches)):
         return
-    # In this order, equal columns and values stand together, and the shuffle compresses them.
-    cells = pa.concat_batches(cells).sort_by([(name, "ascending") for name in ("group", "col_id", "value")])
-    rows, groups = cells["row_id"].dictionary_encode().indices.to_numpy(), np.arange(n_groups, dtype=np.int32)
+    cells = pa.concat_batches(cells)
+    cells = cells.append_column("row", cells["row_id"].dictionary_encode().indices).drop_columns("row_id")
+    # In this order, equal columns and values stand together, and their rows rise in small steps.
+    cells = cells.sort_by([(name, "ascending") for name in ("group", "col_id", "value", "row")])
+    rows, groups = cells["row"].to_numpy(), np.arange(n_groups, dtype=np.int32)
     bounds = np.append(np.searchsorted(cells["group"].to_numpy(), groups), len(cells))
     source = np.full_like(groups, TaskContext.get().partitionId())
     for other, (start, stop) in enumerate(pairwise(bounds)):
         needed = np.flatnonzero(np.isin(rows, rows[start:stop], kind="table"))
-        arrays = {"rows": rows[needed], "columns": cells["col_id"].take(needed), "values": cells["value"].take(needed)}
-        offsets = np.searchsorted(needed, bounds).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(offsets, array) for name, array in arrays.items()}
-        yield pa.record_batch({"group": groups, "other": np.full_like(groups, other), "source": source} | lists)
+        packed = [_compressed(cells.take(some)) for some in np.split(needed, np.searchsorted(needed, bounds[1:-1]))]
+        address = {"group": groups, "other": np.full_like(groups, other), "source": source}
+        yield pa.record_batch(address | {"cells": packed})
+
+
+def _compressed(cells: pa.RecordBatch) -> bytes:
+    """Cells as an Arrow stream that holds the steps between their rows, all first bytes before all second ones."""
+    steps = np.diff(cells["row"].to_numpy(), prepend=np.int32(0))
+    planes = steps.view(np.uint8).reshape(-1, 4).T.ravel().view(np.int32)
+    batch, sink = cells.select(["col_id", "value"]).append_column("planes", pa.array(planes)), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _expanded(parcel: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The rows, columns and values of `_compressed` cells."""
+    columns, values, planes = pa.ipc.open_stream(parcel).read_next_batch().columns
+    steps = planes.to_numpy().view(np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+    return steps.cumsum(dtype=np.int32), columns, values.to_numpy()
 
 
 def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +115,8 @@ def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         is_diagonal = batch["group"].equals(batch["other"])
         tables.append(batch.select(["col_id", "sum"]).filter(batch["source"].is_null()))
         for at in np.flatnonzero(batch["source"].is_valid().to_numpy(zero_copy_only=False)):
-            parcel = [batch[name][at].values for name in ("rows", "columns", "values")]
-            sides.setdefault(batch["source"][at].as_py(), {})[batch["group"][at].as_py()] = parcel
+            source, group, parcel = (batch[name][at].as_py() for name in ("source", "group", "cells"))
+            sides.setdefault(source, {})[group] = parcel
     if not sides:
         return
     ids, sums = pa.concat_batches(tables).sort_by("col_id").columns
@@ -120,7 +136,7 @@ def _multiply_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([ids.take(i), ids.take(j), n_shared, products, sums.take(i), sums.take(j)], _PAIR)
 
 
-def _matched_cells(sides: dict[int, dict[int, list[pa.Array]]], ids: pa.Array) -> list[list[np.ndarray]]:
+def _matched_cells(sides: dict[int, dict[int, bytes]], ids: pa.Array) -> list[list[np.ndarray]]:
     """Use up a tile's parcels, given by source and group, to list the cells of its left and of its right side.
 
     A cell has its column's place in `ids` and its value. A left one also has the first and the count of the right
@@ -129,11 +145,10 @@ def _matched_cells(sides: dict[int, dict[int, list[pa.Array]]], ids: pa.Array) -
     left, right, n_right = [], [], 0
     for source in sorted(sides):
         parcels = sides.pop(source)
-        rows, columns, values = parcels[max(parcels)]
-        order, counts = np.argsort(rows.to_numpy()), np.bincount(rows.to_numpy()).astype(np.int32)
-        right.append((pc.index_in(columns, ids).to_numpy()[order], values.to_numpy()[order]))
+        rows, columns, values = _expanded(parcels[max(parcels)])
+        order, counts = np.argsort(rows), np.bincount(rows).astype(np.int32)
+        right.append((pc.index_in(columns, ids).to_numpy()[order], values[order]))
         firsts, n_right = n_right + counts.cumsum(dtype=np.int32) - counts, n_right + len(order)
-        rows, columns, values = parcels[min(parcels)]
-        rows = rows.to_numpy()
-        left.append((pc.index_in(columns, ids).to_numpy(), values.to_numpy().copy(), firsts[rows], counts[rows]))
+        rows, columns, values = _expanded(parcels[min(parcels)])
+        left.append((pc.index_in(columns, ids).to_numpy(), values, firsts[rows], counts[rows]))
     return [[*map(np.concatenate, zip(*side))] for side in (left, right)]

@@ -106,10 +106,13 @@ def tf_idf(
         docs = materialize(docs.select("doc_id").dropna().distinct())
         pairs = materialize(keep_ids(pairs, docs, "doc_id"))
     n_docs, pairs = docs.count(), pairs.where(F.col("n") > 0)
-    terms = prune_vocabulary(pairs.groupBy("term_id").agg(F.count("*").alias("df")), n_docs, band)
+    frequencies = materialize(pairs.groupBy("term_id").agg(F.count("*").alias("df")))
+    # The words that are too common are pruned after the join, since only so their pairs stay out of its shuffle.
+    counted = join_frequent_in_place(pairs, frequencies, "term_id", F.col("df"), _MOST_BROADCAST_TERMS)
+    terms, kept = (prune_vocabulary(rows, n_docs, band) for rows in (frequencies, counted))
     ratio = F.lit(n_docs) / F.col("df")
     score = F.log1p("n") * F.log(F.floor(ratio) if floor_ratio else ratio)
-    scores = join_by_key(pairs, terms, "term_id").select("doc_id", "term_id", "df", score.alias("score"))
+    scores = kept.select("doc_id", "term_id", "df", score.alias("score"))
     return TfIdf(scores.where(F.col("score") > 0), docs, terms, n_docs)
 
 
