@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thawline import defaults
 from thawline.functions.arrow import from_packed, run_starts, to_ordered_matrix, to_padded_matrix
-from thawline.functions.screening import best_probed_products, best_products
+from thawline.functions.screening import ScoredPairs, best_probed_products, best_products
 from thawline.functions.selection import first_places
 from thawline.functions.vectors import array_literal
 from thawline.functions.workers import return_freed_memory
@@ -196,16 +196,26 @@ def _score_tile(lane: pa.Table, block: pa.Table, k: int, keys: list[str]) -> pa.
         return _listed(lane.select(keys), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     order, dims = pc.sort_indices(block["doc_id"]).to_numpy(), len(block["vec"][0])
     docs, users = to_ordered_matrix(block["vec"], dims, order), to_padded_matrix(lane["vec"].combine_chunks(), dims)
+    lengths = pc.list_value_length(lane["vec"]).to_numpy()
     lane, block = lane.drop_columns("vec"), block.drop_columns("vec").take(order)
     ids = block["doc_id"].to_numpy()
     floor, floor_doc = lane["floor"].to_numpy(), lane["floor_doc"].fill_null(0).to_numpy()
-    bans = banned.value_parent_indices().to_numpy(), np.searchsorted(ids, banned.flatten().to_numpy())
+
+    def places(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return lists.value_parent_indices().to_numpy(), np.searchsorted(ids, lists.flatten().to_numpy())
+
+    def best_of_length(length: int) -> ScoredPairs:
+        """Users with short vectors are scored apart, so that they do not pay for the topics of the long ones."""
+        some, topics = np.flatnonzero(lengths == length), slice(max(1, length))
+        first_topics = np.ascontiguousarray(docs[:, topics])
+        rows, *found = best_products(users[some, topics], first_topics, k, floor[some], places(banned.take(some)))
+        return some[rows], *found
 
     if "probes" in lane.column_names:
-        probes = from_packed(lane["probes"].combine_chunks(), np.uint8, (-1,))
+        probes, bans = from_packed(lane["probes"].combine_chunks(), np.uint8, (-1,)), places(banned)
         rows, columns, values = best_probed_products(users, docs, k, floor, bans, probes, block["cluster"].to_numpy())
     else:
-        rows, columns, values = best_products(users, docs, k, floor, bans)
+        rows, columns, values = map(np.concatenate, zip(*map(best_of_length, np.unique(lengths))))
     doc_ids = ids[columns]
     leads = (values != floor[rows]) | (doc_ids < floor_doc[rows])
     return _listed(lane.select(keys), rows[leads], doc_ids[leads], values[leads])
