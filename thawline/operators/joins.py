@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 19
+
 
 def join_by_key(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can split the rows of a hot key over many tasks.
@@ -28,6 +30,22 @@ def join_frequent_in_place(rows: DataFrame, per_key: DataFrame, on: str, frequen
     return rows.join(F.broadcast(frequent), on).unionByName(join_by_key(rare, per_key, on))
 
 
+def sift(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of `few`, and the rows whose key is not. No row is shuffled.
+
+    Each key of `few` sets a bit of a broadcast table that has a fixed largest size. More keys let more rows through.
+    """
+    if rows.select(*on).dtypes != few.select(*on).dtypes:
+        # Equal keys of different types do not hash alike.
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(*on)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(sieve, is_set, "semi"), rows.join(sieve, is_set, "anti")
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is listed in the same column of `ids`. Repeats and nulls there are harmless."""
     return join_by_key(rows, ids.select(key).distinct(), key, "semi").select(rows.columns)

@@ -14,7 +14,7 @@ from thawline.operators.activity import DOC, USER, activity_profile, keep_lists,
 from thawline.operators.cleaning import clean_edits, drop_anonymous, edit_id, interaction_matrix, titles
 from thawline.operators.content_space import ContentSpace
 from thawline.operators.decomposition import truncated_svd
-from thawline.operators.joins import flag_ids, join_by_key, keep_ids
+from thawline.operators.joins import flag_ids, join_by_key, keep_ids, sift
 from thawline.operators.matrix import as_matrix, matrix_add
 from thawline.operators.sampling import PAIR
 from thawline.operators.terms import FrequencyBand, document_frequency, tf_idf
@@ -119,7 +119,8 @@ def refresh_document_frequency(store: KeyedStore, lines: DataFrame) -> DataFrame
     """
     parsed = feeds.parse_term_counts(lines, allow_zero=False)
     new_text = materialize(feeds.accepted(parsed).drop("line_id"))
-    old_text = keep_ids(store.read("term_counts"), new_text, "doc_id")
+    candidates, _ = sift(store.read("term_counts"), new_text, ["doc_id"])
+    old_text = keep_ids(candidates, new_text, "doc_id")
     df = F.col("df")
     entries = (
         store.read("frequencies").select("term_id", df.alias("df_before"), df.alias("df_after"))
@@ -196,7 +197,8 @@ def with_status(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def _changes(stored: DataFrame, delivered: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """The delivered rows that are new or differ. The stored table is filtered to them before the comparison."""
     delivered = materialize(delivered)
-    old = join_by_key(stored, delivered, key, "semi").select(key, F.struct(*values).alias("old"))
+    candidates, _ = sift(stored, delivered, [key])
+    old = join_by_key(candidates, delivered, key, "semi").select(key, F.struct(*values).alias("old"))
     status = F.when(F.isnull("old"), "inserted").otherwise("updated")
     differing = delivered.join(old, key, "left").where(~F.struct(*values).eqNullSafe(F.col("old")))
     return materialize(differing.select(key, *values, status.alias("status"), "old"))

@@ -12,13 +12,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thawline.operators.joins import join_by_key
+from thawline.operators.joins import join_by_key, sift
 from thawline.session import concurrently
 from thawline.sources import files
 from thawline.sources.artifacts import Artifacts
 
 MANIFEST = "manifest"
 
+# A base that outweighs its later layers by so many bytes is sifted, so that few of its rows are shuffled.
+_SIFTED_BYTES = 8 << 20
+
 
 class Versions:
     """The numbered attempts at one result."""
@@ -168,7 +171,11 @@ class KeyedStore:
         newest = changes.groupBy(key).agg(F.max("_layer").alias("_layer"))
         if len(patches) > 1:
             changes = join_by_key(changes, newest, [*key, "_layer"], "semi")
-        return join_by_key(base, newest, key, "anti").unionByName(changes.drop("_layer")).select(base.columns)
+        changes = changes.drop("_layer")
+        if layers[0]["bytes"] - sum(layer["bytes"] for layer in layers[1:]) > _SIFTED_BYTES:
+            base, untouched = sift(base, reduce(DataFrame.union, patches), key)
+            changes = changes.unionByName(untouched)
+        return join_by_key(base, newest, key, "anti").unionByName(changes).select(base.columns)
 
 
 def _first_layer_to_fold(sizes: list[int]) -> int:
